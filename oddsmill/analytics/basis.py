@@ -1,0 +1,74 @@
+"""The trades that every analysis starts from, and their split into one leg per party."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.functions.amounts import in_minor_units
+from oddsmill.functions.fills import is_summary
+from oddsmill.schemas import CHAIN_ORDER, FILL_KEY
+from oddsmill.settings import Exchange
+
+TRADE_ORDER = ("ts", *CHAIN_ORDER)
+
+# A trade's place in that order and its price. The min or max of this is the first or the last trade.
+PRICED_MOMENT = f"struct({', '.join(TRADE_ORDER)}, yes_price)"
+
+
+def sound_trades(trades: DataFrame) -> DataFrame:
+    """The real trades of known markets with usable numbers, repeats included, in the terms of the analyses.
+
+    ``maker`` and ``taker`` are lower-cased, or null if empty. These columns are added:
+
+    * ``is_no``, ``maker_sells``, ``taker_sells``: which token was traded, and in which direction;
+    * ``yes_price``: the price from the YES side;
+    * ``token_cents``, ``usd_cents``, ``yes_micros``: the numbers as whole hundredths and millionths.
+    """
+    is_finite = " AND ".join(f"abs({name}) < double('inf')" for name in ("price", "usd_amount", "token_amount"))
+    return (
+        trades.where(f"market_id <> '' AND ts IS NOT NULL AND token_amount > 0 AND {is_finite}")
+        .where(~is_summary(Exchange.of(trades.sparkSession)))
+        .selectExpr(
+            *TRADE_ORDER,
+            *("event_id", "market_id", "asset_id", "price", "token_amount", "usd_amount"),
+            "nullif(lower(maker), '') AS maker",
+            "nullif(lower(taker), '') AS taker",
+            "nonusdc_side = 'token2' AS is_no",
+            "maker_direction = 'SELL' AS maker_sells",
+            "taker_direction = 'SELL' AS taker_sells",
+            "round(IF(nonusdc_side = 'token2', 1 - price, price), 6) AS yes_price",
+        )
+        .withColumns(
+            {
+                "token_cents": in_minor_units("token_amount", 2),
+                "usd_cents": in_minor_units("usd_amount", 2),
+                "yes_micros": in_minor_units("yes_price", 6),
+            }
+        )
+    )
+
+
+def distinct_trades(trades: DataFrame, *columns: str) -> DataFrame:
+    """The key and the given ``sound_trades`` columns, with each trade once.
+
+    Repeats are exact copies, so only the columns that are needed go through the shuffle. Analyses that
+    repeats can't affect, such as last prices and wallet networks, skip this step.
+    """
+    return sound_trades(trades).selectExpr(*dict.fromkeys((*FILL_KEY, *columns))).distinct()
+
+
+def legs(sound: DataFrame, *, keep_anonymous: bool = False) -> DataFrame:
+    """Each trade once per party, with that party's ``wallet`` and ``role``; legs without a wallet are dropped.
+
+    Where the trades have their directions, ``sells`` is that party's.
+    """
+    both = sound.selectExpr("*", "stack(2, 'maker', maker, 'taker', taker) AS (role, wallet)")
+    if "taker_sells" in sound.columns:
+        both = both.withColumn("sells", F.expr("IF(role = 'maker', maker_sells, taker_sells)"))
+    return both if keep_anonymous else both.where("wallet IS NOT NULL")
+
+
+def between_two_wallets(sound: DataFrame) -> DataFrame:
+    """The trades of two known, different wallets, with their ``buyer`` and ``seller``."""
+    return sound.where("maker <> taker").selectExpr(
+        "*", "IF(maker_sells, taker, maker) AS buyer", "IF(maker_sells, maker, taker) AS seller"
+    )

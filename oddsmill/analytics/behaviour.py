@@ -1,0 +1,165 @@
+"""How wallets trade: their habits, their loyalty, how their quotes fare, and which trades they undo."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.analytics.basis import (
+    PRICED_MOMENT,
+    TRADE_ORDER,
+    between_two_wallets,
+    distinct_trades,
+    legs,
+    sound_trades,
+)
+from oddsmill.functions.amounts import in_minor_units
+from oddsmill.functions.times import DAY, HOUR, MINUTE, floor_to, utc_monday
+from oddsmill.scaling.joins import salted_join
+from oddsmill.scaling.running import Frame, OrderedGroups, Running
+from oddsmill.schemas import FILL_KEY
+
+# A longer pause between two legs ends a trading session.
+SESSION_PAUSE = 30 * MINUTE
+
+
+def trading_profiles(trades: DataFrame) -> DataFrame:
+    """Each wallet's size, breadth, role and rhythm, with its exact median trade in dollars."""
+    distinct = distinct_trades(trades, "maker", "taker", "maker_sells", "taker_sells", "market_id", "ts", "usd_cents")
+    # The hash only orders legs of equal size, so that a wallet that always trades the same amount is split too.
+    own = legs(distinct).selectExpr(
+        *("wallet", "market_id", "ts", "usd_cents", "sells"),
+        "role = 'maker' AS is_maker",
+        f"hash({', '.join(FILL_KEY)}) AS tie",
+    )
+    by_size = OrderedGroups(own, ["wallet"], ["usd_cents", "tie"])
+    sizes = (
+        by_size.with_figures(place=Running("sum", "1"), n_all=Running("sum", "1", Frame.WHOLE))
+        .groupBy("wallet")
+        .agg(
+            F.expr("count(1) AS n_legs"),
+            F.expr("count(DISTINCT market_id) AS n_markets"),
+            F.expr("sum(usd_cents) / 100 AS usd_volume"),
+            F.expr("avg(IF(2 * place BETWEEN n_all AND n_all + 2, usd_cents, NULL)) / 100 AS median_usd"),
+            F.expr("count_if(is_maker) / count(1) AS maker_share"),
+            F.expr("count_if(NOT sells) / count(1) AS buy_share"),
+        )
+    )
+    return sizes.join(_rhythm(by_size.rows), "wallet").selectExpr(
+        *("wallet", "n_legs", "n_markets", "n_days", "usd_volume", "median_usd"),
+        *("maker_share", "buy_share", "first_ts", "last_ts", "n_sessions"),
+    )
+
+
+def _rhythm(own: DataFrame) -> DataFrame:
+    """No long pause fits inside a time slot of that length, so only each slot's first and last leg matter."""
+    return (
+        own.groupBy("wallet", floor_to("ts", SESSION_PAUSE).alias("slot"), floor_to("ts", DAY).alias("day"))
+        .agg(F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"))
+        .selectExpr("*", "lag(struct(day, last_ts)) OVER (PARTITION BY wallet ORDER BY slot) AS previous")
+        .groupBy("wallet")
+        .agg(
+            F.expr("1 + count_if(day > previous.day) AS n_days"),
+            F.expr(f"1 + count_if(first_ts - previous.last_ts > {SESSION_PAUSE}) AS n_sessions"),
+            F.expr("min(first_ts) AS first_ts"),
+            F.expr("max(last_ts) AS last_ts"),
+        )
+    )
+
+
+def weekly_retention(trades: DataFrame) -> DataFrame:
+    """For the wallets that first traded in a week, how many trade in that and in each later week."""
+    active = legs(sound_trades(trades)).select("wallet", utc_monday("ts").alias("week")).distinct()
+    return (
+        active.selectExpr("week", "min(week) OVER (PARTITION BY wallet) AS cohort_week")
+        .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) DIV 7) AS weeks_since"))
+        .agg(F.expr("count(1) AS n_wallets"))
+        .selectExpr("*", "max(n_wallets) OVER (PARTITION BY cohort_week) AS cohort_size")
+        .withColumn("retention", F.expr("n_wallets / cohort_size"))
+    )
+
+
+def markouts(trades: DataFrame, horizons: Sequence[int] = (MINUTE, HOUR)) -> DataFrame:
+    """What each maker gained or lost by the move of the price within each horizon after its fills."""
+    exposure = "IF(maker_sells = is_no, token_cents, -token_cents) AS exposure"
+    distinct = distinct_trades(trades, "market_id", *TRADE_ORDER, "maker", "yes_price", "yes_micros", exposure)
+    fills = distinct.selectExpr(*FILL_KEY, "market_id", "ts", "maker", "yes_micros", "exposure")
+    gains = (
+        f"named_struct('horizon_seconds', {horizon}, 'gain', sum(exposure * (later[{index}] - yes_micros)))"
+        for index, horizon in enumerate(horizons)
+    )
+    return (
+        salted_join(fills, _later_prices(distinct, horizons), ["market_id", "ts"])
+        .groupBy(F.expr("maker AS wallet"))
+        .agg(
+            F.expr("count(maker) AS n_trades"),
+            F.expr("sum(abs(exposure)) / 100 AS token_volume"),
+            F.expr(f"array({', '.join(gains)}) AS gains"),
+        )
+        .where("n_trades > 0")
+        .selectExpr("*", "inline(gains)")
+        .selectExpr("wallet", "horizon_seconds", "n_trades", "token_volume", "round(gain / 1e8, 8) AS markout_usd")
+    )
+
+
+def _later_prices(sound: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """For each traded second of a market, ``later``: the last price in millionths as of each horizon.
+
+    Windows are cut into stretches of time. The seconds that open a stretch are also lent to the one before,
+    which is all that it looks ahead to.
+    """
+    reach = max(horizons)
+    stretch = max(DAY, reach)
+    as_of = (
+        "last(micros) OVER (PARTITION BY market_id, stretch_start ORDER BY ts"
+        f" RANGE BETWEEN UNBOUNDED PRECEDING AND {horizon} FOLLOWING)"
+        for horizon in horizons
+    )
+    homes = f"IF(ts - own_start < {reach}, array(own_start, own_start - {stretch}), array(own_start))"
+    return (
+        sound.groupBy("market_id", "ts")
+        .agg(F.expr(f"max({PRICED_MOMENT}).yes_price AS close_price"))
+        .withColumns({"micros": in_minor_units("close_price", 6), "own_start": floor_to("ts", stretch)})
+        .selectExpr("*", f"explode({homes}) AS stretch_start")
+        .selectExpr("market_id", "ts", "stretch_start = own_start AS is_own", f"array({', '.join(as_of)}) AS later")
+        .where("is_own")
+        .drop("is_own")
+    )
+
+
+def reversed_trades(trades: DataFrame, within_seconds: int = HOUR) -> DataFrame:
+    """The trades that the same two wallets soon undo, token for token, each with its first reversal.
+
+    Trades of one pair, asset and amount are lined up in time, and each looks up the next one in the opposite
+    direction. Two wallets that trade back and forth all day cost one pass, not all pairs of their trades.
+    """
+    distinct = distinct_trades(
+        trades, *TRADE_ORDER, "market_id", "asset_id", "token_amount", "maker", "taker", "maker_sells"
+    )
+    paired = between_two_wallets(distinct).selectExpr(
+        *(*TRADE_ORDER, "market_id", "asset_id", "token_amount"),
+        "least(buyer, seller) AS lower_wallet",
+        "greatest(buyer, seller) AS higher_wallet",
+        "buyer < seller AS lower_buys",
+    )
+    moment = f"struct({', '.join(TRADE_ORDER)})"
+    return (
+        OrderedGroups(paired, ["lower_wallet", "higher_wallet", "asset_id", "token_amount"], TRADE_ORDER)
+        .with_figures(
+            next_purchase=Running("min", f"IF(lower_buys, {moment}, NULL)", Frame.AFTER),
+            next_sale=Running("min", f"IF(lower_buys, NULL, {moment})", Frame.AFTER),
+        )
+        .withColumn("reversal", F.expr("IF(lower_buys, next_sale, next_purchase)"))
+        .where(f"reversal.ts - ts <= {within_seconds}")
+        .selectExpr(
+            *(*FILL_KEY, "market_id"),
+            "IF(lower_buys, lower_wallet, higher_wallet) AS buyer",
+            "IF(lower_buys, higher_wallet, lower_wallet) AS seller",
+            "token_amount",
+            "reversal.transaction_hash AS reversal_hash",
+            "reversal.log_index AS reversal_log_index",
+            "reversal.ts - ts AS seconds_apart",
+        )
+    )

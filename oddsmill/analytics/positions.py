@@ -1,0 +1,148 @@
+"""What wallets hold, and what they have earned. Fees are not part of any figure."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.analytics.basis import TRADE_ORDER, distinct_trades, legs
+from oddsmill.analytics.prices import decided_markets, last_prices
+from oddsmill.functions.amounts import in_minor_units
+from oddsmill.scaling.joins import Lookup
+from oddsmill.scaling.ordering import numbered
+from oddsmill.scaling.running import Frame, OrderedGroups, Running
+from oddsmill.schemas import FILL_KEY
+
+_PARTIES = ("maker", "taker", "maker_sells", "taker_sells")
+_NET_TOKENS = "IF(sells, -token_cents, token_cents)"
+_NET_CASH = "IF(sells, usd_cents, -usd_cents)"
+
+# The columns of ``sound_trades`` that a position is made from.
+POSITION_INPUTS = (*FILL_KEY, *_PARTIES, "market_id", "is_no", "token_cents", "usd_cents")
+
+
+def position_totals(distinct: DataFrame) -> DataFrame:
+    """Net tokens and cash per wallet and market, from distinct trades in a table or a stream."""
+    return (
+        legs(distinct)
+        .groupBy("wallet", "market_id")
+        .agg(
+            F.expr("count(1) AS n_legs"),
+            F.expr(f"sum(IF(is_no, 0, {_NET_TOKENS})) AS yes_cents"),
+            F.expr(f"sum(IF(is_no, {_NET_TOKENS}, 0)) AS no_cents"),
+            F.expr(f"sum({_NET_CASH}) AS cash_cents"),
+        )
+        .selectExpr(
+            *("wallet", "market_id", "n_legs"),
+            "round(yes_cents / 100, 2) AS net_token1",
+            "round(no_cents / 100, 2) AS net_token2",
+            "round((yes_cents - no_cents) / 100, 2) AS yes_exposure",
+            "round(cash_cents / 100, 2) AS cash",
+        )
+    )
+
+
+def net_positions(trades: DataFrame) -> DataFrame:
+    """Each wallet's net tokens of both sides, its exposure to YES and its cash flow in every market."""
+    return position_totals(distinct_trades(trades, *POSITION_INPUTS))
+
+
+def running_positions(trades: DataFrame) -> DataFrame:
+    """Every leg with its wallet's exposure and cash in the market afterwards; a trade's maker comes first."""
+    changes = legs(distinct_trades(trades, *POSITION_INPUTS, *TRADE_ORDER)).selectExpr(
+        *("wallet", "market_id", *TRADE_ORDER, "role"),
+        "IF(sells = is_no, token_cents, -token_cents) AS yes_cents",
+        f"{_NET_CASH} AS cash_cents",
+    )
+    return (
+        OrderedGroups(changes, ["wallet", "market_id"], [*TRADE_ORDER, "role"])
+        .with_figures(yes_so_far=Running("sum", "yes_cents"), cash_so_far=Running("sum", "cash_cents"))
+        .selectExpr(
+            *(*FILL_KEY, "role", "wallet", "market_id", "ts"),
+            "yes_cents / 100 AS yes_change",
+            "round(yes_so_far / 100, 2) AS yes_exposure",
+            "round(cash_so_far / 100, 2) AS cash",
+        )
+    )
+
+
+def marked_positions(trades: DataFrame, markets: DataFrame) -> DataFrame:
+    """Positions with their profit, valued at the outcome or, while there is none, at the last price."""
+    marks = (
+        last_prices(trades)
+        .join(decided_markets(markets), "market_id", "left")
+        .selectExpr("market_id", "yes_won IS NOT NULL AS settled", "coalesce(double(yes_won), last_price) AS mark")
+    )
+    return _valued(net_positions(trades), marks).selectExpr(
+        "wallet", "market_id", "net_token1", "net_token2", "cash", "settled", "mark", "pnl"
+    )
+
+
+def top_earners(trades: DataFrame, markets: DataFrame, n_places: int = 100) -> DataFrame:
+    """The wallets with the highest profit in settled markets; ties go to the lower address."""
+    outcomes = decided_markets(markets).selectExpr("market_id", "double(yes_won) AS mark")
+    totals = (
+        _valued(net_positions(trades), outcomes)
+        .groupBy("wallet")
+        .agg(
+            F.expr("round(sum(pnl), 2) AS total_pnl"),
+            F.expr("count(1) AS n_markets"),
+            F.expr("count_if(pnl > 0) AS n_won"),
+            F.expr("min(struct(-pnl, market_id)).market_id AS best_market_id"),
+        )
+    )
+    best = totals.orderBy(F.desc("total_pnl"), "wallet").limit(n_places)
+    return numbered(best, "total_pnl DESC, wallet", name="place", kind="int")
+
+
+def _valued(positions: DataFrame, marks: DataFrame) -> DataFrame:
+    marked = Lookup.of(marks, "market_id").join(positions, "inner")
+    return marked.withColumn("pnl", F.expr("round(cash + net_token1 * mark + net_token2 * (1 - mark), 8)"))
+
+
+def fifo_profits(trades: DataFrame) -> DataFrame:
+    """Each wallet's realised profit and open tokens per asset, matching first in with first out.
+
+    First-in-first-out matches the first N tokens bought with the first N sold, N being the smaller total.
+    So no queue is needed: a running sum tells how much of each leg lies within those first N.
+    """
+    distinct = distinct_trades(trades, *_PARTIES, *TRADE_ORDER, "asset_id", "price", "token_cents")
+    lots = legs(distinct.withColumn("micros", in_minor_units("price", 6))).selectExpr(
+        "wallet", "asset_id", *TRADE_ORDER, "sells", "micros", "token_cents"
+    )
+    bought, sold = "IF(sells, 0, token_cents)", "IF(sells, token_cents, 0)"
+    lined_up = OrderedGroups(lots, ["wallet", "asset_id"], TRADE_ORDER).with_figures(
+        bought_before=Running("sum", bought, Frame.BEFORE),
+        sold_before=Running("sum", sold, Frame.BEFORE),
+        all_bought=Running("sum", bought, Frame.WHOLE),
+        all_sold=Running("sum", sold, Frame.WHOLE),
+    )
+    still_to_match = "least(all_bought, all_sold) - coalesce(IF(sells, sold_before, bought_before), 0)"
+    return (
+        lined_up.withColumn("matched", F.expr(f"least(token_cents, greatest(0, {still_to_match}))"))
+        .groupBy("wallet", "asset_id")
+        .agg(
+            F.expr("round(max(least(all_bought, all_sold)) / 100, 2) AS matched_tokens"),
+            F.expr("round(sum(IF(sells, matched, -matched) * micros) / 1e8, 8) AS realized_pnl"),
+            F.expr("round(max(all_bought - all_sold) / 100, 2) AS open_tokens"),
+            F.expr("round(sum((token_cents - matched) * micros) / 1e8, 8) AS open_value"),
+        )
+    )
+
+
+def largest_holders(trades: DataFrame, n_places: int = 10) -> DataFrame:
+    """The wallets with the largest positive holding of each token, and their share of all such holdings."""
+    holders = (
+        legs(distinct_trades(trades, *_PARTIES, "asset_id", "token_cents"))
+        .groupBy("asset_id", "wallet")
+        .agg(F.expr(f"round(sum({_NET_TOKENS})) AS cents"))
+        .where("cents > 0")
+    )
+    totals = holders.groupBy("asset_id").agg(F.expr("sum(cents) AS all_cents"), F.expr("count(1) AS n_holders"))
+    # Spark applies a limit on row_number before the shuffle too, so a popular token's holders never meet.
+    return (
+        holders.selectExpr("*", "row_number() OVER (PARTITION BY asset_id ORDER BY cents DESC, wallet) AS place")
+        .where(f"place <= {n_places}")
+        .join(totals, "asset_id")
+        .selectExpr(
+            "asset_id", "place", "wallet", "cents / 100 AS holding", "cents / all_cents AS holding_share", "n_holders"
+        )
+    )

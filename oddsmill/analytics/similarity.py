@@ -1,0 +1,70 @@
+"""Markets that are traded by largely the same wallets: an exact set-similarity join.
+
+Market makers trade nearly everywhere, so pairing the markets of each wallet would pair all markets. Instead
+every market lists its wallets from the rarest to the most widespread. Two similar markets must already meet
+near the front of both lists (prefix filtering; Xiao, Wang, Lin and Yu, 2008), where widespread wallets are
+not. No qualifying pair is lost, and no wallet or candidate is capped.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.analytics.basis import legs, sound_trades
+from oddsmill.scaling.joins import salted_join
+from oddsmill.scaling.running import Frame, OrderedGroups, Running
+from oddsmill.session import checkpoint
+
+# Candidates must meet this often near the front, which rules out most chance meetings before verification.
+EARLY_MEETINGS = 2
+# Keeps a bound that is met exactly from failing on floating-point error.
+_SLACK = 1e-6
+
+
+def market_overlaps(trades: DataFrame, min_jaccard: float = 0.4, min_wallets: int = 10) -> DataFrame:
+    """All pairs of markets, each with at least ``min_wallets`` wallets, that reach ``min_jaccard``."""
+    if not 0 < min_jaccard <= 1:
+        raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
+    members = _ranked_members(trades, min_wallets)
+    candidates, _ = checkpoint(_candidates(members, min_jaccard))
+    return (
+        salted_join(members.selectExpr("market_id AS smaller", "wallet"), candidates, ["smaller"], "inner")
+        .join(members.selectExpr("market_id AS larger", "wallet"), ["larger", "wallet"], "left_semi")
+        .groupBy("smaller", "larger", "n_both")
+        .agg(F.expr("count(1) AS n_shared"))
+        .selectExpr(
+            "least(smaller, larger) AS market_a",
+            "greatest(smaller, larger) AS market_b",
+            "n_shared",
+            "n_shared / (n_both - n_shared) AS jaccard",
+        )
+        .where(F.col("jaccard") >= min_jaccard)
+    )
+
+
+def _ranked_members(trades: DataFrame, min_wallets: int) -> DataFrame:
+    """Each market's wallets, with its ``size`` and the ``best_overlap`` still possible after meeting there."""
+    members = legs(sound_trades(trades)).select("market_id", "wallet").distinct()
+    spread = members.groupBy("wallet").agg(F.expr("count(1) AS n_markets"))
+    ranked = (
+        OrderedGroups(salted_join(members, spread, ["wallet"]), ["market_id"], ["n_markets", "wallet"])
+        .with_figures(place=Running("sum", "1"), size=Running("sum", "1", Frame.WHOLE))
+        .where(f"size >= {min_wallets}")
+        .selectExpr("market_id", "wallet", "size", f"size - place + {EARLY_MEETINGS} + {_SLACK} AS best_overlap")
+    )
+    return checkpoint(ranked)[0]
+
+
+def _candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
+    # A pair qualifies if it shares at least this part of its two sizes added together.
+    part = f"{min_jaccard / (1 + min_jaccard)}D"
+    as_smaller = members.where(f"best_overlap >= 2 * {part} * size").toDF("smaller", "wallet", "n_smaller", "best_smaller")
+    as_larger = members.where(f"best_overlap >= {min_jaccard} * size").toDF("larger", "wallet", "n_larger", "best_larger")
+    return (
+        salted_join(as_larger, as_smaller, ["wallet"], "inner")
+        .where("n_smaller < n_larger OR (n_smaller = n_larger AND smaller < larger)")
+        .where(f"least(n_smaller + {_SLACK}, best_smaller, best_larger) >= {part} * (n_smaller + n_larger)")
+        .groupBy("smaller", "larger", F.expr("n_smaller + n_larger AS n_both"))
+        .agg(F.expr("count(1) AS n_meetings"))
+        .where(f"n_meetings + {_SLACK} >= least({EARLY_MEETINGS}, {part} * n_both)")
+        .drop("n_meetings")
+    )

@@ -1,0 +1,67 @@
+"""Estimates from mergeable summaries, whose size does not grow with the number of wallets or trades."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.analytics.basis import distinct_trades, legs
+from oddsmill.functions.times import utc_date
+
+# 2^14 registers give a standard error of about 0.8%.
+HLL_PRECISION = 14
+# A quantile's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 10_000
+DAYS_PER_WEEK = 7
+
+
+def active_wallets(trades: DataFrame) -> DataFrame:
+    """Each day's trades, and its estimated distinct wallets on that day and over the trailing week.
+
+    A week is the union of its days' HyperLogLog sketches, so the trades are read once.
+    """
+    daily = (
+        legs(distinct_trades(trades, "ts", "maker", "taker"), keep_anonymous=True)
+        .groupBy(utc_date("ts").alias("day"))
+        .agg(F.expr("count_if(role = 'maker') AS n_trades"), F.hll_sketch_agg("wallet", HLL_PRECISION).alias("sketch"))
+    )
+    return (
+        daily.selectExpr("*", f"explode(sequence(0, {DAYS_PER_WEEK - 1})) AS age")
+        .groupBy(F.expr("date_add(day, age) AS trade_date"))
+        .agg(
+            F.expr("max(IF(age = 0, n_trades, NULL)) AS n_trades"),
+            F.expr("max(IF(age = 0, hll_sketch_estimate(sketch), NULL)) AS day_wallets"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS week_wallets"),
+        )
+        .where("n_trades IS NOT NULL")
+    )
+
+
+def trade_size_quantiles(trades: DataFrame) -> DataFrame:
+    """Each market's estimated median, 90th and 99th percentile of dollars per trade, and its exact maximum."""
+    return (
+        distinct_trades(trades, "market_id", "usd_amount")
+        .groupBy("market_id")
+        .agg(
+            F.expr("count(1) AS n_trades"),
+            F.expr(f"percentile_approx(usd_amount, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS quantiles"),
+            F.expr("max(usd_amount) AS max_usd"),
+        )
+        .selectExpr(
+            *("market_id", "n_trades"),
+            *("quantiles[0] AS p50_usd", "quantiles[1] AS p90_usd", "quantiles[2] AS p99_usd", "max_usd"),
+        )
+    )
+
+
+def heavy_makers(fills: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """The makers behind at least ``min_share`` of all fills that have a maker.
+
+    A frequent-items summary names a fixed number of candidates, among which are all heavy makers. A second
+    pass counts just those, and everyone else together, so wallets are never shuffled.
+    """
+    makers = fills.where("maker <> ''").selectExpr("lower(maker) AS wallet")
+    (candidates,) = makers.freqItems(["wallet"], max(min_share / 2, 1e-4)).first()
+    wallet = F.col("wallet")
+    counts = makers.groupBy(F.when(wallet.isin(candidates), wallet).alias("wallet")).agg(F.expr("count(1) AS n_fills"))
+    return counts.selectExpr("*", "sum(n_fills) OVER () AS total_fills").where(
+        f"wallet IS NOT NULL AND n_fills >= {min_share} * total_fills"
+    )

@@ -1,0 +1,99 @@
+"""A score for unusual trading, to tell an analyst which wallets to look at first. It proves nothing."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.analytics.basis import distinct_trades, legs
+from oddsmill.analytics.behaviour import reversed_trades
+from oddsmill.analytics.prices import decided_markets
+from oddsmill.scaling.joins import Lookup
+
+# Shares are computed as if each wallet had this many further, ordinary legs, so a few trades can't top the list.
+ORDINARY_LEGS = 5
+# Luck explains winnings up to the first number of standard deviations, and not at all from the second.
+FORESIGHT_RANGE = (2.0, 5.0)
+
+
+def suspicion_scores(trades: DataFrame, markets: DataFrame) -> DataFrame:
+    """Every wallet with three signals from 0 to 1, a ``score`` that any of them raises, and the ``main_signal``.
+
+    * ``wash_trading``: its share of legs in trades with itself, or undone by the same pair within an hour.
+    * ``closed_circle``: how much its trading concentrates on few counterparties.
+    * ``foresight``: how far its bets on settled markets beat the prices it paid (``foresight_z``).
+    """
+    lucky, informed = FORESIGHT_RANGE
+    undone = (
+        reversed_trades(trades)
+        .selectExpr("explode(array(buyer, seller)) AS wallet")
+        .groupBy("wallet")
+        .agg(F.expr("count(1) AS n_reversed"))
+    )
+    signals = (
+        _dealings(trades)
+        .join(undone, "wallet", "left")
+        .join(_foresight(trades, markets), "wallet", "left")
+        .fillna(0, ["n_reversed", "n_settled_bets", "foresight_z"])
+        .selectExpr(
+            *("wallet", "n_legs", "usd_volume", "n_counterparties", "n_self_legs", "n_reversed"),
+            *("n_settled_bets", "foresight_z"),
+            f"least(n_legs, n_self_legs + 2 * n_reversed) / (n_legs + {ORDINARY_LEGS}) AS wash_trading",
+            f"same_party_pairs / pow(n_legs + {ORDINARY_LEGS}, 2) AS closed_circle",
+            f"least(1, greatest(0, (foresight_z - {lucky}) / {informed - lucky})) AS foresight",
+        )
+    )
+    return signals.selectExpr(
+        "*",
+        "1 - (1 - wash_trading) * (1 - closed_circle) * (1 - foresight) AS score",
+        """CASE greatest(wash_trading, closed_circle, foresight)
+            WHEN 0 THEN 'none'
+            WHEN wash_trading THEN 'wash_trading'
+            WHEN closed_circle THEN 'closed_circle'
+            ELSE 'foresight'
+        END AS main_signal""",
+    )
+
+
+def _dealings(trades: DataFrame) -> DataFrame:
+    """Each wallet's activity, and the number of ordered pairs of its legs that have the same counterparty."""
+    return (
+        legs(distinct_trades(trades, "maker", "taker", "usd_cents"))
+        .groupBy("wallet", F.expr("IF(role = 'maker', taker, maker) AS counterparty"))
+        .agg(F.expr("count(1) AS n"), F.expr("sum(usd_cents) AS usd_cents"))
+        .groupBy("wallet")
+        .agg(
+            F.expr("sum(n) AS n_legs"),
+            F.expr("sum(usd_cents) / 100 AS usd_volume"),
+            F.expr("count_if(counterparty <> wallet) AS n_counterparties"),
+            F.expr("sum(IF(counterparty = wallet, n, 0)) AS n_self_legs"),
+            F.expr("sum(IF(counterparty <> wallet, n * (n - 1D), 0)) AS same_party_pairs"),
+        )
+    )
+
+
+def _foresight(trades: DataFrame, markets: DataFrame) -> DataFrame:
+    """Each wallet's excess of bets won over what its entry prices implied, in standard deviations.
+
+    A wallet makes one bet per market, on the side of its net exposure: many trades on one outcome are no
+    more evidence than one.
+    """
+    distinct = distinct_trades(
+        trades, "maker", "taker", "maker_sells", "taker_sells", "market_id", "is_no", "token_cents", "yes_price"
+    )
+    bets = (
+        legs(distinct)
+        .groupBy("wallet", "market_id")
+        .agg(
+            F.expr("signum(sum(IF(sells = is_no, token_cents, -token_cents))) AS side"),
+            F.expr("least(0.95, greatest(0.05, sum(yes_price * token_cents) / sum(token_cents))) AS implied"),
+        )
+        .where("side <> 0")
+    )
+    return (
+        Lookup.of(decided_markets(markets).drop("end_ts"), "market_id")
+        .join(bets, "inner")
+        .groupBy("wallet")
+        .agg(
+            F.expr("count(1) AS n_settled_bets"),
+            F.expr("sum(side * (int(yes_won) - implied)) / sqrt(sum(implied * (1 - implied))) AS foresight_z"),
+        )
+    )

@@ -1,0 +1,61 @@
+"""Raw amounts (whole millionths, as decimal text of any length) and exact sums of rounded ones."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_digits(column: str) -> Column:
+    """Whether the text is one or more ASCII digits."""
+    return F.expr(rf"{column} RLIKE r'^[0-9]+\z'")
+
+
+def whole_number(column: str) -> Column:
+    """Text of 1 to 18 ASCII digits as a bigint; null for anything else."""
+    return F.expr(rf"CAST(IF({column} RLIKE r'^[0-9]{{1,18}}\z', {column}, NULL) AS BIGINT)")
+
+
+def exact_amount(column: str) -> Column:
+    """A raw amount as a decimal that any number of rows can be summed in; 0 unless it is 1 to 18 digits."""
+    return F.coalesce(whole_number(column), F.lit(0)).cast("decimal(38, 0)")
+
+
+def from_millionths(digits: str) -> Column:
+    """Millionths as whole units, rounded to 2 decimals with exact halves going up.
+
+    Rounding happens on integers or decimals. Only what exceeds those is read straight into a double,
+    which at that size has no decimals left to round.
+    """
+    return F.expr(f"""
+        IF(octet_length({digits}) <= 18,
+           ((CAST({digits} AS BIGINT) + 5000) DIV 10000) / 100,
+           coalesce(CAST(try_cast({digits} || 'e-6' AS DECIMAL(38, 2)) AS DOUBLE),
+                    CAST({digits} || 'e-6' AS DOUBLE)))""")
+
+
+def unit_price(cash: str, tokens: str) -> Column:
+    """Cash per token, rounded to 6 decimals with exact halves going up; 0 without tokens.
+
+    Everyday amounts take 64-bit arithmetic, larger ones decimals, and those above 38 digits doubles.
+    """
+    small_cash, small_tokens = f"CAST({cash} AS BIGINT)", f"CAST({tokens} AS BIGINT)"
+    return F.expr(f"""
+        CASE
+            WHEN octet_length({cash}) <= 12 AND octet_length({tokens}) <= 18 THEN
+                IF({small_tokens} = 0, 0, ({small_cash} * 2000000 + {small_tokens}) DIV (2 * {small_tokens})) / 1e6
+            WHEN CAST({tokens} AS DOUBLE) = 0 THEN 0
+            ELSE coalesce(
+                CAST(round(try_divide(try_cast({cash} AS DECIMAL(38, 0)),
+                                      try_cast({tokens} AS DECIMAL(38, 0))), 6) AS DOUBLE),
+                round(CAST({cash} AS DOUBLE) / CAST({tokens} AS DOUBLE), 6))
+        END""")
+
+
+def in_minor_units(column: str, decimals: int) -> Column:
+    """A double scaled by ``10 ** decimals``: a whole number if it had no more decimals than that.
+
+    Whole doubles add up without error, so totals don't depend on how rows were partitioned or batched.
+    Unlike a cast to ``DECIMAL``, this neither overflows on a huge amount nor rounds a finer one.
+    """
+    scale = f"1e{decimals}"
+    whole = f"rint({column} * {scale})"
+    return F.expr(f"IF({whole} / {scale} = {column}, {whole}, {column} * {scale})")

@@ -1,0 +1,34 @@
+"""What a decoded fill means: whether it is one of the exchange's, and which token it trades."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from oddsmill.settings import CASH, CTF_EXCHANGE, FILL_EVENT, NEG_RISK_EXCHANGE, Exchange
+
+
+def is_exchange_fill() -> Column:
+    """A fill event of one of the two exchange contracts. Older rows have no event name."""
+    return F.expr(f"""
+        contract IN ('{CTF_EXCHANGE}', '{NEG_RISK_EXCHANGE}')
+        AND (event_name IS NULL OR event_name = '{FILL_EVENT}')""")
+
+
+def is_summary(exchange: Exchange) -> Column:
+    """The fill with which the exchange itself, as taker, repeats a transaction's total. Never null."""
+    return F.expr(f"""
+        coalesce(lower(taker) IN ('0x{exchange.ctf_address}', '0x{exchange.neg_risk_address}'), false)""")
+
+
+def maker_sells() -> Column:
+    """The maker sells whenever it gives a token, also in a swap of token against token."""
+    return F.expr(f"maker_asset_id <> '{CASH}'")
+
+
+def of_seller(field: str) -> Column:
+    """The seller's ``maker_<field>`` or ``taker_<field>``."""
+    return F.expr(f"IF(maker_asset_id <> '{CASH}', maker_{field}, taker_{field})")
+
+
+def of_buyer(field: str) -> Column:
+    """The buyer's ``maker_<field>`` or ``taker_<field>``."""
+    return F.expr(f"IF(maker_asset_id <> '{CASH}', taker_{field}, maker_{field})")

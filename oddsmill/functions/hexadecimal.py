@@ -1,0 +1,54 @@
+"""Hex text and raw bytes as a chain node or a snapshot delivers them."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+WORD_BYTES = 32
+ADDRESS_DIGITS = 40
+
+
+def bare_hex(text: Column | str) -> Column:
+    """Lower-case hex without a leading ``0x``."""
+    return F.regexp_replace(F.lower(text), "^0x", "")
+
+
+def canonical_hash(text: Column | str) -> Column:
+    """``0x`` and the lower-case digits."""
+    return F.concat(F.lit("0x"), bare_hex(text))
+
+
+def topic_address(topic: Column | str) -> Column:
+    """The address in an indexed topic: its last 40 digits, padded with zeros on the left."""
+    padded = F.concat(F.lit("0" * ADDRESS_DIGITS), bare_hex(topic))
+    return F.concat(F.lit("0x"), F.substring(padded, -ADDRESS_DIGITS, ADDRESS_DIGITS))
+
+
+def hex_to_decimal(digits: Column | str) -> Column:
+    """Valid, non-null hex digits of any length as exact decimal text.
+
+    Token ids have 256 bits, which is beyond both ``conv`` and ``DECIMAL``. The JVM's big integers, reached
+    through a class that ships with Spark, do it faster than limb arithmetic in SQL and need no Python.
+    Catalyst moves no filter below such a call, so callers filter first and decode last.
+    """
+    return F.java_method(
+        F.lit("org.apache.commons.lang3.math.NumberUtils"),
+        F.lit("createBigInteger"),
+        F.concat(F.lit("0x0"), digits),
+    )
+
+
+def little_endian_to_decimal(column: str) -> Column:
+    """An unsigned little-endian integer of up to 32 bytes as decimal text; null if null or longer."""
+    # Reversing binary directly would mangle bytes above 0x7f, so the hex text is reversed instead. One
+    # pattern then drops the leading zero bytes and puts the two digits of every other byte back in order.
+    big_endian = F.expr(f"regexp_replace(reverse(hex(`{column}`)), '^(?:00)+|(.)(.)', '$2$1')")
+    return F.when(F.expr(f"length(`{column}`) <= {WORD_BYTES}"), hex_to_decimal(big_endian))
+
+
+def node_number(column: str) -> Column:
+    """A number that a node gave as decimal or ``0x`` hex text; null for anything else, such as 'pending'."""
+    return F.expr(rf"""
+        CAST(CASE
+            WHEN {column} RLIKE r'^0x[0-9a-fA-F]{{1,15}}\z' THEN conv(substr({column}, 3), 16, 10)
+            WHEN {column} RLIKE r'^[0-9]{{1,18}}\z' THEN {column}
+        END AS BIGINT)""")

@@ -1,0 +1,23 @@
+"""Strict JSON parsing that yields null, and never fails, on text that is cut or is not JSON."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
+def json_values(column: str, ddl: str) -> Column:
+    """An array of the one value of type ``ddl`` that the text holds; empty or null if it holds none.
+
+    ``from_json`` ignores whatever follows a complete value. Parsed as the first of exactly two list
+    items, the text has to be one value and nothing more.
+    """
+    items = f"from_json('[' || {column} || ',null]', 'array<{ddl}>', {_STRICT})"
+    return F.expr(f"""
+        transform(filter(array({items}), items -> size(items) = 2 AND items[0] IS NOT NULL),
+                  items -> items[0])""")
+
+
+def string_list(column: str) -> Column:
+    """JSON text of a list of strings as an array; empty if it is unreadable."""
+    return F.flatten(json_values(column, "array<string>"))

@@ -1,0 +1,42 @@
+"""Unix seconds as UTC text, days and buckets, whatever the session's time zone is."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MINUTE = 60
+HOUR = 3600
+DAY = 86400
+
+# 2100-01-01. A block time that is not between zero and this is a placeholder or damaged.
+END_OF_TIME = 4102444800
+
+
+def is_plausible_time(seconds: str) -> Column:
+    return F.expr(f"{seconds} > 0 AND {seconds} < {END_OF_TIME}")
+
+
+def utc_text(seconds: str) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' for a plausible time, else null."""
+    text = F.expr(f"CAST(timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS STRING)")
+    return F.when(is_plausible_time(seconds), text)
+
+
+def floor_to(column: str, step: int) -> Column:
+    """An integer rounded down to a multiple of ``step``, also below zero."""
+    return F.expr(f"{column} - pmod({column}, {step})")
+
+
+def utc_date(seconds: str) -> Column:
+    return F.expr(f"date_from_unix_date(({seconds} - pmod({seconds}, {DAY})) DIV {DAY})")
+
+
+def utc_monday(seconds: str) -> Column:
+    """The Monday that starts the UTC week."""
+    return F.date_sub(F.next_day(utc_date(seconds), "Monday"), 7)
+
+
+def iso_seconds(column: str) -> Column:
+    """Text like 2025-06-02T19:00:00Z as Unix seconds; null if it has another form or is no real time."""
+    return F.expr(rf"""
+        IF({column} RLIKE r'^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z',
+           unix_seconds(try_cast({column} AS TIMESTAMP)), NULL)""")

@@ -1,0 +1,77 @@
+"""A time for every logged block. Nodes often leave it out of the log, and headers are looked up sparingly."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.functions.hexadecimal import node_number
+from oddsmill.scaling.joins import Lookup
+
+BLOCK_KEY = ("block_range", "block_number")
+
+# A request with more untimed blocks than this has only its first header looked up.
+MAX_HEADER_LOOKUPS = 3
+SECONDS_PER_BLOCK = 2
+
+
+def with_block_numbers(logs: DataFrame) -> DataFrame:
+    """The logs that have a readable block, with ``block_number`` and their own ``logged_ts`` as numbers."""
+    return logs.withColumns(
+        {"block_number": node_number("block_number"), "logged_ts": node_number("block_timestamp")}
+    ).where("block_number IS NOT NULL")
+
+
+def block_times(logs: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per request and block, with its ``ts``, where that came from, and its number of logs.
+
+    A time in any of the block's logs wins ('log'). A few untimed blocks take their own header's ('header');
+    many are counted on from the header of the first ('estimate'). Without that header there is 'none'.
+    """
+    return _resolve(with_block_numbers(logs), headers).selectExpr(*BLOCK_KEY, "ts", "ts_source", "n_logs")
+
+
+def with_block_times(logs: DataFrame, headers: DataFrame) -> DataFrame:
+    """The logs with a numeric ``block_number`` and their block's ``ts``; those lacking either are dropped.
+
+    Pass whole requests and filter afterwards, since an estimate depends on the request's other blocks.
+    Most logs already carry the right time, so only the corrections are joined back.
+    """
+    numbered = with_block_numbers(logs)
+    corrections = (
+        _resolve(numbered, headers).where("ts > lowest_logged_ts").selectExpr(*BLOCK_KEY, "ts AS corrected_ts")
+    )
+    return (
+        Lookup.of(corrections, *BLOCK_KEY)
+        .join(numbered)
+        .withColumn("ts", F.expr("coalesce(corrected_ts, logged_ts)"))
+        .where("ts IS NOT NULL")
+        .drop("corrected_ts", "logged_ts", "block_timestamp")
+    )
+
+
+def _resolve(numbered: DataFrame, headers: DataFrame) -> DataFrame:
+    blocks = numbered.groupBy(*BLOCK_KEY).agg(
+        F.expr("max(logged_ts) AS logged_ts"),
+        F.expr("min(coalesce(logged_ts, -1)) AS lowest_logged_ts"),
+        F.expr("count(1) AS n_logs"),
+    )
+    header_times = headers.groupBy("block_number").agg(F.expr("max(ts) AS header_ts"))
+    # The window sees one row per block, so it is as long as the request is wide, however many logs that held.
+    requests = blocks.join(header_times, "block_number", "left").selectExpr(
+        "*",
+        f"count_if(logged_ts IS NULL) OVER (PARTITION BY block_range) > {MAX_HEADER_LOOKUPS} AS is_estimated",
+        "min(IF(logged_ts IS NULL, struct(block_number, header_ts), NULL)) OVER (PARTITION BY block_range) AS anchor",
+    )
+    return requests.selectExpr(
+        "*",
+        f"""CASE
+            WHEN logged_ts IS NOT NULL THEN logged_ts
+            WHEN is_estimated THEN anchor.header_ts + {SECONDS_PER_BLOCK} * (block_number - anchor.block_number)
+            ELSE header_ts
+        END AS ts""",
+        """CASE
+            WHEN ts IS NULL THEN 'none'
+            WHEN logged_ts IS NOT NULL THEN 'log'
+            WHEN is_estimated THEN 'estimate'
+            ELSE 'header'
+        END AS ts_source""",
+    )

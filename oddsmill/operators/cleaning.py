@@ -1,0 +1,65 @@
+"""The two cleaned views of trades: ``quant`` for price research and ``users`` for wallet research.
+
+Both state every price from the YES side. Directions and token amounts stay those of the token that was
+really traded; ``analytics.positions`` has the side-aware exposure.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.functions.amounts import whole_number
+from oddsmill.functions.fills import is_summary
+from oddsmill.scaling.ordering import in_total_order
+from oddsmill.schemas import CHAIN_ORDER, USERS
+from oddsmill.settings import Exchange
+
+HAS_PRICE = "price IS NOT NULL AND NOT isnan(price)"
+
+
+def quant_view(trades: DataFrame) -> DataFrame:
+    """The priced trades without the exchange's summary fills, which would count every volume twice."""
+    kept = trades.where(HAS_PRICE).where(~is_summary(Exchange.of(trades.sparkSession)))
+    return kept.withColumns(
+        {"price": F.expr("IF(nonusdc_side = 'token2', round(1 - price, 6), price)"), "nonusdc_side": F.lit("token1")}
+    )
+
+
+def users_view(trades: DataFrame) -> DataFrame:
+    """Each quant row once for its maker and once for its taker, with sold tokens negative."""
+    parties = quant_view(trades).selectExpr(
+        "*", "stack(2, maker, 'maker', maker_direction, taker, 'taker', taker_direction) AS (wallet, role, direction)"
+    )
+    signed = parties.withColumn("token_amount", F.expr("IF(direction = 'SELL', -token_amount, token_amount)"))
+    return signed.selectExpr(*USERS.columns)
+
+
+def slim_quant(quant: DataFrame) -> DataFrame:
+    """The quant table as it is published: ids and numbers only, without texts, assets and directions."""
+    return quant.selectExpr(
+        *("ts", "block_number", "transaction_hash", "log_index", "market_id", "condition_id", "event_id"),
+        *("price", "usd_amount", "token_amount", "nonusdc_side AS side", "maker", "taker"),
+    )
+
+
+def cleaning_losses(trades: DataFrame) -> DataFrame:
+    """One row: the number of trades, and how many of them cleaning leaves out for each of its two reasons."""
+    flagged = trades.withColumn("is_summary", is_summary(Exchange.of(trades.sparkSession)))
+    return flagged.selectExpr(
+        "count(1) AS input_rows",
+        f"count_if(NOT ({HAS_PRICE})) AS no_price_rows",
+        f"count_if({HAS_PRICE} AND is_summary) AS exchange_rows",
+    )
+
+
+def in_wallet_order(users: DataFrame) -> DataFrame:
+    """Users rows by wallet and time, so that a wallet's history lies together; no wallet comes last."""
+    return in_total_order(users, [F.asc_nulls_last("wallet"), "ts", *CHAIN_ORDER, "role"])
+
+
+def in_market_order(quant: DataFrame) -> DataFrame:
+    """Quant rows by event, market and time. Ids compare as numbers, and one that is no number as 0."""
+    return in_total_order(quant, [_id_number("event_id"), _id_number("market_id"), "ts", *CHAIN_ORDER])
+
+
+def _id_number(column: str) -> Column:
+    return F.coalesce(whole_number(column), F.lit(0))

@@ -1,0 +1,172 @@
+"""Which blocks have been fetched, which still fail, and where the stored history has holes.
+
+Ranges include both ends. They are never expanded into blocks or compared pairwise: their ends are swept in
+block order with a running maximum or count, which costs the same however wide or nested they are.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.functions.times import floor_to
+from oddsmill.scaling.joins import Lookup
+from oddsmill.scaling.running import Frame, OrderedGroups, Running
+from oddsmill.schemas import FILL_KEY
+
+RANGE_KEY = ("start_block", "end_block")
+
+# Neighbouring stored blocks further apart than this, about a day, point to lost data.
+MAX_BLOCK_GAP = 50_000
+
+
+def range_ledger(attempts: DataFrame) -> DataFrame:
+    """Every range that ever failed, with its failures since it last succeeded; ``attempts`` may be 0.
+
+    A success clears exactly its own range. A range is chronic once it has failed more than once.
+    """
+    last_successes = (
+        attempts.where("ok")
+        .groupBy(*RANGE_KEY)
+        .agg(F.expr("max(struct(tried_at AS cleared_at, attempt_id AS cleared_by)) AS success"))
+        .selectExpr(*RANGE_KEY, "success.*")
+    )
+    is_cleared = "tried_at < cleared_at OR (tried_at = cleared_at AND attempt_id < cleared_by)"
+    return (
+        Lookup.of(last_successes, *RANGE_KEY)
+        .join(attempts.where("NOT ok"))
+        .selectExpr(*RANGE_KEY, f"IF({is_cleared}, NULL, tried_at) AS failed_at")
+        .groupBy(*RANGE_KEY)
+        .agg(
+            F.expr("count(failed_at) AS attempts"),
+            F.expr("min(failed_at) AS first_failed"),
+            F.expr("max(failed_at) AS last_tried"),
+            F.expr("count(failed_at) > 1 AS chronic"),
+        )
+    )
+
+
+def pending_ledger(attempts: DataFrame) -> DataFrame:
+    """The ranges that still need a retry."""
+    return range_ledger(attempts).where("attempts > 0")
+
+
+def uncovered_stretches(attempts: DataFrame) -> DataFrame:
+    """The longest runs of blocks, between the first and the last ever requested, that no success covers."""
+    valid = attempts.where("start_block <= end_block")
+    # Two covered blocks just outside the span make gaps at its head and tail like any other.
+    borders = (
+        valid.selectExpr("array(min(start_block) - 1, max(end_block) + 1) AS blocks")
+        .selectExpr("explode(blocks) AS start_block")
+        .selectExpr("start_block", "start_block AS end_block")
+    )
+    covered = valid.where("ok").select(*RANGE_KEY).union(borders)
+    widest = covered.groupBy(F.expr("start_block AS next_start")).agg(F.expr("max(end_block) AS reach"))
+    return (
+        OrderedGroups(widest, [], ["next_start"])
+        .with_figures(covered_to=Running("max", "reach", Frame.BEFORE))
+        .where("next_start > covered_to + 1")
+        .selectExpr("covered_to + 1 AS start_block", "next_start - 1 AS end_block")
+        .withColumn("n_blocks", F.expr("end_block - start_block + 1"))
+    )
+
+
+def blocks_within(blocks: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The distinct values of ``block_number`` that lie in at least one of the ranges."""
+    points = (
+        blocks.selectExpr("block_number", "true AS is_asked", "NULL AS reach")
+        .union(ranges.selectExpr("start_block", "false", "end_block"))
+        .groupBy("block_number")
+        .agg(F.expr("max(is_asked) AS is_asked"), F.expr("max(reach) AS reach"))
+    )
+    swept = OrderedGroups(points, [], ["block_number"]).with_figures(covered_to=Running("max", "reach"))
+    return swept.where("is_asked AND block_number <= covered_to").select("block_number")
+
+
+def with_recovery(ranges: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Distinct ranges with ``recovered``: whether the successful requests, together, cover every block."""
+    successes = attempts.where("ok").select(*RANGE_KEY, "ok")
+    gaps = uncovered_stretches(successes.union(ranges.selectExpr(*RANGE_KEY, "false")))
+    # A range is whole if every gap that opens before its end has closed before its start.
+    points = gaps.selectExpr("start_block AS block_number", "end_block AS gap_end").unionByName(
+        ranges.selectExpr("end_block AS block_number", *RANGE_KEY), allowMissingColumns=True
+    )
+    return (
+        OrderedGroups(points, [], ["block_number", "start_block"])
+        .with_figures(uncovered_to=Running("max", "gap_end"))
+        .where("start_block IS NOT NULL")
+        .selectExpr(*RANGE_KEY, "coalesce(uncovered_to < start_block, true) AS recovered")
+    )
+
+
+def count_fills_per_range(ranges: DataFrame, fills: DataFrame) -> DataFrame:
+    """Distinct ranges with ``n_fills``, the number of distinct fills in their blocks.
+
+    That is the running count of fills at a range's end less the count just before its start.
+    """
+    sightings = fills.select(*FILL_KEY, "block_number").distinct()
+    probes = ranges.selectExpr(*RANGE_KEY, "stack(2, start_block - 1, -1, end_block, 1) AS (block_number, sign)")
+    per_block = sightings.groupBy("block_number").agg(F.expr("count(1) AS n_in_block"))
+    counts = (
+        OrderedGroups(per_block.unionByName(probes, allowMissingColumns=True), [], ["block_number", *RANGE_KEY])
+        .with_figures(n_so_far=Running("sum", "n_in_block"))
+        .where("sign IS NOT NULL")
+        .selectExpr(*RANGE_KEY, "sign * coalesce(n_so_far, 0) AS n")
+    )
+    corrections = _repeated_sightings(ranges, sightings).selectExpr(*RANGE_KEY, "-n")
+    return counts.union(corrections).groupBy(*RANGE_KEY).agg(F.expr("sum(n) AS n_fills"))
+
+
+def _repeated_sightings(ranges: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The fills that a range holds under two blocks, as after a chain reorganisation, and so counts twice.
+
+    These are rare. Each range is filed under the two cells of the power-of-two grid that fits its width,
+    which turns 'lies within' into an equi-join.
+    """
+    moves = (
+        sightings.selectExpr(
+            "block_number",
+            f"lag(block_number) OVER (PARTITION BY {', '.join(FILL_KEY)} ORDER BY block_number) AS earlier_block",
+        )
+        .where("earlier_block IS NOT NULL")
+        .groupBy("earlier_block", "block_number")
+        .agg(F.expr("count(1) AS n"))
+        .selectExpr("*", "explode(sequence(1, 63)) AS grid")
+        .selectExpr("*", "shiftright(block_number, grid) AS cell")
+    )
+    cells = ranges.selectExpr(*RANGE_KEY, "length(bin(end_block - start_block)) AS grid").selectExpr(
+        "*", "explode(sequence(shiftright(start_block, grid), shiftright(end_block, grid))) AS cell"
+    )
+    return cells.join(moves, ["grid", "cell"]).where("start_block <= earlier_block AND block_number <= end_block")
+
+
+def find_block_gaps(fills: DataFrame, max_gap: int = MAX_BLOCK_GAP) -> DataFrame:
+    """Neighbouring stored blocks that are more than ``max_gap`` apart.
+
+    No such gap fits inside a bucket of that width, so only each bucket's first and last block matter.
+    """
+    buckets = fills.groupBy(floor_to("block_number", max_gap).alias("bucket")).agg(
+        F.expr("min(block_number) AS block_after"), F.expr("max(block_number) AS last_block")
+    )
+    return (
+        OrderedGroups(buckets, [], ["bucket"])
+        .with_figures(block_before=Running("max", "last_block", Frame.BEFORE))
+        .selectExpr("block_before", "block_after", "block_after - block_before AS gap")
+        .where(f"gap > {max_gap}")
+    )
+
+
+def progress_marks(attempts: DataFrame, fills: DataFrame, trades: DataFrame) -> DataFrame:
+    """One row: the last block fetched, stored and processed, where to resume, and the fills in between."""
+    saved = attempts.where("ok").selectExpr("coalesce(max(end_block), 0)").scalar()
+    processed = trades.selectExpr("coalesce(max(block_number), 0)").scalar()
+    return (
+        fills.withColumn("is_backlog", F.col("block_number") > processed)
+        .selectExpr("coalesce(max(block_number), 0) AS stored_block", "count_if(is_backlog) AS backlog_rows")
+        .withColumns({"saved_block": saved, "processed_block": processed})
+        .selectExpr(
+            "saved_block",
+            "stored_block",
+            "processed_block",
+            "IF(saved_block > 0, saved_block, stored_block) + 1 AS resume_block",
+            "backlog_rows",
+        )
+    )

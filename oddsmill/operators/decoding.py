@@ -1,0 +1,79 @@
+"""From a chain node's raw logs to fills."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.functions.hexadecimal import WORD_BYTES, bare_hex, canonical_hash, hex_to_decimal, topic_address
+from oddsmill.functions.times import utc_text
+from oddsmill.schemas import AMOUNT_COLUMNS, FILLS
+from oddsmill.settings import CTF_EXCHANGE, FILL_EVENT, NEG_RISK_EXCHANGE, UNKNOWN, Exchange
+
+# The 256-bit words of a fill event's data, in order.
+DATA_WORDS = ("maker_asset_id", "taker_asset_id", *AMOUNT_COLUMNS)
+WORD_DIGITS = 2 * WORD_BYTES
+
+
+def label_logs(logs: DataFrame) -> DataFrame:
+    """Add each log's ``contract``, ``signature`` and ``event_name``; 'Unknown' where it isn't the exchange's."""
+    exchange = Exchange.of(logs.sparkSession)
+    return logs.withColumns(
+        {"address": bare_hex("address"), "signature": bare_hex(F.expr("coalesce(get(topics, 0), '')"))}
+    ).selectExpr(
+        "*",
+        f"""CASE address
+            WHEN '{exchange.ctf_address}' THEN '{CTF_EXCHANGE}'
+            WHEN '{exchange.neg_risk_address}' THEN '{NEG_RISK_EXCHANGE}'
+            ELSE '{UNKNOWN}'
+        END AS contract""",
+        f"IF(signature = '{exchange.fill_signature}', '{FILL_EVENT}', '{UNKNOWN}') AS event_name",
+    )
+
+
+def fill_logs(logs: DataFrame) -> DataFrame:
+    """The labelled logs that are fill events of an exchange contract."""
+    return label_logs(logs).where(f"contract <> '{UNKNOWN}' AND event_name = '{FILL_EVENT}'")
+
+
+def decode_logs(logs: DataFrame) -> DataFrame:
+    """The fill logs with their topics and data words decoded into columns.
+
+    A missing topic gives ''. Short data is padded with zeros. Data that isn't hex gives seven zeros and
+    ``decode_ok`` false, so that a damaged log is visible instead of lost.
+    """
+    n_digits = WORD_DIGITS * len(DATA_WORDS)
+    checked = fill_logs(logs).selectExpr(
+        "*",
+        f"""rpad(substr(coalesce(data_hex, ''), IF(left(data_hex, 2) IN ('0x', '0X'), 3, 1)), {n_digits}, '0')
+            AS _digits""",
+        r"_digits RLIKE r'^[0-9a-fA-F]*\z' AS decode_ok",
+        # Bytes are cut at an offset directly, where text would be walked from its start for every word.
+        "CAST(IF(decode_ok, _digits, '') AS BINARY) AS _data",
+    )
+    words = {
+        name: hex_to_decimal(F.expr(f"CAST(substr(_data, {index * WORD_DIGITS + 1}, {WORD_DIGITS}) AS STRING)"))
+        for index, name in enumerate(DATA_WORDS)
+    }
+    empty = F.lit("")
+    return checked.withColumns(
+        {
+            "transaction_hash": canonical_hash("transaction_hash"),
+            "order_hash": F.coalesce(canonical_hash(F.expr("get(topics, 1)")), empty),
+            "maker": F.coalesce(topic_address(F.expr("get(topics, 2)")), empty),
+            "taker": F.coalesce(topic_address(F.expr("get(topics, 3)")), empty),
+            **words,
+        }
+    ).drop("_digits", "_data", "address", "signature", "topics", "data_hex")
+
+
+def decode_fills(timed_logs: DataFrame) -> DataFrame:
+    """Rows of the fill table from logs that ``with_block_times`` has given a block and a time."""
+    return decode_logs(timed_logs).withColumn("datetime", utc_text("ts")).selectExpr(*FILLS.columns)
+
+
+def count_log_kinds(logs: DataFrame) -> DataFrame:
+    """Logs and transactions per contract and signature: what ingestion keeps and what it ignores."""
+    return (
+        label_logs(logs)
+        .groupBy("contract", "signature", "event_name")
+        .agg(F.expr("count(1) AS n_logs"), F.count_distinct(bare_hex("transaction_hash")).alias("n_transactions"))
+    )

@@ -1,0 +1,93 @@
+"""The market service's landed JSON responses as market rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.functions.json_text import json_values, string_list
+from oddsmill.scaling.running import Frame, OrderedGroups, Running
+
+# From the earliest response to the latest.
+FEED_ORDER = ("fetched_at", "feed_id")
+
+# The fields of a response. All are parsed as text, so one of an unexpected type can't spoil the others, and
+# a list reads the same whether it was given directly or as JSON text within the JSON.
+_RESPONSE = """struct<
+    id string, question string, title string, conditionId string, slug string, volume string,
+    createdAt string, endDate string, closed string, active string, archived string, negRisk string,
+    negRiskAugmented string, outcomes string, outcomePrices string, clobTokenIds string, events string>"""
+
+# A change in any of these starts a new version of a market.
+VERSIONED_COLUMNS = ("question", "end_date", "closed", "outcome_prices")
+
+
+def flatten_feed(feed: DataFrame) -> DataFrame:
+    """The responses that are a JSON object: their feed columns, then those of the market table.
+
+    Absent fields become '' or false, except that a market counts as active. A broken inner list is empty.
+    """
+    responses = (
+        feed.select(*FEED_ORDER, "asked_token", F.inline(json_values("payload", _RESPONSE)))
+        .withColumns({name: string_list(name) for name in ("outcomes", "outcomePrices", "clobTokenIds")})
+        .selectExpr("*", "get(from_json(events, 'array<struct<id string, slug string, title string>>'), 0) AS event")
+    )
+    return responses.selectExpr(
+        *FEED_ORDER,
+        "asked_token",
+        "coalesce(id, '') AS id",
+        "coalesce(nullif(question, ''), title, '') AS question",
+        "coalesce(get(outcomes, 0), '') AS answer1",
+        "coalesce(get(outcomes, 1), '') AS answer2",
+        "coalesce(get(clobTokenIds, 0), '') AS token1",
+        "coalesce(get(clobTokenIds, 1), '') AS token2",
+        "coalesce(conditionId, '') AS condition_id",
+        "negRiskAugmented <=> 'true' OR negRisk <=> 'true' AS neg_risk",
+        "coalesce(slug, '') AS slug",
+        "coalesce(volume, '') AS volume",
+        "coalesce(createdAt, '') AS created_at",
+        "closed <=> 'true' AS closed",
+        "NOT (active <=> 'false') AS active",
+        "archived <=> 'true' AS archived",
+        "coalesce(endDate, '') AS end_date",
+        """'[' || concat_ws(', ', transform(outcomePrices, price -> "'" || price || "'")) || ']' AS outcome_prices""",
+        "coalesce(event.id, '') AS event_id",
+        "coalesce(event.slug, '') AS event_slug",
+        "coalesce(event.title, '') AS event_title",
+    )
+
+
+def identified_markets(feed: DataFrame) -> DataFrame:
+    """The flattened responses that name their market."""
+    return flatten_feed(feed).where("id <> ''")
+
+
+def unusable_responses(feed: DataFrame) -> DataFrame:
+    """The feed rows that ``flatten_feed`` skips: nothing found, cut off, or not JSON."""
+    return feed.where(F.get(json_values("payload", "struct<id string>"), 0).isNull())
+
+
+def market_versions(feed: DataFrame) -> DataFrame:
+    """Each market's responses collapsed into versions, with the time from which and until which each held."""
+    content = f"struct({', '.join(VERSIONED_COLUMNS)})"
+    responses = identified_markets(feed).selectExpr("id", *FEED_ORDER, f"{content} AS content")
+    changes = (
+        OrderedGroups(responses, ["id"], FEED_ORDER)
+        .with_figures(
+            previous=Running("max", "struct(fetched_at, feed_id, content)", Frame.BEFORE),
+            position=Running("sum", "1"),
+            n_of_market=Running("sum", "1", Frame.WHOLE),
+        )
+        .where("NOT (content <=> previous.content)")
+        .drop("previous")
+    )
+    versions = OrderedGroups(changes, ["id"], ["position"]).with_figures(
+        version_no=Running("sum", "1"),
+        successor=Running("min", "struct(position, fetched_at)", Frame.AFTER),
+    )
+    return versions.selectExpr(
+        "id",
+        "CAST(version_no AS INT) AS version_no",
+        "content.*",
+        "fetched_at AS valid_from",
+        "successor.fetched_at AS valid_to",
+        "coalesce(successor.position, n_of_market + 1) - position AS n_responses",
+    )

@@ -1,0 +1,72 @@
+"""Keeping the market table current, and reading outcomes from it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.operators.market_feed import FEED_ORDER, flatten_feed, identified_markets
+from oddsmill.scaling.joins import Lookup
+from oddsmill.scaling.winners import keep_first, keep_last
+from oddsmill.schemas import MARKETS
+
+IS_OPEN = "closed IS NOT TRUE"
+
+# A closed market's winning token has at least this final price.
+WINNING_PRICE = 0.99
+
+_QUOTED_NUMBER = r"""(?:'[0-9]+(?:\.[0-9]+)?'|"[0-9]+(?:\.[0-9]+)?")"""
+_PRICE_PAIR = rf"^ *\[ *({_QUOTED_NUMBER}) *, *({_QUOTED_NUMBER}) *\] *\z"
+
+
+def open_markets(markets: DataFrame) -> DataFrame:
+    """The markets that are not known to be closed, and so may still change."""
+    return markets.where(IS_OPEN)
+
+
+def newly_listed(markets: DataFrame, feed: DataFrame) -> DataFrame:
+    """The markets that the listing shows and ``markets`` lacks, each as it was first seen."""
+    listed = keep_first(identified_markets(feed.where("asked_token IS NULL")), ["id"], FEED_ORDER)
+    return listed.join(markets, "id", "left_anti").selectExpr(*MARKETS.columns)
+
+
+def refresh_markets(markets: DataFrame, feed: DataFrame) -> DataFrame:
+    """Replace each open market by the latest answer to a lookup of its token1, if that is about this market.
+
+    ``status`` tells what happened to the row: 'kept', 'updated', or 'closed' if the update closed it.
+    """
+    answers = keep_last(flatten_feed(feed.where("asked_token <> ''")), ["asked_token"], FEED_ORDER)
+    fresh = [f"{name} AS fresh_{name}" for name in MARKETS.columns]
+    # Joining on the id as well makes the key unique on both sides, even if many markets share a token.
+    joined = markets.join(answers.selectExpr("id", "asked_token AS token1", *fresh), ["id", "token1"], "left")
+    return joined.withColumn("is_refreshed", F.expr(f"{IS_OPEN} AND fresh_id IS NOT NULL")).selectExpr(
+        *(f"IF(is_refreshed, fresh_{name}, {name}) AS {name}" for name in MARKETS.columns),
+        "CASE WHEN NOT is_refreshed THEN 'kept' WHEN fresh_closed THEN 'closed' ELSE 'updated' END AS status",
+    )
+
+
+def recovered_markets(tokens: DataFrame, feed: DataFrame, already_recovered: DataFrame) -> DataFrame:
+    """The markets that lookups of the distinct ``tokens`` found, at their latest, if not recovered before."""
+    wanted = Lookup.of(tokens.selectExpr("token AS asked_token"), "asked_token")
+    answers = keep_last(identified_markets(wanted.join(feed, "left_semi")), ["asked_token"], FEED_ORDER)
+    found = keep_last(answers, ["id"], FEED_ORDER)
+    return found.join(already_recovered, "id", "left_anti").selectExpr(*MARKETS.columns)
+
+
+def with_settlement(markets: DataFrame) -> DataFrame:
+    """Add the final ``price1`` and ``price2``, the ``winner`` token, its ``winning_answer`` and a ``status``.
+
+    A closed market is 'settled' if exactly one of its two prices is near 1. It is 'unclear' after a draw
+    or if the prices are unreadable. All others are 'open'.
+    """
+    prices = {
+        f"price{side}": F.btrim(F.regexp_extract("outcome_prices", _PRICE_PAIR, side), F.lit("'\"")).try_cast("double")
+        for side in (1, 2)
+    }
+    return markets.withColumns(prices).selectExpr(
+        "*",
+        f"""CASE
+            WHEN closed AND price1 >= {WINNING_PRICE} AND price2 < {WINNING_PRICE} THEN 'token1'
+            WHEN closed AND price2 >= {WINNING_PRICE} AND price1 < {WINNING_PRICE} THEN 'token2'
+        END AS winner""",
+        "CASE winner WHEN 'token1' THEN answer1 WHEN 'token2' THEN answer2 END AS winning_answer",
+        f"CASE WHEN {IS_OPEN} THEN 'open' WHEN winner IS NULL THEN 'unclear' ELSE 'settled' END AS status",
+    )

@@ -1,0 +1,79 @@
+"""Bringing files of drifted schemas into one shape, and removing the copies among them."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.scaling.winners import keep_first
+from oddsmill.schemas import FILL_KEY
+
+# A merged row's input, counted in order of precedence, and its place within that input.
+PRECEDENCE = ("file_rank", "position")
+
+_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+
+
+def align(rows: DataFrame, target: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """Give ``rows`` the ``target`` columns and SQL types, followed by the columns in ``keep``.
+
+    An absent column becomes '' if it is text, 0 if it is an integer, and null otherwise. A value that has
+    to become an integer and can't be read as one becomes 0; text such as '12.0' can.
+    """
+    present = dict(rows.dtypes)
+    aligned = (f"{_conversion(f'`{name}`', present.get(name), kind)} AS `{name}`" for name, kind in target.items())
+    return rows.selectExpr(*aligned, *keep)
+
+
+def _conversion(column: str, source: str | None, target: str) -> str:
+    if source == target:
+        return column
+    if source is None:
+        filler = "''" if target == "string" else "0" if target in _INTEGER_TYPES else "NULL"
+        return f"CAST({filler} AS {target})"
+    if target not in _INTEGER_TYPES:
+        return f"try_cast({column} AS {target})"
+    if source == "string":
+        column = rf"regexp_extract({column}, r'^([0-9]{{1,18}})(\.0)?\z', 1)"
+    return f"coalesce(try_cast({column} AS {target}), CAST(0 AS {target}))"
+
+
+def drop_copies(rows: DataFrame, order: Sequence[str] = (), key: Sequence[str] = FILL_KEY) -> DataFrame:
+    """Keep the first row, whole, of each key: by ``order``, then by the other columns, nulls first.
+
+    Copies are found however far apart they lie. Old files lack key columns; the key is whichever of them
+    ``rows`` has, and without any every row stays.
+    """
+    usable = [name for name in key if name in rows.columns]
+    return keep_first(rows, usable, order) if usable else rows
+
+
+def merge_accounts(ranked: DataFrame) -> DataFrame:
+    """For each ``file_rank``, the rows it brings to a deduplicating merge and how many of them stay."""
+    per_input = ranked.groupBy("file_rank").agg(F.expr("count(1) AS rows_in"))
+    first_copies = ranked.groupBy(*FILL_KEY).agg(F.expr("min(file_rank) AS file_rank"))
+    kept = first_copies.groupBy("file_rank").agg(F.expr("count(1) AS n_kept"))
+    return per_input.join(kept, "file_rank", "left").selectExpr(
+        "file_rank", "rows_in", "coalesce(n_kept, 0) AS rows_kept", "rows_in - rows_kept AS rows_removed"
+    )
+
+
+def compare_versions(before: DataFrame, after: DataFrame, key: Sequence[str] = FILL_KEY) -> DataFrame:
+    """One row: both sizes, the keys that were added, and the rows of old keys that equal no old row."""
+    tagged = before.selectExpr("*", "true AS _is_old").unionByName(after.selectExpr("*", "false AS _is_old"))
+    per_row = tagged.groupBy(*before.columns).agg(
+        F.expr("count_if(_is_old) AS n_before"), F.expr("count_if(NOT _is_old) AS n_after")
+    )
+    per_key = per_row.groupBy(*key).agg(
+        F.expr("sum(n_before) AS n_before"),
+        F.expr("sum(n_after) AS n_after"),
+        F.expr("sum(IF(n_before = 0, n_after, 0)) AS n_unlike"),
+    )
+    return per_key.selectExpr(
+        "coalesce(sum(n_before), 0) AS rows_before",
+        "coalesce(sum(n_after), 0) AS rows_after",
+        "count_if(n_before = 0) AS keys_added",
+        "coalesce(sum(IF(n_before > 0, n_unlike, 0)), 0) AS rows_changed",
+    )

@@ -1,0 +1,121 @@
+"""Checks of the stored fills and trades. A failed check is a row of the result, never an exception."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.functions.amounts import exact_amount, is_digits
+from oddsmill.functions.fills import is_exchange_fill, is_summary, of_seller
+from oddsmill.functions.times import is_plausible_time
+from oddsmill.operators.decoding import decode_logs
+from oddsmill.operators.merging import drop_copies
+from oddsmill.operators.tokens import flag_fills
+from oddsmill.scaling.joins import Lookup
+from oddsmill.schemas import FEE_COLUMNS, FILL_KEY
+from oddsmill.settings import CASH, Exchange
+
+# The rows that a complete up/down fill table is expected to have.
+EXPECTED_ROWS = (50_000_000, 500_000_000)
+# More than this percentage of all prices should lie within these bounds.
+SANE_PRICES = (0.001, 0.999)
+SANE_PERCENT = 99
+# The widest number that a SQL decimal holds.
+MAX_AMOUNT_DIGITS = 38
+
+
+def check_purity(fills: DataFrame, tokens: Lookup) -> DataFrame:
+    """Passes if every fill has an asset in the token set."""
+    pairs = fills.groupBy("maker_asset_id", "taker_asset_id").agg(F.expr("count(1) AS n"))
+    counts = flag_fills(pairs, tokens).selectExpr(
+        "coalesce(sum(n), 0) AS n_rows", "coalesce(sum(IF(is_listed, 0, n)), 0) AS n_bad"
+    )
+    return _verdict("purity", counts, "n_bad = 0")
+
+
+def check_volume(fills: DataFrame, expected_rows: tuple[int, int] = EXPECTED_ROWS) -> DataFrame:
+    """Passes if the number of fills is within the expected bounds."""
+    fewest, most = expected_rows
+    counts = fills.selectExpr("count(1) AS n_rows", "0L AS n_bad")
+    return _verdict("volume", counts, f"n_rows BETWEEN {fewest} AND {most}")
+
+
+def check_prices(trades: DataFrame) -> DataFrame:
+    """Passes if nearly all trades have a price that could be a probability."""
+    lowest, highest = SANE_PRICES
+    counts = trades.selectExpr(
+        "count(1) AS n_rows", f"count_if((price BETWEEN {lowest} AND {highest}) IS NOT TRUE) AS n_bad"
+    )
+    return _verdict("price_sanity", counts, f"100 * (n_rows - n_bad) > {SANE_PERCENT} * n_rows")
+
+
+def _verdict(name: str, counts: DataFrame, condition: str) -> DataFrame:
+    return counts.selectExpr(f"'{name}' AS check_name", "n_rows", "n_bad", f"{condition} AS passed")
+
+
+def with_fault(fills: DataFrame) -> DataFrame:
+    """Add the first ``reason`` why a fill gives no trade or a meaningless one; null for a sound fill."""
+    both_cash = f"maker_asset_id = '{CASH}' AND taker_asset_id = '{CASH}'"
+    longest_amount = "greatest(length(maker_amount_filled), length(taker_amount_filled))"
+    return fills.withColumn(
+        "reason",
+        F.when(~is_exchange_fill(), "not_a_fill")
+        .when(F.expr(f"({both_cash}) OR maker_asset_id = '' OR taker_asset_id = ''"), "no_token")
+        .when(F.expr("maker_amount_filled IS NULL OR taker_amount_filled IS NULL"), "null_amount")
+        .when(~(is_digits("maker_amount_filled") & is_digits("taker_amount_filled")), "bad_amount")
+        .when(F.expr(f"{longest_amount} > {MAX_AMOUNT_DIGITS}"), "oversized_amount")
+        .when(F.expr("coalesce(maker, '') = '' OR coalesce(taker, '') = ''"), "no_party")
+        .when(~is_plausible_time("ts"), "bad_time"),
+    )
+
+
+def compare_with_chain(logs: DataFrame, fills: DataFrame) -> DataFrame:
+    """For each fill in the logs, whether the stored table has it 'equal', 'differs', or it is 'absent'.
+
+    Both sides are counted by key and content, so many copies on both sides are never paired with each other.
+    """
+    terms = ("maker_asset_id", "taker_asset_id", "maker_amount_filled", "taker_amount_filled")
+    content = (*FILL_KEY, "lower(maker) AS maker", "lower(taker) AS taker", *terms)
+    logged = decode_logs(logs).where("decode_ok")
+    stored = Lookup.of(logged.select(*FILL_KEY).distinct(), *FILL_KEY).narrow(fills)
+    return (
+        logged.selectExpr(*content, "true AS is_log")
+        .union(stored.selectExpr(*content, "false"))
+        .groupBy(*FILL_KEY, "maker", "taker", *terms)
+        .agg(F.expr("count_if(is_log) AS n_logs"), F.expr("count_if(NOT is_log) AS n_stored"))
+        .groupBy(*FILL_KEY)
+        .agg(
+            F.expr("bool_or(n_logs > 0 AND n_stored > 0) AS agrees"),
+            F.expr("sum(n_logs) AS n_logs"),
+            F.expr("sum(n_stored) AS n_stored"),
+        )
+        .where("n_logs > 0")
+        .withColumn("status", F.expr("CASE WHEN n_stored = 0 THEN 'absent' WHEN agrees THEN 'equal' ELSE 'differs' END"))
+        .drop("agrees")
+    )
+
+
+def balance_transactions(fills: DataFrame) -> DataFrame:
+    """Whether the tokens of each transaction's summary fill equal those of its other fills, the legs.
+
+    A transaction that is 'unbalanced' has lost or damaged rows.
+    """
+    distinct = drop_copies(fills.drop(*FEE_COLUMNS)).withColumns(
+        {"is_summary": is_summary(Exchange.of(fills.sparkSession)), "raw_tokens": of_seller("amount_filled")}
+    )
+    totals = (
+        distinct.withColumn("tokens", exact_amount("raw_tokens"))
+        .groupBy("transaction_hash")
+        .agg(
+            F.expr("count_if(NOT is_summary) AS n_legs"),
+            F.expr("count_if(is_summary) AS n_summaries"),
+            F.expr("sum(IF(is_summary, 0, tokens)) AS leg_tokens"),
+            F.expr("sum(IF(is_summary, tokens, 0)) AS summary_tokens"),
+        )
+    )
+    return totals.selectExpr(
+        "*",
+        """CASE
+            WHEN n_summaries = 0 THEN 'no_summary'
+            WHEN leg_tokens = summary_tokens THEN 'balanced'
+            ELSE 'unbalanced'
+        END AS status""",
+    )

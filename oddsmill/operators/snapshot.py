@@ -1,0 +1,16 @@
+"""Fills of a published snapshot, whose amounts are 32 raw little-endian bytes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.functions.hexadecimal import little_endian_to_decimal
+from oddsmill.functions.times import utc_text
+from oddsmill.schemas import AMOUNT_COLUMNS, FILLS
+from oddsmill.settings import FILL_EVENT
+
+
+def snapshot_fills(snapshot: DataFrame) -> DataFrame:
+    """Snapshot rows as rows of the fill table, so that everything downstream treats them like any other."""
+    amounts = {name: little_endian_to_decimal(name) for name in AMOUNT_COLUMNS}
+    derived = {"datetime": utc_text("ts"), "event_name": F.lit(FILL_EVENT)}
+    return snapshot.withColumns(amounts | derived).selectExpr(*FILLS.columns)

@@ -1,0 +1,116 @@
+"""Outcome tokens: which market each belongs to, and which fills touch a set of them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.functions.fills import is_exchange_fill, of_seller
+from oddsmill.scaling.joins import Lookup
+from oddsmill.scaling.winners import keep_last
+from oddsmill.settings import CASH
+
+# Of several markets that list a token, the highest by these columns owns it.
+CLAIM_ORDER = ("is_recovered", "created_at", "market_id", "side")
+
+# Every trade repeats its question and event title, so the trade table holds only their start.
+LABEL_LENGTH = 100
+
+_ASSET_IDS = ("maker_asset_id", "taker_asset_id")
+
+
+def token_sides(markets: DataFrame) -> DataFrame:
+    """Each market twice, with a ``side`` and that side's ``token``, which may be null or ''."""
+    return markets.selectExpr("*", "stack(2, 'token1', token1, 'token2', token2) AS (side, token)")
+
+
+def listed_tokens(markets: DataFrame) -> DataFrame:
+    """The distinct tokens of the markets."""
+    return token_sides(markets).select("token").where("token <> ''").distinct()
+
+
+def token_claims(markets: DataFrame, recovered: DataFrame | None = None) -> DataFrame:
+    """One row for each time that a stored or a recovered market lists a token."""
+    claimants = markets.withColumn("is_recovered", F.lit(False))
+    if recovered is not None:
+        claimants = claimants.unionByName(recovered.withColumn("is_recovered", F.lit(True)))
+    return token_sides(claimants.withColumnRenamed("id", "market_id")).where("token <> ''")
+
+
+def token_dimension(
+    markets: DataFrame, recovered: DataFrame | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """One row per token, with the market columns that a trade carries.
+
+    Recovered markets override stored ones. With ``only``, just the markets whose ``id`` it has take part.
+    """
+    claims = token_claims(markets, recovered)
+    if only is not None:
+        claims = claims.join(only.selectExpr("id AS market_id"), "market_id", "left_semi")
+    labelled = claims.selectExpr(
+        "token",
+        *CLAIM_ORDER,
+        "coalesce(condition_id, '') AS condition_id",
+        f"left(coalesce(question, ''), {LABEL_LENGTH}) AS question",
+        "coalesce(event_id, '') AS event_id",
+        "coalesce(event_slug, '') AS event_slug",
+        f"left(coalesce(event_title, ''), {LABEL_LENGTH}) AS event_title",
+    )
+    return keep_last(labelled, ["token"], CLAIM_ORDER).drop("is_recovered", "created_at")
+
+
+def token_answers(tokens: DataFrame, markets: DataFrame, recovered: DataFrame | None = None) -> DataFrame:
+    """The owning market and the answer behind each distinct ``token``, and how many markets list it."""
+    claim = f"struct({', '.join(CLAIM_ORDER)}, coalesce(IF(side = 'token1', answer1, answer2), '') AS answer)"
+    owners = (
+        token_claims(markets, recovered)
+        .groupBy("token")
+        .agg(F.expr(f"max({claim}) AS owner"), F.expr("count(DISTINCT market_id) AS n_markets"))
+    )
+    asked = tokens.select("token").where("token <> ''").distinct()
+    return asked.join(owners, "token", "left").selectExpr(
+        "token", "owner.market_id", "owner.answer", "coalesce(n_markets, 0) AS n_markets"
+    )
+
+
+def unknown_tokens(fills: DataFrame, markets: DataFrame, recovered: DataFrame | None = None) -> DataFrame:
+    """The traded tokens that no market lists, with their number of fills and first and last block."""
+    traded = (
+        fills.where(is_exchange_fill())
+        .groupBy(of_seller("asset_id").alias("token"))
+        .agg(
+            F.expr("count(1) AS n_fills"),
+            F.expr("min(block_number) AS first_block"),
+            F.expr("max(block_number) AS last_block"),
+        )
+        .where(f"token NOT IN ('', '{CASH}')")
+    )
+    return traded.join(token_claims(markets, recovered).select("token").distinct(), "token", "left_anti")
+
+
+def token_set(markets: DataFrame) -> Lookup:
+    """The markets' tokens, prepared for ``flag_fills`` and ``fills_of_tokens``."""
+    return Lookup.of(listed_tokens(markets).withColumn("is_listed", F.lit(True)), "token")
+
+
+def flag_fills(fills: DataFrame, tokens: Lookup) -> DataFrame:
+    """Add ``is_listed``: whether either asset of the fill is in the token set.
+
+    An OR in a join condition would be a nested loop, so each asset is probed by itself. If the set is too
+    large to broadcast, the distinct asset pairs are probed instead, and the fills are shuffled only once.
+    """
+    if tokens.is_small:
+        return _probe_both_assets(fills, tokens)
+    pairs = _probe_both_assets(fills.select(*_ASSET_IDS).distinct(), tokens)
+    return Lookup.of(pairs, *_ASSET_IDS).join(fills).selectExpr(*fills.columns, "is_listed IS TRUE AS is_listed")
+
+
+def fills_of_tokens(fills: DataFrame, tokens: Lookup) -> DataFrame:
+    """The fills with an asset in the token set; each as often as it was given."""
+    return flag_fills(fills, tokens).where("is_listed").drop("is_listed")
+
+
+def _probe_both_assets(rows: DataFrame, tokens: Lookup) -> DataFrame:
+    probed = tokens.renamed(token="maker_asset_id", is_listed="maker_hit").join(rows)
+    probed = tokens.renamed(token="taker_asset_id", is_listed="taker_hit").join(probed)
+    return probed.selectExpr(*rows.columns, "coalesce(maker_hit, taker_hit, false) AS is_listed")

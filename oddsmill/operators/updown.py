@@ -1,0 +1,77 @@
+"""Markets on whether a coin's price goes up or down, which a lake can be restricted to."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.operators.tokens import token_sides
+from oddsmill.schemas import UPDOWN_MARKETS
+
+# Each coin's label and the names it goes by in titles. The first coin that a title mentions labels it.
+COIN_NAMES = {
+    "BTC": ("bitcoin", "btc"),
+    "ETH": ("ethereum", "eth"),
+    "SOL": ("solana", "sol"),
+    "XRP": ("xrp", "ripple"),
+    "BNB": ("bnb",),
+    "DOGE": ("doge", "dogecoin"),
+}
+
+# How titles state their period: '3:15AM-3:30AM', '3AM ET' and 'on July 5'.
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+_CLOCK_SPAN = r"(?i)(\d+):(\d+)[AP]M-(\d+):(\d+)[AP]M"
+_FULL_HOUR = r"(?i)\d+[AP]M ET"
+_CALENDAR_DAY = rf"(?i)on {_WORD_CHARACTER}+ \d+"
+
+_CLOCK_MINUTES = 12 * 60
+
+
+def updown_markets(markets: DataFrame) -> DataFrame:
+    """The markets whose event speaks of 'up or down' and names a coin, with ``asset`` and ``period`` added."""
+    coins = "|".join(name for names in COIN_NAMES.values() for name in names)
+    return markets.where(_event_mentions(r"up[^\n]or[^\n]down") & _event_mentions(coins)).withColumns(
+        {"asset": _asset_label(), "period": _period_label()}
+    )
+
+
+def updown_filter(markets: DataFrame) -> DataFrame:
+    """The rows of the stored filter table."""
+    return updown_markets(markets).selectExpr(*UPDOWN_MARKETS.columns)
+
+
+def updown_shares(markets: DataFrame) -> DataFrame:
+    """Markets and tokens of each asset and period, and their share of all markets in percent."""
+    n_all = markets.selectExpr("count(1)").scalar()
+    return (
+        token_sides(updown_markets(markets))
+        .groupBy("asset", "period")
+        .agg(F.expr("count_if(side = 'token1') AS n_markets"), F.expr("count(DISTINCT nullif(token, '')) AS n_tokens"))
+        .withColumn("share_pct", 100 * F.col("n_markets") / n_all)
+    )
+
+
+def _event_mentions(words: str) -> Column:
+    pattern = rf"(?iu)(?<!{_WORD_CHARACTER})(?:{words})(?!{_WORD_CHARACTER})"
+    return F.expr(f"event_slug RLIKE r'{pattern}' OR event_title RLIKE r'{pattern}'")
+
+
+def _asset_label() -> Column:
+    """Unlike the selection, the label also finds a name inside a word."""
+    cases = (f"WHEN event_title RLIKE '(?i){'|'.join(names)}' THEN '{coin}'" for coin, names in COIN_NAMES.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 'OTHER' END")
+
+
+def _period_label() -> Column:
+    # Each number is reduced digit by digit, so that no title, however odd, can overflow an integer.
+    from_hour, from_minute, to_hour, to_minute = (
+        f"""aggregate(split(regexp_extract(event_title, r'{_CLOCK_SPAN}', {group}), ''), 0,
+                      (number, digit) -> (10 * number + int(digit)) % {_CLOCK_MINUTES})"""
+        for group in (1, 2, 3, 4)
+    )
+    return F.expr(f"""
+        CASE
+            WHEN event_title RLIKE r'{_CLOCK_SPAN}' THEN
+                pmod(60 * ({to_hour} - {from_hour}) + {to_minute} - {from_minute}, {_CLOCK_MINUTES}) || 'min'
+            WHEN event_title RLIKE r'{_FULL_HOUR}' THEN 'hourly'
+            WHEN event_title RLIKE r'{_CALENDAR_DAY}' THEN 'daily'
+            ELSE 'other'
+        END""")

@@ -1,0 +1,31 @@
+"""Jobs that set aside damaged fills and list the blocks that are still missing."""
+
+from oddsmill.operators.coverage import uncovered_stretches
+from oddsmill.operators.quality import with_fault
+from oddsmill.reports import Report, report
+from oddsmill.schemas import FETCH_ATTEMPTS, FILLS, QUARANTINED_FILLS, SOUND_FILLS, UNCOVERED_RANGES
+from oddsmill.session import side_by_side
+from oddsmill.sources.lake import Lake, run_stamp
+from oddsmill.sources.range_files import write_ranges
+
+
+def quarantine_fills(lake: Lake) -> Report:
+    """Split the fills into ``quarantined_fills``, whole and with a reason, and ``sound_fills``."""
+    judged = with_fault(lake.read(FILLS))
+    faulty, sound = side_by_side(
+        lake.spark,
+        lambda: lake.stage(QUARANTINED_FILLS, judged.where("reason IS NOT NULL")),
+        lambda: lake.stage(SOUND_FILLS, judged.where("reason IS NULL").drop("reason")),
+    )
+    lake.publish("quarantine", [faulty, sound])
+    return report("quarantine", quarantined=faulty.n_rows, sound=sound.n_rows)
+
+
+def list_uncovered(lake: Lake) -> Report:
+    """Store the stretches that no successful request covers, and write them as text for the log client."""
+    stretches = uncovered_stretches(lake.read(FETCH_ATTEMPTS))
+    part = lake.stage(UNCOVERED_RANGES, stretches, n_blocks="coalesce(sum(n_blocks), 0)")
+    text_path = f"{lake.root}/uncovered/{run_stamp()}"
+    write_ranges(part.rows, text_path)
+    lake.publish("list-uncovered", [part])
+    return report("list-uncovered", ranges=part.n_rows, blocks=part.figures["n_blocks"], text=text_path)

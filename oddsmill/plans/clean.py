@@ -1,0 +1,47 @@
+"""The job that rebuilds the two cleaned tables from the stored trades."""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Sequence
+from functools import partial
+
+from oddsmill.operators.cleaning import cleaning_losses, in_wallet_order, quant_view, users_view
+from oddsmill.reports import Report, report, share
+from oddsmill.schemas import CHAIN_ORDER, QUANT, TRADES, USERS, Table
+from oddsmill.session import side_by_side
+from oddsmill.sources.lake import Lake, Part
+
+_VIEWS = {QUANT.name: quant_view, USERS.name: lambda trades: in_wallet_order(users_view(trades))}
+
+
+def clean_tables(lake: Lake, tables: Sequence[Table] = (USERS, QUANT), trial_rows: int | None = None) -> Report:
+    """Replace users, ordered by wallet and time, and quant, or just one of the two.
+
+    A trial takes only the first ``trial_rows`` trades in block order, and writes ``users_trial`` and
+    ``quant_trial`` so that the real tables stay whole.
+    """
+    trades = lake.read(TRADES)
+    if trial_rows is not None:
+        trades = trades.orderBy(*CHAIN_ORDER).limit(trial_rows)
+
+    def stage(table: Table) -> tuple[Part, float]:
+        started = time.monotonic()
+        target = table if trial_rows is None else table.named(f"{table.name}_trial")
+        return lake.stage(target, _VIEWS[table.name](trades)), time.monotonic() - started
+
+    losses, *staged = side_by_side(
+        lake.spark, lambda: cleaning_losses(trades).first().asDict(), *(partial(stage, table) for table in tables)
+    )
+    lake.publish("clean", [part for part, _ in staged])
+    figures = [
+        {
+            "table_name": part.table.name,
+            **losses,
+            "output_rows": part.n_rows,
+            "ratio": share(part.n_rows, losses["input_rows"]),
+            "elapsed_seconds": elapsed,
+        }
+        for part, elapsed in staged
+    ]
+    return report("clean", {part.table.name: part for part, _ in staged}, tables=figures)

@@ -1,0 +1,61 @@
+"""Steps that several jobs share on the way from fills to trades, quant and users."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
+
+from oddsmill.operators.cleaning import quant_view, users_view
+from oddsmill.operators.trades import TokenMap, extract_trades
+from oddsmill.schemas import FILLS, MARKETS, MISSING_MARKETS, QUANT, TRADES, UPDOWN_MARKETS, USERS, Table
+from oddsmill.session import side_by_side
+from oddsmill.sources.lake import Lake, Mode, Part
+
+TRADE_TABLES = (TRADES, QUANT, USERS)
+CHAIN_TABLES = (FILLS, *TRADE_TABLES)
+TOKEN_SOURCES = (MARKETS, MISSING_MARKETS, UPDOWN_MARKETS)
+
+# Says under which name a table's rows are staged, such as that of a session table or a draft.
+Naming = Callable[[Table], Table]
+
+
+def as_named(table: Table) -> Table:
+    return table
+
+
+def stored_token_map(lake: Lake) -> TokenMap:
+    """The lake's token map. If it has an up/down filter, only those markets are in it."""
+    return TokenMap.of(
+        lake.read(MARKETS),
+        lake.read(MISSING_MARKETS, optional=True),
+        lake.read(UPDOWN_MARKETS) if lake.has(UPDOWN_MARKETS) else None,
+    )
+
+
+def stage_trade_tables(lake: Lake, trades: DataFrame, mode: Mode, naming: Naming = as_named) -> dict[Table, Part]:
+    """Stage trades, then quant and users from what was written, so that the market join runs once."""
+    stored = lake.stage(naming(TRADES), trades, mode)
+    rows = stored.rows
+    quant, users = side_by_side(
+        lake.spark,
+        lambda: lake.stage(naming(QUANT), quant_view(rows), mode),
+        lambda: lake.stage(naming(USERS), users_view(rows), mode),
+    )
+    return {TRADES: stored, QUANT: quant, USERS: users}
+
+
+def stage_chain_tables(
+    lake: Lake, fills: DataFrame, tokens: TokenMap, mode: Mode, naming: Naming = as_named
+) -> dict[Table, Part]:
+    """Stage fills, measuring their ``last_block``, and the three tables derived from them. Logs are decoded once."""
+    stored = lake.stage(naming(FILLS), fills, mode, last_block="max(block_number)")
+    return {FILLS: stored, **stage_trade_tables(lake, extract_trades(stored.rows, tokens), mode, naming)}
+
+
+def row_counts(parts: Mapping[Table, Part]) -> dict[str, int]:
+    return {table.name: part.n_rows for table, part in parts.items()}
+
+
+def by_name(parts: Mapping[Table, Part]) -> dict[str, Part]:
+    return {table.name: part for table, part in parts.items()}

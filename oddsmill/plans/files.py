@@ -1,0 +1,109 @@
+"""Tools that work on Parquet paths instead of a lake. Each refuses an output path that already exists."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oddsmill.operators.cleaning import in_market_order, in_wallet_order
+from oddsmill.operators.merging import PRECEDENCE, align, drop_copies
+from oddsmill.operators.snapshot import snapshot_fills
+from oddsmill.reports import Report, report
+from oddsmill.schemas import FILL_SNAPSHOT, QUANT, USERS, Table
+from oddsmill.session import local_table, side_by_side
+from oddsmill.sources.inputs import Listing, count_rows, find_inputs, read_inputs
+from oddsmill.sources.lake import read_folders, write_parquet
+from oddsmill.sources.sorted_tables import SORTED_COMPRESSION
+
+SORT_ORDERS = {USERS.name: in_wallet_order, QUANT.name: in_market_order}
+
+_INVENTORY = "source_file string, file_rank int, n_rows bigint, running_rows bigint, size_bytes bigint"
+
+
+def inventory(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """The inputs that a merge of ``patterns`` would read, in its order, with their rows and stored sizes."""
+    return local_table(spark, _describe(spark, find_inputs(spark, patterns)), _INVENTORY)
+
+
+def merge_files(
+    spark: SparkSession, patterns: Sequence[str], output: str, *, dedup: bool = False, dry_run: bool = False
+) -> Report:
+    """Merge Parquet inputs into one table with the first one's schema.
+
+    With ``dedup`` the first copy of each fill stays, by whichever key columns that schema has.
+    """
+    listing = _readable(spark, patterns)
+    files = _describe(spark, listing)
+    n_read = files[-1]["running_rows"]
+    if dry_run:
+        return report("merge-files", inputs=files, skipped=listing.skipped, rows_read=n_read)
+    target = {field.name: field.dataType.simpleString() for field in listing.inputs[0].schema}
+    rows = read_inputs(spark, listing.inputs, {name: kind for name, kind in target.items() if name not in PRECEDENCE})
+    merged = drop_copies(rows, PRECEDENCE) if dedup else rows
+    n_written = write_parquet(merged.drop(*PRECEDENCE), output)["n_rows"]
+    return report(
+        "merge-files",
+        inputs=files,
+        skipped=listing.skipped,
+        rows_read=n_read,
+        rows_written=n_written,
+        copies_removed=n_read - n_written,
+    )
+
+
+def merge_shards(spark: SparkSession, patterns: Sequence[str], output: str, *, dry_run: bool = False) -> Report:
+    """Merge the shards of a published snapshot into one fill table, with their byte amounts decoded."""
+    listing = _readable(spark, patterns)
+    shards = read_inputs(spark, listing.inputs, FILL_SNAPSHOT.types)
+
+    def count_shards() -> list[dict]:
+        counts = sorted(shards.groupBy("file_rank", "shard").count().collect())
+        return [{"input": listing.inputs[rank - 1].name, "shard": shard, "n_rows": n} for rank, shard, n in counts]
+
+    if dry_run:
+        return report("merge-shards", shards=count_shards(), skipped=listing.skipped)
+    counts, written = side_by_side(spark, count_shards, lambda: write_parquet(snapshot_fills(shards), output))
+    return report("merge-shards", shards=counts, skipped=listing.skipped, rows_written=written["n_rows"])
+
+
+def merge_aligned(spark: SparkSession, drifted: str, main: str, output: str) -> Report:
+    """Merge two inputs under the second one's schema. ``origin`` tells 'aligned' rows from 'main' ones."""
+    master = spark.read.parquet(main).drop("origin")
+    aligned = align(spark.read.parquet(drifted), dict(master.dtypes))
+    merged = aligned.withColumn("origin", F.lit("aligned")).union(master.withColumn("origin", F.lit("main")))
+    written = write_parquet(merged, output, n_aligned="count_if(origin = 'aligned')")
+    return report("merge-aligned", rows_written=written["n_rows"], rows_aligned=written["n_aligned"])
+
+
+def write_sorted(rows: DataFrame, table: Table, output: str) -> Report:
+    """Write users or quant rows in their table's total order, and check on what was written that none is lost."""
+    spark = rows.sparkSession
+    ordered = SORT_ORDERS[table.name](rows)
+    _, n_read = side_by_side(spark, lambda: ordered.write.parquet(output, compression=SORTED_COMPRESSION), rows.count)
+    n_stored = read_folders(spark, table, [output]).count()
+    if n_stored != n_read:
+        raise RuntimeError(f"{output} has {n_stored} rows, but {n_read} were sorted")
+    return report("sort", table=table.name, rows=n_stored)
+
+
+def sort_file(spark: SparkSession, table: Table, source: str, output: str) -> Report:
+    """``write_sorted`` for the users or quant table at ``source``."""
+    return write_sorted(read_folders(spark, table, [source]), table, output)
+
+
+def _readable(spark: SparkSession, patterns: Sequence[str]) -> Listing:
+    listing = find_inputs(spark, patterns)
+    if not listing.inputs:
+        raise FileNotFoundError(f"no readable Parquet input among {', '.join(map(str, patterns))}")
+    return listing
+
+
+def _describe(spark: SparkSession, listing: Listing) -> list[dict]:
+    counts = count_rows(spark, listing.inputs)
+    return [
+        {"source_file": file.name, "file_rank": rank, "n_rows": n, "running_rows": so_far, "size_bytes": file.size_bytes}
+        for rank, (file, n, so_far) in enumerate(zip(listing.inputs, counts, accumulate(counts)), start=1)
+    ]

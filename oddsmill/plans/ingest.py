@@ -1,0 +1,191 @@
+"""Jobs that turn landed logs into fills, and into the trades, quant and users that follow from them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.functions.hexadecimal import node_number
+from oddsmill.operators.block_times import with_block_numbers, with_block_times
+from oddsmill.operators.coverage import RANGE_KEY, blocks_within, count_fills_per_range, with_recovery
+from oddsmill.operators.decoding import decode_fills, fill_logs
+from oddsmill.operators.merging import drop_copies
+from oddsmill.operators.quality import check_purity
+from oddsmill.operators.tokens import fills_of_tokens, token_set
+from oddsmill.operators.updown import updown_markets
+from oddsmill.plans.derived import Naming, by_name, row_counts, stage_chain_tables, stored_token_map
+from oddsmill.reports import Report, report
+from oddsmill.scaling.joins import Lookup, unseen
+from oddsmill.schemas import (
+    BLOCK_HEADERS,
+    FAILED_RANGES,
+    FETCH_ATTEMPTS,
+    FILL_KEY,
+    FILLS,
+    FILLS_BACKUP,
+    MARKETS,
+    RAW_LOGS,
+    REFETCH_RESULTS,
+)
+from oddsmill.session import checkpoint, side_by_side
+from oddsmill.sources.lake import Lake, Mode, run_stamp
+from oddsmill.sources.previews import write_preview
+from oddsmill.sources.range_files import parse_ranges, read_lines, write_ranges
+from oddsmill.sources.session_files import session_name
+from oddsmill.sources.storage import literal
+
+LAST_BLOCK = "last_block"
+LAST_REBUILT_BLOCK = "last_rebuilt_block"
+
+# No up/down market was traded before this block.
+FIRST_UPDOWN_BLOCK = 69_000_000
+
+
+def timed_logs(lake: Lake) -> DataFrame:
+    """The landed logs that have a block and a time."""
+    return with_block_times(lake.read(RAW_LOGS), lake.read(BLOCK_HEADERS, optional=True))
+
+
+def last_ingested_block(lake: Lake) -> int:
+    """The saved block, else the highest stored one, else 0."""
+    saved = lake.progress(LAST_BLOCK)
+    if saved is not None:
+        return saved
+    return lake.read(FILLS, optional=True).selectExpr("coalesce(max(block_number), 0)").first()[0]
+
+
+def ingest_range(lake: Lake, first_block: int | None = None, last_block: int | None = None) -> Report:
+    """Write the fills of a block range, with their trades, quant and users, as session tables.
+
+    Both ends are included, and None leaves one open. The main tables stay as they are until a merge.
+    """
+    wanted = _block_range(first_block, last_block)
+    logs, tokens, census = side_by_side(
+        lake.spark, partial(timed_logs, lake), partial(stored_token_map, lake), partial(_count_logs, lake, wanted)
+    )
+    parts = stage_chain_tables(lake, decode_fills(logs.where(wanted)), tokens, Mode.REPLACE, _session("session"))
+    lake.publish("ingest", parts.values())
+    side_by_side(lake.spark, *(partial(write_preview, lake, table, part.rows) for table, part in parts.items()))
+    dropped = {"unreadable_block": census["n_unreadable"], "no_time": census["n_wanted"] - parts[FILLS].n_rows}
+    return report("ingest", by_name(parts), rows=row_counts(parts), logs_dropped=dropped)
+
+
+def ingest_latest(lake: Lake, n_blocks: int) -> Report:
+    """``ingest_range`` for the last ``n_blocks`` up to the highest block that has landed."""
+    if n_blocks < 1:
+        raise ValueError(f"the number of blocks must be positive, not {n_blocks}")
+    head = with_block_numbers(lake.read(RAW_LOGS)).selectExpr("greatest(max(block_number), 1)").first()[0]
+    return ingest_range(lake, max(1, head - n_blocks + 1), head)
+
+
+def ingest_new_blocks(lake: Lake) -> Report:
+    """Append the fills after the last ingested block, with their trades, quant and users, to the main tables."""
+    mark, logs, tokens = side_by_side(
+        lake.spark, partial(last_ingested_block, lake), partial(timed_logs, lake), partial(stored_token_map, lake)
+    )
+    fills = decode_fills(logs.where(f"block_number > {mark}"))
+    session = stage_chain_tables(lake, fills, tokens, Mode.APPEND, _session("session"))
+    # The session tables' folders become folders of the main tables, in the same step as the block is saved.
+    parts = {table: replace(part, table=table) for table, part in session.items()}
+    reached = parts[FILLS].figures["last_block"] or mark
+    lake.publish("ingest-continue", parts.values(), progress={LAST_BLOCK: reached})
+    return report("ingest-continue", by_name(parts), after_block=mark, last_block=reached, rows=row_counts(parts))
+
+
+def refetch_failed(lake: Lake, range_files: Sequence[str] = ()) -> Report:
+    """Load the fills of failed ranges that have since succeeded into 'refetched' session tables.
+
+    The ranges that still fail are written as text for the next attempt. Without ``range_files``, the inbox's
+    ``failed_blocks_*.txt`` and its ``failed_ranges`` bundle are read.
+    """
+    failed = parse_ranges(_failure_lines(lake, range_files))
+    (ranges, tally), logs, tokens = side_by_side(
+        lake.spark,
+        lambda: checkpoint(with_recovery(failed, lake.read(FETCH_ATTEMPTS)), n_recovered="count_if(recovered)"),
+        partial(timed_logs, lake),
+        partial(stored_token_map, lake),
+    )
+    recovered, still_failing = ranges.where("recovered"), ranges.where("NOT recovered")
+    still_failing_path = f"{lake.root}/still_failing/{run_stamp()}"
+
+    def stage_fills():
+        blocks = Lookup.of(blocks_within(logs, recovered), "block_number")
+        fills = drop_copies(decode_fills(blocks.join(logs, "left_semi")))
+        return stage_chain_tables(lake, fills, tokens, Mode.REPLACE, _session("refetched"))
+
+    def stage_results():
+        counted = count_fills_per_range(recovered, decode_fills(logs)).selectExpr(*RANGE_KEY, "true", "n_fills")
+        return lake.stage(REFETCH_RESULTS, still_failing.selectExpr("*", "0L AS n_fills").union(counted))
+
+    parts, results, _ = side_by_side(
+        lake.spark, stage_fills, stage_results, partial(write_ranges, still_failing, still_failing_path)
+    )
+    lake.publish("refetch", [*parts.values(), results])
+    return report(
+        "refetch",
+        by_name(parts),
+        ranges_recovered=tally["n_recovered"],
+        ranges_failing=tally["n_rows"] - tally["n_recovered"],
+        still_failing=still_failing_path,
+        rows=row_counts(parts),
+    )
+
+
+def rebuild_updown(
+    lake: Lake, first_block: int = FIRST_UPDOWN_BLOCK, last_block: int | None = None, *, restart: bool = False
+) -> Report:
+    """Rebuild the fill table from the logs, storing only the fills of coin up/down markets, each once.
+
+    The first run replaces the table and keeps the old one as the backup. Later runs continue after the
+    saved block, so a long history can be done in stretches with ``last_block``. Without any up/down market
+    nothing is filtered.
+    """
+    mark = None if restart else lake.progress(LAST_REBUILT_BLOCK)
+    wanted = _block_range(first_block, last_block) & (F.col("block_number") > (mark or 0))
+    logs, tokens = side_by_side(
+        lake.spark, partial(timed_logs, lake), lambda: token_set(updown_markets(lake.read(MARKETS)))
+    )
+    fills = decode_fills(logs.where(wanted))
+    fills = drop_copies(fills_of_tokens(fills, tokens) if tokens.n_rows else fills)
+    if mark is None:
+        mode, backup = Mode.REPLACE, {FILLS_BACKUP.name: lake.folders(FILLS)}
+    else:
+        mode, backup, fills = Mode.APPEND, {}, unseen(fills, lake.read(FILLS), FILL_KEY)
+    part = lake.stage(FILLS, fills, mode, last_block="max(block_number)")
+    if tokens.n_rows and not check_purity(part.rows, tokens).first()["passed"]:
+        raise RuntimeError(f"{part.path} holds fills of other markets and was not published")
+    reached = part.figures["last_block"] or mark or first_block - 1
+    lake.publish("rebuild-updown", [part], progress={LAST_REBUILT_BLOCK: reached, LAST_BLOCK: reached}, repoint=backup)
+    return report("rebuild-updown", {FILLS.name: part}, tokens=tokens.n_rows, rows=part.n_rows, last_block=reached)
+
+
+def _block_range(first_block: int | None, last_block: int | None) -> Column:
+    if any(block is not None and block < 1 for block in (first_block, last_block)):
+        raise ValueError(f"blocks are numbered from 1, so {first_block} to {last_block} is no range")
+    if None not in (first_block, last_block) and last_block < first_block:
+        raise ValueError(f"the range ends at block {last_block}, before its start {first_block}")
+    from_start = F.col("block_number") >= (first_block or 0)
+    return from_start if last_block is None else from_start & (F.col("block_number") <= last_block)
+
+
+def _count_logs(lake: Lake, wanted: Column) -> dict[str, int]:
+    fills = fill_logs(lake.read(RAW_LOGS)).select(node_number("block_number").alias("block_number"))
+    counts = fills.agg(F.expr("count_if(block_number IS NULL) AS n_unreadable"), F.count_if(wanted).alias("n_wanted"))
+    return counts.first().asDict()
+
+
+def _session(kind: str) -> Naming:
+    stamp = run_stamp()
+    return lambda table: table.named(session_name(table, kind, stamp))
+
+
+def _failure_lines(lake: Lake, range_files: Sequence[str]) -> DataFrame:
+    if range_files:
+        return read_lines(lake.spark, range_files)
+    loose = [literal(entry.path) for entry in lake.storage.matches(f"{literal(lake.inbox)}/failed_blocks_*.txt")]
+    bundled = lake.read(FAILED_RANGES, optional=bool(loose)).select("line_text")
+    return bundled.union(read_lines(lake.spark, loose)) if loose else bundled

@@ -1,0 +1,158 @@
+"""Jobs that merge session tables and other files into a lake's main tables.
+
+A main table changes only when the merged rows are complete, and its inputs are retired in that same step.
+If a merge fails, both are as they were.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.operators.merging import PRECEDENCE, drop_copies, merge_accounts
+from oddsmill.plans.derived import CHAIN_TABLES
+from oddsmill.reports import Report, report
+from oddsmill.scaling.joins import unseen
+from oddsmill.schemas import FILL_KEY, FILLS, Table
+from oddsmill.session import local_table, side_by_side
+from oddsmill.sources.inputs import find_inputs, read_inputs
+from oddsmill.sources.lake import Lake, Mode, Part
+from oddsmill.sources.session_files import Waiting, retirement, waiting_files
+
+# The kinds of session table that each merge takes, in order of precedence.
+CONSOLIDATED_KINDS = ("session", "refetched", "append")
+DEDUPLICATED_KINDS = ("session", "pending", "refetched")
+
+# The fill table's last folder as of the last deduplicating merge.
+DISTINCT_UP_TO = "distinct_up_to"
+
+FILLS_BY_RANK = FILLS.plus("file_rank int")
+FILLS_BY_ORIGIN = FILLS.plus("origin string")
+MAIN = "main"
+
+
+@dataclass(frozen=True)
+class StagedMerge:
+    """A deduplicated fill table, or an addition to one, with the progress to publish and the figures to report."""
+
+    part: Part
+    progress: dict[str, Any]
+    figures: dict[str, int]
+
+
+def fills_with_origin(lake: Lake) -> DataFrame:
+    """The fill table with the kind of input that brought each row; 'main' if no deduplicating merge did."""
+    stored = lake.read(FILLS_BY_ORIGIN, optional=True)
+    return stored.withColumn("origin", F.expr(f"coalesce(origin, '{MAIN}')"))
+
+
+def has_distinct_fills(lake: Lake) -> bool:
+    """Whether the fill table is still as a deduplicating merge left it."""
+    return lake.folders(FILLS)[-1:] == [lake.progress(DISTINCT_UP_TO)]
+
+
+def read_waiting(lake: Lake, waiting: Waiting) -> DataFrame:
+    """The rows of fill files with their precedence, and their kind as ``origin``."""
+    kinds = F.split(F.lit(",".join(waiting.kinds)), ",")
+    return read_inputs(lake.spark, waiting.files, FILLS.types).withColumn("origin", F.get(kinds, F.expr("file_rank - 1")))
+
+
+def stage_merge(lake: Lake, arrivals: DataFrame) -> StagedMerge:
+    """Stage the first copy of each fill among the stored ones and ``arrivals``, which come after them.
+
+    Only the first merge has to rewrite the history. After it the table is known to be free of copies, and
+    just the unseen arrivals are appended.
+    """
+    stored = fills_with_origin(lake)
+    is_append = has_distinct_fills(lake)
+
+    def stage() -> Part:
+        if is_append:
+            first_copies = drop_copies(arrivals.selectExpr(*stored.columns, *PRECEDENCE), PRECEDENCE)
+            return lake.stage(FILLS, unseen(first_copies.drop(*PRECEDENCE), stored, FILL_KEY), Mode.APPEND)
+        everything = stored.selectExpr("*", "0 AS file_rank", "0L AS position").unionByName(arrivals)
+        return lake.stage(FILLS, drop_copies(everything, PRECEDENCE).drop(*PRECEDENCE))
+
+    part, n_stored, n_arrived = side_by_side(lake.spark, stage, stored.count, arrivals.count)
+    n_read, n_merged = n_stored + n_arrived, part.n_rows + (n_stored if is_append else 0)
+    return StagedMerge(
+        part,
+        {} if is_append and not part.n_rows else {DISTINCT_UP_TO: part.path},
+        {"rows_read": n_read, "rows_written": part.n_rows, "rows_stored": n_merged, "copies_removed": n_read - n_merged},
+    )
+
+
+def merge_fills(lake: Lake, patterns: Sequence[str] | None = None, *, again: bool = False) -> Report:
+    """Merge fill files into the fill table, keeping the first copy of each fill.
+
+    The files are ``patterns``, in order of precedence, or else the waiting session, pending and refetched
+    tables. ``again`` takes the inbox's retired ones too.
+    """
+    waiting = _fill_files(lake, patterns, again)
+    merged = stage_merge(lake, read_waiting(lake, waiting))
+    retired, progress = retirement(lake, waiting.files)
+    lake.publish("merge-fills", [merged.part], progress=merged.progress | progress, repoint=retired)
+    return report("merge-fills", files=len(waiting.files), skipped=waiting.skipped, **merged.figures)
+
+
+def account_for_merge(lake: Lake, patterns: Sequence[str] | None = None) -> DataFrame:
+    """What ``merge_fills`` would take from each input that has rows, and how much of that it would keep."""
+    files = _fill_files(lake, patterns, again=False).files
+    key_types = {name: FILLS.types[name] for name in FILL_KEY}
+    stored = lake.read(FILLS, optional=True).selectExpr(*FILL_KEY, "0 AS file_rank")
+    accounts = merge_accounts(stored.union(read_inputs(lake.spark, files, key_types).drop("position")))
+    names = [{"file_rank": rank, "source_file": name} for rank, name in enumerate([MAIN, *(f.name for f in files)])]
+    return accounts.join(local_table(lake.spark, names, "file_rank int, source_file string"), "file_rank").select(
+        "source_file", "rows_in", "rows_kept", "rows_removed"
+    )
+
+
+def consolidate_sessions(lake: Lake) -> Report:
+    """Append the waiting session, refetched and append tables to fills, trades, quant and users; copies stay.
+
+    The new rows carry their input's ``file_rank``. The rows that the main tables had are not rewritten.
+    """
+
+    def stage(table: Table) -> tuple[Waiting, Part | None]:
+        waiting = waiting_files(lake, table, CONSOLIDATED_KINDS)
+        if not waiting.files:
+            return waiting, None
+        return waiting, lake.stage(table, read_inputs(lake.spark, waiting.files, table.types).drop("position"), Mode.APPEND)
+
+    staged = side_by_side(lake.spark, *(partial(stage, table) for table in CHAIN_TABLES))
+    files = [file for waiting, _ in staged for file in waiting.files]
+    parts = {part.table.name: part for _, part in staged if part}
+    if parts:
+        retired, progress = retirement(lake, files)
+        lake.publish("merge-sessions", parts.values(), progress=progress, repoint=retired)
+    return report(
+        "merge-sessions",
+        parts,
+        files=len(files),
+        skipped={path: why for waiting, _ in staged for path, why in waiting.skipped.items()},
+        rows={name: part.n_rows for name, part in parts.items()},
+    )
+
+
+def remove_copies(lake: Lake, tables: Sequence[Table]) -> Report:
+    """Rewrite any of fills, trades, quant and users with one row for each fill, or for each party to it."""
+
+    def stage(table: Table) -> Part:
+        return lake.stage(table, drop_copies(lake.read(table), key=(*FILL_KEY, "role")))
+
+    parts = {part.table.name: part for part in side_by_side(lake.spark, *(partial(stage, table) for table in tables))}
+    progress = {DISTINCT_UP_TO: parts[FILLS.name].path} if FILLS.name in parts else {}
+    lake.publish("dedup", parts.values(), progress=progress)
+    return report("dedup", parts, rows={name: part.n_rows for name, part in parts.items()})
+
+
+def _fill_files(lake: Lake, patterns: Sequence[str] | None, again: bool) -> Waiting:
+    if not patterns:
+        return waiting_files(lake, FILLS, DEDUPLICATED_KINDS, include_retired=again)
+    listing = find_inputs(lake.spark, patterns)
+    return Waiting(listing.inputs, ["file"] * len(listing.inputs), listing.skipped)

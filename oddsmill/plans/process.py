@@ -1,0 +1,154 @@
+"""Jobs that turn stored fills into trades. All of them obey the lake's up/down filter, if it has one."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.operators.merging import drop_copies
+from oddsmill.operators.snapshot import snapshot_fills
+from oddsmill.operators.tokens import fills_of_tokens
+from oddsmill.operators.trades import TokenMap, extract_trades
+from oddsmill.plans.derived import TOKEN_SOURCES, TRADE_TABLES, by_name, row_counts, stage_trade_tables, stored_token_map
+from oddsmill.plans.markets import recover_markets
+from oddsmill.plans.merge import has_distinct_fills
+from oddsmill.reports import Report, logger, report, share
+from oddsmill.scaling.joins import Lookup, unseen
+from oddsmill.schemas import FILL_KEY, FILL_SNAPSHOT, FILLS, PROCESSED_TOKENS, QUANT, TRADES, UPDOWN_MARKETS, Table
+from oddsmill.sources.lake import Lake, Mode, Part, read_folders
+from oddsmill.sources.previews import refresh_previews
+
+PROCESSED = "processed"
+REBUILDING = "rebuilding"
+
+# A full rebuild saves its progress after about this many bytes of fills.
+CHUNK_BYTES = 1 << 40
+
+# Trades with the number of the incremental run that added them; null for all others.
+TRADES_BY_RUN = TRADES.plus("run_no int")
+
+
+def process_history(lake: Lake, chunk_bytes: int = CHUNK_BYTES, max_chunks: int | None = None) -> Report:
+    """Rebuild trades, quant and users from all stored fills.
+
+    The fills are worked through in chunks of files, into draft tables that replace the real ones at the end.
+    A run that was stopped, or that ends after ``max_chunks``, is resumed by the next one unless the fills or
+    the markets have changed in between.
+    """
+    lake.require(FILLS)
+    tokens = stored_token_map(lake)
+    chunks = _chunks(lake, chunk_bytes)
+    inputs = f"{lake.fingerprint(FILLS, *TOKEN_SOURCES)} {chunk_bytes}"
+    state = lake.progress(REBUILDING, {})
+    if state.get("inputs") != inputs:
+        state = {"inputs": inputs, "chunks_done": 0, "rows": {}}
+    for files in chunks[state["chunks_done"] :][:max_chunks]:
+        trades = extract_trades(read_folders(lake.spark, FILLS, files), tokens)
+        parts = stage_trade_tables(lake, trades, Mode.APPEND if state["chunks_done"] else Mode.REPLACE, _draft)
+        rows = {name: state["rows"].get(name, 0) + n_rows for name, n_rows in row_counts(parts).items()}
+        state = {"inputs": inputs, "chunks_done": state["chunks_done"] + 1, "rows": rows}
+        lake.publish("process-history", parts.values(), progress={REBUILDING: state})
+    if state["chunks_done"] == len(chunks):
+        promoted = {table.name: lake.folders(_draft(table)) for table in TRADE_TABLES}
+        dropped = {_draft(table).name: None for table in TRADE_TABLES}
+        marks, progress = _processing_mark(lake, tokens, run_no=0)
+        lake.publish("process-history", marks, progress=progress | {REBUILDING: None}, repoint=promoted | dropped)
+        refresh_previews(lake, *TRADE_TABLES)
+    return report(
+        "process-history",
+        rows=state["rows"],
+        chunks_done=state["chunks_done"],
+        chunks=len(chunks),
+        filtered=tokens.restricted,
+    )
+
+
+def process_new_fills(lake: Lake) -> Report:
+    """Append the trades, quant and users of the fills that no earlier run has processed.
+
+    What is new is decided by the fill table's folders and not by a block number, so late fills of old blocks
+    are found. A fill that already has a trade is skipped, which makes a rewritten fill table safe too.
+    """
+    lake.require(FILLS)
+    if lake.has(TRADES) and not lake.has(QUANT):
+        logger.info("quant and users will hold only new trades until 'clean' builds them from all")
+    tokens = stored_token_map(lake)
+    run_no = lake.progress(PROCESSED, {}).get("run_no", 0) + 1
+    fills = _unprocessed_fills(lake, tokens)
+    candidates = extract_trades(fills if has_distinct_fills(lake) else drop_copies(fills), tokens)
+    fresh = unseen(candidates, lake.read(TRADES, optional=True), FILL_KEY)
+    parts = stage_trade_tables(lake, fresh.withColumn("run_no", F.lit(run_no)), Mode.APPEND)
+    marks, progress = _processing_mark(lake, tokens, run_no)
+    lake.publish("process-new", [*parts.values(), *marks], progress=progress)
+    return report("process-new", by_name(parts), run_no=run_no, rows=row_counts(parts), filtered=tokens.restricted)
+
+
+def rebuild_trades(lake: Lake, *, recover: bool = True) -> Report:
+    """Replace the trades table, after recovering the markets of unknown tokens from landed lookups.
+
+    Under an up/down filter nothing is recovered, since other tokens are unknown on purpose.
+    """
+    fills = lake.read(FILLS)
+    is_filtered = lake.has(UPDOWN_MARKETS) and not lake.read(UPDOWN_MARKETS).isEmpty()
+    n_recovered = recover_markets(lake)["recovered"] if recover and not is_filtered else 0
+    tokens = stored_token_map(lake)
+    part = lake.stage(TRADES, extract_trades(fills, tokens), n_matched="count_if(market_id <> '')")
+    marks, progress = _processing_mark(lake, tokens, run_no=0)
+    lake.publish("process", [part, *marks], progress=progress)
+    refresh_previews(lake, TRADES)
+    matched_share = share(part.figures["n_matched"], part.n_rows)
+    return report("process", {TRADES.name: part}, rows=part.n_rows, matched_share=matched_share, recovered=n_recovered)
+
+
+def process_snapshot_shards(lake: Lake, shards: Sequence[str] = ()) -> Report:
+    """Replace the trades table by the trades of a snapshot: the given paths or patterns, or the inbox's."""
+    snapshot = lake.spark.read.schema(FILL_SNAPSHOT.ddl).parquet(*shards) if shards else lake.read(FILL_SNAPSHOT)
+    part = lake.stage(TRADES, extract_trades(snapshot_fills(snapshot), stored_token_map(lake)))
+    lake.publish("process-snapshot", [part], progress={PROCESSED: None})
+    return report("process-snapshot", {TRADES.name: part}, rows=part.n_rows)
+
+
+def _draft(table: Table) -> Table:
+    return table.named(f"{table.name}_draft")
+
+
+def _chunks(lake: Lake, chunk_bytes: int) -> list[list[str]]:
+    folders = lake.folders(FILLS)
+    if sum(map(lake.storage.size, folders)) <= chunk_bytes:
+        return [folders]
+    chunks, room = [], 0
+    for entry in (entry for folder in folders for entry in lake.storage.data_files(folder)):
+        if room <= 0:
+            chunks.append([])
+            room = chunk_bytes
+        chunks[-1].append(entry.path)
+        room -= entry.size
+    return chunks
+
+
+def _processing_mark(lake: Lake, tokens: TokenMap, run_no: int) -> tuple[list[Part], dict[str, Any]]:
+    """The parts and progress which record that the present fills have been processed for these tokens."""
+    parts = [lake.stage(PROCESSED_TOKENS, _token_ids(tokens))] if tokens.restricted else []
+    return parts, {PROCESSED: {"fills": list(lake.identify(FILLS)), "filtered": tokens.restricted, "run_no": run_no}}
+
+
+def _unprocessed_fills(lake: Lake, tokens: TokenMap) -> DataFrame:
+    """The fills of new folders, and those of old ones whose market has only now passed the filter."""
+    mark = lake.progress(PROCESSED, {"fills": [], "filtered": False})
+    is_filter_lifted = mark["filtered"] and not tokens.restricted
+    done = set() if is_filter_lifted else set(mark["fills"])
+    folders = lake.identify(FILLS)
+    old = [path for identity, path in folders.items() if identity in done]
+    fills = read_folders(lake.spark, FILLS, [path for identity, path in folders.items() if identity not in done])
+    if not (old and mark["filtered"]):
+        return fills
+    added = _token_ids(tokens).join(lake.read(PROCESSED_TOKENS), "token", "left_anti")
+    admitted = Lookup.of(added.withColumn("is_listed", F.lit(True)), "token")
+    return fills.union(fills_of_tokens(read_folders(lake.spark, FILLS, old), admitted)) if admitted.n_rows else fills
+
+
+def _token_ids(tokens: TokenMap) -> DataFrame:
+    return tokens.lookup.rows.selectExpr("asset_id AS token")

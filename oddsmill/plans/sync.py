@@ -1,0 +1,101 @@
+"""The daily routines. Every stage publishes on its own and is safe to repeat, so after a stop they are just rerun."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.operators.block_times import with_block_numbers
+from oddsmill.operators.coverage import blocks_within, pending_ledger
+from oddsmill.operators.decoding import decode_fills
+from oddsmill.plans.clean import clean_tables
+from oddsmill.plans.derived import TRADE_TABLES
+from oddsmill.plans.ingest import LAST_BLOCK, ingest_new_blocks, last_ingested_block, timed_logs
+from oddsmill.plans.markets import build_filter, update_markets
+from oddsmill.plans.merge import DEDUPLICATED_KINDS, read_waiting, stage_merge
+from oddsmill.plans.process import process_new_fills, rebuild_trades
+from oddsmill.reports import Report, report
+from oddsmill.scaling.joins import Lookup
+from oddsmill.schemas import FETCH_ATTEMPTS, FILLS, PENDING_RANGES, RAW_LOGS
+from oddsmill.session import checkpoint, side_by_side
+from oddsmill.sources.lake import Lake, Mode
+from oddsmill.sources.session_files import derived_files, retirement, waiting_files
+
+
+def sync_fill_table(lake: Lake) -> Report:
+    """Merge waiting session tables, retried blocks and new blocks into the fill table, without copies.
+
+    The trades, quant and users that were written beside a merged session table are retired with it: they
+    would double what processing derives from the merged fills.
+    """
+    attempts = lake.read(FETCH_ATTEMPTS, optional=True)
+    (fetched, reached), waiting, ledger = side_by_side(
+        lake.spark,
+        partial(_fetch, lake, attempts),
+        partial(waiting_files, lake, FILLS, DEDUPLICATED_KINDS),
+        lambda: lake.stage(PENDING_RANGES, pending_ledger(attempts), n_chronic="count_if(chronic)"),
+    )
+    last_in_line = fetched.selectExpr("*", f"{len(waiting.files) + 1} AS file_rank", "0L AS position")
+    merged = stage_merge(lake, read_waiting(lake, waiting).unionByName(last_in_line))
+    retired, progress = retirement(lake, [*waiting.files, *derived_files(lake, waiting, TRADE_TABLES)])
+    progress |= merged.progress | {LAST_BLOCK: reached}
+    lake.publish("sync-fills", [merged.part, ledger], progress=progress, repoint=retired)
+    return report(
+        "sync-fills",
+        **merged.figures,
+        files=len(waiting.files),
+        skipped=waiting.skipped,
+        last_block=reached,
+        pending_ranges=ledger.n_rows,
+        chronic_ranges=ledger.figures["n_chronic"],
+    )
+
+
+def sync(lake: Lake, *, process: bool = True) -> Report:
+    """Update the markets and the up/down filter, sync the fills, and extend trades, quant and users.
+
+    Markets come first, so that the fills of a market that is new today pass the filter today.
+    """
+    stages = [update_markets(lake), build_filter(lake), sync_fill_table(lake)]
+    if process:
+        stages.append(process_new_fills(lake))
+    return report("sync", stages[-1].parts, stages={stage.job: stage.figures for stage in stages})
+
+
+def update(lake: Lake, *, recover: bool = True, clean: bool = False) -> Report:
+    """Update the markets, append the new blocks, and rebuild all trades; with ``clean`` also users and quant."""
+    stages = [update_markets(lake), _append_new_fills(lake) if clean else ingest_new_blocks(lake)]
+    stages.append(rebuild_trades(lake, recover=recover))
+    if clean:
+        stages.append(clean_tables(lake))
+    return report("update", stages={stage.job: stage.figures for stage in stages})
+
+
+def _append_new_fills(lake: Lake) -> Report:
+    """Ingest new blocks without deriving the tables that are about to be rebuilt anyway."""
+    mark, logs = side_by_side(lake.spark, partial(last_ingested_block, lake), partial(timed_logs, lake))
+    fills = decode_fills(logs.where(f"block_number > {mark}"))
+    part = lake.stage(FILLS, fills, Mode.APPEND, last_block=f"coalesce(max(block_number), {mark})")
+    lake.publish("append-fills", [part], progress={LAST_BLOCK: part.figures["last_block"]})
+    return report("append-fills", after_block=mark, **part.figures)
+
+
+def _fetch(lake: Lake, attempts: DataFrame) -> tuple[DataFrame, int]:
+    """The fills of new blocks and of older ones that a request once failed for, and the block reached."""
+    landed_blocks = with_block_numbers(lake.read(RAW_LOGS))
+    mark, logs, retried = side_by_side(
+        lake.spark,
+        partial(last_ingested_block, lake),
+        partial(timed_logs, lake),
+        lambda: Lookup.of(
+            blocks_within(landed_blocks, attempts.where("NOT ok")).withColumn("is_retry", F.lit(True)), "block_number"
+        ),
+    )
+    fills = decode_fills(retried.join(logs).where(f"block_number > {mark} OR is_retry"))
+    fetched, found = checkpoint(
+        fills.withColumn("origin", F.expr(f"IF(block_number > {mark}, 'new', 'retry')")),
+        reached=f"greatest(max(block_number), {mark})",
+    )
+    return fetched, found["reached"]

@@ -1,0 +1,47 @@
+"""Looking after a lake: what it holds, what can be removed, and merging the small folders that streams leave."""
+
+from __future__ import annotations
+
+from oddsmill.reports import Report, report
+from oddsmill.schemas import Table
+from oddsmill.sources.lake import Lake, Mode, read_folders
+from oddsmill.sources.storage import literal
+
+SMALL_FOLDER_BYTES = 1 << 30
+# Upserts are written into their table once they have grown to this part of its size.
+UPSERT_SHARE = 0.25
+
+
+def compact(lake: Lake, table: Table) -> Report:
+    """Reduce the number of folders that a read of the table opens, without rewriting a large history for it."""
+    folders, upserts = lake.folders(table), lake.upserts(table)
+    sizes = {path: lake.storage.size(path) for path in folders}
+    small = [path for path in folders if sizes[path] < SMALL_FOLDER_BYTES]
+    if upserts and sum(map(lake.storage.size, upserts)) >= UPSERT_SHARE * sum(sizes.values()):
+        lake.publish("compact", [lake.stage(table, lake.read(table).hint("rebalance"))])
+    elif len(upserts) > 1:
+        lake.publish("compact", [lake.stage(table, lake.latest_upserts(table), Mode.REPLACE_UPSERTS)])
+    elif len(small) > 1:
+        merged = lake.stage(table, read_folders(lake.spark, table, small).hint("rebalance"), Mode.APPEND)
+        lake.publish("compact", [merged], repoint={table.name: [path for path in folders if path not in small]})
+    n_after = len(lake.folders(table) + lake.upserts(table))
+    return report("compact", table=table.name, folders_before=len(folders + upserts), folders_after=n_after)
+
+
+def status(lake: Lake) -> Report:
+    """The current version: each table's folders, the saved progress, and the table folders it doesn't use.
+
+    Those belong to earlier versions, to runs that were stopped, or to a job that is running right now.
+    """
+    version = lake.version
+    in_use = {path for paths in (*version.folders.values(), *version.upserts.values()) for path in paths}
+    written = {entry.path.rpartition("/")[0] for entry in lake.storage.matches(f"{literal(lake.root)}/*/*/part-00000-*.parquet")}
+    return report(
+        "status",
+        version=version.number,
+        last_job=version.job,
+        folders=version.folders,
+        upserts=version.upserts,
+        progress=version.progress,
+        unused_folders=sorted(written - in_use),
+    )

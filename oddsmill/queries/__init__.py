@@ -1,0 +1,6 @@
+"""Every result as a function of a session and a data folder, which is a lake or a plain folder of Parquet tables.
+
+None of them changes that folder. Those that run a job do so on a trial lake in the shared scratch folder and
+return what the job stored there. Beside each module, ``*_sql`` states the same results in plain DuckDB SQL,
+which the tests compare them with.
+"""

@@ -1,0 +1,68 @@
+"""Coverage of the chain and the soundness of what is stored."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from oddsmill.operators import coverage, quality
+from oddsmill.operators.tokens import token_set
+from oddsmill.operators.updown import updown_markets
+from oddsmill.plans import audit
+from oddsmill.schemas import (
+    FETCH_ATTEMPTS,
+    FILL_KEY,
+    FILLS,
+    MARKETS,
+    QUARANTINED_FILLS,
+    RAW_LOGS,
+    TRADES,
+    UNCOVERED_RANGES,
+)
+from oddsmill.sources.lake import Lake
+
+
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where fetching resumes, and how far processing lags behind."""
+    lake = Lake(spark, data_dir)
+    return coverage.progress_marks(*(lake.read(table, optional=True) for table in (FETCH_ATTEMPTS, FILLS, TRADES)))
+
+
+def pending_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The block ranges that still need a retry."""
+    return coverage.pending_ledger(Lake(spark, data_dir).read(FETCH_ATTEMPTS))
+
+
+def uncovered_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of blocks that no successful request has covered."""
+    lake = Lake.trial(spark, data_dir)
+    audit.list_uncovered(lake)
+    return lake.read(UNCOVERED_RANGES)
+
+
+def block_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in the stored fill history."""
+    return coverage.find_block_gaps(Lake(spark, data_dir).read(FILLS))
+
+
+def rebuild_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acceptance checks of an up/down-only data set: purity, volume and price sanity."""
+    lake = Lake(spark, data_dir)
+    fills = lake.read(FILLS)
+    purity = quality.check_purity(fills, token_set(updown_markets(lake.read(MARKETS))))
+    return purity.union(quality.check_volume(fills)).union(quality.check_prices(lake.read(TRADES)))
+
+
+def quarantine_bad_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fills that are set aside, each with its reason."""
+    lake = Lake.trial(spark, data_dir)
+    audit.quarantine_fills(lake)
+    return lake.read(QUARANTINED_FILLS).select(*FILL_KEY, "block_number", "reason")
+
+
+def chain_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored fills agree with the landed logs."""
+    lake = Lake(spark, data_dir)
+    return quality.compare_with_chain(lake.read(RAW_LOGS), lake.read(FILLS))
+
+
+def reconcile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each transaction's summary fill matches its legs."""
+    return quality.balance_transactions(Lake(spark, data_dir).read(FILLS))

@@ -1,0 +1,61 @@
+"""The cleaned, sorted and previewed forms of the trades."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oddsmill.operators.cleaning import quant_view, users_view
+from oddsmill.plans.clean import clean_tables
+from oddsmill.plans.files import write_sorted
+from oddsmill.scaling.ordering import newest, numbered
+from oddsmill.schemas import CHAIN_ORDER, FILL_KEY, QUANT, TRADES, USERS, Table
+from oddsmill.session import local_table, scratch_folder
+from oddsmill.sources.lake import Lake
+from oddsmill.sources.previews import write_preview
+from oddsmill.sources.sorted_tables import read_in_stored_order
+
+_CLEANING_REPORT = """table_name string, input_rows bigint, output_rows bigint, ratio double,
+    no_price_rows bigint, exchange_rows bigint, elapsed_seconds double"""
+
+
+def clean_quant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quant table: trades without summary fills, priced from the YES side."""
+    return clean_tables(Lake.trial(spark, data_dir), [QUANT]).parts[QUANT.name].rows
+
+
+def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users table: a signed row for each trade's maker and one for its taker."""
+    return clean_tables(Lake.trial(spark, data_dir), [USERS]).parts[USERS.name].rows
+
+
+def clean_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rebuilding both cleaned tables read, left out and stored."""
+    return local_table(spark, clean_tables(Lake.trial(spark, data_dir))["tables"], _CLEANING_REPORT)
+
+
+def sort_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users table as stored by wallet and time, with each row's place."""
+    return _stored_in_order(users_view(Lake(spark, data_dir).read(TRADES)), USERS)
+
+
+def sort_quant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quant table as stored by event, market and time, with each row's place."""
+    return _stored_in_order(quant_view(Lake(spark, data_dir).read(TRADES)), QUANT)
+
+
+def latest_trades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest trades, numbered as they stand in the CSV preview."""
+    lake = Lake.trial(spark, data_dir)
+    return numbered(write_preview(lake, TRADES, lake.read(TRADES)), ", ".join(CHAIN_ORDER))
+
+
+def keyword_spot_check(spark: SparkSession, data_dir: str, keyword: str = "BTC", n_rows: int = 10) -> DataFrame:
+    """The last few trades whose question contains a keyword, for a look at a market one knows."""
+    mentions = Lake(spark, data_dir).read(TRADES).where(F.col("question").contains(keyword))
+    last = numbered(newest(mentions, CHAIN_ORDER, n_rows), ", ".join(CHAIN_ORDER))
+    return last.selectExpr("row_no", *FILL_KEY, "datetime", "price", "usd_amount", "question")
+
+
+def _stored_in_order(rows: DataFrame, table: Table) -> DataFrame:
+    output = scratch_folder(rows.sparkSession, f"sorted-{table.name}")
+    write_sorted(rows, table, output)
+    return read_in_stored_order(rows.sparkSession, table, output)

@@ -1,0 +1,45 @@
+"""The results of ``queries.cleaning`` in DuckDB SQL."""
+
+from oddsmill.queries.shared_sql import IS_SUMMARY, TRADE_ORDER, amount_or_zero
+
+
+def quant_of(trades: str) -> str:
+    return f"""
+    SELECT * REPLACE (IF(nonusdc_side = 'token2', round(1 - price, 6), price) AS price, 'token1' AS nonusdc_side)
+    FROM ({trades}) WHERE NOT isnan(price) AND NOT {IS_SUMMARY}
+    """
+
+
+def _party(role: str) -> str:
+    return f"""
+    SELECT ts, datetime, block_number, transaction_hash, log_index, event_id, market_id, condition_id,
+           {role} AS wallet, '{role}' AS role, price,
+           IF({role}_direction = 'SELL', -token_amount, token_amount) AS token_amount, usd_amount
+    FROM ({QUANT})
+    """
+
+
+def _last(n_rows: int, trades: str) -> str:
+    return f"""
+    SELECT row_number() OVER (ORDER BY block_number, log_index, transaction_hash) AS row_no, *
+    FROM ({trades} ORDER BY block_number DESC, log_index DESC, transaction_hash DESC LIMIT {n_rows})
+    """
+
+
+QUANT = quant_of("FROM trades")
+USERS = f"{_party('maker')} UNION ALL {_party('taker')}"
+
+SORTED_USERS = f"SELECT row_number() OVER (ORDER BY wallet NULLS LAST, {TRADE_ORDER}, role) AS row_no, * FROM ({USERS})"
+
+SORTED_QUANT = f"""
+SELECT row_number() OVER (ORDER BY {amount_or_zero("event_id")}, {amount_or_zero("market_id")}, {TRADE_ORDER})
+           AS row_no, *
+FROM ({QUANT})
+"""
+
+NEWEST_TRADES = _last(1000, "FROM trades")
+
+NEWEST_BTC_TRADES = f"""
+SELECT row_no, transaction_hash, log_index, datetime, price, usd_amount, question
+FROM ({_last(10, "FROM trades WHERE contains(question, 'BTC')")})
+"""

@@ -1,0 +1,70 @@
+"""From landed logs to stored fills."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from oddsmill.operators.block_times import block_times
+from oddsmill.operators.decoding import DATA_WORDS, count_log_kinds, decode_logs
+from oddsmill.plans import ingest, sync
+from oddsmill.plans.merge import fills_with_origin
+from oddsmill.schemas import BLOCK_HEADERS, FILL_KEY, FILLS, QUANT, RAW_LOGS, REFETCH_RESULTS, TRADES
+from oddsmill.sources.lake import Lake
+
+
+def classify_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed logs counted by contract and event."""
+    return count_log_kinds(Lake(spark, data_dir).read(RAW_LOGS))
+
+
+def decode_fill_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics and 256-bit words of every fill log, decoded exactly."""
+    decoded = decode_logs(Lake(spark, data_dir).read(RAW_LOGS))
+    return decoded.selectExpr(*FILL_KEY, "contract", "order_hash", "maker", "taker", *DATA_WORDS, "decode_ok")
+
+
+def resolve_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged block's time, and whether it comes from a log, a header or an estimate."""
+    lake = Lake(spark, data_dir)
+    return block_times(lake.read(RAW_LOGS), lake.read(BLOCK_HEADERS, optional=True))
+
+
+def ingest_onchain_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session fills that ingesting all landed blocks writes."""
+    return ingest.ingest_range(Lake.trial(spark, data_dir)).parts[FILLS.name].rows
+
+
+def ingest_onchain_continue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that continuing after the last ingested block appends."""
+    return ingest.ingest_new_blocks(Lake.trial(spark, data_dir)).parts[TRADES.name].rows
+
+
+def refetch_failed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed failed range, whether it has been recovered since, and the fills that brought."""
+    lake = Lake.trial(spark, data_dir)
+    ingest.refetch_failed(lake)
+    return lake.read(REFETCH_RESULTS)
+
+
+def rebuild_updown_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill table as rebuilt from the logs for coin up/down markets only."""
+    lake = Lake.trial(spark, data_dir)
+    ingest.rebuild_updown(lake)
+    return lake.read(FILLS)
+
+
+def sync_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill table after a sync, with where each row came from."""
+    lake = Lake.trial(spark, data_dir)
+    sync.sync_fill_table(lake)
+    return fills_with_origin(lake)
+
+
+def sync_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that the whole daily sync adds."""
+    return sync.sync(Lake.trial(spark, data_dir)).parts[TRADES.name].rows
+
+
+def update_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quant table after the full update with cleaning."""
+    lake = Lake.trial(spark, data_dir)
+    sync.update(lake, clean=True)
+    return lake.read(QUANT)

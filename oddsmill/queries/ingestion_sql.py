@@ -1,0 +1,137 @@
+"""The results of ``queries.ingestion`` in DuckDB SQL."""
+
+from oddsmill.operators.decoding import DATA_WORDS
+from oddsmill.queries.cleaning_sql import quant_of
+from oddsmill.queries.markets_sql import IS_UPDOWN_FILL, UPDATED_MARKETS, UPDOWN_TOKENS, with_recovered
+from oddsmill.queries.merging_sql import DEDUPLICATED_FILLS
+from oddsmill.queries.processing_sql import TOKEN_MAP, token_map, trades_of, updown_trades_of
+from oddsmill.queries.shared_sql import DATETIME, FILL_COLUMNS, SMALLEST_FILL_FIRST, hex_as_decimal
+from oddsmill.settings import Exchange
+
+
+def _bare(text: str) -> str:
+    return f"regexp_replace(lower({text}), '^0x', '')"
+
+
+def _number(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{1,18}}|0x[0-9a-fA-F]{{1,15}}') THEN {text}::BIGINT END"
+
+
+def _address(topic: str) -> str:
+    return f"coalesce('0x' || right(repeat('0', 40) || {_bare(topic)}, 40), '')"
+
+
+def _word(index: int) -> str:
+    return f"IF(decode_ok, {hex_as_decimal(f'substr(digits, {64 * index + 1}, 64)')}, '0') AS {DATA_WORDS[index]}"
+
+
+_LABELLED_LOGS = f"""
+SELECT *,
+       CASE {_bare("address")} WHEN '{Exchange.ctf_address}' THEN 'CTF_EXCHANGE'
+            WHEN '{Exchange.neg_risk_address}' THEN 'NEGRISK_CTF_EXCHANGE' ELSE 'Unknown' END AS contract,
+       coalesce({_bare("topics[1]")}, '') AS signature,
+       IF(signature = '{Exchange.fill_signature}', 'OrderFilled', 'Unknown') AS event_name
+FROM raw_logs
+"""
+
+LOG_KINDS = f"""
+SELECT contract, signature, event_name, count(*) AS n_logs,
+       count(DISTINCT {_bare("transaction_hash")}) AS n_transactions
+FROM ({_LABELLED_LOGS}) GROUP BY ALL
+"""
+
+_DECODED_LOGS = f"""
+SELECT block_range, {_number("block_number")} AS block_number, event_name,
+       '0x' || {_bare("transaction_hash")} AS transaction_hash, log_index, contract,
+       coalesce('0x' || {_bare("topics[2]")}, '') AS order_hash,
+       {_address("topics[3]")} AS maker, {_address("topics[4]")} AS taker,
+       {", ".join(map(_word, range(len(DATA_WORDS))))}, decode_ok
+FROM (
+    SELECT *, left(concat({_bare("data_hex")}, repeat('0', 448)), 448) AS digits,
+           regexp_full_match(digits, '[0-9a-f]*') AS decode_ok
+    FROM ({_LABELLED_LOGS}) WHERE 'Unknown' NOT IN (contract, event_name)
+)
+"""
+
+DECODED_LOGS = f"SELECT * EXCLUDE (block_range, block_number, event_name) FROM ({_DECODED_LOGS})"
+
+BLOCK_TIMES = f"""
+WITH blocks AS (
+    SELECT block_range, {_number("block_number")} AS block, max({_number("block_timestamp")}) AS logged,
+           count(*) AS n_logs
+    FROM raw_logs WHERE block IS NOT NULL GROUP BY 1, 2
+), untimed AS (
+    SELECT block_range, count(*) AS n_untimed, min(block) AS lowest FROM blocks WHERE logged IS NULL GROUP BY 1
+), timed AS (
+    SELECT *, coalesce(logged, header.ts + 2 * (block - header.block_number)) AS resolved
+    FROM blocks LEFT JOIN untimed USING (block_range)
+    LEFT JOIN (SELECT DISTINCT * FROM block_headers) AS header ON header.block_number = IF(n_untimed > 3, lowest, block)
+)
+SELECT block_range, block AS block_number, resolved AS ts,
+       CASE WHEN logged IS NOT NULL THEN 'log' WHEN resolved IS NULL THEN 'none'
+            WHEN n_untimed > 3 THEN 'estimate' ELSE 'header' END AS ts_source,
+       n_logs
+FROM timed
+"""
+
+LANDED_FILLS = f"""
+SELECT {FILL_COLUMNS}
+FROM ({_DECODED_LOGS}) JOIN (SELECT *, {DATETIME} AS datetime FROM ({BLOCK_TIMES})) USING (block_range, block_number)
+WHERE ts IS NOT NULL
+"""
+
+_IS_NEW = "block_number > (SELECT coalesce(max(block_number), 0) FROM order_fills)"
+_NEW_FILLS = f"FROM ({LANDED_FILLS}) WHERE {_IS_NEW}"
+_FIRST_COPY = f"row_number() OVER (PARTITION BY transaction_hash, log_index ORDER BY {SMALLEST_FILL_FIRST}) = 1"
+
+TRADES_OF_NEW_BLOCKS = trades_of(_NEW_FILLS, TOKEN_MAP)
+
+# A range is covered if its first block is, and so is each block in it that directly follows a success.
+REFETCHED_RANGES = rf"""
+WITH ranges AS (
+    SELECT DISTINCT ends[1]::BIGINT AS start_block, ends[2]::BIGINT AS end_block
+    FROM (
+        SELECT regexp_extract_all(line_text, '[0-9]+') AS ends FROM failed_ranges
+        WHERE regexp_full_match(line_text, '[\s\v]*[0-9]{{1,18}}[\s\v]*-[\s\v]*[0-9]{{1,18}}[\s\v]*')
+    ) WHERE start_block <= end_block
+), successes AS (
+    SELECT start_block AS low, end_block AS high FROM fetch_attempts WHERE ok
+), critical AS (
+    SELECT *, start_block AS block FROM ranges
+    UNION ALL
+    SELECT ranges.*, high + 1 FROM ranges JOIN successes ON high + 1 BETWEEN start_block AND end_block
+), judged AS (
+    SELECT start_block, end_block, bool_and(EXISTS (FROM successes WHERE block BETWEEN low AND high)) AS recovered
+    FROM critical GROUP BY 1, 2
+)
+SELECT start_block, end_block, recovered, count(DISTINCT transaction_hash || ' ' || log_index) AS n_fills
+FROM judged LEFT JOIN ({LANDED_FILLS}) ON recovered AND block_number BETWEEN start_block AND end_block
+GROUP BY 1, 2, 3
+"""
+
+REBUILT_UPDOWN_FILLS = f"""
+SELECT * FROM ({LANDED_FILLS})
+WHERE block_number >= 69000000 AND ({IS_UPDOWN_FILL} OR NOT EXISTS ({UPDOWN_TOKENS}))
+QUALIFY {_FIRST_COPY}
+"""
+
+SYNCED_FILLS = f"""
+WITH merged AS ({DEDUPLICATED_FILLS})
+SELECT * FROM merged
+UNION ALL
+SELECT *, IF({_IS_NEW}, 'new', 'retry')
+FROM ({LANDED_FILLS}) ANTI JOIN merged USING (transaction_hash, log_index)
+WHERE {_IS_NEW} OR EXISTS (FROM fetch_attempts WHERE NOT ok AND block_number BETWEEN start_block AND end_block)
+QUALIFY {_FIRST_COPY}
+"""
+
+TRADES_ADDED_BY_SYNC = f"""
+WITH updated AS MATERIALIZED ({UPDATED_MARKETS})
+SELECT * FROM ({updown_trades_of(SYNCED_FILLS, "FROM updated")}) ANTI JOIN trades USING (transaction_hash, log_index)
+"""
+
+QUANT_AFTER_UPDATE = f"""
+WITH updated AS MATERIALIZED ({UPDATED_MARKETS}),
+     fills AS MATERIALIZED (FROM order_fills UNION ALL {_NEW_FILLS})
+{quant_of(trades_of("FROM fills", token_map("FROM updated", with_recovered("FROM fills", "FROM updated"))))}
+"""

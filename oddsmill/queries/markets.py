@@ -1,0 +1,73 @@
+"""The market tables and the coin up/down filter."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from oddsmill.operators.market_feed import market_versions
+from oddsmill.operators.markets import with_settlement
+from oddsmill.operators.tokens import token_answers
+from oddsmill.operators.updown import updown_shares
+from oddsmill.plans import markets
+from oddsmill.schemas import FILLS, FLAT_FEED, MARKET_FEED, MARKETS, MISSING_MARKETS, UPDOWN_MARKETS
+from oddsmill.sources.lake import Lake
+
+
+def flatten_market_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market service's usable responses as market rows."""
+    return markets.flatten_responses(Lake.trial(spark, data_dir)).parts[FLAT_FEED.name].rows
+
+
+def ingest_new_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market table after adding newly listed markets, which have ``is_new``."""
+    lake = Lake.trial(spark, data_dir)
+    markets.add_new_markets(lake)
+    return lake.read(MARKETS.plus(markets.NEW_FLAG)).fillna(False, ["is_new"])
+
+
+def refresh_open_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market table after refreshing open markets, with what happened to each row."""
+    lake = Lake.trial(spark, data_dir)
+    markets.refresh_open(lake)
+    return lake.read(markets.MARKETS_WITH_STATUS)
+
+
+def recover_missing_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recovered markets after adding those of unknown traded tokens, which have ``is_new``."""
+    lake = Lake.trial(spark, data_dir)
+    markets.recover_markets(lake)
+    return lake.read(MISSING_MARKETS.plus(markets.NEW_FLAG)).fillna(False, ["is_new"])
+
+
+def build_updown_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored filter: the coin up/down markets with their asset and period."""
+    return markets.build_filter(Lake.trial(spark, data_dir)).parts[UPDOWN_MARKETS.name].rows
+
+
+def updown_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many markets the up/down filter would keep, by asset and period."""
+    return updown_shares(Lake(spark, data_dir).read(MARKETS))
+
+
+def filter_updown_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill table after shrinking it to coin up/down markets."""
+    lake = Lake.trial(spark, data_dir)
+    markets.build_filter(lake)
+    markets.shrink_fills(lake)
+    return lake.read(FILLS)
+
+
+def token_answer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market and answer behind each token that was looked up."""
+    lake = Lake(spark, data_dir)
+    asked = lake.read(MARKET_FEED).selectExpr("asked_token AS token")
+    return token_answers(asked, lake.read(MARKETS), lake.read(MISSING_MARKETS, optional=True))
+
+
+def market_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that each market went through, and when each was valid."""
+    return market_versions(Lake(spark, data_dir).read(MARKET_FEED))
+
+
+def market_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each market is open, settled or unclear, and which token won."""
+    settled = with_settlement(Lake(spark, data_dir).read(MARKETS))
+    return settled.selectExpr("id", "status", "price1", "price2", "winner", "winning_answer")

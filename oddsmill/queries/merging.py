@@ -1,0 +1,56 @@
+"""Merges of snapshot shards, drifted files and session tables."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from oddsmill.operators.merging import compare_versions
+from oddsmill.plans import files, merge
+from oddsmill.schemas import FILL_SESSIONS, FILL_SNAPSHOT, FILLS
+from oddsmill.session import scratch_folder
+from oddsmill.sources.lake import Lake, read_folders
+from oddsmill.sources.storage import literal
+
+
+def merge_snapshot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot's shards as one fill table, with byte amounts decoded."""
+    output = scratch_folder(spark, "merged-shards")
+    files.merge_shards(spark, [literal(Lake(spark, data_dir).landing(FILL_SNAPSHOT))], output)
+    return read_folders(spark, FILLS, [output])
+
+
+def merge_drifted_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloaded fills together with all bundled session rows, aligned to their schema."""
+    lake, output = Lake(spark, data_dir), scratch_folder(spark, "merged-fills")
+    files.merge_aligned(spark, literal(lake.landing(FILL_SESSIONS)), literal(lake.landing(FILLS)), output)
+    return read_folders(spark, merge.FILLS_BY_ORIGIN, [output])
+
+
+def merge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill table after consolidation, with the rank of the file that brought each row; 0 for its own."""
+    lake = Lake.trial(spark, data_dir)
+    merge.consolidate_sessions(lake)
+    return lake.read(merge.FILLS_BY_RANK).fillna(0, ["file_rank"])
+
+
+def merge_fills_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill table after a deduplicating merge of the waiting files, with each row's origin."""
+    lake = Lake.trial(spark, data_dir)
+    merge.merge_fills(lake)
+    return merge.fills_with_origin(lake)
+
+
+def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each input brings to a deduplicating merge, and how much of it is there already."""
+    return merge.account_for_merge(Lake(spark, data_dir))
+
+
+def merge_idempotency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored fills change in a merge, and in a second merge of the same files, which must be not at all."""
+    lake = Lake.trial(spark, data_dir)
+    runs = []
+    for run_no in (1, 2):
+        before = lake.read(FILLS)
+        merge.merge_fills(lake, again=True)
+        runs.append(compare_versions(before, lake.read(FILLS)).selectExpr(f"{run_no} AS run_no", "*"))
+    return reduce(DataFrame.union, runs)

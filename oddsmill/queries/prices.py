@@ -1,0 +1,86 @@
+"""Prices and volumes of markets."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from oddsmill.analytics import models, prices, similarity, sketches, volume
+from oddsmill.schemas import FILLS, MARKETS, TRADES
+from oddsmill.sources.lake import Lake
+
+
+def market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute, hour and day bars of every market's YES price."""
+    return prices.price_bars(Lake(spark, data_dir).read(TRADES))
+
+
+def market_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market's hourly price, carried through hours without trades."""
+    return prices.hourly_grid(Lake(spark, data_dir).read(TRADES))
+
+
+def rolling_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade with its market's volume and mean price over the trailing hour."""
+    return prices.trailing_vwap(Lake(spark, data_dir).read(TRADES))
+
+
+def market_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's daily turbulence and deepest fall."""
+    return prices.daily_volatility(Lake(spark, data_dir).read(TRADES))
+
+
+def price_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether prices before a market's end match how often YES won."""
+    lake = Lake(spark, data_dir)
+    return prices.calibration(lake.read(TRADES), lake.read(MARKETS))
+
+
+def event_price_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly sum of YES prices over each event's mutually exclusive markets."""
+    lake = Lake(spark, data_dir)
+    return prices.rival_price_sums(lake.read(TRADES), lake.read(MARKETS))
+
+
+def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether takers push each market towards YES or NO, in five-minute steps."""
+    return volume.taker_flow(Lake(spark, data_dir).read(TRADES))
+
+
+def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading summed up for each market, each event and the whole exchange."""
+    return volume.volume_by_grain(Lake(spark, data_dir).read(TRADES))
+
+
+def updown_round_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coin up/down markets compared by asset and period."""
+    lake = Lake(spark, data_dir)
+    return volume.updown_activity(lake.read(TRADES), lake.read(MARKETS))
+
+
+def order_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each order was filled, by how many takers and over which blocks."""
+    return volume.order_totals(Lake(spark, data_dir).read(FILLS))
+
+
+def daily_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maker, taker and protocol fees of each exchange contract by day."""
+    return volume.fee_totals(Lake(spark, data_dir).read(FILLS))
+
+
+def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quantiles of trade size in each market."""
+    return sketches.trade_size_quantiles(Lake(spark, data_dir).read(TRADES))
+
+
+def similar_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of markets that are traded by largely the same wallets."""
+    return similarity.market_overlaps(Lake(spark, data_dir).read(TRADES))
+
+
+def predict_market_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and real winners of the settled markets that ended last."""
+    lake = Lake(spark, data_dir)
+    return models.predict_outcomes(lake.read(TRADES), lake.read(MARKETS)).rows
+
+
+def forecast_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and real close and volume of the last week's hourly bars."""
+    return models.forecast_bars(Lake(spark, data_dir).read(TRADES)).rows

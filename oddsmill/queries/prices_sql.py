@@ -1,0 +1,146 @@
+"""The results of ``queries.prices`` in DuckDB SQL."""
+
+from oddsmill.queries.markets_sql import SETTLEMENTS, UPDOWN_MARKETS
+from oddsmill.queries.shared_sql import (
+    DISTINCT_FILLS,
+    IS_EXCHANGE_FILL,
+    LEGS,
+    SOUND_TRADES,
+    TRADE_ORDER,
+    UTC_DATE,
+    amount_or_zero,
+    floor_to,
+)
+
+
+def bars_of(lengths: list[int]) -> str:
+    return f"""
+    SELECT market_id, bar_seconds, {floor_to("ts", "bar_seconds")} AS bar_start,
+           first(yes_price ORDER BY {TRADE_ORDER}) AS open_price, max(yes_price) AS high_price,
+           min(yes_price) AS low_price, last(yes_price ORDER BY {TRADE_ORDER}) AS close_price,
+           sum(yes_price * token_amount) / sum(token_amount) AS vwap, sum(token_amount) AS token_volume,
+           sum(usd_amount) AS usd_volume, count(*) AS n_trades
+    FROM (SELECT *, unnest({lengths}) AS bar_seconds FROM ({SOUND_TRADES})) GROUP BY 1, 2, 3
+    """
+
+
+BARS = bars_of([60, 3600, 86400])
+HOURLY_BARS = bars_of([3600])
+
+HOURLY_GRID = f"""
+WITH bars AS ({HOURLY_BARS}),
+hours AS (
+    SELECT market_id, unnest(generate_series(min(bar_start), max(bar_start), 3600)) AS hour_start FROM bars GROUP BY 1
+)
+SELECT hours.market_id, hour_start, close_price, IF(bar_start = hour_start, n_trades, 0) AS n_trades,
+       (hour_start - bar_start) // 3600 AS idle_hours
+FROM hours ASOF JOIN bars ON hours.market_id = bars.market_id AND hour_start >= bar_start
+"""
+
+TRAILING_VWAP = f"""
+SELECT transaction_hash, log_index, market_id, ts, yes_price, count(*) OVER past AS n_trades,
+       sum(token_amount) OVER past AS token_volume, sum(yes_price * token_amount) OVER past / token_volume AS vwap
+FROM ({SOUND_TRADES}) WINDOW past AS (PARTITION BY market_id ORDER BY ts RANGE BETWEEN 3599 PRECEDING AND CURRENT ROW)
+"""
+
+DAILY_VOLATILITY = f"""
+SELECT market_id, trade_date, count(*) AS n_trades, sqrt(coalesce(sum(change * change), 0)) AS volatility,
+       round(coalesce(max(abs(change)), 0), 6) AS max_jump, round(max(fall), 6) AS max_drawdown
+FROM (
+    SELECT market_id, {UTC_DATE} AS trade_date, yes_price - lag(yes_price) OVER today AS change,
+           max(yes_price) OVER today - yes_price AS fall
+    FROM ({SOUND_TRADES}) WINDOW today AS (PARTITION BY market_id, {UTC_DATE} ORDER BY {TRADE_ORDER})
+) GROUP BY 1, 2
+"""
+
+DATED_OUTCOMES = rf"""
+SELECT id AS market_id, winner = 'token1' AS yes_won,
+       epoch(try_strptime(end_date, '%Y-%m-%dT%H:%M:%SZ'))::BIGINT AS end_ts
+FROM ({SETTLEMENTS}) JOIN markets USING (id)
+WHERE status = 'settled' AND regexp_full_match(end_date, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ') AND end_ts IS NOT NULL
+"""
+
+CALIBRATION = f"""
+SELECT horizon_seconds, least(floor(10 * forecast), 9)::INTEGER AS price_band, count(*) AS n_markets,
+       avg(forecast) AS mean_price, avg(outcome) AS win_rate, avg((forecast - outcome) ** 2) AS brier
+FROM (
+    SELECT market_id, horizon_seconds, yes_won::INTEGER AS outcome,
+           greatest(0, least(1, last(yes_price ORDER BY {TRADE_ORDER}))) AS forecast
+    FROM ({SOUND_TRADES})
+    JOIN (SELECT *, unnest([60, 3600, 86400]) AS horizon_seconds FROM ({DATED_OUTCOMES})) USING (market_id)
+    WHERE ts <= end_ts - horizon_seconds GROUP BY 1, 2, 3
+) GROUP BY 1, 2
+"""
+
+RIVAL_PRICE_SUMS = f"""
+WITH rivals AS (
+    SELECT id AS market_id, event_id, count(*) OVER (PARTITION BY event_id) AS n_markets
+    FROM markets WHERE neg_risk AND event_id <> ''
+), bars AS (
+    FROM ({HOURLY_BARS}) JOIN rivals USING (market_id)
+), prices AS (
+    SELECT event_id, hour_start, n_markets, market_id, arg_max(close_price, bar_start) AS price
+    FROM (SELECT DISTINCT event_id, bar_start AS hour_start FROM bars) JOIN bars USING (event_id)
+    WHERE bar_start <= hour_start GROUP BY 1, 2, 3, 4
+)
+SELECT event_id, hour_start, n_markets, count(*) AS n_priced, round(sum(price), 6) AS price_sum
+FROM prices GROUP BY 1, 2, 3
+"""
+
+TAKER_FLOW = f"""
+SELECT *, yes_tokens / (yes_tokens + no_tokens) AS yes_share,
+       round(sum(yes_tokens - no_tokens) OVER (PARTITION BY market_id ORDER BY bar_start), 2) AS running_net
+FROM (
+    SELECT market_id, {floor_to("ts", 300)} AS bar_start,
+           coalesce(sum(token_amount) FILTER (NOT is_against), 0) AS yes_tokens,
+           coalesce(sum(token_amount) FILTER (is_against), 0) AS no_tokens
+    FROM (SELECT *, (taker_direction = 'SELL') <> (nonusdc_side = 'token2') AS is_against FROM ({SOUND_TRADES}))
+    GROUP BY 1, 2
+)
+"""
+
+VOLUME_BY_GRAIN = f"""
+SELECT CASE WHEN event_id IS NULL THEN 'all' WHEN market_id IS NULL THEN 'event' ELSE 'market' END AS grain,
+       concat(event_id) AS event_id, concat(market_id) AS market_id, count(*) AS n_trades,
+       sum(usd_amount) AS usd_volume,
+       len(list_distinct([lower(party) FOR party IN list(maker) || list(taker) IF party <> ''])) AS n_wallets,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({SOUND_TRADES}) GROUP BY ROLLUP (event_id, market_id) HAVING count(*) > 0
+"""
+
+UPDOWN_ACTIVITY = f"""
+SELECT asset, period, count(DISTINCT id) AS n_markets, count(DISTINCT id) FILTER (status = 'settled') AS n_settled,
+       count(DISTINCT id) FILTER (winner = 'token1') AS n_up, count(DISTINCT market_id) AS n_traded,
+       count(market_id) AS n_trades, coalesce(sum(usd_amount), 0) AS usd_volume
+FROM ({UPDOWN_MARKETS}) JOIN ({SETTLEMENTS}) USING (id) LEFT JOIN ({SOUND_TRADES}) ON market_id = id
+GROUP BY 1, 2
+"""
+
+ORDER_TOTALS = f"""
+SELECT order_hash, count(*) AS n_fills, count(DISTINCT transaction_hash) AS n_transactions,
+       count(DISTINCT lower(taker)) FILTER (taker <> '') AS n_takers,
+       sum({amount_or_zero("maker_amount_filled")}) AS maker_total,
+       sum({amount_or_zero("taker_amount_filled")}) AS taker_total,
+       min(block_number) AS first_block, max(block_number) AS last_block
+FROM ({DISTINCT_FILLS}) WHERE order_hash <> '' GROUP BY 1
+"""
+
+FEE_TOTALS = f"""
+SELECT {UTC_DATE} AS fill_date, contract, count(*) AS n_fills, sum({amount_or_zero("maker_fee")}) AS maker_fees,
+       sum({amount_or_zero("taker_fee")}) AS taker_fees, sum({amount_or_zero("protocol_fee")}) AS protocol_fees,
+       count(*) FILTER (
+           NOT regexp_full_match(concat(maker_fee, ' ', taker_fee, ' ', protocol_fee, ' '), '([0-9]{{1,18}} ){{3}}')
+       ) AS n_unreadable
+FROM ({DISTINCT_FILLS}) WHERE {IS_EXCHANGE_FILL} GROUP BY 1, 2
+"""
+
+MARKET_OVERLAPS = f"""
+WITH members AS (
+    SELECT *, count(*) OVER (PARTITION BY market_id) AS size FROM (SELECT DISTINCT market_id, wallet FROM ({LEGS}))
+    QUALIFY size >= 10
+)
+SELECT a.market_id AS market_a, b.market_id AS market_b, count(*) AS n_shared,
+       n_shared / (a.size + b.size - n_shared) AS jaccard
+FROM members AS a JOIN members AS b ON a.wallet = b.wallet AND a.market_id < b.market_id
+GROUP BY a.market_id, b.market_id, a.size, b.size HAVING jaccard >= 0.4
+"""

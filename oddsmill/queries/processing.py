@@ -1,0 +1,64 @@
+"""From fills to trades."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from oddsmill.operators.tokens import token_dimension, unknown_tokens
+from oddsmill.operators.trades import match_rates
+from oddsmill.plans import markets, merge, process
+from oddsmill.schemas import FILLS, MARKETS, MISSING_MARKETS, TRADES
+from oddsmill.sources.lake import Lake
+
+
+def token_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outcome token with its market and side."""
+    lake = Lake(spark, data_dir)
+    return token_dimension(lake.read(MARKETS), lake.read(MISSING_MARKETS, optional=True))
+
+
+def missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traded tokens that no known market lists."""
+    lake = Lake(spark, data_dir)
+    return unknown_tokens(lake.read(FILLS), lake.read(MARKETS), lake.read(MISSING_MARKETS, optional=True))
+
+
+def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored trades found their market, per day and overall."""
+    return match_rates(Lake(spark, data_dir).read(TRADES))
+
+
+def process_historical_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades table as rebuilt from the whole fill history."""
+    lake = Lake.trial(spark, data_dir)
+    process.process_history(lake)
+    return lake.read(TRADES)
+
+
+def process_historical_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct trades after one incremental run over the stored fills and one after merging the sessions.
+
+    ``run_no`` is the run that added a trade, or 0 if it was stored before.
+    """
+    lake = Lake.trial(spark, data_dir)
+    merge.remove_copies(lake, [TRADES, FILLS])
+    process.process_new_fills(lake)
+    merge.merge_fills(lake)
+    process.process_new_fills(lake)
+    return lake.read(process.TRADES_BY_RUN).fillna(0, ["run_no"])
+
+
+def process_updown_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades table as rebuilt under the coin up/down filter."""
+    lake = Lake.trial(spark, data_dir)
+    markets.build_filter(lake)
+    process.process_history(lake)
+    return lake.read(TRADES)
+
+
+def process_with_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades table as rebuilt after recovering the markets of unknown tokens."""
+    return process.rebuild_trades(Lake.trial(spark, data_dir)).parts[TRADES.name].rows
+
+
+def process_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of the published snapshot."""
+    return process.process_snapshot_shards(Lake.trial(spark, data_dir)).parts[TRADES.name].rows

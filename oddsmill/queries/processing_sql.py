@@ -1,0 +1,76 @@
+"""The results of ``queries.processing`` in DuckDB SQL."""
+
+from oddsmill.queries.markets_sql import RECOVERED_MARKETS, token_owners, unknown_tokens, updown
+from oddsmill.queries.merging_sql import DEDUPLICATED_FILLS, SNAPSHOT_FILLS
+from oddsmill.queries.shared_sql import IS_EXCHANGE_FILL, UTC_DATE
+
+
+def token_map(markets: str = "FROM markets", recovered: str = "FROM missing_markets") -> str:
+    return f"""
+    SELECT token, id AS market_id, side, concat(condition_id) AS condition_id, concat(question)[:100] AS question,
+           concat(event_id) AS event_id, concat(event_slug) AS event_slug, concat(event_title)[:100] AS event_title
+    FROM ({token_owners(markets, recovered)})
+    """
+
+
+def _rounded_quotient(top: str, bottom: str, scale: int) -> str:
+    exact = f"((2 * {scale} * {top}::HUGEINT + {bottom}::HUGEINT) // (2 * {bottom}::HUGEINT))::DOUBLE"
+    return f"coalesce(try({exact}), round({scale} * {top}::DOUBLE / {bottom}::DOUBLE)) / {scale}"
+
+
+def trades_of(fills: str, tokens: str, keep_unknown: str = "true") -> str:
+    return f"""
+    WITH sided AS (
+        SELECT *, maker_asset_id <> '0' AS maker_sells, IF(maker_sells, maker_asset_id, taker_asset_id) AS asset_id,
+               CASE WHEN maker_amount_filled IS NULL OR taker_amount_filled IS NULL THEN NULL
+                    WHEN NOT regexp_full_match(maker_amount_filled || ' ' || taker_amount_filled, '[0-9]+ [0-9]+')
+                        THEN ['0', '0']
+                    WHEN maker_sells THEN [maker_amount_filled, taker_amount_filled]
+                    ELSE [taker_amount_filled, maker_amount_filled] END AS amounts,
+               amounts[1] AS tokens, amounts[2] AS cash
+        FROM ({fills}) WHERE {IS_EXCHANGE_FILL} AND NOT (maker_asset_id = '0' AND taker_asset_id = '0')
+    )
+    SELECT transaction_hash, log_index, block_number, ts, datetime, contract, concat(event_id) AS event_id,
+           concat(event_slug) AS event_slug, concat(event_title) AS event_title, concat(market_id) AS market_id,
+           concat(condition_id) AS condition_id, concat(question) AS question, concat(side) AS nonusdc_side,
+           maker, taker,
+           IF(maker_sells, coalesce(side, 'token'), 'USDC') AS maker_asset,
+           IF(maker_sells, 'USDC', coalesce(side, 'token')) AS taker_asset,
+           IF(maker_sells, 'SELL', 'BUY') AS maker_direction, IF(maker_sells, 'BUY', 'SELL') AS taker_direction,
+           IF(tokens::DOUBLE = 0, 0, {_rounded_quotient("cash", "tokens", 1000000)}) AS price,
+           {_rounded_quotient("cash", "1000000", 100)} AS usd_amount,
+           {_rounded_quotient("tokens", "1000000", 100)} AS token_amount, asset_id, order_hash
+    FROM sided LEFT JOIN ({tokens}) ON token = asset_id
+    WHERE token IS NOT NULL OR {keep_unknown}
+    """
+
+
+def updown_trades_of(fills: str, markets: str) -> str:
+    is_off = f"NOT EXISTS ({updown(markets)})"
+    kept = f"WHERE id IN (SELECT id FROM ({updown(markets)})) OR {is_off}"
+    return trades_of(fills, token_map(f"FROM ({markets}) {kept}", f"FROM missing_markets {kept}"), is_off)
+
+
+TOKEN_MAP = token_map()
+UNKNOWN_TOKENS = unknown_tokens("FROM order_fills", "FROM markets")
+ALL_TRADES = trades_of("FROM order_fills", TOKEN_MAP)
+UPDOWN_TRADES = updown_trades_of("FROM order_fills", "FROM markets")
+TRADES_AFTER_RECOVERY = trades_of("FROM order_fills", token_map(recovered=RECOVERED_MARKETS))
+SNAPSHOT_TRADES = trades_of(SNAPSHOT_FILLS, TOKEN_MAP)
+
+TRADES_AFTER_TWO_RUNS = f"""
+SELECT DISTINCT *, 0 AS run_no FROM trades
+UNION ALL
+SELECT * FROM (
+    SELECT *, 1 FROM ({trades_of(f"FROM ({DEDUPLICATED_FILLS}) WHERE origin = 'main'", TOKEN_MAP)})
+    UNION ALL
+    SELECT *, 2 FROM ({trades_of(f"FROM ({DEDUPLICATED_FILLS}) WHERE origin <> 'main'", TOKEN_MAP)})
+) ANTI JOIN trades USING (transaction_hash, log_index)
+"""
+
+MATCH_RATES = f"""
+SELECT coalesce(trade_date::VARCHAR, 'all') AS period, count(*) AS n_trades,
+       count(*) FILTER (market_id <> '') AS n_matched, 100 * n_matched / nullif(n_trades, 0) AS matched_pct,
+       count(DISTINCT asset_id) FILTER (market_id = '' AND asset_id NOT IN ('', '0')) AS n_unknown_tokens
+FROM (SELECT *, {UTC_DATE} AS trade_date FROM trades) GROUP BY ROLLUP (trade_date)
+"""

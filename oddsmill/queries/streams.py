@@ -1,0 +1,100 @@
+"""What each stream has stored once a whole table has been replayed through it, in several batches with restarts."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oddsmill.functions.times import floor_to
+from oddsmill.reports import report
+from oddsmill.schemas import (
+    FETCH_ATTEMPTS,
+    FILLS,
+    MARKET_BARS,
+    MARKET_FEED,
+    PENDING_RANGES,
+    QUANT,
+    RAW_LOGS,
+    STREAMED_FILLS,
+    STREAMED_TRADES,
+    TICKER,
+    TRADES,
+    USERS,
+    WALLET_POSITIONS,
+)
+from oddsmill.sources.lake import Lake
+from oddsmill.streaming import chain, markets
+from oddsmill.streaming.replay import replay
+
+STRETCH_BLOCKS = 100
+
+
+def stream_tail_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, transactions and last time per stretch of blocks in the four tables that following the chain fills."""
+    lake = Lake.trial(spark, data_dir)
+    tables = {"fills": FILLS, "trades": TRADES, "quant": QUANT, "users": USERS}
+    lake.publish("start-empty", repoint={table.name: [] for table in tables.values()})
+    replay(lake, chain.follow_chain, lake.read(RAW_LOGS), together=["block_range"])
+    stored = (
+        lake.read(table).selectExpr(f"'{label}' AS table_name", "block_number", "transaction_hash", "ts")
+        for label, table in tables.items()
+    )
+    return (
+        reduce(DataFrame.union, stored)
+        .groupBy("table_name", floor_to("block_number", STRETCH_BLOCKS).alias("first_block"))
+        .agg(
+            F.expr("count(1) AS n_rows"),
+            F.expr("count(DISTINCT transaction_hash) AS n_transactions"),
+            F.expr("max(ts) AS last_ts"),
+        )
+    )
+
+
+def stream_fill_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first copy to arrive of every fill."""
+    lake = Lake.trial(spark, data_dir)
+    runs = replay(lake, chain.follow_fills, lake.read(FILLS))
+    report("replay-fills", copies_removed=sum(run["copies_removed"] for run in runs))
+    return lake.read(STREAMED_FILLS)
+
+
+def stream_trade_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of a stream of fills."""
+    lake = Lake.trial(spark, data_dir)
+    replay(lake, chain.follow_trades, lake.read(FILLS))
+    return lake.read(STREAMED_TRADES)
+
+
+def stream_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute bars from a stream of trades."""
+    lake = Lake.trial(spark, data_dir)
+    replay(lake, markets.follow_bars, lake.read(TRADES))
+    return lake.read(MARKET_BARS)
+
+
+def stream_wallet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wallet positions from a stream of trades."""
+    lake = Lake.trial(spark, data_dir)
+    replay(lake, markets.follow_positions, lake.read(TRADES))
+    return lake.read(WALLET_POSITIONS)
+
+
+def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's latest price and the one before it, from a stream of trades."""
+    lake = Lake.trial(spark, data_dir)
+    replay(lake, markets.follow_ticker, lake.read(TRADES))
+    return lake.read(TICKER).drop("latest", "previous")
+
+
+def stream_pending_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retry ledger from a stream of request outcomes."""
+    lake = Lake.trial(spark, data_dir)
+    replay(lake, chain.follow_ledger, lake.read(FETCH_ATTEMPTS))
+    return lake.read(PENDING_RANGES)
+
+
+def stream_market_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market table after a stream of responses, with the response that gave each row."""
+    lake = Lake.trial(spark, data_dir)
+    replay(lake, markets.follow_markets, lake.read(MARKET_FEED))
+    return lake.read(markets.MARKETS_BY_RESPONSE)

@@ -1,0 +1,39 @@
+"""What the streams must have stored in the end, in DuckDB SQL, where no batch result already says it."""
+
+from oddsmill.queries.cleaning_sql import quant_of
+from oddsmill.queries.ingestion_sql import LANDED_FILLS
+from oddsmill.queries.markets_sql import RESPONSES
+from oddsmill.queries.prices_sql import bars_of
+from oddsmill.queries.processing_sql import TOKEN_MAP, trades_of
+from oddsmill.queries.shared_sql import MARKET_COLUMNS, SOUND_TRADES, TRADE_ORDER
+
+ROWS_PER_STRETCH = f"""
+WITH fills AS MATERIALIZED ({LANDED_FILLS}),
+     priced AS MATERIALIZED ({trades_of("FROM fills", TOKEN_MAP)}),
+     stored AS (
+         SELECT 'fills' AS table_name, block_number, transaction_hash, ts FROM fills
+         UNION ALL SELECT 'trades', block_number, transaction_hash, ts FROM priced
+         UNION ALL SELECT unnest(['quant', 'users', 'users']), block_number, transaction_hash, ts
+                   FROM ({quant_of("FROM priced")})
+     )
+SELECT table_name, block_number // 100 * 100 AS first_block, count(*) AS n_rows,
+       count(DISTINCT transaction_hash) AS n_transactions, max(ts) AS last_ts
+FROM stored GROUP BY 1, 2
+"""
+
+FIVE_MINUTE_BARS = f"SELECT * EXCLUDE (bar_seconds) FROM ({bars_of([300])})"
+
+LATEST_PRICES = f"""
+SELECT market_id, ts, transaction_hash, log_index, yes_price, lag(yes_price) OVER in_order AS previous_price
+FROM ({SOUND_TRADES}) WINDOW in_order AS (PARTITION BY market_id ORDER BY {TRADE_ORDER})
+QUALIFY lead(ts) OVER in_order IS NULL
+"""
+
+UPSERTED_MARKETS = f"""
+WITH latest AS (
+    SELECT {MARKET_COLUMNS}, feed_id FROM ({RESPONSES})
+    WHERE id <> '' AND id NOT IN (SELECT id FROM markets WHERE closed)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, feed_id DESC) = 1
+)
+SELECT * FROM latest UNION ALL SELECT *, NULL FROM markets WHERE id NOT IN (SELECT id FROM latest)
+"""

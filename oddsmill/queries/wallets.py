@@ -1,0 +1,95 @@
+"""Positions, behaviour and networks of wallets."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from oddsmill.analytics import behaviour, models, network, positions, sketches, surveillance
+from oddsmill.schemas import FILLS, MARKETS, TRADES
+from oddsmill.sources.lake import Lake
+
+
+def wallet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's net tokens and cash flow in every market."""
+    return positions.net_positions(Lake(spark, data_dir).read(TRADES))
+
+
+def wallet_running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's exposure and cash in a market after every one of its trades."""
+    return positions.running_positions(Lake(spark, data_dir).read(TRADES))
+
+
+def wallet_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position's profit at the market's outcome or last price."""
+    lake = Lake(spark, data_dir)
+    return positions.marked_positions(lake.read(TRADES), lake.read(MARKETS))
+
+
+def pnl_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred wallets that earned most in settled markets."""
+    lake = Lake(spark, data_dir)
+    return positions.top_earners(lake.read(TRADES), lake.read(MARKETS))
+
+
+def wallet_fifo_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's realised profit in every token, first in, first out."""
+    return positions.fifo_profits(Lake(spark, data_dir).read(TRADES))
+
+
+def top_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest holders of each outcome token."""
+    return positions.largest_holders(Lake(spark, data_dir).read(TRADES))
+
+
+def wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's size, breadth, role and rhythm."""
+    return behaviour.trading_profiles(Lake(spark, data_dir).read(TRADES))
+
+
+def wallet_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many wallets keep trading in the weeks after their first trade."""
+    return behaviour.weekly_retention(Lake(spark, data_dir).read(TRADES))
+
+
+def maker_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether prices move for or against each maker after its fills."""
+    return behaviour.markouts(Lake(spark, data_dir).read(TRADES))
+
+
+def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades that the same two wallets undo within an hour."""
+    return behaviour.reversed_trades(Lake(spark, data_dir).read(TRADES))
+
+
+def wallet_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of wallets that are connected by trades."""
+    return network.wallet_groups(Lake(spark, data_dir).read(TRADES))
+
+
+def wallet_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wallets ranked by how much of the cash flow passes through them."""
+    return network.cash_flow_rank(Lake(spark, data_dir).read(TRADES))
+
+
+def wallet_trading_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense core of wallets that each trade with at least five others in it."""
+    return network.trading_core(Lake(spark, data_dir).read(TRADES))
+
+
+def approx_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct wallets of each day and its trailing week."""
+    return sketches.active_wallets(Lake(spark, data_dir).read(TRADES))
+
+
+def approx_heavy_makers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The makers behind at least half a percent of all stored fills."""
+    return sketches.heavy_makers(Lake(spark, data_dir).read(FILLS))
+
+
+def wallet_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's behaviour and which of five kinds of trader it is."""
+    return models.segment_wallets(Lake(spark, data_dir).read(TRADES)).rows
+
+
+def score_suspicious_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's signs of wash trading, closed circles and foresight, and a score from them."""
+    lake = Lake(spark, data_dir)
+    return surveillance.suspicion_scores(lake.read(TRADES), lake.read(MARKETS))

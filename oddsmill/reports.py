@@ -1,0 +1,40 @@
+"""What a job tells about its run."""
+
+from __future__ import annotations
+
+import json
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Any
+
+from oddsmill.sources.lake import Part
+
+logger = logging.getLogger("oddsmill")
+
+
+@dataclass(frozen=True)
+class Report:
+    """A job's figures, such as the rows it wrote, and by table name the parts that hold those rows."""
+
+    job: str
+    figures: Mapping[str, Any]
+    parts: Mapping[str, Part] = field(default_factory=dict)
+
+    def __getitem__(self, figure: str) -> Any:
+        return self.figures[figure]
+
+    def to_json(self) -> str:
+        return json.dumps({"job": self.job, **self.figures}, default=str)
+
+
+def report(job: str, parts: Mapping[str, Part] | None = None, **figures: Any) -> Report:
+    """Make a report and log it."""
+    made = Report(job, figures, parts or {})
+    logger.info("%s", made.to_json())
+    return made
+
+
+def share(part: int, whole: int) -> float:
+    """``part / whole``, or 0 of nothing."""
+    return part / whole if whole else 0.0

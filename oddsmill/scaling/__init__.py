@@ -1,0 +1 @@
+"""Joins, running figures and deduplication that stay balanced when one key holds a large share of the rows."""

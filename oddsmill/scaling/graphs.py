@@ -1,0 +1,137 @@
+"""Iterative graph algorithms for graphs with hubs. Every iteration ends in a reliable checkpoint."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.scaling.joins import Lookup
+from oddsmill.session import checkpoint, fits_broadcast, shuffle_partitions
+
+# A hub's edges are split into shards of about this many, which different tasks hold.
+EDGES_PER_SHARD = 2000
+
+_N_SHARDS = f"ceil(degree / {EDGES_PER_SHARD})"
+_MESSAGE_BYTES = f"{_N_SHARDS} * (octet_length(node) + 32)"
+
+
+@dataclass(frozen=True)
+class _Adjacency:
+    """Directed edges that are shuffled once and then stay put while node values travel to them."""
+
+    edges: DataFrame
+    degrees: DataFrame
+
+    def of_nodes(self, nodes: DataFrame, n_bytes: int) -> DataFrame:
+        """The edges that leave ``nodes``, with those nodes' columns; ``n_bytes`` is their measured size."""
+        copies = nodes.withColumn("shard", F.expr(f"explode(sequence(0, {_N_SHARDS} - 1))")).drop("degree")
+        strategy = "broadcast" if fits_broadcast(nodes.sparkSession, n_bytes) else "shuffle_hash"
+        return self.edges.join(copies.hint(strategy), ["node", "shard"])
+
+
+@contextmanager
+def _adjacency(edges: DataFrame) -> Iterator[_Adjacency]:
+    """Prepare checkpointed edges (node, other, weight); each gets its ``share`` of its node's weight."""
+    totals = edges.groupBy("node").agg(F.expr("count(1) AS degree"), F.expr("sum(weight) AS all_weight"))
+    degrees = Lookup.of(totals, "node")
+    sharded = (
+        degrees.join(edges, "inner")
+        .selectExpr("node", f"pmod(xxhash64(other), {_N_SHARDS}) AS shard", "other", "weight / all_weight AS share")
+        .repartition(shuffle_partitions(edges.sparkSession), "node", "shard")
+        .persist()
+    )
+    try:
+        yield _Adjacency(sharded, degrees.rows.select("node", "degree"))
+    finally:
+        sharded.unpersist()
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+
+
+def _simple(links: DataFrame) -> DataFrame:
+    """Each undirected link once, and none from a node to itself."""
+    ends = links.where("node <> other").selectExpr("least(node, other) AS low", "greatest(node, other) AS high")
+    return ends.distinct().toDF("node", "other")
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each distinct ``node`` with its component's lowest node and size, over links (node, other).
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the neighbour
+    with the lowest hash, so the graph shrinks by a constant factor per pass, even if it is one long chain.
+    """
+    links, size = checkpoint(_simple(links))
+    labelled = nodes.selectExpr("node", "node AS label")
+    n_passes = 0
+    while size["n_rows"]:
+        n_passes += 1
+        rank_of = f"named_struct('rank', xxhash64({n_passes}, {{0}}), 'name', {{0}})".format
+        leader = F.expr(f"least(min({rank_of('other')}), {rank_of('node')}).name AS leader")
+        leaders = Lookup.of(_both_ways(links).groupBy("node").agg(leader), "node")
+        links, size = checkpoint(_simple(_relabel(_relabel(links, "node", leaders), "other", leaders)))
+        labelled = _relabel(labelled, "label", leaders)
+    labelled, _ = checkpoint(labelled)
+    components = labelled.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(1) AS size"))
+    return Lookup.of(components, "label").join(labelled).select("node", "component", "size")
+
+
+def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+    joined = leaders.renamed(node=column).join(rows)
+    relabelled = joined.withColumn(column, F.expr(f"coalesce(leader, {column})")).drop("leader")
+    # A salted join reads its input twice, which must not compound from one join to the next.
+    return relabelled if leaders.is_small else checkpoint(relabelled)[0]
+
+
+def k_core(links: DataFrame, k: int) -> DataFrame:
+    """The nodes of the largest subgraph of minimum degree ``k``, with ``core_degree`` and whole ``degree``.
+
+    Nodes below ``k`` are peeled off until none is left. Only they send messages; no edge is rewritten.
+    """
+    links, _ = checkpoint(_simple(links))
+    is_weak = f"core_degree < {k}"
+    weak_bytes = f"sum(IF({is_weak}, {_MESSAGE_BYTES}, 0))"
+    with _adjacency(_both_ways(links).withColumn("weight", F.lit(1))) as adjacency:
+        nodes, weak = checkpoint(adjacency.degrees.selectExpr("*", "degree AS core_degree"), n_bytes=weak_bytes)
+        while weak["n_bytes"]:
+            losses = adjacency.of_nodes(nodes.where(is_weak), weak["n_bytes"]).selectExpr("other", "NULL", "-1")
+            remaining = (
+                nodes.where(f"NOT {is_weak}")
+                .union(losses)
+                .groupBy("node")
+                .agg(F.expr("max(degree) AS degree"), F.expr("sum(core_degree) AS core_degree"))
+                .where("degree IS NOT NULL")
+            )
+            nodes, weak = checkpoint(remaining, n_bytes=weak_bytes)
+    return nodes
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, n_iterations: int, damping: float) -> DataFrame:
+    """Each distinct ``node`` with its ``score``, over distinct edges (node, other, weight above 0).
+
+    A node without outgoing edges spreads its score over all nodes. That mass is one number, measured while
+    the scores are checkpointed.
+    """
+    edges, _ = checkpoint(edges)
+    measures = {"idle_score": "sum(IF(degree = 0, score, 0))", "n_bytes": f"sum({_MESSAGE_BYTES})"}
+    with _adjacency(edges) as adjacency:
+        start = nodes.join(adjacency.degrees, "node", "left").selectExpr("node", "coalesce(degree, 0) AS degree")
+        # Scores average 1 until the end, when they are divided by the number of nodes.
+        scores, state = checkpoint(start.withColumn("score", F.lit(1.0)), **measures)
+        n_nodes = state["n_rows"]
+        for _ in range(n_iterations if n_nodes else 0):
+            floor = 1 - damping + damping * state["idle_score"] / n_nodes
+            received = adjacency.of_nodes(scores.where("degree > 0"), state["n_bytes"])
+            updated = (
+                scores.selectExpr("node", "degree", "0D AS received")
+                .union(received.selectExpr("other", "0L", "score * share"))
+                .groupBy("node")
+                .agg(F.expr("max(degree) AS degree"), (floor + damping * F.sum("received")).alias("score"))
+            )
+            scores, state = checkpoint(updated, **measures)
+    return scores.selectExpr("node", f"score / {max(n_nodes, 1)} AS score")

@@ -1,0 +1,104 @@
+"""Many-to-one joins in which one token, market or wallet may be on a third of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oddsmill.session import checkpoint, fits_broadcast, local_table, shuffle_partitions
+
+# Only the most frequent keys are salted, so any other key has less than 1/4096 of the rows.
+MAX_SALTED_KEYS = 4096
+# One more copy of a dimension row for this many facts keeps the copies below 0.1% of the facts.
+ROWS_PER_SALT = 1000
+BYTES_PER_FIELD = 8
+
+
+def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Shuffle join that spreads each frequent key of ``facts`` over many tasks.
+
+    The frequent keys come from a pre-aggregated pass over the key columns. A row's salt depends on its
+    values and on the partition it is in, never on chance or row order: a retried task sends it to the same
+    place, and identical rows are still spread. ``how`` is inner, left, left_semi or left_anti.
+    """
+    key_hash = F.xxhash64(*keys)
+    most_salts = shuffle_partitions(facts.sparkSession)
+    frequent = F.broadcast(
+        facts.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.expr("count(1) AS n"))
+        .where(f"n > {ROWS_PER_SALT}")
+        .orderBy(F.desc("n"), "_key_hash")
+        .limit(MAX_SALTED_KEYS)
+        .selectExpr("_key_hash", f"least({most_salts}, ceil(n / {ROWS_PER_SALT})) AS _n_salts")
+    )
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.withColumn("_key_hash", key_hash).join(frequent, "_key_hash", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_n_salts")
+
+    values = ", ".join(f"`{name}`" for name in facts.columns)
+    spread = salted(facts, f"IF(_n_salts > 1, pmod(xxhash64(spark_partition_id(), {values}), _n_salts), 0)")
+    copies = salted(dimension, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A flat table with one row per key and a measured size, to be joined to any number of facts.
+
+    It is broadcast while it fits the session's threshold; beyond that the join is salted.
+    """
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> Lookup:
+        """Compute ``rows`` once, keep them in the shared folder, and measure them."""
+        sizes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+        sizes.append(f"{BYTES_PER_FIELD * (len(rows.columns) + 1)}L")
+        stored, size = checkpoint(rows, n_bytes=f"coalesce(sum({' + '.join(sizes)}), 0)")
+        return cls(stored, keys, size["n_rows"], size["n_bytes"])
+
+    @classmethod
+    def of_records(cls, spark: SparkSession, records: Sequence[Mapping[str, Any]], ddl: str, *keys: str) -> Lookup:
+        """A lookup of records that are already in memory, such as a file listing."""
+        n_bytes = sum(BYTES_PER_FIELD + len(str(value).encode()) for row in records for value in row.values())
+        return cls(local_table(spark, records, ddl), keys, len(records), n_bytes)
+
+    @property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.rows.sparkSession, self.n_bytes)
+
+    def renamed(self, **names: str) -> Lookup:
+        """The same lookup with columns renamed from the keyword to its value."""
+        keys = tuple(names.get(key, key) for key in self.keys)
+        return replace(self, rows=self.rows.withColumnsRenamed(names), keys=keys)
+
+    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """Join ``facts``, which are on the left, by the key columns."""
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), list(self.keys), how)
+        return salted_join(facts, self.rows, self.keys, how)
+
+    def narrow(self, facts: DataFrame) -> DataFrame:
+        """Drop the facts that match no key if that costs no shuffle; else return them all."""
+        return self.join(facts, "left_semi") if self.is_small else facts
+
+
+def unseen(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``arrivals``, which have distinct keys, whose key is not in ``stored``.
+
+    A day's arrivals are few beside the history. While their keys fit a broadcast, the history's key
+    columns are only scanned and never shuffled.
+    """
+    arrived = Lookup.of(arrivals.select(*keys), *keys)
+    known = arrived.narrow(stored.select(*keys)).distinct()
+    fresh = arrivals.join(F.broadcast(known) if arrived.is_small else known, list(keys), "left_anti")
+    return fresh.selectExpr(*arrivals.columns)

@@ -1,0 +1,22 @@
+"""Total orders and the end of one."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def in_total_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort across partitions. The input partition breaks ties, so a mass of equal rows is split too."""
+    return rows.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
+
+
+def newest(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """The last ``n_rows`` by ``order``, ascending, in one partition. Each task keeps only its own last."""
+    last = rows.orderBy(*(F.desc(name) for name in order)).limit(n_rows)
+    return last.coalesce(1).sortWithinPartitions(*order)
+
+
+def numbered(top: DataFrame, order: str, name: str = "row_no", kind: str = "bigint") -> DataFrame:
+    """Put a number from 1, by the SQL ``order``, in front of the few rows of a top-k result."""
+    return top.selectExpr(f"CAST(row_number() OVER (ORDER BY {order}) AS {kind}) AS {name}", "*")

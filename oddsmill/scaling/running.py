@@ -1,0 +1,120 @@
+"""Window figures over ordered groups of any size.
+
+``OVER (PARTITION BY wallet ORDER BY ts)`` puts all rows of the busiest wallet into one task, and time
+buckets don't help if they fall into one bucket. Here the rows are cut by range into slices of about equal
+size, so a large group spans many. Windows run inside a slice, and the few groups that a cut divides get
+the totals of their other slices added.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from enum import Enum, auto
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.session import checkpoint
+
+# How two partial results, either of which may be null, make one.
+_COMBINE = {
+    "sum": "coalesce({0} + {1}, {0}, {1})",
+    "min": "least({0}, {1})",
+    "max": "greatest({0}, {1})",
+}
+
+
+class Frame(Enum):
+    """The rows of its group that a row's figure covers."""
+
+    SO_FAR = auto()
+    BEFORE = auto()
+    AFTER = auto()
+    WHOLE = auto()
+
+
+@dataclass(frozen=True)
+class Running:
+    """``function`` (sum, min or max) of the SQL expression ``value`` over a frame; null if that is empty.
+
+    The min or max of a struct that starts with the order columns gives the next or the previous row.
+    """
+
+    function: str
+    value: str
+    frame: Frame = Frame.SO_FAR
+
+
+class OrderedGroups:
+    """Rows grouped by ``keys`` (none makes one group) and ascending by ``order``.
+
+    Range bounds are sampled anew by every execution, so the slices are fixed by a checkpoint.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._order = list(keys), list(order)
+        sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        self._sliced, found = checkpoint(sliced, is_cut="min(_slice) < max(_slice)")
+        self._is_cut = bool(found["is_cut"])
+        self.n_rows: int = found["n_rows"]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The stored input, for further use without computing it again."""
+        return self._sliced.drop("_slice")
+
+    def with_figures(self, **figures: Running) -> DataFrame:
+        """The rows with one more column for each figure."""
+        inside = self._sliced.selectExpr(
+            "*",
+            *(
+                f"{figure.function}({figure.value}) {_over(['_slice', *self._keys], self._order, figure.frame)}"
+                f" AS {name}"
+                for name, figure in figures.items()
+            ),
+        )
+        if not self._is_cut:
+            return inside.drop("_slice")
+        # At most two groups of a slice go on in another, which bounds the broadcast.
+        outside = F.broadcast(self._from_other_slices(figures))
+        return (
+            self._with_group(inside)
+            .join(outside, ["_slice", "_group"], "left")
+            .selectExpr(*self.rows.columns, *(_merged(name, figure) for name, figure in figures.items()))
+        )
+
+    def _with_group(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_group", F.expr(f"struct({', '.join(self._keys) or 'true'})"))
+
+    def _from_other_slices(self, figures: dict[str, Running]) -> DataFrame:
+        """What the other slices of a group add to each figure. A divided group opens at least one slice."""
+        grouped = self._with_group(self._sliced)
+        if self._keys:
+            openers = grouped.groupBy("_slice").agg(F.expr("min(_group) AS _group")).select("_group")
+            grouped = grouped.join(F.broadcast(openers), "_group", "left_semi")
+        totals = grouped.groupBy("_slice", "_group").agg(
+            *(F.expr(f"{figure.function}({figure.value}) AS {name}") for name, figure in figures.items())
+        )
+        carried = []
+        for name, figure in figures.items():
+            frame = Frame.BEFORE if figure.frame is Frame.SO_FAR else figure.frame
+            carried.append(f"{figure.function}({name}) {_over(['_group'], ['_slice'], frame)} AS _other_{name}")
+        return totals.selectExpr("_slice", "_group", *carried)
+
+
+def _merged(name: str, figure: Running) -> str:
+    if figure.frame is Frame.WHOLE:
+        return f"coalesce(_other_{name}, {name}) AS {name}"
+    return f"{_COMBINE[figure.function].format(name, f'_other_{name}')} AS {name}"
+
+
+def _over(partition: Sequence[str], order: Sequence[str], frame: Frame) -> str:
+    clause = f"PARTITION BY {', '.join(partition)}"
+    if frame is Frame.WHOLE:
+        return f"OVER ({clause})"
+    # A frame that ends at UNBOUNDED FOLLOWING is recomputed for every row; reversing the order is linear.
+    direction = "DESC" if frame is Frame.AFTER else "ASC"
+    end = "CURRENT ROW" if frame is Frame.SO_FAR else "1 PRECEDING"
+    ordering = ", ".join(f"{name} {direction}" for name in order)
+    return f"OVER ({clause} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"

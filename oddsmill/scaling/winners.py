@@ -1,0 +1,28 @@
+"""One whole row per key, chosen by aggregation so that copies are combined before the shuffle."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The lowest row of each key by ``order``, then by the other columns in table order; nulls first."""
+    return _keep("min", rows, keys, order)
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The highest row of each key by ``order``, then by the other columns in table order; nulls lowest."""
+    return _keep("max", rows, keys, order)
+
+
+def _keep(extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    compared = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    if not compared:
+        return rows.distinct()
+    fields = ", ".join(f"`{name}`" for name in compared)
+    return (
+        rows.groupBy(*keys)
+        .agg(F.expr(f"{extreme}(struct({fields})) AS _winner"))
+        .selectExpr(*(f"`{name}`" if name in keys else f"_winner.`{name}`" for name in rows.columns))
+    )

@@ -1,0 +1,94 @@
+"""Session set-up, the shared scratch folder, and running independent Spark actions side by side."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_CONCURRENT_ACTIONS = 16
+
+
+def start_session(app_name: str = "oddsmill", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.session.timeZone": "UTC",
+    }
+    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The folder, visible to every executor, that holds checkpoints and trial runs.
+
+    Only a local session may fall back on a temporary folder; a cluster must name a shared one.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="oddsmill-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under the shared scratch folder."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """Attach ``n_rows`` and the named SQL aggregates to the next action on ``rows``.
+
+    Use this directly before the action: in a job's last stage a retried task is counted only once.
+    """
+    observation = Observation()
+    figures = [F.expr(f"{sql} AS {name}") for name, sql in {"n_rows": "count(1)", **aggregates}.items()]
+    return rows.observe(observation, *figures), observation
+
+
+def checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``rows`` in the shared folder, where they outlive any executor, and measure them on the way."""
+    scratch_root(rows.sparkSession)
+    measured, observation = observed(rows, **aggregates)
+    return measured.checkpoint(), observation.get
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a measured size is within the session's broadcast threshold."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    return n_bytes <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def local_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
+    """A DataFrame of a few records, such as a file listing or a report, that needs no Python worker."""
+    schema = StructType.fromDDL(ddl)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that one's last tasks don't leave the cluster idle."""
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

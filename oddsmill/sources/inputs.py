@@ -1,0 +1,133 @@
+"""The inputs of a merge: many Parquet files, of whatever schemas, in an order of precedence.
+
+An input is a Parquet file, a folder of part files, or one of the files that a *bundle* packs into a single
+table. A bundle, such as ``fill_sessions``, names each row's file in ``source_file`` and its place in ``row_no``.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from oddsmill.operators.merging import PRECEDENCE, align
+from oddsmill.reports import logger
+from oddsmill.scaling.joins import Lookup
+from oddsmill.session import local_table, side_by_side
+from oddsmill.sources.storage import Entry, Storage, literal
+
+# A position is a part file's number within its input, times this, plus the row's index in that file.
+_ROWS_PER_PART = 1 << 40
+
+# Spark reports paths as escaped URIs, in which a plus sign stands for itself.
+_FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
+
+@dataclass(frozen=True)
+class InputFile:
+    """One input and the part files that hold it. ``version`` changes if it is written again under its name."""
+
+    name: str
+    schema: StructType
+    parts: tuple[Entry, ...]
+    version: str
+    is_bundled: bool = False
+
+    @property
+    def size_bytes(self) -> int:
+        return sum(part.size for part in self.parts)
+
+
+@dataclass(frozen=True)
+class Listing:
+    """The readable inputs in order of precedence, and why each other path was skipped."""
+
+    inputs: list[InputFile]
+    skipped: dict[str, str] = field(default_factory=dict)
+
+
+def find_inputs(spark: SparkSession, patterns: Iterable[str]) -> Listing:
+    """Expand paths and glob patterns in the order given, each one's matches by name; none is taken twice."""
+    storage = Storage(spark)
+    paths, skipped = {}, {}
+    for pattern in map(str, patterns):
+        matches = storage.matches(pattern)
+        paths.update({match.path: match.name for match in matches})
+        if not matches:
+            logger.warning("skipping %s: absent", pattern)
+            skipped[pattern] = "absent"
+    opened = open_inputs(spark, paths)
+    return Listing(opened.inputs, skipped | opened.skipped)
+
+
+def open_inputs(spark: SparkSession, names_by_path: Mapping[str, str]) -> Listing:
+    """Read the schema of each path from its Parquet footer, and skip those that have none."""
+    storage = Storage(spark)
+
+    def open_one(path: str, name: str) -> InputFile | None:
+        try:
+            schema = spark.read.parquet(literal(path)).schema
+        except (PySparkException, Py4JJavaError) as error:
+            logger.warning("skipping %s: %s", path, str(error).partition("\n")[0])
+            return None
+        return InputFile(name, schema, tuple(storage.data_files(path)), storage.signature(path))
+
+    opened = side_by_side(spark, *(partial(open_one, path, name) for path, name in names_by_path.items()))
+    skipped = {path: "unreadable" for path, found in zip(names_by_path, opened) if found is None}
+    return Listing([found for found in opened if found], skipped)
+
+
+def bundled_inputs(spark: SparkSession, path: str) -> list[InputFile]:
+    """The files that a bundle packs, by name. Only their listing is collected."""
+    bundle = spark.read.parquet(literal(path))
+    parts = tuple(Storage(spark).data_files(path))
+    version = F.expr("count(1) || '/' || bit_xor(xxhash64(row_no, transaction_hash, log_index))")
+    listing = bundle.groupBy("source_file").agg(version).collect()
+    return [InputFile(name, bundle.schema, parts, version, is_bundled=True) for name, version in sorted(listing)]
+
+
+def read_inputs(spark: SparkSession, inputs: Sequence[InputFile], target: Mapping[str, str]) -> DataFrame:
+    """All rows of the inputs, aligned to ``target``, with ``file_rank`` (from 1) and ``position`` in the file.
+
+    Inputs of one schema share a scan, so the plan stays small with thousands of files.
+    """
+    alike = defaultdict(list)
+    for rank, found in enumerate(inputs, start=1):
+        alike[found.schema.simpleString(), found.parts if found.is_bundled else None].append((rank, found))
+    scans = [_scan(spark, group) for group in alike.values()] or [local_table(spark, [], "file_rank int, position bigint")]
+    return reduce(DataFrame.union, (align(scan, target, keep=PRECEDENCE) for scan in scans))
+
+
+def count_rows(spark: SparkSession, inputs: Sequence[InputFile]) -> list[int]:
+    """The number of rows of each input."""
+    counts = dict(read_inputs(spark, inputs, {}).groupBy("file_rank").count().collect())
+    return [counts.get(rank, 0) for rank in range(1, len(inputs) + 1)]
+
+
+def _scan(spark: SparkSession, group: Sequence[tuple[int, InputFile]]) -> DataFrame:
+    _, sample = group[0]
+    paths = dict.fromkeys(literal(part.path) for _, found in group for part in found.parts)
+    rows = spark.read.schema(sample.schema).parquet(*paths).drop(*PRECEDENCE)
+    if sample.is_bundled:
+        ranks = [{"source_file": found.name, "file_rank": rank} for rank, found in group]
+        listed = Lookup.of_records(spark, ranks, "source_file string, file_rank int", "source_file")
+        return listed.join(rows, "inner").withColumnRenamed("row_no", "position")
+    parts = [
+        {"_path": part.path, "_rank": rank, "_start": number * _ROWS_PER_PART}
+        for rank, found in group
+        for number, part in enumerate(found.parts)
+    ]
+    return (
+        Lookup.of_records(spark, parts, "_path string, _rank int, _start bigint", "_path")
+        .join(rows.selectExpr("*", f"{_FILE_PATH} AS _path", "_metadata.row_index AS _index"))
+        .selectExpr(
+            "*", "coalesce(_rank, raise_error('unlisted file ' || _path)) AS file_rank", "_start + _index AS position"
+        )
+    )

@@ -1,0 +1,249 @@
+"""A folder of Parquet tables that jobs change all at once or not at all.
+
+A job *stages* its output in new folders and then *publishes* one small version file, which lists the
+folders of every table beside the saved progress. Readers never see a half-written table, and progress can
+never be ahead of or behind the rows, so a job that was stopped is simply run again. No table data is ever
+overwritten or deleted: earlier versions stay readable until an operator removes their folders.
+
+    ROOT/_versions/0000000007.json
+    ROOT/trades/20250101_120000_3fa85f64/part-*.parquet
+
+Downloads and landed files lie in the *inbox*, as ``NAME.parquet``, and are only read. A table that no job
+has written yet is read from there, and appending to it copies nothing.
+"""
+
+from __future__ import annotations
+
+import copy
+import hashlib
+import json
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
+from enum import Enum, auto
+from functools import cached_property, reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oddsmill.scaling.winners import keep_last
+from oddsmill.schemas import Table
+from oddsmill.session import local_table, observed, scratch_folder
+from oddsmill.sources.storage import Storage, literal
+
+# An upserted row with this flag set removes its key from the table.
+DELETED = "is_deleted"
+
+
+class MissingTableError(FileNotFoundError):
+    """A job's input is neither in the lake nor in its inbox."""
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Another job changed the same table or progress first. Nothing was published; run the job again."""
+
+
+class Mode(Enum):
+    """What staged rows do to their table once they are published."""
+
+    REPLACE = auto()
+    APPEND = auto()
+    UPSERT = auto()
+    REPLACE_UPSERTS = auto()
+
+
+@dataclass(frozen=True)
+class Part:
+    """Rows in a folder of their own, with the figures that were measured while writing them."""
+
+    spark: SparkSession
+    table: Table
+    mode: Mode
+    path: str
+    figures: Mapping[str, Any]
+
+    @property
+    def n_rows(self) -> int:
+        return self.figures["n_rows"]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return read_folders(self.spark, self.table, [self.path])
+
+
+@dataclass
+class Version:
+    """The content of a version file. ``upserts`` lie on top of a table's ``folders``, oldest first."""
+
+    number: int = 0
+    job: str = ""
+    inbox: str = ""
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    upserts: dict[str, list[str]] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+    def state_of(self, tables: Iterable[str], progress: Iterable[str]) -> list[Any]:
+        return [(self.folders.get(name), self.upserts.get(name)) for name in tables] + [
+            self.progress.get(key) for key in progress
+        ]
+
+
+def read_folders(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
+    """Parquet files or folders under the table's fixed schema; no paths give no rows."""
+    if not paths:
+        return local_table(spark, [], table.ddl)
+    return spark.read.schema(table.ddl).parquet(*map(literal, paths))
+
+
+def write_parquet(rows: DataFrame, path: str, compression: str = "snappy", **aggregates: str) -> dict[str, Any]:
+    """Write to a path that must not exist yet. Returns ``n_rows`` and the named SQL aggregates."""
+    measured, observation = observed(rows, **aggregates)
+    measured.write.parquet(path, compression=compression)
+    return observation.get
+
+
+def run_stamp() -> str:
+    """A unique name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{uuid.uuid4().hex[:8]}"
+
+
+class Lake:
+    """The tables under ``root``, as of the version that was newest when it was opened or last published."""
+
+    def __init__(self, spark: SparkSession, root: str, inbox: str | None = None):
+        self.spark = spark
+        self.storage = Storage(spark)
+        self.root = self.storage.absolute(str(root))
+        self.version = self._newest_version()
+        self.inbox = self.storage.absolute(str(inbox)) if inbox else self.version.inbox or self.root
+
+    @classmethod
+    def trial(cls, spark: SparkSession, data_dir: str) -> Lake:
+        """A lake in the shared scratch folder that starts as ``data_dir`` is and leaves it untouched."""
+        origin = cls(spark, data_dir)
+        lake = cls(spark, scratch_folder(spark, "lake"), origin.inbox)
+        lake.version = origin.version
+        return lake
+
+    def folders(self, table: Table) -> list[str]:
+        """The paths that hold the table, upserts aside; none if it is absent."""
+        if table.name in self.version.folders:
+            return list(self.version.folders[table.name])
+        landed = self.landing(table)
+        return [landed] if self.storage.exists(landed) else []
+
+    def landing(self, table: Table) -> str:
+        """Where the table lies in the inbox, if it does."""
+        return f"{self.inbox}/{table.name}.parquet"
+
+    def upserts(self, table: Table) -> list[str]:
+        return list(self.version.upserts.get(table.name, []))
+
+    def has(self, table: Table) -> bool:
+        return table.name in self.version.folders or bool(self.folders(table))
+
+    def require(self, *tables: Table) -> None:
+        for table in tables:
+            if not self.has(table):
+                raise MissingTableError(f"no table '{table.name}' in {self.root} or at {self.landing(table)}")
+
+    def read(self, table: Table, *, optional: bool = False) -> DataFrame:
+        """The table's rows. An absent table is an error, or empty if ``optional``."""
+        folders = self.folders(table)
+        if not folders and not optional:
+            self.require(table)
+        rows = read_folders(self.spark, table, folders)
+        if not self.upserts(table):
+            return rows
+        changes = self.latest_upserts(table)
+        untouched = rows.join(changes, list(table.key), "left_anti")
+        return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED).unionByName(untouched)
+
+    def latest_upserts(self, table: Table) -> DataFrame:
+        """The last upsert of each key, deletions included, of a table that has some."""
+        flagged = table.plus(f"{DELETED} boolean")
+        batches = [
+            read_folders(self.spark, flagged, [path]).withColumn("_batch", F.lit(number))
+            for number, path in enumerate(self.upserts(table))
+        ]
+        return keep_last(reduce(DataFrame.union, batches), table.key, ["_batch"]).drop("_batch")
+
+    def progress(self, key: str, default: Any = None) -> Any:
+        return self.version.progress.get(key, default)
+
+    def identify(self, table: Table) -> dict[str, str]:
+        """The table's folders by an identity that changes with their content. The lake's own never change."""
+        landed = self.landing(table)
+        return {
+            f"{path} {self.storage.signature(path)}" if path == landed else path: path for path in self.folders(table)
+        }
+
+    def fingerprint(self, *tables: Table) -> str:
+        """A digest that changes with the content of any of the tables, taken from file listings alone."""
+        names = [name for table in tables for name in (*self.identify(table), *self.upserts(table))]
+        return hashlib.sha256("\n".join(names).encode()).hexdigest()
+
+    def stage(
+        self, table: Table, rows: DataFrame, mode: Mode = Mode.REPLACE, compression: str = "snappy", **aggregates: str
+    ) -> Part:
+        """Write rows for ``table``, unseen until they are published, and measure the SQL ``aggregates``."""
+        path = f"{self.root}/{table.name}/{run_stamp()}"
+        return Part(self.spark, table, mode, path, write_parquet(rows, path, compression, **aggregates))
+
+    def publish(
+        self,
+        job: str,
+        parts: Iterable[Part] = (),
+        *,
+        progress: Mapping[str, Any] | None = None,
+        repoint: Mapping[str, Sequence[str] | None] | None = None,
+    ) -> None:
+        """Make ``parts`` and ``progress`` visible in one step.
+
+        ``repoint`` gives tables, by name, folders that are already written. None drops a table from the
+        listing, or a key from the progress. Jobs that touch different tables may publish concurrently.
+        """
+        parts, progress, repoint = list(parts), progress or {}, repoint or {}
+        touched = [*repoint, *(part.table.name for part in parts)]
+        while True:
+            following = self._following_version(job, parts, progress, repoint)
+            content = json.dumps(asdict(following), indent=1).encode()
+            if self.storage.create_whole(f"{self.root}/_versions/{following.number:010d}.json", content):
+                self.version = following
+                return
+            assumed, self.version = self.version, self._newest_version()
+            if self.version.number <= assumed.number:
+                raise OSError(f"could not write version {following.number} of {self.root}")
+            if assumed.state_of(touched, progress) != self.version.state_of(touched, progress):
+                raise ConcurrentChangeError(f"{self.root} changed under '{job}', last by '{self.version.job}'")
+
+    def refresh(self) -> None:
+        """Move on to whatever other jobs have published meanwhile."""
+        if self.storage.exists(f"{self.root}/_versions/{self.version.number + 1:010d}.json"):
+            self.version = self._newest_version()
+
+    def _newest_version(self) -> Version:
+        newest = self.storage.last_match(f"{literal(self.root)}/_versions/[0-9]*.json")
+        return Version(**json.loads(self.storage.read_bytes(newest.path))) if newest else Version()
+
+    def _following_version(
+        self, job: str, parts: list[Part], progress: Mapping[str, Any], repoint: Mapping[str, Sequence[str] | None]
+    ) -> Version:
+        folders, upserts = copy.deepcopy(self.version.folders), copy.deepcopy(self.version.upserts)
+        folders = {name: list(paths) for name, paths in {**folders, **repoint}.items() if paths is not None}
+        for part in parts:
+            name = part.table.name
+            if part.mode is Mode.REPLACE:
+                folders[name] = [part.path]
+                upserts.pop(name, None)
+                continue
+            if name not in folders:
+                folders[name] = self.folders(part.table)
+            if part.mode is Mode.REPLACE_UPSERTS:
+                upserts[name] = [part.path]
+            elif part.n_rows:
+                (folders[name] if part.mode is Mode.APPEND else upserts.setdefault(name, [])).append(part.path)
+        saved = {key: value for key, value in {**self.version.progress, **progress}.items() if value is not None}
+        return Version(self.version.number + 1, job, self.inbox, folders, upserts, saved)

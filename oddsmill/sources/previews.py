@@ -1,0 +1,56 @@
+"""CSV previews: the newest rows of a table in one file that a spreadsheet opens."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from oddsmill.scaling.ordering import newest
+from oddsmill.schemas import Table
+from oddsmill.session import side_by_side
+from oddsmill.sources.lake import Lake
+
+PREVIEW_ROWS = 1000
+
+# RFC 4180 quoting and no trimming, so that commas, quotes, line breaks and spaces survive.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def preview_path(lake: Lake, table: Table) -> str:
+    return f"{lake.root}/previews/{table.name}.csv"
+
+
+def write_preview(lake: Lake, table: Table, rows: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
+    """Replace the table's preview with the newest of ``rows``, oldest first, and return those rows."""
+    shown = newest(rows.selectExpr(*table.columns), table.chronology, n_rows)
+    with lake.storage.draft(f"{lake.root}/previews") as draft:
+        shown.write.csv(draft, **CSV_OPTIONS)
+        (written,) = lake.storage.data_files(draft)
+        lake.storage.write_bytes(preview_path(lake, table), lake.storage.read_bytes(written.path))
+    return shown
+
+
+def refresh_previews(lake: Lake, *tables: Table) -> None:
+    """Replace the previews of whole stored tables."""
+    side_by_side(lake.spark, *(partial(write_preview, lake, table, lake.read(table)) for table in tables))
+
+
+class RollingPreview:
+    """The preview of a table that a stream appends to. Only the first update reads the whole table."""
+
+    def __init__(self, lake: Lake, table: Table):
+        self._lake, self._table = lake, table
+        self._shown: DataFrame | None = None
+
+    def update(self, appended: DataFrame) -> None:
+        """Take in rows that have just been published."""
+        lake, table = self._lake, self._table
+        candidates = lake.read(table) if self._shown is None else self._shown.unionByName(appended)
+        self._shown = lake.spark.createDataFrame(newest(candidates, table.chronology, PREVIEW_ROWS).toArrow())
+        write_preview(lake, table, self._shown)

@@ -1,0 +1,29 @@
+"""Text files that list block ranges, one 'start-end' to a line."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+_RANGE_LINE = r"^\s*([0-9]{1,18})\s*-\s*([0-9]{1,18})\s*\z"
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of text files, as ``line_text``."""
+    return spark.read.text(list(paths)).withColumnRenamed("value", "line_text")
+
+
+def parse_ranges(lines: DataFrame) -> DataFrame:
+    """The distinct ranges in ``line_text``. Remarks, blank lines and half or reversed ranges are skipped."""
+    return (
+        lines.selectExpr(
+            f"try_cast(regexp_extract(line_text, r'{_RANGE_LINE}', 1) AS BIGINT) AS start_block",
+            f"try_cast(regexp_extract(line_text, r'{_RANGE_LINE}', 2) AS BIGINT) AS end_block",
+        )
+        .where("start_block <= end_block")
+        .distinct()
+    )
+
+
+def write_ranges(ranges: DataFrame, path: str) -> None:
+    """Write ranges in ascending order to a new folder of text files that ``read_lines`` reads back."""
+    ranges.orderBy("start_block", "end_block").selectExpr("start_block || '-' || end_block").write.text(path)

@@ -1,0 +1,76 @@
+"""Session tables: the output of single runs, which waits beside a main table until it is merged into it.
+
+They are found by name in three places: among the lake's own tables, as loose files that other tools put
+into the inbox, and in the inbox's ``fill_sessions`` bundle. A merged file is *retired* in the same published
+version as the rows it brought, so it is never merged twice. The file itself is left for an operator to remove.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from typing import Any
+
+from oddsmill.schemas import FILL_SESSIONS, FILLS, Table
+from oddsmill.sources.inputs import InputFile, bundled_inputs, open_inputs
+from oddsmill.sources.lake import Lake
+from oddsmill.sources.storage import literal
+
+RETIRED = "retired_files"
+
+
+def session_name(table: Table, kind: str, stamp: str = "*") -> str:
+    """The name of a session table or, without a stamp, the pattern for all of its kind."""
+    family = "orderfilled" if table.name == FILLS.name else table.name
+    return f"{family}_append.parquet" if kind == "append" else f"{family}_{kind}_{stamp}.parquet"
+
+
+@dataclass(frozen=True)
+class Waiting:
+    """A table's unmerged files, by kind and then by name; the kind of each; and those that can't be read."""
+
+    files: list[InputFile]
+    kinds: list[str]
+    skipped: dict[str, str]
+
+
+def waiting_files(lake: Lake, table: Table, kinds: Sequence[str], *, include_retired: bool = False) -> Waiting:
+    """Find the session tables of the given kinds that belong to ``table``."""
+
+    def kind_of(name: str) -> str | None:
+        return next((kind for kind in kinds if fnmatchcase(name, session_name(table, kind))), None)
+
+    own = {paths[0]: name for name, paths in lake.version.folders.items() if kind_of(name)}
+    loose = {
+        entry.path: entry.name
+        for kind in kinds
+        for entry in lake.storage.matches(f"{literal(lake.inbox)}/{session_name(table, kind)}")
+    }
+    listing = open_inputs(lake.spark, own | loose)
+    bundles = lake.folders(FILL_SESSIONS) if table.name == FILLS.name else []
+    found = listing.inputs + [packed for bundle in bundles for packed in bundled_inputs(lake.spark, bundle)]
+    retired = set() if include_retired else set(lake.progress(RETIRED, []))
+    files = [file for file in found if kind_of(file.name) and _identity(file) not in retired]
+    files.sort(key=lambda file: (kinds.index(kind_of(file.name)), file.name))
+    return Waiting(files, [kind_of(file.name) for file in files], listing.skipped)
+
+
+def derived_files(lake: Lake, fills: Waiting, tables: Iterable[Table]) -> list[InputFile]:
+    """The waiting files of ``tables`` that were written in the same runs as the given fill files."""
+    runs = {file.name.partition("_")[2] for file in fills.files}
+    kinds = list(dict.fromkeys(fills.kinds))
+    found = (file for table in tables for file in waiting_files(lake, table, kinds).files)
+    return [file for file in found if file.name.partition("_")[2] in runs]
+
+
+def retirement(lake: Lake, files: Iterable[InputFile]) -> tuple[dict[str, None], dict[str, Any]]:
+    """The ``repoint`` and ``progress`` to publish with the rows of merged files."""
+    files = list(files)
+    own = {file.name: None for file in files if file.name in lake.version.folders}
+    outside = {_identity(file) for file in files if file.name not in own}
+    return own, {RETIRED: sorted(outside.union(lake.progress(RETIRED, [])))}
+
+
+def _identity(file: InputFile) -> str:
+    return f"{file.name} {file.version}"

@@ -1,0 +1,28 @@
+"""Tables whose order holds within and across their files."""
+
+from __future__ import annotations
+
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
+
+from oddsmill.scaling.joins import Lookup
+from oddsmill.schemas import Table
+from oddsmill.sources.lake import read_folders
+from oddsmill.sources.storage import Storage
+
+SORTED_COMPRESSION = "zstd"
+
+
+def read_in_stored_order(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """The rows of a folder with ``row_no``, their place in it from 1.
+
+    A place is the rows of all earlier files plus the row's index in its own, so nothing is sorted again.
+    """
+    rows = read_folders(spark, table, [path]).selectExpr("*", "_metadata.file_name", "_metadata.row_index")
+    counts = dict(rows.groupBy("file_name").count().collect())
+    names = [entry.name for entry in Storage(spark).data_files(path)]
+    starts = accumulate((counts.get(name, 0) for name in names), initial=1)
+    files = [{"file_name": name, "first_row": start} for name, start in zip(names, starts)]
+    placed = Lookup.of_records(spark, files, "file_name string, first_row bigint", "file_name").join(rows)
+    return placed.selectExpr("first_row + row_index AS row_no", *table.columns)

@@ -1,0 +1,125 @@
+"""File listings and small files, through the same Hadoop file systems that Spark reads tables with."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder; ``modified`` is in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
+def literal(path: str) -> str:
+    """Escape a path so that nothing in it is taken for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Storage:
+    """The few file operations that DataFrame readers and writers don't offer."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _open(self, path: str) -> tuple[JavaObject, JavaObject]:
+        location = self._path(path)
+        return location.getFileSystem(self._configuration), location
+
+    def absolute(self, path: str) -> str:
+        system, location = self._open(path)
+        return system.makeQualified(location).toString()
+
+    def exists(self, path: str) -> bool:
+        system, location = self._open(path)
+        return system.exists(location)
+
+    def make_folder(self, path: str) -> None:
+        system, location = self._open(path)
+        system.mkdirs(location)
+
+    def matches(self, pattern: str) -> list[Entry]:
+        """What fits a glob pattern, by path in code point order."""
+        system, location = self._open(pattern)
+        return sorted(map(_entry, system.globStatus(location) or []), key=lambda entry: entry.path)
+
+    def last_match(self, pattern: str) -> Entry | None:
+        """The last of ``matches``, without fetching the others from the JVM."""
+        system, location = self._open(pattern)
+        found = system.globStatus(location)
+        return _entry(found[len(found) - 1]) if found else None
+
+    def data_files(self, path: str) -> list[Entry]:
+        """The file at ``path``, or the files directly in that folder, without markers and checksums."""
+        system, location = self._open(path)
+        entries = (_entry(status) for status in system.listStatus(location))
+        return sorted((e for e in entries if not e.name.startswith(("_", "."))), key=_in_writing_order)
+
+    def size(self, path: str) -> int:
+        """The bytes in a file or under a folder."""
+        system, location = self._open(path)
+        return system.getContentSummary(location).getLength()
+
+    def signature(self, path: str) -> str:
+        """Text that changes when the file, or a file in the folder, is added or rewritten."""
+        system, location = self._open(path)
+        content, modified = system.getContentSummary(location), system.getFileStatus(location).getModificationTime()
+        return f"{content.getFileCount()}/{content.getLength()}/{modified}"
+
+    def read_bytes(self, path: str) -> bytes:
+        system, location = self._open(path)
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        system, location = self._open(path)
+        stream = system.create(location)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    @contextmanager
+    def draft(self, parent: str) -> Iterator[str]:
+        """A new, hidden path in ``parent``. Whatever the block leaves at that path is removed."""
+        path = f"{parent}/_draft-{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            system, location = self._open(path)
+            system.delete(location, True)
+
+    def create_whole(self, path: str, content: bytes) -> bool:
+        """Make a file appear complete or not at all. Returns false, and leaves it be, if it exists."""
+        system, location = self._open(path)
+        with self.draft(path.rpartition("/")[0]) as draft:
+            self.write_bytes(draft, content)
+            return not system.exists(location) and system.rename(self._path(draft), location)
+
+
+def _entry(status: JavaObject) -> Entry:
+    return Entry(status.getPath().toString(), status.getLen(), status.getModificationTime())
+
+
+def _in_writing_order(entry: Entry) -> tuple[int, int, str]:
+    """Spark's task and file counters outgrow their padding, so they are compared as numbers."""
+    counters = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", entry.name)
+    return (int(counters[1]), int(counters[2]), entry.name) if counters else (0, 0, entry.name)

@@ -1,0 +1,94 @@
+"""Streams of logs, fills and request outcomes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import lru_cache, partial
+
+from pyspark.sql import DataFrame
+
+from oddsmill.operators.block_times import with_block_times
+from oddsmill.operators.coverage import RANGE_KEY, range_ledger
+from oddsmill.operators.decoding import decode_fills
+from oddsmill.operators.trades import TokenMap, extract_trades
+from oddsmill.plans.derived import CHAIN_TABLES, TOKEN_SOURCES, stage_chain_tables, stored_token_map
+from oddsmill.reports import Report
+from oddsmill.scaling.joins import Lookup
+from oddsmill.schemas import (
+    BLOCK_HEADERS,
+    FETCH_ATTEMPTS,
+    FILL_KEY,
+    FILLS,
+    PENDING_RANGES,
+    RAW_LOGS,
+    STREAMED_ATTEMPTS,
+    STREAMED_FILLS,
+    STREAMED_TRADES,
+)
+from oddsmill.session import side_by_side
+from oddsmill.sources.lake import DELETED, Lake, Mode, Part
+from oddsmill.sources.previews import RollingPreview
+from oddsmill.streaming.runner import Source, run_stream
+
+
+def follow_chain(lake: Lake, source: Source = Source()) -> Report:
+    """Decode landed logs and append them to fills, trades, quant and users, keeping a preview of each.
+
+    The logs of one request must land in one file, or at least together, since block times are estimated
+    per request. The token map is built anew only after another job has changed the markets.
+    """
+    previews = {table.name: RollingPreview(lake, table) for table in CHAIN_TABLES}
+
+    @lru_cache(maxsize=1)
+    def token_map_as_of(_fingerprint: str) -> TokenMap:
+        return stored_token_map(lake)
+
+    def stage(logs: DataFrame) -> list[Part]:
+        timed, tokens = side_by_side(
+            lake.spark,
+            partial(with_block_times, logs, lake.read(BLOCK_HEADERS, optional=True)),
+            partial(token_map_as_of, lake.fingerprint(*TOKEN_SOURCES)),
+        )
+        return list(stage_chain_tables(lake, decode_fills(timed), tokens, Mode.APPEND).values())
+
+    def show(parts: Sequence[Part]) -> None:
+        side_by_side(lake.spark, *(partial(previews[part.table.name].update, part.rows) for part in parts))
+
+    return run_stream(lake, "follow-chain", source, source.read(lake, RAW_LOGS), stage, show)
+
+
+def follow_fills(lake: Lake, source: Source = Source()) -> Report:
+    """Append the first copy of each landed fill to ``streamed_fills``, however late the others come."""
+    first_copies = source.read(lake, FILLS).dropDuplicates(list(FILL_KEY))
+    return run_stream(
+        lake, "follow-fills", source, first_copies, lambda fills: [lake.stage(STREAMED_FILLS, fills, Mode.APPEND)]
+    )
+
+
+def follow_trades(lake: Lake, source: Source = Source()) -> Report:
+    """Append the trades of landed fills to ``streamed_trades``, against a token map that is loaded once."""
+    tokens = stored_token_map(lake)
+
+    def stage(fills: DataFrame) -> list[Part]:
+        return [lake.stage(STREAMED_TRADES, extract_trades(fills, tokens), Mode.APPEND)]
+
+    return run_stream(lake, "follow-trades", source, source.read(lake, FILLS), stage)
+
+
+def follow_ledger(lake: Lake, source: Source = Source()) -> Report:
+    """Keep ``pending_ranges`` current from landed request outcomes.
+
+    A late success clears only the failures before it, so counters would not do. The attempts are kept, and
+    the ledger rows of the ranges that a batch mentions are worked out again.
+    """
+
+    def stage(attempts: DataFrame) -> list[Part]:
+        def stage_ledger() -> Part:
+            touched = Lookup.of(attempts.select(*RANGE_KEY).distinct(), *RANGE_KEY)
+            earlier = touched.join(lake.read(STREAMED_ATTEMPTS, optional=True), "left_semi")
+            ledger = range_ledger(attempts.unionByName(earlier))
+            return lake.stage(PENDING_RANGES, ledger.selectExpr("*", f"attempts = 0 AS {DELETED}"), Mode.UPSERT)
+
+        return side_by_side(lake.spark, stage_ledger, partial(lake.stage, STREAMED_ATTEMPTS, attempts, Mode.APPEND))
+
+    return run_stream(lake, "follow-ledger", source, source.read(lake, FETCH_ATTEMPTS), stage)

@@ -1,0 +1,72 @@
+"""Streams that keep market rows, bars, tickers and positions current. A batch writes only the rows it changes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.analytics.basis import PRICED_MOMENT, sound_trades
+from oddsmill.analytics.positions import POSITION_INPUTS, position_totals
+from oddsmill.analytics.prices import BAR_INPUTS, bar_totals, finish_bars, ticker_rows
+from oddsmill.functions.times import MINUTE
+from oddsmill.operators.market_feed import FEED_ORDER, identified_markets
+from oddsmill.reports import Report
+from oddsmill.scaling.winners import keep_last
+from oddsmill.schemas import FILL_KEY, MARKET_BARS, MARKET_FEED, MARKETS, TICKER, TRADES, WALLET_POSITIONS, Table
+from oddsmill.sources.lake import Lake, Mode, Part, read_folders
+from oddsmill.streaming.runner import Source, run_stream
+
+# The market table with the response that a row came from; null for rows that no stream has written.
+MARKETS_BY_RESPONSE = MARKETS.plus("feed_id bigint")
+
+
+def follow_markets(lake: Lake, source: Source = Source()) -> Report:
+    """Upsert each market's latest response into ``markets``. Those that were stored as closed never change."""
+    responses = identified_markets(source.read(lake, MARKET_FEED)).drop("asked_token")
+
+    def stage(latest: DataFrame) -> list[Part]:
+        stored = read_folders(lake.spark, MARKETS_BY_RESPONSE, lake.folders(MARKETS))
+        changed = latest.join(stored.where("closed AND feed_id IS NULL"), "id", "left_anti")
+        return _upsert(lake, MARKETS_BY_RESPONSE, changed)
+
+    return run_stream(lake, "follow-markets", source, keep_last(responses, ["id"], FEED_ORDER), stage)
+
+
+def follow_bars(lake: Lake, source: Source = Source(), bar_seconds: int = 5 * MINUTE) -> Report:
+    """Keep ``market_bars`` current from landed trades; a late trade corrects the bar that it belongs to."""
+    bars = finish_bars(bar_totals(_first_copies(lake, source, BAR_INPUTS), bar_seconds))
+    return run_stream(lake, "follow-bars", source, bars, lambda changed: _upsert(lake, MARKET_BARS, changed))
+
+
+def follow_positions(lake: Lake, source: Source = Source()) -> Report:
+    """Keep ``wallet_positions`` current from landed trades."""
+    positions = position_totals(_first_copies(lake, source, POSITION_INPUTS))
+    return run_stream(
+        lake, "follow-positions", source, positions, lambda changed: _upsert(lake, WALLET_POSITIONS, changed)
+    )
+
+
+def follow_ticker(lake: Lake, source: Source = Source()) -> Report:
+    """Keep each market's latest price and the one before it in ``ticker``.
+
+    The last two trades of a batch and the stored two decide the next two, so repeats need no state to be told.
+    """
+
+    def stage(moments: DataFrame) -> list[Part]:
+        stored = lake.read(TICKER, optional=True).join(moments.select("market_id").distinct(), "market_id", "left_semi")
+        known = stored.selectExpr("market_id", "explode(array_compact(array(latest, previous)))")
+        return _upsert(lake, TICKER, ticker_rows(moments.union(known)))
+
+    moments = sound_trades(source.read(lake, TRADES)).selectExpr("market_id", f"{PRICED_MOMENT} AS moment")
+    return run_stream(lake, "follow-ticker", source, moments, stage)
+
+
+def _first_copies(lake: Lake, source: Source, columns: Sequence[str]) -> DataFrame:
+    """Each sound trade of the stream once. Only its key is kept as state."""
+    return sound_trades(source.read(lake, TRADES)).selectExpr(*columns).dropDuplicates(list(FILL_KEY))
+
+
+def _upsert(lake: Lake, table: Table, rows: DataFrame) -> list[Part]:
+    return [lake.stage(table, rows.selectExpr(*table.columns), Mode.UPSERT)]

@@ -1,0 +1,35 @@
+"""Feeding a stored table to a stream, to build the stream's state from history or to rehearse a deployment."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.reports import Report
+from oddsmill.session import scratch_folder
+from oddsmill.sources.lake import Lake
+from oddsmill.streaming.runner import Source
+
+_ALL_FILES = 2**31 - 1
+
+
+def replay(
+    lake: Lake,
+    stream: Callable[[Lake, Source], Report],
+    rows: DataFrame,
+    together: Sequence[str] = (),
+    n_arrivals: int = 3,
+) -> list[Report]:
+    """Land all of ``rows``, unchanged, in several arrivals, and restart the stream from its checkpoint for each.
+
+    Rows are dealt by hash, so arrivals are in no order of time. Rows that agree in ``together`` arrive together.
+    """
+    source = Source(scratch_folder(lake.spark, "landing"), max_files=_ALL_FILES)
+    arrival = F.expr(f"pmod(xxhash64({', '.join(together or rows.columns)}), {n_arrivals})")
+    reports = []
+    for number in range(n_arrivals):
+        rows.where(arrival == number).write.parquet(source.path, mode="append")
+        reports.append(stream(lake, source))
+    return reports

@@ -1,0 +1,127 @@
+"""Running a stream into a lake.
+
+Spark may hand a batch over twice, when it was stopped between the write and its own commit. The batch number
+is therefore published together with the batch's rows, and a number that is already there is skipped.
+
+No stream uses a watermark: retried block ranges arrive days late, and their rows must not be dropped. State
+is kept in RocksDB, on the executors' disks, with its checkpoint in the lake.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from oddsmill.plans.upkeep import compact
+from oddsmill.reports import Report, report
+from oddsmill.schemas import Table
+from oddsmill.sources.lake import Lake, Part
+
+COMPACT_EVERY_BATCHES = 20
+POLL_SECONDS = 10
+
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Source:
+    """Where a stream's Parquet files land, and how they are taken.
+
+    ``path`` defaults to the table's place in the inbox. A backlog is worked off in batches of ``max_files``.
+    After that the stream ends, or with ``follow_seconds`` keeps looking for new files at that interval.
+    """
+
+    path: str | None = None
+    max_files: int = 1000
+    follow_seconds: int | None = None
+
+    def read(self, lake: Lake, table: Table) -> DataFrame:
+        # By default Spark ignores files a week older than the newest it has seen, as a copied backfill can be.
+        options = {"maxFilesPerTrigger": self.max_files, "maxFileAge": "36500d"}
+        return lake.spark.readStream.schema(table.ddl).options(**options).parquet(self.path or lake.landing(table))
+
+    @property
+    def trigger(self) -> dict:
+        return {"processingTime": f"{self.follow_seconds} seconds"} if self.follow_seconds else {"availableNow": True}
+
+
+def run_stream(
+    lake: Lake,
+    name: str,
+    source: Source,
+    changes: DataFrame,
+    stage: Callable[[DataFrame], Sequence[Part]],
+    after_publish: Callable[[Sequence[Part]], None] | None = None,
+) -> Report:
+    """Stage and publish each batch of ``changes`` until the source ends or the query is stopped.
+
+    The report has the rows written to each table by all runs so far, and the copies this run dropped.
+    """
+    key = f"stream {name}"
+
+    def saved() -> dict:
+        return lake.progress(key, {"batch": -1, "rows": {}})
+
+    def take(batch: DataFrame, number: int) -> None:
+        lake.refresh()
+        if number <= saved()["batch"]:
+            # The rows are stored already, but Spark's state only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        parts = stage(batch)
+        rows = Counter(saved()["rows"])
+        rows.update({part.table.name: part.n_rows for part in parts})
+        lake.publish(name, parts, progress={key: {"batch": number, "rows": dict(rows)}})
+        report(name, **saved())
+        if after_publish:
+            after_publish(parts)
+        if (number + 1) % COMPACT_EVERY_BATCHES == 0:
+            for part in parts:
+                compact(lake, part.table)
+
+    state_folder = f"{lake.root}/_streams/{name}"
+    if saved()["batch"] >= 0 and not lake.storage.exists(state_folder):
+        raise RuntimeError(f"{state_folder} is gone, so '{name}' can't tell which files it has already taken")
+    writer = changes.writeStream.outputMode("update").foreachBatch(take).trigger(**source.trigger)
+    with _disk_backed_state(lake.spark):
+        query = writer.start(checkpointLocation=state_folder)
+    n_copies = _wait_for(query)
+    return report(name, batches=saved()["batch"] + 1, rows=saved()["rows"], copies_removed=n_copies)
+
+
+@contextmanager
+def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts. Those that the user has chosen stay."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def _wait_for(query: StreamingQuery) -> int:
+    """Wait for the query's end, and count the copies it dropped. Spark remembers only the last few batches."""
+    copies_by_batch = {}
+    try:
+        has_ended = False
+        while not has_ended:
+            has_ended = query.awaitTermination(POLL_SECONDS)
+            for progress in query.recentProgress:
+                dropped = (state.customMetrics.get("numDroppedDuplicateRows", 0) for state in progress.stateOperators)
+                copies_by_batch[progress.batchId] = max(sum(dropped), copies_by_batch.get(progress.batchId, 0))
+    finally:
+        query.stop()
+    return sum(copies_by_batch.values())
