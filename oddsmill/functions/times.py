@@ -10,6 +10,8 @@ DAY = 86400
 # 2100-01-01. A block time that is not between zero and this is a placeholder or damaged.
 END_OF_TIME = 4102444800
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def is_plausible_time(seconds: str) -> Column:
     return F.expr(f"{seconds} > 0 AND {seconds} < {END_OF_TIME}")
@@ -17,7 +19,7 @@ def is_plausible_time(seconds: str) -> Column:
 
 def utc_text(seconds: str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' for a plausible time, else null."""
-    text = F.expr(f"CAST(timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS STRING)")
+    text = F.expr(f"CAST(timestampadd(SECOND, {seconds}, {_EPOCH}) AS STRING)")
     return F.when(is_plausible_time(seconds), text)
 
 
@@ -40,3 +42,9 @@ def iso_seconds(column: str) -> Column:
     return F.expr(rf"""
         IF({column} RLIKE r'^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z',
            unix_seconds(try_cast({column} AS TIMESTAMP)), NULL)""")
+
+
+def iso_text(column: str, *, has_zone: bool = True) -> Column:
+    """A timestamp as text like 2025-06-02T19:00:00Z. One without a zone is taken to be in UTC."""
+    in_utc = f"timestampadd(MICROSECOND, unix_micros(`{column}`), {_EPOCH})" if has_zone else f"`{column}`"
+    return F.expr(f"replace(CAST({in_utc} AS STRING), ' ', 'T') || 'Z'")

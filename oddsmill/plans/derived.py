@@ -24,12 +24,12 @@ def as_named(table: Table) -> Table:
     return table
 
 
-def stored_token_map(lake: Lake) -> TokenMap:
-    """The lake's token map. If it has an up/down filter, only those markets are in it."""
+def stored_token_map(lake: Lake, *, all_markets: bool = False) -> TokenMap:
+    """The lake's token map: that of the markets in its up/down filter, if it has one, unless ``all_markets``."""
     return TokenMap.of(
         lake.read(MARKETS),
         lake.read(MISSING_MARKETS, optional=True),
-        lake.read(UPDOWN_MARKETS) if lake.has(UPDOWN_MARKETS) else None,
+        lake.read(UPDOWN_MARKETS) if not all_markets and lake.has(UPDOWN_MARKETS) else None,
     )
 
 

@@ -1,0 +1,32 @@
+"""Jobs that take downloads and JSON responses into a lake. Parquet that already has our schemas needs none."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from oddsmill.reports import Report, report
+from oddsmill.schemas import MARKET_FEED, RAW_LOGS, Table
+from oddsmill.sources.downloads import conform, read_market_responses, read_node_logs
+from oddsmill.sources.lake import Lake, Mode
+
+
+def import_table(lake: Lake, table: Table, paths: Sequence[str]) -> Report:
+    """Replace a table by published Parquet files of one schema, brought into the table's own."""
+    return _store(lake, "import", table, conform(lake.spark.read.parquet(*paths), table), Mode.REPLACE)
+
+
+def import_logs(lake: Lake, paths: Sequence[str]) -> Report:
+    """Append a node's JSON answers to ``raw_logs``."""
+    return _store(lake, "import-logs", RAW_LOGS, read_node_logs(lake.spark, paths), Mode.APPEND)
+
+
+def import_responses(lake: Lake, paths: Sequence[str]) -> Report:
+    """Append the market service's JSON responses to ``market_feed``, numbered on from its last."""
+    last_id = lake.read(MARKET_FEED, optional=True).selectExpr("coalesce(max(feed_id), 0)").first()[0]
+    return _store(lake, "import-responses", MARKET_FEED, read_market_responses(lake.spark, paths, last_id), Mode.APPEND)
+
+
+def _store(lake: Lake, job: str, table: Table, rows: DataFrame, mode: Mode) -> Report:
+    part = lake.stage(table, rows, mode)
+    lake.publish(job, [part])
+    return report(job, {table.name: part}, table=table.name, rows=part.n_rows)

@@ -105,6 +105,12 @@ def build_filter(lake: Lake, *, preview: bool = False) -> Report:
     return report("build-filter", {UPDOWN_MARKETS.name: part}, kept=part.n_rows, share=share(part.n_rows, n_markets))
 
 
+def lift_filter(lake: Lake) -> Report:
+    """Empty the filter, so that ingestion and processing take all markets again."""
+    lake.publish("lift-filter", repoint={UPDOWN_MARKETS.name: []})
+    return report("lift-filter")
+
+
 def shrink_fills(lake: Lake, *, dry_run: bool = False) -> Report:
     """Keep only the fills of the filter's markets. The full table becomes ``order_fills_backup``, uncopied."""
     lake.require(UPDOWN_MARKETS, MARKETS, FILLS)

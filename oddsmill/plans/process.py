@@ -31,17 +31,19 @@ CHUNK_BYTES = 1 << 40
 TRADES_BY_RUN = TRADES.plus("run_no int")
 
 
-def process_history(lake: Lake, chunk_bytes: int = CHUNK_BYTES, max_chunks: int | None = None) -> Report:
-    """Rebuild trades, quant and users from all stored fills.
+def process_history(
+    lake: Lake, chunk_bytes: int = CHUNK_BYTES, max_chunks: int | None = None, *, all_markets: bool = False
+) -> Report:
+    """Rebuild trades, quant and users from all stored fills; with ``all_markets`` even if there is a filter.
 
     The fills are worked through in chunks of files, into draft tables that replace the real ones at the end.
     A run that was stopped, or that ends after ``max_chunks``, is resumed by the next one unless the fills or
     the markets have changed in between.
     """
     lake.require(FILLS)
-    tokens = stored_token_map(lake)
+    tokens = stored_token_map(lake, all_markets=all_markets)
     chunks = _chunks(lake, chunk_bytes)
-    inputs = f"{lake.fingerprint(FILLS, *TOKEN_SOURCES)} {chunk_bytes}"
+    inputs = f"{lake.fingerprint(FILLS, *TOKEN_SOURCES)} {chunk_bytes} {tokens.restricted}"
     state = lake.progress(REBUILDING, {})
     if state.get("inputs") != inputs:
         state = {"inputs": inputs, "chunks_done": 0, "rows": {}}

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from oddsmill.reports import Report, report
 from oddsmill.schemas import Table
-from oddsmill.sources.lake import Lake, Mode, read_folders
+from oddsmill.sources.lake import Lake, Mode, read_folders, write_parquet
+from oddsmill.sources.previews import preview_path, refresh_previews
 from oddsmill.sources.storage import literal
 
 SMALL_FOLDER_BYTES = 1 << 30
@@ -45,3 +46,14 @@ def status(lake: Lake) -> Report:
         progress=version.progress,
         unused_folders=sorted(written - in_use),
     )
+
+
+def preview(lake: Lake, table: Table) -> Report:
+    """Replace a table's CSV preview of its newest rows."""
+    refresh_previews(lake, table)
+    return report("preview", file=preview_path(lake, table))
+
+
+def export(lake: Lake, table: Table, output: str) -> Report:
+    """Write a table's current rows to one new folder of plain Parquet, for tools that know nothing of lakes."""
+    return report("export", table=table.name, rows=write_parquet(lake.read(table), output)["n_rows"])

@@ -1,0 +1,20 @@
+"""The queries by name, for the command line."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from oddsmill.queries import auditing, cleaning, ingestion, markets, merging, prices, processing, streams, wallets
+
+MODULES = (ingestion, processing, markets, cleaning, merging, auditing, prices, wallets, streams)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that the query modules define."""
+    return {
+        name: function
+        for module in MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

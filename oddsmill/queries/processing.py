@@ -29,7 +29,7 @@ def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_historical_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades table as rebuilt from the whole fill history."""
     lake = Lake.trial(spark, data_dir)
-    process.process_history(lake)
+    process.process_history(lake, all_markets=True)
     return lake.read(TRADES)
 
 

@@ -1,0 +1,82 @@
+"""Data in the forms that others publish it: Parquet downloads, a node's JSON logs, a service's JSON markets."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oddsmill.functions.hexadecimal import little_endian_to_decimal, node_number
+from oddsmill.functions.json_text import json_values
+from oddsmill.functions.times import iso_text, utc_text
+from oddsmill.operators.merging import align
+from oddsmill.scaling.running import OrderedGroups, Running
+from oddsmill.schemas import AMOUNT_COLUMNS, FILL_KEY, MARKET_FEED, RAW_LOGS, Table
+from oddsmill.settings import FILL_EVENT
+
+# What published files call some of the columns.
+PUBLISHED_NAMES = {"timestamp": "ts", "user": "wallet", "side": "nonusdc_side", "resolved": "closed"}
+
+# The fields of a log in a node's answer to eth_getLogs.
+NODE_LOG = """address string, topics array<string>, data string, blockNumber string, blockTimestamp string,
+    transactionHash string, logIndex string"""
+
+
+def conform(published: DataFrame, table: Table) -> DataFrame:
+    """A published table under the fixed schema.
+
+    Columns are renamed, byte amounts decoded, timestamps written as ISO text, and unsigned integers and 0/1
+    flags cast. ``datetime`` and ``event_name`` are derived if absent. Rows that can't be told apart, because
+    a key column is missing, are refused.
+    """
+    names = {old: new for old, new in PUBLISHED_NAMES.items() if new in table.types and new not in published.columns}
+    rows = published.withColumnsRenamed(names)
+    present = dict(rows.dtypes)
+    missing_key = [name for name in (*FILL_KEY, *table.key) if name in table.types and name not in present]
+    if missing_key:
+        raise ValueError(f"the file has no {' or '.join(missing_key)}, which '{table.name}' needs")
+    derived = {name: little_endian_to_decimal(name) for name in AMOUNT_COLUMNS if present.get(name) == "binary"}
+    for name, kind in present.items():
+        if kind.startswith("timestamp") and table.types.get(name) == "string":
+            derived[name] = iso_text(name, has_zone=kind == "timestamp")
+    if "ts" in present and "datetime" not in present:
+        derived["datetime"] = utc_text("try_cast(ts AS BIGINT)")
+    if "event_name" not in present:
+        derived["event_name"] = F.lit(FILL_EVENT)
+    return align(rows.withColumns(derived), table.types)
+
+
+def read_node_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``raw_logs`` rows from JSON files that each hold one request's answer: a log, or a list of logs, per line.
+
+    The request's range is the 'first-last' in the file's name; failing that, the name stands for it. A line
+    that is no log fails the read, since skipping it would leave a hole that nothing records.
+    """
+    logs = spark.read.schema(NODE_LOG).json(list(paths), mode="FAILFAST")
+    fields = {
+        "transaction_hash": F.expr("coalesce(transactionHash, raise_error('no log: a line of ' || _metadata.file_path))"),
+        "log_index": node_number("logIndex"),
+        "block_number": F.col("blockNumber"),
+        "block_timestamp": F.col("blockTimestamp"),
+        "block_range": F.expr("coalesce(regexp_substr(_metadata.file_name, '[0-9]+-[0-9]+'), _metadata.file_name)"),
+        "data_hex": F.col("data"),
+    }
+    return logs.withColumns(fields).selectExpr(*RAW_LOGS.columns)
+
+
+def read_market_responses(spark: SparkSession, paths: Sequence[str], after_feed_id: int = 0) -> DataFrame:
+    """``market_feed`` rows from JSON files that each hold one response: a market, or a page that lists some.
+
+    A file named ``token_<id>...`` answers a lookup of that token. A file's time of modification is the time
+    it was fetched, and responses are numbered in that order from ``after_feed_id + 1``.
+    """
+    pages = spark.read.text(list(paths), wholetext=True).select(
+        F.expr("_metadata.file_modification_time AS fetched_at"),
+        F.expr("_metadata.file_path AS path"),
+        F.expr("nullif(regexp_extract(_metadata.file_name, '^token_([0-9]+)', 1), '') AS asked_token"),
+        F.coalesce(F.get(json_values("value", "array<string>"), 0), F.array("value")).alias("markets"),
+    )
+    responses = pages.selectExpr("fetched_at", "path", "asked_token", "posexplode_outer(markets) AS (place, payload)")
+    numbered = OrderedGroups(responses, [], ["fetched_at", "path", "place"]).with_figures(number=Running("sum", "1"))
+    return numbered.withColumn("feed_id", F.col("number") + after_feed_id).selectExpr(*MARKET_FEED.columns)
