@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.functions.amounts import in_minor_units
+from oddsmill.functions.amounts import in_minor_units, rounded
 from oddsmill.functions.fills import is_summary
 from oddsmill.schemas import CHAIN_ORDER, FILL_KEY
 from oddsmill.settings import Exchange
@@ -35,7 +35,7 @@ def sound_trades(trades: DataFrame) -> DataFrame:
             "nonusdc_side = 'token2' AS is_no",
             "maker_direction = 'SELL' AS maker_sells",
             "taker_direction = 'SELL' AS taker_sells",
-            "round(IF(nonusdc_side = 'token2', 1 - price, price), 6) AS yes_price",
+            rounded("IF(nonusdc_side = 'token2', 1 - price, price)", 6) + " AS yes_price",
         )
         .withColumns(
             {

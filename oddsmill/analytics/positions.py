@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.analytics.basis import TRADE_ORDER, distinct_trades, legs
 from oddsmill.analytics.prices import decided_markets, last_prices
-from oddsmill.functions.amounts import in_minor_units
+from oddsmill.functions.amounts import in_minor_units, rounded
 from oddsmill.scaling.joins import Lookup
 from oddsmill.scaling.ordering import numbered
 from oddsmill.scaling.running import Frame, OrderedGroups, Running
@@ -32,10 +32,10 @@ def position_totals(distinct: DataFrame) -> DataFrame:
         )
         .selectExpr(
             *("wallet", "market_id", "n_legs"),
-            "round(yes_cents / 100, 2) AS net_token1",
-            "round(no_cents / 100, 2) AS net_token2",
-            "round((yes_cents - no_cents) / 100, 2) AS yes_exposure",
-            "round(cash_cents / 100, 2) AS cash",
+            f"{rounded('yes_cents')} / 100 AS net_token1",
+            f"{rounded('no_cents')} / 100 AS net_token2",
+            f"{rounded('yes_cents - no_cents')} / 100 AS yes_exposure",
+            f"{rounded('cash_cents')} / 100 AS cash",
         )
     )
 
@@ -58,8 +58,8 @@ def running_positions(trades: DataFrame) -> DataFrame:
         .selectExpr(
             *(*FILL_KEY, "role", "wallet", "market_id", "ts"),
             "yes_cents / 100 AS yes_change",
-            "round(yes_so_far / 100, 2) AS yes_exposure",
-            "round(cash_so_far / 100, 2) AS cash",
+            f"{rounded('yes_so_far')} / 100 AS yes_exposure",
+            f"{rounded('cash_so_far')} / 100 AS cash",
         )
     )
 
@@ -95,7 +95,7 @@ def top_earners(trades: DataFrame, markets: DataFrame, n_places: int = 100) -> D
 
 def _valued(positions: DataFrame, marks: DataFrame) -> DataFrame:
     marked = Lookup.of(marks, "market_id").join(positions, "inner")
-    return marked.withColumn("pnl", F.expr("round(cash + net_token1 * mark + net_token2 * (1 - mark), 8)"))
+    return marked.withColumn("pnl", F.expr(rounded("cash + net_token1 * mark + net_token2 * (1 - mark)", 8)))
 
 
 def fifo_profits(trades: DataFrame) -> DataFrame:
@@ -120,10 +120,17 @@ def fifo_profits(trades: DataFrame) -> DataFrame:
         lined_up.withColumn("matched", F.expr(f"least(token_cents, greatest(0, {still_to_match}))"))
         .groupBy("wallet", "asset_id")
         .agg(
-            F.expr("round(max(least(all_bought, all_sold)) / 100, 2) AS matched_tokens"),
-            F.expr("round(sum(IF(sells, matched, -matched) * micros) / 1e8, 8) AS realized_pnl"),
-            F.expr("round(max(all_bought - all_sold) / 100, 2) AS open_tokens"),
-            F.expr("round(sum((token_cents - matched) * micros) / 1e8, 8) AS open_value"),
+            F.expr("max(least(all_bought, all_sold)) AS matched_cents"),
+            F.expr("sum(IF(sells, matched, -matched) * micros) AS gain"),
+            F.expr("max(all_bought - all_sold) AS open_cents"),
+            F.expr("sum((token_cents - matched) * micros) AS open_worth"),
+        )
+        .selectExpr(
+            *("wallet", "asset_id"),
+            f"{rounded('matched_cents')} / 100 AS matched_tokens",
+            f"{rounded('gain')} / 1e8 AS realized_pnl",
+            f"{rounded('open_cents')} / 100 AS open_tokens",
+            f"{rounded('open_worth')} / 1e8 AS open_value",
         )
     )
 
@@ -133,7 +140,7 @@ def largest_holders(trades: DataFrame, n_places: int = 10) -> DataFrame:
     holders = (
         legs(distinct_trades(trades, *_PARTIES, "asset_id", "token_cents"))
         .groupBy("asset_id", "wallet")
-        .agg(F.expr(f"round(sum({_NET_TOKENS})) AS cents"))
+        .agg(F.expr(rounded(f"sum({_NET_TOKENS})")).alias("cents"))
         .where("cents > 0")
     )
     totals = holders.groupBy("asset_id").agg(F.expr("sum(cents) AS all_cents"), F.expr("count(1) AS n_holders"))

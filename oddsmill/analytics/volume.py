@@ -93,19 +93,36 @@ def updown_activity(trades: DataFrame, markets: DataFrame) -> DataFrame:
 
 def order_totals(fills: DataFrame) -> DataFrame:
     """Partial fills put back together into orders, with exact totals in millionths."""
+    distinct = drop_copies(fills.drop(*FEE_COLUMNS)).where("order_hash <> ''")
+    # Each fill is listed under its transaction, which carries its figures, and under its taker. That counts
+    # both kinds of distinct value with two rows to a fill, where Spark's own expansion would take three.
+    listed = distinct.withColumns(
+        {"maker_amount": exact_amount("maker_amount_filled"), "taker_amount": exact_amount("taker_amount_filled")}
+    ).selectExpr(
+        "order_hash",
+        """stack(2, transaction_hash, NULL, block_number, maker_amount, taker_amount,
+                    NULL, nullif(lower(taker), ''), NULL, NULL, NULL)
+           AS (transaction_hash, taker, block_number, maker_amount, taker_amount)""",
+    )
     return (
-        drop_copies(fills.drop(*FEE_COLUMNS))
-        .where("order_hash <> ''")
-        .groupBy("order_hash")
+        listed.groupBy("order_hash", "transaction_hash", "taker")
         .agg(
-            F.expr("count(1) AS n_fills"),
-            F.expr("count(DISTINCT transaction_hash) AS n_transactions"),
-            F.expr("count(DISTINCT nullif(lower(taker), '')) AS n_takers"),
-            F.sum(exact_amount("maker_amount_filled")).alias("maker_total"),
-            F.sum(exact_amount("taker_amount_filled")).alias("taker_total"),
+            F.expr("count(block_number) AS n_fills"),
+            F.expr("sum(maker_amount) AS maker_total"),
+            F.expr("sum(taker_amount) AS taker_total"),
             F.expr("min(block_number) AS first_block"),
             F.expr("max(block_number) AS last_block"),
         )
+        .groupBy("order_hash")
+        .agg(
+            F.expr("sum(n_fills) AS n_fills"),
+            F.expr("count(transaction_hash) AS n_transactions"),
+            F.expr("count(taker) AS n_takers"),
+            F.expr("sum(maker_total) AS maker_total"),
+            F.expr("sum(taker_total) AS taker_total"),
+            F.expr("min(first_block) AS first_block"),
+            F.expr("max(last_block) AS last_block"),
+        )
     )
 
 

@@ -59,3 +59,13 @@ def in_minor_units(column: str, decimals: int) -> Column:
     scale = f"1e{decimals}"
     whole = f"rint({column} * {scale})"
     return F.expr(f"IF({whole} / {scale} = {column}, {whole}, {column} * {scale})")
+
+
+def rounded(value: str, decimals: int = 0) -> str:
+    """SQL for ``round(value, decimals)`` that is several times faster.
+
+    Spark rounds a double by way of its decimal text. That only makes a difference next to a tie.
+    """
+    scaled = f"({value}) * 1e{decimals}"
+    is_clear = f"abs({scaled} - rint({scaled})) < 0.49 AND abs({scaled}) < 1e13"
+    return f"IF({is_clear}, (rint({scaled}) + 0) / 1e{decimals}, round({value}, {decimals}))"

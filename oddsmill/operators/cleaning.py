@@ -7,7 +7,7 @@ really traded; ``analytics.positions`` has the side-aware exposure.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.functions.amounts import whole_number
+from oddsmill.functions.amounts import rounded, whole_number
 from oddsmill.functions.fills import is_summary
 from oddsmill.scaling.ordering import in_total_order
 from oddsmill.schemas import CHAIN_ORDER, USERS
@@ -19,9 +19,8 @@ HAS_PRICE = "price IS NOT NULL AND NOT isnan(price)"
 def quant_view(trades: DataFrame) -> DataFrame:
     """The priced trades without the exchange's summary fills, which would count every volume twice."""
     kept = trades.where(HAS_PRICE).where(~is_summary(Exchange.of(trades.sparkSession)))
-    return kept.withColumns(
-        {"price": F.expr("IF(nonusdc_side = 'token2', round(1 - price, 6), price)"), "nonusdc_side": F.lit("token1")}
-    )
+    yes_price = F.expr(f"IF(nonusdc_side = 'token2', {rounded('1 - price', 6)}, price)")
+    return kept.withColumns({"price": yes_price, "nonusdc_side": F.lit("token1")})
 
 
 def users_view(trades: DataFrame) -> DataFrame:

@@ -41,13 +41,14 @@ def decode_logs(logs: DataFrame) -> DataFrame:
     ``decode_ok`` false, so that a damaged log is visible instead of lost.
     """
     n_digits = WORD_DIGITS * len(DATA_WORDS)
+    # Bytes are padded and cut at an offset directly, where text would be walked from its start every time.
+    data = "CAST(coalesce(data_hex, '') AS BINARY)"
+    first_digit = "IF(startswith(data_hex, '0x') OR startswith(data_hex, '0X'), 3, 1)"
     checked = fill_logs(logs).selectExpr(
         "*",
-        f"""rpad(substr(coalesce(data_hex, ''), IF(left(data_hex, 2) IN ('0x', '0X'), 3, 1)), {n_digits}, '0')
-            AS _digits""",
-        r"_digits RLIKE r'^[0-9a-fA-F]*\z' AS decode_ok",
-        # Bytes are cut at an offset directly, where text would be walked from its start for every word.
-        "CAST(IF(decode_ok, _digits, '') AS BINARY) AS _data",
+        f"rpad(substr({data}, {first_digit}), {n_digits}, CAST('0' AS BINARY)) AS _digits",
+        r"CAST(_digits AS STRING) RLIKE r'^\p{XDigit}*\z' AS decode_ok",
+        "IF(decode_ok, _digits, X'') AS _data",
     )
     words = {
         name: hex_to_decimal(F.expr(f"CAST(substr(_data, {index * WORD_DIGITS + 1}, {WORD_DIGITS}) AS STRING)"))

@@ -82,7 +82,7 @@ def write_sorted(rows: DataFrame, table: Table, output: str) -> Report:
     """Write users or quant rows in their table's total order, and check on what was written that none is lost."""
     spark = rows.sparkSession
     ordered = SORT_ORDERS[table.name](rows)
-    _, n_read = side_by_side(spark, lambda: ordered.write.parquet(output, compression=SORTED_COMPRESSION), rows.count)
+    _, n_read = side_by_side(spark, lambda: write_parquet(ordered, output, SORTED_COMPRESSION), rows.count)
     n_stored = read_folders(spark, table, [output]).count()
     if n_stored != n_read:
         raise RuntimeError(f"{output} has {n_stored} rows, but {n_read} were sorted")

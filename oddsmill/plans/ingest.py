@@ -33,7 +33,7 @@ from oddsmill.schemas import (
 )
 from oddsmill.session import checkpoint, side_by_side
 from oddsmill.sources.lake import Lake, Mode, run_stamp
-from oddsmill.sources.previews import write_preview
+from oddsmill.sources.previews import refresh_previews
 from oddsmill.sources.range_files import parse_ranges, read_lines, write_ranges
 from oddsmill.sources.session_files import session_name
 from oddsmill.sources.storage import literal
@@ -69,7 +69,7 @@ def ingest_range(lake: Lake, first_block: int | None = None, last_block: int | N
     )
     parts = stage_chain_tables(lake, decode_fills(logs.where(wanted)), tokens, Mode.REPLACE, _session("session"))
     lake.publish("ingest", parts.values())
-    side_by_side(lake.spark, *(partial(write_preview, lake, table, part.rows) for table, part in parts.items()))
+    refresh_previews(lake, *parts, parts=parts)
     dropped = {"unreadable_block": census["n_unreadable"], "no_time": census["n_wanted"] - parts[FILLS].n_rows}
     return report("ingest", by_name(parts), rows=row_counts(parts), logs_dropped=dropped)
 

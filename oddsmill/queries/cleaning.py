@@ -8,9 +8,9 @@ from oddsmill.plans.clean import clean_tables
 from oddsmill.plans.files import write_sorted
 from oddsmill.scaling.ordering import newest, numbered
 from oddsmill.schemas import CHAIN_ORDER, FILL_KEY, QUANT, TRADES, USERS, Table
-from oddsmill.session import local_table, scratch_folder
+from oddsmill.session import checkpoint, local_table, scratch_folder
 from oddsmill.sources.lake import Lake
-from oddsmill.sources.previews import write_preview
+from oddsmill.sources.previews import newest_stored, write_preview
 from oddsmill.sources.sorted_tables import read_in_stored_order
 
 _CLEANING_REPORT = """table_name string, input_rows bigint, output_rows bigint, ratio double,
@@ -45,7 +45,9 @@ def sort_quant(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_trades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest trades, numbered as they stand in the CSV preview."""
     lake = Lake.trial(spark, data_dir)
-    return numbered(write_preview(lake, TRADES, lake.read(TRADES)), ", ".join(CHAIN_ORDER))
+    shown, _ = checkpoint(newest_stored(lake, TRADES))
+    write_preview(lake, TRADES, shown)
+    return numbered(shown, ", ".join(CHAIN_ORDER))
 
 
 def keyword_spot_check(spark: SparkSession, data_dir: str, keyword: str = "BTC", n_rows: int = 10) -> DataFrame:

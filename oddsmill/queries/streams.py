@@ -34,7 +34,7 @@ def stream_tail_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.trial(spark, data_dir)
     tables = {"fills": FILLS, "trades": TRADES, "quant": QUANT, "users": USERS}
     lake.publish("start-empty", repoint={table.name: [] for table in tables.values()})
-    replay(lake, chain.follow_chain, lake.read(RAW_LOGS), together=["block_range"])
+    replay(lake, chain.follow_chain, RAW_LOGS, together=["block_range"])
     stored = (
         lake.read(table).selectExpr(f"'{label}' AS table_name", "block_number", "transaction_hash", "ts")
         for label, table in tables.items()
@@ -53,48 +53,48 @@ def stream_tail_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fill_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy to arrive of every fill."""
     lake = Lake.trial(spark, data_dir)
-    runs = replay(lake, chain.follow_fills, lake.read(FILLS))
+    runs = replay(lake, chain.follow_fills, FILLS)
     report("replay-fills", copies_removed=sum(run["copies_removed"] for run in runs))
-    return lake.read(STREAMED_FILLS)
+    return lake.read(STREAMED_FILLS, optional=True)
 
 
 def stream_trade_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades of a stream of fills."""
     lake = Lake.trial(spark, data_dir)
-    replay(lake, chain.follow_trades, lake.read(FILLS))
-    return lake.read(STREAMED_TRADES)
+    replay(lake, chain.follow_trades, FILLS)
+    return lake.read(STREAMED_TRADES, optional=True)
 
 
 def stream_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bars from a stream of trades."""
     lake = Lake.trial(spark, data_dir)
-    replay(lake, markets.follow_bars, lake.read(TRADES))
-    return lake.read(MARKET_BARS)
+    replay(lake, markets.follow_bars, TRADES)
+    return lake.read(MARKET_BARS, optional=True)
 
 
 def stream_wallet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wallet positions from a stream of trades."""
     lake = Lake.trial(spark, data_dir)
-    replay(lake, markets.follow_positions, lake.read(TRADES))
-    return lake.read(WALLET_POSITIONS)
+    replay(lake, markets.follow_positions, TRADES)
+    return lake.read(WALLET_POSITIONS, optional=True)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's latest price and the one before it, from a stream of trades."""
     lake = Lake.trial(spark, data_dir)
-    replay(lake, markets.follow_ticker, lake.read(TRADES))
-    return lake.read(TICKER).drop("latest", "previous")
+    replay(lake, markets.follow_ticker, TRADES)
+    return lake.read(TICKER, optional=True).drop("latest", "previous")
 
 
 def stream_pending_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retry ledger from a stream of request outcomes."""
     lake = Lake.trial(spark, data_dir)
-    replay(lake, chain.follow_ledger, lake.read(FETCH_ATTEMPTS))
-    return lake.read(PENDING_RANGES)
+    replay(lake, chain.follow_ledger, FETCH_ATTEMPTS)
+    return lake.read(PENDING_RANGES, optional=True)
 
 
 def stream_market_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market table after a stream of responses, with the response that gave each row."""
     lake = Lake.trial(spark, data_dir)
-    replay(lake, markets.follow_markets, lake.read(MARKET_FEED))
+    replay(lake, markets.follow_markets, MARKET_FEED)
     return lake.read(markets.MARKETS_BY_RESPONSE)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.scaling.joins import Lookup
-from oddsmill.session import checkpoint, fits_broadcast, shuffle_partitions
+from oddsmill.session import checkpoint, fits_broadcast, set_aside, shuffle_partitions
 
 # A hub's edges are split into shards of about this many, which different tasks hold.
 EDGES_PER_SHARD = 2000
+PASSES_PER_HASH = 5
 
 _N_SHARDS = f"ceil(degree / {EDGES_PER_SHARD})"
 _MESSAGE_BYTES = f"{_N_SHARDS} * (octet_length(node) + 32)"
@@ -64,18 +65,19 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each distinct ``node`` with its component's lowest node and size, over links (node, other).
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the neighbour
-    with the lowest hash, so the graph shrinks by a constant factor per pass, even if it is one long chain.
+    with the lowest hash. A new hash shrinks any graph by a constant factor, even one long chain. Keeping it for
+    a few passes lets a cluster that has won once go on winning, which collapses hubs much faster.
     """
-    links, size = checkpoint(_simple(links))
+    links, n_links = set_aside(_simple(links))
     labelled = nodes.selectExpr("node", "node AS label")
     n_passes = 0
-    while size["n_rows"]:
-        n_passes += 1
-        rank_of = f"named_struct('rank', xxhash64({n_passes}, {{0}}), 'name', {{0}})".format
+    while n_links:
+        rank_of = f"named_struct('rank', xxhash64({n_passes // PASSES_PER_HASH}, {{0}}), 'name', {{0}})".format
         leader = F.expr(f"least(min({rank_of('other')}), {rank_of('node')}).name AS leader")
         leaders = Lookup.of(_both_ways(links).groupBy("node").agg(leader), "node")
-        links, size = checkpoint(_simple(_relabel(_relabel(links, "node", leaders), "other", leaders)))
+        links, n_links = set_aside(_simple(_relabel(_relabel(links, "node", leaders), "other", leaders)))
         labelled = _relabel(labelled, "label", leaders)
+        n_passes += 1
     labelled, _ = checkpoint(labelled)
     components = labelled.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(1) AS size"))
     return Lookup.of(components, "label").join(labelled).select("node", "component", "size")

@@ -41,7 +41,7 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
         return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_n_salts")
 
     values = ", ".join(f"`{name}`" for name in facts.columns)
-    spread = salted(facts, f"IF(_n_salts > 1, pmod(xxhash64(spark_partition_id(), {values}), _n_salts), 0)")
+    spread = salted(facts, f"IF(_n_salts > 1, pmod(bigint(hash({values})) + spark_partition_id(), _n_salts), 0)")
     copies = salted(dimension, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 

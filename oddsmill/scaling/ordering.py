@@ -17,6 +17,15 @@ def newest(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
     return last.coalesce(1).sortWithinPartitions(*order)
 
 
+def without_older(rows: DataFrame, column: str, n_rows: int) -> DataFrame:
+    """Drop rows that can't be among the last ``n_rows`` of an order that starts with ``column``.
+
+    One pass over that column finds a bound, by which Parquet skips nearly all of a large table.
+    """
+    latest_values = rows.select(column).distinct().orderBy(F.desc(column)).limit(n_rows)
+    return rows.where((F.col(column) >= latest_values.agg(F.min(column)).scalar()) | F.isnull(column))
+
+
 def numbered(top: DataFrame, order: str, name: str = "row_no", kind: str = "bigint") -> DataFrame:
     """Put a number from 1, by the SQL ``order``, in front of the few rows of a top-k result."""
     return top.selectExpr(f"CAST(row_number() OVER (ORDER BY {order}) AS {kind}) AS {name}", "*")

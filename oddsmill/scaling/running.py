@@ -45,16 +45,26 @@ class Running:
     value: str
     frame: Frame = Frame.SO_FAR
 
+    @property
+    def aggregate(self) -> str:
+        return f"{self.function}({self.value})"
+
 
 class OrderedGroups:
     """Rows grouped by ``keys`` (none makes one group) and ascending by ``order``.
 
-    Range bounds are sampled anew by every execution, so the slices are fixed by a checkpoint.
+    Groups are lined up by their hash, which is cheaper to compare than addresses and token ids. Range bounds
+    are sampled anew by every execution, so the slices are fixed by a checkpoint.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys, self._order = list(keys), list(order)
-        sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        self._keys, self._order, self._columns = list(keys), list(order), rows.columns
+        self._group = f"struct({', '.join(keys) or 'true'})"
+        sliced = (
+            rows.selectExpr("*", f"xxhash64({self._group}) AS _hash")
+            .repartitionByRange("_hash", *order)
+            .selectExpr("*", "spark_partition_id() AS _slice")
+        )
         self._sliced, found = checkpoint(sliced, is_cut="min(_slice) < max(_slice)")
         self._is_cut = bool(found["is_cut"])
         self.n_rows: int = found["n_rows"]
@@ -62,39 +72,33 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The stored input, for further use without computing it again."""
-        return self._sliced.drop("_slice")
+        return self._sliced.selectExpr(*self._columns)
 
     def with_figures(self, **figures: Running) -> DataFrame:
         """The rows with one more column for each figure."""
+        piece = ["_hash", "_slice", *self._keys]
         inside = self._sliced.selectExpr(
             "*",
-            *(
-                f"{figure.function}({figure.value}) {_over(['_slice', *self._keys], self._order, figure.frame)}"
-                f" AS {name}"
-                for name, figure in figures.items()
-            ),
+            *(f"{figure.aggregate} {_over(piece, self._order, figure.frame)} AS {name}" for name, figure in figures.items()),
         )
         if not self._is_cut:
-            return inside.drop("_slice")
-        # At most two groups of a slice go on in another, which bounds the broadcast.
+            return inside.selectExpr(*self._columns, *figures)
+        # Only a slice's first and last group can go on in another slice, which bounds the broadcast.
         outside = F.broadcast(self._from_other_slices(figures))
         return (
-            self._with_group(inside)
+            inside.selectExpr("*", f"{self._group} AS _group")
             .join(outside, ["_slice", "_group"], "left")
-            .selectExpr(*self.rows.columns, *(_merged(name, figure) for name, figure in figures.items()))
+            .selectExpr(*self._columns, *(_merged(name, figure) for name, figure in figures.items()))
         )
 
-    def _with_group(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_group", F.expr(f"struct({', '.join(self._keys) or 'true'})"))
-
     def _from_other_slices(self, figures: dict[str, Running]) -> DataFrame:
         """What the other slices of a group add to each figure. A divided group opens at least one slice."""
-        grouped = self._with_group(self._sliced)
+        divided = self._sliced
         if self._keys:
-            openers = grouped.groupBy("_slice").agg(F.expr("min(_group) AS _group")).select("_group")
-            grouped = grouped.join(F.broadcast(openers), "_group", "left_semi")
-        totals = grouped.groupBy("_slice", "_group").agg(
-            *(F.expr(f"{figure.function}({figure.value}) AS {name}") for name, figure in figures.items())
+            one_per_slice = divided.groupBy("_slice").agg(F.expr("min(_hash) AS _hash")).select("_hash")
+            divided = divided.join(F.broadcast(one_per_slice), "_hash", "left_semi")
+        totals = divided.groupBy("_slice", F.expr(f"{self._group} AS _group")).agg(
+            *(F.expr(f"{figure.aggregate} AS {name}") for name, figure in figures.items())
         )
         carried = []
         for name, figure in figures.items():

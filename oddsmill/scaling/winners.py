@@ -21,8 +21,9 @@ def _keep(extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[st
     if not compared:
         return rows.distinct()
     fields = ", ".join(f"`{name}`" for name in compared)
+    # This aggregate sorts by its keys. A leading hash settles nearly every comparison without reading them.
     return (
-        rows.groupBy(*keys)
+        rows.groupBy(F.expr(f"xxhash64({', '.join(keys)}) AS _hash"), *keys)
         .agg(F.expr(f"{extreme}(struct({fields})) AS _winner"))
         .selectExpr(*(f"`{name}`" if name in keys else f"_winner.`{name}`" for name in rows.columns))
     )

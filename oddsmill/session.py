@@ -26,6 +26,10 @@ def start_session(app_name: str = "oddsmill", settings: Mapping[str, str] | None
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Recording each expression's Python call site costs more than building the expression.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The multi-step jobs and the streams generate more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
@@ -68,6 +72,18 @@ def checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str,
     return measured.checkpoint(), observation.get
 
 
+def set_aside(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write ``rows`` as a table in the shared folder, and return them as read back, with their number.
+
+    A checkpoint inherits the planner's size estimate, and a join multiplies estimates. Where a loop joins its
+    state to itself, that number's digits double with every pass until planning stalls. Files have a real size.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    measured, observation = observed(rows)
+    measured.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["n_rows"]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

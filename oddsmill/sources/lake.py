@@ -36,6 +36,9 @@ from oddsmill.sources.storage import Storage, literal
 # An upserted row with this flag set removes its key from the table.
 DELETED = "is_deleted"
 
+# Hashes hardly repeat, so the Parquet writer would build a dictionary for them only to discard it.
+PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in ("transaction_hash", "order_hash")}
+
 
 class MissingTableError(FileNotFoundError):
     """A job's input is neither in the lake nor in its inbox."""
@@ -100,7 +103,7 @@ def read_folders(spark: SparkSession, table: Table, paths: Sequence[str]) -> Dat
 def write_parquet(rows: DataFrame, path: str, compression: str = "snappy", **aggregates: str) -> dict[str, Any]:
     """Write to a path that must not exist yet. Returns ``n_rows`` and the named SQL aggregates."""
     measured, observation = observed(rows, **aggregates)
-    measured.write.parquet(path, compression=compression)
+    measured.write.options(**PARQUET_OPTIONS).parquet(path, compression=compression)
     return observation.get
 
 

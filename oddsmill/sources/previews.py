@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from oddsmill.scaling.ordering import newest
+from oddsmill.scaling.ordering import newest, without_older
 from oddsmill.schemas import Table
 from oddsmill.session import side_by_side
-from oddsmill.sources.lake import Lake
+from oddsmill.sources.lake import Lake, Part
 
 PREVIEW_ROWS = 1000
+LARGE_TABLE_BYTES = 64 << 20
 
 # RFC 4180 quoting and no trimming, so that commas, quotes, line breaks and spaces survive.
 CSV_OPTIONS = {
@@ -26,31 +28,46 @@ def preview_path(lake: Lake, table: Table) -> str:
     return f"{lake.root}/previews/{table.name}.csv"
 
 
-def write_preview(lake: Lake, table: Table, rows: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Replace the table's preview with the newest of ``rows``, oldest first, and return those rows."""
-    shown = newest(rows.selectExpr(*table.columns), table.chronology, n_rows)
+def newest_stored(lake: Lake, table: Table, part: Part | None = None) -> DataFrame:
+    """The rows for the preview of a stored table, or of just one part of it, oldest first."""
+    rows, folders = (part.rows, [part.path]) if part else (lake.read(table), lake.folders(table))
+    if sum(map(lake.storage.size, folders)) > LARGE_TABLE_BYTES:
+        rows = without_older(rows, table.chronology[0], PREVIEW_ROWS)
+    return newest(rows, table.chronology, PREVIEW_ROWS)
+
+
+def write_preview(lake: Lake, table: Table, shown: DataFrame) -> None:
+    """Replace the content of the table's preview by the rows of a single partition."""
     with lake.storage.draft(f"{lake.root}/previews") as draft:
         shown.write.csv(draft, **CSV_OPTIONS)
         (written,) = lake.storage.data_files(draft)
         lake.storage.write_bytes(preview_path(lake, table), lake.storage.read_bytes(written.path))
-    return shown
 
 
-def refresh_previews(lake: Lake, *tables: Table) -> None:
-    """Replace the previews of whole stored tables."""
-    side_by_side(lake.spark, *(partial(write_preview, lake, table, lake.read(table)) for table in tables))
+def refresh_previews(lake: Lake, *tables: Table, parts: Mapping[Table, Part] | None = None) -> None:
+    """Replace the previews of the tables, from all that they hold or from the given parts."""
+
+    def refresh(table: Table) -> None:
+        write_preview(lake, table, newest_stored(lake, table, parts[table] if parts else None))
+
+    side_by_side(lake.spark, *(partial(refresh, table) for table in tables))
 
 
 class RollingPreview:
-    """The preview of a table that a stream appends to. Only the first update reads the whole table."""
+    """The preview of a table that a stream appends to. Only the first update reads the stored table."""
 
     def __init__(self, lake: Lake, table: Table):
         self._lake, self._table = lake, table
         self._shown: DataFrame | None = None
 
-    def update(self, appended: DataFrame) -> None:
+    def update(self, appended: Part) -> None:
         """Take in rows that have just been published."""
         lake, table = self._lake, self._table
-        candidates = lake.read(table) if self._shown is None else self._shown.unionByName(appended)
-        self._shown = lake.spark.createDataFrame(newest(candidates, table.chronology, PREVIEW_ROWS).toArrow())
+        if self._shown is None:
+            self._shown = newest_stored(lake, table)
+        elif appended.n_rows:
+            shown = newest(self._shown.unionByName(appended.rows), table.chronology, PREVIEW_ROWS)
+            self._shown = lake.spark.createDataFrame(shown.toArrow()).coalesce(1)
+        else:
+            return
         write_preview(lake, table, self._shown)

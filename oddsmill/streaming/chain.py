@@ -52,7 +52,7 @@ def follow_chain(lake: Lake, source: Source = Source()) -> Report:
         return list(stage_chain_tables(lake, decode_fills(timed), tokens, Mode.APPEND).values())
 
     def show(parts: Sequence[Part]) -> None:
-        side_by_side(lake.spark, *(partial(previews[part.table.name].update, part.rows) for part in parts))
+        side_by_side(lake.spark, *(partial(previews[part.table.name].update, part) for part in parts))
 
     return run_stream(lake, "follow-chain", source, source.read(lake, RAW_LOGS), stage, show)
 

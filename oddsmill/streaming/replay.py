@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.reports import Report
+from oddsmill.schemas import Table
 from oddsmill.session import scratch_folder
-from oddsmill.sources.lake import Lake
+from oddsmill.sources.lake import PARQUET_OPTIONS, Lake
+from oddsmill.sources.storage import literal
 from oddsmill.streaming.runner import Source
 
 _ALL_FILES = 2**31 - 1
@@ -18,18 +19,24 @@ _ALL_FILES = 2**31 - 1
 def replay(
     lake: Lake,
     stream: Callable[[Lake, Source], Report],
-    rows: DataFrame,
+    table: Table,
     together: Sequence[str] = (),
-    n_arrivals: int = 3,
+    n_batches: int = 3,
 ) -> list[Report]:
-    """Land all of ``rows``, unchanged, in several arrivals, and restart the stream from its checkpoint for each.
+    """Run all rows of ``table``, unchanged, through the stream in at least ``n_batches``. Returns each run's report.
 
-    Rows are dealt by hash, so arrivals are in no order of time. Rows that agree in ``together`` arrive together.
+    A table of many files is streamed where it lies. One of few files, or one whose rows must stay together by
+    the columns in ``together``, is first dealt into arrivals. Those are in no order of time, and the stream is
+    restarted from its checkpoint for each.
     """
-    source = Source(scratch_folder(lake.spark, "landing"), max_files=_ALL_FILES)
-    arrival = F.expr(f"pmod(xxhash64({', '.join(together or rows.columns)}), {n_arrivals})")
-    reports = []
-    for number in range(n_arrivals):
-        rows.where(arrival == number).write.parquet(source.path, mode="append")
-        reports.append(stream(lake, source))
-    return reports
+    lake.require(table)
+    folder, *others = lake.folders(table)
+    files_per_batch = 0 if others or together else len(lake.storage.data_files(folder)) // n_batches
+    if files_per_batch:
+        return [stream(lake, Source(literal(folder), min(files_per_batch, Source.max_files)))]
+    landing = scratch_folder(lake.spark, "landing")
+    arrival = F.expr(f"pmod(xxhash64({', '.join(together or table.columns)}), {n_batches})")
+    dealt = lake.read(table).withColumn("arrival", arrival)
+    dealt.write.options(**PARQUET_OPTIONS).parquet(landing, partitionBy="arrival")
+    arrived = (",".join(map(str, range(count))) for count in range(1, n_batches + 1))
+    return [stream(lake, Source(f"{literal(landing)}/arrival={{{numbers}}}", _ALL_FILES)) for numbers in arrived]

@@ -21,6 +21,7 @@ from oddsmill.plans.upkeep import compact
 from oddsmill.reports import Report, report
 from oddsmill.schemas import Table
 from oddsmill.sources.lake import Lake, Part
+from oddsmill.sources.storage import literal
 
 COMPACT_EVERY_BATCHES = 20
 POLL_SECONDS = 10
@@ -30,6 +31,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -46,9 +48,13 @@ class Source:
     follow_seconds: int | None = None
 
     def read(self, lake: Lake, table: Table) -> DataFrame:
+        path = self.path or literal(lake.landing(table))
+        if "\\" in path:
+            # Spark would read each file of a batch once for every file in that batch.
+            raise ValueError(f"files can't be streamed from a folder with a wildcard character in its name: {path}")
         # By default Spark ignores files a week older than the newest it has seen, as a copied backfill can be.
         options = {"maxFilesPerTrigger": self.max_files, "maxFileAge": "36500d"}
-        return lake.spark.readStream.schema(table.ddl).options(**options).parquet(self.path or lake.landing(table))
+        return lake.spark.readStream.schema(table.ddl).options(**options).parquet(path)
 
     @property
     def trigger(self) -> dict:

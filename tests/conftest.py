@@ -4,8 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from oddsmill.session import start_session
+from oddsmill.sources.lake import Lake
+from tests.hostile import write_hostile_tables
+from tests.tables import INPUT_TABLES, LARGE_TABLE_SETTINGS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +36,56 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile(tmp_path_factory) -> Path:
+    return write_hostile_tables(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), **{table.name: [] for table in INPUT_TABLES})
+
+
+@pytest.fixture
+def make_lake(spark, tmp_path):
+    """Open a new lake on an inbox of the given tables. Its path has characters that URIs and globs treat specially."""
+
+    def make(**rows_by_table) -> Lake:
+        inbox = write_tables(tmp_path / "in box+[1]", **rows_by_table)
+        return Lake(spark, str(tmp_path / "the lake+[1]"), str(inbox))
+
+    return make
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Run a job until just before, or just after, it publishes for the n-th time. Returns whether it got there."""
+
+    class Stopped(Exception):
+        pass
+
+    def run(job, n: int = 1, *, after: bool = False) -> bool:
+        calls, publish = [], Lake.publish
+
+        def publish_or_stop(*args, **kwargs):
+            calls.append(args)
+            if len(calls) < n or after:
+                publish(*args, **kwargs)
+            if len(calls) == n:
+                raise Stopped
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Lake, "publish", publish_or_stop)
+            try:
+                job()
+            except (Stopped, StreamingQueryException):
+                if len(calls) < n:
+                    raise
+        return len(calls) >= n
+
+    return run
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
@@ -51,7 +105,5 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Make small tables take the paths of large ones: no broadcast joins, and no merging of partitions."""
-    settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
-    settings("spark.sql.shuffle.partitions", 4)
+    for name, value in LARGE_TABLE_SETTINGS.items():
+        settings(name, value)

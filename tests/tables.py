@@ -15,6 +15,7 @@ from oddsmill import schemas
 from oddsmill.schemas import Table
 from oddsmill.session import local_table
 from oddsmill.settings import CTF_EXCHANGE, Exchange
+from oddsmill.sources.lake import Lake
 
 INPUT_TABLES = (
     *(schemas.RAW_LOGS, schemas.BLOCK_HEADERS, schemas.FILLS, schemas.FILL_SESSIONS, schemas.FILL_SNAPSHOT),
@@ -25,6 +26,13 @@ INPUT_TABLES = (
 EXCHANGE = f"0x{Exchange.ctf_address}"
 NOON = 1_750_075_200
 
+# These make small tables take the paths of large ones: no broadcast joins, and no merging of partitions.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -152,3 +160,12 @@ def response(feed_id: int, number: int, asked_token: str | None = None, **fields
 def attempt(attempt_id: int, start_block: int, end_block: int, ok: bool) -> dict:
     blocks = {"start_block": start_block, "end_block": end_block}
     return {"attempt_id": attempt_id, **blocks, "ok": ok, "tried_at": at(attempt_id)}
+
+
+def reopened(lake: Lake) -> Lake:
+    """The lake as the next process would find it."""
+    return Lake(lake.spark, lake.root, lake.inbox)
+
+
+def local_path(path: str) -> Path:
+    return Path(path.removeprefix("file:"))

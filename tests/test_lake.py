@@ -1,0 +1,99 @@
+"""The lake: what is visible when, and what is never touched."""
+
+import csv
+
+import pytest
+
+from oddsmill.plans import upkeep
+from oddsmill.schemas import FILLS, MARKETS, TRADES
+from oddsmill.sources.lake import DELETED, ConcurrentChangeError, Lake, MissingTableError, Mode
+from tests.tables import fill, frame, local_path, market, reopened, trade, values
+
+
+def stage_fills(lake, *numbers, mode=Mode.APPEND):
+    return lake.stage(FILLS, frame(lake.spark, FILLS, map(fill, numbers)), mode)
+
+
+def upsert_markets(lake, *rows):
+    changes = frame(lake.spark, MARKETS.plus(f"{DELETED} boolean"), rows)
+    lake.publish("test", [lake.stage(MARKETS, changes, Mode.UPSERT)])
+
+
+def test_rows_and_progress_appear_together(make_lake):
+    lake = make_lake(order_fills=[fill(1)])
+    part = stage_fills(lake, 2, 3)
+    assert values(lake.read(FILLS), "block_number") == [1]
+    lake.publish("test", [part], progress={"block": 3})
+    assert values(reopened(lake).read(FILLS), "block_number") == [1, 2, 3]
+    assert Lake(lake.spark, lake.root).inbox == lake.inbox
+    assert reopened(lake).progress("block") == 3
+
+
+def test_a_reader_keeps_its_version_while_the_table_is_replaced(make_lake):
+    lake = make_lake()
+    first = stage_fills(lake, 1)
+    lake.publish("test", [first])
+    reader = lake.read(FILLS)
+    lake.publish("test", [stage_fills(lake, 2, mode=Mode.REPLACE)])
+    assert (values(reader, "block_number"), values(lake.read(FILLS), "block_number")) == ([1], [2])
+    assert upkeep.status(lake)["unused_folders"] == [first.path]
+
+
+def test_an_absent_table_is_named_in_the_error(make_lake):
+    lake = make_lake()
+    with pytest.raises(MissingTableError, match="order_fills"):
+        lake.read(FILLS)
+    assert lake.read(FILLS, optional=True).columns == FILLS.columns
+
+
+def test_two_jobs_may_change_different_tables_but_not_the_same(make_lake):
+    lake = make_lake()
+    rival, bystander = reopened(lake), reopened(lake)
+    lake.publish("first", [stage_fills(lake, 1)])
+    with pytest.raises(ConcurrentChangeError):
+        rival.publish("second", [stage_fills(rival, 2)])
+    upsert_markets(bystander, market(1))
+    assert (values(reopened(lake).read(FILLS), "block_number"), reopened(lake).read(MARKETS).count()) == ([1], 1)
+
+
+def test_a_trial_starts_from_a_lake_and_leaves_it_alone(spark, make_lake):
+    lake = make_lake(order_fills=[fill(1)], markets=[market(1)])
+    lake.publish("test", [stage_fills(lake, 2)])
+    files_before = sorted(local_path(lake.root).parent.rglob("*"))
+    trial = Lake.trial(spark, lake.root)
+    trial.publish("test", [stage_fills(trial, 3)])
+    assert (values(trial.read(FILLS), "block_number"), trial.read(MARKETS).count()) == ([1, 2, 3], 1)
+    assert sorted(local_path(lake.root).parent.rglob("*")) == files_before
+
+
+@pytest.mark.parametrize(("upsert_share", "n_folders"), [(0, 1), (100, 2)])
+def test_upserts_replace_insert_and_delete_also_after_compaction(make_lake, monkeypatch, upsert_share, n_folders):
+    monkeypatch.setattr(upkeep, "UPSERT_SHARE", upsert_share)
+    lake = make_lake(markets=[market(1), market(2), market(3)])
+    upsert_markets(lake, market(1, slug="old"), market(4, slug="added"))
+    upsert_markets(lake, market(1, slug="new"), market(2) | {DELETED: True})
+    expected = [("1", "new"), ("3", ""), ("4", "added")]
+    assert values(lake.read(MARKETS), "id", "slug") == expected
+    assert upkeep.compact(lake, MARKETS)["folders_after"] == n_folders
+    assert values(lake.read(MARKETS), "id", "slug") == expected
+
+
+def test_compaction_merges_small_appends(make_lake):
+    lake = make_lake(order_fills=[fill(1)])
+    for number in (2, 2, 3):
+        lake.publish("test", [stage_fills(lake, number)])
+    assert upkeep.compact(lake, FILLS)["folders_after"] == 1
+    assert values(lake.read(FILLS), "block_number") == [1, 2, 2, 3]
+
+
+def test_a_preview_is_one_csv_file_of_the_newest_rows_with_their_text_intact(make_lake):
+    question = ' "Quoted", with\na break, a back\\slash and 🎏 '
+    lake = make_lake(trades=[trade(number, question=question) for number in reversed(range(1200))])
+    for _ in range(2):
+        path = local_path(upkeep.preview(lake, TRADES)["file"])
+    with path.open(newline="", encoding="utf-8") as file:
+        rows = list(csv.DictReader(file))
+    assert list(rows[0]) == TRADES.columns
+    assert [int(row["block_number"]) for row in rows] == list(range(200, 1200))
+    assert {row["question"] for row in rows} == {question}
+    assert [entry.name for entry in path.parent.glob("[!.]*")] == ["trades.csv"]

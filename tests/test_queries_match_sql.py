@@ -1,4 +1,6 @@
-"""Every query with an exact result equals its SQL statement, on the sample tables and on hostile ones."""
+"""Every query with an exact result equals its SQL statement, on sample, hostile and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,6 +25,7 @@ from oddsmill.queries import (
     wallets_sql,
 )
 from tests.comparing import assert_matches_sql
+from tests.tables import LARGE_TABLE_SETTINGS
 
 STATEMENTS = {
     ingestion.classify_logs: ingestion_sql.LOG_KINDS,
@@ -104,10 +107,27 @@ STATEMENTS = {
     streams.stream_market_upsert: streams_sql.UPSERTED_MARKETS,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, samples, hostile, empty):
+    """Start the selected comparisons, several at a time, since a small query leaves most cores idle."""
+    as_if_large = spark.newSession()
+    for name, value in LARGE_TABLE_SETTINGS.items():
+        as_if_large.conf.set(name, value)
+    setups = {"sample": (spark, samples / "sf0.01"), "hostile": (as_if_large, hostile), "empty": (spark, empty)}
+
+    def compare(tables: str, query) -> int:
+        session, data_dir = setups[tables]
+        return assert_matches_sql(query(session, str(data_dir)), STATEMENTS[query], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["query"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_sample_tables(spark, samples, query):
-    data_dir = samples / "sf0.01"
-    assert assert_matches_sql(query(spark, str(data_dir)), STATEMENTS[query], data_dir) > 0
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample", "hostile", "empty"])
+def test_query_matches_its_statement(comparisons, tables, query):
+    n_rows = comparisons[tables, query].result()
+    assert n_rows > 0 or tables == "empty"

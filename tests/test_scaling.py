@@ -1,0 +1,97 @@
+"""The skew-proof building blocks give the results of their plain counterparts, and do spread a hot key."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from oddsmill.scaling.joins import Lookup, salted_join, unseen
+from oddsmill.scaling.ordering import in_total_order, newest, without_older
+from oddsmill.scaling.running import Frame, OrderedGroups, Running
+from oddsmill.scaling.winners import keep_first, keep_last
+from oddsmill.session import fits_broadcast, local_table
+from tests.tables import values
+
+
+def largest_partition_share(rows) -> float:
+    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def lopsided(spark):
+    """60,000 rows, of which half are identical copies with the key 0."""
+    return spark.range(0, 60_000, numPartitions=30).selectExpr("IF(id % 2 = 0, 0, id % 501) AS key", "id % 2 * id AS n")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_a_plain_join(spark, as_if_large, lopsided, how):
+    dimension = spark.range(400).selectExpr("id AS key", "id * 7 AS label")
+    salted, plain = salted_join(lopsided, dimension, ["key"], how), lopsided.join(dimension, "key", how)
+    assert salted.columns == plain.columns
+    assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_salted_join_spreads_identical_rows_of_a_hot_key(spark, as_if_large, settings, lopsided):
+    settings("spark.sql.shuffle.partitions", 32)
+    dimension = spark.range(501).selectExpr("id AS key")
+    assert largest_partition_share(lopsided.join(dimension, "key")) > 0.5
+    assert largest_partition_share(salted_join(lopsided, dimension, ["key"], "inner")) < 0.15
+
+
+def test_total_order_spreads_identical_rows(as_if_large, settings, lopsided):
+    settings("spark.sql.shuffle.partitions", 16)
+    assert largest_partition_share(in_total_order(lopsided, ["key", "n"])) < 0.15
+
+
+def test_a_lookup_is_broadcast_only_within_the_threshold(spark, settings):
+    lookup = Lookup.of(spark.range(100).selectExpr("id AS key", "repeat('x', 1000) AS text"), "key")
+    assert (lookup.n_rows, lookup.n_bytes) == (100, 102_400)
+    for threshold, is_small in (("100k", True), ("102399b", False), ("1MB", True), ("-1", False)):
+        settings("spark.sql.autoBroadcastJoinThreshold", threshold)
+        assert lookup.is_small is is_small
+    assert not fits_broadcast(spark, 0)
+
+
+def test_unseen_keeps_new_keys_only(spark):
+    arrivals = spark.range(5).selectExpr("-id AS n", "id AS key")
+    assert values(unseen(arrivals, spark.range(30).selectExpr("id % 3 AS key"), ["key"]), "n", "key") == [(-4, 4), (-3, 3)]
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_figures_equal_plain_windows(spark, as_if_large, settings, keys):
+    settings("spark.sql.shuffle.partitions", 9)
+    dice = random.Random(2)
+    records = [
+        {"key": dice.choice(["hot", "hot", None, str(dice.randrange(40))]), "t": t, "v": dice.choice([None, t % 17 - 8])}
+        for t in range(900)
+    ]
+    rows = local_table(spark, records, "key string, t int, v int")
+    bounds = {
+        Frame.SO_FAR: "UNBOUNDED PRECEDING AND CURRENT ROW",
+        Frame.BEFORE: "UNBOUNDED PRECEDING AND 1 PRECEDING",
+        Frame.AFTER: "1 FOLLOWING AND UNBOUNDED FOLLOWING",
+        Frame.WHOLE: "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+    }
+    figures = {f"{f}_{frame.name}": Running(f, "v", frame) for f in ("sum", "min", "max") for frame in Frame}
+    windows = [
+        f"{figure.aggregate} OVER ({'PARTITION BY key' if keys else ''} ORDER BY t ROWS BETWEEN {bounds[figure.frame]})"
+        for figure in figures.values()
+    ]
+    groups = OrderedGroups(rows, keys, ["t"])
+    assert values(groups.with_figures(**figures), "t", *figures) == values(rows, "t", *windows)
+    assert largest_partition_share(groups.rows) < 0.2
+
+
+def test_winners_are_whole_rows_with_nulls_lowest(spark):
+    records = [{"k": 1, "a": "x", "b": None}, {"k": 1, "a": None, "b": 9}, {"k": 1, "a": "x", "b": 2}]
+    rows = local_table(spark, records, "a string, k int, b int")
+    assert values(keep_first(rows, ["k"]), "a", "b") == [(None, 9)]
+    assert values(keep_first(rows, ["k"], ["b"]), "a", "b") == [("x", None)]
+    assert values(keep_last(rows, ["k"]), "a", "b") == [("x", 2)]
+
+
+@pytest.mark.parametrize("n_rows", [7, 95])
+def test_trimming_keeps_the_newest_rows(spark, n_rows):
+    rows, order = spark.range(100).selectExpr("nullif(id DIV 10, 0) AS block", "id"), ["block", "id"]
+    assert newest(without_older(rows, "block", n_rows), order, n_rows).collect() == rows.collect()[-n_rows:]
