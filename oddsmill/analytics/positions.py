@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from oddsmill.analytics.basis import TRADE_ORDER, distinct_trades, legs
 from oddsmill.analytics.prices import decided_markets, last_prices
 from oddsmill.functions.amounts import in_minor_units, rounded
+from oddsmill.functions.times import utc_date
 from oddsmill.scaling.joins import Lookup
 from oddsmill.scaling.ordering import numbered
 from oddsmill.scaling.running import Frame, OrderedGroups, Running
@@ -153,3 +154,27 @@ def largest_holders(trades: DataFrame, n_places: int = 10) -> DataFrame:
             "asset_id", "place", "wallet", "cents / 100 AS holding", "cents / all_cents AS holding_share", "n_holders"
         )
     )
+
+
+def daily_open_interest(trades: DataFrame) -> DataFrame:
+    """For each token and day with trades, the positive holdings at the day's end, added up, and their number.
+
+    Both are carried forward by each wallet's changes, so a holding costs nothing on days when it stands still.
+    """
+    so_far = "OVER (PARTITION BY asset_id ORDER BY trade_date)"
+    return (
+        legs(distinct_trades(trades, *_PARTIES, "asset_id", "ts", "token_cents"))
+        .groupBy("asset_id", "wallet", utc_date("ts").alias("trade_date"))
+        .agg(F.expr(f"sum({_NET_TOKENS}) AS change"))
+        .selectExpr("*", "sum(change) OVER (PARTITION BY wallet, asset_id ORDER BY trade_date) AS held")
+        .groupBy("asset_id", "trade_date")
+        .agg(
+            F.expr("sum(greatest(held, 0) - greatest(held - change, 0)) AS cents_added"),
+            F.expr("sum(int(held > 0) - int(held > change)) AS holders_added"),
+        )
+        .selectExpr(
+            *("asset_id", "trade_date"),
+            f"round(sum(cents_added) {so_far} / 100, 2) AS open_tokens",
+            f"sum(holders_added) {so_far} AS n_holders",
+        )
+    )

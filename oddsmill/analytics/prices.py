@@ -167,6 +167,32 @@ def daily_volatility(trades: DataFrame) -> DataFrame:
     )
 
 
+def slippage(trades: DataFrame) -> DataFrame:
+    """What takers pay in each market beyond the best price that their order met, a measure of thin books.
+
+    A taker's order is its trades of one token and direction in one transaction. It sweeps if they differ in price.
+    """
+    distinct = distinct_trades(trades, "market_id", "asset_id", "taker", "taker_sells", "price", "token_cents")
+    return (
+        distinct.withColumn("signed_price", F.expr("IF(taker_sells, -price, price)"))
+        .withColumn("paid", in_minor_units("signed_price", 6))
+        .groupBy("transaction_hash", "market_id", "asset_id", "taker", "taker_sells")
+        .agg(
+            F.expr("sum(token_cents) AS order_cents"),
+            F.expr("min(paid) < max(paid) AS sweeps"),
+            F.expr("sum(paid * token_cents) - min(paid) * sum(token_cents) AS excess"),
+        )
+        .groupBy("market_id")
+        .agg(
+            F.expr("count(1) AS n_orders"),
+            F.expr("count_if(sweeps) AS n_sweeps"),
+            F.expr("sum(order_cents) / 100 AS token_volume"),
+            F.expr("sum(excess) / 1e8 AS slippage_usd"),
+            F.expr("sum(excess) / sum(order_cents) / 1e6 AS slippage_per_token"),
+        )
+    )
+
+
 def decided_markets(markets: DataFrame) -> DataFrame:
     """The settled markets: ``market_id``, whether YES won, and ``end_ts``, null without a valid end date."""
     return (

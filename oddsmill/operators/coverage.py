@@ -49,6 +49,16 @@ def pending_ledger(attempts: DataFrame) -> DataFrame:
     return range_ledger(attempts).where("attempts > 0")
 
 
+def success_by_width(attempts: DataFrame) -> DataFrame:
+    """How often requests succeed, by their width rounded down to a power of two: the basis for sizing them."""
+    widths = attempts.where("start_block <= end_block").selectExpr("ok", "end_block - start_block + 1 AS width")
+    return widths.groupBy(F.expr("shiftleft(1L, length(bin(width)) - 1) AS min_width")).agg(
+        F.expr("count(1) AS n_attempts"),
+        F.expr("avg(int(ok)) AS success_rate"),
+        F.expr("avg(IF(ok, width, 0)) AS blocks_per_attempt"),
+    )
+
+
 def uncovered_stretches(attempts: DataFrame) -> DataFrame:
     """The longest runs of blocks, between the first and the last ever requested, that no success covers."""
     valid = attempts.where("start_block <= end_block")

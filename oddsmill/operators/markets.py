@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.functions.times import iso_seconds
 from oddsmill.operators.market_feed import FEED_ORDER, flatten_feed, identified_markets
 from oddsmill.scaling.joins import Lookup
 from oddsmill.scaling.winners import keep_first, keep_last
@@ -22,6 +23,25 @@ def open_markets(markets: DataFrame) -> DataFrame:
     return markets.where(IS_OPEN)
 
 
+def open_past_their_end(markets: DataFrame, feed: DataFrame) -> DataFrame:
+    """The open markets that had ended by the time of the newest response, and how often each was looked up.
+
+    Those that were never looked up, or have no token to look up, will not be closed by a refresh.
+    """
+    now = feed.selectExpr("unix_seconds(max(fetched_at))").scalar()
+    lookups = (
+        feed.where("asked_token <> ''")
+        .groupBy(F.expr("asked_token AS token1"))
+        .agg(F.expr("count(1) AS n_lookups"), F.expr("max(fetched_at) AS last_lookup"))
+    )
+    overdue = open_markets(markets).withColumn("overdue_seconds", now - iso_seconds("end_date"))
+    return (
+        Lookup.of(lookups, "token1")
+        .join(overdue.where("overdue_seconds > 0").select("id", "token1", "end_date", "overdue_seconds"))
+        .selectExpr("id", "token1", "end_date", "overdue_seconds", "coalesce(n_lookups, 0) AS n_lookups", "last_lookup")
+    )
+
+
 def newly_listed(markets: DataFrame, feed: DataFrame) -> DataFrame:
     """The markets that the listing shows and ``markets`` lacks, each as it was first seen."""
     listed = keep_first(identified_markets(feed.where("asked_token IS NULL")), ["id"], FEED_ORDER)

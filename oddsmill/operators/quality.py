@@ -10,6 +10,7 @@ from oddsmill.operators.decoding import decode_logs
 from oddsmill.operators.merging import drop_copies
 from oddsmill.operators.tokens import flag_fills
 from oddsmill.scaling.joins import Lookup
+from oddsmill.scaling.running import Frame, OrderedGroups, Running
 from oddsmill.schemas import FEE_COLUMNS, FILL_KEY
 from oddsmill.settings import CASH, Exchange
 
@@ -119,3 +120,32 @@ def balance_transactions(fills: DataFrame) -> DataFrame:
             ELSE 'unbalanced'
         END AS status""",
     )
+
+
+def doubtful_block_times(fills: DataFrame) -> DataFrame:
+    """The stored blocks whose time can't be right, which is what estimated times leave behind.
+
+    A block is 'implausible' if a fill has a placeholder time, 'inconsistent' if its fills disagree, and
+    'backwards' if it is earlier than the nearest block before it with a plausible time. These are the blocks
+    whose headers are worth looking up.
+    """
+    blocks = fills.groupBy("block_number").agg(
+        F.expr("count(1) AS n_fills"),
+        F.expr("min(ts) AS earliest_ts"),
+        F.expr("max(ts) AS latest_ts"),
+        F.bool_and(is_plausible_time("ts")).alias("is_plausible"),
+    )
+    previous = Running("max", "IF(is_plausible, struct(block_number, earliest_ts), NULL)", Frame.BEFORE)
+    return (
+        OrderedGroups(blocks, [], ["block_number"])
+        .with_figures(previous=previous)
+        .selectExpr(
+            *("block_number", "n_fills", "earliest_ts", "latest_ts"),
+            """CASE
+                WHEN NOT is_plausible THEN 'implausible'
+                WHEN earliest_ts < latest_ts THEN 'inconsistent'
+                WHEN earliest_ts < previous.earliest_ts THEN 'backwards'
+            END AS problem""",
+        )
+        .where("problem IS NOT NULL")
+    )

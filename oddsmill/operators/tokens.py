@@ -73,9 +73,9 @@ def token_answers(tokens: DataFrame, markets: DataFrame, recovered: DataFrame |
     )
 
 
-def unknown_tokens(fills: DataFrame, markets: DataFrame, recovered: DataFrame | None = None) -> DataFrame:
-    """The traded tokens that no market lists, with their number of fills and first and last block."""
-    traded = (
+def traded_tokens(fills: DataFrame) -> DataFrame:
+    """The tokens that exchange fills trade, with their number of fills and their first and last block."""
+    return (
         fills.where(is_exchange_fill())
         .groupBy(of_seller("asset_id").alias("token"))
         .agg(
@@ -85,7 +85,31 @@ def unknown_tokens(fills: DataFrame, markets: DataFrame, recovered: DataFrame |
         )
         .where(f"token NOT IN ('', '{CASH}')")
     )
-    return traded.join(token_claims(markets, recovered).select("token").distinct(), "token", "left_anti")
+
+
+def unknown_tokens(fills: DataFrame, markets: DataFrame, recovered: DataFrame | None = None) -> DataFrame:
+    """The traded tokens that no market lists."""
+    return traded_tokens(fills).join(token_claims(markets, recovered).select("token").distinct(), "token", "left_anti")
+
+
+def contested_tokens(fills: DataFrame, markets: DataFrame, recovered: DataFrame | None = None) -> DataFrame:
+    """The tokens that are listed under several markets or sides, who wins, and how many fills depend on that.
+
+    With ``sides_differ``, a wrong winner turns every YES price of the token upside down.
+    """
+    contested = (
+        token_claims(markets, recovered)
+        .groupBy("token")
+        .agg(
+            F.expr(f"max(struct({', '.join(CLAIM_ORDER)})) AS owner"),
+            F.expr("count(DISTINCT market_id) AS n_markets"),
+            F.expr("min(side) <> max(side) AS sides_differ"),
+        )
+        .where("n_markets > 1 OR sides_differ")
+    )
+    return contested.join(traded_tokens(fills), "token", "left").selectExpr(
+        "token", "owner.market_id", "owner.side", "n_markets", "sides_differ", "coalesce(n_fills, 0) AS n_fills"
+    )
 
 
 def token_set(markets: DataFrame) -> Lookup:

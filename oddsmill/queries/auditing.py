@@ -66,3 +66,13 @@ def chain_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each transaction's summary fill matches its legs."""
     return quality.balance_transactions(Lake(spark, data_dir).read(FILLS))
+
+
+def block_time_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored blocks whose time is a placeholder, differs between fills, or runs backwards."""
+    return quality.doubtful_block_times(Lake(spark, data_dir).read(FILLS))
+
+
+def request_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often log requests of each width succeed."""
+    return coverage.success_by_width(Lake(spark, data_dir).read(FETCH_ATTEMPTS))

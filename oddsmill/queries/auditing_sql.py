@@ -97,3 +97,22 @@ FROM (
     FROM ({DISTINCT_FILLS})
 ) GROUP BY 1
 """
+
+DOUBTFUL_BLOCK_TIMES = """
+WITH blocks AS (
+    SELECT block_number, count(*) AS n_fills, min(ts) AS earliest_ts, max(ts) AS latest_ts,
+           CASE WHEN earliest_ts > 0 AND latest_ts < 4102444800 THEN earliest_ts END AS plausible_ts
+    FROM order_fills GROUP BY 1
+)
+SELECT * EXCLUDE (plausible_ts),
+       CASE WHEN plausible_ts IS NULL THEN 'implausible' WHEN earliest_ts <> latest_ts THEN 'inconsistent'
+            WHEN earliest_ts < lag(plausible_ts IGNORE NULLS) OVER (ORDER BY block_number) THEN 'backwards' END AS problem
+FROM blocks QUALIFY problem IS NOT NULL
+"""
+
+SUCCESS_BY_WIDTH = """
+SELECT (2 ** floor(log2(end_block - start_block + 1)))::BIGINT AS min_width, count(*) AS n_attempts,
+       count(*) FILTER (ok) / count(*) AS success_rate,
+       coalesce(sum(end_block - start_block + 1) FILTER (ok), 0) / count(*) AS blocks_per_attempt
+FROM fetch_attempts WHERE start_block <= end_block GROUP BY 1
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.operators.cleaning import quant_view, users_view
+from oddsmill.operators.cleaning import quant_view, slim_quant, users_view
 from oddsmill.plans.clean import clean_tables
 from oddsmill.plans.files import write_sorted
 from oddsmill.scaling.ordering import newest, numbered
@@ -32,6 +32,11 @@ def clean_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, clean_tables(Lake.trial(spark, data_dir))["tables"], _CLEANING_REPORT)
 
 
+def published_quant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quant table in the narrow form that is published: ids and numbers only."""
+    return slim_quant(quant_view(Lake(spark, data_dir).read(TRADES)))
+
+
 def sort_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table as stored by wallet and time, with each row's place."""
     return _stored_in_order(users_view(Lake(spark, data_dir).read(TRADES)), USERS)

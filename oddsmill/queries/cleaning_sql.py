@@ -43,3 +43,9 @@ NEWEST_BTC_TRADES = f"""
 SELECT row_no, transaction_hash, log_index, datetime, price, usd_amount, question
 FROM ({_last(10, "FROM trades WHERE contains(question, 'BTC')")})
 """
+
+SLIM_QUANT = f"""
+SELECT ts, block_number, transaction_hash, log_index, market_id, condition_id, event_id, price, usd_amount,
+       token_amount, nonusdc_side AS side, maker, taker
+FROM ({QUANT})
+"""

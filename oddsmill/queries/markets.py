@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.operators.market_feed import market_versions
-from oddsmill.operators.markets import with_settlement
-from oddsmill.operators.tokens import token_answers
+from oddsmill.operators.markets import open_past_their_end, with_settlement
+from oddsmill.operators.tokens import contested_tokens, token_answers
 from oddsmill.operators.updown import updown_shares
 from oddsmill.plans import markets
 from oddsmill.schemas import FILLS, FLAT_FEED, MARKET_FEED, MARKETS, MISSING_MARKETS, UPDOWN_MARKETS
@@ -71,3 +71,15 @@ def market_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each market is open, settled or unclear, and which token won."""
     settled = with_settlement(Lake(spark, data_dir).read(MARKETS))
     return settled.selectExpr("id", "status", "price1", "price2", "winner", "winning_answer")
+
+
+def overdue_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets that have ended but are still stored as open: the work list for the next refresh."""
+    lake = Lake(spark, data_dir)
+    return open_past_their_end(lake.read(MARKETS), lake.read(MARKET_FEED))
+
+
+def token_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens that several markets or sides claim, and the fills whose market depends on who wins."""
+    lake = Lake(spark, data_dir)
+    return contested_tokens(lake.read(FILLS), lake.read(MARKETS), lake.read(MISSING_MARKETS, optional=True))

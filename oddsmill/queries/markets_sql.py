@@ -174,3 +174,23 @@ SELECT id,
        CASE WHEN status = 'settled' THEN IF(price1 >= 0.99, answer1, answer2) END AS winning_answer
 FROM priced
 """
+
+END_TS = r"""
+CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
+     THEN epoch(try_strptime(end_date, '%Y-%m-%dT%H:%M:%SZ'))::BIGINT END"""
+
+OVERDUE_MARKETS = f"""
+SELECT id, token1, end_date, (SELECT floor(epoch(max(fetched_at)))::BIGINT FROM market_feed) - {END_TS} AS overdue_seconds,
+       count(feed_id) AS n_lookups, max(fetched_at) AS last_lookup
+FROM markets LEFT JOIN market_feed ON asked_token = token1 AND token1 <> ''
+WHERE NOT coalesce(closed, false) GROUP BY id, token1, end_date HAVING overdue_seconds > 0
+"""
+
+CONTESTED_TOKENS = f"""
+SELECT token, id AS market_id, side, n_markets,
+       token IN (SELECT token1 FROM markets UNION SELECT token1 FROM missing_markets) IS TRUE
+           AND token IN (SELECT token2 FROM markets UNION SELECT token2 FROM missing_markets) IS TRUE AS sides_differ,
+       (SELECT count(*) FROM order_fills
+        WHERE {IS_EXCHANGE_FILL} AND token = IF(maker_asset_id = '0', taker_asset_id, maker_asset_id)) AS n_fills
+FROM ({token_owners("FROM markets", "FROM missing_markets")}) WHERE n_markets > 1 OR sides_differ
+"""

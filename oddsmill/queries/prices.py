@@ -27,6 +27,11 @@ def market_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.daily_volatility(Lake(spark, data_dir).read(TRADES))
 
 
+def taker_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What takers pay in each market for sweeping several price levels."""
+    return prices.slippage(Lake(spark, data_dir).read(TRADES))
+
+
 def price_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether prices before a market's end match how often YES won."""
     lake = Lake(spark, data_dir)

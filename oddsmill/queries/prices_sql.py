@@ -1,6 +1,6 @@
 """The results of ``queries.prices`` in DuckDB SQL."""
 
-from oddsmill.queries.markets_sql import SETTLEMENTS, UPDOWN_MARKETS
+from oddsmill.queries.markets_sql import END_TS, SETTLEMENTS, UPDOWN_MARKETS
 from oddsmill.queries.shared_sql import (
     DISTINCT_FILLS,
     IS_EXCHANGE_FILL,
@@ -53,11 +53,22 @@ FROM (
 ) GROUP BY 1, 2
 """
 
-DATED_OUTCOMES = rf"""
-SELECT id AS market_id, winner = 'token1' AS yes_won,
-       epoch(try_strptime(end_date, '%Y-%m-%dT%H:%M:%SZ'))::BIGINT AS end_ts
-FROM ({SETTLEMENTS}) JOIN markets USING (id)
-WHERE status = 'settled' AND regexp_full_match(end_date, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ') AND end_ts IS NOT NULL
+SLIPPAGE = f"""
+WITH compared AS (
+    SELECT *, abs(price - IF(taker_direction = 'SELL', max(price) OVER same_order, min(price) OVER same_order)) AS excess,
+           dense_rank() OVER (ORDER BY transaction_hash, asset_id, concat(lower(taker)), taker_direction = 'SELL') AS order_no
+    FROM ({SOUND_TRADES})
+    WINDOW same_order AS (PARTITION BY transaction_hash, market_id, asset_id, concat(lower(taker)), taker_direction = 'SELL')
+)
+SELECT market_id, count(DISTINCT order_no) AS n_orders, count(DISTINCT order_no) FILTER (excess > 0) AS n_sweeps,
+       sum(token_amount) AS token_volume, sum(excess * token_amount) AS slippage_usd,
+       slippage_usd / token_volume AS slippage_per_token
+FROM compared GROUP BY 1
+"""
+
+DATED_OUTCOMES = f"""
+SELECT id AS market_id, winner = 'token1' AS yes_won, {END_TS} AS end_ts
+FROM ({SETTLEMENTS}) JOIN markets USING (id) WHERE status = 'settled' AND end_ts IS NOT NULL
 """
 
 CALIBRATION = f"""

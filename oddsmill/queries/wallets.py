@@ -39,6 +39,11 @@ def top_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.largest_holders(Lake(spark, data_dir).read(TRADES))
 
 
+def open_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each token is held, and by how many wallets, at the end of each traded day."""
+    return positions.daily_open_interest(Lake(spark, data_dir).read(TRADES))
+
+
 def wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wallet's size, breadth, role and rhythm."""
     return behaviour.trading_profiles(Lake(spark, data_dir).read(TRADES))

@@ -107,3 +107,14 @@ FROM deals AS a JOIN deals AS b
  AND b.place > a.place AND b.ts <= a.ts + 3600
 QUALIFY row_number() OVER (PARTITION BY a.place ORDER BY b.place) = 1
 """
+
+OPEN_INTEREST = f"""
+WITH dated AS (SELECT asset_id, wallet, tokens, {UTC_DATE} AS leg_date FROM ({_SIGNED_LEGS})),
+holdings AS (
+    SELECT asset_id, trade_date, wallet, round(sum(tokens), 2) AS holding
+    FROM (SELECT DISTINCT asset_id, leg_date AS trade_date FROM dated) JOIN dated USING (asset_id)
+    WHERE leg_date <= trade_date GROUP BY 1, 2, 3
+)
+SELECT asset_id, trade_date, round(sum(greatest(holding, 0)), 2) AS open_tokens, count(*) FILTER (holding > 0) AS n_holders
+FROM holdings GROUP BY 1, 2
+"""

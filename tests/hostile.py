@@ -33,7 +33,10 @@ FINAL_PRICES = [
     *("['1', '0']", '["0", "1"]', "['0.99','0.01']", "[ '0.005' , \"0.995\" ]", "['1', '0']", "['0', '1']"),
     *("['0.5', '0.5']", "['1', '1']", "['0', '0', '1']", "[1, 0]", "['1\", '0']", "['1', '0']\n", "['1', ", "", None),
 ]
-END_DATES = ["2025-06-17T09:00:00Z", "2025-06-19T00:00:00Z", "2025-06-30T00:00:00Z", "2025-02-30T00:00:00Z", "", None]
+END_DATES = [
+    *("2025-06-01T00:00:00Z", "2025-06-16T12:00:00Z", "2025-06-17T09:00:00Z", "2025-06-19T00:00:00Z"),
+    *("2025-06-30T00:00:00Z", "2025-02-30T00:00:00Z", "", None),
+]
 
 
 def write_hostile_tables(folder: Path, seed: int = 0) -> Path:

@@ -56,8 +56,11 @@ STATEMENTS = {
     markets.token_answer_lookup: markets_sql.TOKEN_ANSWERS,
     markets.market_history: markets_sql.MARKET_VERSIONS,
     markets.market_settlement: markets_sql.SETTLEMENTS,
+    markets.overdue_markets: markets_sql.OVERDUE_MARKETS,
+    markets.token_conflicts: markets_sql.CONTESTED_TOKENS,
     cleaning.clean_quant: cleaning_sql.QUANT,
     cleaning.clean_users: cleaning_sql.USERS,
+    cleaning.published_quant: cleaning_sql.SLIM_QUANT,
     cleaning.sort_users: cleaning_sql.SORTED_USERS,
     cleaning.sort_quant: cleaning_sql.SORTED_QUANT,
     cleaning.latest_trades_preview: cleaning_sql.NEWEST_TRADES,
@@ -76,10 +79,13 @@ STATEMENTS = {
     auditing.quarantine_bad_fills: auditing_sql.FAULTY_FILLS,
     auditing.chain_cross_check: auditing_sql.CHAIN_AGREEMENT,
     auditing.reconcile_transactions: auditing_sql.TRANSACTION_BALANCES,
+    auditing.block_time_conflicts: auditing_sql.DOUBTFUL_BLOCK_TIMES,
+    auditing.request_reliability: auditing_sql.SUCCESS_BY_WIDTH,
     prices.market_bars: prices_sql.BARS,
     prices.market_price_grid: prices_sql.HOURLY_GRID,
     prices.rolling_vwap: prices_sql.TRAILING_VWAP,
     prices.market_volatility: prices_sql.DAILY_VOLATILITY,
+    prices.taker_slippage: prices_sql.SLIPPAGE,
     prices.price_calibration: prices_sql.CALIBRATION,
     prices.event_price_sums: prices_sql.RIVAL_PRICE_SUMS,
     prices.order_flow_imbalance: prices_sql.TAKER_FLOW,
@@ -94,6 +100,7 @@ STATEMENTS = {
     wallets.pnl_leaderboard: wallets_sql.TOP_EARNERS,
     wallets.wallet_fifo_pnl: wallets_sql.FIFO_PROFITS,
     wallets.top_holders: wallets_sql.LARGEST_HOLDERS,
+    wallets.open_interest: wallets_sql.OPEN_INTEREST,
     wallets.wallet_profiles: wallets_sql.PROFILES,
     wallets.wallet_retention: wallets_sql.RETENTION,
     wallets.maker_markouts: wallets_sql.MARKOUTS,
