@@ -37,7 +37,7 @@ _SEGMENT_FEATURES = ("log_legs", "log_size", "maker_share")
 
 @dataclass(frozen=True)
 class Fitted:
-    """A model's output and the figures to judge it by."""
+    """A model's output and the figures that tell how good it is."""
 
     rows: DataFrame
     report: Report

@@ -131,8 +131,8 @@ def trailing_vwap(trades: DataFrame, window_seconds: int = HOUR) -> DataFrame:
     in_both_buckets = seconds.selectExpr("*", f"pmod(ts, {window_seconds}) AS offset").selectExpr(
         "*", f"stack(2, ts - offset, true, ts - offset + {window_seconds}, false) AS (bucket, is_own)"
     )
-    head = "OVER (PARTITION BY market_id, bucket ORDER BY offset)"
-    tail = "OVER (PARTITION BY market_id, bucket ORDER BY offset DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    by_offset = "PARTITION BY market_id, bucket ORDER BY offset"
+    head, tail = f"OVER ({by_offset})", f"OVER ({by_offset} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     sums = (
         f"sum(IF(is_own, {name}, 0)) {head} + coalesce(sum(IF(is_own, 0, {name})) {tail}, 0) AS {name}"
         for name in ("n_trades", "token_cents", "turnover")

@@ -57,8 +57,11 @@ def _ranked_members(trades: DataFrame, min_wallets: int) -> DataFrame:
 def _candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
     # A pair qualifies if it shares at least this part of its two sizes added together.
     part = f"{min_jaccard / (1 + min_jaccard)}D"
-    as_smaller = members.where(f"best_overlap >= 2 * {part} * size").toDF("smaller", "wallet", "n_smaller", "best_smaller")
-    as_larger = members.where(f"best_overlap >= {min_jaccard} * size").toDF("larger", "wallet", "n_larger", "best_larger")
+
+    def front(role: str, min_overlap: str) -> DataFrame:
+        return members.where(f"best_overlap >= {min_overlap}").toDF(role, "wallet", f"n_{role}", f"best_{role}")
+
+    as_smaller, as_larger = front("smaller", f"2 * {part} * size"), front("larger", f"{min_jaccard} * size")
     return (
         salted_join(as_larger, as_smaller, ["wallet"], "inner")
         .where("n_smaller < n_larger OR (n_smaller = n_larger AND smaller < larger)")

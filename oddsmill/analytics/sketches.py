@@ -50,18 +50,3 @@ def trade_size_quantiles(trades: DataFrame) -> DataFrame:
             *("quantiles[0] AS p50_usd", "quantiles[1] AS p90_usd", "quantiles[2] AS p99_usd", "max_usd"),
         )
     )
-
-
-def heavy_makers(fills: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The makers behind at least ``min_share`` of all fills that have a maker.
-
-    A frequent-items summary names a fixed number of candidates, among which are all heavy makers. A second
-    pass counts just those, and everyone else together, so wallets are never shuffled.
-    """
-    makers = fills.where("maker <> ''").selectExpr("lower(maker) AS wallet")
-    (candidates,) = makers.freqItems(["wallet"], max(min_share / 2, 1e-4)).first()
-    wallet = F.col("wallet")
-    counts = makers.groupBy(F.when(wallet.isin(candidates), wallet).alias("wallet")).agg(F.expr("count(1) AS n_fills"))
-    return counts.selectExpr("*", "sum(n_fills) OVER () AS total_fills").where(
-        f"wallet IS NOT NULL AND n_fills >= {min_share} * total_fills"
-    )

@@ -1,4 +1,4 @@
-"""How much is traded: by direction, by market and event, by kind of market, by order, and in fees."""
+"""How much is traded: by direction, by market and event, by kind of market, by maker and order, and in fees."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +91,17 @@ def updown_activity(trades: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
+def heavy_makers(fills: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """The makers behind at least ``min_share`` of all fills that have a maker.
+
+    Counts are combined before the shuffle, so they cost one scan and come out exact. A frequent-items
+    sketch would need a second scan to give any.
+    """
+    counts = fills.where("maker <> ''").groupBy(F.expr("lower(maker) AS wallet")).agg(F.expr("count(1) AS n_fills"))
+    total = counts.selectExpr("sum(n_fills)").scalar()
+    return counts.withColumn("total_fills", total).where(f"n_fills >= {min_share} * total_fills")
+
+
 def order_totals(fills: DataFrame) -> DataFrame:
     """Partial fills put back together into orders, with exact totals in millionths."""
     distinct = drop_copies(fills.drop(*FEE_COLUMNS)).where("order_hash <> ''")

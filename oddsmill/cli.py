@@ -10,7 +10,6 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -36,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logger.setLevel(logging.INFO if options.pop("verbose") else logging.WARNING)
+    logger.setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
     run, settings = options.pop("run"), dict(options.pop("conf"))
     target = start_session(f"oddsmill {options.pop('command')}", settings)
     try:
@@ -72,7 +71,7 @@ class _Commands:
         parser = self._parsers.add_parser(name, help=description.partition("\n")[0], description=description)
         parser.set_defaults(run=run)
         parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
-        parser.add_argument("-v", "--verbose", action="store_true", help="log each stage's and batch's report")
+        parser.add_argument("-q", "--quiet", action="store_true", help="don't log each stage's and batch's report")
         return parser
 
     def on_lake(self, name: str, run: Callable[..., Any], summary: str = "") -> argparse.ArgumentParser:
@@ -96,6 +95,7 @@ def _add_ingestion(commands: _Commands) -> None:
     blocks = parser.add_mutually_exclusive_group()
     blocks.add_argument("--range", dest="block_range", nargs=2, type=int, default=(), metavar=("FIRST", "LAST"))
     blocks.add_argument("--blocks", type=int, metavar="N", help="the last N blocks")
+    parser.add_argument("--merge", dest="append", action="store_true", help="append to the main tables at once")
     commands.on_lake("ingest-continue", ingest.ingest_new_blocks)
     parser = commands.on_lake("refetch", ingest.refetch_failed)
     parser.add_argument("range_files", nargs="*", metavar="FILE", help="text files of 'start-end' lines")
@@ -175,11 +175,14 @@ def _add_streams(commands: _Commands) -> None:
         parser.add_argument("--max-files", type=int, default=Source.max_files, help="files per batch")
         parser.add_argument("--interval", type=int, default=BLOCK_SECONDS, help="seconds between looks for new files")
         parser.add_argument("--once", action="store_true", help="stop once caught up")
+        if stream is chain.follow_chain:
+            parser.add_argument("--first-block", type=int, default=0, help="skip the logs of earlier blocks")
 
 
 def _add_tools(commands: _Commands) -> None:
-    parser = commands.on_session("sort", files.sort_file, "Store a users or quant table in its total order.")
+    parser = commands.on_session("sort", files.sort_file)
     parser.add_argument("table", type=_table_among(USERS, QUANT))
+    parser.add_argument("--trial", dest="trial_rows", type=int, metavar="N", help="only the first N rows")
     parser.add_argument("-i", "--input", dest="source", required=True)
     parser.add_argument("-o", "--output", required=True)
     parser = commands.on_session("query", _query)
@@ -194,16 +197,17 @@ def _add_tools(commands: _Commands) -> None:
     parser.add_argument("-o", "--output", required=True)
 
 
-def _ingest(lake: Lake, block_range: Sequence[int], blocks: int | None) -> Report:
+def _ingest(lake: Lake, block_range: Sequence[int], blocks: int | None, append: bool) -> Report:
     """Write the fills, trades, quant and users of a block range, the last N blocks, or all, as session tables."""
-    return ingest.ingest_range(lake, *block_range) if blocks is None else ingest.ingest_latest(lake, blocks)
+    if blocks is not None:
+        block_range = ingest.latest_blocks(lake, blocks)
+    return ingest.ingest_range(lake, *block_range, append=append)
 
 
 def _follow(
-    stream: Callable[[Lake, Source], Report], lake: Lake, landing: str | None, max_files: int, interval: int, once: bool
+    stream: Callable[..., Report], lake: Lake, landing: str | None, max_files: int, interval: int, once: bool, **options
 ) -> Report:
-    source = Source(landing, max_files)
-    return stream(lake, source if once else replace(source, follow_seconds=interval))
+    return stream(lake, Source(landing, max_files, None if once else interval), **options)
 
 
 def _query(spark: SparkSession, name: str, data: str, output: str | None) -> Report | DataFrame:

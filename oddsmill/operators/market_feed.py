@@ -60,11 +60,6 @@ def identified_markets(feed: DataFrame) -> DataFrame:
     return flatten_feed(feed).where("id <> ''")
 
 
-def unusable_responses(feed: DataFrame) -> DataFrame:
-    """The feed rows that ``flatten_feed`` skips: nothing found, cut off, or not JSON."""
-    return feed.where(F.get(json_values("payload", "struct<id string>"), 0).isNull())
-
-
 def market_versions(feed: DataFrame) -> DataFrame:
     """Each market's responses collapsed into versions, with the time from which and until which each held."""
     content = f"struct({', '.join(VERSIONED_COLUMNS)})"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import iso_seconds
 from oddsmill.operators.market_feed import FEED_ORDER, flatten_feed, identified_markets
-from oddsmill.scaling.joins import Lookup
+from oddsmill.scaling.joins import Lookup, without_keys
 from oddsmill.scaling.winners import keep_first, keep_last
 from oddsmill.schemas import MARKETS
 
@@ -45,7 +45,7 @@ def open_past_their_end(markets: DataFrame, feed: DataFrame) -> DataFrame:
 def newly_listed(markets: DataFrame, feed: DataFrame) -> DataFrame:
     """The markets that the listing shows and ``markets`` lacks, each as it was first seen."""
     listed = keep_first(identified_markets(feed.where("asked_token IS NULL")), ["id"], FEED_ORDER)
-    return listed.join(markets, "id", "left_anti").selectExpr(*MARKETS.columns)
+    return without_keys(listed.selectExpr(*MARKETS.columns), markets.select("id"))
 
 
 def refresh_markets(markets: DataFrame, feed: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def recovered_markets(tokens: DataFrame, feed: DataFrame, already_recovered: Dat
     wanted = Lookup.of(tokens.selectExpr("token AS asked_token"), "asked_token")
     answers = keep_last(identified_markets(wanted.join(feed, "left_semi")), ["asked_token"], FEED_ORDER)
     found = keep_last(answers, ["id"], FEED_ORDER)
-    return found.join(already_recovered, "id", "left_anti").selectExpr(*MARKETS.columns)
+    return without_keys(found.selectExpr(*MARKETS.columns), already_recovered.select("id"))
 
 
 def with_settlement(markets: DataFrame) -> DataFrame:

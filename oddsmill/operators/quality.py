@@ -29,14 +29,14 @@ def check_purity(fills: DataFrame, tokens: Lookup) -> DataFrame:
     counts = flag_fills(pairs, tokens).selectExpr(
         "coalesce(sum(n), 0) AS n_rows", "coalesce(sum(IF(is_listed, 0, n)), 0) AS n_bad"
     )
-    return _verdict("purity", counts, "n_bad = 0")
+    return _check("purity", counts, "n_bad = 0")
 
 
 def check_volume(fills: DataFrame, expected_rows: tuple[int, int] = EXPECTED_ROWS) -> DataFrame:
     """Passes if the number of fills is within the expected bounds."""
     fewest, most = expected_rows
     counts = fills.selectExpr("count(1) AS n_rows", "0L AS n_bad")
-    return _verdict("volume", counts, f"n_rows BETWEEN {fewest} AND {most}")
+    return _check("volume", counts, f"n_rows BETWEEN {fewest} AND {most}")
 
 
 def check_prices(trades: DataFrame) -> DataFrame:
@@ -45,10 +45,10 @@ def check_prices(trades: DataFrame) -> DataFrame:
     counts = trades.selectExpr(
         "count(1) AS n_rows", f"count_if((price BETWEEN {lowest} AND {highest}) IS NOT TRUE) AS n_bad"
     )
-    return _verdict("price_sanity", counts, f"100 * (n_rows - n_bad) > {SANE_PERCENT} * n_rows")
+    return _check("price_sanity", counts, f"100 * (n_rows - n_bad) > {SANE_PERCENT} * n_rows")
 
 
-def _verdict(name: str, counts: DataFrame, condition: str) -> DataFrame:
+def _check(name: str, counts: DataFrame, condition: str) -> DataFrame:
     return counts.selectExpr(f"'{name}' AS check_name", "n_rows", "n_bad", f"{condition} AS passed")
 
 
@@ -89,7 +89,7 @@ def compare_with_chain(logs: DataFrame, fills: DataFrame) -> DataFrame:
             F.expr("sum(n_stored) AS n_stored"),
         )
         .where("n_logs > 0")
-        .withColumn("status", F.expr("CASE WHEN n_stored = 0 THEN 'absent' WHEN agrees THEN 'equal' ELSE 'differs' END"))
+        .selectExpr("*", "CASE WHEN n_stored = 0 THEN 'absent' WHEN agrees THEN 'equal' ELSE 'differs' END AS status")
         .drop("agrees")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.fills import is_exchange_fill, of_seller
-from oddsmill.scaling.joins import Lookup
+from oddsmill.scaling.joins import Lookup, without_keys
 from oddsmill.scaling.winners import keep_last
 from oddsmill.settings import CASH
 
@@ -89,7 +89,7 @@ def traded_tokens(fills: DataFrame) -> DataFrame:
 
 def unknown_tokens(fills: DataFrame, markets: DataFrame, recovered: DataFrame | None = None) -> DataFrame:
     """The traded tokens that no market lists."""
-    return traded_tokens(fills).join(token_claims(markets, recovered).select("token").distinct(), "token", "left_anti")
+    return without_keys(traded_tokens(fills), token_claims(markets, recovered).select("token").distinct())
 
 
 def contested_tokens(fills: DataFrame, markets: DataFrame, recovered: DataFrame | None = None) -> DataFrame:

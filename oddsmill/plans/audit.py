@@ -11,11 +11,11 @@ from oddsmill.sources.range_files import write_ranges
 
 def quarantine_fills(lake: Lake) -> Report:
     """Split the fills into ``quarantined_fills``, whole and with a reason, and ``sound_fills``."""
-    judged = with_fault(lake.read(FILLS))
+    checked = with_fault(lake.read(FILLS))
     faulty, sound = side_by_side(
         lake.spark,
-        lambda: lake.stage(QUARANTINED_FILLS, judged.where("reason IS NOT NULL")),
-        lambda: lake.stage(SOUND_FILLS, judged.where("reason IS NULL").drop("reason")),
+        lambda: lake.stage(QUARANTINED_FILLS, checked.where("reason IS NOT NULL")),
+        lambda: lake.stage(SOUND_FILLS, checked.where("reason IS NULL").drop("reason")),
     )
     lake.publish("quarantine", [faulty, sound])
     return report("quarantine", quarantined=faulty.n_rows, sound=sound.n_rows)

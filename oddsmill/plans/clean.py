@@ -25,23 +25,25 @@ def clean_tables(lake: Lake, tables: Sequence[Table] = (USERS, QUANT), trial_row
     if trial_rows is not None:
         trades = trades.orderBy(*CHAIN_ORDER).limit(trial_rows)
 
-    def stage(table: Table) -> tuple[Part, float]:
+    def stage(table: Table) -> tuple[Part, int, float]:
         started = time.monotonic()
         target = table if trial_rows is None else table.named(f"{table.name}_trial")
-        return lake.stage(target, _VIEWS[table.name](trades)), time.monotonic() - started
+        part = lake.stage(target, _VIEWS[table.name](trades))
+        return part, part.rows.count(), time.monotonic() - started
 
     losses, *staged = side_by_side(
         lake.spark, lambda: cleaning_losses(trades).first().asDict(), *(partial(stage, table) for table in tables)
     )
-    lake.publish("clean", [part for part, _ in staged])
+    parts = {part.table.name: part for part, _, _ in staged}
+    lake.publish("clean", parts.values())
     figures = [
         {
             "table_name": part.table.name,
             **losses,
-            "output_rows": part.n_rows,
-            "ratio": share(part.n_rows, losses["input_rows"]),
+            "output_rows": n_stored,
+            "ratio": share(n_stored, losses["input_rows"]),
             "elapsed_seconds": elapsed,
         }
-        for part, elapsed in staged
+        for part, n_stored, elapsed in staged
     ]
-    return report("clean", {part.table.name: part for part, _ in staged}, tables=figures)
+    return report("clean", parts, tables=figures)

@@ -89,9 +89,12 @@ def write_sorted(rows: DataFrame, table: Table, output: str) -> Report:
     return report("sort", table=table.name, rows=n_stored)
 
 
-def sort_file(spark: SparkSession, table: Table, source: str, output: str) -> Report:
-    """``write_sorted`` for the users or quant table at ``source``."""
-    return write_sorted(read_folders(spark, table, [source]), table, output)
+def sort_file(spark: SparkSession, table: Table, source: str, output: str, trial_rows: int | None = None) -> Report:
+    """Store the users or quant table at ``source`` in its total order; a trial takes its first rows by block."""
+    rows = read_folders(spark, table, [source])
+    if trial_rows is not None:
+        rows = rows.orderBy(*table.chronology).limit(trial_rows)
+    return write_sorted(rows, table, output)
 
 
 def _readable(spark: SparkSession, patterns: Sequence[str]) -> Listing:
@@ -104,6 +107,6 @@ def _readable(spark: SparkSession, patterns: Sequence[str]) -> Listing:
 def _describe(spark: SparkSession, listing: Listing) -> list[dict]:
     counts = count_rows(spark, listing.inputs)
     return [
-        {"source_file": file.name, "file_rank": rank, "n_rows": n, "running_rows": so_far, "size_bytes": file.size_bytes}
-        for rank, (file, n, so_far) in enumerate(zip(listing.inputs, counts, accumulate(counts)), start=1)
+        {"source_file": file.name, "file_rank": rank, "n_rows": n, "running_rows": total, "size_bytes": file.size_bytes}
+        for rank, (file, n, total) in enumerate(zip(listing.inputs, counts, accumulate(counts)), start=1)
     ]

@@ -4,11 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from oddsmill.plans.ingest import LAST_BLOCK
+from oddsmill.plans.markets import LAST_FEED_ID
+from oddsmill.plans.process import PROCESSED
 from oddsmill.reports import Report, report
-from oddsmill.schemas import MARKET_FEED, RAW_LOGS, Table
+from oddsmill.schemas import FILLS, MARKET_FEED, MARKETS, RAW_LOGS, TRADES, Table
 from oddsmill.sources.downloads import conform, read_market_responses, read_node_logs
 from oddsmill.sources.lake import Lake, Mode
 
+# The saved progress that no longer holds once a table has been replaced from outside.
+_OUTDATED = {FILLS.name: [LAST_BLOCK], TRADES.name: [PROCESSED], MARKETS.name: [LAST_FEED_ID]}
+
 
 def import_table(lake: Lake, table: Table, paths: Sequence[str]) -> Report:
     """Replace a table by published Parquet files of one schema, brought into the table's own."""
@@ -28,5 +34,5 @@ def import_responses(lake: Lake, paths: Sequence[str]) -> Report:
 
 def _store(lake: Lake, job: str, table: Table, rows: DataFrame, mode: Mode) -> Report:
     part = lake.stage(table, rows, mode)
-    lake.publish(job, [part])
+    lake.publish(job, [part], progress=dict.fromkeys(_OUTDATED.get(table.name, [])))
     return report(job, {table.name: part}, table=table.name, rows=part.n_rows)

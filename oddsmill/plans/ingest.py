@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -30,9 +30,10 @@ from oddsmill.schemas import (
     MARKETS,
     RAW_LOGS,
     REFETCH_RESULTS,
+    Table,
 )
 from oddsmill.session import checkpoint, side_by_side
-from oddsmill.sources.lake import Lake, Mode, run_stamp
+from oddsmill.sources.lake import Lake, Mode, Part, run_stamp
 from oddsmill.sources.previews import refresh_previews
 from oddsmill.sources.range_files import parse_ranges, read_lines, write_ranges
 from oddsmill.sources.session_files import session_name
@@ -58,28 +59,38 @@ def last_ingested_block(lake: Lake) -> int:
     return lake.read(FILLS, optional=True).selectExpr("coalesce(max(block_number), 0)").first()[0]
 
 
-def ingest_range(lake: Lake, first_block: int | None = None, last_block: int | None = None) -> Report:
+def advanced_mark(lake: Lake, fills: Part, first_block: int) -> dict[str, int]:
+    """The progress that moves a saved block past fills taken from ``first_block`` on, unless that skips blocks."""
+    saved, reached = lake.progress(LAST_BLOCK), fills.figures["last_block"]
+    return {} if None in (saved, reached) or first_block > saved + 1 else {LAST_BLOCK: max(saved, reached)}
+
+
+def ingest_range(
+    lake: Lake, first_block: int | None = None, last_block: int | None = None, *, append: bool = False
+) -> Report:
     """Write the fills of a block range, with their trades, quant and users, as session tables.
 
-    Both ends are included, and None leaves one open. The main tables stay as they are until a merge.
+    Both ends are included, and None leaves one open. The main tables stay as they are until a merge,
+    unless the session tables are to be appended at once.
     """
     wanted = _block_range(first_block, last_block)
     logs, tokens, census = side_by_side(
         lake.spark, partial(timed_logs, lake), partial(stored_token_map, lake), partial(_count_logs, lake, wanted)
     )
     parts = stage_chain_tables(lake, decode_fills(logs.where(wanted)), tokens, Mode.REPLACE, _session("session"))
-    lake.publish("ingest", parts.values())
+    progress = advanced_mark(lake, parts[FILLS], first_block or 0)
+    lake.publish("ingest", (_for_main_tables(parts) if append else parts).values(), progress=progress)
     refresh_previews(lake, *parts, parts=parts)
     dropped = {"unreadable_block": census["n_unreadable"], "no_time": census["n_wanted"] - parts[FILLS].n_rows}
     return report("ingest", by_name(parts), rows=row_counts(parts), logs_dropped=dropped)
 
 
-def ingest_latest(lake: Lake, n_blocks: int) -> Report:
-    """``ingest_range`` for the last ``n_blocks`` up to the highest block that has landed."""
+def latest_blocks(lake: Lake, n_blocks: int) -> tuple[int, int]:
+    """The range of the last ``n_blocks`` up to the highest block that has landed."""
     if n_blocks < 1:
         raise ValueError(f"the number of blocks must be positive, not {n_blocks}")
     head = with_block_numbers(lake.read(RAW_LOGS)).selectExpr("greatest(max(block_number), 1)").first()[0]
-    return ingest_range(lake, max(1, head - n_blocks + 1), head)
+    return max(1, head - n_blocks + 1), head
 
 
 def ingest_new_blocks(lake: Lake) -> Report:
@@ -88,9 +99,7 @@ def ingest_new_blocks(lake: Lake) -> Report:
         lake.spark, partial(last_ingested_block, lake), partial(timed_logs, lake), partial(stored_token_map, lake)
     )
     fills = decode_fills(logs.where(f"block_number > {mark}"))
-    session = stage_chain_tables(lake, fills, tokens, Mode.APPEND, _session("session"))
-    # The session tables' folders become folders of the main tables, in the same step as the block is saved.
-    parts = {table: replace(part, table=table) for table, part in session.items()}
+    parts = _for_main_tables(stage_chain_tables(lake, fills, tokens, Mode.REPLACE, _session("session")))
     reached = parts[FILLS].figures["last_block"] or mark
     lake.publish("ingest-continue", parts.values(), progress={LAST_BLOCK: reached})
     return report("ingest-continue", by_name(parts), after_block=mark, last_block=reached, rows=row_counts(parts))
@@ -112,12 +121,12 @@ def refetch_failed(lake: Lake, range_files: Sequence[str] = ()) -> Report:
     recovered, still_failing = ranges.where("recovered"), ranges.where("NOT recovered")
     still_failing_path = f"{lake.root}/still_failing/{run_stamp()}"
 
-    def stage_fills():
+    def stage_fills() -> dict[Table, Part]:
         blocks = Lookup.of(blocks_within(logs, recovered), "block_number")
         fills = drop_copies(decode_fills(blocks.join(logs, "left_semi")))
         return stage_chain_tables(lake, fills, tokens, Mode.REPLACE, _session("refetched"))
 
-    def stage_results():
+    def stage_results() -> Part:
         counted = count_fills_per_range(recovered, decode_fills(logs)).selectExpr(*RANGE_KEY, "true", "n_fills")
         return lake.stage(REFETCH_RESULTS, still_failing.selectExpr("*", "0L AS n_fills").union(counted))
 
@@ -151,14 +160,13 @@ def rebuild_updown(
     )
     fills = decode_fills(logs.where(wanted))
     fills = drop_copies(fills_of_tokens(fills, tokens) if tokens.n_rows else fills)
-    if mark is None:
-        mode, backup = Mode.REPLACE, {FILLS_BACKUP.name: lake.folders(FILLS)}
-    else:
-        mode, backup, fills = Mode.APPEND, {}, unseen(fills, lake.read(FILLS), FILL_KEY)
-    part = lake.stage(FILLS, fills, mode, last_block="max(block_number)")
+    if mark is not None:
+        fills = unseen(fills, lake.read(FILLS), FILL_KEY)
+    part = lake.stage(FILLS, fills, Mode.REPLACE if mark is None else Mode.APPEND, last_block="max(block_number)")
     if tokens.n_rows and not check_purity(part.rows, tokens).first()["passed"]:
         raise RuntimeError(f"{part.path} holds fills of other markets and was not published")
     reached = part.figures["last_block"] or mark or first_block - 1
+    backup = {FILLS_BACKUP.name: lake.folders(FILLS)} if lake.progress(LAST_REBUILT_BLOCK) is None else {}
     lake.publish("rebuild-updown", [part], progress={LAST_REBUILT_BLOCK: reached, LAST_BLOCK: reached}, repoint=backup)
     return report("rebuild-updown", {FILLS.name: part}, tokens=tokens.n_rows, rows=part.n_rows, last_block=reached)
 
@@ -183,6 +191,11 @@ def _session(kind: str) -> Naming:
     return lambda table: table.named(session_name(table, kind, stamp))
 
 
+def _for_main_tables(session: Mapping[Table, Part]) -> dict[Table, Part]:
+    """Session tables as additions to their main tables, which take over the folders without copying them."""
+    return {table: replace(part, table=table, mode=Mode.APPEND) for table, part in session.items()}
+
+
 def _failure_lines(lake: Lake, range_files: Sequence[str]) -> DataFrame:
     if range_files:
         return read_lines(lake.spark, range_files)

@@ -99,10 +99,11 @@ def build_filter(lake: Lake, *, preview: bool = False) -> Report:
         # There are a few assets and at most some hundred periods.
         groups = sorted(updown_shares(markets).collect())
         kinds = {f"{group.asset} {group.period}": group.n_markets for group in groups}
-        return report("build-filter", kept=sum(kinds.values()), share=share(sum(kinds.values()), markets.count()), kinds=kinds)
-    part, n_markets = side_by_side(lake.spark, lambda: lake.stage(UPDOWN_MARKETS, updown_filter(markets)), markets.count)
+        n_kept = sum(kinds.values())
+        return report("build-filter", kept=n_kept, share=share(n_kept, markets.count()), kinds=kinds)
+    part, n_all = side_by_side(lake.spark, lambda: lake.stage(UPDOWN_MARKETS, updown_filter(markets)), markets.count)
     lake.publish("build-filter", [part])
-    return report("build-filter", {UPDOWN_MARKETS.name: part}, kept=part.n_rows, share=share(part.n_rows, n_markets))
+    return report("build-filter", {UPDOWN_MARKETS.name: part}, kept=part.n_rows, share=share(part.n_rows, n_all))
 
 
 def lift_filter(lake: Lake) -> Report:
@@ -114,6 +115,8 @@ def lift_filter(lake: Lake) -> Report:
 def shrink_fills(lake: Lake, *, dry_run: bool = False) -> Report:
     """Keep only the fills of the filter's markets. The full table becomes ``order_fills_backup``, uncopied."""
     lake.require(UPDOWN_MARKETS, MARKETS, FILLS)
+    if not lake.folders(UPDOWN_MARKETS):
+        raise ValueError("the filter has been lifted, so no fill would be kept; build it first")
     fills = lake.read(FILLS)
     kept = fills_of_tokens(fills, token_set(lake.read(MARKETS).join(lake.read(UPDOWN_MARKETS), "id", "left_semi")))
     if dry_run:

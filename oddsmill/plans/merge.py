@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +19,16 @@ from oddsmill.reports import Report, report
 from oddsmill.scaling.joins import unseen
 from oddsmill.schemas import FILL_KEY, FILLS, Table
 from oddsmill.session import local_table, side_by_side
-from oddsmill.sources.inputs import find_inputs, read_inputs
-from oddsmill.sources.lake import Lake, Mode, Part
+from oddsmill.sources.inputs import InputFile, find_inputs, read_inputs
+from oddsmill.sources.lake import Lake, Mode, Part, read_folders
 from oddsmill.sources.session_files import Waiting, retirement, waiting_files
 
 # The kinds of session table that each merge takes, in order of precedence.
 CONSOLIDATED_KINDS = ("session", "refetched", "append")
 DEDUPLICATED_KINDS = ("session", "pending", "refetched")
 
-# The fill table's last folder as of the last deduplicating merge.
-DISTINCT_UP_TO = "distinct_up_to"
+# The progress key for the fill table's folders that, taken together, are known to hold no fill twice.
+DISTINCT_FOLDERS = "distinct_fill_folders"
 
 FILLS_BY_RANK = FILLS.plus("file_rank int")
 FILLS_BY_ORIGIN = FILLS.plus("origin string")
@@ -38,56 +37,62 @@ MAIN = "main"
 
 @dataclass(frozen=True)
 class StagedMerge:
-    """A deduplicated fill table, or an addition to one, with the progress to publish and the figures to report."""
+    """A deduplicated fill table: the ``settled`` folders that it keeps, and the ``part`` with all its other rows."""
 
+    settled: list[str]
     part: Part
-    progress: dict[str, Any]
     figures: dict[str, int]
 
+    def publish(self, lake: Lake, job: str, merged_files: Sequence[InputFile], *others: Part, **progress: int) -> None:
+        """Switch to the merged table and retire its inputs, in one step with any other parts and progress."""
+        retired, marks = retirement(lake, merged_files)
+        marks[DISTINCT_FOLDERS] = [*self.settled, self.part.path]
+        lake.publish(job, [self.part, *others], progress=marks | progress, repoint=retired | {FILLS.name: self.settled})
 
-def fills_with_origin(lake: Lake) -> DataFrame:
-    """The fill table with the kind of input that brought each row; 'main' if no deduplicating merge did."""
-    stored = lake.read(FILLS_BY_ORIGIN, optional=True)
+
+def fills_with_origin(lake: Lake, folders: Sequence[str] | None = None) -> DataFrame:
+    """The fill table, or some of its folders, with the kind of input that a merge took each row from, or 'main'."""
+    stored = read_folders(lake.spark, FILLS_BY_ORIGIN, lake.folders(FILLS) if folders is None else folders)
     return stored.withColumn("origin", F.expr(f"coalesce(origin, '{MAIN}')"))
 
 
 def has_distinct_fills(lake: Lake) -> bool:
-    """Whether the fill table is still as a deduplicating merge left it."""
-    return lake.folders(FILLS)[-1:] == [lake.progress(DISTINCT_UP_TO)]
+    """Whether nothing has been added to the fill table since it was last deduplicated."""
+    return set(lake.folders(FILLS)) <= set(lake.progress(DISTINCT_FOLDERS, []))
 
 
 def read_waiting(lake: Lake, waiting: Waiting) -> DataFrame:
     """The rows of fill files with their precedence, and their kind as ``origin``."""
-    kinds = F.split(F.lit(",".join(waiting.kinds)), ",")
-    return read_inputs(lake.spark, waiting.files, FILLS.types).withColumn("origin", F.get(kinds, F.expr("file_rank - 1")))
+    origin = F.expr(f"element_at(split('{','.join(waiting.kinds)}', ','), file_rank)")
+    return read_inputs(lake.spark, waiting.files, FILLS.types).withColumn("origin", origin)
 
 
 def stage_merge(lake: Lake, arrivals: DataFrame) -> StagedMerge:
     """Stage the first copy of each fill among the stored ones and ``arrivals``, which come after them.
 
-    Only the first merge has to rewrite the history. After it the table is known to be free of copies, and
-    just the unseen arrivals are appended.
+    The history that earlier merges have settled is not rewritten. Only its keys are read.
     """
-    stored = fills_with_origin(lake)
-    is_append = has_distinct_fills(lake)
+    folders, known_distinct = lake.folders(FILLS), set(lake.progress(DISTINCT_FOLDERS, []))
+    settled = [path for path in folders if path in known_distinct]
+    history = read_folders(lake.spark, FILLS, settled)
+    unsettled = fills_with_origin(lake, [path for path in folders if path not in known_distinct])
+    candidates = unsettled.selectExpr("*", "0 AS file_rank", "0L AS position").unionByName(arrivals)
 
     def stage() -> Part:
-        if is_append:
-            first_copies = drop_copies(arrivals.selectExpr(*stored.columns, *PRECEDENCE), PRECEDENCE)
-            return lake.stage(FILLS, unseen(first_copies.drop(*PRECEDENCE), stored, FILL_KEY), Mode.APPEND)
-        everything = stored.selectExpr("*", "0 AS file_rank", "0L AS position").unionByName(arrivals)
-        return lake.stage(FILLS, drop_copies(everything, PRECEDENCE).drop(*PRECEDENCE))
-
-    part, n_stored, n_arrived = side_by_side(lake.spark, stage, stored.count, arrivals.count)
-    n_read, n_merged = n_stored + n_arrived, part.n_rows + (n_stored if is_append else 0)
-    return StagedMerge(
-        part,
-        {} if is_append and not part.n_rows else {DISTINCT_UP_TO: part.path},
-        {"rows_read": n_read, "rows_written": part.n_rows, "rows_stored": n_merged, "copies_removed": n_read - n_merged},
-    )
+        first_copies = drop_copies(candidates, PRECEDENCE).drop(*PRECEDENCE)
+        return lake.stage(FILLS, unseen(first_copies, history, FILL_KEY) if settled else first_copies, Mode.APPEND)
+
+    part, n_settled, n_candidates = side_by_side(lake.spark, stage, history.count, candidates.count)
+    figures = {
+        "rows_read": n_settled + n_candidates,
+        "rows_written": part.n_rows,
+        "rows_stored": n_settled + part.n_rows,
+        "copies_removed": n_candidates - part.n_rows,
+    }
+    return StagedMerge(settled, part, figures)
 
 
-def merge_fills(lake: Lake, patterns: Sequence[str] | None = None, *, again: bool = False) -> Report:
+def merge_fills(lake: Lake, patterns: Sequence[str] = (), *, again: bool = False) -> Report:
     """Merge fill files into the fill table, keeping the first copy of each fill.
 
     The files are ``patterns``, in order of precedence, or else the waiting session, pending and refetched
@@ -95,20 +100,20 @@ def merge_fills(lake: Lake, patterns: Sequence[str] | None = None, *, again: boo
     """
     waiting = _fill_files(lake, patterns, again)
     merged = stage_merge(lake, read_waiting(lake, waiting))
-    retired, progress = retirement(lake, waiting.files)
-    lake.publish("merge-fills", [merged.part], progress=merged.progress | progress, repoint=retired)
+    merged.publish(lake, "merge-fills", waiting.files)
     return report("merge-fills", files=len(waiting.files), skipped=waiting.skipped, **merged.figures)
 
 
-def account_for_merge(lake: Lake, patterns: Sequence[str] | None = None) -> DataFrame:
+def account_for_merge(lake: Lake, patterns: Sequence[str] = ()) -> DataFrame:
     """What ``merge_fills`` would take from each input that has rows, and how much of that it would keep."""
     files = _fill_files(lake, patterns, again=False).files
-    key_types = {name: FILLS.types[name] for name in FILL_KEY}
     stored = lake.read(FILLS, optional=True).selectExpr(*FILL_KEY, "0 AS file_rank")
-    accounts = merge_accounts(stored.union(read_inputs(lake.spark, files, key_types).drop("position")))
+    arrivals = read_inputs(lake.spark, files, FILLS.types).select(*FILL_KEY, "file_rank")
     names = [{"file_rank": rank, "source_file": name} for rank, name in enumerate([MAIN, *(f.name for f in files)])]
-    return accounts.join(local_table(lake.spark, names, "file_rank int, source_file string"), "file_rank").select(
-        "source_file", "rows_in", "rows_kept", "rows_removed"
+    return (
+        merge_accounts(stored.union(arrivals))
+        .join(local_table(lake.spark, names, "file_rank int, source_file string"), "file_rank")
+        .select("source_file", "rows_in", "rows_kept", "rows_removed")
     )
 
 
@@ -122,7 +127,8 @@ def consolidate_sessions(lake: Lake) -> Report:
         waiting = waiting_files(lake, table, CONSOLIDATED_KINDS)
         if not waiting.files:
             return waiting, None
-        return waiting, lake.stage(table, read_inputs(lake.spark, waiting.files, table.types).drop("position"), Mode.APPEND)
+        rows = read_inputs(lake.spark, waiting.files, table.types).drop("position")
+        return waiting, lake.stage(table, rows, Mode.APPEND)
 
     staged = side_by_side(lake.spark, *(partial(stage, table) for table in CHAIN_TABLES))
     files = [file for waiting, _ in staged for file in waiting.files]
@@ -146,12 +152,12 @@ def remove_copies(lake: Lake, tables: Sequence[Table]) -> Report:
         return lake.stage(table, drop_copies(lake.read(table), key=(*FILL_KEY, "role")))
 
     parts = {part.table.name: part for part in side_by_side(lake.spark, *(partial(stage, table) for table in tables))}
-    progress = {DISTINCT_UP_TO: parts[FILLS.name].path} if FILLS.name in parts else {}
+    progress = {DISTINCT_FOLDERS: [parts[FILLS.name].path]} if FILLS.name in parts else {}
     lake.publish("dedup", parts.values(), progress=progress)
     return report("dedup", parts, rows={name: part.n_rows for name, part in parts.items()})
 
 
-def _fill_files(lake: Lake, patterns: Sequence[str] | None, again: bool) -> Waiting:
+def _fill_files(lake: Lake, patterns: Sequence[str], again: bool) -> Waiting:
     if not patterns:
         return waiting_files(lake, FILLS, DEDUPLICATED_KINDS, include_retired=again)
     listing = find_inputs(lake.spark, patterns)

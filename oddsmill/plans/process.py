@@ -12,7 +12,14 @@ from oddsmill.operators.merging import drop_copies
 from oddsmill.operators.snapshot import snapshot_fills
 from oddsmill.operators.tokens import fills_of_tokens
 from oddsmill.operators.trades import TokenMap, extract_trades
-from oddsmill.plans.derived import TOKEN_SOURCES, TRADE_TABLES, by_name, row_counts, stage_trade_tables, stored_token_map
+from oddsmill.plans.derived import (
+    TOKEN_SOURCES,
+    TRADE_TABLES,
+    by_name,
+    row_counts,
+    stage_trade_tables,
+    stored_token_map,
+)
 from oddsmill.plans.markets import recover_markets
 from oddsmill.plans.merge import has_distinct_fills
 from oddsmill.reports import Report, logger, report, share

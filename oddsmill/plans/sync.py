@@ -21,7 +21,7 @@ from oddsmill.scaling.joins import Lookup
 from oddsmill.schemas import FETCH_ATTEMPTS, FILLS, PENDING_RANGES, RAW_LOGS
 from oddsmill.session import checkpoint, side_by_side
 from oddsmill.sources.lake import Lake, Mode
-from oddsmill.sources.session_files import derived_files, retirement, waiting_files
+from oddsmill.sources.session_files import derived_files, waiting_files
 
 
 def sync_fill_table(lake: Lake) -> Report:
@@ -39,9 +39,8 @@ def sync_fill_table(lake: Lake) -> Report:
     )
     last_in_line = fetched.selectExpr("*", f"{len(waiting.files) + 1} AS file_rank", "0L AS position")
     merged = stage_merge(lake, read_waiting(lake, waiting).unionByName(last_in_line))
-    retired, progress = retirement(lake, [*waiting.files, *derived_files(lake, waiting, TRADE_TABLES)])
-    progress |= merged.progress | {LAST_BLOCK: reached}
-    lake.publish("sync-fills", [merged.part, ledger], progress=progress, repoint=retired)
+    merged_files = [*waiting.files, *derived_files(lake, waiting, TRADE_TABLES)]
+    merged.publish(lake, "sync-fills", merged_files, ledger, **{LAST_BLOCK: reached})
     return report(
         "sync-fills",
         **merged.figures,

@@ -36,7 +36,8 @@ def status(lake: Lake) -> Report:
     """
     version = lake.version
     in_use = {path for paths in (*version.folders.values(), *version.upserts.values()) for path in paths}
-    written = {entry.path.rpartition("/")[0] for entry in lake.storage.matches(f"{literal(lake.root)}/*/*/part-00000-*.parquet")}
+    first_files = lake.storage.matches(f"{literal(lake.root)}/*/*/part-00000-*.parquet")
+    written = {entry.path.rpartition("/")[0] for entry in first_files}
     return report(
         "status",
         version=version.number,

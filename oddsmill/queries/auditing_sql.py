@@ -106,7 +106,8 @@ WITH blocks AS (
 )
 SELECT * EXCLUDE (plausible_ts),
        CASE WHEN plausible_ts IS NULL THEN 'implausible' WHEN earliest_ts <> latest_ts THEN 'inconsistent'
-            WHEN earliest_ts < lag(plausible_ts IGNORE NULLS) OVER (ORDER BY block_number) THEN 'backwards' END AS problem
+            WHEN earliest_ts < lag(plausible_ts IGNORE NULLS) OVER (ORDER BY block_number) THEN 'backwards'
+       END AS problem
 FROM blocks QUALIFY problem IS NOT NULL
 """
 

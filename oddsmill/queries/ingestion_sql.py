@@ -100,12 +100,12 @@ WITH ranges AS (
     SELECT *, start_block AS block FROM ranges
     UNION ALL
     SELECT ranges.*, high + 1 FROM ranges JOIN successes ON high + 1 BETWEEN start_block AND end_block
-), judged AS (
+), checked AS (
     SELECT start_block, end_block, bool_and(EXISTS (FROM successes WHERE block BETWEEN low AND high)) AS recovered
     FROM critical GROUP BY 1, 2
 )
 SELECT start_block, end_block, recovered, count(DISTINCT transaction_hash || ' ' || log_index) AS n_fills
-FROM judged LEFT JOIN ({LANDED_FILLS}) ON recovered AND block_number BETWEEN start_block AND end_block
+FROM checked LEFT JOIN ({LANDED_FILLS}) ON recovered AND block_number BETWEEN start_block AND end_block
 GROUP BY 1, 2, 3
 """
 

@@ -89,7 +89,9 @@ def token_owners(markets: str, recovered: str) -> str:
         FROM (SELECT {MARKET_COLUMNS}, 0 AS source FROM ({markets})
               UNION ALL SELECT {MARKET_COLUMNS}, 1 FROM ({recovered}))
     ) WHERE token <> ''
-    QUALIFY row_number() OVER (PARTITION BY token ORDER BY source DESC, created_at DESC NULLS LAST, id DESC, side DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY token ORDER BY source DESC, created_at DESC NULLS LAST, id DESC, side DESC
+    ) = 1
     """
 
 
@@ -180,7 +182,8 @@ CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
      THEN epoch(try_strptime(end_date, '%Y-%m-%dT%H:%M:%SZ'))::BIGINT END"""
 
 OVERDUE_MARKETS = f"""
-SELECT id, token1, end_date, (SELECT floor(epoch(max(fetched_at)))::BIGINT FROM market_feed) - {END_TS} AS overdue_seconds,
+SELECT id, token1, end_date,
+       (SELECT floor(epoch(max(fetched_at)))::BIGINT FROM market_feed) - {END_TS} AS overdue_seconds,
        count(feed_id) AS n_lookups, max(fetched_at) AS last_lookup
 FROM markets LEFT JOIN market_feed ON asked_token = token1 AND token1 <> ''
 WHERE NOT coalesce(closed, false) GROUP BY id, token1, end_date HAVING overdue_seconds > 0

@@ -44,7 +44,8 @@ FROM ({ALIGNED_SESSIONS}) WHERE kind IN ('session', 'refetched', 'append')
 _RANKED_COPIES = f"""
 SELECT *, row_number() OVER (
     PARTITION BY transaction_hash, log_index
-    ORDER BY list_position(['main', 'session', 'pending', 'refetched'], kind), source_file, row_no, {SMALLEST_FILL_FIRST}
+    ORDER BY list_position(['main', 'session', 'pending', 'refetched'], kind),
+             source_file, row_no, {SMALLEST_FILL_FIRST}
 ) AS copy_no
 FROM (
     SELECT *, 'main' AS source_file, 0 AS row_no, 'main' AS kind FROM order_fills

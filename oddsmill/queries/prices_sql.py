@@ -54,11 +54,13 @@ FROM (
 """
 
 SLIPPAGE = f"""
-WITH compared AS (
-    SELECT *, abs(price - IF(taker_direction = 'SELL', max(price) OVER same_order, min(price) OVER same_order)) AS excess,
-           dense_rank() OVER (ORDER BY transaction_hash, asset_id, concat(lower(taker)), taker_direction = 'SELL') AS order_no
+WITH orders AS (
+    SELECT *, taker_direction = 'SELL' AS sells,
+           dense_rank() OVER (ORDER BY transaction_hash, market_id, asset_id, concat(lower(taker)), sells) AS order_no
     FROM ({SOUND_TRADES})
-    WINDOW same_order AS (PARTITION BY transaction_hash, market_id, asset_id, concat(lower(taker)), taker_direction = 'SELL')
+), compared AS (
+    SELECT *, abs(price - IF(sells, max(price) OVER same_order, min(price) OVER same_order)) AS excess
+    FROM orders WINDOW same_order AS (PARTITION BY order_no)
 )
 SELECT market_id, count(DISTINCT order_no) AS n_orders, count(DISTINCT order_no) FILTER (excess > 0) AS n_sweeps,
        sum(token_amount) AS token_volume, sum(excess * token_amount) AS slippage_usd,

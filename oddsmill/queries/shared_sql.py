@@ -3,11 +3,10 @@
 The SQL in this package states what a result is in the most direct way, with no regard for scale.
 """
 
-from oddsmill.schemas import FILLS, MARKETS, TRADES
+from oddsmill.schemas import FILLS, MARKETS
 from oddsmill.settings import Exchange
 
 FILL_COLUMNS = ", ".join(FILLS.columns)
-TRADE_COLUMNS = ", ".join(TRADES.columns)
 MARKET_COLUMNS = ", ".join(MARKETS.columns)
 
 SMALLEST_FILL_FIRST = ", ".join(f"{name} NULLS FIRST" for name in FILLS.columns)

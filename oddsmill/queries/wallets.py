@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmill.analytics import behaviour, models, network, positions, sketches, surveillance
+from oddsmill.analytics import behaviour, models, network, positions, sketches, surveillance, volume
 from oddsmill.schemas import FILLS, MARKETS, TRADES
 from oddsmill.sources.lake import Lake
 
@@ -86,7 +86,7 @@ def approx_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_makers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The makers behind at least half a percent of all stored fills."""
-    return sketches.heavy_makers(Lake(spark, data_dir).read(FILLS))
+    return volume.heavy_makers(Lake(spark, data_dir).read(FILLS))
 
 
 def wallet_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,8 @@ GROUP BY 1, 2
 REVERSED_TRADES = f"""
 WITH deals AS (
     SELECT *, lower(IF(maker_direction = 'SELL', taker, maker)) AS buyer,
-           lower(IF(maker_direction = 'SELL', maker, taker)) AS seller, row_number() OVER (ORDER BY {TRADE_ORDER}) AS place
+           lower(IF(maker_direction = 'SELL', maker, taker)) AS seller,
+           row_number() OVER (ORDER BY {TRADE_ORDER}) AS place
     FROM ({SOUND_TRADES}) WHERE buyer <> '' AND seller <> '' AND buyer <> seller
 )
 SELECT a.transaction_hash, a.log_index, a.market_id, a.buyer, a.seller, a.token_amount,
@@ -115,6 +116,7 @@ holdings AS (
     FROM (SELECT DISTINCT asset_id, leg_date AS trade_date FROM dated) JOIN dated USING (asset_id)
     WHERE leg_date <= trade_date GROUP BY 1, 2, 3
 )
-SELECT asset_id, trade_date, round(sum(greatest(holding, 0)), 2) AS open_tokens, count(*) FILTER (holding > 0) AS n_holders
+SELECT asset_id, trade_date, round(sum(greatest(holding, 0)), 2) AS open_tokens,
+       count(*) FILTER (holding > 0) AS n_holders
 FROM holdings GROUP BY 1, 2
 """

@@ -14,6 +14,7 @@ from oddsmill.session import checkpoint, fits_broadcast, set_aside, shuffle_part
 
 # A hub's edges are split into shards of about this many, which different tasks hold.
 EDGES_PER_SHARD = 2000
+MIN_EDGES_PER_TASK = 20_000
 PASSES_PER_HASH = 5
 
 _N_SHARDS = f"ceil(degree / {EDGES_PER_SHARD})"
@@ -35,14 +36,15 @@ class _Adjacency:
 
 
 @contextmanager
-def _adjacency(edges: DataFrame) -> Iterator[_Adjacency]:
+def _adjacency(edges: DataFrame, n_edges: int) -> Iterator[_Adjacency]:
     """Prepare checkpointed edges (node, other, weight); each gets its ``share`` of its node's weight."""
     totals = edges.groupBy("node").agg(F.expr("count(1) AS degree"), F.expr("sum(weight) AS all_weight"))
     degrees = Lookup.of(totals, "node")
+    n_partitions = min(shuffle_partitions(edges.sparkSession), 1 + n_edges // MIN_EDGES_PER_TASK)
     sharded = (
         degrees.join(edges, "inner")
         .selectExpr("node", f"pmod(xxhash64(other), {_N_SHARDS}) AS shard", "other", "weight / all_weight AS share")
-        .repartition(shuffle_partitions(edges.sparkSession), "node", "shard")
+        .repartition(n_partitions, "node", "shard")
         .persist()
     )
     try:
@@ -95,10 +97,10 @@ def k_core(links: DataFrame, k: int) -> DataFrame:
 
     Nodes below ``k`` are peeled off until none is left. Only they send messages; no edge is rewritten.
     """
-    links, _ = checkpoint(_simple(links))
+    links, size = checkpoint(_simple(links))
     is_weak = f"core_degree < {k}"
     weak_bytes = f"sum(IF({is_weak}, {_MESSAGE_BYTES}, 0))"
-    with _adjacency(_both_ways(links).withColumn("weight", F.lit(1))) as adjacency:
+    with _adjacency(_both_ways(links).withColumn("weight", F.lit(1)), 2 * size["n_rows"]) as adjacency:
         nodes, weak = checkpoint(adjacency.degrees.selectExpr("*", "degree AS core_degree"), n_bytes=weak_bytes)
         while weak["n_bytes"]:
             losses = adjacency.of_nodes(nodes.where(is_weak), weak["n_bytes"]).selectExpr("other", "NULL", "-1")
@@ -119,9 +121,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, n_iterations: int, damping: fl
     A node without outgoing edges spreads its score over all nodes. That mass is one number, measured while
     the scores are checkpointed.
     """
-    edges, _ = checkpoint(edges)
+    edges, size = checkpoint(edges)
     measures = {"idle_score": "sum(IF(degree = 0, score, 0))", "n_bytes": f"sum({_MESSAGE_BYTES})"}
-    with _adjacency(edges) as adjacency:
+    with _adjacency(edges, size["n_rows"]) as adjacency:
         start = nodes.join(adjacency.degrees, "node", "left").selectExpr("node", "coalesce(degree, 0) AS degree")
         # Scores average 1 until the end, when they are divided by the number of nodes.
         scores, state = checkpoint(start.withColumn("score", F.lit(1.0)), **measures)

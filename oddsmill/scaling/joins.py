@@ -15,6 +15,8 @@ from oddsmill.session import checkpoint, fits_broadcast, local_table, shuffle_pa
 MAX_SALTED_KEYS = 4096
 # One more copy of a dimension row for this many facts keeps the copies below 0.1% of the facts.
 ROWS_PER_SALT = 1000
+# Salts are hashed to partitions, so it takes several for each to load them evenly.
+SALTS_PER_PARTITION = 4
 BYTES_PER_FIELD = 8
 
 
@@ -26,7 +28,7 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     place, and identical rows are still spread. ``how`` is inner, left, left_semi or left_anti.
     """
     key_hash = F.xxhash64(*keys)
-    most_salts = shuffle_partitions(facts.sparkSession)
+    most_salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     frequent = F.broadcast(
         facts.groupBy(key_hash.alias("_key_hash"))
         .agg(F.expr("count(1) AS n"))
@@ -40,8 +42,11 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
         marked = rows.withColumn("_key_hash", key_hash).join(frequent, "_key_hash", "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_n_salts")
 
-    values = ", ".join(f"`{name}`" for name in facts.columns)
-    spread = salted(facts, f"IF(_n_salts > 1, pmod(bigint(hash({values})) + spark_partition_id(), _n_salts), 0)")
+    # Integer columns are cheap to hash, and leave the wide ones free to be pruned.
+    others = [(name, kind) for name, kind in facts.dtypes if name not in keys]
+    varying = [name for name, kind in others if kind == "bigint"] or [name for name, _ in others] or keys
+    scatter = f"bigint(hash({', '.join(varying)})) + spark_partition_id()"
+    spread = salted(facts, f"IF(_n_salts > 1, pmod({scatter}, _n_salts), 0)")
     copies = salted(dimension, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -61,10 +66,8 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Lookup:
         """Compute ``rows`` once, keep them in the shared folder, and measure them."""
-        sizes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-        sizes.append(f"{BYTES_PER_FIELD * (len(rows.columns) + 1)}L")
-        stored, size = checkpoint(rows, n_bytes=f"coalesce(sum({' + '.join(sizes)}), 0)")
-        return cls(stored, keys, size["n_rows"], size["n_bytes"])
+        stored, size = checkpoint(rows, n_bytes=_size_of(rows))
+        return cls(stored, keys, **size)
 
     @classmethod
     def of_records(cls, spark: SparkSession, records: Sequence[Mapping[str, Any]], ddl: str, *keys: str) -> Lookup:
@@ -85,20 +88,40 @@ class Lookup:
         """Join ``facts``, which are on the left, by the key columns."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
-        return salted_join(facts, self.rows, self.keys, how)
+        # While a partition's share of the lookup fits in memory, a hash join saves sorting the facts.
+        spark = facts.sparkSession
+        is_hashable = fits_broadcast(spark, self.n_bytes // shuffle_partitions(spark))
+        return salted_join(facts, self.rows.hint("shuffle_hash" if is_hashable else "merge"), self.keys, how)
 
     def narrow(self, facts: DataFrame) -> DataFrame:
         """Drop the facts that match no key if that costs no shuffle; else return them all."""
         return self.join(facts, "left_semi") if self.is_small else facts
 
 
+def without_keys(rows: DataFrame, distinct_keys: DataFrame) -> DataFrame:
+    """The rows, one per key, whose key is not in ``distinct_keys``.
+
+    This is an anti join, written as an outer one. Catalyst would move a real anti join below the aggregation
+    that made the rows one per key, and so shuffle every copy of a hot key to the same task.
+    """
+    marked = rows.join(distinct_keys.withColumn("_is_known", F.lit(True)), distinct_keys.columns, "left")
+    return marked.where("_is_known IS NULL").selectExpr(*rows.columns)
+
+
 def unseen(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``arrivals``, which have distinct keys, whose key is not in ``stored``.
 
     A day's arrivals are few beside the history. While their keys fit a broadcast, the history's key
     columns are only scanned and never shuffled.
     """
-    arrived = Lookup.of(arrivals.select(*keys), *keys)
+    arrivals, size = checkpoint(arrivals, n_bytes=_size_of(arrivals.select(*keys)))
+    arrived = Lookup(arrivals.select(*keys), tuple(keys), **size)
     known = arrived.narrow(stored.select(*keys)).distinct()
-    fresh = arrivals.join(F.broadcast(known) if arrived.is_small else known, list(keys), "left_anti")
-    return fresh.selectExpr(*arrivals.columns)
+    return without_keys(arrivals, F.broadcast(known) if arrived.is_small else known)
+
+
+def _size_of(rows: DataFrame) -> str:
+    """The SQL aggregate for the bytes that flat rows take in memory."""
+    sizes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    fixed = BYTES_PER_FIELD * (len(rows.columns) + 1)
+    return f"coalesce(sum({' + '.join([f'{fixed}L', *sizes])}), 0)"

@@ -77,10 +77,8 @@ class OrderedGroups:
     def with_figures(self, **figures: Running) -> DataFrame:
         """The rows with one more column for each figure."""
         piece = ["_hash", "_slice", *self._keys]
-        inside = self._sliced.selectExpr(
-            "*",
-            *(f"{figure.aggregate} {_over(piece, self._order, figure.frame)} AS {name}" for name, figure in figures.items()),
-        )
+        windows = (f"{it.aggregate} {_over(piece, self._order, it.frame)} AS {name}" for name, it in figures.items())
+        inside = self._sliced.selectExpr("*", *windows)
         if not self._is_cut:
             return inside.selectExpr(*self._columns, *figures)
         # Only a slice's first and last group can go on in another slice, which bounds the broadcast.

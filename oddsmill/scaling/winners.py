@@ -1,7 +1,9 @@
-"""One whole row per key, chosen by aggregation so that copies are combined before the shuffle."""
+"""One whole row per key, chosen so that copies are combined before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,22 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     return _keep("max", rows, keys, order)
 
 
+def keep_first_to_arrive(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key in a stream, however late the others come. Only the keys are kept as state.
+
+    A stream's ``dropDuplicates`` shuffles every copy to its key's task, so each Arrow batch drops its own first.
+    """
+    keys = list(keys)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"]
+            yield batch if len(firsts) == batch.num_rows else batch.take(firsts.combine_chunks())
+
+    return stream.mapInArrow(combine, stream.schema).dropDuplicates(keys)
+
+
 def _keep(extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     compared = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     if not compared:

@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
+MAX_BROADCAST_BYTES = 512 << 20
+BROADCAST_HEAP_SHARE = 1 / 32
+
+_HEAP_SETTINGS = ("spark.driver.memory", "spark.executor.memory")
 
 
 def start_session(app_name: str = "oddsmill", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,6 +38,11 @@ def start_session(app_name: str = "oddsmill", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application is one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder, visible to every executor, that holds checkpoints and trial runs.
 
@@ -42,7 +51,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="oddsmill-")
     if context.getCheckpointDir() is None:
@@ -89,10 +98,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether a measured size is within the session's broadcast threshold."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
-    return n_bytes <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    """Whether a measured size is within the session's broadcast threshold.
+
+    Spark's default is low because it has to allow for wrong estimates. Unless the user has set a threshold,
+    a size that was measured may take up a small part of the smallest JVM.
+    """
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    if threshold is not None:
+        return n_bytes <= _byte_count(threshold)
+    heaps = _HEAP_SETTINGS[:1] if is_local(spark) else _HEAP_SETTINGS
+    smallest_heap = min(_byte_count(spark.conf.get(name, "1g"), default_unit="m") for name in heaps)
+    return n_bytes <= min(MAX_BROADCAST_BYTES, BROADCAST_HEAP_SHARE * smallest_heap)
+
+
+def _byte_count(size: str, default_unit: str = "b") -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([bkmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or default_unit)
 
 
 def local_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:

@@ -55,7 +55,7 @@ def read_node_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     logs = spark.read.schema(NODE_LOG).json(list(paths), mode="FAILFAST")
     fields = {
-        "transaction_hash": F.expr("coalesce(transactionHash, raise_error('no log: a line of ' || _metadata.file_path))"),
+        "transaction_hash": F.expr("coalesce(transactionHash, raise_error('not a log in ' || _metadata.file_path))"),
         "log_index": node_number("logIndex"),
         "block_number": F.col("blockNumber"),
         "block_timestamp": F.col("blockTimestamp"),

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from oddsmill.operators.merging import PRECEDENCE, align
 from oddsmill.reports import logger
 from oddsmill.scaling.joins import Lookup
+from oddsmill.schemas import Table
 from oddsmill.session import local_table, side_by_side
 from oddsmill.sources.storage import Entry, Storage, literal
 
@@ -84,9 +85,9 @@ def open_inputs(spark: SparkSession, names_by_path: Mapping[str, str]) -> Listin
     return Listing([found for found in opened if found], skipped)
 
 
-def bundled_inputs(spark: SparkSession, path: str) -> list[InputFile]:
+def bundled_inputs(spark: SparkSession, table: Table, path: str) -> list[InputFile]:
     """The files that a bundle packs, by name. Only their listing is collected."""
-    bundle = spark.read.parquet(literal(path))
+    bundle = spark.read.schema(table.ddl).parquet(literal(path))
     parts = tuple(Storage(spark).data_files(path))
     version = F.expr("count(1) || '/' || bit_xor(xxhash64(row_no, transaction_hash, log_index))")
     listing = bundle.groupBy("source_file").agg(version).collect()
@@ -101,7 +102,9 @@ def read_inputs(spark: SparkSession, inputs: Sequence[InputFile], target: Mappin
     alike = defaultdict(list)
     for rank, found in enumerate(inputs, start=1):
         alike[found.schema.simpleString(), found.parts if found.is_bundled else None].append((rank, found))
-    scans = [_scan(spark, group) for group in alike.values()] or [local_table(spark, [], "file_rank int, position bigint")]
+    scans = [_scan(spark, group) for group in alike.values()]
+    if not scans:
+        scans.append(local_table(spark, [], "file_rank int, position bigint"))
     return reduce(DataFrame.union, (align(scan, target, keep=PRECEDENCE) for scan in scans))
 
 

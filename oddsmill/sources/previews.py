@@ -41,7 +41,7 @@ def write_preview(lake: Lake, table: Table, shown: DataFrame) -> None:
     with lake.storage.draft(f"{lake.root}/previews") as draft:
         shown.write.csv(draft, **CSV_OPTIONS)
         (written,) = lake.storage.data_files(draft)
-        lake.storage.write_bytes(preview_path(lake, table), lake.storage.read_bytes(written.path))
+        lake.storage.copy(written.path, preview_path(lake, table))
 
 
 def refresh_previews(lake: Lake, *tables: Table, parts: Mapping[Table, Part] | None = None) -> None:
@@ -54,7 +54,7 @@ def refresh_previews(lake: Lake, *tables: Table, parts: Mapping[Table, Part] | N
 
 
 class RollingPreview:
-    """The preview of a table that a stream appends to. Only the first update reads the stored table."""
+    """The preview of a table that a stream appends to. The stored table is read only at the start."""
 
     def __init__(self, lake: Lake, table: Table):
         self._lake, self._table = lake, table

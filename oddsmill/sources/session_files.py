@@ -49,7 +49,7 @@ def waiting_files(lake: Lake, table: Table, kinds: Sequence[str], *, include_ret
     }
     listing = open_inputs(lake.spark, own | loose)
     bundles = lake.folders(FILL_SESSIONS) if table.name == FILLS.name else []
-    found = listing.inputs + [packed for bundle in bundles for packed in bundled_inputs(lake.spark, bundle)]
+    found = listing.inputs + [file for path in bundles for file in bundled_inputs(lake.spark, FILL_SESSIONS, path)]
     retired = set() if include_retired else set(lake.progress(RETIRED, []))
     files = [file for file in found if kind_of(file.name) and _identity(file) not in retired]
     files.sort(key=lambda file: (kinds.index(kind_of(file.name)), file.name))

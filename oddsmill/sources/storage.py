@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -49,10 +49,6 @@ class Storage:
         system, location = self._open(path)
         return system.exists(location)
 
-    def make_folder(self, path: str) -> None:
-        system, location = self._open(path)
-        system.mkdirs(location)
-
     def matches(self, pattern: str) -> list[Entry]:
         """What fits a glob pattern, by path in code point order."""
         system, location = self._open(pattern)
@@ -83,19 +79,14 @@ class Storage:
 
     def read_bytes(self, path: str) -> bytes:
         system, location = self._open(path)
-        stream = system.open(location)
-        try:
+        with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
-    def write_bytes(self, path: str, content: bytes) -> None:
-        system, location = self._open(path)
-        stream = system.create(location)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+    def copy(self, source: str, target: str) -> None:
+        """Make ``target`` a file with the content of ``source``, which is on the same file system."""
+        system, location = self._open(source)
+        with closing(system.open(location)) as reader, closing(system.create(self._path(target))) as writer:
+            reader.transferTo(writer)
 
     @contextmanager
     def draft(self, parent: str) -> Iterator[str]:
@@ -111,7 +102,8 @@ class Storage:
         """Make a file appear complete or not at all. Returns false, and leaves it be, if it exists."""
         system, location = self._open(path)
         with self.draft(path.rpartition("/")[0]) as draft:
-            self.write_bytes(draft, content)
+            with closing(system.create(self._path(draft))) as stream:
+                stream.write(content)
             return not system.exists(location) and system.rename(self._path(draft), location)
 
 

@@ -12,8 +12,10 @@ from oddsmill.operators.coverage import RANGE_KEY, range_ledger
 from oddsmill.operators.decoding import decode_fills
 from oddsmill.operators.trades import TokenMap, extract_trades
 from oddsmill.plans.derived import CHAIN_TABLES, TOKEN_SOURCES, stage_chain_tables, stored_token_map
-from oddsmill.reports import Report
+from oddsmill.plans.ingest import advanced_mark
+from oddsmill.reports import Report, report
 from oddsmill.scaling.joins import Lookup
+from oddsmill.scaling.winners import keep_first_to_arrive
 from oddsmill.schemas import (
     BLOCK_HEADERS,
     FETCH_ATTEMPTS,
@@ -31,11 +33,12 @@ from oddsmill.sources.previews import RollingPreview
 from oddsmill.streaming.runner import Source, run_stream
 
 
-def follow_chain(lake: Lake, source: Source = Source()) -> Report:
+def follow_chain(lake: Lake, source: Source = Source(), first_block: int = 0) -> Report:
     """Decode landed logs and append them to fills, trades, quant and users, keeping a preview of each.
 
     The logs of one request must land in one file, or at least together, since block times are estimated
-    per request. The token map is built anew only after another job has changed the markets.
+    per request. Logs before ``first_block`` are skipped, for a lake that batch jobs have filled up to there.
+    The token map is built anew only after another job has changed the markets.
     """
     previews = {table.name: RollingPreview(lake, table) for table in CHAIN_TABLES}
 
@@ -43,26 +46,32 @@ def follow_chain(lake: Lake, source: Source = Source()) -> Report:
     def token_map_as_of(_fingerprint: str) -> TokenMap:
         return stored_token_map(lake)
 
-    def stage(logs: DataFrame) -> list[Part]:
+    def stage(batch: DataFrame) -> list[Part]:
         timed, tokens = side_by_side(
             lake.spark,
-            partial(with_block_times, logs, lake.read(BLOCK_HEADERS, optional=True)),
+            partial(with_block_times, batch, lake.read(BLOCK_HEADERS, optional=True)),
             partial(token_map_as_of, lake.fingerprint(*TOKEN_SOURCES)),
         )
-        return list(stage_chain_tables(lake, decode_fills(timed), tokens, Mode.APPEND).values())
+        fills = decode_fills(timed.where(f"block_number >= {first_block}"))
+        return list(stage_chain_tables(lake, fills, tokens, Mode.APPEND).values())
+
+    def block_mark(parts: Sequence[Part]) -> dict[str, int]:
+        return advanced_mark(lake, parts[0], first_block)
 
     def show(parts: Sequence[Part]) -> None:
         side_by_side(lake.spark, *(partial(previews[part.table.name].update, part) for part in parts))
 
-    return run_stream(lake, "follow-chain", source, source.read(lake, RAW_LOGS), stage, show)
+    logs = source.read(lake, RAW_LOGS)
+    return run_stream(lake, "follow-chain", source, logs, stage, progress_of=block_mark, after_publish=show)
 
 
 def follow_fills(lake: Lake, source: Source = Source()) -> Report:
     """Append the first copy of each landed fill to ``streamed_fills``, however late the others come."""
-    first_copies = source.read(lake, FILLS).dropDuplicates(list(FILL_KEY))
-    return run_stream(
+    first_copies = keep_first_to_arrive(source.read(lake, FILLS), FILL_KEY)
+    run = run_stream(
         lake, "follow-fills", source, first_copies, lambda fills: [lake.stage(STREAMED_FILLS, fills, Mode.APPEND)]
     )
+    return report(run.job, **run.figures, copies_removed=run["rows_read"] - run["rows_written"])
 
 
 def follow_trades(lake: Lake, source: Source = Source()) -> Report:

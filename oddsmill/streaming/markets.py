@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oddsmill.analytics.basis import PRICED_MOMENT, sound_trades
 from oddsmill.analytics.positions import POSITION_INPUTS, position_totals
@@ -13,7 +12,7 @@ from oddsmill.analytics.prices import BAR_INPUTS, bar_totals, finish_bars, ticke
 from oddsmill.functions.times import MINUTE
 from oddsmill.operators.market_feed import FEED_ORDER, identified_markets
 from oddsmill.reports import Report
-from oddsmill.scaling.winners import keep_last
+from oddsmill.scaling.winners import keep_first_to_arrive, keep_last
 from oddsmill.schemas import FILL_KEY, MARKET_BARS, MARKET_FEED, MARKETS, TICKER, TRADES, WALLET_POSITIONS, Table
 from oddsmill.sources.lake import Lake, Mode, Part, read_folders
 from oddsmill.streaming.runner import Source, run_stream
@@ -64,8 +63,7 @@ def follow_ticker(lake: Lake, source: Source = Source()) -> Report:
 
 
 def _first_copies(lake: Lake, source: Source, columns: Sequence[str]) -> DataFrame:
-    """Each sound trade of the stream once. Only its key is kept as state."""
-    return sound_trades(source.read(lake, TRADES)).selectExpr(*columns).dropDuplicates(list(FILL_KEY))
+    return keep_first_to_arrive(sound_trades(source.read(lake, TRADES)).selectExpr(*columns), FILL_KEY)
 
 
 def _upsert(lake: Lake, table: Table, rows: DataFrame) -> list[Part]:

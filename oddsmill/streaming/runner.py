@@ -9,6 +9,7 @@ is kept in RocksDB, on the executors' disks, with its checkpoint in the lake.
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from oddsmill.plans.upkeep import compact
 from oddsmill.reports import Report, report
 from oddsmill.schemas import Table
+from oddsmill.session import is_local
 from oddsmill.sources.lake import Lake, Part
 from oddsmill.sources.storage import literal
 
@@ -33,6 +35,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -67,11 +70,14 @@ def run_stream(
     source: Source,
     changes: DataFrame,
     stage: Callable[[DataFrame], Sequence[Part]],
-    after_publish: Callable[[Sequence[Part]], None] | None = None,
+    *,
+    progress_of: Callable[[Sequence[Part]], dict] = lambda parts: {},
+    after_publish: Callable[[Sequence[Part]], None] = lambda parts: None,
 ) -> Report:
     """Stage and publish each batch of ``changes`` until the source ends or the query is stopped.
 
-    The report has the rows written to each table by all runs so far, and the copies this run dropped.
+    ``progress_of`` gives further progress to publish with a batch. The report has the ``rows`` written to each
+    table by all runs so far, and the rows that this run wrote and read, once for each scan of a batch.
     """
     key = f"stream {name}"
 
@@ -87,47 +93,55 @@ def run_stream(
         parts = stage(batch)
         rows = Counter(saved()["rows"])
         rows.update({part.table.name: part.n_rows for part in parts})
-        lake.publish(name, parts, progress={key: {"batch": number, "rows": dict(rows)}})
+        lake.publish(name, parts, progress=progress_of(parts) | {key: {"batch": number, "rows": dict(rows)}})
         report(name, **saved())
-        if after_publish:
-            after_publish(parts)
+        after_publish(parts)
         if (number + 1) % COMPACT_EVERY_BATCHES == 0:
             for part in parts:
                 compact(lake, part.table)
 
-    state_folder = f"{lake.root}/_streams/{name}"
-    if saved()["batch"] >= 0 and not lake.storage.exists(state_folder):
+    state_folder, at_start = f"{lake.root}/_streams/{name}", saved()
+    if at_start["batch"] >= 0 and not lake.storage.exists(state_folder):
         raise RuntimeError(f"{state_folder} is gone, so '{name}' can't tell which files it has already taken")
     writer = changes.writeStream.outputMode("update").foreachBatch(take).trigger(**source.trigger)
-    with _disk_backed_state(lake.spark):
+    with _state_settings(lake.spark):
         query = writer.start(checkpointLocation=state_folder)
-    n_copies = _wait_for(query)
-    return report(name, batches=saved()["batch"] + 1, rows=saved()["rows"], copies_removed=n_copies)
+    rows_by_batch = _wait_for(query)
+    return report(
+        name,
+        batches=saved()["batch"] + 1,
+        rows=saved()["rows"],
+        rows_read=sum(n_rows for number, n_rows in rows_by_batch.items() if number > at_start["batch"]),
+        rows_written=sum(saved()["rows"].values()) - sum(at_start["rows"].values()),
+    )
 
 
 @contextmanager
-def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts. Those that the user has chosen stay."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition is a database of its own, and partitions of state are never merged.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
-def _wait_for(query: StreamingQuery) -> int:
-    """Wait for the query's end, and count the copies it dropped. Spark remembers only the last few batches."""
-    copies_by_batch = {}
+def _wait_for(query: StreamingQuery) -> dict[int, int]:
+    """Wait for the query's end, and return the rows read by each batch. Spark remembers only the last few."""
+    rows_by_batch = {}
     try:
         has_ended = False
         while not has_ended:
             has_ended = query.awaitTermination(POLL_SECONDS)
-            for progress in query.recentProgress:
-                dropped = (state.customMetrics.get("numDroppedDuplicateRows", 0) for state in progress.stateOperators)
-                copies_by_batch[progress.batchId] = max(sum(dropped), copies_by_batch.get(progress.batchId, 0))
+            rows_by_batch |= {step.batchId: step.numInputRows for step in query.recentProgress if step.numInputRows}
     finally:
         query.stop()
-    return sum(copies_by_batch.values())
+    return rows_by_batch

@@ -111,11 +111,12 @@ class _Dice(random.Random):
             "events": self.sometimes([{"id": "5", "title": self.choice(TITLES)}, {"id": "6"}], [None, []]),
         }
         text = json.dumps({name: value for name, value in fields.items() if value is not None or self.random() < 0.5})
+        broken = [None, "", "null", "{}", text[:-1], f"[{text}]", f"{text} x", f" {text}\n"]
         return {
             "feed_id": feed_id,
             "fetched_at": at(self.randrange(40)),
             "asked_token": self.sometimes(f"{number}{self.randint(1, 2)}", [None, None, None, ""], 0.4),
-            "payload": self.sometimes(text, [None, "", "null", "{}", text[:-1], f"[{text}]", f"{text} x", f" {text}\n"]),
+            "payload": self.sometimes(text, broken),
         }
 
     def fill(self, number: int) -> dict:
@@ -150,7 +151,7 @@ class _Dice(random.Random):
     def session_row(self, row_no: int) -> dict:
         row = self.dirty_fill(self.randrange(600, 1200))
         files = [
-            *(f"orderfilled_{kind}_{run}.parquet" for kind in ("session", "pending", "refetched") for run in ("9", "10")),
+            *(f"orderfilled_{kind}_{run}.parquet" for kind in ("session", "pending", "refetched") for run in (9, 10)),
             *("orderfilled_session_.parquet", "orderfilled_session_a/b,🎏*.parquet", "orderfilled_session_～.parquet"),
             *("orderfilled_append.parquet", "Orderfilled_session_1.parquet", "orderfilled_session_1.parquet.tmp", ""),
         ]
@@ -159,7 +160,8 @@ class _Dice(random.Random):
             for name in ("ts", "block_number")
         }
         amounts = {name: self.sometimes(self.randrange(10**8), [None, 0, -1]) for name in AMOUNT_COLUMNS}
-        return row | numbers | amounts | {"source_file": self.sometimes(self.choice(files), files[:1], 0.3), "row_no": row_no}
+        place = {"source_file": self.sometimes(self.choice(files), files[:1], 0.3), "row_no": row_no}
+        return row | numbers | amounts | place
 
     def snapshot_row(self) -> dict:
         row = self.fill(self.randrange(100))
@@ -179,7 +181,10 @@ class _Dice(random.Random):
             "block_range": ["1-99999999"],
             "address": [EXCHANGE.upper(), Exchange.neg_risk_address, WALLETS[0], ""],
             "topics": [[], [None], topics[:1], topics[:3], [topics[0].upper(), "", None, "0x1"], ["0xab", *topics[1:]]],
-            "data_hex": [None, "", "0x", data.upper(), data[2:], data[:-70], data + "zz", data[:99] + "g", data[:9] + "٣"],
+            "data_hex": [
+                *(None, "", "0x", data.upper(), data[2:]),
+                *(data[:-70], data + "zz", data[:99] + "g", data[:9] + "٣"),
+            ],
         }
         row |= {name: self.sometimes(row[name], odd) for name, odd in odd_values.items()}
         return row | ({"block_timestamp": None} if is_untimed else {})
@@ -220,5 +225,6 @@ class _Dice(random.Random):
 
     def range_line(self) -> str:
         start, end = self.block_range()
-        odd = ["", "# stopped", f"{start}-", f"\t{start} -\v{end}\r", f"-{start}-{end}", f"0-{10**18 - 1}", f"1-{10**18}"]
+        odd = ["", "# stopped", f"{start}-", f"\t{start} -\v{end}\r", f"-{start}-{end}"]
+        odd += [f"0-{10**18 - 1}", f"1-{10**18}"]
         return self.sometimes(f"{start}-{end}", odd, 0.3)

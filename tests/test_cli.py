@@ -27,7 +27,7 @@ def run(spark, monkeypatch, capsys):
 def test_every_commands_options_fit_its_function():
     (commands,) = (action for action in cli.build_parser()._actions if isinstance(action, argparse._SubParsersAction))
     for parser in commands.choices.values():
-        options = {action.dest for action in parser._actions} - {"help", "conf", "verbose", "lake", "inbox"}
+        options = {action.dest for action in parser._actions} - {"help", "conf", "quiet", "lake", "inbox"}
         inspect.signature(parser.get_default("run")).bind("the lake or session", **dict.fromkeys(options))
 
 

@@ -86,8 +86,9 @@ def test_outcome_predictions_see_neither_test_outcomes_nor_late_trades(spark, sa
     lake = Lake(spark, str(samples / "sf0.1"))
     trades, markets = lake.read(TRADES), lake.read(MARKETS)
     honest = dict(values(models.predict_outcomes(trades, markets).rows, "market_id", "probability"))
-    cutoffs = spark.createDataFrame(run_sql(f"SELECT DISTINCT market_id, cutoff FROM ({FIRST_HALVES})", samples / "sf0.1"))
-    trades = trades.join(cutoffs, "market_id", "left").withColumn("price", F.expr("IF(ts > cutoff, 0.5, price)"))
+    cutoffs = run_sql(f"SELECT DISTINCT market_id, cutoff FROM ({FIRST_HALVES})", samples / "sf0.1")
+    trades = trades.join(spark.createDataFrame(cutoffs), "market_id", "left")
+    trades = trades.withColumn("price", F.expr("IF(ts > cutoff, 0.5, price)"))
     outcome = F.when(F.col("id").isin(list(honest)), "['1', '0']").otherwise(F.col("outcome_prices"))
     tampered = models.predict_outcomes(trades, markets.withColumn("outcome_prices", outcome)).rows
     assert dict(values(tampered, "market_id", "probability")) == pytest.approx(honest)

@@ -102,8 +102,8 @@ def test_published_fills_with_unsigned_and_byte_columns_are_imported(make_lake,
 
 
 def test_published_markets_with_flags_and_timestamps_are_imported(make_lake, tmp_path):
-    end = datetime(2025, 3, 9, 2, 30, tzinfo=UTC)
-    path = write(tmp_path / "published.parquet", id=["1"], closed=pa.array([1], pa.uint8()), end_date=[end], volume=[2.5])
+    end, flag = datetime(2025, 3, 9, 2, 30, tzinfo=UTC), pa.array([1], pa.uint8())
+    path = write(tmp_path / "published.parquet", id=["1"], closed=flag, end_date=[end], volume=[2.5])
     lake = make_lake()
     imports.import_table(lake, MARKETS, [path])
     assert values(lake.read(MARKETS), "closed", "end_date", "volume") == [(True, "2025-03-09T02:30:00Z", "2.5")]

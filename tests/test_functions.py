@@ -49,7 +49,8 @@ def test_amounts_take_exact_halves_up(evaluate):
 
 
 def test_prices_take_exact_halves_up_at_every_size(evaluate):
-    pairs = [(1, 2_000_000), (1, 2_000_001), (3 * 10**30, 2 * 10**36), (3 * 10**30 - 1, 2 * 10**36), (10**12 - 1, 10**9)]
+    pairs = [(1, 2_000_000), (1, 2_000_001), (3 * 10**30, 2 * 10**36), (3 * 10**30 - 1, 2 * 10**36)]
+    pairs += [(10**12 - 1, 10**9)]
     pairs += [(dice.getrandbits(bits), dice.getrandbits(bits) + 1) for bits in range(1, 120)]
     prices = evaluate(unit_price("x[0]", "x[1]"), [list(map(str, pair)) for pair in pairs], "array<string>")
     assert prices == [half_up(Fraction(*pair), 6) for pair in pairs]

@@ -63,7 +63,7 @@ def contents(lake, tables):
 
 @pytest.fixture
 def lake(make_lake):
-    """Blocks 10 and 12 are stored. Block 11 was retried, 13 to 15 are new, and market 2 is listed for the first time."""
+    """Blocks 10 and 12 are stored. Block 11 was retried, 13 to 15 are new, and market 2 is newly listed."""
     fills = [fill(10), fill(11), fill(12, maker_asset_id="21"), fill(13), fill(14, maker_asset_id="31"), fill(15)]
     return make_lake(
         order_fills=[fills[0], fills[2]],
@@ -88,8 +88,10 @@ def test_a_range_goes_to_session_tables_until_they_are_merged_once(lake):
     assert (blocks(lake, FILLS), blocks(lake, USERS)) == ([10, 12, 14, 15], [14, 14, 15, 15])
 
 
-def test_the_last_blocks_are_counted_from_the_highest_landed(lake):
-    assert values(ingest.ingest_latest(lake, 3).parts[FILLS.name].rows, "block_number") == [15]
+def test_the_last_blocks_are_counted_from_the_highest_landed_and_can_be_appended_at_once(lake):
+    assert ingest.latest_blocks(lake, 3) == (15, 17)
+    ingest.ingest_range(lake, 15, 17, append=True)
+    assert (blocks(lake, FILLS), blocks(lake, QUANT)) == ([10, 12, 15], [15])
 
 
 @pytest.mark.parametrize("block_range", [(0, 5), (-1, None), (6, 5)])
@@ -105,6 +107,13 @@ def test_continuing_after_a_stop_neither_loses_nor_doubles(lake, stop_at):
     assert (blocks(lake, FILLS), blocks(lake, QUANT)) == ([10, 12, 13, 14, 15], [13, 14, 15])
 
 
+def test_a_range_that_adjoins_the_saved_block_moves_it_on(lake):
+    lake.publish("test", progress={ingest.LAST_BLOCK: 12})
+    ingest.ingest_range(lake, 13, 14, append=True)
+    ingest.ingest_new_blocks(lake)
+    assert blocks(lake, FILLS) == [10, 12, 13, 14, 15]
+
+
 def test_refetch_reads_text_files_and_lists_what_still_fails(lake):
     (local_path(lake.inbox) / "failed_blocks_1.txt").write_text("11-12\n# stopped\n 12 - 13 \r\n90-99\n13-14\n9-5\n")
     done = ingest.refetch_failed(lake)
@@ -242,18 +251,29 @@ def test_a_failed_merge_keeps_its_inputs_and_a_rewritten_file_is_merged_again(la
     assert blocks(lake, FILLS) == [10, 12, 20, 21, 22]
 
 
+def test_a_merge_rewrites_only_what_was_added_since_the_last(lake):
+    merge.merge_fills(lake)
+    history = lake.folders(FILLS)
+    land(lake, FILLS, [fill(10, maker=""), fill(20), fill(20)], "orderfilled_append.parquet")
+    merge.consolidate_sessions(lake)
+    done = merge.merge_fills(lake)
+    assert (done["rows_read"], done["rows_written"], done["copies_removed"]) == (5, 1, 2)
+    assert (blocks(lake, FILLS), lake.folders(FILLS)[:-1]) == ([10, 12, 20], history)
+
+
 def test_patterns_give_the_order_of_precedence(lake, tmp_path):
     write_rows(tmp_path / "a.parquet", FILLS, [fill(10, maker="a"), fill(20, maker="a")])
     write_rows(tmp_path / "b.parquet", FILLS, [fill(20, maker="z"), fill(20, maker="b")])
     done = merge.merge_fills(lake, [f"{tmp_path}/b.parquet", f"{tmp_path}/*.parquet"])
     assert (done["rows_read"], done["rows_written"], done["copies_removed"]) == (6, 3, 3)
-    assert values(lake.read(FILLS), "block_number", "length(maker) > 1 OR maker = 'z'") == [(n, True) for n in (10, 12, 20)]
+    assert values(lake.read(FILLS), "block_number", "left(maker, 2)") == [(10, "0x"), (12, "0x"), (20, "z")]
 
 
 def test_cleaning_accounts_for_every_trade_and_a_trial_spares_the_tables(spark, make_lake):
     odd = [trade(4, price=math.nan), trade(5, price=None, taker=EXCHANGE), trade(6, taker=EXCHANGE.upper())]
     lake = make_lake(trades=[trade(3, taker=None), trade(1), trade(1), *odd])
-    figures = values(clean_all(spark, lake.inbox), "table_name", "output_rows", "ratio", "no_price_rows", "exchange_rows")
+    accounts = clean_all(spark, lake.inbox)
+    figures = values(accounts, "table_name", "output_rows", "ratio", "no_price_rows", "exchange_rows")
     assert figures == [("quant", 3, 0.5, 2, 1), ("users", 6, 1.0, 2, 1)]
     clean.clean_tables(lake)
     assert values(clean.clean_tables(lake, trial_rows=2).parts["quant_trial"].rows, "block_number") == [1, 1]

@@ -55,17 +55,16 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, settings):
 
 def test_unseen_keeps_new_keys_only(spark):
     arrivals = spark.range(5).selectExpr("-id AS n", "id AS key")
-    assert values(unseen(arrivals, spark.range(30).selectExpr("id % 3 AS key"), ["key"]), "n", "key") == [(-4, 4), (-3, 3)]
+    stored = spark.range(30).selectExpr("id % 3 AS key")
+    assert values(unseen(arrivals, stored, ["key"]), "n", "key") == [(-4, 4), (-3, 3)]
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_figures_equal_plain_windows(spark, as_if_large, settings, keys):
     settings("spark.sql.shuffle.partitions", 9)
     dice = random.Random(2)
-    records = [
-        {"key": dice.choice(["hot", "hot", None, str(dice.randrange(40))]), "t": t, "v": dice.choice([None, t % 17 - 8])}
-        for t in range(900)
-    ]
+    owners = [dice.choice(["hot", "hot", None, str(dice.randrange(40))]) for _ in range(900)]
+    records = [{"key": key, "t": t, "v": dice.choice([None, t % 17 - 8])} for t, key in enumerate(owners)]
     rows = local_table(spark, records, "key string, t int, v int")
     bounds = {
         Frame.SO_FAR: "UNBOUNDED PRECEDING AND CURRENT ROW",

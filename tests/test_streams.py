@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from oddsmill.plans.ingest import ingest_new_blocks
 from oddsmill.queries import streams
 from oddsmill.schemas import (
     FETCH_ATTEMPTS,
@@ -75,6 +76,16 @@ def test_following_the_chain_survives_a_replayed_batch_and_keeps_previews(lake,
         assert [row["block_number"] for row in csv.DictReader(file)] == ["10", "30", "30", "40"]
 
 
+def test_the_stream_and_batch_ingestion_take_over_from_each_other(lake):
+    land(lake, RAW_LOGS, log_of(fill(10)))
+    ingest_new_blocks(lake)
+    land(lake, RAW_LOGS, log_of(fill(20)))
+    chain.follow_chain(lake, first_block=11)
+    land(lake, RAW_LOGS, log_of(fill(30)))
+    ingest_new_blocks(lake)
+    assert values(lake.read(TRADES), "block_number") == [10, 20, 30]
+
+
 def test_the_first_copy_of_a_fill_stays_however_old_the_others_are(lake):
     land(lake, FILLS, fill(1, maker="first"), fill(2, ts=4_000_000_000), fill(2, ts=4_000_000_000))
     assert chain.follow_fills(lake)["copies_removed"] == 1
