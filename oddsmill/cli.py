@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -207,7 +208,10 @@ def _ingest(lake: Lake, block_range: Sequence[int], blocks: int | None, append:
 def _follow(
     stream: Callable[..., Report], lake: Lake, landing: str | None, max_files: int, interval: int, once: bool, **options
 ) -> Report:
-    return stream(lake, Source(landing, max_files, None if once else interval), **options)
+    source = Source(landing, max_files, None if once else interval)
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: source.stop.set())
+    return stream(lake, source, **options)
 
 
 def _query(spark: SparkSession, name: str, data: str, output: str | None) -> Report | DataFrame:

@@ -29,19 +29,20 @@ def block_times(logs: DataFrame, headers: DataFrame) -> DataFrame:
     return _resolve(with_block_numbers(logs), headers).selectExpr(*BLOCK_KEY, "ts", "ts_source", "n_logs")
 
 
-def with_block_times(logs: DataFrame, headers: DataFrame) -> DataFrame:
-    """The logs with a numeric ``block_number`` and their block's ``ts``; those lacking either are dropped.
+def time_corrections(logs: DataFrame, headers: DataFrame, wanted: str = "true") -> Lookup:
+    """The right time of the blocks that have a log without it. These are few, so they can usually be broadcast.
 
-    Pass whole requests and filter afterwards, since an estimate depends on the request's other blocks.
-    Most logs already carry the right time, so only the corrections are joined back.
+    ``logs`` must hold whole requests, since an estimate depends on the request's other blocks. To ask for only
+    some blocks, give ``wanted``, a SQL condition on ``block_number``.
     """
-    numbered = with_block_numbers(logs)
-    corrections = (
-        _resolve(numbered, headers).where("ts > lowest_logged_ts").selectExpr(*BLOCK_KEY, "ts AS corrected_ts")
-    )
+    blocks = _resolve(with_block_numbers(logs), headers).where(f"ts > lowest_logged_ts AND ({wanted})")
+    return Lookup.of(blocks.selectExpr(*BLOCK_KEY, "ts AS corrected_ts"), *BLOCK_KEY)
+
+
+def with_block_times(logs: DataFrame, corrections: Lookup) -> DataFrame:
+    """The logs with a numeric ``block_number`` and their block's ``ts``; those lacking either are dropped."""
     return (
-        Lookup.of(corrections, *BLOCK_KEY)
-        .join(numbered)
+        corrections.join(with_block_numbers(logs))
         .withColumn("ts", F.expr("coalesce(corrected_ts, logged_ts)"))
         .where("ts IS NOT NULL")
         .drop("corrected_ts", "logged_ts", "block_timestamp")

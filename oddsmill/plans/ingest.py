@@ -6,11 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from oddsmill.functions.hexadecimal import node_number
-from oddsmill.operators.block_times import with_block_numbers, with_block_times
+from oddsmill.operators.block_times import time_corrections, with_block_numbers, with_block_times
 from oddsmill.operators.coverage import RANGE_KEY, blocks_within, count_fills_per_range, with_recovery
 from oddsmill.operators.decoding import decode_fills, fill_logs
 from oddsmill.operators.merging import drop_copies
@@ -33,22 +32,41 @@ from oddsmill.schemas import (
     Table,
 )
 from oddsmill.session import checkpoint, side_by_side
-from oddsmill.sources.lake import Lake, Mode, Part, run_stamp
+from oddsmill.sources.lake import Lake, Mode, Part, read_folders, run_stamp
 from oddsmill.sources.previews import refresh_previews
 from oddsmill.sources.range_files import parse_ranges, read_lines, write_ranges
 from oddsmill.sources.session_files import session_name
-from oddsmill.sources.storage import literal
+from oddsmill.sources.storage import FILE_PATH, literal
 
 LAST_BLOCK = "last_block"
 LAST_REBUILT_BLOCK = "last_rebuilt_block"
 
+ALL_BLOCKS = "true"
+LARGE_LANDING_BYTES = 10 << 30
+
 # No up/down market was traded before this block.
 FIRST_UPDOWN_BLOCK = 69_000_000
 
 
-def timed_logs(lake: Lake) -> DataFrame:
-    """The landed logs that have a block and a time."""
-    return with_block_times(lake.read(RAW_LOGS), lake.read(BLOCK_HEADERS, optional=True))
+def timed_logs(lake: Lake, wanted: str = ALL_BLOCKS) -> DataFrame:
+    """The landed logs that have a time and a block for which the SQL condition ``wanted`` holds.
+
+    Block numbers land as text, which Parquet can't skip by. In a large landing folder a pass over that one
+    column therefore finds the files whose topics and data are worth reading.
+    """
+    logs = lake.read(RAW_LOGS)
+    corrections = time_corrections(logs, lake.read(BLOCK_HEADERS, optional=True), wanted)
+    if wanted != ALL_BLOCKS and lake.size(RAW_LOGS) > LARGE_LANDING_BYTES:
+        located = with_block_numbers(logs.selectExpr("*", f"{FILE_PATH} AS path"))
+        files = located.where(wanted).select("path").distinct().collect()
+        logs = read_folders(lake.spark, RAW_LOGS, [file.path for file in files])
+    return with_block_times(logs, corrections).where(wanted)
+
+
+def new_fills(lake: Lake) -> tuple[DataFrame, int]:
+    """The fills of the landed logs after the last ingested block, and that block."""
+    mark = last_ingested_block(lake)
+    return decode_fills(timed_logs(lake, f"block_number > {mark}")), mark
 
 
 def last_ingested_block(lake: Lake) -> int:
@@ -75,9 +93,12 @@ def ingest_range(
     """
     wanted = _block_range(first_block, last_block)
     logs, tokens, census = side_by_side(
-        lake.spark, partial(timed_logs, lake), partial(stored_token_map, lake), partial(_count_logs, lake, wanted)
+        lake.spark,
+        partial(timed_logs, lake, wanted),
+        partial(stored_token_map, lake),
+        partial(_count_logs, lake, wanted),
     )
-    parts = stage_chain_tables(lake, decode_fills(logs.where(wanted)), tokens, Mode.REPLACE, _session("session"))
+    parts = stage_chain_tables(lake, decode_fills(logs), tokens, Mode.REPLACE, _session("session"))
     progress = advanced_mark(lake, parts[FILLS], first_block or 0)
     lake.publish("ingest", (_for_main_tables(parts) if append else parts).values(), progress=progress)
     refresh_previews(lake, *parts, parts=parts)
@@ -95,10 +116,7 @@ def latest_blocks(lake: Lake, n_blocks: int) -> tuple[int, int]:
 
 def ingest_new_blocks(lake: Lake) -> Report:
     """Append the fills after the last ingested block, with their trades, quant and users, to the main tables."""
-    mark, logs, tokens = side_by_side(
-        lake.spark, partial(last_ingested_block, lake), partial(timed_logs, lake), partial(stored_token_map, lake)
-    )
-    fills = decode_fills(logs.where(f"block_number > {mark}"))
+    (fills, mark), tokens = side_by_side(lake.spark, partial(new_fills, lake), partial(stored_token_map, lake))
     parts = _for_main_tables(stage_chain_tables(lake, fills, tokens, Mode.REPLACE, _session("session")))
     reached = parts[FILLS].figures["last_block"] or mark
     lake.publish("ingest-continue", parts.values(), progress={LAST_BLOCK: reached})
@@ -154,11 +172,11 @@ def rebuild_updown(
     nothing is filtered.
     """
     mark = None if restart else lake.progress(LAST_REBUILT_BLOCK)
-    wanted = _block_range(first_block, last_block) & (F.col("block_number") > (mark or 0))
+    wanted = f"{_block_range(first_block, last_block)} AND block_number > {mark or 0}"
     logs, tokens = side_by_side(
-        lake.spark, partial(timed_logs, lake), lambda: token_set(updown_markets(lake.read(MARKETS)))
+        lake.spark, partial(timed_logs, lake, wanted), lambda: token_set(updown_markets(lake.read(MARKETS)))
     )
-    fills = decode_fills(logs.where(wanted))
+    fills = decode_fills(logs)
     fills = drop_copies(fills_of_tokens(fills, tokens) if tokens.n_rows else fills)
     if mark is not None:
         fills = unseen(fills, lake.read(FILLS), FILL_KEY)
@@ -171,18 +189,20 @@ def rebuild_updown(
     return report("rebuild-updown", {FILLS.name: part}, tokens=tokens.n_rows, rows=part.n_rows, last_block=reached)
 
 
-def _block_range(first_block: int | None, last_block: int | None) -> Column:
+def _block_range(first_block: int | None, last_block: int | None) -> str:
     if any(block is not None and block < 1 for block in (first_block, last_block)):
         raise ValueError(f"blocks are numbered from 1, so {first_block} to {last_block} is no range")
     if None not in (first_block, last_block) and last_block < first_block:
         raise ValueError(f"the range ends at block {last_block}, before its start {first_block}")
-    from_start = F.col("block_number") >= (first_block or 0)
-    return from_start if last_block is None else from_start & (F.col("block_number") <= last_block)
+    bounds = {">=": first_block, "<=": last_block}
+    return " AND ".join(f"block_number {sign} {block:d}" for sign, block in bounds.items() if block) or ALL_BLOCKS
 
 
-def _count_logs(lake: Lake, wanted: Column) -> dict[str, int]:
+def _count_logs(lake: Lake, wanted: str) -> dict[str, int]:
     fills = fill_logs(lake.read(RAW_LOGS)).select(node_number("block_number").alias("block_number"))
-    counts = fills.agg(F.expr("count_if(block_number IS NULL) AS n_unreadable"), F.count_if(wanted).alias("n_wanted"))
+    counts = fills.selectExpr(
+        "count_if(block_number IS NULL) AS n_unreadable", f"count_if(block_number IS NOT NULL AND {wanted}) AS n_wanted"
+    )
     return counts.first().asDict()
 
 

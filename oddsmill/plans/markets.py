@@ -57,9 +57,9 @@ def refresh_open(lake: Lake) -> Report:
     does nothing while neither the feed nor the markets have changed since the last one.
     """
     markets, feed = lake.read(MARKETS), lake.read(MARKET_FEED)
-    last = lake.progress(LAST_REFRESH, {})
-    feed_version = lake.fingerprint(MARKET_FEED)
-    if (last.get("feed"), last.get("markets")) != (feed_version, lake.folders(MARKETS) + lake.upserts(MARKETS)):
+    last, feed_version = lake.progress(LAST_REFRESH, {}), lake.fingerprint(MARKET_FEED)
+    is_repeat = last.get("inputs") == [feed_version, *lake.folders(MARKETS), *lake.upserts(MARKETS)]
+    if not is_repeat:
         part = lake.stage(
             MARKETS,
             refresh_markets(markets, feed),
@@ -67,10 +67,10 @@ def refresh_open(lake: Lake) -> Report:
             updated="count_if(status <> 'kept')",
             newly_closed="count_if(status = 'closed')",
         )
-        last = {"feed": feed_version, "markets": [part.path], "figures": dict(part.figures)}
+        last = {"inputs": [feed_version, part.path], "figures": dict(part.figures)}
         lake.publish("refresh-markets", [part], progress={LAST_REFRESH: last})
     refresh_previews(lake, MARKETS)
-    return report("refresh-markets", **last["figures"])
+    return report("refresh-markets", **last["figures"], already_done=is_repeat)
 
 
 def update_markets(lake: Lake) -> Report:

@@ -126,7 +126,7 @@ def _draft(table: Table) -> Table:
 
 def _chunks(lake: Lake, chunk_bytes: int) -> list[list[str]]:
     folders = lake.folders(FILLS)
-    if sum(map(lake.storage.size, folders)) <= chunk_bytes:
+    if lake.size(FILLS) <= chunk_bytes:
         return [folders]
     chunks, room = [], 0
     for entry in (entry for folder in folders for entry in lake.storage.data_files(folder)):

@@ -12,7 +12,7 @@ from oddsmill.operators.coverage import blocks_within, pending_ledger
 from oddsmill.operators.decoding import decode_fills
 from oddsmill.plans.clean import clean_tables
 from oddsmill.plans.derived import TRADE_TABLES
-from oddsmill.plans.ingest import LAST_BLOCK, ingest_new_blocks, last_ingested_block, timed_logs
+from oddsmill.plans.ingest import LAST_BLOCK, ingest_new_blocks, last_ingested_block, new_fills, timed_logs
 from oddsmill.plans.markets import build_filter, update_markets
 from oddsmill.plans.merge import DEDUPLICATED_KINDS, read_waiting, stage_merge
 from oddsmill.plans.process import process_new_fills, rebuild_trades
@@ -74,8 +74,7 @@ def update(lake: Lake, *, recover: bool = True, clean: bool = False) -> Report:
 
 def _append_new_fills(lake: Lake) -> Report:
     """Ingest new blocks without deriving the tables that are about to be rebuilt anyway."""
-    mark, logs = side_by_side(lake.spark, partial(last_ingested_block, lake), partial(timed_logs, lake))
-    fills = decode_fills(logs.where(f"block_number > {mark}"))
+    fills, mark = new_fills(lake)
     part = lake.stage(FILLS, fills, Mode.APPEND, last_block=f"coalesce(max(block_number), {mark})")
     lake.publish("append-fills", [part], progress={LAST_BLOCK: part.figures["last_block"]})
     return report("append-fills", after_block=mark, **part.figures)

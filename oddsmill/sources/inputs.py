@@ -22,14 +22,11 @@ from oddsmill.reports import logger
 from oddsmill.scaling.joins import Lookup
 from oddsmill.schemas import Table
 from oddsmill.session import local_table, side_by_side
-from oddsmill.sources.storage import Entry, Storage, literal
+from oddsmill.sources.storage import FILE_PATH, Entry, Storage, literal
 
 # A position is a part file's number within its input, times this, plus the row's index in that file.
 _ROWS_PER_PART = 1 << 40
 
-# Spark reports paths as escaped URIs, in which a plus sign stands for itself.
-_FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-
 
 @dataclass(frozen=True)
 class InputFile:
@@ -129,7 +126,7 @@ def _scan(spark: SparkSession, group: Sequence[tuple[int, InputFile]]) -> DataFr
     ]
     return (
         Lookup.of_records(spark, parts, "_path string, _rank int, _start bigint", "_path")
-        .join(rows.selectExpr("*", f"{_FILE_PATH} AS _path", "_metadata.row_index AS _index"))
+        .join(rows.selectExpr("*", f"{FILE_PATH} AS _path", "_metadata.row_index AS _index"))
         .selectExpr(
             "*", "coalesce(_rank, raise_error('unlisted file ' || _path)) AS file_rank", "_start + _index AS position"
         )

@@ -144,6 +144,10 @@ class Lake:
     def upserts(self, table: Table) -> list[str]:
         return list(self.version.upserts.get(table.name, []))
 
+    def size(self, table: Table) -> int:
+        """The bytes that the table's folders take."""
+        return sum(map(self.storage.size, self.folders(table)))
+
     def has(self, table: Table) -> bool:
         return table.name in self.version.folders or bool(self.folders(table))
 

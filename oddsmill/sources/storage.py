@@ -11,6 +11,9 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# SQL for the path of a row's file as listings spell it. Spark gives an escaped URI, in which '+' is itself.
+FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
 
 @dataclass(frozen=True)
 class Entry:

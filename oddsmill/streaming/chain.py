@@ -7,7 +7,7 @@ from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 
-from oddsmill.operators.block_times import with_block_times
+from oddsmill.operators.block_times import time_corrections, with_block_times
 from oddsmill.operators.coverage import RANGE_KEY, range_ledger
 from oddsmill.operators.decoding import decode_fills
 from oddsmill.operators.trades import TokenMap, extract_trades
@@ -47,12 +47,12 @@ def follow_chain(lake: Lake, source: Source = Source(), first_block: int = 0) ->
         return stored_token_map(lake)
 
     def stage(batch: DataFrame) -> list[Part]:
-        timed, tokens = side_by_side(
+        corrections, tokens = side_by_side(
             lake.spark,
-            partial(with_block_times, batch, lake.read(BLOCK_HEADERS, optional=True)),
+            partial(time_corrections, batch, lake.read(BLOCK_HEADERS, optional=True)),
             partial(token_map_as_of, lake.fingerprint(*TOKEN_SOURCES)),
         )
-        fills = decode_fills(timed.where(f"block_number >= {first_block}"))
+        fills = decode_fills(with_block_times(batch, corrections).where(f"block_number >= {first_block}"))
         return list(stage_chain_tables(lake, fills, tokens, Mode.APPEND).values())
 
     def block_mark(parts: Sequence[Part]) -> dict[str, int]:
@@ -71,7 +71,7 @@ def follow_fills(lake: Lake, source: Source = Source()) -> Report:
     run = run_stream(
         lake, "follow-fills", source, first_copies, lambda fills: [lake.stage(STREAMED_FILLS, fills, Mode.APPEND)]
     )
-    return report(run.job, **run.figures, copies_removed=run["rows_read"] - run["rows_written"])
+    return report(run.job, **run.figures, copies_removed=run["rows_scanned"] - run["rows_written"])
 
 
 def follow_trades(lake: Lake, source: Source = Source()) -> Report:

@@ -13,7 +13,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +26,7 @@ from oddsmill.sources.lake import Lake, Part
 from oddsmill.sources.storage import literal
 
 COMPACT_EVERY_BATCHES = 20
-POLL_SECONDS = 10
+POLL_SECONDS = 5
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,12 +43,14 @@ class Source:
     """Where a stream's Parquet files land, and how they are taken.
 
     ``path`` defaults to the table's place in the inbox. A backlog is worked off in batches of ``max_files``.
-    After that the stream ends, or with ``follow_seconds`` keeps looking for new files at that interval.
+    After that the stream ends, or with ``follow_seconds`` keeps looking for new files at that interval, until
+    ``stop`` is set.
     """
 
     path: str | None = None
     max_files: int = 1000
     follow_seconds: int | None = None
+    stop: threading.Event = field(default_factory=threading.Event)
 
     def read(self, lake: Lake, table: Table) -> DataFrame:
         path = self.path or literal(lake.landing(table))
@@ -77,19 +79,23 @@ def run_stream(
     """Stage and publish each batch of ``changes`` until the source ends or the query is stopped.
 
     ``progress_of`` gives further progress to publish with a batch. The report has the ``rows`` written to each
-    table by all runs so far, and the rows that this run wrote and read, once for each scan of a batch.
+    table by all runs so far, and the rows that this run scanned and wrote.
     """
-    key = f"stream {name}"
+    key, writing = f"stream {name}", threading.Lock()
 
     def saved() -> dict:
         return lake.progress(key, {"batch": -1, "rows": {}})
 
     def take(batch: DataFrame, number: int) -> None:
-        lake.refresh()
-        if number <= saved()["batch"]:
-            # The rows are stored already, but Spark's state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
+        with writing:
+            lake.refresh()
+            if number > saved()["batch"]:
+                store(batch, number)
+            else:
+                # The rows are stored already, but Spark's state only advances if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+
+    def store(batch: DataFrame, number: int) -> None:
         parts = stage(batch)
         rows = Counter(saved()["rows"])
         rows.update({part.table.name: part.n_rows for part in parts})
@@ -106,12 +112,12 @@ def run_stream(
     writer = changes.writeStream.outputMode("update").foreachBatch(take).trigger(**source.trigger)
     with _state_settings(lake.spark):
         query = writer.start(checkpointLocation=state_folder)
-    rows_by_batch = _wait_for(query)
+    rows_by_batch = _wait_for(query, source.stop, writing)
     return report(
         name,
         batches=saved()["batch"] + 1,
         rows=saved()["rows"],
-        rows_read=sum(n_rows for number, n_rows in rows_by_batch.items() if number > at_start["batch"]),
+        rows_scanned=sum(n_rows for number, n_rows in rows_by_batch.items() if number > at_start["batch"]),
         rows_written=sum(saved()["rows"].values()) - sum(at_start["rows"].values()),
     )
 
@@ -134,14 +140,16 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
-def _wait_for(query: StreamingQuery) -> dict[int, int]:
-    """Wait for the query's end, and return the rows read by each batch. Spark remembers only the last few."""
+def _wait_for(query: StreamingQuery, stop: threading.Event, writing: threading.Lock) -> dict[int, int]:
+    """Wait for the query's end, and return the rows scanned by each batch. Spark remembers only the last few."""
     rows_by_batch = {}
     try:
         has_ended = False
-        while not has_ended:
+        while not (has_ended or stop.is_set()):
             has_ended = query.awaitTermination(POLL_SECONDS)
             rows_by_batch |= {step.batchId: step.numInputRows for step in query.recentProgress if step.numInputRows}
+        # Stopping in the middle of a batch would be safe, but would waste its work.
+        with writing:
+            return rows_by_batch
     finally:
         query.stop()
-    return rows_by_batch

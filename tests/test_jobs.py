@@ -107,6 +107,15 @@ def test_continuing_after_a_stop_neither_loses_nor_doubles(lake, stop_at):
     assert (blocks(lake, FILLS), blocks(lake, QUANT)) == ([10, 12, 13, 14, 15], [13, 14, 15])
 
 
+def test_only_files_with_wanted_blocks_are_decoded_but_times_come_from_whole_requests(make_lake, monkeypatch):
+    monkeypatch.setattr(ingest, "LARGE_LANDING_BYTES", 0)
+    lake = make_lake(block_headers=[{"block_number": 10, "ts": 100}])
+    for block in range(10, 15):
+        land(lake, RAW_LOGS, [log_of(fill(block), block_timestamp=None)], f"raw_logs.parquet/{block}.parquet")
+    logs = ingest.timed_logs(lake, "block_number > 12")
+    assert (values(logs, "ts"), len(logs.inputFiles())) == ([106, 108], 2)
+
+
 def test_a_range_that_adjoins_the_saved_block_moves_it_on(lake):
     lake.publish("test", progress={ingest.LAST_BLOCK: 12})
     ingest.ingest_range(lake, 13, 14, append=True)

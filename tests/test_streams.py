@@ -22,7 +22,7 @@ from oddsmill.schemas import (
     USERS,
     WALLET_POSITIONS,
 )
-from oddsmill.sources.lake import Lake
+from oddsmill.sources.lake import Lake, Mode
 from oddsmill.sources.previews import preview_path
 from oddsmill.streaming import chain, markets, runner
 from oddsmill.streaming.replay import replay
@@ -142,6 +142,22 @@ def test_a_late_response_never_overwrites_a_newer_one_or_a_closed_market(lake):
     assert values(lake.read(markets.MARKETS_BY_RESPONSE), "id", "feed_id") == [("1", 5), ("2", None), ("3", 2)]
 
 
+def test_a_following_stream_takes_new_files_until_it_is_told_to_stop(lake, monkeypatch):
+    monkeypatch.setattr(runner, "POLL_SECONDS", 1)
+    source = Source(follow_seconds=1)
+
+    def stage(fills):
+        if lake.has(STREAMED_FILLS):
+            source.stop.set()
+        else:
+            land(lake, FILLS, fill(2))
+        return [lake.stage(STREAMED_FILLS, fills, Mode.APPEND)]
+
+    land(lake, FILLS, fill(1))
+    assert runner.run_stream(lake, "copy", source, source.read(lake, FILLS), stage)["batches"] == 2
+    assert values(lake.read(STREAMED_FILLS), "block_number") == [1, 2]
+
+
 def test_a_landing_folder_whose_name_would_double_rows_is_refused(make_lake):
     with pytest.raises(ValueError, match="wildcard"):
         chain.follow_fills(make_lake())
