@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.analytics.basis import distinct_trades, legs
 from oddsmill.analytics.behaviour import reversed_trades
+from oddsmill.analytics.positions import POSITION_INPUTS
 from oddsmill.analytics.prices import decided_markets
 from oddsmill.scaling.joins import Lookup
 
@@ -22,6 +23,7 @@ def suspicion_scores(trades: DataFrame, markets: DataFrame) -> DataFrame:
     * ``foresight``: how far its bets on settled markets beat the prices it paid (``foresight_z``).
     """
     lucky, informed = FORESIGHT_RANGE
+    all_legs = legs(distinct_trades(trades, *POSITION_INPUTS, "yes_price"))
     undone = (
         reversed_trades(trades)
         .selectExpr("explode(array(buyer, seller)) AS wallet")
@@ -29,9 +31,9 @@ def suspicion_scores(trades: DataFrame, markets: DataFrame) -> DataFrame:
         .agg(F.expr("count(1) AS n_reversed"))
     )
     signals = (
-        _dealings(trades)
+        _dealings(all_legs)
         .join(undone, "wallet", "left")
-        .join(_foresight(trades, markets), "wallet", "left")
+        .join(_foresight(all_legs, markets), "wallet", "left")
         .fillna(0, ["n_reversed", "n_settled_bets", "foresight_z"])
         .selectExpr(
             *("wallet", "n_legs", "usd_volume", "n_counterparties", "n_self_legs", "n_reversed"),
@@ -53,11 +55,10 @@ def suspicion_scores(trades: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-def _dealings(trades: DataFrame) -> DataFrame:
+def _dealings(all_legs: DataFrame) -> DataFrame:
     """Each wallet's activity, and the number of ordered pairs of its legs that have the same counterparty."""
     return (
-        legs(distinct_trades(trades, "maker", "taker", "usd_cents"))
-        .groupBy("wallet", F.expr("IF(role = 'maker', taker, maker) AS counterparty"))
+        all_legs.groupBy("wallet", F.expr("IF(role = 'maker', taker, maker) AS counterparty"))
         .agg(F.expr("count(1) AS n"), F.expr("sum(usd_cents) AS usd_cents"))
         .groupBy("wallet")
         .agg(
@@ -70,18 +71,14 @@ def _dealings(trades: DataFrame) -> DataFrame:
     )
 
 
-def _foresight(trades: DataFrame, markets: DataFrame) -> DataFrame:
+def _foresight(all_legs: DataFrame, markets: DataFrame) -> DataFrame:
     """Each wallet's excess of bets won over what its entry prices implied, in standard deviations.
 
     A wallet makes one bet per market, on the side of its net exposure: many trades on one outcome are no
     more evidence than one.
     """
-    distinct = distinct_trades(
-        trades, "maker", "taker", "maker_sells", "taker_sells", "market_id", "is_no", "token_cents", "yes_price"
-    )
     bets = (
-        legs(distinct)
-        .groupBy("wallet", "market_id")
+        all_legs.groupBy("wallet", "market_id")
         .agg(
             F.expr("signum(sum(IF(sells = is_no, token_cents, -token_cents))) AS side"),
             F.expr("least(0.95, greatest(0.05, sum(yes_price * token_cents) / sum(token_cents))) AS implied"),

@@ -61,9 +61,14 @@ def merge_accounts(ranked: DataFrame) -> DataFrame:
 
 
 def compare_versions(before: DataFrame, after: DataFrame, key: Sequence[str] = FILL_KEY) -> DataFrame:
-    """One row: both sizes, the keys that were added, and the rows of old keys that equal no old row."""
-    tagged = before.selectExpr("*", "true AS _is_old").unionByName(after.selectExpr("*", "false AS _is_old"))
-    per_row = tagged.groupBy(*before.columns).agg(
+    """One row: both sizes, the keys that were added, and the rows of old keys that equal no old row.
+
+    Rows of one key are compared by a 64-bit hash, so only keys go through the shuffle.
+    """
+    # The hash skips nulls, so it is told where they are.
+    content = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in before.columns)}) AS _content"
+    tagged = before.selectExpr(*key, content, "true AS _is_old").union(after.selectExpr(*key, content, "false"))
+    per_row = tagged.groupBy(*key, "_content").agg(
         F.expr("count_if(_is_old) AS n_before"), F.expr("count_if(NOT _is_old) AS n_after")
     )
     per_key = per_row.groupBy(*key).agg(

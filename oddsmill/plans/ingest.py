@@ -19,6 +19,7 @@ from oddsmill.operators.updown import updown_markets
 from oddsmill.plans.derived import Naming, by_name, row_counts, stage_chain_tables, stored_token_map
 from oddsmill.reports import Report, report
 from oddsmill.scaling.joins import Lookup, unseen
+from oddsmill.scaling.ordering import clustered_by_block
 from oddsmill.schemas import (
     BLOCK_HEADERS,
     FAILED_RANGES,
@@ -141,7 +142,7 @@ def refetch_failed(lake: Lake, range_files: Sequence[str] = ()) -> Report:
 
     def stage_fills() -> dict[Table, Part]:
         blocks = Lookup.of(blocks_within(logs, recovered), "block_number")
-        fills = drop_copies(decode_fills(blocks.join(logs, "left_semi")))
+        fills = clustered_by_block(drop_copies(decode_fills(blocks.join(logs, "left_semi"))))
         return stage_chain_tables(lake, fills, tokens, Mode.REPLACE, _session("refetched"))
 
     def stage_results() -> Part:
@@ -180,7 +181,8 @@ def rebuild_updown(
     fills = drop_copies(fills_of_tokens(fills, tokens) if tokens.n_rows else fills)
     if mark is not None:
         fills = unseen(fills, lake.read(FILLS), FILL_KEY)
-    part = lake.stage(FILLS, fills, Mode.REPLACE if mark is None else Mode.APPEND, last_block="max(block_number)")
+    mode = Mode.REPLACE if mark is None else Mode.APPEND
+    part = lake.stage(FILLS, clustered_by_block(fills), mode, last_block="max(block_number)")
     if tokens.n_rows and not check_purity(part.rows, tokens).first()["passed"]:
         raise RuntimeError(f"{part.path} holds fills of other markets and was not published")
     reached = part.figures["last_block"] or mark or first_block - 1

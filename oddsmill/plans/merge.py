@@ -17,6 +17,7 @@ from oddsmill.operators.merging import PRECEDENCE, drop_copies, merge_accounts
 from oddsmill.plans.derived import CHAIN_TABLES
 from oddsmill.reports import Report, report
 from oddsmill.scaling.joins import unseen
+from oddsmill.scaling.ordering import clustered_by_block
 from oddsmill.schemas import FILL_KEY, FILLS, Table
 from oddsmill.session import local_table, side_by_side
 from oddsmill.sources.inputs import InputFile, find_inputs, read_inputs
@@ -80,7 +81,8 @@ def stage_merge(lake: Lake, arrivals: DataFrame) -> StagedMerge:
 
     def stage() -> Part:
         first_copies = drop_copies(candidates, PRECEDENCE).drop(*PRECEDENCE)
-        return lake.stage(FILLS, unseen(first_copies, history, FILL_KEY) if settled else first_copies, Mode.APPEND)
+        added = unseen(first_copies, history, FILL_KEY) if settled else first_copies
+        return lake.stage(FILLS, clustered_by_block(added), Mode.APPEND)
 
     part, n_settled, n_candidates = side_by_side(lake.spark, stage, history.count, candidates.count)
     figures = {
@@ -149,7 +151,7 @@ def remove_copies(lake: Lake, tables: Sequence[Table]) -> Report:
     """Rewrite any of fills, trades, quant and users with one row for each fill, or for each party to it."""
 
     def stage(table: Table) -> Part:
-        return lake.stage(table, drop_copies(lake.read(table), key=(*FILL_KEY, "role")))
+        return lake.stage(table, clustered_by_block(drop_copies(lake.read(table), key=(*FILL_KEY, "role"))))
 
     parts = {part.table.name: part for part in side_by_side(lake.spark, *(partial(stage, table) for table in tables))}
     progress = {DISTINCT_FOLDERS: [parts[FILLS.name].path]} if FILLS.name in parts else {}

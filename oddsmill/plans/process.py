@@ -86,11 +86,11 @@ def process_new_fills(lake: Lake) -> Report:
         logger.info("quant and users will hold only new trades until 'clean' builds them from all")
     tokens = stored_token_map(lake)
     run_no = lake.progress(PROCESSED, {}).get("run_no", 0) + 1
+    marks, progress = _processing_mark(lake, tokens, run_no)
     fills = _unprocessed_fills(lake, tokens)
     candidates = extract_trades(fills if has_distinct_fills(lake) else drop_copies(fills), tokens)
     fresh = unseen(candidates, lake.read(TRADES, optional=True), FILL_KEY)
     parts = stage_trade_tables(lake, fresh.withColumn("run_no", F.lit(run_no)), Mode.APPEND)
-    marks, progress = _processing_mark(lake, tokens, run_no)
     lake.publish("process-new", [*parts.values(), *marks], progress=progress)
     return report("process-new", by_name(parts), run_no=run_no, rows=row_counts(parts), filtered=tokens.restricted)
 
@@ -100,12 +100,12 @@ def rebuild_trades(lake: Lake, *, recover: bool = True) -> Report:
 
     Under an up/down filter nothing is recovered, since other tokens are unknown on purpose.
     """
-    fills = lake.read(FILLS)
+    lake.require(FILLS)
     is_filtered = lake.has(UPDOWN_MARKETS) and not lake.read(UPDOWN_MARKETS).isEmpty()
     n_recovered = recover_markets(lake)["recovered"] if recover and not is_filtered else 0
     tokens = stored_token_map(lake)
-    part = lake.stage(TRADES, extract_trades(fills, tokens), n_matched="count_if(market_id <> '')")
     marks, progress = _processing_mark(lake, tokens, run_no=0)
+    part = lake.stage(TRADES, extract_trades(lake.read(FILLS), tokens), n_matched="count_if(market_id <> '')")
     lake.publish("process", [part, *marks], progress=progress)
     refresh_previews(lake, TRADES)
     matched_share = share(part.figures["n_matched"], part.n_rows)
@@ -139,7 +139,10 @@ def _chunks(lake: Lake, chunk_bytes: int) -> list[list[str]]:
 
 
 def _processing_mark(lake: Lake, tokens: TokenMap, run_no: int) -> tuple[list[Part], dict[str, Any]]:
-    """The parts and progress which record that the present fills have been processed for these tokens."""
+    """The parts and progress which record that the present fills have been processed for these tokens.
+
+    Take it before reading the fills, so that a file which lands in between still counts as new.
+    """
     parts = [lake.stage(PROCESSED_TOKENS, _token_ids(tokens))] if tokens.restricted else []
     return parts, {PROCESSED: {"fills": list(lake.identify(FILLS)), "filtered": tokens.restricted, "run_no": run_no}}
 

@@ -21,19 +21,19 @@ from oddsmill.schemas import (
     TRADES,
     USERS,
     WALLET_POSITIONS,
+    Table,
 )
 from oddsmill.sources.lake import Lake
 from oddsmill.streaming import chain, markets
-from oddsmill.streaming.replay import replay
+from oddsmill.streaming.replay import Stream, replay
 
 STRETCH_BLOCKS = 100
 
 
 def stream_tail_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, transactions and last time per stretch of blocks in the four tables that following the chain fills."""
-    lake = Lake.trial(spark, data_dir)
     tables = {"fills": FILLS, "trades": TRADES, "quant": QUANT, "users": USERS}
-    lake.publish("start-empty", repoint={table.name: [] for table in tables.values()})
+    lake = Lake.trial(spark, data_dir, emptied=tables.values())
     replay(lake, chain.follow_chain, RAW_LOGS, together=["block_range"])
     stored = (
         lake.read(table).selectExpr(f"'{label}' AS table_name", "block_number", "transaction_hash", "ts")
@@ -52,45 +52,35 @@ def stream_tail_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fill_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy to arrive of every fill."""
-    lake = Lake.trial(spark, data_dir)
+    lake = Lake.trial(spark, data_dir, emptied=[STREAMED_FILLS])
     runs = replay(lake, chain.follow_fills, FILLS)
     report("replay-fills", copies_removed=sum(run["copies_removed"] for run in runs))
-    return lake.read(STREAMED_FILLS, optional=True)
+    return lake.read(STREAMED_FILLS)
 
 
 def stream_trade_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades of a stream of fills."""
-    lake = Lake.trial(spark, data_dir)
-    replay(lake, chain.follow_trades, FILLS)
-    return lake.read(STREAMED_TRADES, optional=True)
+    return _replayed(spark, data_dir, chain.follow_trades, FILLS, STREAMED_TRADES)
 
 
 def stream_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bars from a stream of trades."""
-    lake = Lake.trial(spark, data_dir)
-    replay(lake, markets.follow_bars, TRADES)
-    return lake.read(MARKET_BARS, optional=True)
+    return _replayed(spark, data_dir, markets.follow_bars, TRADES, MARKET_BARS)
 
 
 def stream_wallet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wallet positions from a stream of trades."""
-    lake = Lake.trial(spark, data_dir)
-    replay(lake, markets.follow_positions, TRADES)
-    return lake.read(WALLET_POSITIONS, optional=True)
+    return _replayed(spark, data_dir, markets.follow_positions, TRADES, WALLET_POSITIONS)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's latest price and the one before it, from a stream of trades."""
-    lake = Lake.trial(spark, data_dir)
-    replay(lake, markets.follow_ticker, TRADES)
-    return lake.read(TICKER, optional=True).drop("latest", "previous")
+    return _replayed(spark, data_dir, markets.follow_ticker, TRADES, TICKER).drop("latest", "previous")
 
 
 def stream_pending_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retry ledger from a stream of request outcomes."""
-    lake = Lake.trial(spark, data_dir)
-    replay(lake, chain.follow_ledger, FETCH_ATTEMPTS)
-    return lake.read(PENDING_RANGES, optional=True)
+    return _replayed(spark, data_dir, chain.follow_ledger, FETCH_ATTEMPTS, PENDING_RANGES)
 
 
 def stream_market_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +88,9 @@ def stream_market_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.trial(spark, data_dir)
     replay(lake, markets.follow_markets, MARKET_FEED)
     return lake.read(markets.MARKETS_BY_RESPONSE)
+
+
+def _replayed(spark: SparkSession, data_dir: str, stream: Stream, source: Table, target: Table) -> DataFrame:
+    lake = Lake.trial(spark, data_dir, emptied=[target])
+    replay(lake, stream, source)
+    return lake.read(target)

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms for graphs with hubs. Every iteration ends in a reliable checkpoint."""
+"""Iterative graph algorithms for graphs with hubs. Every pass is stored in the shared folder."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.scaling.joins import Lookup
-from oddsmill.session import checkpoint, fits_broadcast, set_aside, shuffle_partitions
+from oddsmill.session import checkpoint, set_aside, shuffle_partitions
 
 # A hub's edges are split into shards of about this many, which different tasks hold.
 EDGES_PER_SHARD = 2000
@@ -18,29 +18,32 @@ MIN_EDGES_PER_TASK = 20_000
 PASSES_PER_HASH = 5
 
 _N_SHARDS = f"ceil(degree / {EDGES_PER_SHARD})"
-_MESSAGE_BYTES = f"{_N_SHARDS} * (octet_length(node) + 32)"
 
 
 @dataclass(frozen=True)
 class _Adjacency:
-    """Directed edges that are shuffled once and then stay put while node values travel to them."""
+    """Directed edges that are shuffled once and then stay put, while node values travel to them."""
 
     edges: DataFrame
     degrees: DataFrame
 
-    def of_nodes(self, nodes: DataFrame, n_bytes: int) -> DataFrame:
-        """The edges that leave ``nodes``, with those nodes' columns; ``n_bytes`` is their measured size."""
-        copies = nodes.withColumn("shard", F.expr(f"explode(sequence(0, {_N_SHARDS} - 1))")).drop("degree")
-        strategy = "broadcast" if fits_broadcast(nodes.sparkSession, n_bytes) else "shuffle_hash"
-        return self.edges.join(copies.hint(strategy), ["node", "shard"])
+    def leaving(self, nodes: DataFrame) -> DataFrame:
+        """The edges that leave ``nodes``, with those nodes' columns. A node's ``degree`` tells its shards."""
+        shard = F.expr(f"explode(sequence(0, {_N_SHARDS} - 1))")
+        copies = nodes.where("degree > 0").withColumn("shard", shard).drop("degree")
+        return self.edges.join(copies.hint("shuffle_hash"), ["node", "shard"])
 
 
 @contextmanager
 def _adjacency(edges: DataFrame, n_edges: int) -> Iterator[_Adjacency]:
-    """Prepare checkpointed edges (node, other, weight); each gets its ``share`` of its node's weight."""
+    """Prepare checkpointed edges (node, other, weight); each gets its ``share`` of its node's weight.
+
+    They are cached in their partitions. A lost executor's are rebuilt from the checkpoint.
+    """
     totals = edges.groupBy("node").agg(F.expr("count(1) AS degree"), F.expr("sum(weight) AS all_weight"))
     degrees = Lookup.of(totals, "node")
-    n_partitions = min(shuffle_partitions(edges.sparkSession), 1 + n_edges // MIN_EDGES_PER_TASK)
+    # A single partition would not count as partitioned by hash, and be shuffled again for every join.
+    n_partitions = max(2, min(shuffle_partitions(edges.sparkSession), n_edges // MIN_EDGES_PER_TASK))
     sharded = (
         degrees.join(edges, "inner")
         .selectExpr("node", f"pmod(xxhash64(other), {_N_SHARDS}) AS shard", "other", "weight / all_weight AS share")
@@ -99,11 +102,11 @@ def k_core(links: DataFrame, k: int) -> DataFrame:
     """
     links, size = checkpoint(_simple(links))
     is_weak = f"core_degree < {k}"
-    weak_bytes = f"sum(IF({is_weak}, {_MESSAGE_BYTES}, 0))"
+    n_weak = f"count_if({is_weak})"
     with _adjacency(_both_ways(links).withColumn("weight", F.lit(1)), 2 * size["n_rows"]) as adjacency:
-        nodes, weak = checkpoint(adjacency.degrees.selectExpr("*", "degree AS core_degree"), n_bytes=weak_bytes)
-        while weak["n_bytes"]:
-            losses = adjacency.of_nodes(nodes.where(is_weak), weak["n_bytes"]).selectExpr("other", "NULL", "-1")
+        nodes, found = checkpoint(adjacency.degrees.selectExpr("*", "degree AS core_degree"), n_weak=n_weak)
+        while found["n_weak"]:
+            losses = adjacency.leaving(nodes.where(is_weak)).selectExpr("other", "NULL", "-1")
             remaining = (
                 nodes.where(f"NOT {is_weak}")
                 .union(losses)
@@ -111,7 +114,7 @@ def k_core(links: DataFrame, k: int) -> DataFrame:
                 .agg(F.expr("max(degree) AS degree"), F.expr("sum(core_degree) AS core_degree"))
                 .where("degree IS NOT NULL")
             )
-            nodes, weak = checkpoint(remaining, n_bytes=weak_bytes)
+            nodes, found = checkpoint(remaining, n_weak=n_weak)
     return nodes
 
 
@@ -122,20 +125,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, n_iterations: int, damping: fl
     the scores are checkpointed.
     """
     edges, size = checkpoint(edges)
-    measures = {"idle_score": "sum(IF(degree = 0, score, 0))", "n_bytes": f"sum({_MESSAGE_BYTES})"}
+    idle_score = "sum(IF(degree IS NULL, score, 0))"
     with _adjacency(edges, size["n_rows"]) as adjacency:
-        start = nodes.join(adjacency.degrees, "node", "left").selectExpr("node", "coalesce(degree, 0) AS degree")
         # Scores average 1 until the end, when they are divided by the number of nodes.
-        scores, state = checkpoint(start.withColumn("score", F.lit(1.0)), **measures)
-        n_nodes = state["n_rows"]
+        start = nodes.join(adjacency.degrees, "node", "left").withColumn("score", F.lit(1.0))
+        scores, found = checkpoint(start, idle_score=idle_score)
+        n_nodes = found["n_rows"]
         for _ in range(n_iterations if n_nodes else 0):
-            floor = 1 - damping + damping * state["idle_score"] / n_nodes
-            received = adjacency.of_nodes(scores.where("degree > 0"), state["n_bytes"])
+            floor = 1 - damping + damping * found["idle_score"] / n_nodes
             updated = (
                 scores.selectExpr("node", "degree", "0D AS received")
-                .union(received.selectExpr("other", "0L", "score * share"))
+                .union(adjacency.leaving(scores).selectExpr("other", "NULL", "score * share"))
                 .groupBy("node")
                 .agg(F.expr("max(degree) AS degree"), (floor + damping * F.sum("received")).alias("score"))
             )
-            scores, state = checkpoint(updated, **measures)
+            scores, found = checkpoint(updated, idle_score=idle_score)
     return scores.selectExpr("node", f"score / {max(n_nodes, 1)} AS score")

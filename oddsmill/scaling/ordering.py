@@ -1,4 +1,4 @@
-"""Total orders and the end of one."""
+"""Orders in which rows are stored, and the end of one."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,11 @@ def in_total_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
 
 
+def clustered_by_block(rows: DataFrame) -> DataFrame:
+    """Restore block order within each partition after a shuffle: the files get smaller, and readers can skip."""
+    return rows.sortWithinPartitions("block_number", "log_index")
+
+
 def newest(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
     """The last ``n_rows`` by ``order``, ascending, in one partition. Each task keeps only its own last."""
     last = rows.orderBy(*(F.desc(name) for name in order)).limit(n_rows)

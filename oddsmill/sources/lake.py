@@ -123,11 +123,17 @@ class Lake:
         self.inbox = self.storage.absolute(str(inbox)) if inbox else self.version.inbox or self.root
 
     @classmethod
-    def trial(cls, spark: SparkSession, data_dir: str) -> Lake:
-        """A lake in the shared scratch folder that starts as ``data_dir`` is and leaves it untouched."""
+    def trial(cls, spark: SparkSession, data_dir: str, emptied: Iterable[Table] = ()) -> Lake:
+        """A lake in the shared scratch folder that starts as ``data_dir`` is, but for the ``emptied`` tables.
+
+        Nothing is copied, and ``data_dir`` stays untouched.
+        """
         origin = cls(spark, data_dir)
         lake = cls(spark, scratch_folder(spark, "lake"), origin.inbox)
         lake.version = origin.version
+        for table in emptied:
+            lake.version.folders[table.name] = []
+            lake.version.upserts.pop(table.name, None)
         return lake
 
     def folders(self, table: Table) -> list[str]:
@@ -192,12 +198,10 @@ class Lake:
         names = [name for table in tables for name in (*self.identify(table), *self.upserts(table))]
         return hashlib.sha256("\n".join(names).encode()).hexdigest()
 
-    def stage(
-        self, table: Table, rows: DataFrame, mode: Mode = Mode.REPLACE, compression: str = "snappy", **aggregates: str
-    ) -> Part:
+    def stage(self, table: Table, rows: DataFrame, mode: Mode = Mode.REPLACE, **aggregates: str) -> Part:
         """Write rows for ``table``, unseen until they are published, and measure the SQL ``aggregates``."""
         path = f"{self.root}/{table.name}/{run_stamp()}"
-        return Part(self.spark, table, mode, path, write_parquet(rows, path, compression, **aggregates))
+        return Part(self.spark, table, mode, path, write_parquet(rows, path, **aggregates))
 
     def publish(
         self,

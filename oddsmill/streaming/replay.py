@@ -13,16 +13,12 @@ from oddsmill.sources.lake import PARQUET_OPTIONS, Lake
 from oddsmill.sources.storage import literal
 from oddsmill.streaming.runner import Source
 
+Stream = Callable[[Lake, Source], Report]
+
 _ALL_FILES = 2**31 - 1
 
 
-def replay(
-    lake: Lake,
-    stream: Callable[[Lake, Source], Report],
-    table: Table,
-    together: Sequence[str] = (),
-    n_batches: int = 3,
-) -> list[Report]:
+def replay(lake: Lake, stream: Stream, table: Table, together: Sequence[str] = (), n_batches: int = 3) -> list[Report]:
     """Run all rows of ``table``, unchanged, through the stream in at least ``n_batches``. Returns each run's report.
 
     A table of many files is streamed where it lies. One of few files, or one whose rows must stay together by

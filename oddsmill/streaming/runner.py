@@ -81,7 +81,9 @@ def run_stream(
     ``progress_of`` gives further progress to publish with a batch. The report has the ``rows`` written to each
     table by all runs so far, and the rows that this run scanned and wrote.
     """
-    key, writing = f"stream {name}", threading.Lock()
+    # Batch numbers only mean something together with the checkpoint that counted them.
+    state_folder = f"{lake.root}/_streams/{name}"
+    key, writing = f"stream {state_folder}", threading.Lock()
 
     def saved() -> dict:
         return lake.progress(key, {"batch": -1, "rows": {}})
@@ -106,7 +108,7 @@ def run_stream(
             for part in parts:
                 compact(lake, part.table)
 
-    state_folder, at_start = f"{lake.root}/_streams/{name}", saved()
+    at_start = saved()
     if at_start["batch"] >= 0 and not lake.storage.exists(state_folder):
         raise RuntimeError(f"{state_folder} is gone, so '{name}' can't tell which files it has already taken")
     writer = changes.writeStream.outputMode("update").foreachBatch(take).trigger(**source.trigger)
