@@ -1,189 +1,296 @@
-"""Models fitted with MLlib: who wins a market, how its next hour goes, and which kinds of trader there are.
+"""Models of markets and traders: who wins, how the next hour goes, which kinds of trader there are, who stands out.
 
 A market's price is already a good forecast, so the two predictors learn only a correction to a baseline.
-Both are tested on the latest data and never trained on it.
+Both are tested on the latest data and never trained on it. Damaged trades have prices far outside 0 to 1, which
+would dominate a least-squares fit, so features are made from prices that are cut off there.
 """
 
-from __future__ import annotations
-
+import logging
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.analytics.basis import PRICED_MOMENT, TRADE_ORDER, distinct_trades, legs, sound_trades
-from oddsmill.analytics.prices import decided_markets, price_bars
-from oddsmill.functions.times import DAY, HOUR
-from oddsmill.reports import Report, report
-from oddsmill.scaling.joins import Lookup
-from oddsmill.scaling.running import OrderedGroups, Running
-from oddsmill.session import checkpoint, side_by_side
+from oddsmill.analytics.prices import BAR_INPUTS, price_bars
+from oddsmill.analytics.wallets import POSITION_INPUTS, round_trip_trades
+from oddsmill.functions.columns import DAY, HOUR, iso_seconds
+from oddsmill.operators.skew import Running, lookup_join, measure_lookup, with_running
+from oddsmill.operators.trades import legs, sound_trades
+from oddsmill.plans.markets import with_settlement
+from oddsmill.schemas import FILL_KEY, MARKETS, TRADE_ORDER, TRADES
+from oddsmill.sources.staging import prepare_checkpoint_dir
+
+log = logging.getLogger(__name__)
 
 # The ridge penalty is this over the number of examples: scarce data leaves the baseline nearly as it is.
 PENALTY_EXAMPLES = 100
 # With fewer examples than this nothing is learnt.
 MIN_EXAMPLES = 30
 
-_OUTCOME_FEATURES = ("last_move", "recent_move", "lean", "flow")
-_VOLUME_FEATURES = ("last_volume", "usual_volume", "recent_volume", "usual_count", "age", "pause", "day_sin", "day_cos")
-_CLOSE_FEATURES = ("vwap_gap", "recent_gap", "lean")
-_SEGMENT_FEATURES = ("log_legs", "log_size", "maker_share")
-
-
-@dataclass(frozen=True)
-class Fitted:
-    """A model's output and the figures that tell how good it is."""
-
-    rows: DataFrame
-    report: Report
-
-
-def predict_outcomes(trades: DataFrame, markets: DataFrame, test_one_in: int = 5) -> Fitted:
-    """The probability that YES wins, from the first half of a market's life, for the markets that end last."""
-    by_end = OrderedGroups(_first_halves(trades, markets), [], ["end_ts", "market_id"])
-    n_train = by_end.n_rows * (test_one_in - 1) // test_one_in
-    examples = by_end.with_figures(place=Running("sum", "1"))
-    baseline = _probability("base_price")
-    correction = _fit(examples.where(f"place <= {n_train}"), n_train, _OUTCOME_FEATURES, f"int(yes_won) - {baseline}")
-    predictions, errors = checkpoint(
-        examples.where(f"place > {n_train}")
-        .withColumn("corrected", F.expr(baseline) + correction)
-        .selectExpr("market_id", "yes_won", "base_price", f"{_probability('corrected')} AS probability"),
-        model_error="avg(pow(probability - int(yes_won), 2))",
-        base_price_error="avg(pow(base_price - int(yes_won), 2))",
-    )
-    return Fitted(predictions, report("predict outcomes", training_markets=n_train, test=errors))
+# Shares are computed as if each wallet had this many further, ordinary legs, so a few trades can't top the list.
+ORDINARY_LEGS = 5
+# Luck explains winnings up to the first number of standard deviations, and not at all from the second.
+FORESIGHT_RANGE = (2.0, 5.0)
+
+
+def fit_ridge(train: DataFrame, n_examples: int, features: Sequence[str], target: Column) -> Column:
+    """Fit a ridge regression in one distributed pass, and return its prediction as a column expression."""
+    if n_examples < MIN_EXAMPLES:
+        return F.lit(0.0)
+    vectors = train.select(array_to_vector(F.array(*features)).alias("features"), target.alias("label"))
+    model = LinearRegression(solver="normal", regParam=PENALTY_EXAMPLES / n_examples).fit(vectors)
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))
+
 
+def predict_market_outcome(spark: SparkSession, data_dir: str, test_one_in: int = 5) -> DataFrame:
+    """The probability that YES wins, from the first half of a market's life, for the settled markets that end last."""
+    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    ts, first_ts, end_ts, tokens = F.col("ts"), F.col("first_ts"), F.col("end_ts"), F.col("token_cents")
+    zero, one = F.lit(0.0), F.lit(1.0)
 
-def _first_halves(trades: DataFrame, markets: DataFrame) -> DataFrame:
-    """One example per settled market, from its trades until midway between its first trade and its end."""
+    outcomes = with_settlement(markets).select(
+        F.col("id").alias("market_id"),
+        (F.col("winner") == "token1").alias("yes_won"),
+        iso_seconds(F.col("end_date")).alias("end_ts"),
+    )
     lives = (
-        sound_trades(trades)
-        .groupBy("market_id")
-        .agg(F.expr("min(ts) AS first_ts"))
-        .join(decided_markets(markets), "market_id")
-        .where("end_ts > first_ts")
+        trades.groupBy("market_id")
+        .agg(F.min(ts).alias("first_ts"))
+        .join(outcomes.dropna(), "market_id")
+        .where(end_ts > first_ts)
     )
-    flow = "IF(taker_sells = is_no, token_cents, -token_cents) AS flow"
-    distinct = distinct_trades(trades, "market_id", *TRADE_ORDER, "yes_price", "yes_micros", "token_cents", flow)
-    return (
-        Lookup.of(lives, "market_id")
-        .join(distinct, "inner")
-        .where("2 * ts <= first_ts + end_ts")
-        .withColumn("recency", F.expr("pow((ts - first_ts + 1) / (end_ts - first_ts), 4)"))
+
+    # One example per market, from its trades until midway between its first trade and its end.
+    flow = F.when(F.col("taker_sells") == F.col("is_no"), tokens).otherwise(-tokens).alias("flow")
+    distinct = trades.select("market_id", *TRADE_ORDER, "yes_price", "yes_micros", tokens, flow).distinct()
+    level = F.least(F.greatest("yes_price", zero), one)
+    recency = ((ts - first_ts + 1) / (end_ts - first_ts)) ** 4
+    baseline = F.least(F.greatest("base_price", zero), one)
+    examples = (
+        lookup_join(distinct, measure_lookup(lives), ["market_id"], "inner")
+        .where(2 * ts <= first_ts + end_ts)
         .groupBy("market_id", "yes_won", "end_ts")
         .agg(
-            F.expr("sum(yes_micros * token_cents) / sum(token_cents) / 1e6 AS base_price"),
-            F.expr(f"max({PRICED_MOMENT}).yes_price AS last_price"),
-            F.expr(f"sum({_probability('yes_price')} * recency) / sum(recency) AS recent_price"),
-            F.expr("sum(flow) / sum(token_cents) AS flow"),
+            (F.sum(F.col("yes_micros") * tokens) / F.sum(tokens) / 1e6).alias("base_price"),
+            F.max_by(level, F.struct(*TRADE_ORDER)).alias("last_price"),
+            (F.sum(level * recency) / F.sum(recency)).alias("recent_price"),
+            (F.sum("flow") / F.sum(tokens)).alias("flow"),
         )
-        .selectExpr(
-            *("market_id", "yes_won", "end_ts", "base_price", "flow"),
-            f"{_probability('last_price')} - {_probability('base_price')} AS last_move",
-            f"recent_price - {_probability('base_price')} AS recent_move",
-            f"{_probability('base_price')} - 0.5 AS lean",
+        .withColumns(
+            {
+                "last_move": F.col("last_price") - baseline,
+                "recent_move": F.col("recent_price") - baseline,
+                "lean": baseline - 0.5,
+            }
         )
     )
 
+    by_end = with_running(examples, [], ["end_ts", "market_id"], place=Running(F.sum, F.lit(1)))
+    n_train = by_end.count() * (test_one_in - 1) // test_one_in
+    train, test = by_end.where(F.col("place") <= n_train), by_end.where(F.col("place") > n_train)
+    outcome = F.col("yes_won").cast("double")
+    correction = fit_ridge(train, n_train, ["last_move", "recent_move", "lean", "flow"], outcome - baseline)
 
-def forecast_bars(trades: DataFrame, test_seconds: int = 7 * DAY) -> Fitted:
-    """Close and log volume of each hourly bar in the last ``test_seconds``, forecast from its market's earlier bars."""
-    examples, span = checkpoint(_bar_histories(trades), latest="coalesce(max(bar_start), 0)")
-    examples = examples.where("last_close IS NOT NULL")
-    is_test = f"bar_start > {span['latest'] - test_seconds}"
-    train = examples.where(f"NOT {is_test}")
-    fit = partial(_fit, train, n_train := train.count())
-    close_change, volume_change = side_by_side(
-        trades.sparkSession,
-        partial(fit, _CLOSE_FEATURES, f"{_probability('close_price')} - {_probability('last_close')}"),
-        partial(fit, _VOLUME_FEATURES, "log_volume - last_volume"),
-    )
-    predicted = examples.where(is_test).select(
-        *("market_id", "bar_start", "close_price", "log_volume", "last_close", "last_volume"),
-        (F.col("last_close") + close_change).alias("predicted_close"),
-        (F.col("last_volume") + volume_change).alias("predicted_log_volume"),
-    )
-    predictions, errors = checkpoint(
-        predicted,
-        close_error="sqrt(avg(pow(predicted_close - close_price, 2)))",
-        naive_close_error="sqrt(avg(pow(last_close - close_price, 2)))",
-        volume_error="sqrt(avg(pow(predicted_log_volume - log_volume, 2)))",
-        naive_volume_error="sqrt(avg(pow(last_volume - log_volume, 2)))",
+    errors = Observation()
+    predictions = (
+        test.withColumn("probability", F.least(F.greatest(baseline + correction, zero), one))
+        .select("market_id", "yes_won", "base_price", "probability")
+        .observe(
+            errors,
+            F.avg((F.col("probability") - outcome) ** 2).alias("model"),
+            F.avg((F.col("base_price") - outcome) ** 2).alias("base_price"),
+        )
+        .checkpoint()
     )
-    summary = report("forecast bars", training_bars=n_train, test=errors)
-    return Fitted(predictions.drop("last_close", "last_volume"), summary)
+    log.info("mean squared test error: %(model)s for the model, %(base_price)s for the base price", errors.get)
+    return predictions
 
 
-def _bar_histories(trades: DataFrame) -> DataFrame:
-    """Each hourly bar with features of its start time and of the market's bars before it."""
-    in_market = "PARTITION BY market_id ORDER BY bar_start"
-    earlier = f"OVER ({in_market} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    recent = f"OVER ({in_market} ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)"
-    return (
-        price_bars(trades, [HOUR])
-        .selectExpr("*", "log1p(token_volume) AS log_volume", f"{_probability('close_price')} AS level")
-        .selectExpr(
-            *("market_id", "bar_start", "close_price", "log_volume"),
-            f"lag(close_price) OVER ({in_market}) AS last_close",
-            f"lag({_probability('vwap')} - level) OVER ({in_market}) AS vwap_gap",
-            f"avg(level) {recent} - lag(level) OVER ({in_market}) AS recent_gap",
-            f"lag(level) OVER ({in_market}) - 0.5 AS lean",
-            f"lag(log_volume) OVER ({in_market}) AS last_volume",
-            f"avg(log_volume) {earlier} AS usual_volume",
-            f"avg(log_volume) {recent} AS recent_volume",
-            f"avg(ln(n_trades)) {earlier} AS usual_count",
-            f"ln(row_number() OVER ({in_market})) AS age",
-            f"ln((bar_start - lag(bar_start) OVER ({in_market})) / {HOUR}) AS pause",
-            f"sin(2 * pi() * pmod(bar_start, {DAY}) / {DAY}) AS day_sin",
-            f"cos(2 * pi() * pmod(bar_start, {DAY}) / {DAY}) AS day_cos",
-        )
-    )
+def forecast_hourly_bars(spark: SparkSession, data_dir: str, test_seconds: int = 7 * DAY) -> DataFrame:
+    """Close and log volume of each hourly bar of the last week, forecast from its market's earlier bars."""
+    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    prepare_checkpoint_dir(spark)
 
+    # A bar's features are its start time and the market's bars before it.
+    in_market = Window.partitionBy("market_id").orderBy("bar_start")
+    earlier, recent = in_market.rowsBetween(Window.unboundedPreceding, -1), in_market.rowsBetween(-4, -1)
+    level, vwap = (F.least(F.greatest(name, F.lit(0.0)), F.lit(1.0)) for name in ("close_price", "vwap"))
+    last_level = F.lag(level).over(in_market)
+    time_of_day = 2 * math.pi * F.pmod("bar_start", DAY) / DAY
+    close_features = {
+        "vwap_gap": F.lag(vwap - level).over(in_market),
+        "recent_gap": F.avg(level).over(recent) - last_level,
+        "lean": last_level - 0.5,
+    }
+    volume_features = {
+        "last_volume": F.lag("log_volume").over(in_market),
+        "usual_volume": F.avg("log_volume").over(earlier),
+        "recent_volume": F.avg("log_volume").over(recent),
+        "usual_count": F.avg(F.log("n_trades")).over(earlier),
+        "age": F.log(F.row_number().over(in_market)),
+        "pause": F.log((F.col("bar_start") - F.lag("bar_start").over(in_market)) / HOUR),
+        "day_sin": F.sin(time_of_day),
+        "day_cos": F.cos(time_of_day),
+    }
+    bar_columns = ["market_id", "bar_start", "close_price", "log_volume"]
+    span = Observation()
+    examples = (
+        price_bars(trades.select(*BAR_INPUTS).distinct(), [HOUR])
+        .withColumn("log_volume", F.log1p("token_volume"))
+        .withColumns({"last_close": F.lag("close_price").over(in_market), "move": level - last_level})
+        .withColumns(close_features | volume_features)
+        .select(*bar_columns, "last_close", "move", *close_features, *volume_features)
+        .observe(span, F.max("bar_start").alias("latest"))
+        .checkpoint()
+        .where(F.col("last_close").isNotNull())
+    )
 
-def _probability(price: str) -> str:
-    """Damaged trades have prices far outside 0 to 1, which would dominate a least-squares fit."""
-    return f"least(1, greatest(0, {price}))"
+    is_test = F.col("bar_start") > (span.get["latest"] or 0) - test_seconds
+    train = examples.where(~is_test)
+    n_train = train.count()
+    close, volume, last_close, last_volume = map(F.col, ("close_price", "log_volume", "last_close", "last_volume"))
+    close_change = fit_ridge(train, n_train, list(close_features), F.col("move"))
+    volume_change = fit_ridge(train, n_train, list(volume_features), volume - last_volume)
 
+    errors = Observation()
+    predictions = (
+        examples.where(is_test)
+        .withColumn("predicted_close", last_close + close_change)
+        .withColumn("predicted_log_volume", last_volume + volume_change)
+        .observe(
+            errors,
+            F.sqrt(F.avg((F.col("predicted_close") - close) ** 2)).alias("close"),
+            F.sqrt(F.avg((last_close - close) ** 2)).alias("naive_close"),
+            F.sqrt(F.avg((F.col("predicted_log_volume") - volume) ** 2)).alias("volume"),
+            F.sqrt(F.avg((last_volume - volume) ** 2)).alias("naive_volume"),
+        )
+        .checkpoint()
+    )
+    log.info("test errors: close %(close)s, naive %(naive_close)s; volume %(volume)s, naive %(naive_volume)s", errors.get)
+    return predictions.select(*bar_columns, "predicted_close", "predicted_log_volume")
 
-def _fit(train: DataFrame, n_examples: int, features: Sequence[str], target: str) -> Column:
-    """Ridge regression of the SQL expression ``target``, in one distributed pass, as a column expression."""
-    if n_examples < MIN_EXAMPLES:
-        return F.lit(0.0)
-    vectors = train.select(array_to_vector(F.array(*features)).alias("features"), F.expr(f"double({target}) AS label"))
-    model = LinearRegression(solver="normal", regParam=PENALTY_EXAMPLES / n_examples).fit(vectors)
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
 
+def wallet_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, seed: int = 1) -> DataFrame:
+    """K-means on how often, how large and how passively wallets trade; the five segments count up with activity."""
+    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    prepare_checkpoint_dir(spark)
 
-def segment_wallets(trades: DataFrame, n_segments: int = 5, seed: int = 1) -> Fitted:
-    """K-means on how often, how large and how passively wallets trade; segments count up with activity."""
-    distinct = distinct_trades(trades, "maker", "taker", "token_cents")
-    wallets, deviations = checkpoint(
-        legs(distinct)
+    features = ["log_legs", "log_size", "maker_share"]
+    deviations = Observation()
+    wallets = (
+        legs(trades.select(*FILL_KEY, "maker", "taker", "token_cents").distinct())
         .groupBy("wallet")
         .agg(
-            F.expr("ln(count(1)) AS log_legs"),
-            F.expr("log1p(avg(token_cents) / 100) AS log_size"),
-            F.expr("count_if(role = 'maker') / count(1) AS maker_share"),
-        ),
-        **{name: f"IF(min({name}) < max({name}), stddev_pop({name}), 0)" for name in _SEGMENT_FEATURES},
+            F.log(F.count("*")).alias("log_legs"),
+            F.log1p(F.avg("token_cents") / 100).alias("log_size"),
+            (F.count_if(F.col("role") == "maker") / F.count("*")).alias("maker_share"),
+        )
+        .observe(deviations, *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(name) for name in features))
+        .checkpoint()
     )
-    scaled = [F.col(name) / deviations[name] for name in _SEGMENT_FEATURES if deviations[name]]
+
+    scaled = [F.col(name) / deviations.get[name] for name in features if deviations.get[name]]
     if scaled:
         points = wallets.withColumn("features", array_to_vector(F.array(*scaled)))
         model = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.01).fit(points)
         centres = [tuple(centre) for centre in model.clusterCenters()]
         segment = F.get(F.lit([sorted(centres).index(centre) for centre in centres]), "prediction")
-        segmented = model.transform(points).withColumn("segment", segment).drop("features", "prediction")
+        segmented = model.transform(points).select("wallet", *features, segment.alias("segment"))
     else:
         segmented = wallets.withColumn("segment", F.lit(0))
-    sizes = segmented.groupBy("segment").agg(
-        F.expr("count(1) AS n_wallets"), *(F.expr(f"avg({name}) AS {name}") for name in _SEGMENT_FEATURES)
+
+    summary = segmented.groupBy("segment").agg(F.count("*").alias("wallets"), *(F.avg(name) for name in features))
+    for row in sorted(summary.collect()):
+        log.info("%s", row.asDict())
+    return segmented
+
+
+def score_suspicious_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every wallet for unusual trading, to tell an analyst where to look first. A score proves nothing.
+
+    Any of three signals from 0 to 1 raises it, and ``main_signal`` names the strongest:
+
+    * ``wash_trading``: its share of legs in trades with itself, or undone by the same pair within an hour.
+    * ``closed_circle``: how much its trading concentrates on few counterparties.
+    * ``foresight``: how far its bets on settled markets beat the prices it paid (``foresight_z``).
+    """
+    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    all_legs = legs(trades.select(*POSITION_INPUTS, "yes_price").distinct())
+
+    counterparty = F.when(F.col("role") == "maker", F.col("taker")).otherwise(F.col("maker"))
+    n, is_other = F.col("n"), F.col("counterparty") != F.col("wallet")
+    dealings = (
+        all_legs.groupBy("wallet", counterparty.alias("counterparty"))
+        .agg(F.count("*").alias("n"), F.sum("usd_cents").alias("usd_cents"))
+        .groupBy("wallet")
+        .agg(
+            F.sum(n).alias("n_legs"),
+            (F.sum("usd_cents") / 100).alias("usd_volume"),
+            F.count_if(is_other).alias("n_counterparties"),
+            F.sum(F.when(~is_other, n)).alias("n_self_legs"),
+            F.sum(F.when(is_other, n * (n - 1.0))).alias("same_party_pairs"),
+        )
+    )
+    reversals = (
+        round_trip_trades(spark, data_dir)
+        .select(F.explode(F.array("buyer", "seller")).alias("wallet"))
+        .groupBy("wallet")
+        .agg(F.count("*").alias("n_reversed"))
+    )
+
+    # A wallet makes one bet per market, on the side of its net exposure: many trades on one outcome are no more
+    # evidence than one. Its excess of bets won over what its entry prices implied is taken in standard deviations.
+    tokens, implied = F.col("token_cents"), F.col("implied")
+    mean_price = F.sum(F.col("yes_price") * tokens) / F.sum(tokens)
+    bets = (
+        all_legs.groupBy("wallet", "market_id")
+        .agg(
+            F.signum(F.sum(F.when(F.col("sells") == F.col("is_no"), tokens).otherwise(-tokens))).alias("side"),
+            F.least(F.greatest(mean_price, F.lit(0.05)), F.lit(0.95)).alias("implied"),
+        )
+        .where(F.col("side") != 0)
+    )
+    winners = with_settlement(markets).select(F.col("id").alias("market_id"), "winner").dropna()
+    excess = F.sum(F.col("side") * ((F.col("winner") == "token1").cast("double") - implied))
+    luck = (
+        lookup_join(bets, measure_lookup(winners), ["market_id"], "inner")
+        .groupBy("wallet")
+        .agg(
+            F.count("*").alias("n_settled_bets"),
+            (excess / F.sqrt(F.sum(implied * (1 - implied)))).alias("foresight_z"),
+        )
+    )
+
+    lucky, informed = FORESIGHT_RANGE
+    beyond_luck = (F.col("foresight_z") - lucky) / (informed - lucky)
+    padded_legs = F.col("n_legs") + ORDINARY_LEGS
+    wash, circle, foresight = F.col("wash_trading"), F.col("closed_circle"), F.col("foresight")
+    strongest = F.greatest(wash, circle, foresight)
+    return (
+        dealings.join(reversals, "wallet", "left")
+        .join(luck, "wallet", "left")
+        .fillna(0)
+        .withColumns(
+            {
+                "wash_trading": F.least("n_legs", F.col("n_self_legs") + 2 * F.col("n_reversed")) / padded_legs,
+                "closed_circle": F.col("same_party_pairs") / padded_legs**2,
+                "foresight": F.least(F.greatest(beyond_luck, F.lit(0.0)), F.lit(1.0)),
+            }
+        )
+        .drop("same_party_pairs")
+        .withColumn("score", 1 - (1 - wash) * (1 - circle) * (1 - foresight))
+        .withColumn(
+            "main_signal",
+            F.when(strongest == 0, "none")
+            .when(strongest == wash, "wash_trading")
+            .when(strongest == circle, "closed_circle")
+            .otherwise("foresight"),
+        )
     )
-    return Fitted(segmented, report("segment wallets", segments=[row.asDict() for row in sorted(sizes.collect())]))

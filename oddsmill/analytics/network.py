@@ -1,37 +1,258 @@
-"""The network of who trades with whom. Repeated trades change none of these results."""
+"""The network of who trades with whom, and of the markets that share their traders.
 
-from pyspark.sql import DataFrame
+Market makers are hubs: one wallet may have a third of all links and trade in nearly every market. Every pass of
+an iteration is stored in the shared folder, so a lost executor costs one pass and not the whole run.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.analytics.basis import between_two_wallets, distinct_trades, legs, sound_trades
-from oddsmill.scaling.graphs import connected_components, k_core, page_rank
+from oddsmill.operators.skew import Frame, Running, lookup_join, measure_lookup, salted_join, with_running
+from oddsmill.operators.trades import legs, sound_trades
+from oddsmill.schemas import FILL_KEY, TRADES
+from oddsmill.sources.staging import prepare_checkpoint_dir, scratch_folder
+
+# A hub's edges are split into shards of about this many, which different tasks hold.
+EDGES_PER_SHARD = 2000
+MIN_EDGES_PER_TASK = 20_000
+PASSES_PER_HASH = 5
+
+# Similar markets must meet this often near the front of their lists, which rules out most chance meetings.
+EARLY_MEETINGS = 2
+# Keeps a bound that is met exactly from failing on floating-point error.
+SLACK = 1e-6
+
+
+def wallet_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's group of wallets that trades connect. A small group is a ring that trades with no outsider.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the neighbour
+    with the lowest hash. A new hash shrinks any graph by a constant factor, even one long chain. Keeping it for
+    a few passes lets a cluster that has won once go on winning, which collapses hubs much faster.
+    """
+    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    folder = scratch_folder(spark)
 
+    labelled = legs(trades).select("wallet").distinct().withColumn("label", F.col("wallet"))
+    links = trades.select(F.col("maker").alias("node"), F.col("taker").alias("other"))
+    n_passes = 0
+    while True:
+        # A checkpoint would inherit the planner's size estimate, which every join of this loop multiplies until
+        # planning stalls. Files have a real size.
+        remaining = Observation()
+        (
+            links.where(F.col("node") != F.col("other"))
+            .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+            .distinct()
+            .observe(remaining, F.count("*").alias("links"))
+            .write.parquet(f"{folder}/links-{n_passes}")
+        )
+        if not remaining.get["links"]:
+            break
+        links = spark.read.schema("node string, other string").parquet(f"{folder}/links-{n_passes}")
 
-def wallet_groups(trades: DataFrame) -> DataFrame:
-    """Each wallet's group of wallets that trades connect. A small group is a ring that trades with no outsider."""
-    return connected_components(_wallets(trades), _links(trades)).toDF("wallet", "group_id", "group_size")
+        # Both ends of a link are candidates to lead either end.
+        rank = F.xxhash64(F.lit(n_passes // PASSES_PER_HASH), "candidate")
+        leaders = measure_lookup(
+            links.select(F.array("node", "other").alias("ends"))
+            .withColumn("member", F.explode("ends"))
+            .withColumn("candidate", F.explode("ends"))
+            .groupBy("member")
+            .agg(F.min(F.struct(rank, "candidate"))["candidate"].alias("leader"))
+        )
+        for end in ("node", "other"):
+            links = lookup_join(links, replace(leaders, rows=leaders.rows.toDF(end, "leader")), [end], "inner")
+            links = links.withColumn(end, F.col("leader")).drop("leader")
+        labelled = lookup_join(labelled, replace(leaders, rows=leaders.rows.toDF("label", "leader")), ["label"], "left")
+        labelled = labelled.select("wallet", F.coalesce("leader", "label").alias("label"))
+        if not leaders.fits_broadcast:
+            # A salted join reads its input twice, which must not compound from one pass to the next.
+            labelled = labelled.checkpoint()
+        n_passes += 1
+
+    labelled = labelled.checkpoint()
+    groups = labelled.groupBy("label").agg(F.min("wallet").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup_join(labelled, measure_lookup(groups), ["label"], "left").select("wallet", "group_id", "group_size")
+
+
+def shard_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lay out directed edges (wallet, other, weight) to stay put, while each pass sends wallet values to them.
+
+    Returns the edges, each with its ``shard`` and its ``share`` of its wallet's weight, and the wallets with their
+    ``degree`` and ``n_shards``. The edges are cached in their partitions, and the caller unpersists them. A lost
+    executor's are rebuilt from a checkpoint.
+    """
+    spark, size = edges.sparkSession, Observation()
+    prepare_checkpoint_dir(spark)
+    edges = edges.observe(size, F.count("*").alias("edges")).checkpoint()
+    wallets = measure_lookup(
+        edges.groupBy("wallet")
+        .agg(F.count("*").alias("degree"), F.sum("weight").alias("all_weight"))
+        .withColumn("n_shards", F.ceil(F.col("degree") / EDGES_PER_SHARD))
+    )
+    # A single partition would not count as partitioned by hash, and be shuffled again for every join.
+    most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = max(2, min(most_partitions, size.get["edges"] // MIN_EDGES_PER_TASK))
+    sharded = (
+        lookup_join(edges, wallets, ["wallet"], "inner")
+        .select(
+            "wallet",
+            F.pmod(F.xxhash64("other"), "n_shards").alias("shard"),
+            "other",
+            (F.col("weight") / F.col("all_weight")).alias("share"),
+        )
+        .repartition(n_partitions, "wallet", "shard")
+        .persist()
+    )
+    return sharded, wallets.rows.select("wallet", "degree", "n_shards")
 
 
-def trading_core(trades: DataFrame, min_links: int = 5) -> DataFrame:
-    """The largest set of wallets in which each has traded with at least ``min_links`` others of the set."""
-    core = k_core(_links(trades), min_links)
-    return core.selectExpr("node AS wallet", "core_degree AS core_links", "degree AS all_links")
+def wallet_trading_core(spark: SparkSession, data_dir: str, min_links: int = 5) -> DataFrame:
+    """The largest set of wallets in which each has traded with at least five others of the set.
 
+    Wallets with too few links are peeled off until none is left. Only they send messages; no edge is rewritten.
+    """
+    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
 
-def cash_flow_rank(trades: DataFrame, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each wallet's PageRank over the dollars that buyers paid to sellers; the scores add up to 1."""
-    payments = (
-        between_two_wallets(distinct_trades(trades, "maker", "taker", "maker_sells", "usd_cents"))
-        .where("usd_cents > 0")
-        .groupBy(F.expr("buyer AS node"), F.expr("seller AS other"))
-        .agg(F.expr("sum(usd_cents) AS weight"))
+    edges, wallets = shard_edges(
+        trades.where(F.col("maker") != F.col("taker"))
+        .select(F.least("maker", "taker").alias("low"), F.greatest("maker", "taker").alias("high"))
+        .distinct()
+        .select(F.stack(F.lit(2), "low", "high", "high", "low").alias("wallet", "other"), F.lit(1).alias("weight"))
     )
-    return page_rank(_wallets(trades), payments, n_iterations, damping).toDF("wallet", "score")
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
+    is_weak = F.col("core_links") < min_links
+    core = wallets.withColumn("core_links", F.col("degree"))
+    while True:
+        found = Observation()
+        core = core.observe(found, F.count_if(is_weak).alias("weak")).checkpoint()
+        if not found.get["weak"]:
+            break
+        leaving = core.where(is_weak).select("wallet", every_shard).hint("shuffle_hash")
+        losses = edges.join(leaving, ["wallet", "shard"]).select("other", F.lit(-1)).toDF("wallet", "core_links")
+        core = (
+            core.where(~is_weak)
+            .unionByName(losses, allowMissingColumns=True)
+            .groupBy("wallet")
+            .agg(
+                F.max("degree").alias("degree"),
+                F.max("n_shards").alias("n_shards"),
+                F.sum("core_links").alias("core_links"),
+            )
+            .where(F.col("degree").isNotNull())
+        )
+    edges.unpersist()
+    return core.select("wallet", "core_links", F.col("degree").alias("all_links"))
 
 
-def _wallets(trades: DataFrame) -> DataFrame:
-    return legs(sound_trades(trades)).selectExpr("wallet AS node").distinct()
+def wallet_flow_rank(spark: SparkSession, data_dir: str, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each wallet's PageRank over the dollars that buyers paid to sellers; the scores add up to 1.
 
+    A wallet that paid nobody spreads its score over all wallets. That mass is one number, measured while
+    the scores are checkpointed.
+    """
+    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
 
-def _links(trades: DataFrame) -> DataFrame:
-    return sound_trades(trades).selectExpr("maker AS node", "taker AS other")
+    maker, taker, maker_sells = F.col("maker"), F.col("taker"), F.col("maker_sells")
+    buyer, seller = F.when(maker_sells, taker).otherwise(maker), F.when(maker_sells, maker).otherwise(taker)
+    payments, payers = shard_edges(
+        trades.where((maker != taker) & (F.col("usd_amount") > 0))
+        .select(*FILL_KEY, buyer.alias("wallet"), seller.alias("other"), "usd_cents")
+        .distinct()
+        .groupBy("wallet", "other")
+        .agg(F.sum("usd_cents").alias("weight"))
+    )
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
+    passed_on = (F.col("score") * F.col("share")).alias("received")
+    idle_score = F.sum(F.when(F.col("n_shards").isNull(), F.col("score")).otherwise(0.0)).alias("idle_score")
+
+    # Scores average 1 until the end, when they are divided by the number of wallets.
+    totals = Observation()
+    scores = (
+        legs(trades)
+        .select("wallet")
+        .distinct()
+        .join(payers, "wallet", "left")
+        .select("wallet", "n_shards", F.lit(1.0).alias("score"))
+        .observe(totals, idle_score, F.count("*").alias("wallets"))
+        .checkpoint()
+    )
+    n_wallets = totals.get["wallets"]
+    for _ in range(n_iterations if n_wallets else 0):
+        floor = 1 - damping + damping * totals.get["idle_score"] / n_wallets
+        offered = scores.select("wallet", every_shard, "score").hint("shuffle_hash")
+        received = payments.join(offered, ["wallet", "shard"]).select(F.col("other").alias("wallet"), passed_on)
+        totals = Observation()
+        scores = (
+            scores.select("wallet", "n_shards", F.lit(0.0).alias("received"))
+            .unionByName(received, allowMissingColumns=True)
+            .groupBy("wallet")
+            .agg(F.max("n_shards").alias("n_shards"), (floor + damping * F.sum("received")).alias("score"))
+            .observe(totals, idle_score)
+            .checkpoint()
+        )
+    payments.unpersist()
+    return scores.select("wallet", (F.col("score") / max(n_wallets, 1)).alias("score"))
+
+
+def similar_markets(spark: SparkSession, data_dir: str, min_jaccard: float = 0.4, min_wallets: int = 10) -> DataFrame:
+    """All pairs of markets that are traded by largely the same wallets: an exact set-similarity join.
+
+    Pairing the markets of each wallet would pair all markets. Instead every market lists its wallets from the
+    rarest to the most widespread. Two similar markets must already meet near the front of both lists (prefix
+    filtering; Xiao, Wang, Lin and Yu, 2008), where widespread wallets are not. No qualifying pair is lost, and no
+    wallet or candidate is capped.
+    """
+    if not 0 < min_jaccard <= 1:
+        raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
+    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+
+    # Each market's wallets, with the market's size and the best overlap that is still possible after meeting there.
+    distinct = legs(trades).select("market_id", "wallet").distinct()
+    spread = distinct.groupBy("wallet").agg(F.count("*").alias("n_markets"))
+    size, best_overlap = F.col("size"), F.col("best_overlap")
+    members = (
+        with_running(
+            salted_join(distinct, spread, ["wallet"], "left"),
+            ["market_id"],
+            ["n_markets", "wallet"],
+            place=Running(F.sum, F.lit(1)),
+            size=Running(F.sum, F.lit(1), Frame.WHOLE),
+        )
+        .where(size >= min_wallets)
+        .select("market_id", "wallet", size, (size - F.col("place") + EARLY_MEETINGS + SLACK).alias("best_overlap"))
+        .checkpoint()
+    )
+
+    # A pair qualifies if it shares at least this part of its two sizes added together.
+    part = min_jaccard / (1 + min_jaccard)
+    as_smaller = members.where(best_overlap >= 2 * part * size).toDF("smaller", "wallet", "n_smaller", "best_smaller")
+    as_larger = members.where(best_overlap >= min_jaccard * size).toDF("larger", "wallet", "n_larger", "best_larger")
+    n_smaller, n_larger, n_both = F.col("n_smaller"), F.col("n_larger"), F.col("n_both")
+    candidates = (
+        salted_join(as_larger, as_smaller, ["wallet"], "inner")
+        .where((n_smaller < n_larger) | ((n_smaller == n_larger) & (F.col("smaller") < F.col("larger"))))
+        .withColumn("n_both", n_smaller + n_larger)
+        .where(F.least(n_smaller + SLACK, "best_smaller", "best_larger") >= part * n_both)
+        .groupBy("smaller", "larger", "n_both")
+        .count()
+        .where(F.col("count") + SLACK >= F.least(F.lit(EARLY_MEETINGS), part * n_both))
+        .drop("count")
+        .checkpoint()
+    )
+
+    return (
+        salted_join(members.select(F.col("market_id").alias("smaller"), "wallet"), candidates, ["smaller"], "inner")
+        .join(members.select(F.col("market_id").alias("larger"), "wallet"), ["larger", "wallet"], "left_semi")
+        .groupBy("smaller", "larger", "n_both")
+        .agg(F.count("*").alias("n_shared"))
+        .select(
+            F.least("smaller", "larger").alias("market_a"),
+            F.greatest("smaller", "larger").alias("market_b"),
+            "n_shared",
+            (F.col("n_shared") / (n_both - F.col("n_shared"))).alias("jaccard"),
+        )
+        .where(F.col("jaccard") >= min_jaccard)
+    )

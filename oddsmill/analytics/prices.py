@@ -1,263 +1,278 @@
-"""Price series of the YES side.
+"""Price series of the YES side, and how good those prices are.
 
 Trades are first aggregated to bars or seconds. A window over those is bounded by the length of time it
 covers, however much of all trading happens in one market.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.analytics.basis import PRICED_MOMENT, TRADE_ORDER, distinct_trades, sound_trades
-from oddsmill.functions.amounts import in_minor_units
-from oddsmill.functions.times import DAY, HOUR, MINUTE, floor_to, iso_seconds, utc_date
-from oddsmill.operators.markets import with_settlement
-from oddsmill.scaling.joins import Lookup, salted_join
-from oddsmill.scaling.running import Frame, OrderedGroups, Running
-from oddsmill.schemas import FILL_KEY
+from oddsmill.functions.columns import DAY, HOUR, MINUTE, in_minor_units, iso_seconds, utc_date
+from oddsmill.operators.skew import Frame, Running, lookup_join, measure_lookup, salted_join, with_running
+from oddsmill.operators.trades import sound_trades
+from oddsmill.plans.markets import with_settlement
+from oddsmill.schemas import FILL_KEY, MARKETS, TRADE_ORDER, TRADES
 
-# The columns of ``sound_trades`` that a bar is made from.
-BAR_INPUTS = ("market_id", *TRADE_ORDER, "yes_price", "yes_micros", "token_cents", "usd_cents")
+# The columns of ``sound_trades`` that a bar is made from, and those that it has.
+BAR_INPUTS = ["market_id", *TRADE_ORDER, "yes_price", "yes_micros", "token_cents", "usd_cents"]
+BAR_PRICES = ["open_price", "high_price", "low_price", "close_price"]
+BAR_FIGURES = [*BAR_PRICES, "vwap", "token_volume", "usd_volume", "n_trades"]
 
 # Damaged amounts give astronomical prices; anything above this is kept out of running sums.
-_OUTLIER_PRICE = 1e6
+OUTLIER_PRICE = 1e6
 
 
-def bar_totals(distinct: DataFrame, bar_seconds: int) -> DataFrame:
-    """Bars that can still be merged into longer ones, from distinct trades in a table or a stream."""
-    return (
-        distinct.groupBy("market_id", floor_to("ts", bar_seconds).alias("bar_start"))
-        .agg(
-            F.expr(f"min({PRICED_MOMENT}).yes_price AS open_price"),
-            F.expr("max(yes_price) AS high_price"),
-            F.expr("min(yes_price) AS low_price"),
-            F.expr(f"max({PRICED_MOMENT}).yes_price AS close_price"),
-            F.expr("sum(yes_micros * token_cents) AS turnover"),
-            F.expr("sum(token_cents) AS token_cents"),
-            F.expr("sum(usd_cents) AS usd_cents"),
-            F.expr("count(1) AS n_trades"),
-        )
-        .withColumn("bar_seconds", F.lit(bar_seconds))
-    )
-
-
-def finish_bars(totals: DataFrame) -> DataFrame:
-    """Turn the sums of ``bar_totals`` into volumes and the volume-weighted price."""
-    return totals.selectExpr(
-        *("market_id", "bar_seconds", "bar_start", "open_price", "high_price", "low_price", "close_price"),
-        "turnover / token_cents / 1e6 AS vwap",
-        "token_cents / 100 AS token_volume",
-        "usd_cents / 100 AS usd_volume",
-        "n_trades",
-    )
-
-
-def price_bars(trades: DataFrame, lengths: Sequence[int] = (MINUTE, HOUR, DAY)) -> DataFrame:
-    """Open, high, low, close and volume of every market for each bar length in seconds.
+def price_bars(distinct_trades: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Each market's bars of the given lengths in seconds, from trades without repeats in a table or a stream.
 
     The longer bars are merged from the shortest, so they must be multiples of it.
     """
     shortest, *longer = sorted(lengths)
     if any(length % shortest for length in longer):
         raise ValueError(f"bar lengths {longer} are not all multiples of {shortest}")
-    bars = bar_totals(distinct_trades(trades, *BAR_INPUTS), shortest)
-    if not longer:
-        return finish_bars(bars)
-    merged = (
-        bars.withColumns({"bar_seconds": F.explode(F.lit(longer)), "part_start": F.col("bar_start")})
-        .groupBy("market_id", "bar_seconds", F.expr("part_start - pmod(part_start, bar_seconds) AS bar_start"))
+    bars = (
+        distinct_trades.groupBy("market_id", (F.col("ts") - F.pmod("ts", shortest)).alias("bar_start"))
         .agg(
-            F.expr("min_by(open_price, part_start) AS open_price"),
-            F.expr("max(high_price) AS high_price"),
-            F.expr("min(low_price) AS low_price"),
-            F.expr("max_by(close_price, part_start) AS close_price"),
-            *(F.expr(f"sum({name}) AS {name}") for name in ("turnover", "token_cents", "usd_cents", "n_trades")),
+            F.min_by("yes_price", F.struct(*TRADE_ORDER)).alias("open_price"),
+            F.max("yes_price").alias("high_price"),
+            F.min("yes_price").alias("low_price"),
+            F.max_by("yes_price", F.struct(*TRADE_ORDER)).alias("close_price"),
+            F.sum(F.col("yes_micros") * F.col("token_cents")).alias("turnover"),
+            F.sum("token_cents").alias("token_cents"),
+            F.sum("usd_cents").alias("usd_cents"),
+            F.count("*").alias("n_trades"),
         )
+        .withColumn("bar_seconds", F.lit(shortest))
     )
-    return finish_bars(bars.unionByName(merged))
+    if longer:
+        merged = (
+            bars.withColumns({"bar_seconds": F.explode(F.lit(longer)), "part_start": F.col("bar_start")})
+            .withColumn("bar_start", F.col("part_start") - F.pmod("part_start", "bar_seconds"))
+            .groupBy("market_id", "bar_seconds", "bar_start")
+            .agg(
+                F.min_by("open_price", "part_start").alias("open_price"),
+                F.max("high_price").alias("high_price"),
+                F.min("low_price").alias("low_price"),
+                F.max_by("close_price", "part_start").alias("close_price"),
+                *(F.sum(name).alias(name) for name in ("turnover", "token_cents", "usd_cents", "n_trades")),
+            )
+        )
+        bars = bars.unionByName(merged)
+    return bars.withColumns(
+        {
+            "vwap": F.col("turnover") / F.col("token_cents") / 1e6,
+            "token_volume": F.col("token_cents") / 100,
+            "usd_volume": F.col("usd_cents") / 100,
+        }
+    ).select("market_id", "bar_seconds", "bar_start", *BAR_FIGURES)
+
+
+def market_bars(spark: SparkSession, data_dir: str, lengths: Sequence[int] = (MINUTE, HOUR, DAY)) -> DataFrame:
+    """Open, high, low, close and volume of every market's YES side, by minute, hour and day."""
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    return price_bars(sound_trades(trades).select(*BAR_INPUTS).distinct(), lengths)
 
 
-def hourly_grid(trades: DataFrame) -> DataFrame:
+def market_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour from a market's first trade to its last, with the close carried through idle hours."""
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+
+    traded_hour, hour = F.col("traded_hour"), F.col("hour_start")
+    next_traded_hour = F.lead(traded_hour).over(Window.partitionBy("market_id").orderBy(traded_hour))
     return (
-        price_bars(trades, [HOUR])
-        .selectExpr("*", "lead(bar_start) OVER (PARTITION BY market_id ORDER BY bar_start) AS next_start")
-        .selectExpr("*", f"explode(sequence(bar_start, coalesce(next_start - 1, bar_start), {HOUR})) AS hour_start")
-        .selectExpr(
+        sound_trades(trades)
+        .select("market_id", *TRADE_ORDER, "yes_price")
+        .distinct()
+        .groupBy("market_id", (F.col("ts") - F.pmod("ts", HOUR)).alias("traded_hour"))
+        .agg(F.max_by("yes_price", F.struct(*TRADE_ORDER)).alias("close_price"), F.count("*").alias("n_trades"))
+        .withColumn("last_hour", F.coalesce(next_traded_hour - HOUR, traded_hour))
+        .withColumn("hour_start", F.explode(F.sequence(traded_hour, "last_hour", F.lit(HOUR))))
+        .select(
             "market_id",
             "hour_start",
             "close_price",
-            "IF(hour_start = bar_start, n_trades, 0) AS n_trades",
-            f"(hour_start - bar_start) DIV {HOUR} AS idle_hours",
-        )
-    )
-
-
-def last_prices(trades: DataFrame) -> DataFrame:
-    """Each market's ``last_price``."""
-    return sound_trades(trades).groupBy("market_id").agg(F.expr(f"max({PRICED_MOMENT}).yes_price AS last_price"))
-
-
-def ticker_rows(moments: DataFrame) -> DataFrame:
-    """Each market's ``latest`` and ``previous`` distinct ``moment`` (see ``PRICED_MOMENT``), as a ticker row."""
-    return (
-        moments.distinct()
-        .selectExpr("*", "row_number() OVER (PARTITION BY market_id ORDER BY moment DESC) AS place")
-        .where("place <= 2")
-        .groupBy("market_id")
-        .agg(F.expr("max(moment) AS latest"), F.expr("max(IF(place = 2, moment, NULL)) AS previous"))
-        .selectExpr(
-            *("market_id", "latest.ts", "latest.transaction_hash", "latest.log_index", "latest.yes_price"),
-            *("previous.yes_price AS previous_price", "latest", "previous"),
+            F.when(hour == traded_hour, F.col("n_trades")).otherwise(0).alias("n_trades"),
+            ((hour - traded_hour) / HOUR).cast("bigint").alias("idle_hours"),
         )
     )
 
 
-def trailing_vwap(trades: DataFrame, window_seconds: int = HOUR) -> DataFrame:
-    """Each trade with its market's trades, volume and mean price over the trailing window, itself included.
+def rolling_vwap(spark: SparkSession, data_dir: str, window_seconds: int = HOUR) -> DataFrame:
+    """Each trade with its market's trades, volume and mean YES price over the trailing hour, itself included.
 
     With time cut into buckets as long as the window, a second's window is the head of its own bucket plus
     the tail of the one before. Both are running sums, so the cost is linear and nothing is subtracted.
     """
-    distinct = distinct_trades(trades, "market_id", "ts", "yes_price", "yes_micros", "token_cents")
-    seconds = distinct.groupBy("market_id", "ts").agg(
-        F.expr("count(1) AS n_trades"),
-        F.expr("sum(token_cents) AS token_cents"),
-        F.expr("sum(yes_micros * token_cents) AS turnover"),
-    )
-    in_both_buckets = seconds.selectExpr("*", f"pmod(ts, {window_seconds}) AS offset").selectExpr(
-        "*", f"stack(2, ts - offset, true, ts - offset + {window_seconds}, false) AS (bucket, is_own)"
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+
+    own_columns = [*FILL_KEY, "market_id", "ts", "yes_price"]
+    distinct = sound_trades(trades).select(*own_columns, "yes_micros", "token_cents").distinct()
+    is_own, own_bucket = F.col("is_own"), F.col("ts") - F.col("offset")
+    both_buckets = F.stack(F.lit(2), own_bucket, F.lit(True), own_bucket + window_seconds, F.lit(False))
+    seconds = (
+        distinct.groupBy("market_id", "ts")
+        .agg(
+            F.count("*").alias("n_trades"),
+            F.sum("token_cents").alias("token_cents"),
+            F.sum(F.col("yes_micros") * F.col("token_cents")).alias("turnover"),
+        )
+        .withColumn("offset", F.pmod("ts", window_seconds))
+        .select("*", both_buckets.alias("bucket", "is_own"))
     )
-    by_offset = "PARTITION BY market_id, bucket ORDER BY offset"
-    head, tail = f"OVER ({by_offset})", f"OVER ({by_offset} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    sums = (
-        f"sum(IF(is_own, {name}, 0)) {head} + coalesce(sum(IF(is_own, 0, {name})) {tail}, 0) AS {name}"
+
+    bucket = Window.partitionBy("market_id", "bucket")
+    head = bucket.orderBy("offset")
+    tail = bucket.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+    sums = {
+        name: F.sum(F.when(is_own, F.col(name))).over(head)
+        + F.coalesce(F.sum(F.when(~is_own, F.col(name))).over(tail), F.lit(0))
         for name in ("n_trades", "token_cents", "turnover")
-    )
+    }
     windows = (
-        in_both_buckets.selectExpr("market_id", "ts", "is_own", *sums)
-        .where("is_own")
-        .selectExpr(
-            "market_id", "ts", "n_trades", "token_cents / 100 AS token_volume", "turnover / token_cents / 1e6 AS vwap"
+        seconds.withColumns(sums)
+        .where(is_own)
+        .select(
+            "market_id",
+            "ts",
+            "n_trades",
+            (F.col("token_cents") / 100).alias("token_volume"),
+            (F.col("turnover") / F.col("token_cents") / 1e6).alias("vwap"),
         )
     )
-    own_columns = (*FILL_KEY, "market_id", "ts", "yes_price")
-    return salted_join(distinct.selectExpr(*own_columns), windows, ["market_id", "ts"]).selectExpr(
-        *own_columns, "n_trades", "token_volume", "vwap"
-    )
+    joined = salted_join(distinct.select(*own_columns), windows, ["market_id", "ts"], "left")
+    return joined.select(*own_columns, "n_trades", "token_volume", "vwap")
 
 
-def daily_volatility(trades: DataFrame) -> DataFrame:
+def market_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's realised volatility, largest move between two trades and deepest fall, per UTC day."""
-    distinct = distinct_trades(trades, "market_id", *TRADE_ORDER, "yes_price").withColumn("trade_date", utc_date("ts"))
-    return (
-        OrderedGroups(distinct, ["market_id", "trade_date"], TRADE_ORDER)
-        .with_figures(previous=Running("max", PRICED_MOMENT, Frame.BEFORE), peak=Running("max", "yes_price"))
-        .withColumn("move", F.expr("coalesce(yes_price - previous.yes_price, 0)"))
-        .groupBy("market_id", "trade_date")
-        .agg(
-            F.expr("count(1) AS n_trades"),
-            F.expr("sqrt(sum(move * move)) AS volatility"),
-            F.expr("round(max(abs(move)), 6) AS max_jump"),
-            F.expr("round(max(peak - yes_price), 6) AS max_drawdown"),
-        )
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+
+    distinct = sound_trades(trades).select("market_id", *TRADE_ORDER, "yes_price").distinct()
+    in_sequence = with_running(
+        distinct.withColumn("trade_date", utc_date(F.col("ts"))),
+        ["market_id", "trade_date"],
+        TRADE_ORDER,
+        previous=Running(F.max, F.struct(*TRADE_ORDER, "yes_price"), Frame.BEFORE),
+        peak=Running(F.max, "yes_price"),
+    )
+    move = F.coalesce(F.col("yes_price") - F.col("previous.yes_price"), F.lit(0.0))
+    return in_sequence.groupBy("market_id", "trade_date").agg(
+        F.count("*").alias("n_trades"),
+        F.sqrt(F.sum(move * move)).alias("volatility"),
+        F.round(F.max(F.abs(move)), 6).alias("max_jump"),
+        F.round(F.max(F.col("peak") - F.col("yes_price")), 6).alias("max_drawdown"),
     )
 
 
-def slippage(trades: DataFrame) -> DataFrame:
+def taker_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What takers pay in each market beyond the best price that their order met, a measure of thin books.
 
     A taker's order is its trades of one token and direction in one transaction. It sweeps if they differ in price.
     """
-    distinct = distinct_trades(trades, "market_id", "asset_id", "taker", "taker_sells", "price", "token_cents")
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+
+    order_key = ["transaction_hash", "market_id", "asset_id", "taker", "taker_sells"]
+    price, paid, tokens = F.col("price"), F.col("paid"), F.col("token_cents")
     return (
-        distinct.withColumn("signed_price", F.expr("IF(taker_sells, -price, price)"))
-        .withColumn("paid", in_minor_units("signed_price", 6))
-        .groupBy("transaction_hash", "market_id", "asset_id", "taker", "taker_sells")
+        sound_trades(trades)
+        .select(*order_key, "log_index", "price", "token_cents")
+        .distinct()
+        .withColumn("paid", in_minor_units(F.when(F.col("taker_sells"), -price).otherwise(price), 6))
+        .groupBy(*order_key)
         .agg(
-            F.expr("sum(token_cents) AS order_cents"),
-            F.expr("min(paid) < max(paid) AS sweeps"),
-            F.expr("sum(paid * token_cents) - min(paid) * sum(token_cents) AS excess"),
+            F.sum(tokens).alias("order_cents"),
+            (F.min(paid) < F.max(paid)).alias("sweeps"),
+            (F.sum(paid * tokens) - F.min(paid) * F.sum(tokens)).alias("excess"),
         )
         .groupBy("market_id")
         .agg(
-            F.expr("count(1) AS n_orders"),
-            F.expr("count_if(sweeps) AS n_sweeps"),
-            F.expr("sum(order_cents) / 100 AS token_volume"),
-            F.expr("sum(excess) / 1e8 AS slippage_usd"),
-            F.expr("sum(excess) / sum(order_cents) / 1e6 AS slippage_per_token"),
+            F.count("*").alias("n_orders"),
+            F.count_if("sweeps").alias("n_sweeps"),
+            (F.sum("order_cents") / 100).alias("token_volume"),
+            (F.sum("excess") / 1e8).alias("slippage_usd"),
+            (F.sum("excess") / F.sum("order_cents") / 1e6).alias("slippage_per_token"),
         )
     )
 
 
-def decided_markets(markets: DataFrame) -> DataFrame:
-    """The settled markets: ``market_id``, whether YES won, and ``end_ts``, null without a valid end date."""
-    return (
+def price_calibration(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (MINUTE, HOUR, DAY)) -> DataFrame:
+    """How often YES won, by the tenth that its price was in at each horizon before the market's end."""
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+
+    outcomes = (
         with_settlement(markets)
-        .where("winner IS NOT NULL")
-        .withColumn("end_ts", iso_seconds("end_date"))
-        .selectExpr("id AS market_id", "winner = 'token1' AS yes_won", "end_ts")
+        .select(
+            F.col("id").alias("market_id"),
+            (F.col("winner") == "token1").cast("double").alias("outcome"),
+            iso_seconds(F.col("end_date")).alias("end_ts"),
+        )
+        .dropna()
     )
-
-
-def calibration(trades: DataFrame, markets: DataFrame, horizons: Sequence[int] = (MINUTE, HOUR, DAY)) -> DataFrame:
-    """How often YES won, by the tenth its price was in at each horizon before the market's end."""
-    decided = Lookup.of(decided_markets(markets).where("end_ts IS NOT NULL"), "market_id")
-    last_before = (
-        f"named_struct('horizon_seconds', {horizon},"
-        f" 'last_price', max(IF(ts <= end_ts - {horizon}, {PRICED_MOMENT}, NULL)).yes_price)"
+    moment = F.struct(*TRADE_ORDER, "yes_price")
+    last_prices = [
+        F.struct(
+            F.lit(horizon).alias("horizon_seconds"),
+            F.max(F.when(F.col("ts") <= F.col("end_ts") - horizon, moment))["yes_price"].alias("last_price"),
+        )
         for horizon in horizons
-    )
-    forecasts = (
-        decided.join(sound_trades(trades).selectExpr("market_id", *TRADE_ORDER, "yes_price"), "inner")
-        .groupBy("market_id", "yes_won")
-        .agg(F.expr(f"array({', '.join(last_before)}) AS forecasts"))
-        .selectExpr("double(yes_won) AS outcome", "inline(forecasts)")
-        .where("last_price IS NOT NULL")
-        .withColumn("forecast", F.expr("least(1, greatest(0, last_price))"))
-    )
-    return forecasts.groupBy("horizon_seconds", F.expr("int(least(9, floor(10 * forecast))) AS price_band")).agg(
-        F.expr("count(1) AS n_markets"),
-        F.expr("avg(forecast) AS mean_price"),
-        F.expr("avg(outcome) AS win_rate"),
-        F.expr("avg(pow(forecast - outcome, 2)) AS brier"),
+    ]
+    prices = sound_trades(trades).select("market_id", *TRADE_ORDER, "yes_price")
+    forecast = F.col("forecast")
+    return (
+        lookup_join(prices, measure_lookup(outcomes), ["market_id"], "inner")
+        .groupBy("market_id", "outcome")
+        .agg(F.array(*last_prices).alias("last_prices"))
+        .select("outcome", F.inline("last_prices"))
+        .where(F.col("last_price").isNotNull())
+        .withColumn("forecast", F.least(F.greatest("last_price", F.lit(0.0)), F.lit(1.0)))
+        .groupBy("horizon_seconds", F.least(F.floor(10 * forecast), F.lit(9)).cast("int").alias("price_band"))
+        .agg(
+            F.count("*").alias("n_markets"),
+            F.avg(forecast).alias("mean_price"),
+            F.avg("outcome").alias("win_rate"),
+            F.avg((forecast - F.col("outcome")) ** 2).alias("brier"),
+        )
     )
 
 
-def rival_price_sums(trades: DataFrame, markets: DataFrame) -> DataFrame:
-    """The hourly sum of YES prices over an event's mutually exclusive markets, which should be near 1.
+def event_price_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly sum of YES prices over an event's mutually exclusive markets; far from 1 means mispriced.
 
     The sum is carried forward by each market's change of price, so no grid of markets and hours is built.
     """
-    rivals = markets.where("neg_risk AND event_id <> ''").selectExpr("id AS market_id", "event_id")
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+
+    rivals = markets.where(F.col("neg_risk") & (F.col("event_id") != ""))
+    close = F.col("close_price")
+    is_outlier = F.abs(close) > OUTLIER_PRICE
     closes = (
         sound_trades(trades)
-        .groupBy("market_id", floor_to("ts", HOUR).alias("hour_start"))
-        .agg(F.expr(f"max({PRICED_MOMENT}).yes_price AS close_price"))
-        .join(rivals, "market_id")
-        .withColumn("close_micros", in_minor_units("close_price", 6))
-        .selectExpr(
-            *("event_id", "market_id", "hour_start"),
-            "1 AS n_priced",
-            f"int(abs(close_price) > {_OUTLIER_PRICE}) AS n_outliers",
-            "IF(n_outliers = 0, close_micros, 0) AS micros",
-            "n_outliers * close_price AS outliers",
+        .groupBy(F.col("market_id").alias("id"), (F.col("ts") - F.pmod("ts", HOUR)).alias("hour_start"))
+        .agg(F.max_by("yes_price", F.struct(*TRADE_ORDER)).alias("close_price"))
+        .join(rivals.select("id", "event_id"), "id")
+        .withColumns(
+            {
+                "n_priced": F.lit(1),
+                "micros": F.when(is_outlier, 0.0).otherwise(in_minor_units(close, 6)),
+                "n_outliers": is_outlier.cast("int"),
+                "outliers": F.when(is_outlier, close).otherwise(0.0),
+            }
         )
     )
-    carried = ("n_priced", "n_outliers", "micros", "outliers")
-    by_market = "OVER (PARTITION BY market_id ORDER BY hour_start)"
-    by_event = "OVER (PARTITION BY event_id ORDER BY hour_start)"
+
+    carried = ["n_priced", "micros", "n_outliers", "outliers"]
+    in_market = Window.partitionBy("id").orderBy("hour_start")
+    in_event = Window.partitionBy("event_id").orderBy("hour_start")
+    price_sum = F.col("micros") / 1e6 + F.when(F.col("n_outliers") > 0, F.col("outliers")).otherwise(0.0)
     return (
-        closes.selectExpr("event_id", "hour_start", *(f"{c} - lag({c}, 1, 0) {by_market} AS {c}" for c in carried))
+        closes.withColumns({name: F.col(name) - F.lag(name, 1, 0).over(in_market) for name in carried})
         .groupBy("event_id", "hour_start")
-        .agg(*(F.expr(f"sum({c}) AS {c}") for c in carried))
-        .selectExpr("event_id", "hour_start", *(f"sum({c}) {by_event} AS {c}" for c in carried))
-        .join(rivals.groupBy("event_id").agg(F.expr("count(1) AS n_markets")), "event_id")
-        .selectExpr(
-            *("event_id", "hour_start", "n_markets", "n_priced"),
-            "round(micros / 1e6 + IF(n_outliers > 0, outliers, 0), 6) AS price_sum",
-        )
+        .agg(*(F.sum(name).alias(name) for name in carried))
+        .withColumns({name: F.sum(name).over(in_event) for name in carried})
+        .join(rivals.groupBy("event_id").agg(F.count("*").alias("n_markets")), "event_id")
+        .select("event_id", "hour_start", "n_markets", "n_priced", F.round(price_sum, 6).alias("price_sum"))
     )

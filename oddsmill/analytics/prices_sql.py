@@ -1,16 +1,7 @@
-"""The results of ``queries.prices`` in DuckDB SQL."""
+"""The results of ``analytics.prices`` in DuckDB SQL."""
 
-from oddsmill.queries.markets_sql import END_TS, SETTLEMENTS, UPDOWN_MARKETS
-from oddsmill.queries.shared_sql import (
-    DISTINCT_FILLS,
-    IS_EXCHANGE_FILL,
-    LEGS,
-    SOUND_TRADES,
-    TRADE_ORDER,
-    UTC_DATE,
-    amount_or_zero,
-    floor_to,
-)
+from oddsmill.plans.markets_sql import END_TS, SETTLEMENTS
+from oddsmill.plans.shared_sql import SOUND_TRADES, TRADE_ORDER, UTC_DATE, floor_to
 
 
 def bars_of(lengths: list[int]) -> str:
@@ -99,61 +90,3 @@ WITH rivals AS (
 SELECT event_id, hour_start, n_markets, count(*) AS n_priced, round(sum(price), 6) AS price_sum
 FROM prices GROUP BY 1, 2, 3
 """
-
-TAKER_FLOW = f"""
-SELECT *, yes_tokens / (yes_tokens + no_tokens) AS yes_share,
-       round(sum(yes_tokens - no_tokens) OVER (PARTITION BY market_id ORDER BY bar_start), 2) AS running_net
-FROM (
-    SELECT market_id, {floor_to("ts", 300)} AS bar_start,
-           coalesce(sum(token_amount) FILTER (NOT is_against), 0) AS yes_tokens,
-           coalesce(sum(token_amount) FILTER (is_against), 0) AS no_tokens
-    FROM (SELECT *, (taker_direction = 'SELL') <> (nonusdc_side = 'token2') AS is_against FROM ({SOUND_TRADES}))
-    GROUP BY 1, 2
-)
-"""
-
-VOLUME_BY_GRAIN = f"""
-SELECT CASE WHEN event_id IS NULL THEN 'all' WHEN market_id IS NULL THEN 'event' ELSE 'market' END AS grain,
-       concat(event_id) AS event_id, concat(market_id) AS market_id, count(*) AS n_trades,
-       sum(usd_amount) AS usd_volume,
-       len(list_distinct([lower(party) FOR party IN list(maker) || list(taker) IF party <> ''])) AS n_wallets,
-       min(ts) AS first_ts, max(ts) AS last_ts
-FROM ({SOUND_TRADES}) GROUP BY ROLLUP (event_id, market_id) HAVING count(*) > 0
-"""
-
-UPDOWN_ACTIVITY = f"""
-SELECT asset, period, count(DISTINCT id) AS n_markets, count(DISTINCT id) FILTER (status = 'settled') AS n_settled,
-       count(DISTINCT id) FILTER (winner = 'token1') AS n_up, count(DISTINCT market_id) AS n_traded,
-       count(market_id) AS n_trades, coalesce(sum(usd_amount), 0) AS usd_volume
-FROM ({UPDOWN_MARKETS}) JOIN ({SETTLEMENTS}) USING (id) LEFT JOIN ({SOUND_TRADES}) ON market_id = id
-GROUP BY 1, 2
-"""
-
-ORDER_TOTALS = f"""
-SELECT order_hash, count(*) AS n_fills, count(DISTINCT transaction_hash) AS n_transactions,
-       count(DISTINCT lower(taker)) FILTER (taker <> '') AS n_takers,
-       sum({amount_or_zero("maker_amount_filled")}) AS maker_total,
-       sum({amount_or_zero("taker_amount_filled")}) AS taker_total,
-       min(block_number) AS first_block, max(block_number) AS last_block
-FROM ({DISTINCT_FILLS}) WHERE order_hash <> '' GROUP BY 1
-"""
-
-FEE_TOTALS = f"""
-SELECT {UTC_DATE} AS fill_date, contract, count(*) AS n_fills, sum({amount_or_zero("maker_fee")}) AS maker_fees,
-       sum({amount_or_zero("taker_fee")}) AS taker_fees, sum({amount_or_zero("protocol_fee")}) AS protocol_fees,
-       count(*) FILTER (
-           NOT regexp_full_match(concat(maker_fee, ' ', taker_fee, ' ', protocol_fee, ' '), '([0-9]{{1,18}} ){{3}}')
-       ) AS n_unreadable
-FROM ({DISTINCT_FILLS}) WHERE {IS_EXCHANGE_FILL} GROUP BY 1, 2
-"""
-
-MARKET_OVERLAPS = f"""
-WITH members AS (
-    SELECT *, count(*) OVER (PARTITION BY market_id) AS size FROM (SELECT DISTINCT market_id, wallet FROM ({LEGS}))
-    QUALIFY size >= 10
-)
-SELECT a.market_id AS market_a, b.market_id AS market_b, count(*) AS n_shared,
-       n_shared / (a.size + b.size - n_shared) AS jaccard
-FROM members AS a JOIN members AS b ON a.wallet = b.wallet AND a.market_id < b.market_id
-GROUP BY a.market_id, b.market_id, a.size, b.size HAVING jaccard >= 0.4
-"""

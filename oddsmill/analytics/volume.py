@@ -1,152 +1,224 @@
 """How much is traded: by direction, by market and event, by kind of market, by maker and order, and in fees."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.analytics.basis import distinct_trades, legs
-from oddsmill.functions.amounts import exact_amount, whole_number
-from oddsmill.functions.fills import is_exchange_fill
-from oddsmill.functions.times import MINUTE, floor_to, utc_date
-from oddsmill.operators.markets import with_settlement
-from oddsmill.operators.merging import drop_copies
-from oddsmill.operators.updown import updown_markets
-from oddsmill.schemas import FEE_COLUMNS
+from oddsmill.functions.columns import MINUTE, utc_date, whole_number
+from oddsmill.operators.trades import legs, sound_trades
+from oddsmill.plans.markets import updown_markets, with_settlement
+from oddsmill.plans.merging import drop_copies
+from oddsmill.schemas import FEE_COLUMNS, FILL_KEY, FILLS, MARKETS, TRADES
+from oddsmill.settings import is_exchange_fill
 
+# 2^14 registers give a standard error of about 0.8%.
+HLL_PRECISION = 14
+# A quantile's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 10_000
+DAYS_PER_WEEK = 7
 
-def taker_flow(trades: DataFrame, bar_seconds: int = 5 * MINUTE) -> DataFrame:
-    """The tokens that takers traded for and against YES in each bar, and the running balance of the two.
+
+def order_flow_imbalance(spark: SparkSession, data_dir: str, bar_seconds: int = 5 * MINUTE) -> DataFrame:
+    """The tokens that takers traded for and against YES in five-minute steps, and the running balance of the two.
 
     Buying YES and selling NO both push towards YES. The running sum is over a market's bars, not its trades.
     """
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+
+    tokens, is_against, yes, no = F.col("token_cents"), F.col("is_against"), F.col("yes_cents"), F.col("no_cents")
+    so_far = Window.partitionBy("market_id").orderBy("bar_start")
     return (
-        distinct_trades(trades, "market_id", "ts", "token_cents", "taker_sells <> is_no AS is_against")
-        .groupBy("market_id", floor_to("ts", bar_seconds).alias("bar_start"))
+        sound_trades(trades)
+        .select(*FILL_KEY, "market_id", "ts", tokens, (F.col("taker_sells") != F.col("is_no")).alias("is_against"))
+        .distinct()
+        .groupBy("market_id", (F.col("ts") - F.pmod("ts", bar_seconds)).alias("bar_start"))
         .agg(
-            F.expr("sum(IF(is_against, 0, token_cents)) AS yes_cents"),
-            F.expr("sum(IF(is_against, token_cents, 0)) AS no_cents"),
+            F.sum(F.when(is_against, 0.0).otherwise(tokens)).alias("yes_cents"),
+            F.sum(F.when(is_against, tokens).otherwise(0.0)).alias("no_cents"),
         )
-        .selectExpr(
+        .select(
             "market_id",
             "bar_start",
-            "yes_cents / 100 AS yes_tokens",
-            "no_cents / 100 AS no_tokens",
-            "yes_cents / (yes_cents + no_cents) AS yes_share",
-            "round(sum(yes_cents - no_cents) OVER (PARTITION BY market_id ORDER BY bar_start) / 100, 2) AS running_net",
+            (yes / 100).alias("yes_tokens"),
+            (no / 100).alias("no_tokens"),
+            (yes / (yes + no)).alias("yes_share"),
+            F.round(F.sum(yes - no).over(so_far) / 100, 2).alias("running_net"),
         )
     )
 
 
-def volume_by_grain(trades: DataFrame) -> DataFrame:
+def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades, dollars and exact distinct wallets for each 'market', each 'event' and 'all' of the exchange."""
-    distinct = distinct_trades(trades, "event_id", "market_id", "ts", "usd_cents", "maker", "taker")
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+
+    ids = ["event_id", "market_id"]
+    distinct = sound_trades(trades).select(*FILL_KEY, *ids, "ts", "usd_cents", "maker", "taker").distinct()
     # A trade's own figures go with its maker leg only, so one aggregation serves trades and wallets alike.
-    per_wallet = (
+    is_maker = F.col("role") == "maker"
+    grain = F.when(F.grouping_id() == 0, "market").when(F.grouping_id() == 1, "event").otherwise("all")
+    return (
         legs(distinct, keep_anonymous=True)
-        .groupBy("event_id", "market_id", "wallet")
+        .groupBy(*ids, "wallet")
         .agg(
-            F.expr("count_if(role = 'maker') AS n_trades"),
-            F.expr("sum(IF(role = 'maker', usd_cents, 0)) AS usd_cents"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
+            F.count_if(is_maker).alias("n_trades"),
+            F.sum(F.when(is_maker, F.col("usd_cents"))).alias("usd_cents"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
         )
-    )
-    return (
-        per_wallet.rollup("event_id", "market_id")
+        .rollup(*ids)
         .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'market' WHEN 1 THEN 'event' ELSE 'all' END AS grain"),
-            F.expr("sum(n_trades) AS n_trades"),
-            F.expr("sum(usd_cents) / 100 AS usd_volume"),
-            F.expr("count(DISTINCT wallet) AS n_wallets"),
-            F.expr("min(first_ts) AS first_ts"),
-            F.expr("max(last_ts) AS last_ts"),
-        )
-        .selectExpr(
-            "grain",
-            "coalesce(event_id, '') AS event_id",
-            "coalesce(market_id, '') AS market_id",
-            *("n_trades", "usd_volume", "n_wallets", "first_ts", "last_ts"),
+            grain.alias("grain"),
+            F.sum("n_trades").alias("n_trades"),
+            (F.sum("usd_cents") / 100).alias("usd_volume"),
+            F.count_distinct("wallet").alias("n_wallets"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
         )
+        .fillna("", ids)
+        .select("grain", *ids, "n_trades", "usd_volume", "n_wallets", "first_ts", "last_ts")
     )
 
 
-def updown_activity(trades: DataFrame, markets: DataFrame) -> DataFrame:
+def updown_round_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each coin and period, how much its up/down markets trade and how often 'up' wins."""
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+
     traded = (
-        distinct_trades(trades, "market_id", "usd_cents")
-        .groupBy(F.expr("market_id AS id"))
-        .agg(F.expr("count(1) AS n_trades"), F.expr("sum(usd_cents) AS usd_cents"))
+        sound_trades(trades)
+        .select(*FILL_KEY, "market_id", "usd_cents")
+        .distinct()
+        .groupBy(F.col("market_id").alias("id"))
+        .agg(F.count("*").alias("n_trades"), F.sum("usd_cents").alias("usd_cents"))
     )
     return (
         with_settlement(updown_markets(markets))
         .join(traded, "id", "left")
         .groupBy("asset", "period")
         .agg(
-            F.expr("count(1) AS n_markets"),
-            F.expr("count(winner) AS n_settled"),
-            F.expr("count_if(winner = 'token1') AS n_up"),
-            F.expr("count(n_trades) AS n_traded"),
-            F.expr("coalesce(sum(n_trades), 0) AS n_trades"),
-            F.expr("coalesce(sum(usd_cents), 0) / 100 AS usd_volume"),
+            F.count("*").alias("n_markets"),
+            F.count("winner").alias("n_settled"),
+            F.count_if(F.col("winner") == "token1").alias("n_up"),
+            F.count("n_trades").alias("n_traded"),
+            F.sum("n_trades").alias("n_trades"),
+            (F.sum("usd_cents") / 100).alias("usd_volume"),
         )
+        .fillna(0, ["n_trades", "usd_volume"])
     )
 
 
-def heavy_makers(fills: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The makers behind at least ``min_share`` of all fills that have a maker.
+def order_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial fills put back together into orders: their takers, their blocks, and exact totals in millionths."""
+    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
 
-    Counts are combined before the shuffle, so they cost one scan and come out exact. A frequent-items
-    sketch would need a second scan to give any.
-    """
-    counts = fills.where("maker <> ''").groupBy(F.expr("lower(maker) AS wallet")).agg(F.expr("count(1) AS n_fills"))
-    total = counts.selectExpr("sum(n_fills)").scalar()
-    return counts.withColumn("total_fills", total).where(f"n_fills >= {min_share} * total_fills")
-
-
-def order_totals(fills: DataFrame) -> DataFrame:
-    """Partial fills put back together into orders, with exact totals in millionths."""
-    distinct = drop_copies(fills.drop(*FEE_COLUMNS)).where("order_hash <> ''")
+    distinct = (
+        drop_copies(fills.drop(*FEE_COLUMNS))
+        .where(F.col("order_hash") != "")
+        .withColumns(
+            {
+                name: F.coalesce(whole_number(F.col(name)), F.lit(0)).cast("decimal(38, 0)")
+                for name in ("maker_amount_filled", "taker_amount_filled")
+            }
+        )
+    )
     # Each fill is listed under its transaction, which carries its figures, and under its taker. That counts
     # both kinds of distinct value with two rows to a fill, where Spark's own expansion would take three.
-    listed = distinct.withColumns(
-        {"maker_amount": exact_amount("maker_amount_filled"), "taker_amount": exact_amount("taker_amount_filled")}
-    ).selectExpr(
-        "order_hash",
-        """stack(2, transaction_hash, NULL, block_number, maker_amount, taker_amount,
-                    NULL, nullif(lower(taker), ''), NULL, NULL, NULL)
-           AS (transaction_hash, taker, block_number, maker_amount, taker_amount)""",
-    )
+    by_taker = F.col("by_taker")
+    listed_under = F.when(by_taker, F.nullif(F.lower("taker"), F.lit(""))).otherwise(F.col("transaction_hash"))
     return (
-        listed.groupBy("order_hash", "transaction_hash", "taker")
+        distinct.withColumn("by_taker", F.explode(F.lit([False, True])))
+        .groupBy("order_hash", "by_taker", listed_under.alias("listed_under"))
         .agg(
-            F.expr("count(block_number) AS n_fills"),
-            F.expr("sum(maker_amount) AS maker_total"),
-            F.expr("sum(taker_amount) AS taker_total"),
-            F.expr("min(block_number) AS first_block"),
-            F.expr("max(block_number) AS last_block"),
+            F.count_if(~by_taker).alias("n_fills"),
+            F.sum(F.when(~by_taker, F.col("maker_amount_filled"))).alias("maker_total"),
+            F.sum(F.when(~by_taker, F.col("taker_amount_filled"))).alias("taker_total"),
+            F.min("block_number").alias("first_block"),
+            F.max("block_number").alias("last_block"),
         )
         .groupBy("order_hash")
         .agg(
-            F.expr("sum(n_fills) AS n_fills"),
-            F.expr("count(transaction_hash) AS n_transactions"),
-            F.expr("count(taker) AS n_takers"),
-            F.expr("sum(maker_total) AS maker_total"),
-            F.expr("sum(taker_total) AS taker_total"),
-            F.expr("min(first_block) AS first_block"),
-            F.expr("max(last_block) AS last_block"),
+            F.sum("n_fills").alias("n_fills"),
+            F.count_if(~by_taker).alias("n_transactions"),
+            F.count_if(by_taker & F.col("listed_under").isNotNull()).alias("n_takers"),
+            F.sum("maker_total").alias("maker_total"),
+            F.sum("taker_total").alias("taker_total"),
+            F.min("first_block").alias("first_block"),
+            F.max("last_block").alias("last_block"),
         )
     )
 
 
-def fee_totals(fills: DataFrame) -> DataFrame:
+def daily_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's exact fees per UTC day, in millionths, and how many fills had an unreadable one."""
-    is_unreadable = F.greatest(*(whole_number(fee).isNull() for fee in FEE_COLUMNS))
+    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
     return (
         drop_copies(fills)
         .where(is_exchange_fill())
-        .groupBy(utc_date("ts").alias("fill_date"), "contract")
+        .withColumns({fee: whole_number(F.col(fee)) for fee in FEE_COLUMNS})
+        .groupBy(utc_date(F.col("ts")).alias("fill_date"), "contract")
+        .agg(
+            F.count("*").alias("n_fills"),
+            *(F.sum(F.coalesce(fee, F.lit(0)).cast("decimal(38, 0)")).alias(f"{fee}s") for fee in FEE_COLUMNS),
+            F.count_if(F.isnull("maker_fee") | F.isnull("taker_fee") | F.isnull("protocol_fee")).alias("n_unreadable"),
+        )
+    )
+
+
+def approx_heavy_makers(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+    """The makers behind at least half a percent of all fills that have a maker.
+
+    Counts are combined before the shuffle, so they cost one scan and come out exact. A frequent-items
+    sketch would need a second scan to give any.
+    """
+    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
+    counts = (
+        fills.where(F.col("maker") != "").groupBy(F.lower("maker").alias("wallet")).agg(F.count("*").alias("n_fills"))
+    )
+    total = counts.agg(F.sum("n_fills")).scalar()
+    return counts.withColumn("total_fills", total).where(F.col("n_fills") >= min_share * F.col("total_fills"))
+
+
+def approx_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's trades, and its estimated distinct wallets on that day and over the trailing week.
+
+    A week is the union of its days' HyperLogLog sketches, so the trades are read once.
+    """
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+
+    distinct = sound_trades(trades).select(*FILL_KEY, "ts", "maker", "taker").distinct()
+    is_same_day = F.col("age") == 0
+    return (
+        legs(distinct, keep_anonymous=True)
+        .groupBy(utc_date(F.col("ts")).alias("day"))
+        .agg(
+            F.count_if(F.col("role") == "maker").alias("n_trades"),
+            F.hll_sketch_agg("wallet", HLL_PRECISION).alias("sketch"),
+        )
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_WEEK - 1))))
+        .groupBy(F.date_add("day", "age").alias("trade_date"))
+        .agg(
+            F.max(F.when(is_same_day, F.col("n_trades"))).alias("n_trades"),
+            F.max(F.when(is_same_day, F.hll_sketch_estimate("sketch"))).alias("day_wallets"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("week_wallets"),
+        )
+        .where(F.col("n_trades").isNotNull())
+    )
+
+
+def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's estimated median, 90th and 99th percentile of dollars per trade, and its exact maximum."""
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+
+    quantiles = F.percentile_approx("usd_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    return (
+        sound_trades(trades)
+        .select(*FILL_KEY, "market_id", "usd_amount")
+        .distinct()
+        .groupBy("market_id")
         .agg(
-            F.expr("count(1) AS n_fills"),
-            *(F.sum(exact_amount(fee)).alias(f"{fee}s") for fee in FEE_COLUMNS),
-            F.count_if(is_unreadable).alias("n_unreadable"),
+            F.count("*").alias("n_trades"),
+            quantiles[0].alias("p50_usd"),
+            quantiles[1].alias("p90_usd"),
+            quantiles[2].alias("p99_usd"),
+            F.max("usd_amount").alias("max_usd"),
         )
     )

@@ -1,7 +1,7 @@
-"""The results of ``queries.wallets`` in DuckDB SQL."""
+"""The results of ``analytics.wallets`` in DuckDB SQL."""
 
-from oddsmill.queries.markets_sql import SETTLEMENTS
-from oddsmill.queries.shared_sql import LEGS, SOUND_TRADES, TRADE_ORDER, UTC_DATE
+from oddsmill.plans.markets_sql import SETTLEMENTS
+from oddsmill.plans.shared_sql import LEGS, SOUND_TRADES, TRADE_ORDER, UTC_DATE
 
 _SIGNED_LEGS = f"""
 SELECT *, IF(sells, -token_amount, token_amount) AS tokens, IF(nonusdc_side = 'token2', -tokens, tokens) AS yes_change,

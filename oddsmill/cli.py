@@ -1,238 +1,200 @@
-"""The command line: one command for each job, stream and file tool, and ``query`` for everything else.
+"""The command line: a command for each job, file tool and stream, and ``query`` for every analysis.
 
-A command's options are its function's arguments. Each prints its report as one line of JSON.
+A command is named after its function, and its options are that function's arguments.
 """
 
-from __future__ import annotations
-
 import argparse
 import inspect
 import logging
 import signal
 import sys
 from collections.abc import Callable, Sequence
-from functools import partial
-from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from oddsmill.plans import audit, clean, files, imports, ingest, markets, merge, process, sync, upkeep
-from oddsmill.plans.derived import CHAIN_TABLES
-from oddsmill.queries.catalog import all_queries
-from oddsmill.reports import Report, logger, report
-from oddsmill.schemas import MARKETS, QUANT, TABLES, USERS, Table
-from oddsmill.session import start_session
-from oddsmill.sources.lake import ConcurrentChangeError, Lake, write_parquet
-from oddsmill.streaming import chain
-from oddsmill.streaming import markets as market_streams
-from oddsmill.streaming.runner import Source
+from oddsmill.analytics import models, network, prices, volume, wallets
+from oddsmill.plans import auditing, cleaning, ingestion, markets, merging, processing, routines
+from oddsmill.schemas import CHAIN_TABLES
+from oddsmill.sources import imports
+from oddsmill.streaming import streams
 
 SHOWN_ROWS = 50
-BLOCK_SECONDS = 2
-
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logger.setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
-    run, settings = options.pop("run"), dict(options.pop("conf"))
-    target = start_session(f"oddsmill {options.pop('command')}", settings)
-    try:
-        if "lake" in options:
-            target = Lake(target, options.pop("lake"), options.pop("inbox"))
-        outcome = run(target, **options)
-    except (AnalysisException, ConcurrentChangeError, FileNotFoundError, ValueError) as error:
-        print(f"oddsmill: {error}", file=sys.stderr)
-        return 1
-    if isinstance(outcome, DataFrame):
-        outcome.show(SHOWN_ROWS, truncate=False)
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording each expression's Python call site costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The multi-step jobs and the streams generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function that gives a DataFrame from just a session and a data folder, by name."""
+    jobs = (ingestion, markets, processing, cleaning, merging, auditing, routines, streams)
+    queries = {}
+    for module in (*jobs, prices, volume, wallets, network, models):
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(function)
+            required = [given.name for given in signature.parameters.values() if given.default is given.empty]
+            if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame:
+                queries[name] = function
+    return queries
+
+
+def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> None:
+    """Compute any analysis, or try any job out on a scratch folder, and show or store the result."""
+    result = all_queries()[name](spark, data_dir)
+    if output_path:
+        result.write.parquet(output_path)
     else:
-        print(outcome.to_json())
-    return 0
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="oddsmill", description="Data jobs for an on-chain prediction market.")
-    commands = _Commands(parser)
-    for add in (_add_routines, _add_ingestion, _add_markets, _add_processing, _add_merging, _add_streams, _add_tools):
-        add(commands)
-    return parser
-
-
-class _Commands:
-    """Adds commands whose help is the first line of their function's docstring."""
-
-    def __init__(self, parser: argparse.ArgumentParser):
-        self._parsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def on_session(self, name: str, run: Callable[..., Any], summary: str = "") -> argparse.ArgumentParser:
-        description = (summary or inspect.getdoc(run)).replace("``", "")
-        parser = self._parsers.add_parser(name, help=description.partition("\n")[0], description=description)
-        parser.set_defaults(run=run)
-        parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
-        parser.add_argument("-q", "--quiet", action="store_true", help="don't log each stage's and batch's report")
+    """The parser of all commands. An option that isn't given is left to the function's default."""
+    root = argparse.ArgumentParser(prog="oddsmill", description="Jobs and analyses for prediction-market data.")
+    commands = root.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(function: Callable) -> argparse.ArgumentParser:
+        description = inspect.getdoc(function)
+        parser = commands.add_parser(
+            function.__name__.replace("_", "-"),
+            help=description.splitlines()[0],
+            description=description,
+            argument_default=argparse.SUPPRESS,
+        )
+        parser.set_defaults(function=function)
+        parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        parameters = inspect.signature(function).parameters
+        if "data_dir" in parameters:
+            parser.add_argument("--data", dest="data_dir", required=True, help="the folder of the tables")
+        if "out_dir" in parameters:
+            is_required = "data_dir" not in parameters
+            parser.add_argument("--out", dest="out_dir", required=is_required, help="where to write; else --data")
+        if "landing" in parameters:
+            parser.add_argument("--landing", required=True, help="the folder in which Parquet files land")
+            parser.add_argument("--max-files", type=int, help="files per batch")
+            parser.add_argument(
+                "--once",
+                dest="trigger",
+                action="store_const",
+                const=streams.CATCH_UP,
+                default={"processingTime": f"{ingestion.SECONDS_PER_BLOCK} seconds"},
+                help="end when caught up",
+            )
         return parser
 
-    def on_lake(self, name: str, run: Callable[..., Any], summary: str = "") -> argparse.ArgumentParser:
-        parser = self.on_session(name, run, summary)
-        parser.add_argument("--lake", required=True, help="the lake's root folder")
-        parser.add_argument("--inbox", help="the folder of downloads and landed files; remembered, at first the root")
-        return parser
-
-
-def _add_routines(commands: _Commands) -> None:
-    parser = commands.on_lake("sync", sync.sync)
+    parser = command(routines.sync_all)
     parser.add_argument("--no-process", dest="process", action="store_false", help="stop after merging the fills")
-    commands.on_lake("sync-fills", sync.sync_fill_table)
-    parser = commands.on_lake("update", sync.update)
-    parser.add_argument("--clean", action="store_true", help="rebuild users and quant too")
+    command(routines.sync_fills)
+    parser = command(routines.update_all)
+    parser.add_argument("--clean", action="store_true", default=False, help="rebuild users and quant too")
     parser.add_argument("--skip-recovery", dest="recover", action="store_false", help="leave unknown tokens unknown")
+    command(routines.refetch_failed_ranges).add_argument("range_files", nargs="*", help="files of 'start-end' lines")
 
+    parser = command(imports.import_table)
+    parser.add_argument("table", choices=imports.PUBLISHED_TABLES)
+    parser.add_argument("paths", nargs="+")
+    command(imports.import_logs).add_argument("paths", nargs="+")
+    command(imports.import_responses).add_argument("paths", nargs="+")
 
-def _add_ingestion(commands: _Commands) -> None:
-    parser = commands.on_lake("ingest", _ingest)
+    parser = command(ingestion.ingest_onchain_range)
     blocks = parser.add_mutually_exclusive_group()
-    blocks.add_argument("--range", dest="block_range", nargs=2, type=int, default=(), metavar=("FIRST", "LAST"))
-    blocks.add_argument("--blocks", type=int, metavar="N", help="the last N blocks")
-    parser.add_argument("--merge", dest="append", action="store_true", help="append to the main tables at once")
-    commands.on_lake("ingest-continue", ingest.ingest_new_blocks)
-    parser = commands.on_lake("refetch", ingest.refetch_failed)
-    parser.add_argument("range_files", nargs="*", metavar="FILE", help="text files of 'start-end' lines")
-    parser = commands.on_lake("rebuild-updown", ingest.rebuild_updown)
-    parser.add_argument("--first-block", type=int, default=ingest.FIRST_UPDOWN_BLOCK)
+    blocks.add_argument("--range", dest="block_range", nargs=2, type=int, metavar=("FIRST", "LAST"))
+    blocks.add_argument("--blocks", dest="last_blocks", type=int, metavar="N", help="the last N blocks")
+    parser.add_argument("--merge", action="store_true", help="append to the main tables at once")
+    command(ingestion.ingest_onchain_continue)
+    parser = command(ingestion.rebuild_updown_fills)
+    parser.add_argument("--first-block", type=int)
     parser.add_argument("--last-block", type=int)
     parser.add_argument("--restart", action="store_true", help="ignore the saved block")
-    parser = commands.on_lake("import", imports.import_table)
-    parser.add_argument("table", type=_table_among(*TABLES.values()))
-    parser.add_argument("paths", nargs="+", metavar="PATH")
-    commands.on_lake("import-logs", imports.import_logs).add_argument("paths", nargs="+", metavar="PATH")
-    commands.on_lake("import-responses", imports.import_responses).add_argument("paths", nargs="+", metavar="PATH")
-
-
-def _add_markets(commands: _Commands) -> None:
-    parser = commands.on_lake("add-markets", markets.add_new_markets)
-    parser.add_argument("--from-start", action="store_true", help="ignore the saved landing number")
-    commands.on_lake("refresh-markets", markets.refresh_open)
-    commands.on_lake("recover-markets", markets.recover_markets)
-    commands.on_lake("flatten-feed", markets.flatten_responses)
-    parser = commands.on_lake("build-filter", markets.build_filter)
-    parser.add_argument("--preview", action="store_true", help="count, but write nothing")
-    commands.on_lake("lift-filter", markets.lift_filter)
-    parser = commands.on_lake("filter-fills", markets.shrink_fills)
-    parser.add_argument("--dry-run", action="store_true", help="count, but write nothing")
 
+    command(markets.ingest_new_markets).add_argument("--from-start", action="store_true", help="ignore saved progress")
+    command(markets.refresh_open_markets)
+    command(markets.recover_missing_markets)
+    command(markets.flatten_market_feed)
+    command(markets.build_updown_filter).add_argument("--preview", action="store_true", help="write nothing")
+    command(markets.lift_updown_filter)
+    parser = command(markets.filter_updown_fills)
+    parser.add_argument("--build-filter", action="store_true", default=False, help="else the stored one is needed")
+    parser.add_argument("--dry-run", action="store_true", help="count, but write nothing")
 
-def _add_processing(commands: _Commands) -> None:
-    parser = commands.on_lake("process", process.rebuild_trades)
+    parser = command(processing.process_historical_full)
+    parser.add_argument("--chunk-bytes", type=int, help="bytes of fills between two saves")
+    parser.add_argument("--max-chunks", type=int, help="stop after this many chunks")
+    parser = command(processing.process_updown_trades)
+    parser.add_argument("--build-filter", action="store_true", default=False, help="else the stored one is used")
+    command(processing.process_new_fills)
+    command(processing.process_historical_incremental)
+    parser = command(processing.process_with_recovery)
     parser.add_argument("--skip-recovery", dest="recover", action="store_false", help="leave unknown tokens unknown")
-    for name, all_markets, scope in (
-        ("process-history", True, "all markets"),
-        ("process-updown", False, "the markets in the stored filter, or all if there is none"),
-    ):
-        run = partial(process.process_history, all_markets=all_markets)
-        parser = commands.on_lake(name, run, f"Rebuild trades, quant and users for {scope}; resumes after a stop.")
-        parser.add_argument("--chunk-bytes", type=int, default=process.CHUNK_BYTES, help="fills between two saves")
-        parser.add_argument("--max-chunks", type=int, help="stop after this many chunks")
-    commands.on_lake("process-new", process.process_new_fills)
-    parser = commands.on_lake("process-snapshot", process.process_snapshot_shards)
-    parser.add_argument("shards", nargs="*", metavar="SHARD")
-    for name, tables in (("clean", [USERS, QUANT]), ("clean-users", [USERS]), ("clean-quant", [QUANT])):
-        summary = f"Rebuild {' and '.join(table.name for table in tables)} from the stored trades."
-        parser = commands.on_lake(name, partial(clean.clean_tables, tables=tables), summary)
-        parser.add_argument("--trial", dest="trial_rows", type=int, metavar="N", help="first N trades, into *_trial")
-    commands.on_lake("quarantine", audit.quarantine_fills)
-    commands.on_lake("list-uncovered", audit.list_uncovered)
-
-
-def _add_merging(commands: _Commands) -> None:
-    commands.on_lake("merge-sessions", merge.consolidate_sessions)
-    commands.on_lake("merge-fills", merge.merge_fills).add_argument("patterns", nargs="*", metavar="PATTERN")
-    commands.on_lake("merge-report", merge.account_for_merge).add_argument("patterns", nargs="*", metavar="PATTERN")
-    commands.on_lake("dedup", merge.remove_copies).add_argument("tables", nargs="+", type=_table_among(*CHAIN_TABLES))
-    for name, run in (("merge-shards", files.merge_shards), ("merge-files", files.merge_files)):
-        parser = commands.on_session(name, run)
-        parser.add_argument("patterns", nargs="+", metavar="PATTERN", help="paths or patterns, in order of precedence")
-        parser.add_argument("-o", "--output", required=True)
-        parser.add_argument("--dry-run", action="store_true", help="list the inputs, but write nothing")
-        if run is files.merge_files:
-            parser.add_argument("--dedup", action="store_true", help="keep only the first copy of each fill")
-    parser = commands.on_session("merge-aligned", files.merge_aligned)
-    parser.add_argument("drifted")
-    parser.add_argument("main")
-    parser.add_argument("-o", "--output", required=True)
-    commands.on_session("inventory", files.inventory).add_argument("patterns", nargs="+", metavar="PATTERN")
-
-
-def _add_streams(commands: _Commands) -> None:
-    for stream in (
-        *(chain.follow_chain, chain.follow_fills, chain.follow_trades, chain.follow_ledger),
-        *(market_streams.follow_markets, market_streams.follow_bars),
-        *(market_streams.follow_positions, market_streams.follow_ticker),
-    ):
-        parser = commands.on_lake(stream.__name__.replace("_", "-"), partial(_follow, stream), inspect.getdoc(stream))
-        parser.add_argument("--landing", help="where the Parquet files land; by default in the inbox")
-        parser.add_argument("--max-files", type=int, default=Source.max_files, help="files per batch")
-        parser.add_argument("--interval", type=int, default=BLOCK_SECONDS, help="seconds between looks for new files")
-        parser.add_argument("--once", action="store_true", help="stop once caught up")
-        if stream is chain.follow_chain:
-            parser.add_argument("--first-block", type=int, default=0, help="skip the logs of earlier blocks")
-
-
-def _add_tools(commands: _Commands) -> None:
-    parser = commands.on_session("sort", files.sort_file)
-    parser.add_argument("table", type=_table_among(USERS, QUANT))
-    parser.add_argument("--trial", dest="trial_rows", type=int, metavar="N", help="only the first N rows")
-    parser.add_argument("-i", "--input", dest="source", required=True)
-    parser.add_argument("-o", "--output", required=True)
-    parser = commands.on_session("query", _query)
+    command(processing.process_snapshot).add_argument("shards", nargs="*", help="paths or patterns")
+
+    for job in (cleaning.clean_all, cleaning.clean_quant, cleaning.clean_users, cleaning.sort_file):
+        parser = command(job)
+        parser.add_argument("--trial", dest="trial_rows", type=int, metavar="N", help="only the first N rows")
+    parser.add_argument("table", choices=["users", "quant"])
+    parser.add_argument("-i", "--input", dest="input_path", required=True)
+    parser.add_argument("-o", "--output", dest="output_path", required=True)
+    command(cleaning.latest_trades_preview)
+
+    command(merging.merge_sessions)
+    command(merging.merge_fills_dedup).add_argument("patterns", nargs="*", help="paths or patterns, by precedence")
+    command(merging.remove_copies).add_argument("table", choices=CHAIN_TABLES)
+    parser = command(merging.merge_snapshot_shards)
+    parser.add_argument("shards", nargs="*", help="paths or patterns")
+    parser.add_argument("--dry-run", action="store_true", help="count, but write nothing")
+    parser = command(merging.merge_files)
+    parser.add_argument("patterns", nargs="+", help="paths or patterns, by precedence")
+    parser.add_argument("-o", "--output", dest="output_path", required=True)
+    parser.add_argument("--dedup", action="store_true", help="keep only the first copy of each fill")
+    parser = command(merging.merge_aligned)
+    parser.add_argument("drifted_path")
+    parser.add_argument("main_path")
+    parser.add_argument("-o", "--output", dest="output_path", required=True)
+    command(merging.inventory).add_argument("patterns", nargs="+", help="paths or patterns, by precedence")
+
+    command(streams.follow_chain).add_argument("--first-block", type=int, help="skip the logs of earlier blocks")
+    command(streams.follow_fills)
+    command(streams.follow_trades)
+    command(streams.follow_bars)
+    command(streams.follow_positions)
+    command(streams.follow_ticker)
+    command(streams.follow_ledger)
+    command(streams.follow_markets)
+
+    parser = command(query)
     parser.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    parser.add_argument("--data", required=True, help="a lake, or a folder of Parquet tables")
-    parser.add_argument("-o", "--output", help="a new folder for the result as Parquet; else its first rows are shown")
-    commands.on_lake("status", upkeep.status)
-    commands.on_lake("compact", upkeep.compact).add_argument("table", type=_table_among(*TABLES.values()))
-    commands.on_lake("preview", upkeep.preview).add_argument("table", type=_table_among(*CHAIN_TABLES, MARKETS))
-    parser = commands.on_lake("export", upkeep.export)
-    parser.add_argument("table", type=_table_among(*TABLES.values()))
-    parser.add_argument("-o", "--output", required=True)
-
-
-def _ingest(lake: Lake, block_range: Sequence[int], blocks: int | None, append: bool) -> Report:
-    """Write the fills, trades, quant and users of a block range, the last N blocks, or all, as session tables."""
-    if blocks is not None:
-        block_range = ingest.latest_blocks(lake, blocks)
-    return ingest.ingest_range(lake, *block_range, append=append)
-
-
-def _follow(
-    stream: Callable[..., Report], lake: Lake, landing: str | None, max_files: int, interval: int, once: bool, **options
-) -> Report:
-    source = Source(landing, max_files, None if once else interval)
-    for request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request, lambda *_: source.stop.set())
-    return stream(lake, source, **options)
-
-
-def _query(spark: SparkSession, name: str, data: str, output: str | None) -> Report | DataFrame:
-    """Run a query by name. It leaves the data folder as it is."""
-    result = all_queries()[name](spark, data)
-    return report(name, output=output, rows=write_parquet(result, output)["n_rows"]) if output else result
-
+    parser.add_argument("-o", "--output", dest="output_path", help="a new folder for the result; else it is shown")
+    return root
 
-def _setting(text: str) -> tuple[str, str]:
-    name, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
-    return name, value
 
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and return the exit status. Jobs report through the log."""
+    options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("oddsmill").setLevel(logging.INFO)
 
-def _table_among(*tables: Table) -> Callable[[str], Table]:
-    by_name = {table.name: table for table in tables}
-
-    def table(name: str) -> Table:
-        if name not in by_name:
-            raise argparse.ArgumentTypeError(f"choose from {', '.join(by_name)}")
-        return by_name[name]
+    function = options.pop("function")
+    if "out_dir" in inspect.signature(function).parameters and "out_dir" not in options:
+        options["out_dir"] = options["data_dir"]
+    settings = SESSION_SETTINGS | dict(setting.partition("=")[::2] for setting in options.pop("conf"))
+    spark = SparkSession.builder.appName(f"oddsmill {function.__name__}").config(map=settings).getOrCreate()
+    try:
+        result = function(spark, **options)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        print(f"oddsmill: {error}", file=sys.stderr)
+        return 1
 
-    return table
+    if isinstance(result, StreamingQuery):
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: result.stop())
+        streams.watch(result)
+    elif function in (cleaning.clean_all, merging.inventory):
+        result.show(result.count(), truncate=False)
+    return 0

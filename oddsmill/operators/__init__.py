@@ -1 +1 @@
-"""The steps from raw logs and market responses to the stored tables, each a function of DataFrames."""
+"""Steps on DataFrames that many jobs share."""

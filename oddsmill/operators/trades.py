@@ -1,94 +1,63 @@
-"""From fills, which say what each party gave, to trades, which have a market, a direction and a price."""
+"""The trades that every analysis starts from, and their split into one leg per party."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.functions.amounts import from_millionths, is_digits, unit_price
-from oddsmill.functions.fills import is_exchange_fill, maker_sells, of_buyer, of_seller
-from oddsmill.functions.times import utc_date
-from oddsmill.operators.tokens import token_dimension
-from oddsmill.scaling.joins import Lookup
-from oddsmill.schemas import TRADES
-from oddsmill.settings import CASH
-
-MARKET_COLUMNS = ("event_id", "event_slug", "event_title", "market_id", "condition_id", "question")
-
-
-@dataclass(frozen=True)
-class TokenMap:
-    """The token dimension, computed once for any number of batches.
-
-    If it is ``restricted`` to some markets, trades of all other tokens are dropped.
-    """
+from oddsmill.functions.columns import fast_round, in_minor_units
+from oddsmill.schemas import TRADE_ORDER
+from oddsmill.settings import Exchange
 
-    lookup: Lookup
-    restricted: bool = False
 
-    @classmethod
-    def of(cls, markets: DataFrame, recovered: DataFrame | None = None, only: DataFrame | None = None) -> TokenMap:
-        """``only`` holds the ``id`` of the markets to keep. If it is absent or empty, nothing is filtered."""
-        restricted = only is not None and not only.isEmpty()
-        dimension = token_dimension(markets, recovered, only if restricted else None)
-        return cls(Lookup.of(dimension, "token").renamed(token="asset_id"), restricted)
+def sound_trades(trades: DataFrame) -> DataFrame:
+    """The real trades of known markets with usable numbers, in the terms of the analyses.
 
+    ``maker`` and ``taker`` are lower-cased, or null if empty. These columns are added:
 
-def extract_trades(fills: DataFrame, tokens: TokenMap) -> DataFrame:
-    """One trade for each exchange fill that moves a token; an unknown token has '' in the market columns.
+    * ``is_no``, ``maker_sells``, ``taker_sells``: which token was traded, and in which direction;
+    * ``yes_price``: the price from the YES side;
+    * ``token_cents``, ``usd_cents``, ``yes_micros``: the numbers as whole hundredths and millionths.
 
-    If either amount is null, price and amounts are null. If either is not a number, both count as 0.
+    Repeats stay. They are exact copies, so an analysis that they would affect selects the trade's key with
+    the few columns it needs, and shuffles only those for ``distinct``.
     """
-    matched = tokens.lookup.join(_priced(fills), "inner" if tokens.restricted else "left")
-    labels = {name: f"coalesce({name}, '')" for name in MARKET_COLUMNS} | {
-        "nonusdc_side": "coalesce(side, '')",
-        "maker_asset": "IF(maker_sells, coalesce(side, 'token'), 'USDC')",
-        "taker_asset": "IF(maker_sells, 'USDC', coalesce(side, 'token'))",
-        "maker_direction": "IF(maker_sells, 'SELL', 'BUY')",
-        "taker_direction": "IF(maker_sells, 'BUY', 'SELL')",
-    }
-    return matched.selectExpr(*(f"{labels.get(name, name)} AS {name}" for name in TRADES.columns))
-
-
-def _priced(fills: DataFrame) -> DataFrame:
-    sided = fills.where(is_exchange_fill()).withColumns(
-        {
-            "maker_sells": maker_sells(),
-            "asset_id": of_seller("asset_id"),
-            "raw_tokens": of_seller("amount_filled"),
-            "raw_cash": of_buyer("amount_filled"),
-            "is_readable": is_digits("maker_amount_filled") & is_digits("taker_amount_filled"),
-        }
-    )
-    unreadable = "IF(raw_cash IS NULL OR raw_tokens IS NULL, NULL, '0')"
-    amounts = sided.where(f"asset_id <> '{CASH}'").selectExpr(
-        *(name for name in sided.columns if name in TRADES.types),
-        "maker_sells",
-        f"IF(is_readable, raw_cash, {unreadable}) AS cash",
-        f"IF(is_readable, raw_tokens, {unreadable}) AS tokens",
+    price, tokens, usd = F.col("price"), F.col("token_amount"), F.col("usd_amount")
+    # Spark orders NaN above infinity, so this rules out both.
+    is_finite = (F.abs(price) < math.inf) & (F.abs(tokens) < math.inf) & (F.abs(usd) < math.inf)
+    is_no = F.col("nonusdc_side") == "token2"
+    return (
+        trades.where((F.col("market_id") != "") & F.col("ts").isNotNull() & (tokens > 0) & is_finite)
+        .where(~Exchange.of(trades.sparkSession).is_taker())
+        .select(
+            *TRADE_ORDER,
+            "event_id",
+            "market_id",
+            "asset_id",
+            "price",
+            "token_amount",
+            "usd_amount",
+            F.nullif(F.lower("maker"), F.lit("")).alias("maker"),
+            F.nullif(F.lower("taker"), F.lit("")).alias("taker"),
+            is_no.alias("is_no"),
+            (F.col("maker_direction") == "SELL").alias("maker_sells"),
+            (F.col("taker_direction") == "SELL").alias("taker_sells"),
+            fast_round(F.when(is_no, 1 - price).otherwise(price), 6).alias("yes_price"),
+            in_minor_units(tokens, 2).alias("token_cents"),
+            in_minor_units(usd, 2).alias("usd_cents"),
+        )
+        .withColumn("yes_micros", in_minor_units(F.col("yes_price"), 6))
     )
-    return amounts.withColumns(
-        {
-            "price": unit_price("cash", "tokens"),
-            "usd_amount": from_millionths("cash"),
-            "token_amount": from_millionths("tokens"),
-        }
-    ).drop("cash", "tokens")
 
 
-def match_rates(trades: DataFrame) -> DataFrame:
-    """How many trades found their market, for each UTC day and for 'all', and how many tokens did not."""
-    unknown_token = F.expr(f"IF(market_id = '' AND asset_id NOT IN ('', '{CASH}'), asset_id, NULL) AS token")
-    counts = trades.groupBy(utc_date("ts").alias("day"), unknown_token).agg(
-        F.expr("count(1) AS n_trades"), F.expr("count_if(market_id <> '') AS n_matched")
-    )
-    figures = [
-        F.expr("coalesce(sum(n_trades), 0) AS n_trades"),
-        F.expr("coalesce(sum(n_matched), 0) AS n_matched"),
-        F.expr("100 * sum(n_matched) / sum(n_trades) AS matched_pct"),
-        F.expr("count(DISTINCT token) AS n_unknown_tokens"),
-    ]
-    daily = counts.groupBy(F.expr("CAST(day AS STRING) AS period")).agg(*figures)
-    return daily.unionByName(counts.agg(*figures).withColumn("period", F.lit("all")))
+def legs(sound: DataFrame, keep_anonymous: bool = False) -> DataFrame:
+    """Each trade once per party, with that party's ``role`` and ``wallet``; legs without a wallet are dropped.
+
+    Where the trades have both directions, ``sells`` is that party's.
+    """
+    parties = F.stack(F.lit(2), F.lit("maker"), "maker", F.lit("taker"), "taker")
+    both = sound.select("*", parties.alias("role", "wallet"))
+    if "taker_sells" in sound.columns:
+        sells = F.when(F.col("role") == "maker", F.col("maker_sells")).otherwise(F.col("taker_sells"))
+        both = both.withColumn("sells", sells)
+    return both if keep_anonymous else both.where(F.col("wallet").isNotNull())

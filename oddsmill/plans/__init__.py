@@ -1 +1 @@
-"""Batch jobs. Each reads a lake, stages its output, publishes it with its progress, and returns a report."""
+"""The batch jobs that build, merge and check the tables."""

@@ -1,8 +1,8 @@
-"""The results of ``queries.auditing`` in DuckDB SQL."""
+"""The results of ``plans.auditing`` in DuckDB SQL."""
 
-from oddsmill.queries.ingestion_sql import DECODED_LOGS
-from oddsmill.queries.markets_sql import UPDOWN_FILLS
-from oddsmill.queries.shared_sql import DISTINCT_FILLS, IS_EXCHANGE_FILL, IS_SUMMARY, amount_or_zero
+from oddsmill.plans.ingestion_sql import DECODED_LOGS
+from oddsmill.plans.markets_sql import UPDOWN_FILLS
+from oddsmill.plans.shared_sql import DISTINCT_FILLS, IS_EXCHANGE_FILL, IS_SUMMARY, amount_or_zero
 
 PROGRESS_MARKS = """
 SELECT *, IF(saved_block > 0, saved_block, stored_block) + 1 AS resume_block,

@@ -1,6 +1,6 @@
-"""The results of ``queries.cleaning`` in DuckDB SQL."""
+"""The results of ``plans.cleaning`` in DuckDB SQL."""
 
-from oddsmill.queries.shared_sql import IS_SUMMARY, TRADE_ORDER, amount_or_zero
+from oddsmill.plans.shared_sql import IS_SUMMARY, TRADE_ORDER, amount_or_zero
 
 
 def quant_of(trades: str) -> str:

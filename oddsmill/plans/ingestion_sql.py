@@ -1,11 +1,9 @@
-"""The results of ``queries.ingestion`` in DuckDB SQL."""
-
-from oddsmill.operators.decoding import DATA_WORDS
-from oddsmill.queries.cleaning_sql import quant_of
-from oddsmill.queries.markets_sql import IS_UPDOWN_FILL, UPDATED_MARKETS, UPDOWN_TOKENS, with_recovered
-from oddsmill.queries.merging_sql import DEDUPLICATED_FILLS
-from oddsmill.queries.processing_sql import TOKEN_MAP, token_map, trades_of, updown_trades_of
-from oddsmill.queries.shared_sql import DATETIME, FILL_COLUMNS, SMALLEST_FILL_FIRST, hex_as_decimal
+"""The results of ``plans.ingestion`` in DuckDB SQL."""
+
+from oddsmill.plans.ingestion import DATA_WORDS
+from oddsmill.plans.markets_sql import IS_UPDOWN_FILL, UPDOWN_TOKENS
+from oddsmill.plans.processing_sql import TOKEN_MAP, trades_of
+from oddsmill.plans.shared_sql import DATETIME, FILL_COLUMNS, SMALLEST_FILL_FIRST, hex_as_decimal
 from oddsmill.settings import Exchange
 
 
@@ -80,58 +78,14 @@ FROM ({_DECODED_LOGS}) JOIN (SELECT *, {DATETIME} AS datetime FROM ({BLOCK_TIMES
 WHERE ts IS NOT NULL
 """
 
-_IS_NEW = "block_number > (SELECT coalesce(max(block_number), 0) FROM order_fills)"
-_NEW_FILLS = f"FROM ({LANDED_FILLS}) WHERE {_IS_NEW}"
-_FIRST_COPY = f"row_number() OVER (PARTITION BY transaction_hash, log_index ORDER BY {SMALLEST_FILL_FIRST}) = 1"
-
-TRADES_OF_NEW_BLOCKS = trades_of(_NEW_FILLS, TOKEN_MAP)
-
-# A range is covered if its first block is, and so is each block in it that directly follows a success.
-REFETCHED_RANGES = rf"""
-WITH ranges AS (
-    SELECT DISTINCT ends[1]::BIGINT AS start_block, ends[2]::BIGINT AS end_block
-    FROM (
-        SELECT regexp_extract_all(line_text, '[0-9]+') AS ends FROM failed_ranges
-        WHERE regexp_full_match(line_text, '[\s\v]*[0-9]{{1,18}}[\s\v]*-[\s\v]*[0-9]{{1,18}}[\s\v]*')
-    ) WHERE start_block <= end_block
-), successes AS (
-    SELECT start_block AS low, end_block AS high FROM fetch_attempts WHERE ok
-), critical AS (
-    SELECT *, start_block AS block FROM ranges
-    UNION ALL
-    SELECT ranges.*, high + 1 FROM ranges JOIN successes ON high + 1 BETWEEN start_block AND end_block
-), checked AS (
-    SELECT start_block, end_block, bool_and(EXISTS (FROM successes WHERE block BETWEEN low AND high)) AS recovered
-    FROM critical GROUP BY 1, 2
-)
-SELECT start_block, end_block, recovered, count(DISTINCT transaction_hash || ' ' || log_index) AS n_fills
-FROM checked LEFT JOIN ({LANDED_FILLS}) ON recovered AND block_number BETWEEN start_block AND end_block
-GROUP BY 1, 2, 3
-"""
+IS_NEW = "block_number > (SELECT coalesce(max(block_number), 0) FROM order_fills)"
+NEW_FILLS = f"FROM ({LANDED_FILLS}) WHERE {IS_NEW}"
+FIRST_COPY = f"row_number() OVER (PARTITION BY transaction_hash, log_index ORDER BY {SMALLEST_FILL_FIRST}) = 1"
+
+TRADES_OF_NEW_BLOCKS = trades_of(NEW_FILLS, TOKEN_MAP)
 
 REBUILT_UPDOWN_FILLS = f"""
 SELECT * FROM ({LANDED_FILLS})
 WHERE block_number >= 69000000 AND ({IS_UPDOWN_FILL} OR NOT EXISTS ({UPDOWN_TOKENS}))
-QUALIFY {_FIRST_COPY}
-"""
-
-SYNCED_FILLS = f"""
-WITH merged AS ({DEDUPLICATED_FILLS})
-SELECT * FROM merged
-UNION ALL
-SELECT *, IF({_IS_NEW}, 'new', 'retry')
-FROM ({LANDED_FILLS}) ANTI JOIN merged USING (transaction_hash, log_index)
-WHERE {_IS_NEW} OR EXISTS (FROM fetch_attempts WHERE NOT ok AND block_number BETWEEN start_block AND end_block)
-QUALIFY {_FIRST_COPY}
-"""
-
-TRADES_ADDED_BY_SYNC = f"""
-WITH updated AS MATERIALIZED ({UPDATED_MARKETS})
-SELECT * FROM ({updown_trades_of(SYNCED_FILLS, "FROM updated")}) ANTI JOIN trades USING (transaction_hash, log_index)
-"""
-
-QUANT_AFTER_UPDATE = f"""
-WITH updated AS MATERIALIZED ({UPDATED_MARKETS}),
-     fills AS MATERIALIZED (FROM order_fills UNION ALL {_NEW_FILLS})
-{quant_of(trades_of("FROM fills", token_map("FROM updated", with_recovered("FROM fills", "FROM updated"))))}
+QUALIFY {FIRST_COPY}
 """

@@ -1,134 +1,541 @@
-"""Jobs that keep the market tables current from the market service's landed responses."""
+"""The market tables: keeping them current from the market service's responses, their tokens, and the up/down filter.
 
-from __future__ import annotations
+A market has two outcome tokens, ``token1`` for YES and ``token2`` for NO. ``markets`` is the service's listing,
+and ``missing_markets`` holds the markets that were only found by looking up a traded token.
+"""
 
-from pyspark.sql import DataFrame
+import logging
+from dataclasses import replace
 
-from oddsmill.operators.market_feed import flatten_feed
-from oddsmill.operators.markets import IS_OPEN, newly_listed, recovered_markets, refresh_markets
-from oddsmill.operators.tokens import fills_of_tokens, token_set, unknown_tokens
-from oddsmill.operators.updown import updown_filter, updown_shares
-from oddsmill.reports import Report, report, share
-from oddsmill.schemas import FILLS, FILLS_BACKUP, FLAT_FEED, MARKET_FEED, MARKETS, MISSING_MARKETS, UPDOWN_MARKETS
-from oddsmill.session import side_by_side
-from oddsmill.sources.lake import Lake, Mode
-from oddsmill.sources.previews import refresh_previews
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-LAST_FEED_ID = "last_feed_id"
-LAST_REFRESH = "last_refresh"
+from oddsmill.functions.columns import iso_seconds, json_values
+from oddsmill.operators.skew import Frame, Lookup, Running, lookup_join, measure_lookup, with_running
+from oddsmill.plans.cleaning import CSV_OPTIONS, newest_rows
+from oddsmill.schemas import FILLS, MARKET_FEED, MARKETS, UPDOWN_MARKETS
+from oddsmill.settings import CASH, is_exchange_fill
+from oddsmill.sources.staging import StagedRun, data_files
 
-# The market tables with what the last job did to a row; null where it has no such mark.
-MARKETS_WITH_STATUS = MARKETS.plus("status string")
-NEW_FLAG = "is_new boolean"
+log = logging.getLogger(__name__)
 
+# From the earliest response to the latest.
+FEED_ORDER = ["fetched_at", "feed_id"]
+# Of several markets that list a token, the highest by these columns owns it.
+CLAIM_ORDER = ["is_recovered", "created_at", "market_id", "side"]
 
-def flatten_responses(lake: Lake) -> Report:
+# The fields of a response. All are parsed as text, so one of an unexpected type can't spoil the others, and
+# a list reads the same whether it was given directly or as JSON text within the JSON.
+TEXT_FIELDS = ["id", "question", "title", "conditionId", "slug", "volume", "createdAt", "endDate"]
+FLAG_FIELDS = ["closed", "active", "archived", "negRisk", "negRiskAugmented"]
+LIST_FIELDS = ["outcomes", "outcomePrices", "clobTokenIds"]
+RESPONSE = StructType([StructField(name, StringType()) for name in TEXT_FIELDS + FLAG_FIELDS + LIST_FIELDS + ["events"]])
+
+# A closed market's winning token has at least this final price.
+WINNING_PRICE = 0.99
+QUOTED_NUMBER = r"""(?:'[0-9]+(?:\.[0-9]+)?'|"[0-9]+(?:\.[0-9]+)?")"""
+PRICE_PAIR = rf"^ *\[ *({QUOTED_NUMBER}) *, *({QUOTED_NUMBER}) *\] *\z"
+
+# Each coin's label and the names it goes by in titles. The first coin that a title mentions labels it.
+COIN_NAMES = {
+    "BTC": "bitcoin|btc",
+    "ETH": "ethereum|eth",
+    "SOL": "solana|sol",
+    "XRP": "xrp|ripple",
+    "BNB": "bnb",
+    "DOGE": "doge|dogecoin",
+}
+
+# How titles state their period: '3:15AM-3:30AM', '3AM ET' and 'on July 5'.
+WORD_CHARACTER = r"[\p{L}\p{N}_]"
+CLOCK_SPAN = r"(?i)(\d+):(\d+)[AP]M-(\d+):(\d+)[AP]M"
+FULL_HOUR = r"(?i)\d+[AP]M ET"
+CALENDAR_DAY = rf"(?i)on {WORD_CHARACTER}+ \d+"
+CLOCK_MINUTES = 12 * 60
+
+
+# The market service's responses
+
+
+def flatten_feed(feed: DataFrame) -> DataFrame:
+    """The responses that are a JSON object: their feed columns, then those of the market table.
+
+    Absent fields become '' or false, except that a market counts as active. A broken inner list is empty.
+    """
+    responses = (
+        feed.select(*FEED_ORDER, "asked_token", F.inline(json_values(F.col("payload"), RESPONSE)))
+        .withColumns({name: F.flatten(json_values(F.col(name), ArrayType(StringType()))) for name in LIST_FIELDS})
+        .withColumn("event", F.get(F.from_json("events", "array<struct<id string, slug string, title string>>"), 0))
+    )
+    empty, quote = F.lit(""), F.lit("'")
+    quoted_prices = F.transform("outcomePrices", lambda price: F.concat(quote, price, quote))
+    return responses.select(
+        *FEED_ORDER,
+        "asked_token",
+        F.coalesce("id", empty).alias("id"),
+        F.coalesce(F.nullif("question", empty), "title", empty).alias("question"),
+        F.coalesce(F.get("outcomes", 0), empty).alias("answer1"),
+        F.coalesce(F.get("outcomes", 1), empty).alias("answer2"),
+        F.coalesce(F.get("clobTokenIds", 0), empty).alias("token1"),
+        F.coalesce(F.get("clobTokenIds", 1), empty).alias("token2"),
+        F.coalesce("conditionId", empty).alias("condition_id"),
+        (F.col("negRiskAugmented").eqNullSafe("true") | F.col("negRisk").eqNullSafe("true")).alias("neg_risk"),
+        F.coalesce("slug", empty).alias("slug"),
+        F.coalesce("volume", empty).alias("volume"),
+        F.coalesce("createdAt", empty).alias("created_at"),
+        F.col("closed").eqNullSafe("true").alias("closed"),
+        (~F.col("active").eqNullSafe("false")).alias("active"),
+        F.col("archived").eqNullSafe("true").alias("archived"),
+        F.coalesce("endDate", empty).alias("end_date"),
+        F.concat(F.lit("["), F.concat_ws(", ", quoted_prices), F.lit("]")).alias("outcome_prices"),
+        F.coalesce("event.id", empty).alias("event_id"),
+        F.coalesce("event.slug", empty).alias("event_slug"),
+        F.coalesce("event.title", empty).alias("event_title"),
+    )
+
+
+def flatten_market_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every usable response as a market row with its ``feed_id``, and count the others."""
-    feed = lake.read(MARKET_FEED)
-    part, n_responses = side_by_side(
-        lake.spark, lambda: lake.stage(FLAT_FEED, flatten_feed(feed).selectExpr(*FLAT_FEED.columns)), feed.count
-    )
-    lake.publish("flatten-feed", [part])
-    return report("flatten-feed", {FLAT_FEED.name: part}, flattened=part.n_rows, skipped=n_responses - part.n_rows)
-
-
-def add_new_markets(lake: Lake, *, from_start: bool = False, preview: bool = True) -> Report:
-    """Append the markets that the listing shows for the first time, reading on after the saved landing number."""
-    markets, feed = lake.read(MARKETS, optional=True), lake.read(MARKET_FEED)
-    saved = None if from_start else lake.progress(LAST_FEED_ID)
-    if saved is not None:
-        feed = feed.where(f"feed_id > {saved}")
-    part, n_known, reached = side_by_side(
-        lake.spark,
-        lambda: lake.stage(MARKETS, _flagged_new(newly_listed(markets, feed)), Mode.APPEND),
-        markets.count,
-        lambda: feed.selectExpr("max(feed_id)").first()[0],
-    )
-    lake.publish("add-markets", [part], progress={LAST_FEED_ID: saved if reached is None else reached})
+    run = StagedRun(spark, data_dir, out_dir)
+    feed = spark.read.schema(MARKET_FEED).parquet(*run.paths("market_feed"))
+
+    written = Observation()
+    flat = flatten_feed(feed).select("feed_id", *MARKETS.names)
+    flat.observe(written, F.count("*").alias("rows")).write.parquet(f"{run.replacements}/flat_market_feed.parquet")
+    run.commit()
+
+    log.info("flattened %d responses and skipped %d", written.get["rows"], feed.count() - written.get["rows"])
+    return spark.read.schema(flat.schema).parquet(*run.paths("flat_market_feed"))
+
+
+def ingest_new_markets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, from_start: bool = False, preview: bool = True
+) -> DataFrame:
+    """Append the markets that the listing shows for the first time, each as it was first seen.
+
+    The feed is read on after the saved landing number. Returns the market table, with ``is_new`` for the added rows.
+    """
+    run = StagedRun(spark, data_dir, out_dir)
+    market_paths = run.paths("markets", required=False)
+    markets = spark.read.schema(MARKETS).parquet(*market_paths)
+    feed = spark.read.schema(MARKET_FEED).parquet(*run.paths("market_feed"))
+    if not from_start and run.saved("last_feed_id") is not None:
+        feed = feed.where(F.col("feed_id") > run.saved("last_feed_id"))
+    n_known, n_new = markets.count(), 0
+
+    (last_feed_id,) = feed.agg(F.max("feed_id")).first()
+    if last_feed_id is not None:
+        # Catalyst would move an anti join below the aggregation, and send all responses about one market to one task.
+        new_markets = (
+            flatten_feed(feed.where(F.col("asked_token").isNull()))
+            .where(F.col("id") != "")
+            .groupBy("id")
+            .agg(F.min_by(F.struct(*MARKETS.names), F.struct(*FEED_ORDER)).alias("first_seen"))
+            .join(markets.select("id", F.lit(True).alias("is_known")), "id", "left")
+            .where(F.col("is_known").isNull())
+            .select("first_seen.*")
+        )
+        written = Observation()
+        new_markets.observe(written, F.count("*").alias("rows")).write.parquet(f"{run.additions}/markets.parquet")
+        n_new = written.get["rows"]
+        market_paths.append(f"{run.additions}/markets.parquet")
+        run.save("last_feed_id", last_feed_id)
     if preview:
-        refresh_previews(lake, MARKETS)
-    return report("add-markets", {MARKETS.name: part}, total=n_known + part.n_rows, new=part.n_rows)
+        extended = spark.read.schema(MARKETS).parquet(*market_paths)
+        newest_rows(extended, ["created_at", "id"]).write.csv(f"{run.previews}/markets", **CSV_OPTIONS)
+    run.commit()
+
+    log.info("%d markets in all, %d of them new", n_known + n_new, n_new)
+    stored = spark.read.schema(MARKETS).parquet(*run.paths("markets", required=False))
+    return stored.withColumn("is_new", F.col("_metadata.file_name").startswith(run.stamp))
+
+
+def refresh_open_markets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace each open market by the latest answer to a lookup of its token1, if that is about this market.
+
+    Returns the market table with what happened to each row: 'kept', 'updated', or 'closed' if the update closed it.
+    """
+    run = StagedRun(spark, data_dir, out_dir)
+    market_paths, feed_paths = run.paths("markets"), run.paths("market_feed")
+    markets = spark.read.schema(MARKETS).parquet(*market_paths)
+    feed = spark.read.schema(MARKET_FEED).parquet(*feed_paths)
+
+    answers = (
+        flatten_feed(feed.where(F.col("asked_token") != ""))
+        .groupBy("asked_token")
+        .agg(F.max_by(F.struct(*MARKETS.names), F.struct(*FEED_ORDER)).alias("fresh"))
+        .select("fresh.id", F.col("asked_token").alias("token1"), "fresh")
+    )
+    is_kept = F.col("closed").eqNullSafe(True) | F.col("fresh").isNull()
+    # Joining on the id as well makes the key unique on both sides, even if many markets share a token.
+    refreshed = (
+        markets.join(answers, ["id", "token1"], "left")
+        .select(
+            F.when(is_kept, F.struct(*MARKETS.names)).otherwise(F.col("fresh")).alias("market"),
+            F.when(is_kept, "kept").when(F.col("fresh.closed"), "closed").otherwise("updated").alias("status"),
+        )
+        .select("market.*", "status")
+    )
+
+    # A refresh can change a market's token, and with it which lookups apply. So that a rerun can't drift,
+    # it does nothing while neither the feed nor the markets have changed.
+    if run.saved("last_refresh") == sorted({file.write_id for file in data_files(spark, market_paths + feed_paths)}):
+        log.info("the markets have already been refreshed from this feed")
+        return spark.read.schema(refreshed.schema).parquet(*market_paths)
+
+    counts, status, staged = Observation(), F.col("status"), f"{run.replacements}/markets.parquet"
+    refreshed.observe(
+        counts,
+        F.count_if((status == "closed") | ~F.col("closed").eqNullSafe(True)).alias("open"),
+        F.count_if(status != "kept").alias("updated"),
+        F.count_if(status == "closed").alias("newly_closed"),
+    ).write.parquet(staged)
+    newest = newest_rows(spark.read.schema(MARKETS).parquet(staged), ["created_at", "id"])
+    newest.write.csv(f"{run.previews}/markets", **CSV_OPTIONS)
+    run.save("last_refresh", sorted({file.write_id for file in data_files(spark, [staged, *feed_paths])}))
+    run.commit()
+
+    log.info("of %(open)d open markets, %(updated)d were updated and %(newly_closed)d have closed", counts.get)
+    return spark.read.schema(refreshed.schema).parquet(*run.paths("markets"))
+
+
+def market_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's responses collapsed into versions, with the time from which and until which each held.
+
+    A change of question, end date, closed flag or prices starts a new version.
+    """
+    feed = spark.read.schema(MARKET_FEED).parquet(f"{data_dir}/market_feed.parquet")
+    responses = (
+        flatten_feed(feed)
+        .where(F.col("id") != "")
+        .select("id", *FEED_ORDER, F.struct("question", "end_date", "closed", "outcome_prices").alias("content"))
+    )
+    numbered = with_running(
+        responses,
+        ["id"],
+        FEED_ORDER,
+        previous=Running(F.max, F.struct(*FEED_ORDER, "content"), Frame.BEFORE),
+        position=Running(F.sum, F.lit(1)),
+        n_of_market=Running(F.sum, F.lit(1), Frame.WHOLE),
+    )
+    changes = numbered.where(~F.col("content").eqNullSafe(F.col("previous.content"))).drop("previous")
+    versions = with_running(
+        changes,
+        ["id"],
+        ["position"],
+        version_no=Running(F.sum, F.lit(1)),
+        successor=Running(F.min, F.struct("position", "fetched_at"), Frame.AFTER),
+    )
+    return versions.select(
+        "id",
+        F.col("version_no").cast("int"),
+        "content.*",
+        F.col("fetched_at").alias("valid_from"),
+        F.col("successor.fetched_at").alias("valid_to"),
+        (F.coalesce("successor.position", F.col("n_of_market") + 1) - F.col("position")).alias("n_responses"),
+    )
+
+
+def overdue_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open markets that had ended by the time of the newest response, and how often each was looked up.
+
+    This is the work list for the next refresh, which can't close a market that was never looked up.
+    """
+    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    feed = spark.read.schema(MARKET_FEED).parquet(f"{data_dir}/market_feed.parquet")
+
+    now = feed.agg(F.unix_seconds(F.max("fetched_at"))).scalar()
+    overdue = (
+        markets.where(~F.col("closed").eqNullSafe(True))
+        .select("id", "token1", "end_date", (now - iso_seconds(F.col("end_date"))).alias("overdue_seconds"))
+        .where(F.col("overdue_seconds") > 0)
+    )
+    lookups = (
+        feed.where(F.col("asked_token") != "")
+        .groupBy(F.col("asked_token").alias("token1"))
+        .agg(F.count("*").alias("n_lookups"), F.max("fetched_at").alias("last_lookup"))
+    )
+    return (
+        lookup_join(overdue, measure_lookup(lookups), ["token1"], "left")
+        .fillna(0, ["n_lookups"])
+        .select("id", "token1", "end_date", "overdue_seconds", "n_lookups", "last_lookup")
+    )
+
+
+# Outcomes
+
 
+def with_settlement(markets: DataFrame) -> DataFrame:
+    """Add the final ``price1`` and ``price2``, and the ``winner`` token of a closed market with one price near 1."""
+    price1, price2 = (
+        F.btrim(F.regexp_extract("outcome_prices", PRICE_PAIR, side), F.lit("'\"")).try_cast("double")
+        for side in (1, 2)
+    )
+    first_won, second_won = F.col("price1") >= WINNING_PRICE, F.col("price2") >= WINNING_PRICE
+    winner = F.when(first_won & ~second_won, "token1").when(second_won & ~first_won, "token2")
+    priced = markets.withColumns({"price1": price1, "price2": price2})
+    return priced.withColumn("winner", F.when(F.col("closed"), winner))
+
+
+def market_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each market is 'open', 'settled' with a winner, or 'unclear' after a draw or with unreadable prices."""
+    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    winner = F.col("winner")
+    return with_settlement(markets).select(
+        "id",
+        F.when(winner.isNotNull(), "settled").when(F.col("closed"), "unclear").otherwise("open").alias("status"),
+        "price1",
+        "price2",
+        "winner",
+        F.when(winner == "token1", F.col("answer1")).when(winner == "token2", F.col("answer2")).alias("winning_answer"),
+    )
+
+
+# Tokens
+
+
+def token_claims(markets: DataFrame, recovered: DataFrame) -> DataFrame:
+    """One row for each time that a stored or a recovered market lists a ``token``, with the token's ``side``."""
+    sides = F.stack(F.lit(2), F.lit("token1"), "token1", "answer1", F.lit("token2"), "token2", "answer2")
+    return (
+        markets.withColumn("is_recovered", F.lit(False))
+        .unionByName(recovered.withColumn("is_recovered", F.lit(True)))
+        .withColumnRenamed("id", "market_id")
+        .select("*", sides.alias("side", "token", "answer"))
+        .where(F.col("token") != "")
+    )
+
+
+def traded_tokens(fills: DataFrame) -> DataFrame:
+    """The tokens that exchange fills trade, with their number of fills and their first and last block."""
+    token = F.when(F.col("maker_asset_id") != CASH, F.col("maker_asset_id")).otherwise(F.col("taker_asset_id"))
+    return (
+        fills.where(is_exchange_fill())
+        .groupBy(token.alias("token"))
+        .agg(
+            F.count("*").alias("n_fills"),
+            F.min("block_number").alias("first_block"),
+            F.max("block_number").alias("last_block"),
+        )
+        .where(~F.col("token").isin("", CASH))
+    )
+
+
+def unknown_tokens(fills: DataFrame, markets: DataFrame, recovered: DataFrame) -> DataFrame:
+    """The rows of ``traded_tokens`` that no market lists."""
+    known = token_claims(markets, recovered).select("token", F.lit(True).alias("is_known")).distinct()
+    # Catalyst would move an anti join below the aggregation, and send all fills of a busy token to one task.
+    return traded_tokens(fills).join(known, "token", "left").where(F.col("is_known").isNull()).drop("is_known")
+
+
+def missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traded tokens that no known market lists, which are the ones worth looking up."""
+    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
+    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    recovered = spark.read.schema(MARKETS).parquet(f"{data_dir}/missing_markets.parquet")
+    return unknown_tokens(fills, markets, recovered)
+
+
+def recover_missing_markets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append to ``missing_markets`` what the latest lookups found for traded tokens that no market lists.
+
+    Returns that table, with ``is_new`` for the added rows.
+    """
+    run = StagedRun(spark, data_dir, out_dir)
+    fills = spark.read.schema(FILLS).parquet(*run.paths("order_fills"))
+    markets = spark.read.schema(MARKETS).parquet(*run.paths("markets"))
+    recovered = spark.read.schema(MARKETS).parquet(*run.paths("missing_markets", required=False))
+    feed = spark.read.schema(MARKET_FEED).parquet(*run.paths("market_feed", required=False))
+
+    wanted = measure_lookup(unknown_tokens(fills, markets, recovered).select(F.col("token").alias("asked_token")))
+    found = (
+        flatten_feed(lookup_join(feed, wanted, ["asked_token"], "left_semi"))
+        .where(F.col("id") != "")
+        .groupBy("asked_token")
+        .agg(F.max(F.struct(*FEED_ORDER, *MARKETS.names)).alias("answer"))
+        .groupBy(F.col("answer.id").alias("id"))
+        .agg(F.max("answer").alias("answer"))
+        .join(recovered.select("id", F.lit(True).alias("is_known")), "id", "left")
+        .where(F.col("is_known").isNull())
+        .select("answer.*")
+        .drop(*FEED_ORDER)
+    )
+    written = Observation()
+    found.observe(written, F.count("*").alias("rows")).write.parquet(f"{run.additions}/missing_markets.parquet")
+    run.commit()
+
+    log.info("recovered %d markets for %d unknown tokens", written.get["rows"], wanted.n_rows)
+    stored = spark.read.schema(MARKETS).parquet(*run.paths("missing_markets"))
+    return stored.withColumn("is_new", F.col("_metadata.file_name").startswith(run.stamp))
+
+
+def token_answer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The owning market and the answer behind each token that was asked for, and how many markets list it."""
+    feed = spark.read.schema(MARKET_FEED).parquet(f"{data_dir}/market_feed.parquet")
+    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    recovered = spark.read.schema(MARKETS).parquet(f"{data_dir}/missing_markets.parquet")
+
+    asked = feed.select(F.col("asked_token").alias("token")).where(F.col("token") != "").distinct()
+    owners = (
+        token_claims(markets, recovered)
+        .fillna("", ["answer"])
+        .groupBy("token")
+        .agg(F.max(F.struct(*CLAIM_ORDER, "answer")).alias("owner"), F.count_distinct("market_id").alias("n_markets"))
+    )
+    answered = asked.join(owners, "token", "left").select("token", "owner.market_id", "owner.answer", "n_markets")
+    return answered.fillna(0, ["n_markets"])
 
-def refresh_open(lake: Lake) -> Report:
-    """Replace the open markets by their latest lookups.
 
-    A refresh can change a market's token, and with it which lookups apply. So that a rerun can't drift, it
-    does nothing while neither the feed nor the markets have changed since the last one.
+def token_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens that are listed under several markets or sides, who wins, and how many fills depend on that.
+
+    With ``sides_differ``, a wrong winner turns every YES price of the token upside down.
     """
-    markets, feed = lake.read(MARKETS), lake.read(MARKET_FEED)
-    last, feed_version = lake.progress(LAST_REFRESH, {}), lake.fingerprint(MARKET_FEED)
-    is_repeat = last.get("inputs") == [feed_version, *lake.folders(MARKETS), *lake.upserts(MARKETS)]
-    if not is_repeat:
-        part = lake.stage(
-            MARKETS,
-            refresh_markets(markets, feed),
-            open=f"count_if(status = 'closed' OR {IS_OPEN})",
-            updated="count_if(status <> 'kept')",
-            newly_closed="count_if(status = 'closed')",
+    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
+    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    recovered = spark.read.schema(MARKETS).parquet(f"{data_dir}/missing_markets.parquet")
+    return (
+        token_claims(markets, recovered)
+        .groupBy("token")
+        .agg(
+            F.max(F.struct(*CLAIM_ORDER)).alias("owner"),
+            F.count_distinct("market_id").alias("n_markets"),
+            (F.min("side") != F.max("side")).alias("sides_differ"),
         )
-        last = {"inputs": [feed_version, part.path], "figures": dict(part.figures)}
-        lake.publish("refresh-markets", [part], progress={LAST_REFRESH: last})
-    refresh_previews(lake, MARKETS)
-    return report("refresh-markets", **last["figures"], already_done=is_repeat)
+        .where((F.col("n_markets") > 1) | F.col("sides_differ"))
+        .join(traded_tokens(fills), "token", "left")
+        .select("token", "owner.market_id", "owner.side", "n_markets", "sides_differ", "n_fills")
+        .fillna(0, ["n_fills"])
+    )
 
 
-def update_markets(lake: Lake) -> Report:
-    """Add the new markets, then refresh the open ones, new ones included."""
-    added = add_new_markets(lake, preview=False)
-    return report("update-markets", new=added["new"], **refresh_open(lake).figures)
+def token_set(markets: DataFrame) -> Lookup:
+    """The markets' distinct tokens, measured for ``flag_fills``."""
+    tokens = markets.select(F.explode(F.array("token1", "token2")).alias("token"))
+    return measure_lookup(tokens.where(F.col("token") != "").distinct())
 
 
-def recover_markets(lake: Lake) -> Report:
-    """Append to ``missing_markets`` what landed lookups found for traded tokens that no market lists."""
-    known = lake.read(MISSING_MARKETS, optional=True)
-    tokens = unknown_tokens(lake.read(FILLS), lake.read(MARKETS), known)
-    found = recovered_markets(tokens, lake.read(MARKET_FEED, optional=True), known)
-    part = lake.stage(MISSING_MARKETS, _flagged_new(found), Mode.APPEND)
-    lake.publish("recover-markets", [part])
-    return report("recover-markets", {MISSING_MARKETS.name: part}, recovered=part.n_rows)
+def flag_fills(fills: DataFrame, tokens: Lookup) -> DataFrame:
+    """Add ``is_listed``: whether either asset of the fill is among the distinct tokens.
+
+    An OR in a join condition would be a nested loop, so each asset is probed by itself. If the set is too
+    large to broadcast, the distinct asset pairs are probed instead, and the fills are shuffled only once.
+    """
+    assets = ["maker_asset_id", "taker_asset_id"]
+    probed = fills if tokens.fits_broadcast else fills.select(*assets).distinct()
+    for party in ("maker", "taker"):
+        hits = tokens.rows.select(F.col("token").alias(f"{party}_asset_id"), F.lit(True).alias(f"{party}_hit"))
+        probed = lookup_join(probed, replace(tokens, rows=hits), [f"{party}_asset_id"], "left")
+    if not tokens.fits_broadcast:
+        probed = lookup_join(fills, measure_lookup(probed), assets, "left")
+    return probed.select(*fills.columns, F.coalesce("maker_hit", "taker_hit", F.lit(False)).alias("is_listed"))
+
+
+# The filter of coin up/down markets
+
+
+def updown_markets(markets: DataFrame) -> DataFrame:
+    """The markets whose event speaks of 'up or down' and names a coin, with ``asset`` and ``period`` added."""
+    slug, title = F.col("event_slug"), F.col("event_title")
+    for words in (r"up[^\n]or[^\n]down", "|".join(COIN_NAMES.values())):
+        whole_words = rf"(?iu)(?<!{WORD_CHARACTER})(?:{words})(?!{WORD_CHARACTER})"
+        markets = markets.where(slug.rlike(whole_words) | title.rlike(whole_words))
+
+    # Unlike the selection, the label also finds a coin's name inside a word.
+    labels = [F.when(title.rlike(f"(?i){names}"), coin) for coin, names in COIN_NAMES.items()]
+
+    # Each number is reduced digit by digit, so that no title, however odd, can overflow an integer.
+    from_hour, from_minute, to_hour, to_minute = (
+        F.aggregate(
+            F.split(F.regexp_extract(title, CLOCK_SPAN, group), ""),
+            F.lit(0),
+            lambda number, digit: (10 * number + digit.cast("int")) % CLOCK_MINUTES,
+        )
+        for group in (1, 2, 3, 4)
+    )
+    minutes = F.pmod(60 * (to_hour - from_hour) + to_minute - from_minute, CLOCK_MINUTES)
+    period = (
+        F.when(title.rlike(CLOCK_SPAN), F.concat(minutes.cast("string"), F.lit("min")))
+        .when(title.rlike(FULL_HOUR), "hourly")
+        .when(title.rlike(CALENDAR_DAY), "daily")
+        .otherwise("other")
+    )
+    return markets.withColumns({"asset": F.coalesce(*labels, F.lit("OTHER")), "period": period})
 
 
-def build_filter(lake: Lake, *, preview: bool = False) -> Report:
+def build_updown_filter(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preview: bool = False
+) -> DataFrame:
     """Store the coin up/down markets as the filter that ingestion and processing obey from then on.
 
-    A ``preview`` only counts them, by asset and period.
+    A ``preview`` reports and returns the same markets, but writes nothing.
     """
-    markets = lake.read(MARKETS)
-    if preview:
-        # There are a few assets and at most some hundred periods.
-        groups = sorted(updown_shares(markets).collect())
-        kinds = {f"{group.asset} {group.period}": group.n_markets for group in groups}
-        n_kept = sum(kinds.values())
-        return report("build-filter", kept=n_kept, share=share(n_kept, markets.count()), kinds=kinds)
-    part, n_all = side_by_side(lake.spark, lambda: lake.stage(UPDOWN_MARKETS, updown_filter(markets)), markets.count)
-    lake.publish("build-filter", [part])
-    return report("build-filter", {UPDOWN_MARKETS.name: part}, kept=part.n_rows, share=share(part.n_rows, n_all))
+    run = StagedRun(spark, data_dir, out_dir)
+    markets = spark.read.schema(MARKETS).parquet(*run.paths("markets"))
+
+    kept = updown_markets(markets).select(*UPDOWN_MARKETS.names)
+    if not preview:
+        kept.write.parquet(f"{run.replacements}/updown_markets.parquet")
+        run.commit()
+        kept = spark.read.schema(UPDOWN_MARKETS).parquet(*run.paths("updown_markets"))
 
+    n_kept, n_all = kept.count(), markets.count()
+    log.info("the filter keeps %d of %d markets (%.1f%%)", n_kept, n_all, 100 * n_kept / max(n_all, 1))
+    return kept
 
-def lift_filter(lake: Lake) -> Report:
+
+def lift_updown_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
     """Empty the filter, so that ingestion and processing take all markets again."""
-    lake.publish("lift-filter", repoint={UPDOWN_MARKETS.name: []})
-    return report("lift-filter")
-
-
-def shrink_fills(lake: Lake, *, dry_run: bool = False) -> Report:
-    """Keep only the fills of the filter's markets. The full table becomes ``order_fills_backup``, uncopied."""
-    lake.require(UPDOWN_MARKETS, MARKETS, FILLS)
-    if not lake.folders(UPDOWN_MARKETS):
-        raise ValueError("the filter has been lifted, so no fill would be kept; build it first")
-    fills = lake.read(FILLS)
-    kept = fills_of_tokens(fills, token_set(lake.read(MARKETS).join(lake.read(UPDOWN_MARKETS), "id", "left_semi")))
-    if dry_run:
-        n_kept, n_read = side_by_side(lake.spark, kept.count, fills.count)
+    run = StagedRun(spark, data_dir, out_dir)
+    kept = spark.read.schema(UPDOWN_MARKETS).parquet(*run.paths("updown_markets", required=False))
+    kept.limit(0).write.parquet(f"{run.replacements}/updown_markets.parquet")
+    run.commit()
+
+
+def updown_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The markets and tokens that the up/down filter would keep for each asset and period, and their share."""
+    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    n_all = markets.agg(F.count("*")).scalar()
+    return (
+        updown_markets(markets)
+        .select("asset", "period", F.posexplode(F.array("token1", "token2")).alias("side", "token"))
+        .groupBy("asset", "period")
+        .agg(
+            F.count_if(F.col("side") == 0).alias("n_markets"),
+            F.count_distinct(F.nullif("token", F.lit(""))).alias("n_tokens"),
+        )
+        .withColumn("share_pct", 100 * F.col("n_markets") / n_all)
+    )
+
+
+def filter_updown_fills(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, build_filter: bool = True, dry_run: bool = False
+) -> DataFrame:
+    """Shrink the fill table to the fills of coin up/down markets. The full table moves to ``backups``, uncopied.
+
+    Unless the filter is built first, a stored one is required. A dry run only counts.
+    """
+    run = StagedRun(spark, data_dir, out_dir)
+    if build_filter:
+        wanted = build_updown_filter(spark, data_dir, run.out_dir, preview=dry_run)
     else:
-        part, n_read = side_by_side(lake.spark, lambda: lake.stage(FILLS, kept), fills.count)
-        n_kept = part.n_rows
-        # A run that drops nothing must not replace an earlier backup by the table that was already shrunk.
-        is_backed_up = n_kept == n_read and lake.has(FILLS_BACKUP)
-        lake.publish("filter-fills", [part], repoint={} if is_backed_up else {FILLS_BACKUP.name: lake.folders(FILLS)})
-    return report("filter-fills", rows_kept=n_kept, rows_read=n_read, share=share(n_kept, n_read), dry_run=dry_run)
+        wanted = spark.read.schema(UPDOWN_MARKETS).parquet(*run.paths("updown_markets"))
+        if wanted.isEmpty():
+            raise ValueError("the filter is empty, so no fill would be kept; build it first")
+    markets = spark.read.schema(MARKETS).parquet(*run.paths("markets"))
+    fills = spark.read.schema(FILLS).parquet(*run.paths("order_fills"))
+    n_read = fills.count()
 
+    tokens = token_set(markets.join(wanted, "id", "left_semi"))
+    kept = flag_fills(fills, tokens).where(F.col("is_listed")).drop("is_listed")
+    if not dry_run:
+        kept.write.parquet(f"{run.replacements}/order_fills.parquet")
+        backup = [run.set_aside(path, "backups") for path in run.paths("order_fills")]
+        run.commit()
+        log.info("the full table is kept at %s", ", ".join(backup))
+        kept = spark.read.schema(FILLS).parquet(*run.paths("order_fills"))
 
-def _flagged_new(markets: DataFrame) -> DataFrame:
-    return markets.selectExpr("*", "true AS is_new")
+    n_kept = kept.count()
+    log.info("kept %d of %d fills (%.1f%%)", n_kept, n_read, 100 * n_kept / max(n_read, 1))
+    return kept

@@ -1,6 +1,6 @@
-"""The results of ``queries.markets`` in DuckDB SQL."""
+"""The results of ``plans.markets`` in DuckDB SQL."""
 
-from oddsmill.queries.shared_sql import IS_EXCHANGE_FILL, MARKET_COLUMNS
+from oddsmill.plans.shared_sql import IS_EXCHANGE_FILL, MARKET_COLUMNS
 
 
 def _text(path: str) -> str:
@@ -122,6 +122,7 @@ def with_recovered(fills: str, markets: str) -> str:
 
 REFRESHED_MARKETS = refreshed("FROM markets")
 UPDATED_MARKETS = refreshed(EXTENDED_MARKETS)
+UNKNOWN_TOKENS = unknown_tokens("FROM order_fills", "FROM markets")
 RECOVERED_MARKETS = with_recovered("FROM order_fills", "FROM markets")
 UPDOWN_MARKETS = updown("FROM markets")
 UPDOWN_TOKENS = tokens_of(UPDOWN_MARKETS)

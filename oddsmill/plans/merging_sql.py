@@ -1,6 +1,6 @@
-"""The results of ``queries.merging`` in DuckDB SQL."""
+"""The results of ``plans.merging`` in DuckDB SQL."""
 
-from oddsmill.queries.shared_sql import DATETIME, FILL_COLUMNS, SMALLEST_FILL_FIRST, hex_as_decimal
+from oddsmill.plans.shared_sql import DATETIME, FILL_COLUMNS, SMALLEST_FILL_FIRST, hex_as_decimal
 from oddsmill.schemas import AMOUNT_COLUMNS
 
 

@@ -1,8 +1,8 @@
-"""The results of ``queries.processing`` in DuckDB SQL."""
+"""The results of ``plans.processing`` in DuckDB SQL."""
 
-from oddsmill.queries.markets_sql import RECOVERED_MARKETS, token_owners, unknown_tokens, updown
-from oddsmill.queries.merging_sql import DEDUPLICATED_FILLS, SNAPSHOT_FILLS
-from oddsmill.queries.shared_sql import IS_EXCHANGE_FILL, UTC_DATE
+from oddsmill.plans.markets_sql import RECOVERED_MARKETS, token_owners, updown
+from oddsmill.plans.merging_sql import DEDUPLICATED_FILLS, SNAPSHOT_FILLS
+from oddsmill.plans.shared_sql import IS_EXCHANGE_FILL, UTC_DATE
 
 
 def token_map(markets: str = "FROM markets", recovered: str = "FROM missing_markets") -> str:
@@ -52,7 +52,6 @@ def updown_trades_of(fills: str, markets: str) -> str:
 
 
 TOKEN_MAP = token_map()
-UNKNOWN_TOKENS = unknown_tokens("FROM order_fills", "FROM markets")
 ALL_TRADES = trades_of("FROM order_fills", TOKEN_MAP)
 UPDOWN_TRADES = updown_trades_of("FROM order_fills", "FROM markets")
 TRADES_AFTER_RECOVERY = trades_of("FROM order_fills", token_map(recovered=RECOVERED_MARKETS))

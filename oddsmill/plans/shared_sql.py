@@ -6,10 +6,10 @@ The SQL in this package states what a result is in the most direct way, with no
 from oddsmill.schemas import FILLS, MARKETS
 from oddsmill.settings import Exchange
 
-FILL_COLUMNS = ", ".join(FILLS.columns)
-MARKET_COLUMNS = ", ".join(MARKETS.columns)
+FILL_COLUMNS = ", ".join(FILLS.names)
+MARKET_COLUMNS = ", ".join(MARKETS.names)
 
-SMALLEST_FILL_FIRST = ", ".join(f"{name} NULLS FIRST" for name in FILLS.columns)
+SMALLEST_FILL_FIRST = ", ".join(f"{name} NULLS FIRST" for name in FILLS.names)
 TRADE_ORDER = "ts, block_number, log_index, transaction_hash"
 
 IS_SUMMARY = f"coalesce(lower(taker), '') IN ('0x{Exchange.ctf_address}', '0x{Exchange.neg_risk_address}')"

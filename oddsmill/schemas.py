@@ -1,155 +1,279 @@
 """The fixed schema of every table. Reads apply these and never infer one."""
 
-from __future__ import annotations
-
-import re
-from dataclasses import dataclass, replace
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 # A fill, and the trade made from it, is named by the log that reported it.
-FILL_KEY = ("transaction_hash", "log_index")
-CHAIN_ORDER = ("block_number", "log_index", "transaction_hash")
-FEE_COLUMNS = ("maker_fee", "taker_fee", "protocol_fee")
-AMOUNT_COLUMNS = ("maker_amount_filled", "taker_amount_filled", *FEE_COLUMNS)
+FILL_KEY = ["transaction_hash", "log_index"]
+RANGE_KEY = ["start_block", "end_block"]
+CHAIN_ORDER = ["block_number", "log_index", "transaction_hash"]
+TRADE_ORDER = ["ts", *CHAIN_ORDER]
+FEE_COLUMNS = ["maker_fee", "taker_fee", "protocol_fee"]
+AMOUNT_COLUMNS = ["maker_amount_filled", "taker_amount_filled", *FEE_COLUMNS]
 
+# Landed by the clients of the chain node and the market service.
 
-@dataclass(frozen=True)
-class Table:
-    """A table's name and columns.
+RAW_LOGS = StructType(
+    [
+        StructField("transaction_hash", StringType()),
+        StructField("log_index", LongType()),
+        StructField("block_number", StringType()),
+        StructField("block_timestamp", StringType()),
+        StructField("block_range", StringType()),
+        StructField("address", StringType()),
+        StructField("topics", ArrayType(StringType())),
+        StructField("data_hex", StringType()),
+    ]
+)
 
-    ``key`` names the row that an upsert replaces; ``chronology`` orders rows from old to new.
-    """
+BLOCK_HEADERS = StructType([StructField("block_number", LongType()), StructField("ts", LongType())])
 
-    name: str
-    ddl: str
-    key: tuple[str, ...] = ()
-    chronology: tuple[str, ...] = ()
+MARKET_FEED = StructType(
+    [
+        StructField("feed_id", LongType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("asked_token", StringType()),
+        StructField("payload", StringType()),
+    ]
+)
 
-    @property
-    def types(self) -> dict[str, str]:
-        """Each column's SQL type, in table order."""
-        return dict(field.split(maxsplit=1) for field in re.split(r",(?![^<]*>)", self.ddl))
+FETCH_ATTEMPTS = StructType(
+    [
+        StructField("attempt_id", LongType()),
+        StructField("start_block", LongType()),
+        StructField("end_block", LongType()),
+        StructField("ok", BooleanType()),
+        StructField("tried_at", TimestampType()),
+    ]
+)
 
-    @property
-    def columns(self) -> list[str]:
-        return list(self.types)
+FAILED_RANGES = StructType([StructField("source_file", StringType()), StructField("line_text", StringType())])
 
-    def plus(self, ddl: str) -> Table:
-        """The same table with more columns; rows that were stored without them read as null."""
-        return replace(self, ddl=f"{self.ddl}, {ddl}")
+FILL_SNAPSHOT = StructType(
+    [
+        StructField("transaction_hash", StringType()),
+        StructField("log_index", LongType()),
+        StructField("block_number", LongType()),
+        StructField("ts", LongType()),
+        StructField("contract", StringType()),
+        StructField("order_hash", StringType()),
+        StructField("maker", StringType()),
+        StructField("taker", StringType()),
+        StructField("maker_asset_id", StringType()),
+        StructField("taker_asset_id", StringType()),
+        StructField("maker_amount_filled", BinaryType()),
+        StructField("taker_amount_filled", BinaryType()),
+        StructField("maker_fee", BinaryType()),
+        StructField("taker_fee", BinaryType()),
+        StructField("protocol_fee", BinaryType()),
+        StructField("shard", IntegerType()),
+    ]
+)
 
-    def named(self, name: str) -> Table:
-        """Another table of the same shape."""
-        return replace(self, name=name)
+FILL_SESSIONS = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("row_no", LongType()),
+        StructField("ts", StringType()),
+        StructField("block_number", StringType()),
+        StructField("transaction_hash", StringType()),
+        StructField("log_index", LongType()),
+        StructField("contract", StringType()),
+        StructField("event_name", StringType()),
+        StructField("order_hash", StringType()),
+        StructField("maker", StringType()),
+        StructField("taker", StringType()),
+        StructField("maker_asset_id", StringType()),
+        StructField("taker_asset_id", StringType()),
+        StructField("maker_amount_filled", LongType()),
+        StructField("taker_amount_filled", LongType()),
+        StructField("maker_fee", LongType()),
+        StructField("taker_fee", LongType()),
+        StructField("block_range", StringType()),
+    ]
+)
 
+# Maintained by the jobs.
 
-# Landed by the clients of the chain node and the market service.
+FILLS = StructType(
+    [
+        StructField("transaction_hash", StringType()),
+        StructField("log_index", LongType()),
+        StructField("block_number", LongType()),
+        StructField("ts", LongType()),
+        StructField("datetime", StringType()),
+        StructField("contract", StringType()),
+        StructField("event_name", StringType()),
+        StructField("order_hash", StringType()),
+        StructField("maker", StringType()),
+        StructField("taker", StringType()),
+        StructField("maker_asset_id", StringType()),
+        StructField("taker_asset_id", StringType()),
+        StructField("maker_amount_filled", StringType()),
+        StructField("taker_amount_filled", StringType()),
+        StructField("maker_fee", StringType()),
+        StructField("taker_fee", StringType()),
+        StructField("protocol_fee", StringType()),
+    ]
+)
+
+TRADES = StructType(
+    [
+        StructField("transaction_hash", StringType()),
+        StructField("log_index", LongType()),
+        StructField("block_number", LongType()),
+        StructField("ts", LongType()),
+        StructField("datetime", StringType()),
+        StructField("contract", StringType()),
+        StructField("event_id", StringType()),
+        StructField("event_slug", StringType()),
+        StructField("event_title", StringType()),
+        StructField("market_id", StringType()),
+        StructField("condition_id", StringType()),
+        StructField("question", StringType()),
+        StructField("nonusdc_side", StringType()),
+        StructField("maker", StringType()),
+        StructField("taker", StringType()),
+        StructField("maker_asset", StringType()),
+        StructField("taker_asset", StringType()),
+        StructField("maker_direction", StringType()),
+        StructField("taker_direction", StringType()),
+        StructField("price", DoubleType()),
+        StructField("usd_amount", DoubleType()),
+        StructField("token_amount", DoubleType()),
+        StructField("asset_id", StringType()),
+        StructField("order_hash", StringType()),
+    ]
+)
+
+QUANT = TRADES
+
+USERS = StructType(
+    [
+        StructField("ts", LongType()),
+        StructField("datetime", StringType()),
+        StructField("block_number", LongType()),
+        StructField("transaction_hash", StringType()),
+        StructField("log_index", LongType()),
+        StructField("event_id", StringType()),
+        StructField("market_id", StringType()),
+        StructField("condition_id", StringType()),
+        StructField("wallet", StringType()),
+        StructField("role", StringType()),
+        StructField("price", DoubleType()),
+        StructField("token_amount", DoubleType()),
+        StructField("usd_amount", DoubleType()),
+    ]
+)
 
-RAW_LOGS = Table(
-    "raw_logs",
-    """transaction_hash string, log_index bigint, block_number string, block_timestamp string,
-    block_range string, address string, topics array<string>, data_hex string""",
-)
-BLOCK_HEADERS = Table("block_headers", "block_number bigint, ts bigint")
-MARKET_FEED = Table("market_feed", "feed_id bigint, fetched_at timestamp, asked_token string, payload string")
-FETCH_ATTEMPTS = Table(
-    "fetch_attempts",
-    "attempt_id bigint, start_block bigint, end_block bigint, ok boolean, tried_at timestamp",
-)
-FAILED_RANGES = Table("failed_ranges", "source_file string, line_text string")
-FILL_SNAPSHOT = Table(
-    "fill_snapshot",
-    """transaction_hash string, log_index bigint, block_number bigint, ts bigint, contract string,
-    order_hash string, maker string, taker string, maker_asset_id string, taker_asset_id string,
-    maker_amount_filled binary, taker_amount_filled binary, maker_fee binary, taker_fee binary,
-    protocol_fee binary, shard int""",
-)
-FILL_SESSIONS = Table(
-    "fill_sessions",
-    """source_file string, row_no bigint, ts string, block_number string, transaction_hash string,
-    log_index bigint, contract string, event_name string, order_hash string, maker string, taker string,
-    maker_asset_id string, taker_asset_id string, maker_amount_filled bigint, taker_amount_filled bigint,
-    maker_fee bigint, taker_fee bigint, block_range string""",
-)
-
-# Maintained by the batch jobs.
-
-FILLS = Table(
-    "order_fills",
-    """transaction_hash string, log_index bigint, block_number bigint, ts bigint, datetime string,
-    contract string, event_name string, order_hash string, maker string, taker string,
-    maker_asset_id string, taker_asset_id string, maker_amount_filled string, taker_amount_filled string,
-    maker_fee string, taker_fee string, protocol_fee string""",
-    chronology=CHAIN_ORDER,
-)
-TRADES = Table(
-    "trades",
-    """transaction_hash string, log_index bigint, block_number bigint, ts bigint, datetime string,
-    contract string, event_id string, event_slug string, event_title string, market_id string,
-    condition_id string, question string, nonusdc_side string, maker string, taker string,
-    maker_asset string, taker_asset string, maker_direction string, taker_direction string,
-    price double, usd_amount double, token_amount double, asset_id string, order_hash string""",
-    chronology=CHAIN_ORDER,
-)
-QUANT = TRADES.named("quant")
-USERS = Table(
-    "users",
-    """ts bigint, datetime string, block_number bigint, transaction_hash string, log_index bigint,
-    event_id string, market_id string, condition_id string, wallet string, role string,
-    price double, token_amount double, usd_amount double""",
-    chronology=(*CHAIN_ORDER, "role"),
-)
-MARKETS = Table(
-    "markets",
-    """id string, question string, answer1 string, answer2 string, token1 string, token2 string,
-    condition_id string, neg_risk boolean, slug string, volume string, created_at string,
-    closed boolean, active boolean, archived boolean, end_date string, outcome_prices string,
-    event_id string, event_slug string, event_title string""",
-    key=("id",),
-    chronology=("created_at", "id"),
-)
-MISSING_MARKETS = MARKETS.named("missing_markets")
-UPDOWN_MARKETS = Table(
-    "updown_markets",
-    """id string, event_slug string, event_title string, token1 string, token2 string,
-    end_date string, created_at string, asset string, period string""",
-)
-PENDING_RANGES = Table(
-    "pending_ranges",
-    """start_block bigint, end_block bigint, attempts bigint, first_failed timestamp,
-    last_tried timestamp, chronic boolean""",
-    key=("start_block", "end_block"),
-)
-FLAT_FEED = Table("flat_market_feed", f"feed_id bigint, {MARKETS.ddl}")
-PROCESSED_TOKENS = Table("processed_tokens", "token string")
-REFETCH_RESULTS = Table("refetch_results", "start_block bigint, end_block bigint, recovered boolean, n_fills bigint")
-UNCOVERED_RANGES = Table("uncovered_ranges", "start_block bigint, end_block bigint, n_blocks bigint")
-FILLS_BACKUP = FILLS.named("order_fills_backup")
-SOUND_FILLS = FILLS.named("sound_fills")
-QUARANTINED_FILLS = FILLS.named("quarantined_fills").plus("reason string")
-
-# Kept current by the streams.
-
-MARKET_BARS = Table(
-    "market_bars",
-    """market_id string, bar_start bigint, open_price double, high_price double, low_price double,
-    close_price double, vwap double, token_volume double, usd_volume double, n_trades bigint""",
-    key=("market_id", "bar_start"),
-)
-WALLET_POSITIONS = Table(
-    "wallet_positions",
-    """wallet string, market_id string, n_legs bigint, net_token1 double, net_token2 double,
-    yes_exposure double, cash double""",
-    key=("wallet", "market_id"),
-)
-_MOMENT = "struct<ts bigint, block_number bigint, log_index bigint, transaction_hash string, yes_price double>"
-TICKER = Table(
-    "ticker",
-    f"""market_id string, ts bigint, transaction_hash string, log_index bigint, yes_price double,
-    previous_price double, latest {_MOMENT}, previous {_MOMENT}""",
-    key=("market_id",),
-)
-STREAMED_FILLS = FILLS.named("streamed_fills")
-STREAMED_TRADES = TRADES.named("streamed_trades")
-STREAMED_ATTEMPTS = FETCH_ATTEMPTS.named("streamed_attempts")
-
-TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
+# Both the stored market list and ``missing_markets``, which holds those that were recovered by token.
+MARKETS = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("question", StringType()),
+        StructField("answer1", StringType()),
+        StructField("answer2", StringType()),
+        StructField("token1", StringType()),
+        StructField("token2", StringType()),
+        StructField("condition_id", StringType()),
+        StructField("neg_risk", BooleanType()),
+        StructField("slug", StringType()),
+        StructField("volume", StringType()),
+        StructField("created_at", StringType()),
+        StructField("closed", BooleanType()),
+        StructField("active", BooleanType()),
+        StructField("archived", BooleanType()),
+        StructField("end_date", StringType()),
+        StructField("outcome_prices", StringType()),
+        StructField("event_id", StringType()),
+        StructField("event_slug", StringType()),
+        StructField("event_title", StringType()),
+    ]
+)
+
+UPDOWN_MARKETS = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("event_slug", StringType()),
+        StructField("event_title", StringType()),
+        StructField("token1", StringType()),
+        StructField("token2", StringType()),
+        StructField("end_date", StringType()),
+        StructField("created_at", StringType()),
+        StructField("asset", StringType()),
+        StructField("period", StringType()),
+    ]
+)
+
+PENDING_RANGES = StructType(
+    [
+        StructField("start_block", LongType()),
+        StructField("end_block", LongType()),
+        StructField("attempts", LongType()),
+        StructField("first_failed", TimestampType()),
+        StructField("last_tried", TimestampType()),
+        StructField("chronic", BooleanType()),
+    ]
+)
+
+TRADE_TABLES = {"trades": TRADES, "quant": QUANT, "users": USERS}
+CHAIN_TABLES = {"order_fills": FILLS, **TRADE_TABLES}
+
+# Kept current by the streams. Of several rows for one key, that of the highest ``batch_id`` holds.
+
+MARKET_BARS = StructType(
+    [
+        StructField("market_id", StringType()),
+        StructField("bar_start", LongType()),
+        StructField("open_price", DoubleType()),
+        StructField("high_price", DoubleType()),
+        StructField("low_price", DoubleType()),
+        StructField("close_price", DoubleType()),
+        StructField("vwap", DoubleType()),
+        StructField("token_volume", DoubleType()),
+        StructField("usd_volume", DoubleType()),
+        StructField("n_trades", LongType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
+WALLET_POSITIONS = StructType(
+    [
+        StructField("wallet", StringType()),
+        StructField("market_id", StringType()),
+        StructField("n_legs", LongType()),
+        StructField("net_token1", DoubleType()),
+        StructField("net_token2", DoubleType()),
+        StructField("yes_exposure", DoubleType()),
+        StructField("cash", DoubleType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
+PRICED_TRADE = StructType(
+    [
+        StructField("ts", LongType()),
+        StructField("block_number", LongType()),
+        StructField("log_index", LongType()),
+        StructField("transaction_hash", StringType()),
+        StructField("yes_price", DoubleType()),
+    ]
+)
+
+TICKER = StructType(
+    [
+        StructField("market_id", StringType()),
+        StructField("latest", PRICED_TRADE),
+        StructField("previous", PRICED_TRADE),
+    ]
+)

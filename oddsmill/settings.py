@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 CTF_EXCHANGE = "CTF_EXCHANGE"
 NEG_RISK_EXCHANGE = "NEGRISK_CTF_EXCHANGE"
@@ -40,6 +41,16 @@ class Exchange:
             _hex_setting(spark, FILL_SIGNATURE_SETTING, cls.fill_signature),
         )
 
+    def is_taker(self) -> Column:
+        """Whether a row is the summary fill, in which the exchange repeats a transaction's total. Never null."""
+        return F.coalesce(F.lower("taker").isin(f"0x{self.ctf_address}", f"0x{self.neg_risk_address}"), F.lit(False))
+
+
+def is_exchange_fill() -> Column:
+    """Whether a row of the fill table is a fill event of one of the two contracts. Older rows have no event name."""
+    event = F.col("event_name")
+    return F.col("contract").isin(CTF_EXCHANGE, NEG_RISK_EXCHANGE) & (event.isNull() | (event == FILL_EVENT))
+
 
 def _hex_setting(spark: SparkSession, name: str, default: str) -> str:
     digits = spark.conf.get(name, default).lower().removeprefix("0x")

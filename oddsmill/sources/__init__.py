@@ -1 +1 @@
-"""Where tables and files are read from and written to, on any file system that Spark can reach."""
+"""Where tables lie, and how foreign files become tables."""

@@ -1 +1 @@
-"""Structured Streaming jobs that follow a landing folder and keep a lake's tables current, exactly once."""
+"""Structured Streaming jobs that follow a landing folder."""

@@ -1,11 +1,11 @@
 """What the streams must have stored in the end, in DuckDB SQL, where no batch result already says it."""
 
-from oddsmill.queries.cleaning_sql import quant_of
-from oddsmill.queries.ingestion_sql import LANDED_FILLS
-from oddsmill.queries.markets_sql import RESPONSES
-from oddsmill.queries.prices_sql import bars_of
-from oddsmill.queries.processing_sql import TOKEN_MAP, trades_of
-from oddsmill.queries.shared_sql import MARKET_COLUMNS, SOUND_TRADES, TRADE_ORDER
+from oddsmill.plans.cleaning_sql import quant_of
+from oddsmill.plans.ingestion_sql import LANDED_FILLS
+from oddsmill.plans.markets_sql import RESPONSES
+from oddsmill.analytics.prices_sql import bars_of
+from oddsmill.plans.processing_sql import TOKEN_MAP, trades_of
+from oddsmill.plans.shared_sql import MARKET_COLUMNS, SOUND_TRADES, TRADE_ORDER
 
 ROWS_PER_STRETCH = f"""
 WITH fills AS MATERIALIZED ({LANDED_FILLS}),

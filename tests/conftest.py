@@ -1,32 +1,34 @@
 """One local Spark session for all tests, and the folders of the sample tables."""
 
+import logging
 import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
-from oddsmill.session import start_session
-from oddsmill.sources.lake import Lake
+from oddsmill.cli import SESSION_SETTINGS
+from oddsmill.sources import staging
 from tests.hostile import write_hostile_tables
 from tests.tables import INPUT_TABLES, LARGE_TABLE_SETTINGS, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = start_session(
-        "oddsmill-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # No result may depend on the session's time zone, so the tests run in an awkward one.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # No result may depend on the session's time zone, so the tests run in an awkward one.
+        .config("spark.sql.session.timeZone", "America/St_Johns")
+        .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    logging.getLogger("oddsmill").setLevel(logging.INFO)
     return session
 
 
@@ -37,45 +39,35 @@ def samples() -> Path:
 
 
 @pytest.fixture(scope="session")
-def hostile(tmp_path_factory) -> Path:
+def hostile(tmp_path_factory) -> str:
     return write_hostile_tables(tmp_path_factory.mktemp("hostile"))
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory) -> Path:
-    return write_tables(tmp_path_factory.mktemp("empty"), **{table.name: [] for table in INPUT_TABLES})
-
-
-@pytest.fixture
-def make_lake(spark, tmp_path):
-    """Open a new lake on an inbox of the given tables. Its path has characters that URIs and globs treat specially."""
-
-    def make(**rows_by_table) -> Lake:
-        inbox = write_tables(tmp_path / "in box+[1]", **rows_by_table)
-        return Lake(spark, str(tmp_path / "the lake+[1]"), str(inbox))
-
-    return make
+def empty(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
 
 
 @pytest.fixture
 def stop_at(monkeypatch):
-    """Run a job until just before, or just after, it publishes for the n-th time. Returns whether it got there."""
+    """Run a job until just before, or just after, its n-th commit or move. Returns whether it got there."""
+    monkeypatch.setattr(staging, "COMMIT_PATIENCE_SECONDS", 0)
 
     class Stopped(Exception):
         pass
 
-    def run(job, n: int = 1, *, after: bool = False) -> bool:
-        calls, publish = [], Lake.publish
+    def run(job, n: int = 1, *, after: bool = False, step: str = "commit") -> bool:
+        calls, real_step = [], getattr(staging.StagedRun, step)
 
-        def publish_or_stop(*args, **kwargs):
+        def step_or_stop(*args):
             calls.append(args)
             if len(calls) < n or after:
-                publish(*args, **kwargs)
+                real_step(*args)
             if len(calls) == n:
                 raise Stopped
 
         with monkeypatch.context() as patch:
-            patch.setattr(Lake, "publish", publish_or_stop)
+            patch.setattr(staging.StagedRun, step, step_or_stop)
             try:
                 job()
             except (Stopped, StreamingQueryException):

@@ -39,7 +39,7 @@ END_DATES = [
 ]
 
 
-def write_hostile_tables(folder: Path, seed: int = 0) -> Path:
+def write_hostile_tables(folder: Path, seed: int = 0) -> str:
     dice = _Dice(seed)
     return write_tables(
         folder,

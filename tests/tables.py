@@ -1,7 +1,5 @@
 """Small tables for tests: rows with sensible defaults, and folders of Parquet files made from them."""
 
-from __future__ import annotations
-
 import json
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -9,19 +7,26 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from oddsmill import schemas
-from oddsmill.schemas import Table
-from oddsmill.session import local_table
 from oddsmill.settings import CTF_EXCHANGE, Exchange
-from oddsmill.sources.lake import Lake
 
-INPUT_TABLES = (
-    *(schemas.RAW_LOGS, schemas.BLOCK_HEADERS, schemas.FILLS, schemas.FILL_SESSIONS, schemas.FILL_SNAPSHOT),
-    *(schemas.TRADES, schemas.MARKETS, schemas.MISSING_MARKETS, schemas.MARKET_FEED),
-    *(schemas.FETCH_ATTEMPTS, schemas.FAILED_RANGES),
-)
+INPUT_TABLES = {
+    "raw_logs": schemas.RAW_LOGS,
+    "block_headers": schemas.BLOCK_HEADERS,
+    "order_fills": schemas.FILLS,
+    "fill_sessions": schemas.FILL_SESSIONS,
+    "fill_snapshot": schemas.FILL_SNAPSHOT,
+    "trades": schemas.TRADES,
+    "markets": schemas.MARKETS,
+    "missing_markets": schemas.MARKETS,
+    "market_feed": schemas.MARKET_FEED,
+    "fetch_attempts": schemas.FETCH_ATTEMPTS,
+    "failed_ranges": schemas.FAILED_RANGES,
+}
 
 EXCHANGE = f"0x{Exchange.ctf_address}"
 NOON = 1_750_075_200
@@ -33,38 +38,26 @@ LARGE_TABLE_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
 }
 
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "boolean": pa.bool_(),
-    "binary": pa.binary(),
-    "timestamp": pa.timestamp("us", "UTC"),
-    "array<string>": pa.list_(pa.string()),
-}
-
 
-def write_rows(path: Path, table: Table, rows: Iterable[Mapping]) -> str:
+def write_rows(path: Path, schema: StructType, rows: Iterable[Mapping]) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.types.items()])
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
     return str(path)
 
 
-def write_tables(folder: Path, **rows_by_table: Iterable[Mapping]) -> Path:
+def write_tables(folder: Path | str, **rows_by_table: Iterable[Mapping]) -> str:
     for name, rows in rows_by_table.items():
-        write_rows(folder / f"{name}.parquet", schemas.TABLES[name], rows)
-    return folder
+        write_rows(Path(folder, f"{name}.parquet"), INPUT_TABLES[name], rows)
+    return str(folder)
 
 
-def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFrame:
-    return local_table(spark, rows, table.ddl)
+def frame(spark: SparkSession, schema: StructType, rows: Iterable[Mapping]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
-def values(result: DataFrame, *columns: str) -> list:
+def values(result: DataFrame, *columns: Column | str) -> list:
     """The given columns' rows in a fixed order; plain values if there is one column."""
-    rows = sorted((tuple(row) for row in result.selectExpr(*columns).collect()), key=_nulls_first)
+    rows = sorted((tuple(row) for row in result.select(*columns).collect()), key=_nulls_first)
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
@@ -146,7 +139,7 @@ def trade(number: int, **changes) -> dict:
 
 def market(number: int, **changes) -> dict:
     """An open market whose tokens are its number followed by 1 and by 2."""
-    blank = {name: "" if kind == "string" else False for name, kind in schemas.MARKETS.types.items()}
+    blank = {field.name: "" if field.dataType.typeName() == "string" else False for field in schemas.MARKETS}
     named = {"id": str(number), "token1": f"{number}1", "token2": f"{number}2", "answer1": "Yes", "answer2": "No"}
     return blank | named | changes
 
@@ -160,12 +153,3 @@ def response(feed_id: int, number: int, asked_token: str | None = None, **fields
 def attempt(attempt_id: int, start_block: int, end_block: int, ok: bool) -> dict:
     blocks = {"start_block": start_block, "end_block": end_block}
     return {"attempt_id": attempt_id, **blocks, "ok": ok, "tried_at": at(attempt_id)}
-
-
-def reopened(lake: Lake) -> Lake:
-    """The lake as the next process would find it."""
-    return Lake(lake.spark, lake.root, lake.inbox)
-
-
-def local_path(path: str) -> Path:
-    return Path(path.removeprefix("file:"))

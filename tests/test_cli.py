@@ -2,24 +2,22 @@
 
 import argparse
 import inspect
-import json
 
 import pytest
 
 from oddsmill import cli
-from oddsmill.queries.catalog import all_queries
 from oddsmill.settings import CTF_ADDRESS_SETTING, Exchange
-from tests.tables import fill, log_of, market, trade, write_tables
+from tests.tables import fill, log_of, market, trade, values, write_tables
 
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "start_session", lambda name, settings: spark)
+    """Run a command, and return its error message if it fails."""
+    monkeypatch.setattr(cli, "SESSION_SETTINGS", {})
+    monkeypatch.setattr(cli.signal, "signal", lambda *_: None)
 
-    def command(*arguments):
-        status = cli.main(list(map(str, arguments)))
-        printed = capsys.readouterr()
-        return json.loads(printed.out) if status == 0 else printed.err
+    def command(*arguments) -> str | None:
+        return capsys.readouterr().err if cli.main(list(map(str, arguments))) else None
 
     return command
 
@@ -27,29 +25,36 @@ def run(spark, monkeypatch, capsys):
 def test_every_commands_options_fit_its_function():
     (commands,) = (action for action in cli.build_parser()._actions if isinstance(action, argparse._SubParsersAction))
     for parser in commands.choices.values():
-        options = {action.dest for action in parser._actions} - {"help", "conf", "quiet", "lake", "inbox"}
-        inspect.signature(parser.get_default("run")).bind("the lake or session", **dict.fromkeys(options))
+        options = {action.dest for action in parser._actions} - {"help", "conf"}
+        inspect.signature(parser.get_default("function")).bind("the session", **dict.fromkeys(options))
+        assert parser.format_help()
 
 
 def test_every_query_says_what_it_returns():
-    assert all(inspect.getdoc(query) for query in all_queries().values())
-
-
-def test_from_landed_logs_to_an_exported_analysis(run, tmp_path):
-    inbox = write_tables(tmp_path / "inbox", raw_logs=[log_of(fill(n)) for n in (1, 2, 3)], markets=[market(1)])
-    lake = tmp_path / "lake"
-    assert run("ingest", "--lake", lake, "--inbox", inbox, "--range", 1, 2)["rows"]["order_fills"] == 2
-    assert run("merge-sessions", "--lake", lake)["files"] == 4
-    assert run("ingest-continue", "--lake", lake)["last_block"] == 3
-    assert run("clean-users", "--lake", lake)["tables"][0]["output_rows"] == 6
-    assert run("export", "users", "--lake", lake, "-o", tmp_path / "users")["rows"] == 6
-    assert run("sort", "users", "-i", tmp_path / "users", "-o", tmp_path / "sorted")["rows"] == 6
-    assert run("query", "wallet_positions", "--data", lake, "-o", tmp_path / "positions")["rows"] == 2
+    assert all(inspect.getdoc(query) for query in cli.all_queries().values())
+
+
+def test_from_landed_logs_to_an_analysis(spark, run, tmp_path):
+    data = write_tables(tmp_path / "data", raw_logs=[log_of(fill(n)) for n in (1, 2, 3)], markets=[market(1)])
+    commands = [
+        ["ingest-onchain-range", "--data", data, "--range", 1, 2],
+        ["merge-sessions", "--data", data],
+        ["ingest-onchain-continue", "--data", data],
+        ["merge-fills-dedup", "--data", data],
+        ["clean-users", "--data", data],
+        ["sort-file", "users", "-i", f"{data}/users.parquet", "-o", tmp_path / "sorted"],
+        ["follow-ticker", "--landing", f"{data}/trades.parquet", "--out", data, "--once"],
+        ["query", "wallet_positions", "--data", data, "-o", tmp_path / "positions"],
+    ]
+    assert [run(*command) for command in commands] == [None] * len(commands)
+    assert spark.read.parquet(f"{tmp_path}/sorted").count() == 6
+    assert values(spark.read.parquet(f"{data}/ticker.parquet"), "latest.block_number") == [3]
+    assert values(spark.read.parquet(f"{tmp_path}/positions"), "net_token1") == [-30, 30]
 
 
 def test_mistakes_give_a_message_instead_of_a_traceback(run, tmp_path):
-    assert "no table 'trades'" in run("clean", "--lake", tmp_path)
-    assert "before its start" in run("ingest", "--lake", tmp_path, "--range", 9, 3)
+    assert "no table 'trades'" in run("clean-all", "--data", tmp_path)
+    assert "before its start" in run("ingest-onchain-range", "--data", tmp_path, "--range", 9, 3)
     assert "no readable Parquet" in run("merge-files", tmp_path / "none", "-o", tmp_path / "out")
 
 
@@ -58,7 +63,8 @@ def test_the_exchange_is_a_setting(spark, run, settings, tmp_path):
     address = "0x" + "Ab" * 20
     write_tables(tmp_path, trades=[trade(1), trade(2, taker=address)])
     settings(CTF_ADDRESS_SETTING, address)
-    assert run("clean-quant", "--lake", tmp_path)["tables"][0]["exchange_rows"] == 1
-    settings(CTF_ADDRESS_SETTING, "0x12' OR true")
+    run("clean-quant", "--data", tmp_path)
+    assert values(spark.read.parquet(f"{tmp_path}/quant.parquet"), "block_number") == [1]
+    settings(CTF_ADDRESS_SETTING, "0x12")
     with pytest.raises(ValueError, match="40 hex digits"):
         Exchange.of(spark)

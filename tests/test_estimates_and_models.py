@@ -7,15 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from oddsmill.analytics import models
-from oddsmill.analytics.surveillance import suspicion_scores
-from oddsmill.queries import prices, wallets
-from oddsmill.queries.prices_sql import DATED_OUTCOMES, HOURLY_BARS
-from oddsmill.queries.shared_sql import LEGS, SOUND_TRADES, UTC_DATE
-from oddsmill.schemas import MARKETS, TRADES
-from oddsmill.sources.lake import Lake
+from oddsmill.analytics import models, volume
+from oddsmill.analytics.prices_sql import DATED_OUTCOMES, HOURLY_BARS
+from oddsmill.plans.shared_sql import LEGS, SOUND_TRADES, UTC_DATE
 from tests.comparing import assert_matches_sql, run_sql
-from tests.tables import frame, market, trade, values
+from tests.tables import market, trade, values, write_tables
 
 FIRST_HALVES = f"""
 SELECT *, (min(ts) OVER (PARTITION BY market_id) + end_ts) / 2 AS cutoff
@@ -30,6 +26,10 @@ TEST_BARS = f"""
 SELECT market_id, bar_start, close_price, ln(1 + token_volume) AS log_volume FROM ({HOURLY_BARS})
 QUALIFY max(bar_start) OVER () - bar_start < 604800 AND bar_start > min(bar_start) OVER (PARTITION BY market_id)
 """
+PREVIOUS_BARS = f"""
+SELECT market_id, bar_start, lag(close_price) OVER w AS last_close, ln(1 + lag(token_volume) OVER w) AS last_volume
+FROM ({HOURLY_BARS}) WINDOW w AS (PARTITION BY market_id ORDER BY bar_start)
+"""
 WALLET_FEATURES = f"""
 SELECT wallet, ln(count(*)) AS log_legs, ln(1 + avg(token_amount)) AS log_size,
        avg((role = 'maker')::INTEGER) AS maker_share
@@ -45,7 +45,7 @@ def data_dir(request, samples):
 def test_active_wallets_are_within_five_percent(spark, data_dir):
     days = run_sql(f"SELECT {UTC_DATE} AS day, count(*) AS n FROM ({SOUND_TRADES}) GROUP BY 1", data_dir).to_pylist()
     active = run_sql(f"SELECT DISTINCT {UTC_DATE} AS day, wallet FROM ({LEGS})", data_dir).to_pylist()
-    rows = wallets.approx_active_wallets(spark, str(data_dir)).collect()
+    rows = volume.approx_active_wallets(spark, str(data_dir)).collect()
     assert {row.trade_date: row.n_trades for row in rows} == {day["day"]: day["n"] for day in days}
     for row in rows:
         for estimate, n_days in ((row.day_wallets, 1), (row.week_wallets, 7)):
@@ -55,7 +55,7 @@ def test_active_wallets_are_within_five_percent(spark, data_dir):
 
 def test_quantiles_have_nearly_their_rank(spark, data_dir):
     exact = run_sql(f"SELECT market_id, list(usd_amount) AS sizes FROM ({SOUND_TRADES}) GROUP BY 1", data_dir)
-    estimates = {row.market_id: row for row in prices.approx_trade_size_quantiles(spark, str(data_dir)).collect()}
+    estimates = {row.market_id: row for row in volume.approx_trade_size_quantiles(spark, str(data_dir)).collect()}
     assert len(estimates) == exact.num_rows
     for entry in exact.to_pylist():
         sizes, row = np.array(entry["sizes"]), estimates[entry["market_id"]]
@@ -70,11 +70,11 @@ def test_heavy_makers_are_found_with_exact_counts(spark, data_dir):
     SELECT lower(maker) AS wallet, count(*) AS n_fills, (sum(count(*)) OVER ())::BIGINT AS total_fills
     FROM order_fills WHERE maker <> '' GROUP BY 1 QUALIFY 200 * n_fills >= total_fills
     """
-    assert_matches_sql(wallets.approx_heavy_makers(spark, str(data_dir)), heavy, data_dir)
+    assert_matches_sql(volume.approx_heavy_makers(spark, str(data_dir)), heavy, data_dir)
 
 
 def test_outcome_predictions_are_no_worse_than_the_price(spark, data_dir):
-    predicted = prices.predict_market_outcome(spark, str(data_dir))
+    predicted = models.predict_market_outcome(spark, str(data_dir))
     n_rows = assert_matches_sql(predicted.drop("probability"), TEST_MARKETS, data_dir)
     rows = predicted.toPandas()
     assert rows.probability.between(0, 1).all()
@@ -82,30 +82,34 @@ def test_outcome_predictions_are_no_worse_than_the_price(spark, data_dir):
         assert ((rows.probability - rows.yes_won) ** 2).mean() <= ((rows.base_price - rows.yes_won) ** 2).mean() + 0.01
 
 
-def test_outcome_predictions_see_neither_test_outcomes_nor_late_trades(spark, samples):
-    lake = Lake(spark, str(samples / "sf0.1"))
-    trades, markets = lake.read(TRADES), lake.read(MARKETS)
-    honest = dict(values(models.predict_outcomes(trades, markets).rows, "market_id", "probability"))
+def test_outcome_predictions_see_neither_test_outcomes_nor_late_trades(spark, samples, tmp_path):
+    data = str(samples / "sf0.1")
+    trades, markets = spark.read.parquet(f"{data}/trades.parquet"), spark.read.parquet(f"{data}/markets.parquet")
+    honest = dict(values(models.predict_market_outcome(spark, data), "market_id", "probability"))
     cutoffs = run_sql(f"SELECT DISTINCT market_id, cutoff FROM ({FIRST_HALVES})", samples / "sf0.1")
     trades = trades.join(spark.createDataFrame(cutoffs), "market_id", "left")
-    trades = trades.withColumn("price", F.expr("IF(ts > cutoff, 0.5, price)"))
+    price = F.when(F.col("ts") > F.col("cutoff"), 0.5).otherwise(F.col("price"))
+    trades.withColumn("price", price).write.parquet(f"{tmp_path}/trades.parquet")
     outcome = F.when(F.col("id").isin(list(honest)), "['1', '0']").otherwise(F.col("outcome_prices"))
-    tampered = models.predict_outcomes(trades, markets.withColumn("outcome_prices", outcome)).rows
+    markets.withColumn("outcome_prices", outcome).write.parquet(f"{tmp_path}/markets.parquet")
+    tampered = models.predict_market_outcome(spark, str(tmp_path))
     assert dict(values(tampered, "market_id", "probability")) == pytest.approx(honest)
 
 
 def test_bar_forecasts_beat_repeating_the_last_bar(spark, data_dir):
-    fitted = models.forecast_bars(Lake(spark, str(data_dir)).read(TRADES))
-    n_rows = assert_matches_sql(fitted.rows.drop("predicted_close", "predicted_log_volume"), TEST_BARS, data_dir)
-    assert all(math.isfinite(value) for value in values(fitted.rows, "predicted_close + predicted_log_volume"))
-    errors = fitted.report["test"]
+    forecasts = models.forecast_hourly_bars(spark, str(data_dir))
+    n_rows = assert_matches_sql(forecasts.drop("predicted_close", "predicted_log_volume"), TEST_BARS, data_dir)
+    rows = forecasts.toPandas()
+    assert all(map(math.isfinite, rows.predicted_close + rows.predicted_log_volume))
     if n_rows >= 500:
-        assert errors["volume_error"] <= 0.95 * errors["naive_volume_error"]
-        assert errors["close_error"] <= 1.05 * errors["naive_close_error"]
+        rows = rows.merge(run_sql(PREVIOUS_BARS, data_dir).to_pandas())
+        error = np.linalg.norm
+        assert error(rows.predicted_log_volume - rows.log_volume) <= 0.95 * error(rows.last_volume - rows.log_volume)
+        assert error(rows.predicted_close - rows.close_price) <= 1.05 * error(rows.last_close - rows.close_price)
 
 
 def test_segments_are_tight_and_all_used(spark, data_dir):
-    segmented = wallets.wallet_segments(spark, str(data_dir))
+    segmented = models.wallet_segments(spark, str(data_dir))
     if assert_matches_sql(segmented.drop("segment"), WALLET_FEATURES, data_dir):
         rows = segmented.toPandas()
         points, segments = rows[["log_legs", "log_size", "maker_share"]].to_numpy(), rows.segment.to_numpy()
@@ -117,12 +121,12 @@ def test_segments_are_tight_and_all_used(spark, data_dir):
         assert ((points - means[segments]) ** 2).sum() <= 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_wallets_that_are_all_alike_form_one_segment(spark):
-    trades = frame(spark, TRADES, [trade(1), trade(2, maker="b", taker="a")])
-    assert values(models.segment_wallets(trades).rows, "segment") == [0, 0]
+def test_wallets_that_are_all_alike_form_one_segment(spark, tmp_path):
+    data = write_tables(tmp_path, trades=[trade(1), trade(2, maker="b", taker="a")])
+    assert values(models.wallet_segments(spark, data), "segment") == [0, 0]
 
 
-def test_planted_misconduct_tops_the_suspicion_scores(spark):
+def test_planted_misconduct_tops_the_suspicion_scores(spark, tmp_path):
     # All wallets and their conduct are made up for the test.
     dice = random.Random(5)
     markets = [market(n, closed=True, outcome_prices=str(["1", "0"] if n % 2 else ["0", "1"])) for n in range(30)]
@@ -138,8 +142,9 @@ def test_planted_misconduct_tops_the_suspicion_scores(spark):
         for n in range(30)
     ]
     deals += [{"maker": "newcomer", "taker": None}, {"maker": "unpriced", "taker": "", "price": math.nan}]
-    trades = frame(spark, TRADES, [trade(n, **{"price": 0.5} | deal) for n, deal in enumerate(deals)])
-    ranked = suspicion_scores(trades, frame(spark, MARKETS, markets)).orderBy(F.desc("score")).collect()
+    trades = [trade(n, **{"price": 0.5} | deal) for n, deal in enumerate(deals)]
+    data = write_tables(tmp_path, trades=trades, markets=markets)
+    ranked = models.score_suspicious_wallets(spark, data).orderBy(F.desc("score")).collect()
     assert {row.wallet: row.main_signal for row in ranked[:4]} == {
         "mirror": "wash_trading",
         "left": "closed_circle",

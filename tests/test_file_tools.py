@@ -7,11 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from oddsmill.operators.cleaning import users_view
-from oddsmill.plans import files, imports, ingest, markets
-from oddsmill.schemas import AMOUNT_COLUMNS, FILL_SNAPSHOT, FILLS, MARKET_FEED, MARKETS, RAW_LOGS, TRADES, USERS
-from tests.tables import fill, frame, log_of, market, trade, values, write_rows
+from oddsmill.plans import cleaning, ingestion, markets, merging
+from oddsmill.schemas import AMOUNT_COLUMNS, FILL_SNAPSHOT, TRADES
+from oddsmill.sources import imports
+from tests.tables import fill, frame, log_of, market, trade, values, write_rows, write_tables
 
 
 def write(path, **columns) -> str:
@@ -29,62 +30,64 @@ def write(path, **columns) -> str:
         ({}, [0, 1, 2, 3, 4, 5]),
     ],
 )
-def test_a_merge_keeps_first_copies_by_the_key_columns_there_are(spark, tmp_path, key, kept):
+def test_a_merge_keeps_first_copies_by_the_key_columns_there_are(spark, tmp_path, caplog, key, kept):
     write(tmp_path / "in" / "1.parquet", n=[5, 4, 3], **key)
     write(tmp_path / "in" / "2.parquet", n=["2", "1.0", "x"], extra=[0, 0, 0], **key)
-    done = files.merge_files(spark, [f"{tmp_path}/in/*"], f"{tmp_path}/out", dedup=True)
+    merging.merge_files(spark, [f"{tmp_path}/in/*"], f"{tmp_path}/out", dedup=True)
     assert values(spark.read.parquet(f"{tmp_path}/out"), "n") == kept
-    assert done["copies_removed"] == 6 - len(kept)
+    assert f"removed {6 - len(kept)} copies" in caplog.text
 
 
 def test_a_dry_run_lists_inputs_in_order_and_writes_nothing(spark, tmp_path):
     write(tmp_path / "b" / "part-1.parquet", n=[1, 2])
     write(tmp_path / "b" / "part-2.parquet", n=[3])
     write(tmp_path / "a", n=pa.array([], pa.int64()))
-    listed = files.inventory(spark, [f"{tmp_path}/b", f"{tmp_path}/*"])
+    listed = merging.inventory(spark, [f"{tmp_path}/b", f"{tmp_path}/*"])
     assert values(listed, "file_rank", "source_file", "n_rows", "running_rows") == [(1, "b", 3, 3), (2, "a", 0, 3)]
-    assert values(listed.where("file_rank = 2"), "size_bytes") == [(tmp_path / "a").stat().st_size]
-    assert files.merge_files(spark, [f"{tmp_path}/*"], f"{tmp_path}/out", dry_run=True)["rows_read"] == 3
-    assert not (tmp_path / "out").exists()
+    assert values(listed, "source_file", "size_bytes")[0] == ("a", (tmp_path / "a").stat().st_size)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b"]
 
 
 def test_an_existing_output_is_never_overwritten(spark, tmp_path):
     path = write(tmp_path / "a.parquet", n=[1])
     with pytest.raises(AnalysisException, match="already exists"):
-        files.merge_files(spark, [path], path)
+        merging.merge_files(spark, [path], path)
     assert pq.read_table(path).num_rows == 1
 
 
-def test_absent_and_unreadable_shards_are_reported_and_skipped(spark, tmp_path):
+def test_absent_and_unreadable_shards_are_reported_and_skipped(spark, tmp_path, caplog):
     amounts = dict.fromkeys(AMOUNT_COLUMNS, (10**20).to_bytes(32, "little"))
     write_rows(tmp_path / "shard1.parquet", FILL_SNAPSHOT, [fill(1, shard=1, **amounts)] * 2)
     # Deliberately not Parquet, like a download that broke off.
     (tmp_path / "shard2.parquet").write_text("<html>busy</html>")
-    done = files.merge_shards(spark, [f"{tmp_path}/shard*", f"{tmp_path}/gone"], f"{tmp_path}/out")
-    assert sorted(done["skipped"].values()) == ["absent", "unreadable"]
-    assert done["shards"] == [{"input": "shard1.parquet", "shard": 1, "n_rows": 2}]
-    assert values(spark.read.parquet(f"{tmp_path}/out"), "maker_fee") == [str(10**20)] * 2
+    arguments = spark, str(tmp_path), f"{tmp_path}/out", [f"{tmp_path}/shard*", f"{tmp_path}/gone"]
+    merging.merge_snapshot_shards(*arguments, dry_run=True)
+    assert not (tmp_path / "out").exists()
+    merging.merge_snapshot_shards(*arguments)
+    for line in ("gone: absent", "shard2.parquet: unreadable", "shard1.parquet has 2 rows", "wrote 2 merged rows"):
+        assert line in caplog.text
+    assert values(spark.read.parquet(f"{tmp_path}/out/snapshot_fills.parquet"), "maker_fee") == [str(10**20)] * 2
 
 
 def test_absent_columns_are_filled_by_their_type(spark, tmp_path):
     drifted = write(tmp_path / "drifted", gone=[1], k=[7.0])
     main = write(tmp_path / "main", k=[1], text=["t"], count=[2], ratio=[0.5])
-    files.merge_aligned(spark, drifted, main, f"{tmp_path}/out")
+    merging.merge_aligned(spark, drifted, main, f"{tmp_path}/out")
     merged = sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out").collect()))
     assert merged == [(1, "t", 2, 0.5, "main"), (7, "", 0, None, "aligned")]
 
 
 def test_a_sorted_table_is_zstd_and_ordered_across_its_files(spark, as_if_large, tmp_path):
-    users = users_view(frame(spark, TRADES, [trade(n * 37 % 101, taker=f"w{n % 7}") for n in range(101)]))
-    users.write.parquet(f"{tmp_path}/users")
-    assert files.sort_file(spark, USERS, f"{tmp_path}/users", f"{tmp_path}/sorted")["rows"] == 202
+    trades = frame(spark, TRADES, [trade(n * 37 % 101, taker=f"w{n % 7}") for n in range(101)])
+    cleaning.users_view(trades).write.parquet(f"{tmp_path}/users")
+    assert cleaning.sort_file(spark, "users", f"{tmp_path}/users", f"{tmp_path}/sorted").count() == 202
     parts = [pq.ParquetFile(path) for path in sorted((tmp_path / "sorted").glob("part-*"))]
     keys = [(row["wallet"], row["ts"]) for part in parts for row in part.read().to_pylist()]
     assert len(parts) > 1 and keys == sorted(keys)
     assert {part.metadata.row_group(0).column(0).compression for part in parts} == {"ZSTD"}
 
 
-def test_published_fills_with_unsigned_and_byte_columns_are_imported(make_lake, tmp_path):
+def test_published_fills_with_unsigned_and_byte_columns_are_imported(spark, tmp_path):
     path = write(
         tmp_path / "published.parquet",
         timestamp=pa.array([1], pa.uint64()),
@@ -93,23 +96,25 @@ def test_published_fills_with_unsigned_and_byte_columns_are_imported(make_lake,
         log_index=pa.array([3], pa.uint32()),
         maker_fee=pa.array([(2**200).to_bytes(32, "little")], pa.binary(32)),
     )
-    lake = make_lake()
-    imports.import_table(lake, FILLS, [path])
-    row = values(lake.read(FILLS), "ts", "datetime", "block_number", "log_index", "event_name", "maker_fee")
+    data = f"{tmp_path}/data"
+    imports.import_table(spark, data, data, "order_fills", [path])
+    fills = spark.read.parquet(f"{data}/order_fills.parquet")
+    row = values(fills, "ts", "datetime", "block_number", "log_index", "event_name", "maker_fee")
     assert row == [(1, "1970-01-01 00:00:01", 7, 3, "OrderFilled", str(2**200))]
     with pytest.raises(ValueError, match="log_index"):
-        imports.import_table(lake, TRADES, [write(tmp_path / "keyless.parquet", transaction_hash=["0x1"])])
+        imports.import_table(spark, data, data, "trades", [write(tmp_path / "keyless", transaction_hash=["0x1"])])
 
 
-def test_published_markets_with_flags_and_timestamps_are_imported(make_lake, tmp_path):
+def test_published_markets_with_flags_and_timestamps_are_imported(spark, tmp_path):
     end, flag = datetime(2025, 3, 9, 2, 30, tzinfo=UTC), pa.array([1], pa.uint8())
     path = write(tmp_path / "published.parquet", id=["1"], closed=flag, end_date=[end], volume=[2.5])
-    lake = make_lake()
-    imports.import_table(lake, MARKETS, [path])
-    assert values(lake.read(MARKETS), "closed", "end_date", "volume") == [(True, "2025-03-09T02:30:00Z", "2.5")]
+    data = f"{tmp_path}/data"
+    imports.import_table(spark, data, data, "markets", [path])
+    stored = spark.read.parquet(f"{data}/markets.parquet")
+    assert values(stored, "closed", "end_date", "volume") == [(True, "2025-03-09T02:30:00Z", "2.5")]
 
 
-def test_json_logs_of_a_node_decode_back_to_their_fills(make_lake, tmp_path):
+def test_json_logs_of_a_node_decode_back_to_their_fills(spark, tmp_path):
     fills = [fill(number, maker_asset_id=str(2**255 + number), log_index=26) for number in (10, 11)]
     names = {"data": "data_hex", "blockNumber": "block_number", "blockTimestamp": "block_timestamp"}
     answer = [
@@ -118,22 +123,22 @@ def test_json_logs_of_a_node_decode_back_to_their_fills(make_lake, tmp_path):
         for log in map(log_of, fills)
     ]
     (tmp_path / "logs_10-19.json").write_text(json.dumps(answer))
-    lake = make_lake(markets=[market(1)])
-    imports.import_logs(lake, [f"{tmp_path}/logs_*.json"])
-    assert values(lake.read(RAW_LOGS), "block_range") == ["10-19"] * 2
-    decoded = ingest.ingest_range(lake).parts[FILLS.name].rows
+    data = write_tables(tmp_path / "data", markets=[market(1)])
+    imports.import_logs(spark, data, data, [f"{tmp_path}/logs_*.json"])
+    assert values(spark.read.parquet(f"{data}/raw_logs.parquet"), "block_range") == ["10-19"] * 2
+    decoded = ingestion.ingest_onchain_range(spark, data)
     assert [row.asDict() | {"datetime": ""} for row in sorted(decoded.collect())] == fills
 
 
-def test_json_pages_and_lookups_become_numbered_responses(make_lake, tmp_path):
+def test_json_pages_and_lookups_become_numbered_responses(spark, tmp_path, caplog):
     (tmp_path / "page.json").write_text(json.dumps([{"id": "1"}, {"id": "2", "outcomes": '["Up"]'}], indent=1))
     (tmp_path / "token_31.json").write_text(json.dumps({"id": "3"}))
     (tmp_path / "token_41.json").write_text("[]")
-    lake = make_lake()
-    imports.import_responses(lake, [f"{tmp_path}/page.json"])
-    imports.import_responses(lake, [f"{tmp_path}/token_*.json"])
-    feed = values(lake.read(MARKET_FEED), "feed_id", "asked_token", "payload IS NULL")
+    data = f"{tmp_path}/data"
+    imports.import_responses(spark, data, data, [f"{tmp_path}/page.json"])
+    imports.import_responses(spark, data, data, [f"{tmp_path}/token_*.json"])
+    feed = values(spark.read.parquet(f"{data}/market_feed.parquet"), "feed_id", "asked_token", F.isnull("payload"))
     assert feed == [(1, None, False), (2, None, False), (3, "31", False), (4, "41", True)]
-    assert markets.flatten_responses(lake).figures == {"flattened": 3, "skipped": 1}
-    markets.add_new_markets(lake)
-    assert values(lake.read(MARKETS), "id", "answer1") == [("1", ""), ("2", "Up")]
+    markets.flatten_market_feed(spark, data)
+    assert "flattened 3 responses and skipped 1" in caplog.text
+    assert values(markets.ingest_new_markets(spark, data), "id", "answer1") == [("1", ""), ("2", "Up")]

@@ -5,12 +5,21 @@ from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
-
-from oddsmill.functions.amounts import from_millionths, in_minor_units, rounded, unit_price
-from oddsmill.functions.hexadecimal import hex_to_decimal, little_endian_to_decimal, node_number
-from oddsmill.functions.json_text import string_list
-from oddsmill.functions.times import iso_seconds, utc_monday, utc_text
-from oddsmill.session import local_table
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from oddsmill.functions.columns import (
+    fast_round,
+    hex_to_decimal,
+    in_minor_units,
+    iso_seconds,
+    json_values,
+    little_endian_to_decimal,
+    node_number,
+    utc_date,
+    utc_text,
+)
+from oddsmill.plans.processing import from_millionths, unit_price
+from tests.tables import frame
 
 dice = random.Random(1)
 NUMBERS = [0, 1, 0x80, 2**63, 2**64, 10**20, 2**128, 2**256 - 1, *(dice.getrandbits(bits) for bits in range(1, 257))]
@@ -18,9 +27,9 @@ NUMBERS = [0, 1, 0x80, 2**63, 2**64, 10**20, 2**128, 2**256 - 1, *(dice.getrandb
 
 @pytest.fixture
 def evaluate(spark):
-    def apply(expression, inputs, kind="string"):
-        rows = local_table(spark, [{"x": value} for value in inputs], f"x {kind}")
-        return [row[0] for row in rows.select(expression).collect()]
+    def apply(function, inputs, kind="string"):
+        rows = frame(spark, StructType.fromDDL(f"x {kind}"), [{"x": value} for value in inputs])
+        return [row[0] for row in rows.select(function(F.col("x"))).collect()]
 
     return apply
 
@@ -29,63 +38,72 @@ def half_up(value: Fraction, decimals: int) -> float:
     return int(value * 10**decimals + Fraction(1, 2)) / 10**decimals
 
 
+def price_of_pair(pair):
+    return unit_price(pair[0], pair[1])
+
+
 def test_256_bit_hex_decodes_exactly(evaluate):
-    assert evaluate(hex_to_decimal("x"), [f"{n:064X}" for n in NUMBERS]) == list(map(str, NUMBERS))
+    assert evaluate(hex_to_decimal, [f"{n:064X}" for n in NUMBERS]) == list(map(str, NUMBERS))
 
 
 def test_little_endian_bytes_decode_exactly(evaluate):
     encoded = [n.to_bytes(32, "little") for n in NUMBERS] + [b"", b"\x00\x01", b"\x01" * 33, None]
-    assert evaluate(little_endian_to_decimal("x"), encoded, "binary") == [*map(str, NUMBERS), "0", "256", None, None]
+    assert evaluate(little_endian_to_decimal, encoded, "binary") == [*map(str, NUMBERS), "0", "256", None, None]
 
 
 def test_node_numbers_are_decimal_or_hex(evaluate):
     texts = ["26", "0x1a", "0x1A", "0", "pending", "", "0x", "-1", "26\n", "1" * 19, "0x" + "f" * 16, None]
-    assert evaluate(node_number("x"), texts) == [26, 26, 26, 0] + [None] * 8
+    assert evaluate(node_number, texts) == [26, 26, 26, 0] + [None] * 8
 
 
 def test_amounts_take_exact_halves_up(evaluate):
     amounts = [4999, 5000, 125_000, 2_675_000, 1_005_000, *NUMBERS]
-    assert evaluate(from_millionths("x"), map(str, amounts)) == [half_up(Fraction(n, 10**6), 2) for n in amounts]
+    assert evaluate(from_millionths, map(str, amounts)) == [half_up(Fraction(n, 10**6), 2) for n in amounts]
 
 
 def test_prices_take_exact_halves_up_at_every_size(evaluate):
     pairs = [(1, 2_000_000), (1, 2_000_001), (3 * 10**30, 2 * 10**36), (3 * 10**30 - 1, 2 * 10**36)]
     pairs += [(10**12 - 1, 10**9)]
     pairs += [(dice.getrandbits(bits), dice.getrandbits(bits) + 1) for bits in range(1, 120)]
-    prices = evaluate(unit_price("x[0]", "x[1]"), [list(map(str, pair)) for pair in pairs], "array<string>")
+    prices = evaluate(price_of_pair, [list(map(str, pair)) for pair in pairs], "array<string>")
     assert prices == [half_up(Fraction(*pair), 6) for pair in pairs]
 
 
 def test_prices_of_zero_and_huge_amounts(evaluate):
     pairs = [["5", "0"], [str(2**200), "0"], [str(2**255), str(2**254)], [str(2**255), "2"], [None, None]]
-    assert evaluate(unit_price("x[0]", "x[1]"), pairs, "array<string>") == [0, 0, 2, float(2**254), None]
+    assert evaluate(price_of_pair, pairs, "array<string>") == [0, 0, 2, float(2**254), None]
 
 
 def test_fast_rounding_equals_sparks(evaluate):
     numbers = [2.675, 0.125, -0.125, 1.005, -0.001, 1e300, *(dice.uniform(-1e4, 1e4) for _ in range(500))]
-    assert evaluate(F.expr(rounded("x", 2)), numbers, "double") == evaluate(F.round("x", 2), numbers, "double")
+    assert all(evaluate(lambda x: fast_round(x, 2) == F.round(x, 2), numbers, "double"))
 
 
 def test_minor_units_are_whole_but_lose_nothing(evaluate):
-    assert evaluate(in_minor_units("x", 2), [0.07, 1.1, 0.125, 1e70], "double") == [7, 110, 12.5, pytest.approx(1e72)]
+    cents = evaluate(lambda x: in_minor_units(x, 2), [0.07, 1.1, 0.125, 1e70], "double")
+    assert cents == [7, 110, 12.5, pytest.approx(1e72)]
 
 
 def test_times_are_utc_and_only_plausible_ones_are_shown(evaluate):
-    texts = evaluate(utc_text("x"), [1, 1741487400, 4102444799, 0, -5, 4102444800, 10**18], "bigint")
+    texts = evaluate(utc_text, [1, 1741487400, 4102444799, 0, -5, 4102444800, 10**18], "bigint")
     assert texts == ["1970-01-01 00:00:01", "2025-03-09 02:30:00", "2099-12-31 23:59:59", None, None, None, None]
 
 
-def test_weeks_start_on_monday(evaluate):
-    mondays = evaluate(utc_monday("x").cast("string"), [1750031999, 1750032000, -1], "bigint")
+def test_days_are_utc_and_their_weeks_start_on_monday(evaluate):
+    seconds = [1750031999, 1750032000, -1]
+    days = evaluate(lambda x: utc_date(x).cast("string"), seconds, "bigint")
+    assert days == ["2025-06-15", "2025-06-16", "1969-12-31"]
+    mondays = evaluate(lambda x: F.trunc(utc_date(x), "week").cast("string"), seconds, "bigint")
     assert mondays == ["2025-06-09", "2025-06-16", "1969-12-29"]
 
 
 def test_only_real_iso_times_are_read(evaluate):
     texts = ["2025-06-16T00:00:00Z", "2025-02-30T00:00:00Z", "2025-06-16", "2025-06-16T24:00:00Z", ""]
-    assert evaluate(iso_seconds("x"), texts) == [1750032000, None, None, None, None]
+    assert evaluate(iso_seconds, texts) == [1750032000, None, None, None, None]
 
 
 def test_unreadable_json_lists_are_empty(evaluate):
     # Deliberately broken text, made up for the test.
     texts = ['["a", "b"]', "[]", '["a", ', '["a"] x', '["a"],["b"]', "['a']", '{"a": 1}', "null", "", None]
-    assert evaluate(string_list("x"), texts) == [["a", "b"]] + [[]] * 9
+    lists = evaluate(lambda x: F.flatten(json_values(x, ArrayType(StringType()))), texts)
+    assert lists == [["a", "b"]] + [[]] * 9

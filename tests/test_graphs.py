@@ -6,10 +6,8 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from oddsmill.analytics.network import cash_flow_rank, trading_core, wallet_groups
-from oddsmill.analytics.similarity import market_overlaps
-from oddsmill.schemas import TRADES
-from tests.tables import EXCHANGE, frame, trade, values
+from oddsmill.analytics.network import similar_markets, wallet_components, wallet_flow_rank, wallet_trading_core
+from tests.tables import EXCHANGE, trade, values, write_tables
 
 dice = random.Random(3)
 DEALS = [
@@ -34,13 +32,13 @@ for linked in LINKED:
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
-def trades(spark, request):
+def data(request, tmp_path):
     if request.param == "shuffled":
         request.getfixturevalue("as_if_large")
-    return frame(spark, TRADES, ROWS + ROWS[::9])
+    return write_tables(tmp_path, trades=ROWS + ROWS[::9])
 
 
-def test_groups_equal_a_flood_fill(trades):
+def test_groups_equal_a_flood_fill(spark, data):
     expected, unvisited = [], set(WALLETS)
     while unvisited:
         group, frontier = set(), {min(unvisited)}
@@ -50,19 +48,19 @@ def test_groups_equal_a_flood_fill(trades):
         unvisited -= group
         lowest = min(group)
         expected += [(wallet, lowest, len(group)) for wallet in group]
-    assert values(wallet_groups(trades), "wallet", "group_id", "group_size") == sorted(expected)
+    assert values(wallet_components(spark, data), "wallet", "group_id", "group_size") == sorted(expected)
 
 
-def test_core_equals_repeated_peeling(trades):
+def test_core_equals_repeated_peeling(spark, data):
     core = set(WALLETS)
     while weak := {wallet for wallet in core if len(NEIGHBOURS[wallet] & core) < 5}:
         core -= weak
     expected = sorted((wallet, len(NEIGHBOURS[wallet] & core), len(NEIGHBOURS[wallet])) for wallet in core)
     assert {"hub", "ring0"} <= core
-    assert values(trading_core(trades), "wallet", "core_links", "all_links") == expected
+    assert values(wallet_trading_core(spark, data), "wallet", "core_links", "all_links") == expected
 
 
-def test_rank_equals_power_iteration(trades):
+def test_rank_equals_power_iteration(spark, data):
     paid = defaultdict(Counter)
     for row in LINKED:
         buyer, seller = ("maker", "taker") if row["maker_direction"] == "BUY" else ("taker", "maker")
@@ -76,16 +74,16 @@ def test_rank_equals_power_iteration(trades):
             for seller, usd in payments.items():
                 received[seller] += scores[buyer] * usd / total
         scores = {wallet: 0.15 / len(WALLETS) + 0.85 * received[wallet] for wallet in WALLETS}
-    assert dict(cash_flow_rank(trades).collect()) == pytest.approx(scores, rel=1e-9)
+    assert dict(wallet_flow_rank(spark, data).collect()) == pytest.approx(scores, rel=1e-9)
 
 
-@pytest.mark.parametrize("analysis", [wallet_groups, trading_core, cash_flow_rank])
-def test_no_trades_give_no_wallets(spark, analysis):
-    assert analysis(frame(spark, TRADES, [])).count() == 0
+@pytest.mark.parametrize("analysis", [wallet_components, wallet_trading_core, wallet_flow_rank])
+def test_no_trades_give_no_wallets(spark, empty, analysis):
+    assert analysis(spark, empty).count() == 0
 
 
 @pytest.mark.parametrize(("min_jaccard", "min_wallets"), [(0.4, 10), (0.25, 1), (1.0, 2)])
-def test_similar_markets_are_exactly_those_of_all_pairs(spark, min_jaccard, min_wallets):
+def test_similar_markets_are_exactly_those_of_all_pairs(spark, tmp_path, min_jaccard, min_wallets):
     picker = random.Random(4)
     crowds = {str(n): {"everywhere", *map(str, picker.sample(range(24), picker.randrange(20)))} for n in range(70)}
     members = [(market, wallet) for market, crowd in crowds.items() for wallet in crowd]
@@ -95,5 +93,5 @@ def test_similar_markets_are_exactly_those_of_all_pairs(spark, min_jaccard, min_
         for a, b in combinations(sorted(market for market in crowds if len(crowds[market]) >= min_wallets), 2)
         if (jaccard := len(crowds[a] & crowds[b]) / len(crowds[a] | crowds[b])) >= min_jaccard
     ]
-    found = market_overlaps(frame(spark, TRADES, rows), min_jaccard, min_wallets)
+    found = similar_markets(spark, write_tables(tmp_path, trades=rows), min_jaccard, min_wallets)
     assert values(found, "market_a", "market_b", "n_shared", "jaccard") == expected

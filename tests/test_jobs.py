@@ -2,70 +2,24 @@
 
 import math
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from oddsmill.plans import audit, clean, ingest, markets, merge, process, sync
-from oddsmill.plans.derived import CHAIN_TABLES
-from oddsmill.queries.cleaning import clean_all
-from oddsmill.schemas import (
-    FILLS,
-    FILLS_BACKUP,
-    MARKET_FEED,
-    MARKETS,
-    MISSING_MARKETS,
-    PENDING_RANGES,
-    QUANT,
-    QUARANTINED_FILLS,
-    RAW_LOGS,
-    SOUND_FILLS,
-    TRADES,
-    UPDOWN_MARKETS,
-    USERS,
-)
-from oddsmill.sources.lake import MissingTableError
-from tests.tables import (
-    EXCHANGE,
-    attempt,
-    fill,
-    local_path,
-    log_of,
-    market,
-    reopened,
-    response,
-    trade,
-    values,
-    write_rows,
-)
+from oddsmill.plans import auditing, cleaning, ingestion, markets, merging, processing, routines
+from oddsmill.schemas import CHAIN_TABLES, FILLS, RAW_LOGS
+from oddsmill.sources.staging import StagedRun
+from tests.tables import EXCHANGE, attempt, fill, log_of, market, response, trade, values, write_rows, write_tables
 
 UPDOWN = "Bitcoin Up or Down on July 5"
 
 
-def blocks(lake, table):
-    return values(reopened(lake).read(table, optional=True), "block_number")
-
-
-def land(lake, table, rows, name=None):
-    write_rows(local_path(lake.inbox) / (name or f"{table.name}.parquet"), table, rows)
-
-
-def previews(lake):
-    return sorted(path.stem for path in local_path(lake.root).glob("previews/*.csv"))
-
-
-def lines_in(folder):
-    return [line for path in sorted(local_path(folder).glob("part-*")) for line in path.read_text().splitlines()]
-
-
-def contents(lake, tables):
-    return {table.name: sorted(map(str, reopened(lake).read(table, optional=True).collect())) for table in tables}
-
-
-@pytest.fixture
-def lake(make_lake):
+def write_exchange(folder: Path) -> str:
     """Blocks 10 and 12 are stored. Block 11 was retried, 13 to 15 are new, and market 2 is newly listed."""
     fills = [fill(10), fill(11), fill(12, maker_asset_id="21"), fill(13), fill(14, maker_asset_id="31"), fill(15)]
-    return make_lake(
+    return write_tables(
+        folder,
         order_fills=[fills[0], fills[2]],
         raw_logs=[
             *map(log_of, fills[1:]),
@@ -78,224 +32,303 @@ def lake(make_lake):
     )
 
 
-def test_a_range_goes_to_session_tables_until_they_are_merged_once(lake):
-    done = ingest.ingest_range(lake, 14, 17)
-    assert done["rows"] == {"order_fills": 2, "trades": 2, "quant": 2, "users": 4}
-    assert done["logs_dropped"] == {"unreadable_block": 1, "no_time": 1}
-    assert previews(lake) == ["order_fills", "quant", "trades", "users"]
-    assert (blocks(lake, FILLS), blocks(lake, TRADES)) == ([10, 12], [])
-    assert [merge.consolidate_sessions(lake)["files"] for _ in range(2)] == [4, 0]
-    assert (blocks(lake, FILLS), blocks(lake, USERS)) == ([10, 12, 14, 15], [14, 14, 15, 15])
+@pytest.fixture
+def folder(tmp_path) -> Path:
+    """The data folder that jobs change in place. Its name has characters that URIs treat specially."""
+    return tmp_path / "the data+1"
+
+
+@pytest.fixture
+def exchange(folder):
+    write_exchange(folder)
+
 
+@pytest.fixture
+def run(spark, folder):
+    return lambda job, **options: job(spark, str(folder), str(folder), **options)
 
-def test_the_last_blocks_are_counted_from_the_highest_landed_and_can_be_appended_at_once(lake):
-    assert ingest.latest_blocks(lake, 3) == (15, 17)
-    ingest.ingest_range(lake, 15, 17, append=True)
-    assert (blocks(lake, FILLS), blocks(lake, QUANT)) == ([10, 12, 15], [15])
 
+@pytest.fixture
+def blocks(spark, folder):
+    """The block numbers in the stored tables that fit a pattern."""
+
+    def read(pattern: str) -> list[int]:
+        return values(spark.read.schema(FILLS).parquet(*map(str, folder.glob(f"{pattern}.parquet"))), "block_number")
 
-@pytest.mark.parametrize("block_range", [(0, 5), (-1, None), (6, 5)])
-def test_impossible_ranges_are_refused(lake, block_range):
+    return read
+
+
+def previews(folder: Path) -> list[str]:
+    return sorted(path.stem for path in folder.glob("previews/*.csv"))
+
+
+def lines_in(folder: Path) -> list[str]:
+    return [line for path in sorted(folder.glob("part-*")) for line in path.read_text().splitlines()]
+
+
+def test_a_range_goes_to_session_files_until_they_are_merged_once(exchange, run, blocks, folder, caplog):
+    assert values(run(ingestion.ingest_onchain_range, block_range=(14, 17)), "block_number") == [14, 15]
+    assert "{'order_fills': 2, 'trades': 2, 'quant': 2, 'users': 4}" in caplog.text
+    assert "dropped 1 logs without a block and 1 without a time" in caplog.text
+    assert previews(folder) == ["order_fills", "quant", "trades", "users"]
+    assert (blocks("order_fills"), blocks("trades"), blocks("quant_session_*")) == ([10, 12], [], [14, 15])
+    for _ in range(2):
+        run(merging.merge_sessions)
+        assert (blocks("order_fills"), blocks("users")) == ([10, 12, 14, 15], [14, 14, 15, 15])
+        assert blocks("*_session_*") == []
+
+
+def test_the_last_blocks_are_counted_from_the_highest_landed_and_can_be_appended_at_once(exchange, run, blocks):
+    assert values(run(ingestion.ingest_onchain_range, last_blocks=3, merge=True), "block_number") == [15]
+    assert (blocks("order_fills"), blocks("quant")) == ([10, 12, 15], [15])
+
+
+@pytest.mark.parametrize("options", [{"block_range": (0, 5)}, {"block_range": (6, 5)}, {"last_blocks": -1}])
+def test_impossible_ranges_are_refused(run, options):
     with pytest.raises(ValueError, match="range"):
-        ingest.ingest_range(lake, *block_range)
+        run(ingestion.ingest_onchain_range, **options)
 
 
-def test_continuing_after_a_stop_neither_loses_nor_doubles(lake, stop_at):
-    assert stop_at(partial(ingest.ingest_new_blocks, lake))
-    assert (blocks(lake, FILLS), reopened(lake).progress(ingest.LAST_BLOCK)) == ([10, 12], None)
-    assert [ingest.ingest_new_blocks(reopened(lake))["rows"]["trades"] for _ in range(2)] == [3, 0]
-    assert (blocks(lake, FILLS), blocks(lake, QUANT)) == ([10, 12, 13, 14, 15], [13, 14, 15])
+def test_continuing_after_a_stop_neither_loses_nor_doubles(exchange, run, blocks, folder, stop_at):
+    assert stop_at(partial(run, ingestion.ingest_onchain_continue))
+    assert (blocks("order_fills"), list(folder.glob("_progress/*"))) == ([10, 12], [])
+    assert [run(ingestion.ingest_onchain_continue).count() for _ in range(2)] == [3, 0]
+    assert (blocks("order_fills"), blocks("quant")) == ([10, 12, 13, 14, 15], [13, 14, 15])
 
 
-def test_only_files_with_wanted_blocks_are_decoded_but_times_come_from_whole_requests(make_lake, monkeypatch):
-    monkeypatch.setattr(ingest, "LARGE_LANDING_BYTES", 0)
-    lake = make_lake(block_headers=[{"block_number": 10, "ts": 100}])
+def test_only_files_with_wanted_blocks_are_decoded_but_times_come_from_whole_requests(spark, folder, monkeypatch):
+    monkeypatch.setattr(ingestion, "MANY_LANDED_FILES", 0)
     for block in range(10, 15):
-        land(lake, RAW_LOGS, [log_of(fill(block), block_timestamp=None)], f"raw_logs.parquet/{block}.parquet")
-    logs = ingest.timed_logs(lake, "block_number > 12")
-    assert (values(logs, "ts"), len(logs.inputFiles())) == ([106, 108], 2)
+        write_rows(folder / f"{block}.parquet", RAW_LOGS, [log_of(fill(block), block_timestamp=None)])
+    headers = spark.createDataFrame([(10, 100)], "block_number bigint, ts bigint")
+    logs = ingestion.timed_logs(spark.read.parquet(str(folder)), headers, F.col("block_number") > 12)
+    assert (values(logs, "ts"), logs.rdd.getNumPartitions()) == ([106, 108], 2)
+
 
+def test_a_range_that_adjoins_the_saved_block_moves_it_on(exchange, run, blocks):
+    earlier = run(StagedRun)
+    earlier.save("last_block", 12)
+    earlier.commit()
+    run(ingestion.ingest_onchain_range, block_range=(13, 14), merge=True)
+    run(ingestion.ingest_onchain_continue)
+    assert blocks("order_fills") == [10, 12, 13, 14, 15]
 
-def test_a_range_that_adjoins_the_saved_block_moves_it_on(lake):
-    lake.publish("test", progress={ingest.LAST_BLOCK: 12})
-    ingest.ingest_range(lake, 13, 14, append=True)
-    ingest.ingest_new_blocks(lake)
-    assert blocks(lake, FILLS) == [10, 12, 13, 14, 15]
 
+def test_refetch_reads_text_files_and_lists_what_still_fails(exchange, run, blocks, folder, caplog):
+    (folder / "failed_blocks_1.txt").write_text("11-12\n# stopped\n 12 - 13 \r\n90-99\n13-14\n9-5\n")
+    run(routines.refetch_failed_ranges)
+    assert "2 ranges have succeeded and 2 still fail" in caplog.text
+    assert lines_in(folder / "still_failing.txt") == ["13-14", "90-99"]
+    assert (blocks("order_fills"), blocks("orderfilled_refetched_*")) == ([10, 12], [11, 12, 13])
+    assert blocks("quant_refetched_*") == [11, 12, 13]
 
-def test_refetch_reads_text_files_and_lists_what_still_fails(lake):
-    (local_path(lake.inbox) / "failed_blocks_1.txt").write_text("11-12\n# stopped\n 12 - 13 \r\n90-99\n13-14\n9-5\n")
-    done = ingest.refetch_failed(lake)
-    assert (done["ranges_recovered"], done["ranges_failing"], done["rows"]["order_fills"]) == (2, 2, 3)
-    assert lines_in(done["still_failing"]) == ["13-14", "90-99"]
-    assert blocks(lake, FILLS) == [10, 12]
 
+def test_a_rebuild_continues_after_its_saved_block(exchange, run, blocks):
+    run(ingestion.rebuild_updown_fills, first_block=1, last_block=13)
+    assert blocks("order_fills") == [11, 13]
+    for _ in range(2):
+        run(ingestion.rebuild_updown_fills, first_block=1)
+        assert (blocks("order_fills"), blocks("backups/*/order_fills")) == ([11, 13, 15], [10, 12])
 
-def test_a_rebuild_continues_after_its_saved_block(lake):
-    ingest.rebuild_updown(lake, first_block=1, last_block=13)
-    assert blocks(lake, FILLS) == [11, 13]
-    assert [ingest.rebuild_updown(reopened(lake), first_block=1)["rows"] for _ in range(2)] == [1, 0]
-    assert (blocks(lake, FILLS), blocks(lake, FILLS_BACKUP)) == ([11, 13, 15], [10, 12])
 
+@pytest.mark.parametrize("routine", [routines.sync_all, routines.update_all])
+def test_a_routine_that_is_stopped_in_every_stage_ends_like_one_that_is_not(spark, tmp_path, stop_at, routine):
+    def contents(data: str) -> dict[str, list[str]]:
+        tables = {path.stem: spark.read.parquet(str(path)).drop("status") for path in Path(data).glob("*.parquet")}
+        return {name: sorted(map(str, rows.collect())) for name, rows in tables.items()}
 
-@pytest.mark.parametrize("routine", [sync.sync, partial(sync.update, clean=True)], ids=["sync", "update"])
-def test_a_routine_that_is_stopped_in_every_stage_ends_like_one_that_is_not(spark, lake, stop_at, routine):
-    tables = (*CHAIN_TABLES, MARKETS, MISSING_MARKETS, UPDOWN_MARKETS, PENDING_RANGES)
-    undisturbed = type(lake).trial(spark, lake.inbox)
-    routine(undisturbed)
+    calm, disturbed = write_exchange(tmp_path / "calm"), write_exchange(tmp_path / "disturbed")
+    routine(spark, calm, calm)
+    expected = contents(calm)
+    assert set(CHAIN_TABLES) <= set(expected)
     n_stops = 0
-    while stop_at(partial(routine, reopened(lake)), n_stops + 1):
+    while stop_at(partial(routine, spark, disturbed, disturbed), n_stops + 1):
         n_stops += 1
     assert n_stops >= 4
-    assert contents(lake, tables) == contents(undisturbed, tables)
-    routine(reopened(lake))
-    assert contents(lake, tables) == contents(undisturbed, tables)
+    assert contents(disturbed) == expected
+    routine(spark, disturbed, disturbed)
+    assert contents(disturbed) == expected
 
 
-def test_sync_takes_retries_and_new_markets_and_can_stop_before_processing(lake):
-    sync.sync(lake, process=False)
-    assert values(merge.fills_with_origin(lake), "block_number", "origin")[:2] == [(10, "main"), (11, "retry")]
-    assert (values(lake.read(PENDING_RANGES), "start_block"), lake.has(TRADES)) == ([11, 90], False)
-    sync.sync(lake)
-    assert blocks(lake, TRADES) == [10, 11, 12, 13, 15]
+def test_sync_takes_retries_and_new_markets_and_can_stop_before_processing(spark, exchange, run, blocks, folder):
+    fills = run(routines.sync_all, process=False)
+    assert values(fills, "block_number", "origin")[:2] == [(10, "main"), (11, "retry")]
+    assert values(spark.read.parquet(f"{folder}/pending_ranges.parquet"), "start_block") == [11, 90]
+    assert blocks("trades") == []
+    run(routines.sync_all)
+    assert blocks("trades") == [10, 11, 12, 13, 15]
 
 
-def test_a_later_sync_appends_and_finds_the_old_fills_of_a_newly_admitted_market(lake):
-    sync.sync(lake)
-    history = lake.folders(FILLS)
-    land(lake, RAW_LOGS, [log_of(fill(15)), log_of(fill(18))])
-    land(lake, MARKET_FEED, [response(3, 3, events=[{"title": UPDOWN}])])
-    assert values(sync.sync(lake).parts[TRADES.name].rows, "block_number") == [14, 18]
-    assert lake.folders(FILLS)[:-1] == history
+def test_a_later_sync_appends_and_finds_the_old_fills_of_a_newly_admitted_market(exchange, run, folder):
+    run(routines.sync_all)
+    history = set(folder.glob("order_fills.parquet/*.parquet"))
+    newly_listed = response(3, 3, events=[{"title": UPDOWN}])
+    write_tables(folder, raw_logs=[log_of(fill(15)), log_of(fill(18))], market_feed=[newly_listed])
+    assert values(run(routines.sync_all), "block_number") == [14, 18]
+    assert history < set(folder.glob("order_fills.parquet/*.parquet"))
 
 
-def test_synced_sessions_are_not_doubled_by_a_later_consolidation(lake):
-    ingest.ingest_range(lake, 13, 13)
-    sync.sync(lake)
-    assert merge.consolidate_sessions(lake)["files"] == 0
-    assert blocks(lake, TRADES).count(13) == 1
+def test_synced_sessions_are_not_doubled_by_a_later_consolidation(exchange, run, blocks):
+    run(ingestion.ingest_onchain_range, block_range=(13, 13))
+    run(routines.sync_all)
+    run(merging.merge_sessions)
+    assert blocks("trades").count(13) == blocks("order_fills").count(13) == 1
 
 
-def test_a_full_rebuild_resumes_at_its_next_chunk_and_shows_nothing_before_the_end(make_lake):
-    lake = make_lake(markets=[market(1)], trades=[trade(99)])
+def test_a_full_rebuild_resumes_at_its_next_chunk_and_shows_nothing_before_the_end(run, blocks, folder, stop_at):
+    write_tables(folder, markets=[market(1)], trades=[trade(99)])
     for number in range(3):
-        land(lake, FILLS, [fill(number)], f"order_fills.parquet/{number}.parquet")
-    assert process.process_history(lake, chunk_bytes=1, max_chunks=2)["chunks_done"] == 2
-    assert blocks(lake, TRADES) == [99]
-    done = process.process_history(reopened(lake), chunk_bytes=1, max_chunks=1)
-    assert done["rows"] == {"trades": 3, "quant": 3, "users": 6}
-    assert (blocks(lake, TRADES), previews(lake)) == ([0, 1, 2], ["quant", "trades", "users"])
+        write_rows(folder / "order_fills.parquet" / f"{number}.parquet", FILLS, [fill(number)])
+    rebuild = partial(run, processing.process_historical_full, chunk_bytes=1)
+    rebuild(max_chunks=2)
+    assert stop_at(partial(rebuild, max_chunks=1), 2)
+    assert blocks("trades") == [99]
+    rebuild(max_chunks=0)
+    assert (blocks("trades"), blocks("users")) == ([0, 1, 2], [0, 0, 1, 1, 2, 2])
+    assert previews(folder) == ["quant", "trades", "users"]
+
+
+def test_without_a_stored_filter_nothing_is_filtered(exchange, run):
+    assert values(run(processing.process_updown_trades, build_filter=False), "block_number") == [10, 12]
+    assert values(run(processing.process_updown_trades), "block_number") == [10]
+    run(markets.lift_updown_filter)
+    assert values(run(processing.process_updown_trades, build_filter=False), "block_number") == [10, 12]
 
 
-def test_incremental_runs_find_late_fills_and_nothing_twice(lake, stop_at):
-    process.process_history(lake)
-    land(lake, FILLS, [fill(3), fill(3), fill(10)], "orderfilled_session_1.parquet")
-    merge.consolidate_sessions(lake)
-    assert stop_at(partial(process.process_new_fills, lake))
-    assert [process.process_new_fills(reopened(lake))["rows"]["users"] for _ in range(2)] == [2, 0]
-    assert blocks(lake, QUANT) == [3, 10, 12]
+def test_incremental_runs_find_late_fills_and_nothing_twice(exchange, run, blocks, folder, stop_at):
+    run(processing.process_historical_full)
+    write_rows(folder / "orderfilled_session_1.parquet", FILLS, [fill(3), fill(3), fill(10)])
+    run(merging.merge_sessions)
+    assert stop_at(partial(run, processing.process_new_fills))
+    assert [run(processing.process_new_fills).count() for _ in range(2)] == [1, 0]
+    assert (blocks("quant"), blocks("users")) == ([3, 10, 12], [3, 3, 10, 10, 12, 12])
 
 
-def test_recovery_can_be_skipped(lake):
-    land(lake, FILLS, [fill(1), fill(2, maker_asset_id="31")])
-    assert process.rebuild_trades(lake, recover=False)["matched_share"] == 0.5
-    assert process.rebuild_trades(lake)["matched_share"] == 1
-    assert values(lake.read(MISSING_MARKETS), "id") == ["3"]
+def test_recovery_can_be_skipped(spark, exchange, run, folder, caplog):
+    write_tables(folder, order_fills=[fill(1), fill(2, maker_asset_id="31")])
+    assert values(run(processing.process_with_recovery, recover=False), "market_id") == ["", "1"]
+    assert "1 of 2 trades have a market (50.0%)" in caplog.text
+    assert values(run(processing.process_with_recovery), "market_id") == ["1", "3"]
+    assert values(spark.read.parquet(f"{folder}/missing_markets.parquet"), "id") == ["3"]
 
 
 @pytest.mark.parametrize(
     ("job", "table"),
     [
-        (process.process_history, "order_fills"),
-        (clean.clean_tables, "trades"),
-        (markets.refresh_open, "markets"),
-        (markets.shrink_fills, "updown_markets"),
+        (processing.process_historical_full, "order_fills"),
+        (cleaning.clean_all, "trades"),
+        (markets.refresh_open_markets, "markets"),
+        (partial(markets.filter_updown_fills, build_filter=False), "updown_markets"),
     ],
 )
-def test_a_job_names_the_input_that_it_lacks(make_lake, job, table):
-    with pytest.raises(MissingTableError, match=f"'{table}'"):
-        job(make_lake())
+def test_a_job_names_the_input_that_it_lacks(run, job, table):
+    with pytest.raises(FileNotFoundError, match=f"'{table}'"):
+        run(job)
 
 
-def test_new_markets_are_added_once(lake):
-    assert [markets.add_new_markets(lake).figures for _ in range(2)] == [{"total": 2, "new": 1}, {"total": 2, "new": 0}]
-    assert (lake.progress(markets.LAST_FEED_ID), previews(lake)) == (2, ["markets"])
+def test_new_markets_are_added_once(exchange, run, folder, caplog):
+    assert values(run(markets.ingest_new_markets), "id", "is_new") == [("1", False), ("2", True)]
+    assert "2 markets in all, 1 of them new" in caplog.text
+    for from_start in (False, True):
+        assert values(run(markets.ingest_new_markets, from_start=from_start), "is_new") == [False, False]
+    assert (run(StagedRun).saved("last_feed_id"), previews(folder)) == (2, ["markets"])
 
 
-def test_a_refresh_does_not_drift_when_it_changes_a_token(make_lake):
+def test_a_refresh_does_not_drift_when_it_changes_a_token(run, folder, caplog):
     feed = [response(1, 1, "11", clobTokenIds=["12", "11"]), response(2, 1, "12", closed=True)]
-    lake = make_lake(markets=[market(1), market(2), market(3, closed=True)], market_feed=feed)
+    write_tables(folder, markets=[market(1), market(2), market(3, closed=True)], market_feed=feed)
     for _ in range(2):
-        done = markets.refresh_open(lake)
-        assert (done["open"], done["updated"], done["newly_closed"]) == (2, 1, 0)
-
-
-def test_shrinking_keeps_the_first_backup_and_dry_runs_write_nothing(lake):
-    assert markets.build_filter(lake, preview=True)["kinds"] == {"BTC daily": 1}
-    assert not local_path(lake.root).exists()
-    markets.build_filter(lake)
-    assert (markets.shrink_fills(lake, dry_run=True)["share"], blocks(lake, FILLS)) == (0.5, [10, 12])
+        refreshed = values(run(markets.refresh_open_markets), "token1", "status")
+        assert refreshed == [("12", "updated"), ("21", "kept"), ("31", "kept")]
+    assert "of 2 open markets, 1 were updated and 0 have closed" in caplog.text
+
+
+def test_shrinking_keeps_a_backup_and_dry_runs_write_nothing(exchange, run, blocks, folder, caplog):
+    files_before = set(folder.rglob("*"))
+    assert values(run(markets.build_updown_filter, preview=True), "asset", "period") == [("BTC", "daily")]
+    run(markets.filter_updown_fills, dry_run=True)
+    assert "kept 1 of 2 fills (50.0%)" in caplog.text
+    assert set(folder.rglob("*")) == files_before
+    run(markets.filter_updown_fills)
+    assert (blocks("order_fills"), blocks("backups/*/order_fills")) == ([10], [10, 12])
+    run(markets.filter_updown_fills, build_filter=False)
+    assert (blocks("order_fills"), blocks("backups/*/order_fills")) == ([10], [10, 10, 12])
+
+
+def test_lifting_the_filter_brings_in_the_skipped_fills(exchange, run):
+    run(markets.build_updown_filter)
+    run(processing.process_new_fills)
+    run(markets.lift_updown_filter)
+    assert values(run(processing.process_new_fills), "block_number") == [12]
+
+
+@pytest.mark.parametrize("out", ["the data+1", "elsewhere"])
+def test_a_failed_merge_keeps_its_inputs_and_a_rewritten_file_is_merged_again(spark, folder, stop_at, caplog, out):
+    merge = partial(merging.merge_sessions, spark, write_exchange(folder), str(folder.with_name(out)))
+    write_rows(folder / "orderfilled_append.parquet", FILLS, [fill(20)])
+    # Deliberately not Parquet, as a run that was cut off leaves it.
+    (folder / "orderfilled_session_cut.parquet").write_text("PAR1 and then nothing")
+    assert stop_at(merge)
     for _ in range(2):
-        markets.shrink_fills(lake)
-    assert (blocks(lake, FILLS), blocks(lake, FILLS_BACKUP)) == ([10], [10, 12])
+        assert values(merge(), "block_number") == [10, 12, 20]
+    assert "orderfilled_session_cut.parquet: unreadable" in caplog.text
+    write_rows(folder / "orderfilled_append.parquet", FILLS, [fill(21), fill(22)])
+    assert values(merge(), "block_number") == [10, 12, 20, 21, 22]
+
+
+def test_packed_session_files_are_merged_once_and_pending_ones_wait_for_their_merge(exchange, run, blocks, folder):
+    key = {"contract": "", "order_hash": "", "log_index": 0, "row_no": 1}
+    packed = [
+        key | {"source_file": f"orderfilled_{kind}_1.parquet", "transaction_hash": kind, "block_number": block}
+        for kind, block in (("session", "20.0"), ("pending", "21"))
+    ]
+    write_tables(folder, fill_sessions=packed)
+    for _ in range(2):
+        run(merging.merge_sessions)
+        assert blocks("order_fills") == [10, 12, 20]
+    run(merging.merge_fills_dedup)
+    assert blocks("order_fills") == [10, 12, 20, 21]
 
 
-def test_lifting_the_filter_brings_in_the_skipped_fills(lake):
-    markets.build_filter(lake)
-    process.process_new_fills(lake)
-    markets.lift_filter(lake)
-    assert values(process.process_new_fills(lake).parts[TRADES.name].rows, "block_number") == [12]
+def test_a_merge_rewrites_only_what_was_added_since_the_last(exchange, run, blocks, folder, caplog):
+    run(merging.merge_fills_dedup)
+    history = set(folder.glob("order_fills.parquet/*.parquet"))
+    write_rows(folder / "orderfilled_append.parquet", FILLS, [fill(10, maker=""), fill(20), fill(20)])
+    run(merging.merge_sessions)
+    run(merging.merge_fills_dedup)
+    assert "read 3 rows, wrote 1 and removed 2 copies" in caplog.text
+    assert blocks("order_fills") == [10, 12, 20]
+    assert history < set(folder.glob("order_fills.parquet/*.parquet"))
 
 
-def test_a_failed_merge_keeps_its_inputs_and_a_rewritten_file_is_merged_again(lake, stop_at):
-    land(lake, FILLS, [fill(20)], "orderfilled_append.parquet")
-    # Deliberately not Parquet, as a run that was cut off leaves it.
-    (local_path(lake.inbox) / "orderfilled_session_cut.parquet").write_text("PAR1 and then nothing")
-    assert stop_at(partial(merge.consolidate_sessions, lake))
-    done = merge.consolidate_sessions(lake)
-    assert (done["files"], list(done["skipped"].values())) == (1, ["unreadable"])
-    assert merge.consolidate_sessions(lake)["files"] == 0
-    land(lake, FILLS, [fill(21), fill(22)], "orderfilled_append.parquet")
-    merge.consolidate_sessions(lake)
-    assert blocks(lake, FILLS) == [10, 12, 20, 21, 22]
-
-
-def test_a_merge_rewrites_only_what_was_added_since_the_last(lake):
-    merge.merge_fills(lake)
-    history = lake.folders(FILLS)
-    land(lake, FILLS, [fill(10, maker=""), fill(20), fill(20)], "orderfilled_append.parquet")
-    merge.consolidate_sessions(lake)
-    done = merge.merge_fills(lake)
-    assert (done["rows_read"], done["rows_written"], done["copies_removed"]) == (5, 1, 2)
-    assert (blocks(lake, FILLS), lake.folders(FILLS)[:-1]) == ([10, 12, 20], history)
-
-
-def test_patterns_give_the_order_of_precedence(lake, tmp_path):
-    write_rows(tmp_path / "a.parquet", FILLS, [fill(10, maker="a"), fill(20, maker="a")])
+def test_patterns_give_the_order_of_precedence(exchange, run, tmp_path, caplog):
+    write_rows(tmp_path / "a[1].parquet", FILLS, [fill(10, maker="a"), fill(20, maker="a")])
     write_rows(tmp_path / "b.parquet", FILLS, [fill(20, maker="z"), fill(20, maker="b")])
-    done = merge.merge_fills(lake, [f"{tmp_path}/b.parquet", f"{tmp_path}/*.parquet"])
-    assert (done["rows_read"], done["rows_written"], done["copies_removed"]) == (6, 3, 3)
-    assert values(lake.read(FILLS), "block_number", "left(maker, 2)") == [(10, "0x"), (12, "0x"), (20, "z")]
+    merged = run(merging.merge_fills_dedup, patterns=[f"{tmp_path}/b.parquet", f"{tmp_path}/*.parquet"])
+    assert "read 6 rows, wrote 3 and removed 3 copies" in caplog.text
+    assert values(merged, "block_number", F.substring("maker", 1, 2)) == [(10, "0x"), (12, "0x"), (20, "z")]
 
 
-def test_cleaning_accounts_for_every_trade_and_a_trial_spares_the_tables(spark, make_lake):
+def test_cleaning_accounts_for_every_trade_and_a_trial_spares_the_tables(spark, run, blocks, folder):
     odd = [trade(4, price=math.nan), trade(5, price=None, taker=EXCHANGE), trade(6, taker=EXCHANGE.upper())]
-    lake = make_lake(trades=[trade(3, taker=None), trade(1), trade(1), *odd])
-    accounts = clean_all(spark, lake.inbox)
-    figures = values(accounts, "table_name", "output_rows", "ratio", "no_price_rows", "exchange_rows")
+    write_tables(folder, trades=[trade(3, taker=None), trade(1), trade(1), *odd])
+    figures = values(run(cleaning.clean_all), "table_name", "output_rows", "ratio", "no_price_rows", "exchange_rows")
     assert figures == [("quant", 3, 0.5, 2, 1), ("users", 6, 1.0, 2, 1)]
-    clean.clean_tables(lake)
-    assert values(clean.clean_tables(lake, trial_rows=2).parts["quant_trial"].rows, "block_number") == [1, 1]
-    assert [row.wallet for row in lake.read(USERS).collect()] == ["a", "a", "a", "b", "b", None]
+    run(cleaning.clean_all, trial_rows=2)
+    assert blocks("quant_trial") == [1, 1]
+    users = spark.read.parquet(f"{folder}/users.parquet")
+    assert [row.wallet for row in users.collect()] == ["a", "a", "a", "b", "b", None]
+    assert values(run(merging.remove_copies, table="users"), "block_number") == [1, 1, 3, 3]
 
 
-def test_quarantined_and_sound_fills_add_up_to_the_input(make_lake):
-    lake = make_lake(order_fills=[fill(1), fill(1), fill(2, ts=0), fill(3, maker=None, maker_amount_filled="x")])
-    audit.quarantine_fills(lake)
-    faulty = lake.read(QUARANTINED_FILLS)
-    assert values(faulty, "reason") == ["bad_amount", "bad_time"]
-    assert sorted(faulty.drop("reason").union(lake.read(SOUND_FILLS)).collect()) == lake.read(FILLS).collect()
+def test_quarantined_and_sound_fills_add_up_to_the_input(spark, run, folder):
+    fills = [fill(1), fill(1), fill(2, ts=0), fill(3, maker=None, maker_amount_filled="x")]
+    write_tables(folder, order_fills=fills)
+    assert values(run(auditing.quarantine_bad_fills), "reason") == ["bad_amount", "bad_time"]
+    both = spark.read.schema(FILLS).parquet(f"{folder}/quarantined_fills.parquet", f"{folder}/sound_fills.parquet")
+    assert [row.asDict() for row in sorted(both.collect())] == fills
 
 
-def test_uncovered_stretches_are_written_as_text(lake):
-    assert lines_in(audit.list_uncovered(lake)["text"]) == ["14-99"]
+def test_uncovered_stretches_are_written_as_text(exchange, run, folder):
+    run(auditing.uncovered_ranges)
+    assert lines_in(folder / "uncovered_ranges.txt") == ["14-99"]

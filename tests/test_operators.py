@@ -3,19 +3,18 @@
 import math
 
 import pytest
-
-from oddsmill.analytics import behaviour, positions, prices
-from oddsmill.operators import coverage
-from oddsmill.operators.block_times import block_times
-from oddsmill.operators.cleaning import in_market_order, quant_view, users_view
-from oddsmill.operators.decoding import decode_logs
-from oddsmill.operators.markets import with_settlement
-from oddsmill.operators.merging import compare_versions
-from oddsmill.operators.tokens import token_dimension
-from oddsmill.operators.trades import TokenMap, extract_trades
-from oddsmill.operators.updown import updown_markets
+from pyspark.sql import functions as F
+
+from oddsmill.analytics import prices, wallets
+from oddsmill.plans.auditing import uncovered_stretches
+from oddsmill.plans.cleaning import in_stored_order, quant_view, users_view
+from oddsmill.plans.ingestion import block_times, decode_logs
+from oddsmill.plans.markets import market_settlement, updown_markets
+from oddsmill.plans.merging import compare_versions
+from oddsmill.plans.processing import process_historical_full, process_updown_trades, token_owners
+from oddsmill.plans.routines import count_fills_per_range
 from oddsmill.schemas import BLOCK_HEADERS, FETCH_ATTEMPTS, FILLS, MARKETS, RAW_LOGS, TRADES
-from tests.tables import EXCHANGE, NOON, attempt, fill, frame, log_of, market, trade, values
+from tests.tables import EXCHANGE, NOON, attempt, fill, frame, log_of, market, trade, values, write_tables
 
 
 def in_order(result, *columns):
@@ -52,7 +51,7 @@ def test_three_untimed_blocks_take_headers_and_four_are_estimated(spark, blocks,
     assert [row[1:] for row in values(block_times(logs, headers), "block_number", "ts", "ts_source")] == expected
 
 
-def test_fills_become_trades(spark):
+def test_fills_become_trades(spark, tmp_path):
     fills = [
         fill(0),
         fill(1, maker_asset_id="0", taker_asset_id="12", maker_amount_filled="1000000"),
@@ -62,7 +61,7 @@ def test_fills_become_trades(spark):
         fill(5, maker_amount_filled="0", event_name=None),
         *(fill(6, maker_asset_id="0"), fill(7, contract="Unknown"), fill(8, event_name="OrdersMatched")),
     ]
-    trades = extract_trades(frame(spark, FILLS, fills), TokenMap.of(frame(spark, MARKETS, [market(1)])))
+    trades = process_historical_full(spark, write_tables(tmp_path, order_fills=fills, markets=[market(1)]))
     assert in_order(trades, "market_id", "maker_asset", "taker_asset", "maker_direction", "price", "usd_amount") == [
         ("1", "token1", "USDC", "SELL", 0.4, 4),
         ("1", "USDC", "token2", "BUY", 0.25, 1),
@@ -73,17 +72,17 @@ def test_fills_become_trades(spark):
     ]
 
 
-def test_an_empty_filter_filters_nothing(spark):
-    fills, markets = frame(spark, FILLS, [fill(1), fill(2, maker_asset_id="9")]), frame(spark, MARKETS, [market(1)])
-    assert extract_trades(fills, TokenMap.of(markets, only=markets)).count() == 1
-    assert extract_trades(fills, TokenMap.of(markets, only=markets.limit(0))).count() == 2
+@pytest.mark.parametrize(("title", "n_trades"), [("BTC up or down", 1), ("Who wins?", 2)])
+def test_an_empty_filter_filters_nothing(spark, tmp_path, title, n_trades):
+    fills, markets = [fill(1), fill(2, maker_asset_id="9")], [market(1, event_title=title)]
+    assert process_updown_trades(spark, write_tables(tmp_path, order_fills=fills, markets=markets)).count() == n_trades
 
 
 def test_recovered_markets_win_a_token_and_then_the_newest(spark):
     stored = [market(9, token1="a", token2="b", created_at=None), market(10, token1="b", token2=None, created_at="")]
     recovered = [market(1, token1="", token2="a", question="🎏" * 101)]
-    tokens = token_dimension(frame(spark, MARKETS, stored), frame(spark, MARKETS, recovered))
-    assert values(tokens, "token", "market_id", "side", "length(question)") == [
+    tokens = token_owners(frame(spark, MARKETS, stored), frame(spark, MARKETS, recovered))
+    assert values(tokens, "token", "market_id", "side", F.length("question")) == [
         ("a", "1", "token2", 100),
         ("b", "10", "token1", 0),
     ]
@@ -97,13 +96,13 @@ def test_cleaning_flips_the_price_of_no_but_not_its_direction(spark):
     ]
     trades = frame(spark, TRADES, rows)
     assert in_order(quant_view(trades), "nonusdc_side", "price") == [("token1", 0.7), ("token1", 0.3)]
-    first = users_view(trades).where("block_number = 0")
+    first = users_view(trades).where(F.col("block_number") == 0)
     assert values(first, "role", "token_amount", "price") == [("maker", -10, 0.7), ("taker", 10, 0.7)]
 
 
 def test_ids_sort_as_numbers_and_others_as_zero(spark):
     trades = frame(spark, TRADES, [trade(n, event_id=event) for n, event in enumerate(["10", "12x", "7", ""])])
-    assert [row.event_id for row in in_market_order(trades).collect()] == ["12x", "", "7", "10"]
+    assert [row.event_id for row in in_stored_order(trades, "quant").collect()] == ["12x", "", "7", "10"]
 
 
 @pytest.mark.parametrize(
@@ -124,18 +123,19 @@ def test_updown_markets_are_labelled_by_their_title(spark, title, slug, labels):
     assert values(updown_markets(markets), "asset", "period") == labels
 
 
-def test_only_a_closed_market_with_one_clear_winner_is_settled(spark):
+def test_only_a_closed_market_with_one_clear_winner_is_settled(spark, tmp_path):
     cases = [(True, "['0', '1']"), (True, '["0.99","0.01"]'), (True, "['1', '1']")]
     cases += [(True, "[1, 0]"), (None, "['1', '0']")]
     markets = [market(n, closed=closed, outcome_prices=final) for n, (closed, final) in enumerate(cases)]
-    settled = values(with_settlement(frame(spark, MARKETS, markets)), "id", "coalesce(winning_answer, status)")
+    settlements = market_settlement(spark, write_tables(tmp_path, markets=markets))
+    settled = values(settlements, "id", F.coalesce("winning_answer", "status"))
     assert [outcome for _, outcome in settled] == ["No", "Yes", "unclear", "unclear", "open"]
 
 
 def test_touching_and_nested_successes_leave_no_gap(spark):
     ranges = [(1, 40, False), (5, 20, True), (6, 7, True), (21, 22, True), (24, 30, True), (99, 50, True)]
     attempts = frame(spark, FETCH_ATTEMPTS, [attempt(n, *given) for n, given in enumerate(ranges)])
-    assert values(coverage.uncovered_stretches(attempts), "start_block", "end_block") == [(1, 4), (23, 23), (31, 40)]
+    assert values(uncovered_stretches(attempts), "start_block", "end_block") == [(1, 4), (23, 23), (31, 40)]
 
 
 def test_a_fill_seen_under_two_blocks_counts_once_in_a_range(spark):
@@ -143,7 +143,7 @@ def test_a_fill_seen_under_two_blocks_counts_once_in_a_range(spark):
     fills = frame(spark, FILLS, [*sightings, fill(2, block_number=17)])
     spans = [(0, 9), (10, 10), (10, 17), (11, 40), (0, 10**18)]
     ranges = frame(spark, FETCH_ATTEMPTS, [attempt(0, *span, True) for span in spans])
-    counted = values(coverage.count_fills_per_range(ranges, fills), "start_block", "end_block", "n_fills")
+    counted = values(count_fills_per_range(ranges, fills), "start_block", "end_block", "n_fills")
     assert counted == [(0, 9, 0), (0, 10**18, 2), (10, 10, 1), (10, 17, 2), (11, 40, 2)]
 
 
@@ -153,27 +153,26 @@ def test_comparing_versions_notices_a_changed_row(spark):
     assert tuple(compare_versions(before, after).first()) == (3, 4, 2, 1)
 
 
-def test_fifo_splits_lots_and_lets_a_sale_come_first(spark):
+def test_fifo_splits_lots_and_lets_a_sale_come_first(spark, tmp_path):
     lots = [("SELL", 4.0, 0.9), ("BUY", 3.0, 0.1), ("BUY", 5.0, 0.2), ("SELL", 1.0, 0.5)]
     rows = [trade(n, maker_direction=way, token_amount=size, price=price) for n, (way, size, price) in enumerate(lots)]
-    profits = positions.fifo_profits(frame(spark, TRADES, rows)).where("wallet = 'a'")
+    profits = wallets.wallet_fifo_pnl(spark, write_tables(tmp_path, trades=rows)).where(F.col("wallet") == "a")
     assert values(profits, "matched_tokens", "realized_pnl", "open_tokens", "open_value") == [(5, 3.4, 3, 0.6)]
 
 
-def test_an_hour_ago_is_outside_the_trailing_hour_but_within_a_reversal(spark):
+def test_an_hour_ago_is_outside_the_trailing_hour_but_within_a_reversal(spark, tmp_path):
     rows = [trade(0, ts=NOON), trade(1, ts=NOON + 3599), trade(2, ts=NOON + 3600, maker_direction="BUY")]
-    trades = frame(spark, TRADES, rows)
-    assert in_order(prices.trailing_vwap(trades), "n_trades") == [1, 2, 2]
-    assert in_order(behaviour.reversed_trades(trades), "seconds_apart") == [3600, 1]
+    data = write_tables(tmp_path, trades=rows)
+    assert in_order(prices.rolling_vwap(spark, data), "n_trades") == [1, 2, 2]
+    assert in_order(wallets.round_trip_trades(spark, data), "seconds_apart") == [3600, 1]
 
 
-def test_an_astronomical_trade_does_not_spoil_later_figures(spark):
+def test_an_astronomical_trade_does_not_spoil_later_figures(spark, tmp_path):
     rows = [
         *(trade(0, ts=NOON, market_id="2", price=0.25), trade(1, ts=NOON + 3600, price=1e70, token_amount=1e70)),
         trade(2, ts=NOON + 7200),
     ]
-    trades = frame(spark, TRADES, rows)
-    rivals = frame(spark, MARKETS, [market(n, neg_risk=True, event_id="7") for n in (1, 2)])
-    assert in_order(prices.trailing_vwap(trades), "token_volume", "vwap")[-1] == (10, 0.4)
-    sums = values(prices.rival_price_sums(trades, rivals), "hour_start", "price_sum")
+    data = write_tables(tmp_path, trades=rows, markets=[market(n, neg_risk=True, event_id="7") for n in (1, 2)])
+    assert in_order(prices.rolling_vwap(spark, data), "token_volume", "vwap")[-1] == (10, 0.4)
+    sums = values(prices.event_price_sums(spark, data), "hour_start", "price_sum")
     assert [total for _, total in sums] == [0.25, 1e70, 0.65]

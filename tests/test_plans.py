@@ -4,17 +4,14 @@ import re
 
 import pytest
 
-from oddsmill.analytics import positions, prices
-from oddsmill.operators.decoding import decode_logs
-from oddsmill.operators.tokens import fills_of_tokens, token_set, unknown_tokens
-from oddsmill.operators.trades import TokenMap, extract_trades
-from oddsmill.schemas import FILLS, MARKETS, RAW_LOGS, TRADES
-from oddsmill.sources.lake import Lake
+from oddsmill.analytics import prices, wallets
+from oddsmill.plans import ingestion, markets, processing
+from oddsmill.sources.staging import StagedRun
 
 
 @pytest.fixture
-def lake(spark, samples):
-    return Lake(spark, str(samples / "sf0.01"))
+def data(samples) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture
@@ -32,29 +29,30 @@ def n_shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange ", plan))
 
 
-def test_decoding_needs_neither_python_nor_a_shuffle(lake, final_plan):
-    plan = final_plan(decode_logs(lake.read(RAW_LOGS)))
+def test_decoding_needs_neither_python_nor_a_shuffle(spark, data, final_plan):
+    plan = final_plan(ingestion.decode_fill_logs(spark, data))
     assert n_shuffles(plan) == 0 and not re.search("Python|Arrow|Pandas", plan)
 
 
-def test_fills_are_not_shuffled_while_the_tokens_fit_a_broadcast(lake, final_plan):
-    fills, markets = lake.read(FILLS), lake.read(MARKETS)
-    for result in (extract_trades(fills, TokenMap.of(markets)), fills_of_tokens(fills, token_set(markets))):
-        plan = final_plan(result)
+def test_fills_are_not_shuffled_while_the_tokens_fit_a_broadcast(spark, data, final_plan):
+    fills = spark.read.parquet(f"{data}/order_fills.parquet")
+    trades = processing.extract_trades(fills, processing.build_token_map(spark, StagedRun(spark, data)))
+    flagged = markets.flag_fills(fills, markets.token_set(spark.read.parquet(f"{data}/markets.parquet")))
+    for plan in map(final_plan, (trades, flagged)):
         assert n_shuffles(plan) == 0 and "NestedLoop" not in plan
 
 
-def test_fills_are_aggregated_before_they_meet_the_known_tokens(lake, final_plan):
-    plan = final_plan(unknown_tokens(lake.read(FILLS), lake.read(MARKETS)))
+def test_fills_are_aggregated_before_they_meet_the_known_tokens(spark, data, final_plan):
+    plan = final_plan(markets.missing_tokens(spark, data))
     assert plan.index("Join") < plan.index("partial_count")
 
 
-@pytest.mark.parametrize("analysis", [prices.price_bars, prices.trailing_vwap, positions.largest_holders])
-def test_trades_are_scanned_once_and_without_their_texts(lake, settings, final_plan, analysis):
+@pytest.mark.parametrize("analysis", [prices.market_bars, prices.rolling_vwap, wallets.top_holders])
+def test_trades_are_scanned_once_and_without_their_texts(spark, data, settings, final_plan, analysis):
     settings("spark.sql.maxMetadataStringLength", 10_000)
-    (scan,) = re.findall("FileScan .*", final_plan(analysis(lake.read(TRADES))))
+    (scan,) = re.findall("FileScan .*", final_plan(analysis(spark, data)))
     assert "question" not in scan and "GreaterThan(token_amount,0.0)" in scan
 
 
-def test_the_largest_holders_are_picked_before_the_shuffle(lake, final_plan):
-    assert re.search("WindowGroupLimit .* Partial", final_plan(positions.largest_holders(lake.read(TRADES))))
+def test_the_largest_holders_are_picked_before_the_shuffle(spark, data, final_plan):
+    assert re.search("WindowGroupLimit .* Partial", final_plan(wallets.top_holders(spark, data)))

@@ -4,7 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from oddsmill.queries import (
+from oddsmill.analytics import network, network_sql, prices, prices_sql, volume, volume_sql, wallets, wallets_sql
+from oddsmill.plans import (
     auditing,
     auditing_sql,
     cleaning,
@@ -15,15 +16,12 @@ from oddsmill.queries import (
     markets_sql,
     merging,
     merging_sql,
-    prices,
-    prices_sql,
     processing,
     processing_sql,
-    streams,
-    streams_sql,
-    wallets,
-    wallets_sql,
+    routines,
+    routines_sql,
 )
+from oddsmill.streaming import streams, streams_sql
 from tests.comparing import assert_matches_sql
 from tests.tables import LARGE_TABLE_SETTINGS
 
@@ -33,13 +31,13 @@ STATEMENTS = {
     ingestion.resolve_block_times: ingestion_sql.BLOCK_TIMES,
     ingestion.ingest_onchain_range: ingestion_sql.LANDED_FILLS,
     ingestion.ingest_onchain_continue: ingestion_sql.TRADES_OF_NEW_BLOCKS,
-    ingestion.refetch_failed_ranges: ingestion_sql.REFETCHED_RANGES,
+    routines.refetch_failed_ranges: routines_sql.REFETCHED_RANGES,
     ingestion.rebuild_updown_fills: ingestion_sql.REBUILT_UPDOWN_FILLS,
-    ingestion.sync_fills: ingestion_sql.SYNCED_FILLS,
-    ingestion.sync_all: ingestion_sql.TRADES_ADDED_BY_SYNC,
-    ingestion.update_all: ingestion_sql.QUANT_AFTER_UPDATE,
+    routines.sync_fills: routines_sql.SYNCED_FILLS,
+    routines.sync_all: routines_sql.TRADES_ADDED_BY_SYNC,
+    routines.update_all: routines_sql.QUANT_AFTER_UPDATE,
     processing.token_map: processing_sql.TOKEN_MAP,
-    processing.missing_tokens: processing_sql.UNKNOWN_TOKENS,
+    markets.missing_tokens: markets_sql.UNKNOWN_TOKENS,
     processing.match_rate: processing_sql.MATCH_RATES,
     processing.process_historical_full: processing_sql.ALL_TRADES,
     processing.process_historical_incremental: processing_sql.TRADES_AFTER_TWO_RUNS,
@@ -88,12 +86,12 @@ STATEMENTS = {
     prices.taker_slippage: prices_sql.SLIPPAGE,
     prices.price_calibration: prices_sql.CALIBRATION,
     prices.event_price_sums: prices_sql.RIVAL_PRICE_SUMS,
-    prices.order_flow_imbalance: prices_sql.TAKER_FLOW,
-    prices.volume_rollup: prices_sql.VOLUME_BY_GRAIN,
-    prices.updown_round_stats: prices_sql.UPDOWN_ACTIVITY,
-    prices.order_fill_summary: prices_sql.ORDER_TOTALS,
-    prices.daily_fees: prices_sql.FEE_TOTALS,
-    prices.similar_markets: prices_sql.MARKET_OVERLAPS,
+    volume.order_flow_imbalance: volume_sql.TAKER_FLOW,
+    volume.volume_rollup: volume_sql.VOLUME_BY_GRAIN,
+    volume.updown_round_stats: volume_sql.UPDOWN_ACTIVITY,
+    volume.order_fill_summary: volume_sql.ORDER_TOTALS,
+    volume.daily_fees: volume_sql.FEE_TOTALS,
+    network.similar_markets: network_sql.MARKET_OVERLAPS,
     wallets.wallet_positions: wallets_sql.POSITIONS,
     wallets.wallet_running_positions: wallets_sql.RUNNING_POSITIONS,
     wallets.wallet_pnl: wallets_sql.MARKED_POSITIONS,

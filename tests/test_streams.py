@@ -2,169 +2,170 @@
 
 import csv
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from oddsmill.plans.ingest import ingest_new_blocks
-from oddsmill.queries import streams
-from oddsmill.schemas import (
-    FETCH_ATTEMPTS,
-    FILL_KEY,
-    FILLS,
-    MARKET_BARS,
-    MARKET_FEED,
-    PENDING_RANGES,
-    RAW_LOGS,
-    STREAMED_FILLS,
-    STREAMED_TRADES,
-    TICKER,
-    TRADES,
-    USERS,
-    WALLET_POSITIONS,
-)
-from oddsmill.sources.lake import Lake, Mode
-from oddsmill.sources.previews import preview_path
-from oddsmill.streaming import chain, markets, runner
-from oddsmill.streaming.replay import replay
-from oddsmill.streaming.runner import Source
-from tests.tables import (
-    attempt,
-    fill,
-    local_path,
-    log_of,
-    market,
-    reopened,
-    response,
-    trade,
-    values,
-    write_rows,
-    write_tables,
-)
+from oddsmill.plans.ingestion import ingest_onchain_continue
+from oddsmill.schemas import FETCH_ATTEMPTS, FILL_KEY, FILLS, MARKET_FEED, RAW_LOGS, TRADES
+from oddsmill.sources.staging import StagedRun
+from oddsmill.streaming import streams
+from tests.tables import attempt, fill, log_of, market, response, trade, values, write_rows, write_tables
 
 
 @pytest.fixture
-def lake(spark, settings, tmp_path):
+def data(settings, tmp_path) -> str:
     settings("spark.sql.shuffle.partitions", 2)
-    return Lake(spark, str(write_tables(tmp_path / "the lake", markets=[market(1), market(2, closed=True)])))
+    return write_tables(tmp_path / "the data", markets=[market(1), market(2, closed=True)])
 
 
-def land(lake, table, *rows):
-    folder = local_path(lake.landing(table))
-    write_rows(folder / f"{len(list(folder.glob('*.parquet')))}.parquet", table, rows)
+@pytest.fixture
+def landing(data) -> Path:
+    return Path(data, "raw_logs.parquet")
+
+
+@pytest.fixture
+def land(landing):
+    return lambda schema, *rows: write_rows(landing / f"{len(list(landing.glob('*.parquet')))}.parquet", schema, rows)
+
+
+@pytest.fixture
+def catch_up(spark, landing, data):
+    """Run a stream until it has worked off the landing folder."""
+
+    def run(follow, **options) -> None:
+        if follow in (streams.follow_chain, streams.follow_trades, streams.follow_markets):
+            options["data_dir"] = data
+        streams.watch(follow(spark, str(landing), out_dir=data, **options))
+
+    return run
+
+
+@pytest.fixture
+def table(spark, data):
+    return lambda name: spark.read.parquet(f"{data}/{name}.parquet")
 
 
-@pytest.mark.parametrize("after", [False, True], ids=["before publishing", "after publishing"])
-def test_a_stop_within_a_batch_neither_loses_nor_doubles_state(lake, stop_at, after):
-    land(lake, TRADES, trade(1))
-    markets.follow_positions(lake)
-    land(lake, TRADES, trade(1), trade(2))
-    assert stop_at(partial(markets.follow_positions, lake), after=after)
-    land(lake, TRADES, trade(2), trade(3))
-    markets.follow_positions(reopened(lake))
-    assert values(reopened(lake).read(WALLET_POSITIONS), "wallet", "n_legs", "cash") == [("a", 3, 12), ("b", 3, -12)]
+@pytest.mark.parametrize("after", [False, True], ids=["before the commit", "after the commit"])
+def test_a_stop_within_a_batch_neither_loses_nor_doubles_state(land, catch_up, table, stop_at, after):
+    land(TRADES, trade(1))
+    catch_up(streams.follow_positions)
+    land(TRADES, trade(1), trade(2))
+    assert stop_at(partial(catch_up, streams.follow_positions), after=after)
+    land(TRADES, trade(2), trade(3))
+    catch_up(streams.follow_positions)
+    positions = streams.current_rows(table("wallet_positions"), streams.POSITION_KEY)
+    assert values(positions, "wallet", "n_legs", "cash") == [("a", 3, 12), ("b", 3, -12)]
 
 
-def test_following_the_chain_survives_a_replayed_batch_and_keeps_previews(lake, stop_at):
-    land(lake, RAW_LOGS, log_of(fill(30)), log_of(fill(30)))
-    assert stop_at(partial(chain.follow_chain, lake), after=True)
+def test_following_the_chain_survives_a_replayed_batch_and_keeps_previews(land, catch_up, table, data, stop_at, caplog):
+    land(RAW_LOGS, log_of(fill(30)), log_of(fill(30)))
+    assert stop_at(partial(catch_up, streams.follow_chain), after=True)
     for number in (40, 10):
-        land(lake, RAW_LOGS, log_of(fill(number)))
-    done = chain.follow_chain(reopened(lake), Source(max_files=1))
-    assert (done["batches"], done["rows"]) == (3, {"order_fills": 4, "trades": 4, "quant": 4, "users": 8})
-    assert reopened(lake).read(USERS).count() == 8
-    with local_path(preview_path(lake, TRADES)).open(newline="") as file:
+        land(RAW_LOGS, log_of(fill(number)))
+    catch_up(streams.follow_chain, max_files=1)
+    assert "after batch 2: {'order_fills': 4, 'trades': 4, 'quant': 4, 'users': 8}" in caplog.text
+    assert table("users").count() == 8
+    with Path(data, "previews", "trades.csv").open(newline="") as file:
         assert [row["block_number"] for row in csv.DictReader(file)] == ["10", "30", "30", "40"]
 
 
-def test_the_stream_and_batch_ingestion_take_over_from_each_other(lake):
-    land(lake, RAW_LOGS, log_of(fill(10)))
-    ingest_new_blocks(lake)
-    land(lake, RAW_LOGS, log_of(fill(20)))
-    chain.follow_chain(lake, first_block=11)
-    land(lake, RAW_LOGS, log_of(fill(30)))
-    ingest_new_blocks(lake)
-    assert values(lake.read(TRADES), "block_number") == [10, 20, 30]
+def test_the_stream_and_batch_ingestion_take_over_from_each_other(spark, land, catch_up, table, data):
+    land(RAW_LOGS, log_of(fill(10)))
+    ingest_onchain_continue(spark, data, data)
+    land(RAW_LOGS, log_of(fill(20)))
+    catch_up(streams.follow_chain, first_block=11)
+    land(RAW_LOGS, log_of(fill(30)))
+    ingest_onchain_continue(spark, data, data)
+    assert values(table("trades"), "block_number") == [10, 20, 30]
 
 
-def test_the_first_copy_of_a_fill_stays_however_old_the_others_are(lake):
-    land(lake, FILLS, fill(1, maker="first"), fill(2, ts=4_000_000_000), fill(2, ts=4_000_000_000))
-    assert chain.follow_fills(lake)["copies_removed"] == 1
-    land(lake, FILLS, fill(1, maker="second", ts=0), fill(3, ts=0))
-    assert chain.follow_fills(lake)["copies_removed"] == 1
-    stored = values(lake.read(STREAMED_FILLS), "block_number", "maker = 'first'")
+def test_the_first_copy_of_a_fill_stays_however_old_the_others_are(land, catch_up, table, caplog):
+    land(FILLS, fill(1, maker="first"), fill(2, ts=4_000_000_000), fill(2, ts=4_000_000_000))
+    catch_up(streams.follow_fills)
+    land(FILLS, fill(1, maker="second", ts=0), fill(3, ts=0))
+    catch_up(streams.follow_fills)
+    assert "removed 1 copies from 3 rows" in caplog.text and "removed 1 copies from 2 rows" in caplog.text
+    stored = values(table("streamed_fills"), "block_number", F.col("maker") == "first")
     assert stored == [(1, True), (2, False), (3, False)]
 
 
 def test_replayed_fills_come_out_once_each_and_whole(spark, hostile):
-    fills, kept = Lake(spark, str(hostile)).read(FILLS), streams.stream_fill_dedup(spark, str(hostile))
+    fills, kept = spark.read.parquet(f"{hostile}/order_fills.parquet"), streams.stream_fill_dedup(spark, hostile)
     assert values(kept, *FILL_KEY) == values(fills.select(*FILL_KEY).distinct(), *FILL_KEY)
     assert kept.exceptAll(fills).isEmpty()
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(lake):
+def test_no_fills_give_an_empty_stream_table(spark, empty):
+    assert streams.stream_fill_dedup(spark, empty).isEmpty()
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, data, caplog):
     for number in range(7):
-        land(lake, FILLS, fill(number))
-    (run,) = replay(lake, chain.follow_trades, FILLS)
-    assert (run["batches"], values(lake.read(STREAMED_TRADES), "block_number")) == (4, list(range(7)))
+        write_rows(Path(data, "order_fills.parquet", f"{number}.parquet"), FILLS, [fill(number)])
+    assert values(streams.stream_trade_enrichment(spark, data), "block_number") == list(range(7))
+    assert "batch 3 took" in caplog.text
+
 
+def test_a_checkpoint_that_starts_over_is_refused(spark, land, catch_up, data):
+    earlier = StagedRun(spark, data, data)
+    earlier.save("follow_trades_batch", 5)
+    earlier.commit()
+    land(FILLS, fill(1))
+    with pytest.raises(StreamingQueryException, match="starts over"):
+        catch_up(streams.follow_trades)
 
-def test_a_late_trade_corrects_its_bar_across_compactions(lake, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_EVERY_BATCHES", 2)
+
+def test_a_late_trade_corrects_its_bar_across_compactions(land, catch_up, table, monkeypatch):
+    monkeypatch.setattr(streams, "MIN_ROWS_TO_COMPACT", 0)
     for row in (trade(5, price=0.5), trade(900_000), trade(1, price=0.1), trade(5, price=0.5)):
-        land(lake, TRADES, row)
-    markets.follow_bars(lake, Source(max_files=1))
-    assert values(lake.read(MARKET_BARS), "open_price", "close_price", "n_trades") == [(0.1, 0.5, 2), (0.4, 0.4, 1)]
-    assert lake.upserts(MARKET_BARS) == []
+        land(TRADES, row)
+    catch_up(streams.follow_bars, max_files=1)
+    assert values(table("market_bars"), "open_price", "close_price", "n_trades") == [(0.1, 0.5, 2), (0.4, 0.4, 1)]
 
 
-def test_the_ticker_ignores_repeats_and_older_trades(lake):
+def test_the_ticker_ignores_repeats_and_older_trades(land, catch_up, table):
     for row in (trade(9, price=0.9), trade(9, price=0.9), trade(5, price=0.5), trade(1, price=0.1)):
-        land(lake, TRADES, row)
-    markets.follow_ticker(lake, Source(max_files=1))
-    assert values(lake.read(TICKER), "yes_price", "previous_price") == [(0.9, 0.5)]
+        land(TRADES, row)
+    catch_up(streams.follow_ticker, max_files=1)
+    assert values(table("ticker"), "latest.yes_price", "previous.yes_price") == [(0.9, 0.5)]
 
 
-def test_the_ledger_inserts_counts_and_deletes(lake):
+def test_the_ledger_inserts_counts_and_deletes(land, catch_up, table):
     def attempts_after(*rows):
-        land(lake, FETCH_ATTEMPTS, *rows)
-        chain.follow_ledger(lake)
-        return values(lake.read(PENDING_RANGES), "attempts")
+        land(FETCH_ATTEMPTS, *rows)
+        catch_up(streams.follow_ledger)
+        return values(table("pending_ranges"), "attempts")
 
     assert attempts_after(attempt(1, 5, 9, False), attempt(3, 5, 9, False)) == [2]
     assert attempts_after(attempt(2, 5, 9, True), attempt(4, 1, 99, True)) == [1]
     assert attempts_after(attempt(5, 5, 9, True)) == []
 
 
-def test_a_late_response_never_overwrites_a_newer_one_or_a_closed_market(lake):
-    land(lake, MARKET_FEED, response(5, 1, closed=True), response(6, 2))
-    land(lake, MARKET_FEED, response(1, 1), response(2, 3))
-    markets.follow_markets(lake, Source(max_files=1))
-    assert values(lake.read(markets.MARKETS_BY_RESPONSE), "id", "feed_id") == [("1", 5), ("2", None), ("3", 2)]
-
-
-def test_a_following_stream_takes_new_files_until_it_is_told_to_stop(lake, monkeypatch):
-    monkeypatch.setattr(runner, "POLL_SECONDS", 1)
-    source = Source(follow_seconds=1)
-
-    def stage(fills):
-        if lake.has(STREAMED_FILLS):
-            source.stop.set()
-        else:
-            land(lake, FILLS, fill(2))
-        return [lake.stage(STREAMED_FILLS, fills, Mode.APPEND)]
-
-    land(lake, FILLS, fill(1))
-    assert runner.run_stream(lake, "copy", source, source.read(lake, FILLS), stage)["batches"] == 2
-    assert values(lake.read(STREAMED_FILLS), "block_number") == [1, 2]
+def test_a_late_response_never_overwrites_a_newer_one_or_a_closed_market(land, catch_up, table):
+    land(MARKET_FEED, response(5, 1, closed=True), response(6, 2))
+    land(MARKET_FEED, response(1, 1), response(2, 3))
+    catch_up(streams.follow_markets, max_files=1)
+    assert values(table("markets"), "id", "feed_id") == [("1", 5), ("2", None), ("3", 2)]
 
 
-def test_a_landing_folder_whose_name_would_double_rows_is_refused(make_lake):
-    with pytest.raises(ValueError, match="wildcard"):
-        chain.follow_fills(make_lake())
+def test_a_following_stream_takes_new_files_and_new_markets_until_it_is_stopped(spark, land, landing, table, data):
+    land(RAW_LOGS, log_of(fill(1, maker_asset_id="31")))
+    query = streams.follow_chain(spark, str(landing), data, data, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        write_tables(data, missing_markets=[market(3)])
+        land(RAW_LOGS, log_of(fill(2, maker_asset_id="31")))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(table("trades"), "block_number", "market_id") == [(1, ""), (2, "3")]
 
 
-def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, lake):
+def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, land, catch_up):
     before = spark.conf.getAll
-    land(lake, FILLS, fill(1))
-    chain.follow_fills(lake)
+    land(FILLS, fill(1))
+    catch_up(streams.follow_fills)
     assert spark.conf.getAll == before
