@@ -172,7 +172,7 @@ def forecast_hourly_bars(spark: SparkSession, data_dir: str, test_seconds: int =
         )
         .checkpoint()
     )
-    log.info("test errors: close %(close)s, naive %(naive_close)s; volume %(volume)s, naive %(naive_volume)s", errors.get)
+    log.info("test RMSE: close %(close)s, naive %(naive_close)s; volume %(volume)s, naive %(naive_volume)s", errors.get)
     return predictions.select(*bar_columns, "predicted_close", "predicted_log_volume")
 
 

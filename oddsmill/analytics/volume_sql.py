@@ -1,15 +1,7 @@
 """The results of ``analytics.volume`` in DuckDB SQL."""
 
 from oddsmill.plans.markets_sql import SETTLEMENTS, UPDOWN_MARKETS
-from oddsmill.plans.shared_sql import (
-    DISTINCT_FILLS,
-    IS_EXCHANGE_FILL,
-    LEGS,
-    SOUND_TRADES,
-    UTC_DATE,
-    amount_or_zero,
-    floor_to,
-)
+from oddsmill.plans.shared_sql import DISTINCT_FILLS, IS_EXCHANGE_FILL, SOUND_TRADES, UTC_DATE, amount_or_zero, floor_to
 
 TAKER_FLOW = f"""
 SELECT *, yes_tokens / (yes_tokens + no_tokens) AS yes_share,

@@ -135,9 +135,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--skip-recovery", dest="recover", action="store_false", help="leave unknown tokens unknown")
     command(processing.process_snapshot).add_argument("shards", nargs="*", help="paths or patterns")
 
-    for job in (cleaning.clean_all, cleaning.clean_quant, cleaning.clean_users, cleaning.sort_file):
-        parser = command(job)
-        parser.add_argument("--trial", dest="trial_rows", type=int, metavar="N", help="only the first N rows")
+    for job in (cleaning.clean_all, cleaning.clean_quant, cleaning.clean_users):
+        command(job).add_argument("--trial", dest="trial_rows", type=int, metavar="N", help="only the first N trades")
+    parser = command(cleaning.sort_file)
+    parser.add_argument("--trial", dest="trial_rows", type=int, metavar="N", help="only the first N rows")
     parser.add_argument("table", choices=["users", "quant"])
     parser.add_argument("-i", "--input", dest="input_path", required=True)
     parser.add_argument("-o", "--output", dest="output_path", required=True)
@@ -146,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(merging.merge_sessions)
     command(merging.merge_fills_dedup).add_argument("patterns", nargs="*", help="paths or patterns, by precedence")
     command(merging.remove_copies).add_argument("table", choices=CHAIN_TABLES)
+    command(merging.compact_table).add_argument("table", choices=CHAIN_TABLES)
     parser = command(merging.merge_snapshot_shards)
     parser.add_argument("shards", nargs="*", help="paths or patterns")
     parser.add_argument("--dry-run", action="store_true", help="count, but write nothing")
@@ -159,6 +161,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("-o", "--output", dest="output_path", required=True)
     command(merging.inventory).add_argument("patterns", nargs="+", help="paths or patterns, by precedence")
 
+    command(auditing.quarantine_bad_fills)
+    command(auditing.uncovered_ranges)
+
     command(streams.follow_chain).add_argument("--first-block", type=int, help="skip the logs of earlier blocks")
     command(streams.follow_fills)
     command(streams.follow_trades)

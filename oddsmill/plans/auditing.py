@@ -37,9 +37,10 @@ MAX_AMOUNT_DIGITS = 38
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the last block fetched, stored and processed, where to resume, and the fills that await processing."""
-    attempts = spark.read.schema(FETCH_ATTEMPTS).parquet(f"{data_dir}/fetch_attempts.parquet")
-    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    run = StagedRun(spark, data_dir)
+    attempts = spark.read.schema(FETCH_ATTEMPTS).parquet(*run.paths("fetch_attempts", required=False))
+    fills = spark.read.schema(FILLS).parquet(*run.paths("order_fills", required=False))
+    trades = spark.read.schema(TRADES).parquet(*run.paths("trades", required=False))
 
     last_block = F.coalesce(F.max("block_number"), F.lit(0))
     saved = attempts.where(F.col("ok")).agg(F.coalesce(F.max("end_block"), F.lit(0))).scalar()

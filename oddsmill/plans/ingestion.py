@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.columns import WORD_BYTES, hex_to_decimal, node_number, utc_text
-from oddsmill.operators.skew import lookup_join, measure_lookup, unseen
+from oddsmill.operators.skew import first_per_key, lookup_join, measure_lookup, unseen
 from oddsmill.plans.cleaning import CSV_OPTIONS, newest_rows
 from oddsmill.plans.markets import flag_fills, token_set, updown_markets
-from oddsmill.plans.merging import drop_copies
 from oddsmill.plans.processing import build_token_map, derive_trade_tables, extract_trades
 from oddsmill.schemas import AMOUNT_COLUMNS, BLOCK_HEADERS, FILL_KEY, FILLS, MARKETS, RAW_LOGS, TRADE_TABLES, TRADES
 from oddsmill.settings import CTF_EXCHANGE, FILL_EVENT, NEG_RISK_EXCHANGE, UNKNOWN, Exchange
@@ -37,16 +36,20 @@ FIRST_UPDOWN_BLOCK = 69_000_000
 # Decoding
 
 
+def bare_hex(text: Column) -> Column:
+    """Hex as lower-case digits alone. Nodes give it in either case, with or without ``0x``."""
+    lowered = F.lower(text)
+    return F.substr(lowered, F.when(lowered.startswith("0x"), 3).otherwise(1))
+
+
 def label_logs(logs: DataFrame) -> DataFrame:
     """Add each log's ``contract``, ``signature`` and ``event_name``; 'Unknown' where it isn't the exchange's.
 
-    Nodes give hex in either case, with or without ``0x``. ``transaction_hash`` becomes ``0x`` and lower case.
+    ``transaction_hash`` becomes ``0x`` and lower-case digits.
     """
     exchange = Exchange.of(logs.sparkSession)
-    transaction, address, signature = (
-        F.regexp_replace(F.lower(text), "^0x", "")
-        for text in ("transaction_hash", "address", F.coalesce(F.get("topics", 0), F.lit("")))
-    )
+    address = bare_hex(F.col("address"))
+    signature = F.coalesce(bare_hex(F.get("topics", 0)), F.lit(""))
     contract = (
         F.when(address == exchange.ctf_address, CTF_EXCHANGE)
         .when(address == exchange.neg_risk_address, NEG_RISK_EXCHANGE)
@@ -54,7 +57,7 @@ def label_logs(logs: DataFrame) -> DataFrame:
     )
     return logs.withColumns(
         {
-            "transaction_hash": F.concat(F.lit("0x"), transaction),
+            "transaction_hash": F.concat(F.lit("0x"), bare_hex(F.col("transaction_hash"))),
             "contract": contract,
             "signature": signature,
             "event_name": F.when(signature == exchange.fill_signature, FILL_EVENT).otherwise(UNKNOWN),
@@ -68,7 +71,7 @@ def decode_logs(logs: DataFrame) -> DataFrame:
     A missing topic gives ''. Short data is padded with zeros. Data that isn't hex gives seven zeros and
     ``decode_ok`` false, so that a damaged log is visible instead of lost.
     """
-    order, maker, taker = (F.regexp_replace(F.lower(F.get("topics", index)), "^0x", "") for index in (1, 2, 3))
+    order, maker, taker = (bare_hex(F.get("topics", index)) for index in (1, 2, 3))
     topics = {"order_hash": order}
     for name, topic in (("maker", maker), ("taker", taker)):
         topics[name] = F.right(F.concat(F.lit("0" * ADDRESS_DIGITS), topic), F.lit(ADDRESS_DIGITS))
@@ -154,7 +157,8 @@ def block_times(logs: DataFrame, headers: DataFrame) -> DataFrame:
 def resolve_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged block's time, whether it comes from a log, a header or an estimate, and its number of logs."""
     logs = spark.read.schema(RAW_LOGS).parquet(f"{data_dir}/raw_logs.parquet")
-    headers = spark.read.schema(BLOCK_HEADERS).parquet(f"{data_dir}/block_headers.parquet")
+    header_paths = StagedRun(spark, data_dir).paths("block_headers", required=False)
+    headers = spark.read.schema(BLOCK_HEADERS).parquet(*header_paths)
     return block_times(logs, headers).select(*BLOCK_KEY, "ts", "ts_source", "n_logs")
 
 
@@ -312,7 +316,7 @@ def rebuild_updown_fills(
     fills = decode_logs(timed_logs(logs, headers, wanted)).select(*FILLS.names)
     if tokens.n_rows:
         fills = flag_fills(fills, tokens).where(F.col("is_listed")).drop("is_listed")
-    fills = drop_copies(fills)
+    fills = first_per_key(fills, FILL_KEY)
 
     if saved_block is None:
         staged = f"{run.replacements}/order_fills.parquet"

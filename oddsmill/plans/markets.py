@@ -30,7 +30,9 @@ CLAIM_ORDER = ["is_recovered", "created_at", "market_id", "side"]
 TEXT_FIELDS = ["id", "question", "title", "conditionId", "slug", "volume", "createdAt", "endDate"]
 FLAG_FIELDS = ["closed", "active", "archived", "negRisk", "negRiskAugmented"]
 LIST_FIELDS = ["outcomes", "outcomePrices", "clobTokenIds"]
-RESPONSE = StructType([StructField(name, StringType()) for name in TEXT_FIELDS + FLAG_FIELDS + LIST_FIELDS + ["events"]])
+RESPONSE = StructType(
+    [StructField(name, StringType()) for name in TEXT_FIELDS + FLAG_FIELDS + LIST_FIELDS + ["events"]]
+)
 
 # A closed market's winning token has at least this final price.
 WINNING_PRICE = 0.99
@@ -333,7 +335,7 @@ def missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traded tokens that no known market lists, which are the ones worth looking up."""
     fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
     markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
-    recovered = spark.read.schema(MARKETS).parquet(f"{data_dir}/missing_markets.parquet")
+    recovered = spark.read.schema(MARKETS).parquet(*StagedRun(spark, data_dir).paths("missing_markets", required=False))
     return unknown_tokens(fills, markets, recovered)
 
 
@@ -374,7 +376,7 @@ def token_answer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owning market and the answer behind each token that was asked for, and how many markets list it."""
     feed = spark.read.schema(MARKET_FEED).parquet(f"{data_dir}/market_feed.parquet")
     markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
-    recovered = spark.read.schema(MARKETS).parquet(f"{data_dir}/missing_markets.parquet")
+    recovered = spark.read.schema(MARKETS).parquet(*StagedRun(spark, data_dir).paths("missing_markets", required=False))
 
     asked = feed.select(F.col("asked_token").alias("token")).where(F.col("token") != "").distinct()
     owners = (
@@ -394,7 +396,7 @@ def token_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
     markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
-    recovered = spark.read.schema(MARKETS).parquet(f"{data_dir}/missing_markets.parquet")
+    recovered = spark.read.schema(MARKETS).parquet(*StagedRun(spark, data_dir).paths("missing_markets", required=False))
     return (
         token_claims(markets, recovered)
         .groupBy("token")

@@ -34,6 +34,9 @@ PRECEDENCE = ["_input_rank", "_source_file", "_row_no"]
 CONSOLIDATED_KINDS = ["session", "refetched", "append"]
 DEDUPLICATED_KINDS = ["session", "pending", "refetched"]
 
+# Compaction makes files of about this size from those that are less than a quarter of it.
+FILE_BYTES = 256 << 20
+
 # The fill table with where a merge took each row from; null in rows that no such merge wrote.
 FILLS_BY_ORIGIN = StructType([*FILLS, StructField("origin", StringType())])
 FILLS_BY_RANK = StructType([*FILLS, StructField("file_rank", IntegerType())])
@@ -137,7 +140,18 @@ def drop_copies(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     key = [name for name in FILL_KEY if name in rows.columns]
     if not key:
         return rows
-    return first_per_key(rows, [*key, "role"] if "role" in rows.columns else key, order)
+    if "role" in rows.columns:
+        key.append("role")
+
+    # Most fills have no copy. A shuffle of key hashes alone finds those that may have one, and while these fit a
+    # broadcast, all other rows stay where they are.
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
+    repeated = measure_lookup(hashed.groupBy("_key_hash").count().where(F.col("count") > 1).select("_key_hash"))
+    if not repeated.fits_broadcast:
+        return first_per_key(rows, key, order)
+    singles = hashed.join(F.broadcast(repeated.rows), "_key_hash", "left_anti").drop("_key_hash")
+    copies = hashed.join(F.broadcast(repeated.rows), "_key_hash", "left_semi").drop("_key_hash")
+    return singles.union(first_per_key(copies, key, order))
 
 
 # Merges of given paths into a new folder
@@ -456,3 +470,30 @@ def remove_copies(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     log.info("%s has %d rows without its copies", table, written.get["rows"])
     return spark.read.schema(CHAIN_TABLES[table]).parquet(*run.paths(table))
+
+
+def compact_table(spark: SparkSession, data_dir: str, out_dir: str, table: str) -> None:
+    """Merge the small files that streams and daily appends leave in fills, trades, quant or users.
+
+    Large files are not rewritten. A stream that follows this very table would take the merged files for new ones.
+    """
+    run = StagedRun(spark, data_dir, out_dir)
+    own_paths = [path for path in run.paths(table) if path.startswith(f"{run.out_dir}/")]
+    small = [file for file in data_files(spark, own_paths) if file.size < FILE_BYTES / 4]
+    if len(small) < 2:
+        log.info("%s has no small files to merge", table)
+        return
+
+    rows = spark.read.parquet(*(file.literal_path for file in small), mergeSchema=True)
+    n_files = 1 + sum(file.size for file in small) // FILE_BYTES
+    staged = f"{run.additions}/{table}.parquet"
+    rows.coalesce(n_files).sortWithinPartitions("block_number", "log_index").write.parquet(staged)
+    for file in small:
+        run.set_aside(file.path)
+
+    settled_writes = set(run.saved("settled_fill_writes", []))
+    if {file.write_id for file in small} <= settled_writes:
+        settled_writes |= {file.write_id for file in data_files(spark, [staged])}
+        run.save("settled_fill_writes", sorted(settled_writes))
+    run.commit()
+    log.info("merged %d small files of %s", len(small), table)

@@ -57,7 +57,7 @@ def token_owners(markets: DataFrame, recovered: DataFrame) -> DataFrame:
 def token_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outcome token with its one market and side."""
     markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
-    recovered = spark.read.schema(MARKETS).parquet(f"{data_dir}/missing_markets.parquet")
+    recovered = spark.read.schema(MARKETS).parquet(*StagedRun(spark, data_dir).paths("missing_markets", required=False))
     return token_owners(markets, recovered)
 
 

@@ -207,7 +207,8 @@ def follow_chain(
 
     The logs of one request must land together, since block times are estimated per request. Logs before
     ``first_block`` are skipped, for tables that batch jobs have filled up to there. The token map is built
-    anew only after another job has changed the markets.
+    anew only after another job has changed the markets. Headers and markets come from ``data_dir``; the four
+    tables are those of ``out_dir`` alone.
     """
     logs = spark.readStream.schema(RAW_LOGS).options(maxFilesPerTrigger=max_files, maxFileAge=ANY_AGE).parquet(landing)
     tokens, token_files, shown = None, None, {}

@@ -301,6 +301,18 @@ def test_a_merge_rewrites_only_what_was_added_since_the_last(exchange, run, bloc
     assert history < set(folder.glob("order_fills.parquet/*.parquet"))
 
 
+def test_compaction_keeps_every_row_and_doubles_nothing_downstream(exchange, run, blocks, folder):
+    run(routines.sync_all)
+    write_rows(folder / "orderfilled_session_1.parquet", FILLS, [fill(20)])
+    run(merging.merge_fills_dedup)
+    before = blocks("order_fills")
+    run(merging.compact_table, table="order_fills")
+    (compacted,) = folder.glob("order_fills.parquet/*.parquet")
+    assert blocks("order_fills") == before
+    assert values(run(routines.sync_all), "block_number") == [20]
+    assert compacted.exists()
+
+
 def test_patterns_give_the_order_of_precedence(exchange, run, tmp_path, caplog):
     write_rows(tmp_path / "a[1].parquet", FILLS, [fill(10, maker="a"), fill(20, maker="a")])
     write_rows(tmp_path / "b.parquet", FILLS, [fill(20, maker="z"), fill(20, maker="b")])

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from oddsmill.analytics import prices, wallets
-from oddsmill.plans import ingestion, markets, processing
+from oddsmill.plans import ingestion, markets, merging, processing
 from oddsmill.sources.staging import StagedRun
 
 
@@ -42,6 +42,12 @@ def test_fills_are_not_shuffled_while_the_tokens_fit_a_broadcast(spark, data, fi
         assert n_shuffles(plan) == 0 and "NestedLoop" not in plan
 
 
+def test_only_fills_that_have_copies_are_shuffled(spark, data, final_plan):
+    plan = final_plan(merging.drop_copies(spark.read.parquet(f"{data}/order_fills.parquet")))
+    assert n_shuffles(plan) == 1
+    assert plan.index("LeftAnti") < plan.index("- Exchange ") < plan.index("LeftSemi")
+
+
 def test_fills_are_aggregated_before_they_meet_the_known_tokens(spark, data, final_plan):
     plan = final_plan(markets.missing_tokens(spark, data))
     assert plan.index("Join") < plan.index("partial_count")
