@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.functions.columns import DAY, HOUR, MINUTE, in_minor_units, iso_seconds, utc_date
+from oddsmill.functions.columns import DAY, HOUR, MINUTE, in_minor_units, iso_seconds
 from oddsmill.operators.skew import Frame, Running, lookup_join, measure_lookup, salted_join, with_running
 from oddsmill.operators.trades import sound_trades
 from oddsmill.plans.markets import with_settlement
@@ -151,7 +151,7 @@ def market_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
     distinct = sound_trades(trades).select("market_id", *TRADE_ORDER, "yes_price").distinct()
     in_sequence = with_running(
-        distinct.withColumn("trade_date", utc_date(F.col("ts"))),
+        distinct.withColumn("trade_date", F.date_from_unix_date(F.floor(F.col("ts") / DAY))),
         ["market_id", "trade_date"],
         TRADE_ORDER,
         previous=Running(F.max, F.struct(*TRADE_ORDER, "yes_price"), Frame.BEFORE),

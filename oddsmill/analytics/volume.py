@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.functions.columns import MINUTE, utc_date, whole_number
+from oddsmill.functions.columns import BIGINT_DIGITS, DAY, MINUTE
 from oddsmill.operators.trades import legs, sound_trades
 from oddsmill.plans.markets import updown_markets, with_settlement
 from oddsmill.plans.merging import drop_copies
@@ -115,7 +115,7 @@ def order_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("order_hash") != "")
         .withColumns(
             {
-                name: F.coalesce(whole_number(F.col(name)), F.lit(0)).cast("decimal(38, 0)")
+                name: F.when(F.col(name).rlike(BIGINT_DIGITS), F.col(name)).otherwise("0").cast("decimal(38, 0)")
                 for name in ("maker_amount_filled", "taker_amount_filled")
             }
         )
@@ -150,11 +150,12 @@ def order_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's exact fees per UTC day, in millionths, and how many fills had an unreadable one."""
     fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
+    readable_fees = {fee: F.when(F.col(fee).rlike(BIGINT_DIGITS), F.col(fee)).cast("bigint") for fee in FEE_COLUMNS}
     return (
         drop_copies(fills)
         .where(is_exchange_fill())
-        .withColumns({fee: whole_number(F.col(fee)) for fee in FEE_COLUMNS})
-        .groupBy(utc_date(F.col("ts")).alias("fill_date"), "contract")
+        .withColumns(readable_fees)
+        .groupBy(F.date_from_unix_date(F.floor(F.col("ts") / DAY)).alias("fill_date"), "contract")
         .agg(
             F.count("*").alias("n_fills"),
             *(F.sum(F.coalesce(fee, F.lit(0)).cast("decimal(38, 0)")).alias(f"{fee}s") for fee in FEE_COLUMNS),
@@ -188,7 +189,7 @@ def approx_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     is_same_day = F.col("age") == 0
     return (
         legs(distinct, keep_anonymous=True)
-        .groupBy(utc_date(F.col("ts")).alias("day"))
+        .groupBy(F.date_from_unix_date(F.floor(F.col("ts") / DAY)).alias("day"))
         .agg(
             F.count_if(F.col("role") == "maker").alias("n_trades"),
             F.hll_sketch_agg("wallet", HLL_PRECISION).alias("sketch"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.functions.columns import DAY, HOUR, MINUTE, fast_round, in_minor_units, utc_date
+from oddsmill.functions.columns import DAY, HOUR, MINUTE, fast_round, in_minor_units
 from oddsmill.operators.skew import Frame, Running, lookup_join, measure_lookup, salted_join, with_running
 from oddsmill.operators.trades import legs, sound_trades
 from oddsmill.plans.markets import with_settlement
@@ -216,7 +216,7 @@ def open_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     token_so_far = Window.partitionBy("asset_id").orderBy("trade_date")
     return (
         legs(sound_trades(trades).select(*FILL_KEY, *PARTIES, "asset_id", "ts", "token_cents").distinct())
-        .groupBy("asset_id", "wallet", utc_date(F.col("ts")).alias("trade_date"))
+        .groupBy("asset_id", "wallet", F.date_from_unix_date(F.floor(F.col("ts") / DAY)).alias("trade_date"))
         .agg(F.sum(F.when(F.col("sells"), -tokens).otherwise(tokens)).alias("change"))
         .withColumn("held", F.sum("change").over(wallet_so_far))
         .groupBy("asset_id", "trade_date")
@@ -268,7 +268,7 @@ def wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("previous_ts", F.lag("last_ts").over(Window.partitionBy("wallet").orderBy("slot")))
         .groupBy("wallet")
         .agg(
-            (1 + F.count_if(utc_date(first_ts) > utc_date(previous_ts))).alias("n_days"),
+            (1 + F.count_if(F.floor(first_ts / DAY) > F.floor(previous_ts / DAY))).alias("n_days"),
             (1 + F.count_if(first_ts - previous_ts > SESSION_PAUSE)).alias("n_sessions"),
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
@@ -294,7 +294,7 @@ def wallet_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
     return (
         legs(sound_trades(trades))
-        .select("wallet", F.trunc(utc_date(F.col("ts")), "week").alias("week"))
+        .select("wallet", F.trunc(F.date_from_unix_date(F.floor(F.col("ts") / DAY)), "week").alias("week"))
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("wallet")))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))

@@ -8,6 +8,7 @@ import inspect
 import logging
 import signal
 import sys
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -30,6 +31,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The multi-step jobs and the streams generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Hashes hardly repeat, so the Parquet writer would build a dictionary for them only to discard it.
+    "spark.hadoop.parquet.enable.dictionary#transaction_hash": "false",
+    "spark.hadoop.parquet.enable.dictionary#order_hash": "false",
 }
 
 
@@ -197,9 +201,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
     if isinstance(result, StreamingQuery):
+        # A handler can't call into the JVM itself, since it interrupts a call that is still waiting for its answer.
+        stop = threading.Event()
         for number in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(number, lambda *_: result.stop())
-        streams.watch(result)
+            signal.signal(number, lambda *_: stop.set())
+        streams.watch(result, stop)
     elif function in (cleaning.clean_all, merging.inventory):
         result.show(result.count(), truncate=False)
     return 0

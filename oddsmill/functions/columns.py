@@ -15,15 +15,12 @@ DAY = 86400
 END_OF_TIME = 4102444800
 
 WORD_BYTES = 32
+
+# Numbers as text, without the signs, spaces and fractions that a cast would accept; the second always fits a bigint.
 DIGITS = r"^[0-9]+\z"
 BIGINT_DIGITS = r"^[0-9]{1,18}\z"
 
 
-def whole_number(text: Column) -> Column:
-    """Text of 1 to 18 ASCII digits as a bigint; null for the signs, spaces and fractions that a cast accepts."""
-    return F.when(text.rlike(BIGINT_DIGITS), text).cast("bigint")
-
-
 def node_number(text: Column) -> Column:
     """A number that a chain node gave as decimal or ``0x`` hex text; null for anything else, such as 'pending'."""
     return (
@@ -84,11 +81,6 @@ def utc_text(seconds: Column) -> Column:
     return F.when((seconds > 0) & (seconds < END_OF_TIME), moment.cast("string"))
 
 
-def utc_date(seconds: Column) -> Column:
-    """The UTC day of Unix seconds."""
-    return F.date_from_unix_date(F.floor(seconds / DAY))
-
-
 def iso_seconds(text: Column) -> Column:
     """Text like 2025-06-02T19:00:00Z as Unix seconds; null if it has another form or is no real time."""
     return F.when(text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"), F.unix_seconds(text.try_cast("timestamp")))

@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.functions.columns import DIGITS, END_OF_TIME, whole_number
+from oddsmill.functions.columns import BIGINT_DIGITS, DIGITS, END_OF_TIME
 from oddsmill.operators.skew import Frame, Running, lookup_join, measure_lookup, with_running
 from oddsmill.plans.ingestion import decode_logs
 from oddsmill.plans.markets import flag_fills, token_set, updown_markets
@@ -252,7 +252,7 @@ def reconcile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     maker_sells, is_summary = F.col("maker_asset_id") != CASH, F.col("is_summary")
     sold = F.when(maker_sells, F.col("maker_amount_filled")).otherwise(F.col("taker_amount_filled"))
-    tokens = F.coalesce(whole_number(sold), F.lit(0)).cast("decimal(38, 0)")
+    tokens = F.when(sold.rlike(BIGINT_DIGITS), sold).otherwise("0").cast("decimal(38, 0)")
     status = (
         F.when(F.col("n_summaries") == 0, "no_summary")
         .when(F.col("leg_tokens") == F.col("summary_tokens"), "balanced")

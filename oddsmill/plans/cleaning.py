@@ -7,20 +7,24 @@ side-aware exposure.
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.functions.columns import fast_round, whole_number
+from oddsmill.functions.columns import BIGINT_DIGITS, fast_round
 from oddsmill.operators.skew import lookup_join, measure_lookup
 from oddsmill.schemas import CHAIN_ORDER, FILL_KEY, QUANT, TRADE_ORDER, TRADE_TABLES, TRADES, USERS
 from oddsmill.settings import Exchange
-from oddsmill.sources.staging import StagedRun, prepare_checkpoint_dir, scratch_folder
+from oddsmill.sources.staging import StagedRun, scratch_folder
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 1000
+# Small row groups let a reader of one wallet or market skip nearly all of a sorted table.
+SORTED_ROW_GROUP_ROWS = 100_000
 
 # RFC 4180 quoting and no trimming, so that commas, quotes, line breaks and spaces survive.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -54,8 +58,8 @@ def in_stored_order(rows: DataFrame, table: str) -> DataFrame:
     if table == "users":
         order = [F.asc_nulls_last("wallet"), *TRADE_ORDER, "role"]
     else:
-        ids = [F.coalesce(whole_number(F.col(name)), F.lit(0)) for name in ("event_id", "market_id")]
-        order = [*ids, *TRADE_ORDER]
+        ids = [F.col("event_id"), F.col("market_id")]
+        order = [F.when(text.rlike(BIGINT_DIGITS), text).otherwise("0").cast("bigint") for text in ids] + TRADE_ORDER
     # The input partition breaks ties, so that a mass of identical rows is split over tasks too.
     return rows.withColumn("tie", F.spark_partition_id()).orderBy(*order, "tie").drop("tie")
 
@@ -73,12 +77,12 @@ def clean_quant(
     if trial_rows is not None:
         trades, table = trades.orderBy(*CHAIN_ORDER).limit(trial_rows), "quant_trial"
 
-    written = Observation()
-    quant = quant_view(trades).observe(written, F.count("*").alias("rows"))
+    read, written, n_rows = Observation(), Observation(), F.count("*").alias("rows")
+    quant = quant_view(trades.observe(read, n_rows)).observe(written, n_rows)
     quant.write.parquet(f"{run.replacements}/{table}.parquet")
     run.commit()
 
-    n_read, n_written = trades.count(), written.get["rows"]
+    n_read, n_written = read.get["rows"], written.get["rows"]
     log.info("%s: read %d trades, wrote %d rows, ratio %.4f", table, n_read, n_written, n_written / max(n_read, 1))
     return spark.read.schema(QUANT).parquet(*run.paths(table))
 
@@ -169,23 +173,27 @@ def store_sorted(rows: DataFrame, table: str, output_path: str) -> DataFrame:
     Returns the stored rows with ``row_no``, their place from 1. That is the rows of all earlier files plus
     the row's index in its own, so nothing is sorted a second time.
     """
-    in_stored_order(rows, table).write.parquet(output_path, compression="zstd")
+    writer = in_stored_order(rows, table).write.option("parquet.block.row.count.limit", SORTED_ROW_GROUP_ROWS)
+    writer.parquet(output_path, compression="zstd")
     stored = rows.sparkSession.read.schema(TRADE_TABLES[table]).parquet(output_path)
-    n_read, n_stored = rows.count(), stored.count()
-    if n_stored != n_read:
-        raise RuntimeError(f"{output_path} has {n_stored} rows, but {n_read} were sorted")
-    log.info("sorted %d rows of %s into %s", n_stored, table, output_path)
 
     # Spark's task and file counters outgrow their padding, so they are compared as numbers.
     counters = [F.regexp_extract("file_name", r"^part-(\d+)-.*[-.]c(\d+)\.", group).cast("int") for group in (1, 2)]
     earlier_files = Window.orderBy(*counters).rowsBetween(Window.unboundedPreceding, -1)
     located = stored.select("*", "_metadata.file_name", "_metadata.row_index")
-    files = (
+    read_back = Observation()
+    files = measure_lookup(
         located.groupBy("file_name")
         .count()
-        .select("file_name", F.coalesce(F.sum("count").over(earlier_files), F.lit(0)).alias("rows_before"))
+        .withColumn("rows_before", F.coalesce(F.sum("count").over(earlier_files), F.lit(0)))
+        .observe(read_back, F.sum("count").alias("rows"))
     )
-    placed = lookup_join(located, measure_lookup(files), ["file_name"], "inner")
+    n_read, n_stored = rows.count(), read_back.get["rows"] or 0
+    if n_stored != n_read:
+        raise RuntimeError(f"{output_path} has {n_stored} rows, but {n_read} were sorted")
+    log.info("sorted %d rows of %s into %s", n_stored, table, output_path)
+
+    placed = lookup_join(located, files, ["file_name"], "inner")
     return placed.select((F.col("rows_before") + F.col("row_index") + 1).alias("row_no"), *stored.columns)
 
 
@@ -228,13 +236,27 @@ def newest_rows(rows: DataFrame, order: Sequence[str] = (), n_rows: int = PREVIE
     )
 
 
+def export_previews(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Export the newest 1000 rows of each table as one CSV file, and return these rows, cut off from their table.
+
+    A preview is a chain of small jobs that leave a cluster nearly idle, so the tables are done side by side.
+    """
+
+    def export(table: str) -> DataFrame:
+        shown = spark.createDataFrame(newest_rows(tables[table]).toArrow()).coalesce(1)
+        shown.write.csv(f"{folder}/{table}", **CSV_OPTIONS)
+        return shown
+
+    with ThreadPoolExecutor() as pool:
+        exports = {table: pool.submit(inheritable_thread_target(spark)(export), table) for table in tables}
+        return {table: future.result() for table, future in exports.items()}
+
+
 def latest_trades_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the newest 1000 trades as ``previews/trades.csv``, and number them as they stand in that file."""
     run = StagedRun(spark, data_dir, out_dir)
     trades = spark.read.schema(TRADES).parquet(*run.paths("trades"))
-    prepare_checkpoint_dir(spark)
-    shown = newest_rows(trades).checkpoint()
-    shown.write.csv(f"{run.previews}/trades", **CSV_OPTIONS)
+    shown = export_previews(spark, {"trades": trades}, run.previews)["trades"]
     run.commit()
     return shown.select(F.row_number().over(Window.orderBy(*CHAIN_ORDER)).cast("bigint").alias("row_no"), "*")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.columns import WORD_BYTES, hex_to_decimal, node_number, utc_text
 from oddsmill.operators.skew import first_per_key, lookup_join, measure_lookup, unseen
-from oddsmill.plans.cleaning import CSV_OPTIONS, newest_rows
+from oddsmill.plans.cleaning import export_previews
 from oddsmill.plans.markets import flag_fills, token_set, updown_markets
 from oddsmill.plans.processing import build_token_map, derive_trade_tables, extract_trades
 from oddsmill.schemas import AMOUNT_COLUMNS, BLOCK_HEADERS, FILL_KEY, FILLS, MARKETS, RAW_LOGS, TRADE_TABLES, TRADES
@@ -234,10 +234,10 @@ def ingest_onchain_range(
     fills = spark.read.schema(FILLS).parquet(f"{folder}/{fill_table}.parquet")
     n_rows = {"order_fills": written.get["rows"]} | derive_trade_tables(extract_trades(fills, tokens), folder, suffix)
 
-    newest_rows(fills).write.csv(f"{run.previews}/order_fills", **CSV_OPTIONS)
+    tables = {"order_fills": fills}
     for table, schema in TRADE_TABLES.items():
-        newest = newest_rows(spark.read.schema(schema).parquet(f"{folder}/{table}{suffix}.parquet"))
-        newest.write.csv(f"{run.previews}/{table}", **CSV_OPTIONS)
+        tables[table] = spark.read.schema(schema).parquet(f"{folder}/{table}{suffix}.parquet")
+    export_previews(spark, tables, run.previews)
 
     # The saved block moves on only if that skips no blocks.
     saved_block = run.saved("last_block")

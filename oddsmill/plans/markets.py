@@ -476,13 +476,16 @@ def build_updown_filter(
     run = StagedRun(spark, data_dir, out_dir)
     markets = spark.read.schema(MARKETS).parquet(*run.paths("markets"))
 
-    kept = updown_markets(markets).select(*UPDOWN_MARKETS.names)
-    if not preview:
+    read, passed, n_rows = Observation(), Observation(), F.count("*").alias("rows")
+    kept = updown_markets(markets.observe(read, n_rows)).select(*UPDOWN_MARKETS.names).observe(passed, n_rows)
+    if preview:
+        kept.write.format("noop").mode("append").save()
+    else:
         kept.write.parquet(f"{run.replacements}/updown_markets.parquet")
         run.commit()
         kept = spark.read.schema(UPDOWN_MARKETS).parquet(*run.paths("updown_markets"))
 
-    n_kept, n_all = kept.count(), markets.count()
+    n_kept, n_all = passed.get["rows"], read.get["rows"]
     log.info("the filter keeps %d of %d markets (%.1f%%)", n_kept, n_all, 100 * n_kept / max(n_all, 1))
     return kept
 

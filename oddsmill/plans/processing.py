@@ -4,15 +4,17 @@ import hashlib
 import logging
 from collections import Counter
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from oddsmill.functions.columns import DIGITS, utc_date
+from oddsmill.functions.columns import DAY, DIGITS
 from oddsmill.operators.skew import Lookup, lookup_join, measure_lookup, unseen
-from oddsmill.plans.cleaning import CSV_OPTIONS, newest_rows, quant_view, users_view
+from oddsmill.plans.cleaning import export_previews, quant_view, users_view
 from oddsmill.plans.markets import CLAIM_ORDER, build_updown_filter, flag_fills, recover_missing_markets, token_claims
 from oddsmill.plans.merging import drop_copies, merge_fills_dedup, remove_copies, snapshot_fills
 from oddsmill.schemas import FILL_KEY, FILL_SNAPSHOT, FILLS, MARKETS, TRADE_TABLES, TRADES, UPDOWN_MARKETS
@@ -164,12 +166,20 @@ def derive_trade_tables(trades: DataFrame, folder: str, suffix: str = "") -> dic
 
     ``suffix`` ends the three names, as for session files. Returns the rows of each table.
     """
+    spark = trades.sparkSession
     written = {table: Observation() for table in TRADE_TABLES}
     n_rows = F.count("*").alias("rows")
     trades.observe(written["trades"], n_rows).write.parquet(f"{folder}/trades{suffix}.parquet")
-    stored = trades.sparkSession.read.schema(TRADES).parquet(f"{folder}/trades{suffix}.parquet")
-    quant_view(stored).observe(written["quant"], n_rows).write.parquet(f"{folder}/quant{suffix}.parquet")
-    users_view(stored).observe(written["users"], n_rows).write.parquet(f"{folder}/users{suffix}.parquet")
+
+    stored = spark.read.schema(TRADES).parquet(f"{folder}/trades{suffix}.parquet")
+    quant = quant_view(stored).observe(written["quant"], n_rows)
+    users = users_view(stored).observe(written["users"], n_rows)
+    # The two are written at once, so that the last tasks of one don't leave the cluster idle.
+    with ThreadPoolExecutor() as pool:
+        write_quant = inheritable_thread_target(spark)(quant.write.parquet)
+        quant_written = pool.submit(write_quant, f"{folder}/quant{suffix}.parquet")
+        users.write.parquet(f"{folder}/users{suffix}.parquet")
+        quant_written.result()
     return {table: observation.get["rows"] for table, observation in written.items()}
 
 
@@ -221,9 +231,8 @@ def process_historical_full(
     log.info("%d of %d chunks are done, with these rows: %s", chunks_done, len(chunks), dict(n_rows))
 
     if chunks_done == len(chunks):
-        for table, schema in TRADE_TABLES.items():
-            newest = newest_rows(spark.read.schema(schema).parquet(*drafts.paths(table)))
-            newest.write.csv(f"{run.previews}/{table}", **CSV_OPTIONS)
+        tables = {name: spark.read.schema(schema).parquet(*drafts.paths(name)) for name, schema in TRADE_TABLES.items()}
+        export_previews(spark, tables, run.previews)
         _mark_processed(run, tokens, [file.write_id for file in fill_files], run_no=0)
         run.commit()
     return spark.read.schema(TRADES).parquet(*run.paths("trades", required=False))
@@ -309,7 +318,7 @@ def process_with_recovery(
     extract_trades(fills, tokens).observe(
         counts, F.count("*").alias("rows"), F.count_if(F.col("market_id") != "").alias("matched")
     ).write.parquet(staged)
-    newest_rows(spark.read.schema(TRADES).parquet(staged)).write.csv(f"{run.previews}/trades", **CSV_OPTIONS)
+    export_previews(spark, {"trades": spark.read.schema(TRADES).parquet(staged)}, run.previews)
     run.save("processed", None)
     run.commit()
 
@@ -341,7 +350,8 @@ def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     is_matched = F.col("market_id") != ""
     unknown_token = F.when(~is_matched & ~F.col("asset_id").isin("", CASH), F.col("asset_id"))
-    counts = trades.groupBy(utc_date(F.col("ts")).alias("day"), unknown_token.alias("token")).agg(
+    day = F.date_from_unix_date(F.floor(F.col("ts") / DAY))
+    counts = trades.groupBy(day.alias("day"), unknown_token.alias("token")).agg(
         F.count("*").alias("n_trades"), F.count_if(is_matched).alias("n_matched")
     )
     figures = [

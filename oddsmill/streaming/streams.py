@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
-from threading import Lock
+from threading import Event, Lock
 from urllib.parse import unquote
 
 import numpy as np
@@ -29,7 +29,7 @@ from oddsmill.functions.columns import MINUTE
 from oddsmill.operators.skew import lookup_join, measure_lookup
 from oddsmill.operators.trades import sound_trades
 from oddsmill.plans.auditing import retry_ledger
-from oddsmill.plans.cleaning import CSV_OPTIONS, newest_rows
+from oddsmill.plans.cleaning import export_previews
 from oddsmill.plans.ingestion import decode_logs, timed_logs
 from oddsmill.plans.markets import FEED_ORDER, flatten_feed
 from oddsmill.plans.processing import build_token_map, derive_trade_tables, extract_trades
@@ -157,11 +157,11 @@ def upsert_batch(changed: DataFrame, batch_id: int, out_dir: str, table: str, ke
         run.commit()
 
 
-def watch(query: StreamingQuery) -> None:
-    """Wait for a stream's end, and report each batch meanwhile. Spark remembers only the last few."""
+def watch(query: StreamingQuery, stop: Event | None = None) -> None:
+    """Wait until a stream ends or ``stop`` is set, and report each batch meanwhile. Spark keeps only the last few."""
     reported, has_ended = -1, False
     try:
-        while not has_ended:
+        while not (has_ended or (stop and stop.is_set())):
             has_ended = query.awaitTermination(POLL_SECONDS)
             for step in query.recentProgress:
                 if step.batchId > reported and step.numInputRows:
@@ -170,6 +170,11 @@ def watch(query: StreamingQuery) -> None:
                     if "first_copies" in step.observedMetrics:
                         n_copies = step.numInputRows - step.observedMetrics["first_copies"].rows
                         log.info("removed %d copies from %d rows", n_copies, step.numInputRows)
+        # Stopping in the middle of a batch would be safe, but would waste its work.
+        while not has_ended and query.status["isTriggerActive"]:
+            if query.lastProgress and query.lastProgress.batchId > reported:
+                break
+            has_ended = query.awaitTermination(1)
     finally:
         query.stop()
 
@@ -177,13 +182,14 @@ def watch(query: StreamingQuery) -> None:
 def arrivals(history: DataFrame, together: Sequence[str] = ()) -> list[tuple[str, int]]:
     """Lay out a stored table, unchanged, for a stream to take in several batches.
 
-    Returns the landing path and the files per batch for each start of the stream. A table of many files is
-    streamed where it lies. One of few files, or one whose rows must stay ``together`` by some columns, is first
+    Returns the landing path and the files per batch for each start of the stream. A folder of many files is
+    streamed where it lies. Any other table, or one whose rows must stay ``together`` by some columns, is first
     dealt into arrivals in the shared folder, and each path shows one more of them.
     """
     files = history.inputFiles()
-    if len(files) >= ARRIVALS and not together:
-        return [(unquote(files[0].rpartition("/")[0]), min(len(files) // ARRIVALS, FILES_PER_BATCH))]
+    folders = {unquote(file.rpartition("/")[0]) for file in files}
+    if len(files) >= ARRIVALS and len(folders) == 1 and not together:
+        return [(folders.pop(), min(len(files) // ARRIVALS, FILES_PER_BATCH))]
     landing = scratch_folder(history.sparkSession)
     dealt = history.withColumn("arrival", F.pmod(F.xxhash64(*(together or history.columns)), ARRIVALS))
     dealt.write.parquet(landing, partitionBy="arrival")
@@ -214,7 +220,7 @@ def follow_chain(
     tokens, token_files, shown = None, None, {}
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        nonlocal tokens, token_files
+        nonlocal tokens, token_files, shown
         inputs, run = StagedRun(spark, data_dir, out_dir), StagedRun(spark, out_dir, out_dir)
         if not claim_batch(run, "follow_chain", batch_id):
             return
@@ -237,9 +243,8 @@ def follow_chain(
         for table, schema in CHAIN_TABLES.items():
             if table not in shown:
                 shown[table] = spark.read.schema(schema).parquet(*run.paths(table, required=False))
-            added = spark.read.schema(schema).parquet(f"{run.additions}/{table}.parquet")
-            shown[table] = spark.createDataFrame(newest_rows(added.union(shown[table])).toArrow()).coalesce(1)
-            shown[table].write.csv(f"{run.previews}/{table}", **CSV_OPTIONS)
+            shown[table] = spark.read.schema(schema).parquet(f"{run.additions}/{table}.parquet").union(shown[table])
+        shown = export_previews(spark, shown, run.previews)
 
         # The block that batch ingestion continues after moves on only if that skips no blocks.
         saved_block = run.saved("last_block")

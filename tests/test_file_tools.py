@@ -77,7 +77,8 @@ def test_absent_columns_are_filled_by_their_type(spark, tmp_path):
     assert merged == [(1, "t", 2, 0.5, "main"), (7, "", 0, None, "aligned")]
 
 
-def test_a_sorted_table_is_zstd_and_ordered_across_its_files(spark, as_if_large, tmp_path):
+def test_a_sorted_table_is_zstd_and_ordered_across_its_files(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "SORTED_ROW_GROUP_ROWS", 10)
     trades = frame(spark, TRADES, [trade(n * 37 % 101, taker=f"w{n % 7}") for n in range(101)])
     cleaning.users_view(trades).write.parquet(f"{tmp_path}/users")
     assert cleaning.sort_file(spark, "users", f"{tmp_path}/users", f"{tmp_path}/sorted").count() == 202
@@ -85,6 +86,7 @@ def test_a_sorted_table_is_zstd_and_ordered_across_its_files(spark, as_if_large,
     keys = [(row["wallet"], row["ts"]) for part in parts for row in part.read().to_pylist()]
     assert len(parts) > 1 and keys == sorted(keys)
     assert {part.metadata.row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+    assert max(part.metadata.row_group(0).num_rows for part in parts) == 10
 
 
 def test_published_fills_with_unsigned_and_byte_columns_are_imported(spark, tmp_path):

@@ -15,7 +15,6 @@ from oddsmill.functions.columns import (
     json_values,
     little_endian_to_decimal,
     node_number,
-    utc_date,
     utc_text,
 )
 from oddsmill.plans.processing import from_millionths, unit_price
@@ -89,14 +88,6 @@ def test_times_are_utc_and_only_plausible_ones_are_shown(evaluate):
     assert texts == ["1970-01-01 00:00:01", "2025-03-09 02:30:00", "2099-12-31 23:59:59", None, None, None, None]
 
 
-def test_days_are_utc_and_their_weeks_start_on_monday(evaluate):
-    seconds = [1750031999, 1750032000, -1]
-    days = evaluate(lambda x: utc_date(x).cast("string"), seconds, "bigint")
-    assert days == ["2025-06-15", "2025-06-16", "1969-12-31"]
-    mondays = evaluate(lambda x: F.trunc(utc_date(x), "week").cast("string"), seconds, "bigint")
-    assert mondays == ["2025-06-09", "2025-06-16", "1969-12-29"]
-
-
 def test_only_real_iso_times_are_read(evaluate):
     texts = ["2025-06-16T00:00:00Z", "2025-02-30T00:00:00Z", "2025-06-16", "2025-06-16T24:00:00Z", ""]
     assert evaluate(iso_seconds, texts) == [1750032000, None, None, None, None]

@@ -167,6 +167,12 @@ def test_an_hour_ago_is_outside_the_trailing_hour_but_within_a_reversal(spark, t
     assert in_order(wallets.round_trip_trades(spark, data), "seconds_apart") == [3600, 1]
 
 
+def test_weeks_start_on_monday_in_utc(spark, tmp_path):
+    rows = [trade(n, ts=ts, maker=f"w{n}", taker=None) for n, ts in enumerate([1750031999, 1750032000, -1])]
+    cohorts = wallets.wallet_retention(spark, write_tables(tmp_path, trades=rows))
+    assert values(cohorts, F.col("cohort_week").cast("string")) == ["1969-12-29", "2025-06-09", "2025-06-16"]
+
+
 def test_an_astronomical_trade_does_not_spoil_later_figures(spark, tmp_path):
     rows = [
         *(trade(0, ts=NOON, market_id="2", price=0.25), trade(1, ts=NOON + 3600, price=1e70, token_amount=1e70)),

@@ -3,6 +3,7 @@
 import csv
 from functools import partial
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -109,6 +110,12 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, data, caplog):
     assert "batch 3 took" in caplog.text
 
 
+def test_a_table_in_several_folders_is_streamed_whole(spark, data):
+    for number in range(4):
+        write_rows(Path(data, "order_fills.parquet", f"day={number}", "0.parquet"), FILLS, [fill(number)])
+    assert values(streams.stream_trade_enrichment(spark, data), "block_number") == list(range(4))
+
+
 def test_a_checkpoint_that_starts_over_is_refused(spark, land, catch_up, data):
     earlier = StagedRun(spark, data, data)
     earlier.save("follow_trades_batch", 5)
@@ -160,7 +167,10 @@ def test_a_following_stream_takes_new_files_and_new_markets_until_it_is_stopped(
         land(RAW_LOGS, log_of(fill(2, maker_asset_id="31")))
         query.processAllAvailable()
     finally:
-        query.stop()
+        stop = Event()
+        stop.set()
+        streams.watch(query, stop)
+    assert not query.isActive
     assert values(table("trades"), "block_number", "market_id") == [(1, ""), (2, "3")]
 
 
