@@ -59,6 +59,13 @@ def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None
         result.show(SHOWN_ROWS, truncate=False)
 
 
+def landing_folder(path: str) -> str:
+    """Refuse a folder with an escaped wildcard in its name. Spark would read each file of a batch several times."""
+    if "\\" in path:
+        raise argparse.ArgumentTypeError("files can't be streamed from a folder with a wildcard character in its name")
+    return path
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. An option that isn't given is left to the function's default."""
     root = argparse.ArgumentParser(prog="oddsmill", description="Jobs and analyses for prediction-market data.")
@@ -81,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
             is_required = "data_dir" not in parameters
             parser.add_argument("--out", dest="out_dir", required=is_required, help="where to write; else --data")
         if "landing" in parameters:
-            parser.add_argument("--landing", required=True, help="the folder in which Parquet files land")
+            parser.add_argument("--landing", required=True, type=landing_folder, help="where Parquet files land")
             parser.add_argument("--max-files", type=int, help="files per batch")
             parser.add_argument(
                 "--once",
@@ -137,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(processing.process_historical_incremental)
     parser = command(processing.process_with_recovery)
     parser.add_argument("--skip-recovery", dest="recover", action="store_false", help="leave unknown tokens unknown")
+    command(processing.backfill_trade_markets)
     command(processing.process_snapshot).add_argument("shards", nargs="*", help="paths or patterns")
 
     for job in (cleaning.clean_all, cleaning.clean_quant, cleaning.clean_users):

@@ -226,7 +226,8 @@ def newest_rows(rows: DataFrame, order: Sequence[str] = (), n_rows: int = PREVIE
     """
     order = order or [name for name in (*CHAIN_ORDER, "role") if name in rows.columns]
     leading = F.col(order[0])
-    (bound,) = rows.select(leading).orderBy(leading.desc()).limit(n_rows).agg(F.min(leading)).first()
+    latest_values = rows.select(leading).dropna().distinct().orderBy(leading.desc()).take(n_rows)
+    bound = latest_values[-1][0] if latest_values else None
     return (
         rows.where((leading >= bound) | leading.isNull())
         .orderBy(*(F.desc(name) for name in order))

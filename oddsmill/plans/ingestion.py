@@ -228,9 +228,12 @@ def ingest_onchain_range(
     folder, suffix = (run.additions, "") if merge else (run.replacements, f"_session_{run.stamp}")
     fill_table = "order_fills" if merge else f"orderfilled{suffix}"
     written = Observation()
-    decode_logs(timed_logs(logs, headers, wanted)).select(*FILLS.names).observe(
-        written, F.count("*").alias("rows"), F.max(block).alias("last_block")
-    ).write.parquet(f"{folder}/{fill_table}.parquet")
+    decoded = (
+        decode_logs(timed_logs(logs, headers, wanted))
+        .select(*FILLS.names)
+        .observe(written, F.count("*").alias("rows"), F.max(block).alias("last_block"))
+    )
+    decoded.write.parquet(f"{folder}/{fill_table}.parquet")
     fills = spark.read.schema(FILLS).parquet(f"{folder}/{fill_table}.parquet")
     n_rows = {"order_fills": written.get["rows"]} | derive_trade_tables(extract_trades(fills, tokens), folder, suffix)
 
@@ -246,7 +249,8 @@ def ingest_onchain_range(
     run.commit()
 
     n_unnumbered, n_wanted = (
-        decode_logs(logs)
+        label_logs(logs)
+        .where((F.col("contract") != UNKNOWN) & (F.col("event_name") == FILL_EVENT))
         .select(node_number(block).alias("block_number"))
         .agg(F.count_if(block.isNull()), F.count(block) if wanted is None else F.count_if(wanted))
         .first()
@@ -274,9 +278,12 @@ def ingest_onchain_continue(
         mark = stored.agg(F.max("block_number")).first()[0] or 0
 
     written = Observation()
-    decode_logs(timed_logs(logs, headers, F.col("block_number") > mark)).select(*FILLS.names).observe(
-        written, F.count("*").alias("rows"), F.max("block_number").alias("last_block")
-    ).write.parquet(f"{run.additions}/order_fills.parquet")
+    decoded = (
+        decode_logs(timed_logs(logs, headers, F.col("block_number") > mark))
+        .select(*FILLS.names)
+        .observe(written, F.count("*").alias("rows"), F.max("block_number").alias("last_block"))
+    )
+    decoded.write.parquet(f"{run.additions}/order_fills.parquet")
     n_rows = {"order_fills": written.get["rows"]}
     if derive:
         fills = spark.read.schema(FILLS).parquet(f"{run.additions}/order_fills.parquet")
@@ -326,9 +333,8 @@ def rebuild_updown_fills(
         staged = f"{run.additions}/order_fills.parquet"
         fills = unseen(fills, spark.read.schema(FILLS).parquet(*run.paths("order_fills")), FILL_KEY)
     written = Observation()
-    fills.sortWithinPartitions("block_number", "log_index").observe(
-        written, F.count("*").alias("rows"), F.max("block_number").alias("last_block")
-    ).write.parquet(staged)
+    fills = fills.sortWithinPartitions("block_number", "log_index")
+    fills.observe(written, F.count("*").alias("rows"), F.max("block_number").alias("last_block")).write.parquet(staged)
 
     asset_pairs = spark.read.schema(FILLS).parquet(staged).select("maker_asset_id", "taker_asset_id")
     if tokens.n_rows and flag_fills(asset_pairs, tokens).where(~F.col("is_listed")).count():

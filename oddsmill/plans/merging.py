@@ -242,6 +242,36 @@ def merge_snapshot_shards(
     return spark.read.schema(FILLS).parquet(*run.paths("snapshot_fills"))
 
 
+def snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shard of the snapshot would add to the fill table, which tells whether it is worth merging.
+
+    Each of a shard's distinct fills is stored already, or else is in an earlier shard, or else is new.
+    """
+    snapshot = spark.read.schema(FILL_SNAPSHOT).parquet(f"{data_dir}/fill_snapshot.parquet")
+    stored = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
+
+    # After the first aggregation, a fill has one row for each shard that holds it, and one if it is stored.
+    same_fill = Window.partitionBy(*FILL_KEY)
+    is_stored, is_first = F.col("is_stored"), F.col("shard") == F.col("first_shard")
+    return (
+        snapshot.select(*FILL_KEY, "shard")
+        .unionByName(stored.select(*FILL_KEY), allowMissingColumns=True)
+        .groupBy(*FILL_KEY, "shard")
+        .count()
+        .withColumn("is_stored", F.bool_or(F.isnull("shard")).over(same_fill))
+        .withColumn("first_shard", F.min("shard").over(same_fill))
+        .where(F.col("shard").isNotNull())
+        .groupBy("shard")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_fills"),
+            F.count_if(is_stored).alias("n_stored"),
+            F.count_if(~is_stored & ~is_first).alias("n_in_earlier_shard"),
+            F.count_if(~is_stored & is_first).alias("n_new"),
+        )
+    )
+
+
 # Session files
 
 

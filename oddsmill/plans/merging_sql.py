@@ -74,3 +74,24 @@ FROM sizes
 UNION ALL
 SELECT 2, n_merged, n_merged, 0, 0 FROM sizes
 """
+
+SHARD_OVERLAPS = """
+WITH fills AS (
+    SELECT shard, transaction_hash, log_index, count(*) AS n FROM fill_snapshot GROUP BY 1, 2, 3
+), placed AS (
+    SELECT shard, n, CASE
+        WHEN EXISTS (
+            FROM order_fills AS o WHERE o.transaction_hash = f.transaction_hash AND o.log_index = f.log_index
+        ) THEN 'stored'
+        WHEN EXISTS (
+            FROM fills AS e
+            WHERE e.transaction_hash = f.transaction_hash AND e.log_index = f.log_index AND e.shard < f.shard
+        ) THEN 'earlier'
+        ELSE 'new'
+    END AS place
+    FROM fills AS f
+)
+SELECT shard, sum(n)::BIGINT AS n_rows, count(*) AS n_fills, count(*) FILTER (place = 'stored') AS n_stored,
+       count(*) FILTER (place = 'earlier') AS n_in_earlier_shard, count(*) FILTER (place = 'new') AS n_new
+FROM placed GROUP BY shard
+"""

@@ -5,6 +5,7 @@ import logging
 from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -198,7 +199,7 @@ def process_historical_full(
 
     The fills are worked through in chunks of files, into drafts that replace the real tables at the end. A run
     that was stopped, or that ends after ``max_chunks``, is resumed by the next one unless the fills or the
-    markets have changed in between.
+    markets have changed in between. A stored up/down filter is ignored unless ``use_filter`` asks for it.
     """
     run = StagedRun(spark, data_dir, out_dir)
     fill_files = data_files(spark, run.paths("order_fills"))
@@ -344,6 +345,37 @@ def process_snapshot(
     return spark.read.schema(TRADES).parquet(*run.paths("trades"))
 
 
+def backfill_trade_markets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give the stored trades that have no market the one that today's token map knows. Returns the trades table.
+
+    Downloaded trades come without their fills, so they can't be rebuilt once a market has been recovered. Trades
+    that have a market keep it. A newly known side changes YES prices, so quant and users need cleaning again.
+    """
+    run = StagedRun(spark, data_dir, out_dir)
+    trades = spark.read.schema(TRADES).parquet(*run.paths("trades"))
+    tokens = build_token_map(spark, run, use_filter=False).lookup
+
+    owners = replace(tokens, rows=tokens.rows.select("asset_id", F.struct(*MARKET_COLUMNS).alias("owner")))
+    labels = {name: F.coalesce(f"owner.{name}", name) for name in MARKET_COLUMNS if name != "side"}
+    labels["nonusdc_side"] = F.coalesce("owner.side", "nonusdc_side")
+    for asset in ("maker_asset", "taker_asset"):
+        labels[asset] = F.coalesce(F.when(F.col(asset) == "token", F.col("owner.side")), asset)
+
+    counts, has_market = Observation(), F.col("market_id") != ""
+    relabelled = lookup_join(trades.where(~has_market), owners, ["asset_id"], "left").withColumns(labels)
+    backfilled = (
+        trades.where(has_market)
+        .unionByName(relabelled, allowMissingColumns=True)
+        .observe(counts, F.count("owner").alias("found"), F.count_if(~has_market).alias("unknown"))
+        .drop("owner")
+    )
+    backfilled.write.parquet(f"{run.replacements}/trades.parquet")
+    run.commit()
+
+    log.info("found the market of %(found)d trades; %(unknown)d still have none", counts.get)
+    return spark.read.schema(TRADES).parquet(*run.paths("trades"))
+
+
 def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trades found their market, for each UTC day and for 'all', and how many tokens did not."""
     trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")

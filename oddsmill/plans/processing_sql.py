@@ -73,3 +73,18 @@ SELECT coalesce(trade_date::VARCHAR, 'all') AS period, count(*) AS n_trades,
        count(DISTINCT asset_id) FILTER (market_id = '' AND asset_id NOT IN ('', '0')) AS n_unknown_tokens
 FROM (SELECT *, {UTC_DATE} AS trade_date FROM trades) GROUP BY ROLLUP (trade_date)
 """
+
+BACKFILLED_TRADES = f"""
+SELECT trades.* REPLACE (
+    coalesce(owner.event_id, trades.event_id) AS event_id,
+    coalesce(owner.event_slug, trades.event_slug) AS event_slug,
+    coalesce(owner.event_title, trades.event_title) AS event_title,
+    coalesce(owner.market_id, trades.market_id) AS market_id,
+    coalesce(owner.condition_id, trades.condition_id) AS condition_id,
+    coalesce(owner.question, trades.question) AS question,
+    coalesce(side, nonusdc_side) AS nonusdc_side,
+    IF(maker_asset = 'token' AND side IS NOT NULL, side, maker_asset) AS maker_asset,
+    IF(taker_asset = 'token' AND side IS NOT NULL, side, taker_asset) AS taker_asset
+)
+FROM trades LEFT JOIN ({TOKEN_MAP}) AS owner ON token = IF(trades.market_id = '', asset_id, NULL)
+"""

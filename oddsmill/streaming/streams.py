@@ -142,6 +142,10 @@ def upsert_batch(changed: DataFrame, batch_id: int, out_dir: str, table: str, ke
     """
     spark, written = changed.sparkSession, Observation()
     run = StagedRun(spark, out_dir, out_dir)
+    if not claim_batch(run, table, batch_id):
+        # The rows are stored already, but Spark's state only advances if the batch is computed.
+        changed.write.format("noop").mode("append").save()
+        return
     versions = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     versions.observe(written, F.count("*").alias("rows")).write.parquet(f"{run.additions}/{table}.parquet")
     n_compacted, n_appended = run.saved(f"{table}_rows", [0, 0])
@@ -231,9 +235,12 @@ def follow_chain(
             tokens, token_files = build_token_map(spark, inputs), market_files
 
         written = Observation()
-        decode_logs(timed_logs(batch, headers, F.col("block_number") >= first_block)).select(*FILLS.names).observe(
-            written, F.count("*").alias("rows"), F.max("block_number").alias("last_block")
-        ).write.parquet(f"{run.additions}/order_fills.parquet")
+        decoded = (
+            decode_logs(timed_logs(batch, headers, F.col("block_number") >= first_block))
+            .select(*FILLS.names)
+            .observe(written, F.count("*").alias("rows"), F.max("block_number").alias("last_block"))
+        )
+        decoded.write.parquet(f"{run.additions}/order_fills.parquet")
         fills = spark.read.schema(FILLS).parquet(f"{run.additions}/order_fills.parquet")
         totals = Counter(run.saved("follow_chain_rows", {}))
         totals.update(order_fills=written.get["rows"])

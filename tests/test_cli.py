@@ -58,6 +58,12 @@ def test_mistakes_give_a_message_instead_of_a_traceback(run, tmp_path):
     assert "no readable Parquet" in run("merge-files", tmp_path / "none", "-o", tmp_path / "out")
 
 
+def test_a_landing_folder_whose_name_would_double_rows_is_refused(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("follow-fills", "--landing", rf"{tmp_path}/fills\[1\]", "--out", tmp_path)
+    assert "wildcard" in capsys.readouterr().err
+
+
 def test_the_exchange_is_a_setting(spark, run, settings, tmp_path):
     # A made-up address.
     address = "0x" + "Ab" * 20

@@ -212,6 +212,16 @@ def test_recovery_can_be_skipped(spark, exchange, run, folder, caplog):
     assert values(spark.read.parquet(f"{folder}/missing_markets.parquet"), "id") == ["3"]
 
 
+def test_backfilled_trades_equal_those_rebuilt_with_the_recovered_market(exchange, run, folder, caplog):
+    bought = fill(3, maker_asset_id="0", taker_asset_id="32")
+    write_tables(folder, order_fills=[fill(1), fill(2, maker_asset_id="31"), bought, fill(4, maker_asset_id="99")])
+    run(processing.process_with_recovery, recover=False)
+    run(markets.recover_missing_markets)
+    backfilled = sorted(run(processing.backfill_trade_markets).collect())
+    assert "found the market of 2 trades; 1 still have none" in caplog.text
+    assert backfilled == sorted(run(processing.process_with_recovery).collect())
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [

@@ -44,6 +44,7 @@ STATEMENTS = {
     processing.process_updown_trades: processing_sql.UPDOWN_TRADES,
     processing.process_with_recovery: processing_sql.TRADES_AFTER_RECOVERY,
     processing.process_snapshot: processing_sql.SNAPSHOT_TRADES,
+    processing.backfill_trade_markets: processing_sql.BACKFILLED_TRADES,
     markets.flatten_market_feed: markets_sql.FLAT_FEED,
     markets.ingest_new_markets: markets_sql.EXTENDED_MARKETS,
     markets.refresh_open_markets: markets_sql.REFRESHED_MARKETS,
@@ -64,6 +65,7 @@ STATEMENTS = {
     cleaning.latest_trades_preview: cleaning_sql.NEWEST_TRADES,
     cleaning.keyword_spot_check: cleaning_sql.NEWEST_BTC_TRADES,
     merging.merge_snapshot_shards: merging_sql.SNAPSHOT_FILLS,
+    merging.snapshot_overlap: merging_sql.SHARD_OVERLAPS,
     merging.merge_drifted_fills: merging_sql.MAIN_AND_ALIGNED_FILLS,
     merging.merge_sessions: merging_sql.CONSOLIDATED_FILLS,
     merging.merge_fills_dedup: merging_sql.DEDUPLICATED_FILLS,

@@ -53,6 +53,14 @@ def test_a_commit_that_is_stopped_at_any_move_changes_everything_or_nothing(spar
     assert n_moves > 6
 
 
+def test_a_file_that_is_gone_by_the_commit_does_not_block_it(spark, tmp_path):
+    run = StagedRun(spark, str(tmp_path), str(tmp_path))
+    stage(run.additions, "order_fills", 2)
+    run.set_aside(f"{run.out_dir}/taken_by_someone_else.parquet")
+    run.commit()
+    assert stored_blocks(run, "order_fills") == [2]
+
+
 def test_a_replaced_table_is_archived_and_not_removed(spark, tmp_path):
     data = write_tables(tmp_path, order_fills=[fill(1)])
     run = StagedRun(spark, data, data)
