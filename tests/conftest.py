@@ -51,7 +51,7 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def stop_at(monkeypatch):
     """Run a job until just before, or just after, its n-th commit or move. Returns whether it got there."""
-    monkeypatch.setattr(staging, "COMMIT_PATIENCE_SECONDS", 0)
+    monkeypatch.setattr(staging, "LEASE_SECONDS", 0)
 
     class Stopped(Exception):
         pass

@@ -1,14 +1,18 @@
 """Staged runs: what is visible when, what an interrupted commit leaves, and what is never touched."""
 
 import csv
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
 
 from oddsmill.plans.cleaning import latest_trades_preview
 from oddsmill.schemas import FILLS, TRADES
+from oddsmill.sources import staging
 from oddsmill.sources.staging import StagedRun, prepare_checkpoint_dir, scratch_folder
 from tests.tables import fill, trade, write_rows, write_tables
 
@@ -53,6 +57,51 @@ def test_a_commit_that_is_stopped_at_any_move_changes_everything_or_nothing(spar
     assert n_moves > 6
 
 
+def test_a_slow_commit_is_left_to_its_living_owner(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "HEARTBEAT_SECONDS", 0.05)
+    monkeypatch.setattr(staging, "LEASE_SECONDS", 1.5)
+    data = write_tables(tmp_path, trades=[trade(7)])
+    run, is_committing, moved = StagedRun(spark, data, data), Event(), []
+    stage(run.replacements, "trades", 8)
+
+    def move_slowly(source: str, target: str) -> None:
+        StagedRun._move(run, source, target)
+        moved.append(target)
+        is_committing.set()
+        time.sleep(1)
+
+    monkeypatch.setattr(run, "_move", move_slowly)
+    with ThreadPoolExecutor() as pool:
+        commit = pool.submit(run.commit)
+        is_committing.wait()
+        assert stored_blocks(StagedRun(spark, data, data), "trades") == [8]
+        commit.result()
+    assert moved[-1].endswith(f"{data}/trades.parquet")
+
+
+def test_an_owner_that_wakes_after_a_takeover_harms_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "LEASE_SECONDS", 0)
+    for n_moves in range(1, 9):
+        data = write_tables(tmp_path / str(n_moves), order_fills=[fill(1)], trades=[trade(7)])
+        stage(data, "session", 2)
+        run, moves = StagedRun(spark, data, data), count()
+        stage(run.additions, "order_fills", 2)
+        stage(run.replacements, "trades", 8)
+        stage(run.replacements, "users", 9)
+        run.set_aside(*run.paths("session"))
+
+        def move_after_a_pause(source: str, target: str) -> None:
+            if next(moves) == n_moves:
+                StagedRun(spark, data, data)
+            StagedRun._move(run, source, target)
+
+        monkeypatch.setattr(run, "_move", move_after_a_pause)
+        run.commit()
+        assert next(moves) > n_moves or n_moves == 8
+        found = [stored_blocks(run, table) for table in ("order_fills", "trades", "users", "session")]
+        assert found == [[1, 2], [8], [9], []]
+
+
 def test_a_file_that_is_gone_by_the_commit_does_not_block_it(spark, tmp_path):
     run = StagedRun(spark, str(tmp_path), str(tmp_path))
     stage(run.additions, "order_fills", 2)
