@@ -28,8 +28,6 @@ log = logging.getLogger(__name__)
 
 # The ridge penalty is this over the number of examples: scarce data leaves the baseline nearly as it is.
 PENALTY_EXAMPLES = 100
-# With fewer examples than this nothing is learnt.
-MIN_EXAMPLES = 30
 
 # Shares are computed as if each wallet had this many further, ordinary legs, so a few trades can't top the list.
 ORDINARY_LEGS = 5
@@ -39,7 +37,8 @@ FORESIGHT_RANGE = (2.0, 5.0)
 
 def fit_ridge(train: DataFrame, n_examples: int, features: Sequence[str], target: Column) -> Column:
     """Fit a ridge regression in one distributed pass, and return its prediction as a column expression."""
-    if n_examples < MIN_EXAMPLES:
+    if not n_examples:
+        log.warning("there is nothing to train on, so the forecast is the baseline")
         return F.lit(0.0)
     vectors = train.select(array_to_vector(F.array(*features)).alias("features"), target.alias("label"))
     model = LinearRegression(solver="normal", regParam=PENALTY_EXAMPLES / n_examples).fit(vectors)

@@ -4,12 +4,14 @@ Market makers are hubs: one wallet may have a third of all links and trade in ne
 an iteration is stored in the shared folder, so a lost executor costs one pass and not the whole run.
 """
 
+import math
 from dataclasses import replace
 
+import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.operators.skew import Frame, Running, lookup_join, measure_lookup, salted_join, with_running
+from oddsmill.operators.skew import lookup_join, measure_lookup, salted_join
 from oddsmill.operators.trades import legs, sound_trades
 from oddsmill.schemas import FILL_KEY, TRADES
 from oddsmill.sources.staging import prepare_checkpoint_dir, scratch_folder
@@ -19,10 +21,12 @@ EDGES_PER_SHARD = 2000
 MIN_EDGES_PER_TASK = 20_000
 PASSES_PER_HASH = 5
 
-# Similar markets must meet this often near the front of their lists, which rules out most chance meetings.
-EARLY_MEETINGS = 2
-# Keeps a bound that is met exactly from failing on floating-point error.
-SLACK = 1e-6
+# Wallets with at most this many times the links that the core asks for are peeled within tasks, so many in each.
+FRINGE_FACTOR = 3
+FRINGE_WALLETS_PER_TASK = 100_000
+
+# Fewer would pair the many markets that share nothing but their market makers.
+HASHES_PER_BAND = 4
 
 
 def wallet_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,39 +116,53 @@ def shard_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 def wallet_trading_core(spark: SparkSession, data_dir: str, min_links: int = 5) -> DataFrame:
     """The largest set of wallets in which each has traded with at least five others of the set.
 
-    Wallets with too few links are peeled off until none is left. Only they send messages; no edge is rewritten.
+    Wallets with too few links are peeled off until none is left. Each pass deals the fringe of the graph, the wallets
+    with few links, to tasks that follow a cascade for as long as it stays among their own wallets. They take all
+    others to be in the core, which can only delay a wallet's fall. The links of fallen wallets are then dropped.
     """
     trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    folder = scratch_folder(spark)
+
+    def peel(fringe: pd.DataFrame) -> pd.DataFrame:
+        partners = dict(zip(fringe["wallet"], fringe["partners"]))
+        n_links = {wallet: len(others) for wallet, others in partners.items()}
+        fallen = [wallet for wallet, count in n_links.items() if count < min_links]
+        for wallet in fallen:
+            for other in n_links.keys() & set(partners[wallet]):
+                n_links[other] -= 1
+                if n_links[other] == min_links - 1:
+                    fallen.append(other)
+        return pd.DataFrame({"wallet": fallen}, dtype=object)
 
-    edges, wallets = shard_edges(
+    edges = (
         trades.where(F.col("maker") != F.col("taker"))
         .select(F.least("maker", "taker").alias("low"), F.greatest("maker", "taker").alias("high"))
         .distinct()
-        .select(F.stack(F.lit(2), "low", "high", "high", "low").alias("wallet", "other"), F.lit(1).alias("weight"))
+        .select(F.stack(F.lit(2), "low", "high", "high", "low").alias("wallet", "other"))
     )
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
-    is_weak = F.col("core_links") < min_links
-    core = wallets.withColumn("core_links", F.col("degree"))
+    is_fringe = F.col("count") <= FRINGE_FACTOR * min_links
+    degrees = []
     while True:
+        # A checkpoint would inherit the planner's size estimate. Files have a real size.
+        edges.write.parquet(f"{folder}/edges-{len(degrees)}")
+        edges = spark.read.schema("wallet string, other string").parquet(f"{folder}/edges-{len(degrees)}")
         found = Observation()
-        core = core.observe(found, F.count_if(is_weak).alias("weak")).checkpoint()
+        tallies = F.count_if(F.col("count") < min_links).alias("weak"), F.count_if(is_fringe).alias("fringe")
+        degrees.append(edges.groupBy("wallet").count().observe(found, *tallies).checkpoint())
         if not found.get["weak"]:
             break
-        leaving = core.where(is_weak).select("wallet", every_shard).hint("shuffle_hash")
-        losses = edges.join(leaving, ["wallet", "shard"]).select("other", F.lit(-1)).toDF("wallet", "core_links")
-        core = (
-            core.where(~is_weak)
-            .unionByName(losses, allowMissingColumns=True)
+
+        fringe = measure_lookup(degrees[-1].where(is_fringe).select("wallet"))
+        fallen = measure_lookup(
+            lookup_join(edges, fringe, ["wallet"], "left_semi")
             .groupBy("wallet")
-            .agg(
-                F.max("degree").alias("degree"),
-                F.max("n_shards").alias("n_shards"),
-                F.sum("core_links").alias("core_links"),
-            )
-            .where(F.col("degree").isNotNull())
+            .agg(F.collect_list("other").alias("partners"))
+            .groupBy(F.pmod(F.xxhash64("wallet"), math.ceil(found.get["fringe"] / FRINGE_WALLETS_PER_TASK)))
+            .applyInPandas(peel, "wallet string")
         )
-    edges.unpersist()
-    return core.select("wallet", "core_links", F.col("degree").alias("all_links"))
+        for end in ("wallet", "other"):
+            edges = lookup_join(edges, replace(fallen, rows=fallen.rows.toDF(end)), [end], "left_anti")
+    return degrees[-1].toDF("wallet", "core_links").join(degrees[0].toDF("wallet", "all_links"), "wallet")
 
 
 def wallet_flow_rank(spark: SparkSession, data_dir: str, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -197,50 +215,42 @@ def wallet_flow_rank(spark: SparkSession, data_dir: str, n_iterations: int = 20,
     return scores.select("wallet", (F.col("score") / max(n_wallets, 1)).alias("score"))
 
 
-def similar_markets(spark: SparkSession, data_dir: str, min_jaccard: float = 0.4, min_wallets: int = 10) -> DataFrame:
-    """All pairs of markets that are traded by largely the same wallets: an exact set-similarity join.
+def similar_markets(
+    spark: SparkSession, data_dir: str, min_jaccard: float = 0.4, min_wallets: int = 10, miss_rate: float = 0.005
+) -> DataFrame:
+    """The pairs of markets that are traded by largely the same wallets, with their exact overlap.
 
-    Pairing the markets of each wallet would pair all markets. Instead every market lists its wallets from the
-    rarest to the most widespread. Two similar markets must already meet near the front of both lists (prefix
-    filtering; Xiao, Wang, Lin and Yu, 2008), where widespread wallets are not. No qualifying pair is lost, and no
-    wallet or candidate is capped.
+    Pairing the markets of each wallet would pair all markets. Instead, markets are candidates if they agree in a band
+    of MinHash values. There are so many bands that a pair right at ``min_jaccard`` is missed with a probability of
+    ``miss_rate``, and a closer pair far more rarely. No wallet or candidate is capped.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
     trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    prepare_checkpoint_dir(spark)
 
-    # Each market's wallets, with the market's size and the best overlap that is still possible after meeting there.
-    distinct = legs(trades).select("market_id", "wallet").distinct()
-    spread = distinct.groupBy("wallet").agg(F.count("*").alias("n_markets"))
-    size, best_overlap = F.col("size"), F.col("best_overlap")
-    members = (
-        with_running(
-            salted_join(distinct, spread, ["wallet"], "left"),
-            ["market_id"],
-            ["n_markets", "wallet"],
-            place=Running(F.sum, F.lit(1)),
-            size=Running(F.sum, F.lit(1), Frame.WHOLE),
-        )
-        .where(size >= min_wallets)
-        .select("market_id", "wallet", size, (size - F.col("place") + EARLY_MEETINGS + SLACK).alias("best_overlap"))
+    members = legs(trades).select("market_id", "wallet").distinct().checkpoint()
+    sizes = measure_lookup(members.groupBy("market_id").count().where(F.col("count") >= min_wallets))
+    n_bands = math.ceil(math.log(miss_rate) / math.log1p(-min(min_jaccard**HASHES_PER_BAND, 1 - miss_rate)))
+    min_hashes = [F.min(F.xxhash64("wallet_hash", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
+    buckets = (
+        lookup_join(members, sizes, ["market_id"], "inner")
+        .withColumn("wallet_hash", F.xxhash64("wallet"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .groupBy("market_id", "count", "band")
+        .agg(F.xxhash64(*min_hashes).alias("bucket"))
+        .drop("band")
         .checkpoint()
     )
 
-    # A pair qualifies if it shares at least this part of its two sizes added together.
-    part = min_jaccard / (1 + min_jaccard)
-    as_smaller = members.where(best_overlap >= 2 * part * size).toDF("smaller", "wallet", "n_smaller", "best_smaller")
-    as_larger = members.where(best_overlap >= min_jaccard * size).toDF("larger", "wallet", "n_larger", "best_larger")
     n_smaller, n_larger, n_both = F.col("n_smaller"), F.col("n_larger"), F.col("n_both")
+    as_smaller, as_larger = buckets.toDF("smaller", "n_smaller", "bucket"), buckets.toDF("larger", "n_larger", "bucket")
     candidates = (
-        salted_join(as_larger, as_smaller, ["wallet"], "inner")
+        salted_join(as_larger, as_smaller, ["bucket"], "inner")
         .where((n_smaller < n_larger) | ((n_smaller == n_larger) & (F.col("smaller") < F.col("larger"))))
-        .withColumn("n_both", n_smaller + n_larger)
-        .where(F.least(n_smaller + SLACK, "best_smaller", "best_larger") >= part * n_both)
-        .groupBy("smaller", "larger", "n_both")
-        .count()
-        .where(F.col("count") + SLACK >= F.least(F.lit(EARLY_MEETINGS), part * n_both))
-        .drop("count")
-        .checkpoint()
+        .where(n_smaller / n_larger >= min_jaccard)
+        .select("smaller", "larger", (n_smaller + n_larger).alias("n_both"))
+        .distinct()
     )
 
     return (

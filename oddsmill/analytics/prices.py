@@ -6,13 +6,13 @@ covers, however much of all trading happens in one market.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.columns import DAY, HOUR, MINUTE, in_minor_units, iso_seconds
 from oddsmill.operators.skew import Frame, Running, lookup_join, measure_lookup, salted_join, with_running
 from oddsmill.operators.trades import sound_trades
-from oddsmill.plans.markets import with_settlement
+from oddsmill.plans.markets import updown_markets, with_settlement
 from oddsmill.schemas import FILL_KEY, MARKETS, TRADE_ORDER, TRADES
 
 # The columns of ``sound_trades`` that a bar is made from, and those that it has.
@@ -20,8 +20,10 @@ BAR_INPUTS = ["market_id", *TRADE_ORDER, "yes_price", "yes_micros", "token_cents
 BAR_PRICES = ["open_price", "high_price", "low_price", "close_price"]
 BAR_FIGURES = [*BAR_PRICES, "vwap", "token_volume", "usd_volume", "n_trades"]
 
-# Damaged amounts give astronomical prices; anything above this is kept out of running sums.
-OUTLIER_PRICE = 1e6
+# Prices are added up in tiers of this many digits, since damaged amounts give prices that no decimal holds.
+TIER_DIGITS = 12
+# An idle stretch is filled in pieces of this length, so that no row holds all its hours.
+GRID_PIECE = 1000 * HOUR
 
 
 def price_bars(distinct_trades: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -88,7 +90,9 @@ def market_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("market_id", (F.col("ts") - F.pmod("ts", HOUR)).alias("traded_hour"))
         .agg(F.max_by("yes_price", F.struct(*TRADE_ORDER)).alias("close_price"), F.count("*").alias("n_trades"))
         .withColumn("last_hour", F.coalesce(next_traded_hour - HOUR, traded_hour))
-        .withColumn("hour_start", F.explode(F.sequence(traded_hour, "last_hour", F.lit(HOUR))))
+        .withColumn("piece_start", F.explode(F.sequence(traded_hour, "last_hour", F.lit(GRID_PIECE))))
+        .withColumn("piece_end", F.least("last_hour", F.col("piece_start") + (GRID_PIECE - HOUR)))
+        .withColumn("hour_start", F.explode(F.sequence("piece_start", "piece_end", F.lit(HOUR))))
         .select(
             "market_id",
             "hour_start",
@@ -241,38 +245,116 @@ def price_calibration(spark: SparkSession, data_dir: str, horizons: Sequence[int
 def event_price_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly sum of YES prices over an event's mutually exclusive markets; far from 1 means mispriced.
 
-    The sum is carried forward by each market's change of price, so no grid of markets and hours is built.
+    The sum is carried forward by each market's change of price, so no grid of markets and hours is built. Changes
+    are decimals, kept apart by their order of magnitude, so a price that is withdrawn leaves no trace.
     """
     trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
     markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
 
     rivals = markets.where(F.col("neg_risk") & (F.col("event_id") != ""))
     close = F.col("close_price")
-    is_outlier = F.abs(close) > OUTLIER_PRICE
-    closes = (
+    tier = F.floor(F.log10(F.greatest(F.abs(close), F.lit(1.0))) / TIER_DIGITS)
+    in_tier = F.struct(tier.alias("tier"), (close / F.pow(10, TIER_DIGITS * tier)).cast("decimal(38, 16)").alias("units"))
+    withdrawn = F.struct(F.coalesce("previous.tier", "price.tier").alias("tier"), (-F.col("previous.units")).alias("units"))
+    changes = (
         sound_trades(trades)
         .groupBy(F.col("market_id").alias("id"), (F.col("ts") - F.pmod("ts", HOUR)).alias("hour_start"))
         .agg(F.max_by("yes_price", F.struct(*TRADE_ORDER)).alias("close_price"))
         .join(rivals.select("id", "event_id"), "id")
-        .withColumns(
-            {
-                "n_priced": F.lit(1),
-                "micros": F.when(is_outlier, 0.0).otherwise(in_minor_units(close, 6)),
-                "n_outliers": is_outlier.cast("int"),
-                "outliers": F.when(is_outlier, close).otherwise(0.0),
-            }
-        )
+        .withColumn("price", in_tier)
+        .withColumn("previous", F.lag("price").over(Window.partitionBy("id").orderBy("hour_start")))
+        .select("event_id", "hour_start", F.inline(F.array("price", withdrawn)))
+        .groupBy("event_id", "hour_start", "tier")
+        .agg(F.struct(F.sum("units").alias("units"), F.count_if(F.isnull("units")).alias("n_first")).alias("change"))
     )
 
-    carried = ["n_priced", "micros", "n_outliers", "outliers"]
-    in_market = Window.partitionBy("id").orderBy("hour_start")
-    in_event = Window.partitionBy("event_id").orderBy("hour_start")
-    price_sum = F.col("micros") / 1e6 + F.when(F.col("n_outliers") > 0, F.col("outliers")).otherwise(0.0)
+    # Each hour gets a row for every tier that its event has, which is nearly always just one.
+    so_far = Window.partitionBy("event_id", "tier").orderBy("hour_start")
     return (
-        closes.withColumns({name: F.col(name) - F.lag(name, 1, 0).over(in_market) for name in carried})
+        changes.withColumn("tiers", F.collect_set("tier").over(Window.partitionBy("event_id")))
+        .groupBy("event_id", "hour_start")
+        .agg(F.map_from_entries(F.collect_list(F.struct("tier", "change"))).alias("changes"), F.first("tiers").alias("tiers"))
+        .withColumn("tier", F.explode("tiers"))
+        .withColumn("change", F.try_element_at("changes", F.col("tier")))
+        .withColumns({"units": F.sum("change.units").over(so_far), "n_first": F.sum("change.n_first").over(so_far)})
         .groupBy("event_id", "hour_start")
-        .agg(*(F.sum(name).alias(name) for name in carried))
-        .withColumns({name: F.sum(name).over(in_event) for name in carried})
+        .agg(
+            F.sum("n_first").alias("n_priced"),
+            F.round(F.sum(F.col("units") * F.pow(10, TIER_DIGITS * F.col("tier"))), 6).alias("price_sum"),
+        )
         .join(rivals.groupBy("event_id").agg(F.count("*").alias("n_markets")), "event_id")
-        .select("event_id", "hour_start", "n_markets", "n_priced", F.round(price_sum, 6).alias("price_sum"))
+        .select("event_id", "hour_start", "n_markets", "n_priced", "price_sum")
+    )
+
+
+def updown_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the up/down markets of two coins for the same stretch of time end alike, and how their moves correlate.
+
+    A move is the change of a market's close from one traded minute to the next. Markets are never paired one by one:
+    each coin's are summed up per stretch and minute, and the sums of two coins are multiplied.
+    """
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+
+    coin_markets = with_settlement(updown_markets(markets)).where(
+        (F.col("asset") != "OTHER") & (F.col("period") != "other") & (F.col("end_date") != "")
+    )
+    coins = ["period", F.col("a.asset").alias("asset_a"), F.col("b.asset").alias("asset_b")]
+
+    def pair_coins(per_coin: DataFrame, *key: str) -> DataFrame:
+        """The rows of one key, of which each of the few coins has one, in pairs ``a`` and ``b``."""
+        return (
+            per_coin.groupBy(*key)
+            .agg(F.collect_list(F.struct(*per_coin.drop(*key).columns)).alias("coins"))
+            .withColumn("a", F.explode("coins"))
+            .withColumn("b", F.explode("coins"))
+            .where(F.col("a.asset") < F.col("b.asset"))
+        )
+
+    def product(name_a: str, name_b: str) -> Column:
+        return F.sum(F.col(f"a.{name_a}") * F.col(f"b.{name_b}"))
+
+    endings = coin_markets.groupBy("period", "end_date", "asset").agg(
+        F.count("*").alias("n"),
+        F.count("winner").alias("settled"),
+        F.count_if(F.col("winner") == "token1").alias("up"),
+        F.count_if(F.col("winner") == "token2").alias("down"),
+    )
+    outcomes = (
+        pair_coins(endings, "period", "end_date")
+        .groupBy(*coins)
+        .agg(
+            product("n", "n").alias("n_pairs"),
+            product("settled", "settled").alias("n_settled"),
+            (product("up", "up") + product("down", "down")).alias("n_alike"),
+        )
+    )
+
+    close, move = F.col("close_price"), F.col("move")
+    change = F.round(close - F.lag(close).over(Window.partitionBy("id").orderBy("bar_start")), 6)
+    moves = (
+        sound_trades(trades)
+        .groupBy(F.col("market_id").alias("id"), (F.col("ts") - F.pmod("ts", MINUTE)).alias("bar_start"))
+        .agg(F.max_by("yes_price", F.struct(*TRADE_ORDER)).alias("close_price"))
+        .join(coin_markets.select("id", "period", "end_date", "asset"), "id")
+        .withColumn("move", in_minor_units(change, 6))
+        .where(move.isNotNull())
+        .groupBy("period", "end_date", "bar_start", "asset")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(move).alias("total"),
+            F.sum(move * move).alias("squares"),
+            F.min(move).alias("low"),
+            F.max(move).alias("high"),
+        )
+    )
+    n, sum_a, sum_b = product("n", "n"), product("total", "n"), product("n", "total")
+    spreads = F.sqrt(n * product("squares", "n") - sum_a**2) * F.sqrt(n * product("n", "squares") - sum_b**2)
+    both_vary = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
+    pearson = F.try_divide(n * product("total", "total") - sum_a * sum_b, spreads)
+    correlations = (
+        pair_coins(moves, "period", "end_date", "bar_start")
+        .groupBy(*coins)
+        .agg(n.alias("n_moves"), F.when(both_vary, F.round(pearson, 6)).alias("correlation"))
     )
+    return outcomes.join(correlations, ["period", "asset_a", "asset_b"], "left").fillna(0, ["n_moves"])

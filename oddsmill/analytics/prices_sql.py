@@ -1,6 +1,6 @@
 """The results of ``analytics.prices`` in DuckDB SQL."""
 
-from oddsmill.plans.markets_sql import END_TS, SETTLEMENTS
+from oddsmill.plans.markets_sql import END_TS, SETTLEMENTS, UPDOWN_MARKETS
 from oddsmill.plans.shared_sql import SOUND_TRADES, TRADE_ORDER, UTC_DATE, floor_to
 
 
@@ -90,3 +90,25 @@ WITH rivals AS (
 SELECT event_id, hour_start, n_markets, count(*) AS n_priced, round(sum(price), 6) AS price_sum
 FROM prices GROUP BY 1, 2, 3
 """
+
+COMOVEMENT_OF_COINS = f"""
+WITH coin_markets AS (
+    SELECT id, asset, period, end_date, winner FROM ({UPDOWN_MARKETS}) JOIN ({SETTLEMENTS}) USING (id)
+    WHERE asset <> 'OTHER' AND period <> 'other' AND end_date <> ''
+), pairs AS (
+    SELECT period, a.asset AS asset_a, b.asset AS asset_b, a.id AS id_a, b.id AS id_b, a.winner = b.winner AS alike
+    FROM coin_markets a JOIN coin_markets b USING (period, end_date) WHERE a.asset < b.asset
+), moves AS (
+    SELECT market_id, bar_start,
+           round(close_price - lag(close_price) OVER (PARTITION BY market_id ORDER BY bar_start), 6) AS step
+    FROM ({bars_of([60])}) QUALIFY step IS NOT NULL
+), observed AS (
+    SELECT period, asset_a, asset_b, count(*) AS n,
+           IF(min(a.step) < max(a.step) AND min(b.step) < max(b.step), round(corr(a.step, b.step), 6), NULL) AS r
+    FROM pairs JOIN moves a ON a.market_id = id_a JOIN moves b ON b.market_id = id_b AND a.bar_start = b.bar_start
+    GROUP BY 1, 2, 3
+)
+SELECT period, asset_a, asset_b, count(*) AS n_pairs, count(alike) AS n_settled, count(*) FILTER (alike) AS n_alike,
+       coalesce(max(n), 0) AS n_moves, max(r) AS correlation
+FROM pairs LEFT JOIN observed USING (period, asset_a, asset_b) GROUP BY 1, 2, 3
+"""

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.columns import BIGINT_DIGITS, DAY, MINUTE
+from oddsmill.operators.skew import Frame, Running, with_running
 from oddsmill.operators.trades import legs, sound_trades
 from oddsmill.plans.markets import updown_markets, with_settlement
 from oddsmill.plans.merging import drop_copies
 from oddsmill.schemas import FEE_COLUMNS, FILL_KEY, FILLS, MARKETS, TRADES
-from oddsmill.settings import is_exchange_fill
+from oddsmill.settings import Exchange, is_exchange_fill
 
 # 2^14 registers give a standard error of about 0.8%.
 HLL_PRECISION = 14
@@ -106,6 +107,39 @@ def updown_round_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mint_merge_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's daily tokens that changed hands, were minted as YES/NO pairs, or were merged back into cash.
+
+    What the taker really did is in the summary fill that follows a trade in its transaction. Two buyers of a market's
+    two tokens mint a pair, and two sellers merge one.
+    """
+    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+
+    order = F.struct("log_index", "market_id", "asset_id", "maker_direction")
+    summaries = trades.where(Exchange.of(spark).is_taker()).select(*FILL_KEY, order.alias("summary"))
+    rows = (
+        sound_trades(trades)
+        .select(*FILL_KEY, "ts", "market_id", "asset_id", "maker_direction", "token_cents")
+        .unionByName(summaries, allowMissingColumns=True)
+        .distinct()
+    )
+    direction, taker_direction = F.col("maker_direction"), F.col("taker_order.maker_direction")
+    same_token = F.col("asset_id") == F.col("taker_order.asset_id")
+    makes_pair = (F.col("market_id") == F.col("taker_order.market_id")) & ~same_token & (direction == taker_direction)
+    kind = (
+        F.when(same_token & (direction != taker_direction), "transfer")
+        .when(makes_pair & (direction == "BUY"), "mint")
+        .when(makes_pair & (direction == "SELL"), "merge")
+        .otherwise("unknown")
+    )
+    return (
+        with_running(rows, ["transaction_hash"], ["log_index"], taker_order=Running(F.min, "summary", Frame.AFTER))
+        .where(F.col("summary").isNull())
+        .groupBy("market_id", F.date_from_unix_date(F.floor(F.col("ts") / DAY)).alias("trade_date"), kind.alias("kind"))
+        .agg(F.count("*").alias("n_trades"), (F.sum("token_cents") / 100).alias("token_volume"))
+    )
+
+
 def order_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial fills put back together into orders: their takers, their blocks, and exact totals in millionths."""
     fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")

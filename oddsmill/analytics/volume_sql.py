@@ -1,7 +1,15 @@
 """The results of ``analytics.volume`` in DuckDB SQL."""
 
 from oddsmill.plans.markets_sql import SETTLEMENTS, UPDOWN_MARKETS
-from oddsmill.plans.shared_sql import DISTINCT_FILLS, IS_EXCHANGE_FILL, SOUND_TRADES, UTC_DATE, amount_or_zero, floor_to
+from oddsmill.plans.shared_sql import (
+    DISTINCT_FILLS,
+    IS_EXCHANGE_FILL,
+    IS_SUMMARY,
+    SOUND_TRADES,
+    UTC_DATE,
+    amount_or_zero,
+    floor_to,
+)
 
 TAKER_FLOW = f"""
 SELECT *, yes_tokens / (yes_tokens + no_tokens) AS yes_share,
@@ -32,6 +40,17 @@ FROM ({UPDOWN_MARKETS}) JOIN ({SETTLEMENTS}) USING (id) LEFT JOIN ({SOUND_TRADES
 GROUP BY 1, 2
 """
 
+VOLUME_BY_KIND_OF_MATCH = f"""
+SELECT leg.market_id, {UTC_DATE} AS trade_date, CASE
+    WHEN leg.asset_id = summary.asset_id THEN IF(leg.maker_direction <> summary.maker_direction, 'transfer', 'unknown')
+    WHEN leg.market_id = summary.market_id AND leg.maker_direction = summary.maker_direction
+        THEN CASE leg.maker_direction WHEN 'BUY' THEN 'mint' WHEN 'SELL' THEN 'merge' ELSE 'unknown' END
+    ELSE 'unknown' END AS kind, count(*) AS n_trades, sum(leg.token_amount) AS token_volume
+FROM ({SOUND_TRADES}) AS leg ASOF LEFT JOIN (SELECT * EXCLUDE (ts) FROM trades WHERE {IS_SUMMARY}) AS summary
+    ON leg.transaction_hash = summary.transaction_hash AND leg.log_index < summary.log_index
+GROUP BY 1, 2, 3
+"""
+
 ORDER_TOTALS = f"""
 SELECT order_hash, count(*) AS n_fills, count(DISTINCT transaction_hash) AS n_transactions,
        count(DISTINCT lower(taker)) FILTER (taker <> '') AS n_takers,

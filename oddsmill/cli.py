@@ -29,6 +29,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording each expression's Python call site costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream takes checkpoints in every batch, which would otherwise pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The multi-step jobs and the streams generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Hashes hardly repeat, so the Parquet writer would build a dictionary for them only to discard it.
@@ -39,7 +41,7 @@ SESSION_SETTINGS = {
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function that gives a DataFrame from just a session and a data folder, by name."""
-    jobs = (ingestion, markets, processing, cleaning, merging, auditing, routines, streams)
+    jobs = (imports, ingestion, markets, processing, cleaning, merging, auditing, routines, streams)
     queries = {}
     for module in (*jobs, prices, volume, wallets, network, models):
         for name, function in inspect.getmembers(module, inspect.isfunction):
@@ -87,6 +89,8 @@ def build_parser() -> argparse.ArgumentParser:
         if "out_dir" in parameters:
             is_required = "data_dir" not in parameters
             parser.add_argument("--out", dest="out_dir", required=is_required, help="where to write; else --data")
+        if "use_filter" in parameters:
+            parser.add_argument("--use-filter", action="store_true", help="only trades of the stored up/down filter")
         if "landing" in parameters:
             parser.add_argument("--landing", required=True, type=landing_folder, help="where Parquet files land")
             parser.add_argument("--max-files", type=int, help="files per batch")
@@ -111,6 +115,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = command(imports.import_table)
     parser.add_argument("table", choices=imports.PUBLISHED_TABLES)
     parser.add_argument("paths", nargs="+")
+    parser = command(imports.import_published_tables)
+    parser.add_argument("--only", dest="parts", nargs="+", choices=imports.DOWNLOADS, help="else all four")
     command(imports.import_logs).add_argument("paths", nargs="+")
     command(imports.import_responses).add_argument("paths", nargs="+")
 

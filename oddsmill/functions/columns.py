@@ -35,11 +35,18 @@ def hex_to_decimal(digits: Column) -> Column:
 
     Token ids have 256 bits, which is beyond both ``conv`` and ``DECIMAL``. The JVM's big integers, reached
     through a class that ships with Spark, do it without Python. Catalyst moves no filter below such a call,
-    so callers filter first and decode last.
+    so callers filter first and decode last. Amounts and fees nearly always fit 64 bits, and are spared the call.
     """
-    return F.java_method(
+    as_big_integer = F.java_method(
         F.lit("org.apache.commons.lang3.math.NumberUtils"), F.lit("createBigInteger"), F.concat(F.lit("0x0"), digits)
     )
+    n_digits, high_zeros = F.octet_length(digits), "0" * (2 * WORD_BYTES - 15)
+    return (
+        F.when(n_digits.between(1, 15), F.conv(digits, 16, 10))
+        .when((n_digits == 2 * WORD_BYTES) & digits.startswith(high_zeros), F.conv(F.substring(digits, -15, 15), 16, 10))
+        .when(n_digits == 0, "0")
+        .otherwise(as_big_integer)
+    )
 
 
 def little_endian_to_decimal(raw: Column) -> Column:

@@ -62,7 +62,7 @@ def measure_lookup(rows: DataFrame, columns: Sequence[str] | None = None) -> Loo
     measured = [(name, kind) for name, kind in rows.dtypes if columns is None or name in columns]
     row_bytes = F.lit(BYTES_PER_FIELD * (len(measured) + 1)).cast("bigint")
     for name, kind in measured:
-        if kind == "string":
+        if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     size = Observation()
     stored = rows.observe(size, F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes")).checkpoint()

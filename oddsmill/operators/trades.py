@@ -34,6 +34,7 @@ def sound_trades(trades: DataFrame) -> DataFrame:
             "event_id",
             "market_id",
             "asset_id",
+            "maker_direction",
             "price",
             "token_amount",
             "usd_amount",

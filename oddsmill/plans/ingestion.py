@@ -1,6 +1,8 @@
 """From the logs that a chain node returned to fills, and to the trades, quant and users that follow from them."""
 
 import logging
+from collections import Counter
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,10 +11,20 @@ from oddsmill.functions.columns import WORD_BYTES, hex_to_decimal, node_number,
 from oddsmill.operators.skew import first_per_key, lookup_join, measure_lookup, unseen
 from oddsmill.plans.cleaning import export_previews
 from oddsmill.plans.markets import flag_fills, token_set, updown_markets
-from oddsmill.plans.processing import build_token_map, derive_trade_tables, extract_trades
-from oddsmill.schemas import AMOUNT_COLUMNS, BLOCK_HEADERS, FILL_KEY, FILLS, MARKETS, RAW_LOGS, TRADE_TABLES, TRADES
+from oddsmill.plans.processing import build_token_map, derive_trade_tables, extend_trade_tables, extract_trades
+from oddsmill.schemas import (
+    AMOUNT_COLUMNS,
+    BLOCK_HEADERS,
+    FILL_KEY,
+    FILLS,
+    LOG_INDEX,
+    MARKETS,
+    RAW_LOGS,
+    TRADE_TABLES,
+    TRADES,
+)
 from oddsmill.settings import CTF_EXCHANGE, FILL_EVENT, NEG_RISK_EXCHANGE, UNKNOWN, Exchange
-from oddsmill.sources.staging import StagedRun
+from oddsmill.sources.staging import StagedRun, data_files, literal_path
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +38,6 @@ BLOCK_KEY = ["block_range", "block_number"]
 MAX_HEADER_LOOKUPS = 3
 SECONDS_PER_BLOCK = 2
 
-# With more landed files than this, it pays to find out first which of them hold the wanted blocks.
-MANY_LANDED_FILES = 200
-
 # No up/down market was traded before this block.
 FIRST_UPDOWN_BLOCK = 69_000_000
 
@@ -65,6 +74,11 @@ def label_logs(logs: DataFrame) -> DataFrame:
     )
 
 
+def is_fill_log() -> Column:
+    """Whether a row of ``label_logs`` is a fill event of one of the exchange's contracts."""
+    return (F.col("contract") != UNKNOWN) & (F.col("event_name") == FILL_EVENT)
+
+
 def decode_logs(logs: DataFrame) -> DataFrame:
     """The exchange's fill logs, with their topics and data words decoded into columns.
 
@@ -86,7 +100,7 @@ def decode_logs(logs: DataFrame) -> DataFrame:
     }
     return (
         label_logs(logs)
-        .where((F.col("contract") != UNKNOWN) & (F.col("event_name") == FILL_EVENT))
+        .where(is_fill_log())
         .withColumns({name: F.coalesce(F.concat(F.lit("0x"), topic), F.lit("")) for name, topic in topics.items()})
         .withColumn("digits", digits)
         .withColumn("decode_ok", F.col("digits").cast("string").rlike(r"^\p{XDigit}*\z"))
@@ -162,36 +176,64 @@ def resolve_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return block_times(logs, headers).select(*BLOCK_KEY, "ts", "ts_source", "n_logs")
 
 
-def timed_logs(logs: DataFrame, headers: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """The logs with a numeric ``block_number`` and their block's ``ts`` and ``datetime``; others are dropped.
+# The index of landed logs
+
+
+def index_logs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Bring ``log_index`` up to date, and return it: the blocks, requests and stated times in each landed file.
 
-    ``logs`` must hold whole requests, since an estimate depends on the request's other blocks. To get only some
-    blocks, give ``wanted``, a condition on the numeric ``block_number``.
+    Block numbers land as text, which Parquet can't skip by. With the index, a file is scanned once when it is new,
+    and is opened again only if a job wants one of its blocks.
     """
-    block = node_number(F.col("block_number"))
-    is_wanted = F.col("block_number").isNotNull()
-    if wanted is not None:
-        is_wanted &= wanted
-
-    # Only the blocks that have a log without their right time are joined. These can usually be broadcast.
-    corrections = (
-        block_times(logs, headers)
-        .where(is_wanted & ((F.col("lowest_logged_ts") < 0) | (F.col("lowest_logged_ts") < F.col("ts"))))
-        .select(*BLOCK_KEY, F.col("ts").alias("corrected_ts"))
-    )
+    run = StagedRun(spark, data_dir, out_dir)
+    files, indexed = data_files(spark, run.paths("raw_logs")), run.saved("indexed_logs", {})
+    # The files of one write may land one after another, so they are counted.
+    writes = Counter(file.write_id for file in files)
+    if new_paths := [file.literal_path for file in files if indexed.get(file.write_id) != writes[file.write_id]]:
+        (
+            label_logs(spark.read.schema(RAW_LOGS).parquet(*new_paths))
+            .groupBy(
+                "_metadata.file_path",
+                F.col("_metadata.file_modification_time").alias("landed_at"),
+                "block_range",
+                node_number(F.col("block_number")).alias("block_number"),
+                "block_timestamp",
+            )
+            .agg(F.count_if(is_fill_log()).alias("n_fill_logs"))
+            .sortWithinPartitions("block_number")
+            .write.parquet(f"{run.additions}/log_index.parquet")
+        )
+        run.save("indexed_logs", writes)
+        run.commit()
+    return spark.read.schema(LOG_INDEX).parquet(*run.paths("log_index", required=False))
 
-    # Block numbers land as text, which Parquet can't skip by. A pass over that one column finds the files to read.
-    if wanted is not None and len(logs.inputFiles()) > MANY_LANDED_FILES:
-        files = logs.select(block.alias("block_number"), "_metadata.file_path").where(wanted).select("file_path")
-        logs = logs.where(F.col("_metadata.file_path").isin([row.file_path for row in files.distinct().collect()]))
 
-    numbered = logs.withColumn("block_number", block).where(is_wanted)
-    return (
-        lookup_join(numbered, measure_lookup(corrections), BLOCK_KEY, "left")
-        .withColumn("ts", F.coalesce("corrected_ts", node_number(F.col("block_timestamp"))))
-        .where(F.col("ts").isNotNull())
-        .withColumn("datetime", utc_text(F.col("ts")))
+def read_blocks(run: StagedRun, index: DataFrame, due: DataFrame) -> DataFrame:
+    """The logs that the ``due`` rows of the index stand for, with their ``ts`` and ``datetime``, or null if unknown.
+
+    Only the files that hold them are opened. Any further columns of ``due``, which must be the same for a whole
+    block, are passed on to the logs.
+    """
+    spark = index.sparkSession
+    headers = spark.read.schema(BLOCK_HEADERS).parquet(*run.paths("block_headers", required=False))
+    due = due.where(F.col("n_fill_logs") > 0)
+    requests = index.join(due.select("block_range").distinct(), "block_range", "left_semi")
+    times = block_times(requests.withColumn("block_number", F.col("block_number").cast("string")), headers)
+
+    holders = Observation()
+    blocks = measure_lookup(
+        due.join(times.select(*BLOCK_KEY, "ts"), BLOCK_KEY)
+        .groupBy(*due.drop("file_path", "landed_at", "block_timestamp", "n_fill_logs").columns, "ts")
+        .agg(F.collect_set("file_path").alias("files"))
+        .observe(holders, F.array_distinct(F.flatten(F.collect_set("files"))).alias("files"))
+        .drop("files")
     )
+    # Files may expire while the index still lists them.
+    present = {file.path for file in data_files(spark, run.paths("raw_logs"))}
+    paths = sorted(present.intersection(map(unquote, holders.get["files"]))) if blocks.n_rows else []
+    logs = spark.read.schema(RAW_LOGS).parquet(*map(literal_path, paths))
+    numbered = logs.withColumn("block_number", node_number(F.col("block_number")))
+    return lookup_join(numbered, blocks, BLOCK_KEY, "inner").withColumn("datetime", utc_text(F.col("ts")))
 
 
 # Jobs
@@ -204,6 +246,7 @@ def ingest_onchain_range(
     block_range: tuple[int, int] | None = None,
     last_blocks: int | None = None,
     merge: bool = False,
+    use_filter: bool = False,
 ) -> DataFrame:
     """Write the fills of a block range, with their trades, quant and users, as session files. Returns the fills.
 
@@ -215,21 +258,20 @@ def ingest_onchain_range(
     if last_blocks is not None and last_blocks < 1:
         raise ValueError(f"a range of the last {last_blocks} blocks is empty")
     run = StagedRun(spark, data_dir, out_dir)
-    logs = spark.read.schema(RAW_LOGS).parquet(*run.paths("raw_logs"))
-    headers = spark.read.schema(BLOCK_HEADERS).parquet(*run.paths("block_headers", required=False))
-    tokens = build_token_map(spark, run)
+    index = index_logs(spark, data_dir, run.out_dir)
+    tokens = build_token_map(spark, run, use_filter)
 
     block = F.col("block_number")
     if last_blocks is not None:
-        head = logs.agg(F.max(node_number(block))).first()[0] or 1
+        head = index.agg(F.max(block)).first()[0] or 1
         block_range = max(1, head - last_blocks + 1), head
-    wanted = block.between(*block_range) if block_range else None
+    logs = read_blocks(run, index, index.where(block.between(*block_range) if block_range else block.isNotNull()))
 
     folder, suffix = (run.additions, "") if merge else (run.replacements, f"_session_{run.stamp}")
     fill_table = "order_fills" if merge else f"orderfilled{suffix}"
     written = Observation()
     decoded = (
-        decode_logs(timed_logs(logs, headers, wanted))
+        decode_logs(logs.where(F.col("ts").isNotNull()))
         .select(*FILLS.names)
         .observe(written, F.count("*").alias("rows"), F.max(block).alias("last_block"))
     )
@@ -248,21 +290,16 @@ def ingest_onchain_range(
         run.save("last_block", max(saved_block, written.get["last_block"] or 0))
     run.commit()
 
-    n_unnumbered, n_wanted = (
-        label_logs(logs)
-        .where((F.col("contract") != UNKNOWN) & (F.col("event_name") == FILL_EVENT))
-        .select(node_number(block).alias("block_number"))
-        .agg(F.count_if(block.isNull()), F.count(block) if wanted is None else F.count_if(wanted))
-        .first()
-    )
+    n_unnumbered = index.where(block.isNull()).agg(F.sum("n_fill_logs")).first()[0] or 0
+    n_untimed = label_logs(logs).where(is_fill_log() & F.col("ts").isNull()).count()
     log.info("rows written: %s", n_rows)
-    log.info("dropped %d logs without a block and %d without a time", n_unnumbered, n_wanted - n_rows["order_fills"])
+    log.info("dropped %d logs without a block and %d without a time", n_unnumbered, n_untimed)
     stored = spark.read.schema(FILLS).parquet(*run.paths(fill_table))
     return stored.where(F.col("_metadata.file_name").startswith(run.stamp)) if merge else stored
 
 
 def ingest_onchain_continue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, derive: bool = True
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, derive: bool = True, use_filter: bool = False
 ) -> DataFrame:
     """Append the fills after the last ingested block, with their trades, quant and users. Returns the new trades.
 
@@ -270,16 +307,16 @@ def ingest_onchain_continue(
     the commit that saves the new block. ``derive`` may be off when the other three are about to be rebuilt anyway.
     """
     run = StagedRun(spark, data_dir, out_dir)
-    logs = spark.read.schema(RAW_LOGS).parquet(*run.paths("raw_logs"))
-    headers = spark.read.schema(BLOCK_HEADERS).parquet(*run.paths("block_headers", required=False))
+    index = index_logs(spark, data_dir, run.out_dir)
     mark = run.saved("last_block")
     if mark is None:
         stored = spark.read.schema(FILLS).parquet(*run.paths("order_fills", required=False))
         mark = stored.agg(F.max("block_number")).first()[0] or 0
 
+    logs = read_blocks(run, index, index.where(F.col("block_number") > mark))
     written = Observation()
     decoded = (
-        decode_logs(timed_logs(logs, headers, F.col("block_number") > mark))
+        decode_logs(logs.where(F.col("ts").isNotNull()))
         .select(*FILLS.names)
         .observe(written, F.count("*").alias("rows"), F.max("block_number").alias("last_block"))
     )
@@ -287,7 +324,7 @@ def ingest_onchain_continue(
     n_rows = {"order_fills": written.get["rows"]}
     if derive:
         fills = spark.read.schema(FILLS).parquet(f"{run.additions}/order_fills.parquet")
-        n_rows |= derive_trade_tables(extract_trades(fills, build_token_map(spark, run)), run.additions)
+        n_rows |= extend_trade_tables(run, extract_trades(fills, build_token_map(spark, run, use_filter)))
     run.save("last_block", written.get["last_block"] or mark)
     run.commit()
 
@@ -311,8 +348,7 @@ def rebuild_updown_fills(
     is filtered.
     """
     run = StagedRun(spark, data_dir, out_dir)
-    logs = spark.read.schema(RAW_LOGS).parquet(*run.paths("raw_logs"))
-    headers = spark.read.schema(BLOCK_HEADERS).parquet(*run.paths("block_headers", required=False))
+    index = index_logs(spark, data_dir, run.out_dir)
     tokens = token_set(updown_markets(spark.read.schema(MARKETS).parquet(*run.paths("markets"))))
 
     saved_block = None if restart else run.saved("last_rebuilt_block")
@@ -320,7 +356,8 @@ def rebuild_updown_fills(
     wanted = F.col("block_number") > mark
     if last_block is not None:
         wanted &= F.col("block_number") <= last_block
-    fills = decode_logs(timed_logs(logs, headers, wanted)).select(*FILLS.names)
+    logs = read_blocks(run, index, index.where(wanted))
+    fills = decode_logs(logs.where(F.col("ts").isNotNull())).select(*FILLS.names)
     if tokens.n_rows:
         fills = flag_fills(fills, tokens).where(F.col("is_listed")).drop("is_listed")
     fills = first_per_key(fills, FILL_KEY)

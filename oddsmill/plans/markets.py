@@ -14,9 +14,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from oddsmill.functions.columns import iso_seconds, json_values
 from oddsmill.operators.skew import Frame, Lookup, Running, lookup_join, measure_lookup, with_running
 from oddsmill.plans.cleaning import CSV_OPTIONS, newest_rows
-from oddsmill.schemas import FILLS, MARKET_FEED, MARKETS, UPDOWN_MARKETS
+from oddsmill.schemas import FILLS, MARKET_FEED, MARKETS, STORED_MARKETS, UPDOWN_MARKETS
 from oddsmill.settings import CASH, is_exchange_fill
-from oddsmill.sources.staging import StagedRun, data_files
+from oddsmill.sources.staging import StagedRun, data_files, file_tag
 
 log = logging.getLogger(__name__)
 
@@ -138,6 +138,9 @@ def ingest_new_markets(
             .where(F.col("is_known").isNull())
             .select("first_seen.*")
         )
+        if n_known:
+            # The new files get the columns that the table's other files have.
+            new_markets = spark.read.parquet(*market_paths).limit(0).unionByName(new_markets, allowMissingColumns=True)
         written = Observation()
         new_markets.observe(written, F.count("*").alias("rows")).write.parquet(f"{run.additions}/markets.parquet")
         n_new = written.get["rows"]
@@ -156,35 +159,40 @@ def ingest_new_markets(
 def refresh_open_markets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace each open market by the latest answer to a lookup of its token1, if that is about this market.
 
-    Returns the market table with what happened to each row: 'kept', 'updated', or 'closed' if the update closed it.
+    A row that a stream took from a newer response stays. Returns the market table with what happened to each row:
+    'kept', 'updated', or 'closed' if the update closed it.
     """
     run = StagedRun(spark, data_dir, out_dir)
     market_paths, feed_paths = run.paths("markets"), run.paths("market_feed")
-    markets = spark.read.schema(MARKETS).parquet(*market_paths)
+    markets = spark.read.schema(STORED_MARKETS).parquet(*market_paths)
     feed = spark.read.schema(MARKET_FEED).parquet(*feed_paths)
 
     answers = (
         flatten_feed(feed.where(F.col("asked_token") != ""))
+        .withColumn("updated_at", F.col("fetched_at"))
         .groupBy("asked_token")
-        .agg(F.max_by(F.struct(*MARKETS.names), F.struct(*FEED_ORDER)).alias("fresh"))
+        .agg(F.max_by(F.struct(*STORED_MARKETS.names), F.struct(*FEED_ORDER)).alias("fresh"))
         .select("fresh.id", F.col("asked_token").alias("token1"), "fresh")
     )
-    is_kept = F.col("closed").eqNullSafe(True) | F.col("fresh").isNull()
+    is_newer = F.struct(*FEED_ORDER) > F.struct(*(f"fresh.{name}" for name in FEED_ORDER))
+    is_kept = F.col("closed").eqNullSafe(True) | F.col("fresh").isNull() | is_newer
     # Joining on the id as well makes the key unique on both sides, even if many markets share a token.
     refreshed = (
         markets.join(answers, ["id", "token1"], "left")
         .select(
-            F.when(is_kept, F.struct(*MARKETS.names)).otherwise(F.col("fresh")).alias("market"),
+            F.when(is_kept, F.struct(*STORED_MARKETS.names)).otherwise(F.col("fresh")).alias("market"),
             F.when(is_kept, "kept").when(F.col("fresh.closed"), "closed").otherwise("updated").alias("status"),
         )
         .select("market.*", "status")
+        # A closed market without a response number is final for the stream as well.
+        .withColumn("feed_id", F.when(F.col("status") != "closed", F.col("feed_id")))
     )
 
     # A refresh can change a market's token, and with it which lookups apply. So that a rerun can't drift,
     # it does nothing while neither the feed nor the markets have changed.
     if run.saved("last_refresh") == sorted({file.write_id for file in data_files(spark, market_paths + feed_paths)}):
         log.info("the markets have already been refreshed from this feed")
-        return spark.read.schema(refreshed.schema).parquet(*market_paths)
+        return spark.read.schema(MARKETS).parquet(*market_paths).withColumn("status", file_tag("status"))
 
     counts, status, staged = Observation(), F.col("status"), f"{run.replacements}/markets.parquet"
     refreshed.observe(
@@ -192,14 +200,15 @@ def refresh_open_markets(spark: SparkSession, data_dir: str, out_dir: str | None
         F.count_if((status == "closed") | ~F.col("closed").eqNullSafe(True)).alias("open"),
         F.count_if(status != "kept").alias("updated"),
         F.count_if(status == "closed").alias("newly_closed"),
-    ).write.parquet(staged)
+    ).write.parquet(staged, partitionBy="status")
+    run.tag_files(staged)
     newest = newest_rows(spark.read.schema(MARKETS).parquet(staged), ["created_at", "id"])
     newest.write.csv(f"{run.previews}/markets", **CSV_OPTIONS)
     run.save("last_refresh", sorted({file.write_id for file in data_files(spark, [staged, *feed_paths])}))
     run.commit()
 
     log.info("of %(open)d open markets, %(updated)d were updated and %(newly_closed)d have closed", counts.get)
-    return spark.read.schema(refreshed.schema).parquet(*run.paths("markets"))
+    return spark.read.schema(MARKETS).parquet(*run.paths("markets")).withColumn("status", file_tag("status"))
 
 
 def market_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,9 +478,9 @@ def updown_markets(markets: DataFrame) -> DataFrame:
 def build_updown_filter(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, preview: bool = False
 ) -> DataFrame:
-    """Store the coin up/down markets as the filter that ingestion and processing obey from then on.
+    """Store the coin up/down markets as the filter for the daily sync, and for other jobs that are told to use it.
 
-    A ``preview`` reports and returns the same markets, but writes nothing.
+    A ``preview`` returns the same markets and reports how many each asset and period has, but writes nothing.
     """
     run = StagedRun(spark, data_dir, out_dir)
     markets = spark.read.schema(MARKETS).parquet(*run.paths("markets"))
@@ -480,6 +489,8 @@ def build_updown_filter(
     kept = updown_markets(markets.observe(read, n_rows)).select(*UPDOWN_MARKETS.names).observe(passed, n_rows)
     if preview:
         kept.write.format("noop").mode("append").save()
+        for asset, period, n_markets in sorted(updown_markets(markets).groupBy("asset", "period").count().collect()):
+            log.info("%s %s: %d markets", asset, period, n_markets)
     else:
         kept.write.parquet(f"{run.replacements}/updown_markets.parquet")
         run.commit()
@@ -491,7 +502,7 @@ def build_updown_filter(
 
 
 def lift_updown_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
-    """Empty the filter, so that ingestion and processing take all markets again."""
+    """Empty the filter, so that the jobs which use it take all markets again."""
     run = StagedRun(spark, data_dir, out_dir)
     kept = spark.read.schema(UPDOWN_MARKETS).parquet(*run.paths("updown_markets", required=False))
     kept.limit(0).write.parquet(f"{run.replacements}/updown_markets.parquet")

@@ -12,18 +12,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from oddsmill.functions.columns import little_endian_to_decimal, utc_text
 from oddsmill.operators.skew import first_per_key, lookup_join, measure_lookup, unseen
-from oddsmill.schemas import AMOUNT_COLUMNS, CHAIN_TABLES, FILL_KEY, FILL_SESSIONS, FILL_SNAPSHOT, FILLS
+from oddsmill.schemas import AMOUNT_COLUMNS, CHAIN_TABLES, FILL_KEY, FILL_SESSIONS, FILL_SNAPSHOT, FILLS, TRADE_TABLES
 from oddsmill.settings import FILL_EVENT
-from oddsmill.sources.staging import Entry, StagedRun, data_files, list_matches, scratch_folder
+from oddsmill.sources.staging import Entry, StagedRun, data_files, file_tag, list_matches, literal_path, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +37,8 @@ DEDUPLICATED_KINDS = ["session", "pending", "refetched"]
 # Compaction makes files of about this size from those that are less than a quarter of it.
 FILE_BYTES = 256 << 20
 
-# The fill table with where a merge took each row from; null in rows that no such merge wrote.
-FILLS_BY_ORIGIN = StructType([*FILLS, StructField("origin", StringType())])
-FILLS_BY_RANK = StructType([*FILLS, StructField("file_rank", IntegerType())])
+# What Parquet's reader says of a file that was cut off or never was Parquet.
+DAMAGE_MESSAGES = ("is not a Parquet file", "corrupted file", "can not read class")
 
 
 # Reading inputs of any schema
@@ -53,7 +52,7 @@ class InputFile(NamedTuple):
     schema: StructType
 
 
-def find_inputs(spark: SparkSession, patterns: Sequence[str]) -> list[InputFile]:
+def find_inputs(spark: SparkSession, patterns: Sequence[str], skip_damaged: bool = False) -> list[InputFile]:
     """Expand paths and glob patterns in the order given, each one's matches by name; none is taken twice."""
     ranks = {}
     for rank, pattern in enumerate(patterns, start=1):
@@ -62,22 +61,38 @@ def find_inputs(spark: SparkSession, patterns: Sequence[str]) -> list[InputFile]
             log.warning("skipping %s: absent", pattern)
         for entry in matches:
             ranks.setdefault(entry, rank)
-    return open_inputs(spark, ranks)
+    return open_inputs(spark, ranks, skip_damaged)
 
 
-def open_inputs(spark: SparkSession, ranks: Mapping[Entry, int]) -> list[InputFile]:
-    """Read the inputs' schemas from their footers, several at a time. Unreadable ones are reported and skipped."""
+def open_inputs(spark: SparkSession, ranks: Mapping[Entry, int], skip_damaged: bool = False) -> list[InputFile]:
+    """Read the inputs' footers, several at a time, and have Spark infer each distinct schema once.
 
-    def schema_of(entry: Entry) -> StructType | None:
+    An input that isn't Parquet is an error, or with ``skip_damaged`` is reported and skipped. Any other failure, such
+    as a timeout, is always an error, since the merge would succeed without that input's rows.
+    """
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    configuration = spark._jsc.hadoopConfiguration()
+
+    def layout_of(entry: Entry) -> str | None:
+        files = data_files(spark, [entry.literal_path]) if entry.is_folder else [entry]
         try:
-            return spark.read.parquet(entry.literal_path).schema
-        except (PySparkException, Py4JJavaError):
-            log.warning("skipping %s: unreadable", entry.path)
-            return None
+            if files:
+                footer = reader.readFooter(configuration, hadoop_path(files[0].path))
+                return footer.getFileMetaData().getSchema().toString()
+        except Py4JJavaError as error:
+            if not any(message in str(error.java_exception) for message in DAMAGE_MESSAGES):
+                raise
+        if not skip_damaged:
+            raise ValueError(f"{entry.path} is unreadable; move it away to merge the other inputs")
+        log.warning("skipping %s: unreadable", entry.path)
+        return None
 
     with ThreadPoolExecutor() as pool:
-        schemas = list(pool.map(schema_of, ranks))
-    return [InputFile(ranks[entry], entry, schema) for entry, schema in zip(ranks, schemas) if schema is not None]
+        layouts = {entry: layout for entry, layout in zip(ranks, pool.map(layout_of, ranks)) if layout}
+    examples = {layout: entry for entry, layout in layouts.items()}
+    schemas = {layout: spark.read.parquet(entry.literal_path).schema for layout, entry in examples.items()}
+    return [InputFile(ranks[entry], entry, schemas[layout]) for entry, layout in layouts.items()]
 
 
 def aligned_columns(source: StructType, target: StructType) -> list[Column]:
@@ -131,11 +146,12 @@ def read_inputs(spark: SparkSession, inputs: Sequence[InputFile], target: Struct
     return reduce(DataFrame.union, scans)
 
 
-def drop_copies(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+def drop_copies(rows: DataFrame, order: Sequence[str] = (), read: Observation | None = None) -> DataFrame:
     """Keep the first row, whole, of each fill: by ``order``, then by the other columns, nulls first.
 
     Copies are found however far apart they lie. Old files lack key columns; the key is whichever of them
     ``rows`` has, and without any every row stays. The two parties' rows of a users table are no copies.
+    If there is a key, ``read`` gets the number of ``rows``.
     """
     key = [name for name in FILL_KEY if name in rows.columns]
     if not key:
@@ -146,7 +162,10 @@ def drop_copies(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     # Most fills have no copy. A shuffle of key hashes alone finds those that may have one, and while these fit a
     # broadcast, all other rows stay where they are.
     hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
-    repeated = measure_lookup(hashed.groupBy("_key_hash").count().where(F.col("count") > 1).select("_key_hash"))
+    counts = hashed.groupBy("_key_hash").count()
+    if read is not None:
+        counts = counts.observe(read, F.coalesce(F.sum("count"), F.lit(0)).alias("rows"))
+    repeated = measure_lookup(counts.where(F.col("count") > 1).select("_key_hash"))
     if not repeated.fits_broadcast:
         return first_per_key(rows, key, order)
     singles = hashed.join(F.broadcast(repeated.rows), "_key_hash", "left_anti").drop("_key_hash")
@@ -154,6 +173,22 @@ def drop_copies(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     return singles.union(first_per_key(copies, key, order))
 
 
+def take_out_files(run: StagedRun, table: str, schema: StructType, changing: DataFrame) -> tuple[DataFrame, str]:
+    """Have the commit take those files out of a table that the ``file_path`` of a ``changing`` row names.
+
+    Returns all rows of these files, and the path to which the job writes what takes their place. The table's other
+    files stay as they are. Only a table that still lies in another folder than the output is taken whole.
+    """
+    reader, paths = changing.sparkSession.read.schema(schema), run.paths(table, required=False)
+    if not all(path.startswith(f"{run.out_dir}/") for path in paths):
+        return reader.parquet(*paths), f"{run.replacements}/{table}.parquet"
+    uris = changing.select("file_path").distinct().collect() if paths else []
+    files = [unquote(row.file_path) for row in uris]
+    for file in files:
+        run.set_aside(file)
+    return reader.parquet(*map(literal_path, files)), f"{run.additions}/{table}.parquet"
+
+
 # Merges of given paths into a new folder
 
 
@@ -224,7 +259,7 @@ def merge_snapshot_shards(
     ``shards`` are paths or patterns; without any, ``fill_snapshot`` is taken. A dry run only counts.
     """
     run = StagedRun(spark, data_dir, out_dir)
-    inputs = find_inputs(spark, shards or run.paths("fill_snapshot"))
+    inputs = find_inputs(spark, shards or run.paths("fill_snapshot"), skip_damaged=True)
     if not inputs:
         raise FileNotFoundError("none of the shards is readable")
     snapshot = read_inputs(spark, inputs, FILL_SNAPSHOT)
@@ -294,6 +329,17 @@ def retire_files(run: StagedRun, files: Iterable[Entry]) -> None:
         run.save("retired_files", run.saved("retired_files", []) + unmoved)
 
 
+def retire_derived_files(spark: SparkSession, run: StagedRun) -> None:
+    """Retire the trades, quant and users that were written beside the fills which a deduplicating merge takes.
+
+    They would double what processing derives from the merged fills.
+    """
+    runs = {file.name.partition("_")[2] for file in waiting_files(spark, run, "order_fills", DEDUPLICATED_KINDS)}
+    for table in TRADE_TABLES if runs else ():
+        derived = waiting_files(spark, run, table, DEDUPLICATED_KINDS)
+        retire_files(run, (file for file in derived if file.name.partition("_")[2] in runs))
+
+
 def read_sessions(
     spark: SparkSession, run: StagedRun, table: str, kinds: Sequence[str], retire: bool = True
 ) -> DataFrame:
@@ -348,14 +394,16 @@ def merge_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         listing = rows.select(*file_key).distinct()
         files = measure_lookup(listing.withColumn("file_rank", F.row_number().over(Window.orderBy(*file_key))))
         if files.n_rows:
-            written = Observation()
+            written, staged = Observation(), f"{run.additions}/{table}.parquet"
             ranked = lookup_join(rows, files, file_key, "inner").drop(*PRECEDENCE)
-            ranked.observe(written, F.count("*").alias("rows")).write.parquet(f"{run.additions}/{table}.parquet")
+            ranked.observe(written, F.count("*").alias("rows")).write.parquet(staged, partitionBy="file_rank")
+            run.tag_files(staged)
             n_rows[table] = written.get["rows"]
     run.commit()
 
     log.info("rows appended from session files: %s", n_rows)
-    return spark.read.schema(FILLS_BY_RANK).parquet(*run.paths("order_fills", required=False)).fillna(0, ["file_rank"])
+    fills = spark.read.schema(FILLS).parquet(*run.paths("order_fills", required=False))
+    return fills.withColumn("file_rank", F.coalesce(file_tag("file_rank").cast("int"), F.lit(0)))
 
 
 # Deduplicating merges into the main fill table
@@ -367,7 +415,7 @@ def stage_first_copies(spark: SparkSession, run: StagedRun, arrivals: DataFrame)
     Arrivals carry their ``PRECEDENCE`` and ``origin``. The history that earlier merges have settled holds no
     copies, so it is not rewritten; only its keys are read.
     """
-    settled_writes = set(run.saved("settled_fill_writes", []))
+    settled_writes = set(run.saved("settled_order_fills", []))
     files = data_files(spark, run.paths("order_fills", required=False))
     if not all(file.path.startswith(f"{run.out_dir}/") for file in files):
         # Files of another folder can't be taken out of the table one by one.
@@ -382,7 +430,8 @@ def stage_first_copies(spark: SparkSession, run: StagedRun, arrivals: DataFrame)
         .unionByName(arrivals, allowMissingColumns=True)
     )
 
-    merged = drop_copies(candidates, PRECEDENCE).drop(*PRECEDENCE)
+    read = Observation()
+    merged = drop_copies(candidates, PRECEDENCE, read).drop(*PRECEDENCE)
     staged = f"{run.replacements}/order_fills.parquet"
     if settled:
         merged = unseen(merged, history, FILL_KEY)
@@ -392,11 +441,12 @@ def stage_first_copies(spark: SparkSession, run: StagedRun, arrivals: DataFrame)
 
     # Block order within each file makes it smaller, and lets readers skip row groups.
     written = Observation()
-    merged = merged.sortWithinPartitions("block_number", "log_index")
-    merged.observe(written, F.count("*").alias("rows")).write.parquet(staged)
-    run.save("settled_fill_writes", sorted({file.write_id for file in settled + data_files(spark, [staged])}))
+    merged = merged.observe(written, F.count("*").alias("rows"))
+    merged.sortWithinPartitions("origin", "block_number", "log_index").write.parquet(staged, partitionBy="origin")
+    run.tag_files(staged)
+    run.save("settled_order_fills", sorted({file.write_id for file in settled + data_files(spark, [staged])}))
 
-    n_read, n_written = candidates.count(), written.get["rows"]
+    n_read, n_written = read.get["rows"], written.get["rows"]
     log.info("read %d rows, wrote %d and removed %d copies", n_read, n_written, n_read - n_written)
 
 
@@ -412,11 +462,14 @@ def merge_fills_dedup(
     if patterns:
         arrivals = read_inputs(spark, find_inputs(spark, patterns), FILLS).withColumn("origin", F.lit("file"))
     else:
+        if retire:
+            retire_derived_files(spark, run)
         sessions = read_sessions(spark, run, "order_fills", DEDUPLICATED_KINDS, retire)
         arrivals = sessions.withColumn("origin", F.element_at(F.lit(DEDUPLICATED_KINDS), F.col("_input_rank")))
     stage_first_copies(spark, run, arrivals)
     run.commit()
-    return spark.read.schema(FILLS_BY_ORIGIN).parquet(*run.paths("order_fills"))
+    fills = spark.read.schema(FILLS).parquet(*run.paths("order_fills"))
+    return fills.withColumn("origin", F.coalesce(file_tag("origin"), F.lit("main")))
 
 
 def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,8 +547,7 @@ def remove_copies(spark: SparkSession, data_dir: str, out_dir: str | None = None
     written, staged = Observation(), f"{run.replacements}/{table}.parquet"
     distinct = drop_copies(rows).sortWithinPartitions("block_number", "log_index")
     distinct.observe(written, F.count("*").alias("rows")).write.parquet(staged)
-    if table == "order_fills":
-        run.save("settled_fill_writes", sorted({file.write_id for file in data_files(spark, [staged])}))
+    run.save(f"settled_{table}", sorted({file.write_id for file in data_files(spark, [staged])}))
     run.commit()
 
     log.info("%s has %d rows without its copies", table, written.get["rows"])
@@ -506,6 +558,7 @@ def compact_table(spark: SparkSession, data_dir: str, out_dir: str, table: str)
     """Merge the small files that streams and daily appends leave in fills, trades, quant or users.
 
     Large files are not rewritten. A stream that follows this very table would take the merged files for new ones.
+    The merged rows no longer tell which merge or run brought them.
     """
     run = StagedRun(spark, data_dir, out_dir)
     own_paths = [path for path in run.paths(table) if path.startswith(f"{run.out_dir}/")]
@@ -521,9 +574,9 @@ def compact_table(spark: SparkSession, data_dir: str, out_dir: str, table: str)
     for file in small:
         run.set_aside(file.path)
 
-    settled_writes = set(run.saved("settled_fill_writes", []))
+    settled_writes = set(run.saved(f"settled_{table}", []))
     if {file.write_id for file in small} <= settled_writes:
         settled_writes |= {file.write_id for file in data_files(spark, [staged])}
-        run.save("settled_fill_writes", sorted(settled_writes))
+        run.save(f"settled_{table}", sorted(settled_writes))
     run.commit()
     log.info("merged %d small files of %s", len(small), table)

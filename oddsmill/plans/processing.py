@@ -2,7 +2,6 @@
 
 import hashlib
 import logging
-from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -11,16 +10,15 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from oddsmill.functions.columns import DAY, DIGITS
+from oddsmill.functions.columns import DAY, DIGITS, fast_round
 from oddsmill.operators.skew import Lookup, lookup_join, measure_lookup, unseen
-from oddsmill.plans.cleaning import export_previews, quant_view, users_view
+from oddsmill.plans.cleaning import export_previews, in_stored_order, quant_view, users_view
 from oddsmill.plans.markets import CLAIM_ORDER, build_updown_filter, flag_fills, recover_missing_markets, token_claims
-from oddsmill.plans.merging import drop_copies, merge_fills_dedup, remove_copies, snapshot_fills
-from oddsmill.schemas import FILL_KEY, FILL_SNAPSHOT, FILLS, MARKETS, TRADE_TABLES, TRADES, UPDOWN_MARKETS
+from oddsmill.plans.merging import drop_copies, merge_fills_dedup, remove_copies, snapshot_fills, take_out_files
+from oddsmill.schemas import CHAIN_TABLES, FILL_KEY, FILL_SNAPSHOT, FILLS, MARKETS, TRADE_TABLES, TRADES, UPDOWN_MARKETS
 from oddsmill.settings import CASH, is_exchange_fill
-from oddsmill.sources.staging import StagedRun, data_files, scratch_folder
+from oddsmill.sources.staging import StagedRun, data_files, file_tag, list_matches, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +29,8 @@ LABEL_LENGTH = 100
 # A full rebuild saves its progress after about this many bytes of fills.
 CHUNK_BYTES = 1 << 40
 
-# Trades with the number of the incremental run that added them; null for all others.
-TRADES_BY_RUN = StructType([*TRADES, StructField("run_no", IntegerType())])
+# Numbers that no decimal type holds are cut into limbs of this many digits.
+LIMB_DIGITS = 18
 
 
 # The token map
@@ -64,8 +62,8 @@ def token_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_owners(markets, recovered)
 
 
-def build_token_map(spark: SparkSession, run: StagedRun, use_filter: bool = True) -> TokenMap:
-    """Compute the token map once for a run. With a stored filter that isn't empty, only its markets take part."""
+def build_token_map(spark: SparkSession, run: StagedRun, use_filter: bool = False) -> TokenMap:
+    """Compute the token map once for a run. ``use_filter`` restricts it to the stored filter, unless that is empty."""
     markets = spark.read.schema(MARKETS).parquet(*run.paths("markets"))
     recovered = spark.read.schema(MARKETS).parquet(*run.paths("missing_markets", required=False))
     filter_paths = run.paths("updown_markets", required=False) if use_filter else []
@@ -97,7 +95,8 @@ def from_millionths(digits: Column) -> Column:
 def unit_price(cash: Column, tokens: Column) -> Column:
     """Cash per token from decimal text, rounded to 6 decimals with exact halves going up; 0 without tokens.
 
-    Everyday amounts take 64-bit arithmetic, larger ones decimals, and those above 38 digits doubles.
+    Everyday amounts take 64-bit arithmetic, and larger ones decimals. Above 38 digits the quotient comes from doubles,
+    and exact arithmetic decides which way it is rounded, as long as a double can tell millionths apart.
     """
     is_everyday = (F.octet_length(cash) <= 12) & (F.octet_length(tokens) <= 18)
     divisor = tokens.cast("bigint")
@@ -107,10 +106,49 @@ def unit_price(cash: Column, tokens: Column) -> Column:
     return (
         F.when(is_everyday, F.when(divisor == 0, 0).otherwise(micros) / 1e6)
         .when(tokens.cast("double") == 0, 0.0)
-        .otherwise(F.coalesce(F.round(as_decimals, 6).cast("double"), F.round(as_doubles, 6)))
+        .when(as_decimals.isNotNull(), F.round(as_decimals, 6).cast("double"))
+        .when(as_doubles < 1e9, _round_long_quotient(cash, tokens, F.floor(as_doubles * 1e6)) / 1e6)
+        .otherwise(F.round(as_doubles, 6))
     )
 
 
+def _round_long_quotient(cash: Column, tokens: Column, micros: Column) -> Column:
+    """``micros``, plus one if 2 000 000 * cash >= (2 * micros + 1) * tokens, for numbers beyond any decimal type."""
+    dividend, base = F.concat(cash, F.lit("000000")), 10**LIMB_DIGITS
+    width = F.greatest(F.length(dividend), F.length(tokens))
+
+    def limbs(number: Column) -> Column:
+        padded = F.lpad(number, (F.ceil(width / LIMB_DIGITS) * LIMB_DIGITS).cast("int"), "0")
+        return F.reverse(F.regexp_extract_all(padded, F.lit("." * LIMB_DIGITS), 0)).cast("array<decimal(18, 0)>")
+
+    def carry_on(carry: Column, limb: Column) -> Column:
+        return F.call_function("div", limb + carry - F.pmod(limb + carry, base), F.lit(base))
+
+    surplus = F.zip_with(limbs(dividend), limbs(tokens), lambda paid, sold: 2 * paid - (2 * micros + 1) * sold)
+    return micros + (F.aggregate(surplus, F.lit(0).cast("bigint"), carry_on) >= 0).cast("int")
+
+
+def attach_markets(priced: DataFrame, tokens: TokenMap) -> DataFrame:
+    """Add the ``MARKET_COLUMNS`` of each row's ``asset_id``, without shuffling the rows if that can be done.
+
+    A map that is too large to broadcast is cut down to the tokens that these rows trade. If that isn't enough, it is
+    sent as two tables: the tokens by their digests, and each market's texts once.
+    """
+    how, owners = "inner" if tokens.is_filtered else "left", tokens.lookup
+    if not owners.fits_broadcast:
+        owners = measure_lookup(owners.rows.join(priced.select("asset_id").distinct(), "asset_id"))
+    if not owners.fits_broadcast:
+        texts = [name for name in MARKET_COLUMNS if name != "side"]
+        token_key = F.unhex(F.md5("asset_id")).alias("token_key")
+        market_key = F.unhex(F.md5(F.to_json(F.struct(*texts)))).alias("market_key")
+        sides = measure_lookup(owners.rows.select(token_key, "side", market_key))
+        labels = measure_lookup(owners.rows.select(market_key, *texts).distinct()) if sides.fits_broadcast else sides
+        if labels.fits_broadcast:
+            with_side = priced.select("*", token_key).join(F.broadcast(sides.rows), "token_key", how)
+            return with_side.join(F.broadcast(labels.rows), "market_key", "left")
+    return lookup_join(priced, owners, ["asset_id"], how)
+
+
 def extract_trades(fills: DataFrame, tokens: TokenMap) -> DataFrame:
     """One trade for each exchange fill that moves a token; an unknown token has '' in the market columns.
 
@@ -147,7 +185,7 @@ def extract_trades(fills: DataFrame, tokens: TokenMap) -> DataFrame:
     )
     token_label = F.coalesce("side", F.lit("token"))
     return (
-        lookup_join(priced, tokens.lookup, ["asset_id"], "inner" if tokens.is_filtered else "left")
+        attach_markets(priced, tokens)
         .withColumns(
             {
                 "maker_asset": F.when(maker_sells, token_label).otherwise("USDC"),
@@ -184,6 +222,27 @@ def derive_trade_tables(trades: DataFrame, folder: str, suffix: str = "") -> dic
     return {table: observation.get["rows"] for table, observation in written.items()}
 
 
+def extend_trade_tables(run: StagedRun, new_trades: DataFrame) -> dict[str, int]:
+    """Stage new trades with their quant and users rows, and the previews that all four tables will then have.
+
+    Downloaded trades come without quant and users, so a table that is absent starts with the rows of the stored
+    trades. Returns the rows that the new trades add to each table.
+    """
+    spark = new_trades.sparkSession
+    n_rows = derive_trade_tables(new_trades, run.additions)
+    for table, view in (("quant", quant_view), ("users", users_view)):
+        if run.paths("trades", required=False) and not run.paths(table, required=False):
+            stored = spark.read.schema(TRADES).parquet(*run.paths("trades"))
+            view(stored).write.parquet(f"{run.additions}/{table}.parquet", mode="append")
+
+    extended = {}
+    for table, schema in CHAIN_TABLES.items():
+        added = [entry.literal_path for entry in list_matches(spark, f"{run.additions}/{table}.parquet")]
+        extended[table] = spark.read.schema(schema).parquet(*run.paths(table, required=False), *added)
+    export_previews(spark, extended, run.previews)
+    return n_rows
+
+
 # Jobs
 
 
@@ -220,20 +279,37 @@ def process_historical_full(
     run.resume(f"rebuild-{hashlib.sha256(fingerprint.encode()).hexdigest()}")
 
     drafts = StagedRun(spark, run.replacements, run.replacements)
-    chunks_done, n_rows = drafts.saved("chunks_done", 0), Counter(drafts.saved("rows", {}))
+    chunks_done, n_trades = drafts.saved("chunks_done", 0), drafts.saved("trades", 0)
     for paths in chunks[chunks_done:][:max_chunks]:
-        drafts = StagedRun(spark, run.replacements, run.replacements)
-        fills = spark.read.schema(FILLS).parquet(*paths)
-        n_rows.update(derive_trade_tables(extract_trades(fills, tokens), drafts.additions))
-        chunks_done += 1
+        drafts, written = StagedRun(spark, run.replacements, run.replacements), Observation()
+        trades = extract_trades(spark.read.schema(FILLS).parquet(*paths), tokens)
+        trades.observe(written, F.count("*").alias("rows")).write.parquet(f"{drafts.additions}/trades.parquet")
+        chunks_done, n_trades = chunks_done + 1, n_trades + written.get["rows"]
         drafts.save("chunks_done", chunks_done)
-        drafts.save("rows", n_rows)
+        drafts.save("trades", n_trades)
         drafts.commit()
-    log.info("%d of %d chunks are done, with these rows: %s", chunks_done, len(chunks), dict(n_rows))
+    log.info("%d of %d chunks are done, with %d trades", chunks_done, len(chunks), n_trades)
 
     if chunks_done == len(chunks):
-        tables = {name: spark.read.schema(schema).parquet(*drafts.paths(name)) for name, schema in TRADE_TABLES.items()}
-        export_previews(spark, tables, run.previews)
+        # The users table has one order across all chunks, so the cleaned tables come last.
+        drafts, written = StagedRun(spark, run.replacements, run.replacements), Observation()
+        trades = spark.read.schema(TRADES).parquet(*drafts.paths("trades"))
+        tables = {"trades": trades, "quant": quant_view(trades), "users": users_view(trades)}
+        cleaned = {
+            "quant": tables["quant"].observe(written, F.count("*").alias("rows")),
+            "users": in_stored_order(tables["users"], "users"),
+        }
+        with ThreadPoolExecutor() as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(spark)(rows.write.parquet), f"{drafts.replacements}/{name}.parquet")
+                for name, rows in cleaned.items()
+            ]
+            export_previews(spark, tables, run.previews)
+            for write in writes:
+                write.result()
+        drafts.commit()
+        n_quant = written.get["rows"]
+        log.info("rebuilt %d trades, %d rows of quant and %d of users", n_trades, n_quant, 2 * n_quant)
         _mark_processed(run, tokens, [file.write_id for file in fill_files], run_no=0)
         run.commit()
     return spark.read.schema(TRADES).parquet(*run.paths("trades", required=False))
@@ -252,16 +328,19 @@ def process_updown_trades(
     return process_historical_full(spark, data_dir, out_dir, use_filter=True)
 
 
-def process_new_fills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def process_new_fills(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, use_filter: bool = False
+) -> DataFrame:
     """Append the trades, quant and users of the fills that no earlier run has processed. Returns the new trades.
 
     What is new is decided by the fill table's files and not by a block number, so late fills of old blocks are
-    found. A fill that already has a trade is skipped, which makes a rewritten fill table safe too.
+    found. A fill that already has a trade is skipped, which makes a rewritten fill table safe too. A run without
+    ``use_filter`` also takes the fills that earlier runs left out under the stored up/down filter.
     """
     run = StagedRun(spark, data_dir, out_dir)
     files = data_files(spark, run.paths("order_fills"))
     stored = spark.read.schema(TRADES).parquet(*run.paths("trades", required=False))
-    tokens = build_token_map(spark, run)
+    tokens = build_token_map(spark, run, use_filter)
 
     last_run = run.saved("processed") or {"fill_writes": [], "is_filtered": False, "run_no": 0}
     is_filter_lifted = last_run["is_filtered"] and not tokens.is_filtered
@@ -276,14 +355,13 @@ def process_new_fills(spark: SparkSession, data_dir: str, out_dir: str | None =
         if admitted.n_rows:
             old_fills = flag_fills(spark.read.schema(FILLS).parquet(*old_paths), admitted)
             fills = fills.union(old_fills.where(F.col("is_listed")).drop("is_listed"))
-    if not {file.write_id for file in files} <= set(run.saved("settled_fill_writes", [])):
+    if not {file.write_id for file in files} <= set(run.saved("settled_order_fills", [])):
         fills = drop_copies(fills)
 
     run_no = last_run["run_no"] + 1
-    new_trades = unseen(extract_trades(fills, tokens), stored, FILL_KEY).withColumn("run_no", F.lit(run_no))
-    n_rows = derive_trade_tables(new_trades, run.additions)
+    n_rows = extend_trade_tables(run, unseen(extract_trades(fills, tokens), stored, FILL_KEY))
     _mark_processed(run, tokens, [file.write_id for file in files], run_no)
-    run.commit()
+    run.commit(f"run_no={run_no}")
 
     log.info("incremental run %d added these rows: %s", run_no, n_rows)
     trades = spark.read.schema(TRADES).parquet(*run.paths("trades"))
@@ -293,27 +371,29 @@ def process_new_fills(spark: SparkSession, data_dir: str, out_dir: str | None =
 def process_historical_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring downloaded trades up to date in two incremental runs: with the main fills, then with the session files.
 
-    Both downloaded tables lose their copies first. Returns the trades table with the ``run_no`` that added each
-    row, or 0 if it was there before.
+    Both downloaded tables lose their copies on the first call; later calls rewrite neither. Returns the trades table
+    with the ``run_no`` that added each row, or 0 if it was there before.
     """
-    out_dir = out_dir or scratch_folder(spark)
-    remove_copies(spark, data_dir, out_dir, "trades")
-    remove_copies(spark, data_dir, out_dir, "order_fills")
-    process_new_fills(spark, data_dir, out_dir)
-    merge_fills_dedup(spark, data_dir, out_dir)
-    process_new_fills(spark, data_dir, out_dir)
-    return spark.read.schema(TRADES_BY_RUN).parquet(f"{out_dir}/trades.parquet").fillna(0, ["run_no"])
+    run = StagedRun(spark, data_dir, out_dir)
+    for table in ("trades", "order_fills"):
+        if not {file.write_id for file in data_files(spark, run.paths(table))} & set(run.saved(f"settled_{table}", [])):
+            remove_copies(spark, data_dir, run.out_dir, table)
+    process_new_fills(spark, data_dir, run.out_dir)
+    merge_fills_dedup(spark, data_dir, run.out_dir)
+    process_new_fills(spark, data_dir, run.out_dir)
+    trades = spark.read.schema(TRADES).parquet(*run.paths("trades"))
+    return trades.withColumn("run_no", F.coalesce(file_tag("run_no").cast("int"), F.lit(0)))
 
 
 def process_with_recovery(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, recover: bool = True
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, recover: bool = True, use_filter: bool = False
 ) -> DataFrame:
     """Replace the trades table, after recovering the markets of unknown tokens from landed lookups."""
     run = StagedRun(spark, data_dir, out_dir)
     fills = spark.read.schema(FILLS).parquet(*run.paths("order_fills"))
     if recover:
         recover_missing_markets(spark, data_dir, run.out_dir)
-    tokens = build_token_map(spark, run)
+    tokens = build_token_map(spark, run, use_filter)
 
     counts, staged = Observation(), f"{run.replacements}/trades.parquet"
     extract_trades(fills, tokens).observe(
@@ -346,34 +426,58 @@ def process_snapshot(
 
 
 def backfill_trade_markets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give the stored trades that have no market the one that today's token map knows. Returns the trades table.
+    """Give the stored trades that have no market the one that today's token map knows, in quant and users too.
 
-    Downloaded trades come without their fills, so they can't be rebuilt once a market has been recovered. Trades
-    that have a market keep it. A newly known side changes YES prices, so quant and users need cleaning again.
+    Downloaded trades come without their fills, so they can't be rebuilt once a market has been recovered. The same
+    goes for ``stale_trades``, which were written while the token map lagged behind. Trades that have a market keep
+    it, and only files with a row to mend are rewritten. Returns the trades of both tables.
     """
     run = StagedRun(spark, data_dir, out_dir)
-    trades = spark.read.schema(TRADES).parquet(*run.paths("trades"))
-    tokens = build_token_map(spark, run, use_filter=False).lookup
-
+    tokens = build_token_map(spark, run).lookup
     owners = replace(tokens, rows=tokens.rows.select("asset_id", F.struct(*MARKET_COLUMNS).alias("owner")))
+    has_market = F.col("market_id") != ""
+    unlabelled_trades = spark.read.schema(TRADES).parquet(*run.paths("trades")).where(~has_market)
+
     labels = {name: F.coalesce(f"owner.{name}", name) for name in MARKET_COLUMNS if name != "side"}
-    labels["nonusdc_side"] = F.coalesce("owner.side", "nonusdc_side")
     for asset in ("maker_asset", "taker_asset"):
         labels[asset] = F.coalesce(F.when(F.col(asset) == "token", F.col("owner.side")), asset)
-
-    counts, has_market = Observation(), F.col("market_id") != ""
-    relabelled = lookup_join(trades.where(~has_market), owners, ["asset_id"], "left").withColumns(labels)
-    backfilled = (
-        trades.where(has_market)
-        .unionByName(relabelled, allowMissingColumns=True)
-        .observe(counts, F.count("owner").alias("found"), F.count_if(~has_market).alias("unknown"))
-        .drop("owner")
-    )
-    backfilled.write.parquet(f"{run.replacements}/trades.parquet")
+    side = {"nonusdc_side": F.coalesce("owner.side", "nonusdc_side")}
+    price = F.col("price")
+    yes_price = {"price": F.when(F.col("owner.side") == "token2", fast_round(1 - price, 6)).otherwise(price)}
+
+    for table, schema in (TRADE_TABLES | {"stale_trades": TRADES}).items():
+        if not run.paths(table, required=False):
+            continue
+        known, key = owners, ["asset_id"]
+        if table == "users":
+            # These rows don't name their token, so they are found by way of their trades.
+            by_fill = lookup_join(unlabelled_trades, owners, key, "inner").select(*FILL_KEY, "owner.*")
+            by_fill = measure_lookup(by_fill.dropDuplicates(FILL_KEY))
+            known = replace(by_fill, rows=by_fill.rows.select(*FILL_KEY, F.struct(*MARKET_COLUMNS).alias("owner")))
+            key = FILL_KEY
+        stored = spark.read.schema(schema).parquet(*run.paths(table))
+        unlabelled = stored.where(~has_market).select(*key, "_metadata.file_path")
+        rows, staged = take_out_files(run, table, schema, lookup_join(unlabelled, known, key, "left_semi"))
+
+        changes = labels | (yes_price if table in ("quant", "users") else side)
+        relabelled = lookup_join(rows.where(~has_market), known, key, "left").withColumns(
+            {name: column for name, column in changes.items() if name in schema.names}
+        )
+        counts = Observation()
+        backfilled = (
+            rows.where(has_market)
+            .unionByName(relabelled, allowMissingColumns=True)
+            .observe(counts, F.count("owner").alias("found"), F.count_if(~has_market).alias("unknown"))
+        )
+        backfilled.drop("owner").write.parquet(staged)
+        log.info(
+            "found the market of %d %s; %d still have none in the rewritten files",
+            counts.get["found"],
+            table,
+            counts.get["unknown"],
+        )
     run.commit()
-
-    log.info("found the market of %(found)d trades; %(unknown)d still have none", counts.get)
-    return spark.read.schema(TRADES).parquet(*run.paths("trades"))
+    return spark.read.schema(TRADES).parquet(*run.paths("trades"), *run.paths("stale_trades", required=False))
 
 
 def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,5 +86,6 @@ SELECT trades.* REPLACE (
     IF(maker_asset = 'token' AND side IS NOT NULL, side, maker_asset) AS maker_asset,
     IF(taker_asset = 'token' AND side IS NOT NULL, side, taker_asset) AS taker_asset
 )
-FROM trades LEFT JOIN ({TOKEN_MAP}) AS owner ON token = IF(trades.market_id = '', asset_id, NULL)
+FROM (FROM trades UNION ALL FROM stale_trades) AS trades
+LEFT JOIN ({TOKEN_MAP}) AS owner ON token = IF(trades.market_id = '', asset_id, NULL)
 """

@@ -5,24 +5,22 @@ Every stage commits on its own and is safe to repeat, so after a stop a routine
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.functions.columns import node_number
-from oddsmill.operators.skew import Running, lookup_join, measure_lookup, with_running
+from oddsmill.operators.skew import Running, unseen, with_running
 from oddsmill.plans.auditing import retry_ledger, uncovered_stretches
-from oddsmill.plans.cleaning import clean_quant, clean_users
-from oddsmill.plans.ingestion import decode_logs, ingest_onchain_continue, timed_logs
+from oddsmill.plans.cleaning import clean_quant, clean_users, newest_rows
+from oddsmill.plans.ingestion import BLOCK_KEY, decode_logs, index_logs, ingest_onchain_continue, read_blocks
 from oddsmill.plans.markets import build_updown_filter, ingest_new_markets, refresh_open_markets
 from oddsmill.plans.merging import (
     DEDUPLICATED_KINDS,
-    FILLS_BY_ORIGIN,
     drop_copies,
     read_sessions,
-    retire_files,
+    retire_derived_files,
     stage_first_copies,
-    waiting_files,
 )
 from oddsmill.plans.processing import (
     build_token_map,
@@ -32,16 +30,16 @@ from oddsmill.plans.processing import (
     process_with_recovery,
 )
 from oddsmill.schemas import (
-    BLOCK_HEADERS,
+    CHAIN_ORDER,
+    CHAIN_TABLES,
     FAILED_RANGES,
     FETCH_ATTEMPTS,
     FILL_KEY,
     FILLS,
     RANGE_KEY,
-    RAW_LOGS,
-    TRADE_TABLES,
+    SYNCED_BLOCKS,
 )
-from oddsmill.sources.staging import StagedRun, list_matches, scratch_folder
+from oddsmill.sources.staging import StagedRun, data_files, file_tag, list_matches, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -49,13 +47,13 @@ log = logging.getLogger(__name__)
 RANGE_LINE = r"^\s*([0-9]{1,18})\s*-\s*([0-9]{1,18})\s*\z"
 
 
-def blocks_within(logs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The distinct blocks of landed logs that lie in at least one of the ranges.
+def blocks_within(index: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The distinct blocks of the log index that lie in at least one of the ranges.
 
     Blocks and range starts are swept in block order; a block is covered if a range begun so far reaches it.
     """
     points = (
-        logs.select(node_number(F.col("block_number")).alias("block_number"), F.lit(True).alias("is_logged"))
+        index.select("block_number", F.lit(True).alias("is_logged"))
         .unionByName(ranges.select(F.col("start_block").alias("block_number"), "end_block"), allowMissingColumns=True)
         .groupBy("block_number")
         .agg(F.max("is_logged").alias("is_logged"), F.max("end_block").alias("reach"))
@@ -115,8 +113,9 @@ def refetch_failed_ranges(
     """Load the fills of failed ranges that have since succeeded into 'refetched' session files.
 
     Without ``range_files``, the data folder's ``failed_blocks_*.txt`` and the lines in ``failed_ranges`` are read.
-    The ranges that still fail go to ``still_failing.txt`` for the next attempt. Returns each range, whether it is
-    recovered, and the fills that it brought.
+    The ranges that still fail go to ``still_failing.txt`` for the next attempt. ``refetched_keys`` remembers what was
+    loaded, so a later run writes no fill again, even under another range. Returns each range, whether it is
+    recovered, and the fills that it holds.
     """
     run = StagedRun(spark, data_dir, out_dir)
     if range_files:
@@ -126,8 +125,7 @@ def refetch_failed_ranges(
         packed = spark.read.schema(FAILED_RANGES).parquet(*run.paths("failed_ranges", required=not loose))
         lines = spark.read.text(loose).union(packed.select("line_text"))
     attempts = spark.read.schema(FETCH_ATTEMPTS).parquet(*run.paths("fetch_attempts"))
-    logs = spark.read.schema(RAW_LOGS).parquet(*run.paths("raw_logs"))
-    headers = spark.read.schema(BLOCK_HEADERS).parquet(*run.paths("block_headers", required=False))
+    index = index_logs(spark, data_dir, run.out_dir)
 
     # Remarks, blank lines and half or reversed ranges are skipped.
     failed = (
@@ -153,14 +151,17 @@ def refetch_failed_ranges(
     )
     recovered, still_failing = ranges.where(F.col("recovered")), ranges.where(~F.col("recovered"))
 
-    blocks = measure_lookup(blocks_within(logs, recovered))
-    wanted_logs = lookup_join(timed_logs(logs, headers), blocks, ["block_number"], "left_semi")
-    refetched = decode_logs(wanted_logs).select(*FILLS.names).checkpoint()
+    logs = read_blocks(run, index, index.join(blocks_within(index, recovered), "block_number"))
+    refetched = decode_logs(logs.where(F.col("ts").isNotNull())).select(*FILLS.names).checkpoint()
+    loaded = spark.read.schema(FILLS).parquet(*run.paths("refetched_keys", required=False))
 
     suffix = f"_refetched_{run.stamp}"
     staged = f"{run.replacements}/orderfilled{suffix}.parquet"
-    drop_copies(refetched).sortWithinPartitions("block_number", "log_index").write.parquet(staged)
-    trades = extract_trades(spark.read.schema(FILLS).parquet(staged), build_token_map(spark, run))
+    new_fills = unseen(drop_copies(refetched), loaded, FILL_KEY)
+    new_fills.sortWithinPartitions("block_number", "log_index").write.parquet(staged)
+    new_fills = spark.read.schema(FILLS).parquet(staged)
+    new_fills.select(*FILL_KEY).write.parquet(f"{run.additions}/refetched_keys.parquet")
+    trades = extract_trades(new_fills, build_token_map(spark, run))
     n_rows = derive_trade_tables(trades, run.replacements, suffix)
     failing_lines = still_failing.orderBy(*RANGE_KEY).select(F.format_string("%d-%d", *RANGE_KEY))
     failing_lines.write.text(f"{run.replacements}/still_failing.txt")
@@ -175,43 +176,45 @@ def refetch_failed_ranges(
 def sync_fills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge waiting session files, retried blocks and new blocks into the fill table, without copies.
 
-    Also stores ``pending_ranges``, the ledger of what still needs a retry. Returns the fill table with each
-    row's ``origin``.
+    ``synced_blocks`` records which landed logs have been merged, so they aren't read again. Also stores
+    ``pending_ranges``, the ledger of what still needs a retry. Returns the fill table with each row's ``origin``.
     """
     run = StagedRun(spark, data_dir, out_dir)
-    logs = spark.read.schema(RAW_LOGS).parquet(*run.paths("raw_logs"))
-    headers = spark.read.schema(BLOCK_HEADERS).parquet(*run.paths("block_headers", required=False))
+    index = index_logs(spark, data_dir, run.out_dir)
     attempts = spark.read.schema(FETCH_ATTEMPTS).parquet(*run.paths("fetch_attempts", required=False))
     mark = run.saved("last_block")
     if mark is None:
         stored = spark.read.schema(FILLS).parquet(*run.paths("order_fills", required=False))
         mark = stored.agg(F.max("block_number")).first()[0] or 0
 
+    # That record holds only for as long as the fill table is the one that the earlier syncs merged into.
+    stored_writes = {file.write_id for file in data_files(spark, run.paths("order_fills", required=False))}
+    is_continued = not stored_writes.isdisjoint(run.saved("settled_order_fills", []))
+    synced_paths = run.paths("synced_blocks", required=False) if is_continued else []
+    waiting = index.join(spark.read.schema(SYNCED_BLOCKS).parquet(*synced_paths), SYNCED_BLOCKS.names, "left_anti")
+
     # The logs of new blocks, and of older ones that a request once failed for.
-    retried = measure_lookup(blocks_within(logs, attempts.where(~F.col("ok"))).withColumn("is_retry", F.lit(True)))
-    reached = Observation()
-    wanted_logs = (
-        lookup_join(timed_logs(logs, headers), retried, ["block_number"], "left")
+    retried = blocks_within(waiting, attempts.where(~F.col("ok"))).withColumn("is_retry", F.lit(True))
+    due = (
+        waiting.join(retried, "block_number", "left")
         .withColumn("origin", F.when(F.col("block_number") > mark, "new").when(F.col("is_retry"), "retry"))
         .where(F.col("origin").isNotNull())
+        .checkpoint()
     )
+    reached = Observation()
     fetched = (
-        decode_logs(wanted_logs)
-        .select(*FILLS.names, "origin", F.lit(len(DEDUPLICATED_KINDS) + 1).alias("_input_rank"))
+        decode_logs(read_blocks(run, index, due).where(F.col("ts").isNotNull()))
+        .select(*FILLS.names, "block_range", "origin", F.lit(len(DEDUPLICATED_KINDS) + 1).alias("_input_rank"))
         .observe(reached, F.greatest(F.max("block_number"), F.lit(mark)).alias("block"))
         .checkpoint()
     )
+    synced = due.join(fetched.select(*BLOCK_KEY).distinct(), BLOCK_KEY).select(*SYNCED_BLOCKS.names)
+    synced.write.parquet(f"{run.additions if is_continued else run.replacements}/synced_blocks.parquet")
 
-    # The trades, quant and users that were written beside a session's fills are retired with them. They would
-    # double what processing derives from the merged fills.
-    runs = {file.name.partition("_")[2] for file in waiting_files(spark, run, "order_fills", DEDUPLICATED_KINDS)}
-    for table in TRADE_TABLES:
-        derived = waiting_files(spark, run, table, DEDUPLICATED_KINDS)
-        retire_files(run, (file for file in derived if file.name.partition("_")[2] in runs))
-
+    retire_derived_files(spark, run)
     sessions = read_sessions(spark, run, "order_fills", DEDUPLICATED_KINDS)
     sessions = sessions.withColumn("origin", F.element_at(F.lit(DEDUPLICATED_KINDS), F.col("_input_rank")))
-    stage_first_copies(spark, run, sessions.unionByName(fetched, allowMissingColumns=True))
+    stage_first_copies(spark, run, sessions.unionByName(fetched.drop("block_range"), allowMissingColumns=True))
 
     pending = Observation()
     ledger = retry_ledger(attempts).observe(pending, F.count("*").alias("all"), F.count_if("chronic").alias("chronic"))
@@ -221,11 +224,12 @@ def sync_fills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     log.info("synced up to block %d", reached.get["block"])
     log.info("%(all)d ranges are still pending, %(chronic)d of them chronic", pending.get)
-    return spark.read.schema(FILLS_BY_ORIGIN).parquet(*run.paths("order_fills"))
+    fills = spark.read.schema(FILLS).parquet(*run.paths("order_fills"))
+    return fills.withColumn("origin", F.coalesce(file_tag("origin"), F.lit("main")))
 
 
 def sync_all(spark: SparkSession, data_dir: str, out_dir: str | None = None, process: bool = True) -> DataFrame:
-    """Update the markets and the up/down filter, sync the fills, and extend trades, quant and users.
+    """Update the markets and the up/down filter, sync the fills, and extend trades, quant, users and previews.
 
     Markets come first, so that the fills of a market that is new today pass the filter today. Returns the
     trades that were added or, if it stops before processing, the fill table.
@@ -235,7 +239,32 @@ def sync_all(spark: SparkSession, data_dir: str, out_dir: str | None = None, pro
     refresh_open_markets(spark, data_dir, out_dir)
     build_updown_filter(spark, data_dir, out_dir)
     fills = sync_fills(spark, data_dir, out_dir)
-    return process_new_fills(spark, data_dir, out_dir) if process else fills
+    return process_new_fills(spark, data_dir, out_dir, use_filter=True) if process else fills
+
+
+def sync_previews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the daily sync, and return the main columns of the four previews that it leaves, numbered as in the files."""
+    run = StagedRun(spark, data_dir, out_dir)
+    sync_all(spark, data_dir, run.out_dir)
+
+    previews = [
+        newest_rows(spark.read.schema(schema).parquet(*run.paths(table))).withColumn(
+            "table_name", F.lit(table.removeprefix("order_"))
+        )
+        for table, schema in CHAIN_TABLES.items()
+    ]
+    row_no = F.row_number().over(Window.partitionBy("table_name").orderBy(*CHAIN_ORDER, "role"))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), previews).select(
+        "table_name",
+        row_no.cast("bigint").alias("row_no"),
+        *FILL_KEY,
+        "block_number",
+        "ts",
+        "market_id",
+        "role",
+        "price",
+        "token_amount",
+    )
 
 
 def update_all(

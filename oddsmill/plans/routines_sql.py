@@ -44,6 +44,26 @@ WITH updated AS MATERIALIZED ({UPDATED_MARKETS})
 SELECT * FROM ({updown_trades_of(SYNCED_FILLS, "FROM updated")}) ANTI JOIN trades USING (transaction_hash, log_index)
 """
 
+PREVIEWS_AFTER_SYNC = f"""
+WITH extended AS MATERIALIZED (FROM trades UNION ALL FROM ({TRADES_ADDED_BY_SYNC})),
+quant AS ({quant_of("FROM extended")}),
+stored AS (
+    SELECT 'fills' AS table_name, * FROM ({SYNCED_FILLS})
+    UNION ALL BY NAME SELECT 'trades' AS table_name, * FROM extended
+    UNION ALL BY NAME SELECT 'quant' AS table_name, * FROM quant
+    UNION ALL BY NAME
+    SELECT 'users' AS table_name, * REPLACE (
+        IF(IF(role = 'maker', maker_direction, taker_direction) = 'SELL', -1, 1) * token_amount AS token_amount)
+    FROM (SELECT *, unnest(['maker', 'taker']) AS role FROM quant)
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY block_number, log_index, transaction_hash, role)
+              - greatest(0, count(*) OVER (PARTITION BY table_name) - 1000) AS row_no
+    FROM stored
+)
+SELECT table_name, row_no, transaction_hash, log_index, block_number, ts, market_id, role, price, token_amount
+FROM numbered WHERE row_no > 0
+"""
+
 QUANT_AFTER_UPDATE = f"""
 WITH updated AS MATERIALIZED ({UPDATED_MARKETS}),
      fills AS MATERIALIZED (FROM order_fills UNION ALL {NEW_FILLS})

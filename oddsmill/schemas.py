@@ -201,6 +201,17 @@ MARKETS = StructType(
     ]
 )
 
+# The market list as the jobs write it: with a published table's time of update, and with the response that a row
+# came from, by which a late response is told from a newer one. Each is null where it isn't known.
+STORED_MARKETS = StructType(
+    [
+        *MARKETS,
+        StructField("updated_at", TimestampType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("feed_id", LongType()),
+    ]
+)
+
 UPDOWN_MARKETS = StructType(
     [
         StructField("id", StringType()),
@@ -226,10 +237,25 @@ PENDING_RANGES = StructType(
     ]
 )
 
+# Which landed file has logs of which request and block, with each time that they state.
+LOG_INDEX = StructType(
+    [
+        StructField("file_path", StringType()),
+        StructField("landed_at", TimestampType()),
+        StructField("block_range", StringType()),
+        StructField("block_number", LongType()),
+        StructField("block_timestamp", StringType()),
+        StructField("n_fill_logs", LongType()),
+    ]
+)
+
+# The entries of the log index that the daily sync has merged.
+SYNCED_BLOCKS = StructType(LOG_INDEX.fields[:4])
+
 TRADE_TABLES = {"trades": TRADES, "quant": QUANT, "users": USERS}
 CHAIN_TABLES = {"order_fills": FILLS, **TRADE_TABLES}
 
-# Kept current by the streams. Of several rows for one key, that of the highest ``batch_id`` holds.
+# Kept current by the streams.
 
 MARKET_BARS = StructType(
     [
@@ -243,7 +269,6 @@ MARKET_BARS = StructType(
         StructField("token_volume", DoubleType()),
         StructField("usd_volume", DoubleType()),
         StructField("n_trades", LongType()),
-        StructField("batch_id", LongType()),
     ]
 )
 
@@ -256,7 +281,6 @@ WALLET_POSITIONS = StructType(
         StructField("net_token2", DoubleType()),
         StructField("yes_exposure", DoubleType()),
         StructField("cash", DoubleType()),
-        StructField("batch_id", LongType()),
     ]
 )
 

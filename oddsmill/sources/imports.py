@@ -1,22 +1,30 @@
 """Jobs that take in data as others publish it: Parquet downloads, a node's JSON logs, a service's JSON markets."""
 
 import logging
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from oddsmill.functions.columns import json_values, little_endian_to_decimal, node_number, utc_text
 from oddsmill.operators.skew import Running, with_running
 from oddsmill.plans.merging import aligned_columns
-from oddsmill.schemas import AMOUNT_COLUMNS, CHAIN_TABLES, FILL_KEY, MARKET_FEED, MARKETS
+from oddsmill.schemas import AMOUNT_COLUMNS, CHAIN_TABLES, FILL_KEY, MARKET_FEED, MARKETS, STORED_MARKETS
 from oddsmill.settings import FILL_EVENT
 from oddsmill.sources.staging import StagedRun
 
 log = logging.getLogger(__name__)
 
-PUBLISHED_TABLES = {**CHAIN_TABLES, "markets": MARKETS, "missing_markets": MARKETS}
+PUBLISHED_TABLES = {**CHAIN_TABLES, "markets": STORED_MARKETS, "missing_markets": MARKETS}
+
+# The parts of the published data set, each in ``download_NAME.parquet``, and the tables that they become.
+DOWNLOADS = {"fills": "order_fills", "trades": "trades", "quant": "quant", "markets": "markets"}
+
+# The market table gives the time of creation in milliseconds, and the end in seconds.
+TIME_TEXT_CHARS = {"created_at": len("2025-06-02T00:19:23.388"), "end_date": len("2025-06-02T19:00:00")}
 
 # What published files call some of the columns.
 PUBLISHED_NAMES = {"timestamp": "ts", "user": "wallet", "side": "nonusdc_side", "resolved": "closed"}
@@ -26,16 +34,14 @@ NODE_LOG = """address string, topics array<string>, data string, blockNumber str
     transactionHash string, logIndex string"""
 
 
-def import_table(spark: SparkSession, data_dir: str, out_dir: str, table: str, paths: Sequence[str]) -> None:
-    """Replace a table by published Parquet files that have other names and types.
+def stage_import(run: StagedRun, published: DataFrame, table: str) -> None:
+    """Have the commit replace a table by published rows that have other names and types.
 
-    Columns are renamed, byte amounts decoded, timestamps written as ISO text, and unsigned integers and 0/1
-    flags cast. ``datetime`` and ``event_name`` are derived if absent. Rows that can't be told apart, because
-    a key column is missing, are refused.
+    Columns are renamed, byte amounts decoded, timestamps written as ISO text, and unsigned integers and 0/1 flags
+    cast. ``datetime`` and ``event_name`` are derived if absent, and nulls stay null. Rows with an integer beyond 63
+    bits are left out. Rows that can't be told apart, because a key column is missing, are refused.
     """
-    run, schema = StagedRun(spark, data_dir, out_dir), PUBLISHED_TABLES[table]
-    published = spark.read.parquet(*paths)
-
+    schema = PUBLISHED_TABLES[table]
     names = {old: new for old, new in PUBLISHED_NAMES.items() if new in schema.names and new not in published.columns}
     rows = published.withColumnsRenamed(names)
     present = dict(rows.dtypes)
@@ -43,13 +49,21 @@ def import_table(spark: SparkSession, data_dir: str, out_dir: str, table: str, p
     if missing_key:
         raise ValueError(f"the files have no {' or '.join(missing_key)}, which '{table}' needs")
 
+    for name in (field.name for field in schema if field.dataType == LongType() and present.get(field.name) != "string"):
+        number = F.col(name) if name in present else F.lit(None)
+        rows = rows.where(number.isNull() | number.try_cast("bigint").isNotNull()).withColumn(name, number.cast("bigint"))
+
     derived = {name: little_endian_to_decimal(F.col(name)) for name in AMOUNT_COLUMNS if present.get(name) == "binary"}
-    for name in ("created_at", "end_date"):
+    for name, n_chars in TIME_TEXT_CHARS.items():
         moment = F.col(name)
         if present.get(name) == "timestamp":
             moment = F.timestamp_add("MICROSECOND", F.unix_micros(name), F.lit("1970-01-01").cast("timestamp_ntz"))
         if present.get(name) in ("timestamp", "timestamp_ntz"):
-            derived[name] = F.concat(F.translate(moment.cast("string"), " ", "T"), F.lit("Z"))
+            # A cast is the one way to text that doesn't depend on the session's time zone. It omits trailing zeros.
+            text = F.rpad(F.regexp_replace(moment.cast("string"), r"(:\d\d)$", "$1."), n_chars, "0")
+            derived[name] = F.concat(F.translate(text, " ", "T"), F.lit("Z"))
+    if present.get("volume") in ("double", "float"):
+        derived["volume"] = _plain_decimal(F.col("volume").cast("double"))
     if "ts" in present and present.get("datetime") != "string":
         derived["datetime"] = utc_text(F.col("ts").try_cast("bigint"))
     if "event_name" not in present:
@@ -63,8 +77,58 @@ def import_table(spark: SparkSession, data_dir: str, out_dir: str, table: str, p
     outdated = {"order_fills": "last_block", "trades": "processed", "markets": "last_feed_id"}
     if table in outdated:
         run.save(outdated[table], None)
+    n_read, n_written = published.count(), written.get["rows"]
+    log.info("%s: read %d rows, wrote %d and left out %d", table, n_read, n_written, n_read - n_written)
+
+
+def _plain_decimal(number: Column) -> Column:
+    """A finite double as decimal text without an exponent, which reads back as the same number; else null."""
+    parts = r"^(-?)(\d)\.(\d*?)0*E(-?\d+)$"
+    text = F.when(F.abs(number) < math.inf, number).cast("string")
+    sign, first, rest, exponent = (F.regexp_extract(text, parts, group) for group in (1, 2, 3, 4))
+    places = exponent.try_cast("int")
+    fraction = F.nullif(F.substr(rest, places + 1), F.lit(""))
+    return (
+        F.when(places < 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -places - 1), first, rest))
+        .when(places > 0, F.concat_ws(".", F.concat(sign, first, F.rpad(rest, places, "0")), fraction))
+        .otherwise(text)
+    )
+
+
+def import_table(spark: SparkSession, data_dir: str, out_dir: str, table: str, paths: Sequence[str]) -> None:
+    """Replace a table by published Parquet files that have other names and types."""
+    run = StagedRun(spark, data_dir, out_dir)
+    stage_import(run, spark.read.parquet(*paths), table)
     run.commit()
-    log.info("imported %d rows into %s", written.get["rows"], table)
+
+
+def import_published_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, parts: Sequence[str] = tuple(DOWNLOADS)
+) -> DataFrame:
+    """Replace fills, trades, quant and markets, or some of them, by the downloaded data set, all in one commit.
+
+    Returns the stored rows of all these tables, with the columns that an import converts.
+    """
+    run = StagedRun(spark, data_dir, out_dir)
+    for part in parts:
+        stage_import(run, spark.read.parquet(*run.paths(f"download_{part}")), DOWNLOADS[part])
+    run.commit()
+
+    tables = [
+        spark.read.schema(PUBLISHED_TABLES[table])
+        .parquet(*(run.paths(table) if part in parts else []))
+        .withColumn("table_name", F.lit(part))
+        for part, table in DOWNLOADS.items()
+    ]
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables).select(
+        "table_name",
+        *FILL_KEY,
+        *("block_number", "ts", "datetime", "contract", "event_name", "maker", "taker", *AMOUNT_COLUMNS),
+        *("market_id", "question", "nonusdc_side", "price", "usd_amount", "token_amount"),
+        *("id", "neg_risk", "closed", "active", "archived"),
+        F.col("volume").try_cast("double").alias("volume"),
+        *("created_at", "end_date", "updated_at"),
+    )
 
 
 def import_logs(spark: SparkSession, data_dir: str, out_dir: str, paths: Sequence[str]) -> None:

@@ -10,28 +10,28 @@ therefore save the batch number in the commit that adds the rows; for the others
 
 import logging
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from threading import Event, Lock
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from oddsmill.analytics.prices import BAR_INPUTS, price_bars
 from oddsmill.analytics.wallets import POSITION_INPUTS, net_positions
-from oddsmill.functions.columns import MINUTE
-from oddsmill.operators.skew import lookup_join, measure_lookup
+from oddsmill.functions.columns import MINUTE, node_number, utc_text
+from oddsmill.operators.skew import Lookup, lookup_join, measure_lookup
 from oddsmill.operators.trades import sound_trades
 from oddsmill.plans.auditing import retry_ledger
 from oddsmill.plans.cleaning import export_previews
-from oddsmill.plans.ingestion import decode_logs, timed_logs
+from oddsmill.plans.ingestion import BLOCK_KEY, block_times, decode_logs
 from oddsmill.plans.markets import FEED_ORDER, flatten_feed
+from oddsmill.plans.merging import take_out_files
 from oddsmill.plans.processing import build_token_map, derive_trade_tables, extract_trades
 from oddsmill.schemas import (
     BLOCK_HEADERS,
@@ -45,12 +45,13 @@ from oddsmill.schemas import (
     PENDING_RANGES,
     RANGE_KEY,
     RAW_LOGS,
+    STORED_MARKETS,
     TICKER,
     TRADE_ORDER,
     TRADES,
     WALLET_POSITIONS,
 )
-from oddsmill.sources.staging import StagedRun, data_files, scratch_folder
+from oddsmill.sources.staging import StagedRun, data_files, prepare_checkpoint_dir, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -63,12 +64,12 @@ ANY_AGE = "36500d"
 ARRIVALS = 3
 STRETCH_BLOCKS = 100
 POLL_SECONDS = 5
-MIN_ROWS_TO_COMPACT = 10_000_000
+# A changed row costs the rewrite of its file, so the tables that streams update have small ones.
+ROWS_PER_FILE = 100_000
 
-BAR_KEY = ["market_id", "bar_start"]
-POSITION_KEY = ["wallet", "market_id"]
-# The market table with the response that a row came from; null for rows that no stream has written.
-MARKETS_BY_RESPONSE = StructType([*MARKETS, *(MARKET_FEED[name] for name in FEED_ORDER)])
+# Each table is sorted by its key. Recent bars are the ones that change, so those lie together.
+BAR_KEY = ["bar_start", "market_id"]
+POSITION_KEY = ["market_id", "wallet"]
 
 ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -128,38 +129,44 @@ def claim_batch(run: StagedRun, stream: str, batch_id: int) -> bool:
     return batch_id > last_batch
 
 
-def current_rows(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The present content of a table that ``upsert_batch`` keeps: each key's row of the highest ``batch_id``."""
-    figures = [name for name in versions.columns if name not in key]
-    return versions.groupBy(*key).agg(F.max_by(F.struct(*figures), "batch_id").alias("row")).select(*key, "row.*")
+def touched_keys(rows: DataFrame, key: list[str]) -> tuple[Lookup, Column]:
+    """A batch's distinct keys, and a condition on the first key column by which Parquet skips what lies elsewhere."""
+    span = Observation()
+    keys = measure_lookup(rows.select(*key).distinct().observe(span, F.min(key[0]).alias("low"), F.max(key[0]).alias("high")))
+    return keys, F.col(key[0]).between(span.get["low"], span.get["high"]) if keys.n_rows else F.lit(False)
 
 
-def upsert_batch(changed: DataFrame, batch_id: int, out_dir: str, table: str, key: Sequence[str]) -> None:
-    """Store a batch's changed rows in a table that is too large to rewrite for every batch.
+def stage_upsert(
+    run: StagedRun,
+    table: str,
+    schema: StructType,
+    touched: tuple[Lookup, Column],
+    rework: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Replace the rows of the ``touched`` keys by what ``rework`` makes of them, so the table has one row per key.
 
-    They are appended as newer versions. Once the versions outnumber the rows that the table had when it was last
-    compacted, the outdated ones are dropped, so a row is rewritten a constant number of times on average.
+    Only the files that hold one of these keys are rewritten.
     """
-    spark, written = changed.sparkSession, Observation()
-    run = StagedRun(spark, out_dir, out_dir)
-    if not claim_batch(run, table, batch_id):
-        # The rows are stored already, but Spark's state only advances if the batch is computed.
-        changed.write.format("noop").mode("append").save()
-        return
-    versions = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    versions.observe(written, F.count("*").alias("rows")).write.parquet(f"{run.additions}/{table}.parquet")
-    n_compacted, n_appended = run.saved(f"{table}_rows", [0, 0])
-    n_appended += written.get["rows"]
-    run.save(f"{table}_rows", [n_compacted, n_appended])
+    keys, is_near = touched
+    key = keys.rows.columns
+    stored = keys.rows.sparkSession.read.schema(schema).parquet(*run.paths(table, required=False))
+    changing = lookup_join(stored.where(is_near).select(*key, "_metadata.file_path"), keys, key, "left_semi")
+    rows, staged = take_out_files(run, table, schema, changing)
+
+    reworked = rework(lookup_join(rows, keys, key, "left_semi"))
+    updated = lookup_join(rows, keys, key, "left_anti").unionByName(reworked).select(*schema.names)
+    updated.orderBy(*key).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(staged)
+
+
+def upsert_batch(changed: DataFrame, out_dir: str, table: str, schema: StructType, key: list[str]) -> None:
+    """Store the rows that a batch has changed in an aggregation. A replayed batch stores the same rows again."""
+    run = StagedRun(changed.sparkSession, out_dir, out_dir)
+    prepare_checkpoint_dir(changed.sparkSession)
+    # Spark's state advances when the batch is computed, which must happen just once.
+    changed = changed.checkpoint()
+    stage_upsert(run, table, schema, touched_keys(changed, key), lambda _outdated: changed)
     run.commit()
 
-    if n_appended > max(n_compacted, MIN_ROWS_TO_COMPACT):
-        run, written = StagedRun(spark, out_dir, out_dir), Observation()
-        compacted = current_rows(spark.read.schema(versions.schema).parquet(*run.paths(table)), key)
-        compacted.observe(written, F.count("*").alias("rows")).write.parquet(f"{run.replacements}/{table}.parquet")
-        run.save(f"{table}_rows", [written.get["rows"], 0])
-        run.commit()
-
 
 def watch(query: StreamingQuery, stop: Event | None = None) -> None:
     """Wait until a stream ends or ``stop`` is set, and report each batch meanwhile. Spark keeps only the last few."""
@@ -183,22 +190,16 @@ def watch(query: StreamingQuery, stop: Event | None = None) -> None:
         query.stop()
 
 
-def arrivals(history: DataFrame, together: Sequence[str] = ()) -> list[tuple[str, int]]:
-    """Lay out a stored table, unchanged, for a stream to take in several batches.
+def arrivals(history: DataFrame, together: Sequence[str] = ()) -> list[str]:
+    """Deal a stored table, unchanged, into arrivals in the shared folder, keeping rows ``together`` by some columns.
 
-    Returns the landing path and the files per batch for each start of the stream. A folder of many files is
-    streamed where it lies. Any other table, or one whose rows must stay ``together`` by some columns, is first
-    dealt into arrivals in the shared folder, and each path shows one more of them.
+    Returns the landing path for each start of the stream. Each shows one more arrival than the last.
     """
-    files = history.inputFiles()
-    folders = {unquote(file.rpartition("/")[0]) for file in files}
-    if len(files) >= ARRIVALS and len(folders) == 1 and not together:
-        return [(folders.pop(), min(len(files) // ARRIVALS, FILES_PER_BATCH))]
     landing = scratch_folder(history.sparkSession)
     dealt = history.withColumn("arrival", F.pmod(F.xxhash64(*(together or history.columns)), ARRIVALS))
     dealt.write.parquet(landing, partitionBy="arrival")
     arrived = (",".join(map(str, range(count))) for count in range(1, ARRIVALS + 1))
-    return [(f"{landing}/arrival={{{numbers}}}", 2**31 - 1) for numbers in arrived]
+    return [f"{landing}/arrival={{{numbers}}}" for numbers in arrived]
 
 
 # Logs to fills, trades, quant and users
@@ -215,7 +216,8 @@ def follow_chain(
 ) -> StreamingQuery:
     """Decode landed logs and append them to fills, trades, quant and users, keeping a preview of each.
 
-    The logs of one request must land together, since block times are estimated per request. Logs before
+    Block times are estimated per request, so the files of one request must land together. A batch may hold only some
+    of them, and therefore takes its times from all landed logs of its requests. Logs before
     ``first_block`` are skipped, for tables that batch jobs have filled up to there. The token map is built
     anew only after another job has changed the markets. Headers and markets come from ``data_dir``; the four
     tables are those of ``out_dir`` alone.
@@ -229,14 +231,28 @@ def follow_chain(
         if not claim_batch(run, "follow_chain", batch_id):
             return
         headers = spark.read.schema(BLOCK_HEADERS).parquet(*inputs.paths("block_headers", required=False))
-        market_tables = ("markets", "missing_markets", "updown_markets")
+        market_tables = ("markets", "missing_markets")
         market_files = [data_files(spark, inputs.paths(table, required=False)) for table in market_tables]
         if market_files != token_files:
             tokens, token_files = build_token_map(spark, inputs), market_files
 
+        ranges, is_near = touched_keys(batch, ["block_range"])
+        landed = spark.read.schema(RAW_LOGS).parquet(landing).where(is_near)
+        span, block = Observation(), node_number(F.col("block_number"))
+        requests = (
+            lookup_join(landed, ranges, ["block_range"], "left_semi")
+            .select("block_range", "block_number", "block_timestamp")
+            .distinct()
+            .observe(span, F.min(block).alias("low"), F.max(block).alias("high"))
+            .checkpoint()
+        )
+        headers = headers.where(F.col("block_number").between(span.get["low"], span.get["high"]))
+        times = block_times(requests, headers).where(F.col("ts").isNotNull() & (F.col("block_number") >= first_block))
+        times = measure_lookup(times.select(*BLOCK_KEY, "ts", utc_text(F.col("ts")).alias("datetime")))
+
         written = Observation()
         decoded = (
-            decode_logs(timed_logs(batch, headers, F.col("block_number") >= first_block))
+            decode_logs(lookup_join(batch.withColumn("block_number", block), times, BLOCK_KEY, "inner"))
             .select(*FILLS.names)
             .observe(written, F.count("*").alias("rows"), F.max("block_number").alias("last_block"))
         )
@@ -272,8 +288,8 @@ def stream_tail_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the chain through all landed logs, and sum up the four stored tables per stretch of 100 blocks."""
     out_dir = scratch_folder(spark)
     history = spark.read.schema(RAW_LOGS).parquet(f"{data_dir}/raw_logs.parquet")
-    for landing, max_files in arrivals(history, together=["block_range"]):
-        watch(follow_chain(spark, landing, data_dir, out_dir, max_files))
+    for landing in arrivals(history, together=["block_range"]):
+        watch(follow_chain(spark, landing, data_dir, out_dir))
 
     stored = StagedRun(spark, out_dir, out_dir)
     tables = [
@@ -315,8 +331,8 @@ def stream_fill_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored fills, and let each through exactly once."""
     out_dir = scratch_folder(spark)
     history = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
-    for landing, max_files in arrivals(history):
-        watch(follow_fills(spark, landing, out_dir, max_files))
+    for landing in arrivals(history):
+        watch(follow_fills(spark, landing, out_dir))
     return spark.read.schema(FILLS).parquet(f"{out_dir}/streamed_fills.parquet")
 
 
@@ -349,8 +365,8 @@ def stream_trade_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored fills, and turn them into trades with their markets."""
     run = StagedRun(spark, data_dir)
     history = spark.read.schema(FILLS).parquet(*run.paths("order_fills"))
-    for landing, max_files in arrivals(history):
-        watch(follow_trades(spark, landing, data_dir, run.out_dir, max_files))
+    for landing in arrivals(history):
+        watch(follow_trades(spark, landing, data_dir, run.out_dir))
     return spark.read.schema(TRADES).parquet(*run.paths("streamed_trades", required=False))
 
 
@@ -366,7 +382,7 @@ def follow_bars(
     with state_on_disk(spark):
         return (
             bars.writeStream.outputMode("update")
-            .foreachBatch(lambda changed, batch_id: upsert_batch(changed, batch_id, out_dir, "market_bars", BAR_KEY))
+            .foreachBatch(lambda changed, _: upsert_batch(changed, out_dir, "market_bars", MARKET_BARS, BAR_KEY))
             .trigger(**trigger)
             .start(checkpointLocation=f"{out_dir}/_streams/follow_bars")
         )
@@ -376,10 +392,9 @@ def stream_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored trades into five-minute bars."""
     run = StagedRun(spark, data_dir)
     history = spark.read.schema(TRADES).parquet(*run.paths("trades"))
-    for landing, max_files in arrivals(history):
-        watch(follow_bars(spark, landing, run.out_dir, max_files))
-    versions = spark.read.schema(MARKET_BARS).parquet(*run.paths("market_bars", required=False))
-    return current_rows(versions, BAR_KEY).drop("batch_id")
+    for landing in arrivals(history):
+        watch(follow_bars(spark, landing, run.out_dir))
+    return spark.read.schema(MARKET_BARS).parquet(*run.paths("market_bars", required=False))
 
 
 def follow_positions(
@@ -392,7 +407,7 @@ def follow_positions(
         return (
             positions.writeStream.outputMode("update")
             .foreachBatch(
-                lambda changed, batch_id: upsert_batch(changed, batch_id, out_dir, "wallet_positions", POSITION_KEY)
+                lambda changed, _: upsert_batch(changed, out_dir, "wallet_positions", WALLET_POSITIONS, POSITION_KEY)
             )
             .trigger(**trigger)
             .start(checkpointLocation=f"{out_dir}/_streams/follow_positions")
@@ -403,10 +418,9 @@ def stream_wallet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored trades into every wallet's positions and cash."""
     run = StagedRun(spark, data_dir)
     history = spark.read.schema(TRADES).parquet(*run.paths("trades"))
-    for landing, max_files in arrivals(history):
-        watch(follow_positions(spark, landing, run.out_dir, max_files))
-    versions = spark.read.schema(WALLET_POSITIONS).parquet(*run.paths("wallet_positions", required=False))
-    return current_rows(versions, POSITION_KEY).drop("batch_id")
+    for landing in arrivals(history):
+        watch(follow_positions(spark, landing, run.out_dir))
+    return spark.read.schema(WALLET_POSITIONS).parquet(*run.paths("wallet_positions", required=False))
 
 
 def follow_ticker(
@@ -419,19 +433,20 @@ def follow_ticker(
     trades = spark.readStream.schema(TRADES).options(maxFilesPerTrigger=max_files, maxFileAge=ANY_AGE).parquet(landing)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
+        def latest_two(stored: DataFrame) -> DataFrame:
+            place = F.col("place")
+            return (
+                stored.select("market_id", F.explode(F.array_compact(F.array("latest", "previous"))).alias("trade"))
+                .union(batch)
+                .distinct()
+                .withColumn("place", F.row_number().over(Window.partitionBy("market_id").orderBy(F.desc("trade"))))
+                .where(place <= 2)
+                .groupBy("market_id")
+                .agg(F.max("trade").alias("latest"), F.max(F.when(place == 2, F.col("trade"))).alias("previous"))
+            )
+
         run = StagedRun(spark, out_dir, out_dir)
-        stored = spark.read.schema(TICKER).parquet(*run.paths("ticker", required=False))
-        place = F.col("place")
-        ticker = (
-            stored.select("market_id", F.explode(F.array_compact(F.array("latest", "previous"))).alias("trade"))
-            .union(batch)
-            .distinct()
-            .withColumn("place", F.row_number().over(Window.partitionBy("market_id").orderBy(F.desc("trade"))))
-            .where(place <= 2)
-            .groupBy("market_id")
-            .agg(F.max("trade").alias("latest"), F.max(F.when(place == 2, F.col("trade"))).alias("previous"))
-        )
-        ticker.write.parquet(f"{run.replacements}/ticker.parquet")
+        stage_upsert(run, "ticker", TICKER, touched_keys(batch, ["market_id"]), latest_two)
         run.commit()
 
     return (
@@ -447,8 +462,8 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored trades into a ticker of each market's latest YES price and the one before it."""
     run = StagedRun(spark, data_dir)
     history = spark.read.schema(TRADES).parquet(*run.paths("trades"))
-    for landing, max_files in arrivals(history):
-        watch(follow_ticker(spark, landing, run.out_dir, max_files))
+    for landing in arrivals(history):
+        watch(follow_ticker(spark, landing, run.out_dir))
     ticker = spark.read.schema(TICKER).parquet(*run.paths("ticker", required=False))
     return ticker.select(
         "market_id",
@@ -477,14 +492,12 @@ def follow_ledger(
         run = StagedRun(spark, out_dir, out_dir)
         if not claim_batch(run, "follow_ledger", batch_id):
             return
-        ledger = spark.read.schema(PENDING_RANGES).parquet(*run.paths("pending_ranges", required=False))
         seen = spark.read.schema(FETCH_ATTEMPTS).parquet(*run.paths("streamed_attempts", required=False))
 
-        touched = measure_lookup(batch.select(*RANGE_KEY).distinct())
-        reworked = retry_ledger(lookup_join(seen, touched, RANGE_KEY, "left_semi").unionByName(batch))
-        untouched = ledger.join(touched.rows, RANGE_KEY, "left_anti")
-        untouched.unionByName(reworked).write.parquet(f"{run.replacements}/pending_ranges.parquet")
-        batch.write.parquet(f"{run.additions}/streamed_attempts.parquet")
+        ranges, is_near = touched_keys(batch, RANGE_KEY)
+        reworked = retry_ledger(lookup_join(seen.where(is_near), ranges, RANGE_KEY, "left_semi").unionByName(batch))
+        stage_upsert(run, "pending_ranges", PENDING_RANGES, (ranges, is_near), lambda _outdated: reworked)
+        batch.sortWithinPartitions(*RANGE_KEY).write.parquet(f"{run.additions}/streamed_attempts.parquet")
         run.commit()
 
     return (
@@ -499,8 +512,8 @@ def stream_pending_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored request outcomes into the retry ledger."""
     run = StagedRun(spark, data_dir)
     history = spark.read.schema(FETCH_ATTEMPTS).parquet(*run.paths("fetch_attempts"))
-    for landing, max_files in arrivals(history):
-        watch(follow_ledger(spark, landing, run.out_dir, max_files))
+    for landing in arrivals(history):
+        watch(follow_ledger(spark, landing, run.out_dir))
     return spark.read.schema(PENDING_RANGES).parquet(*run.paths("pending_ranges", required=False))
 
 
@@ -514,24 +527,31 @@ def follow_markets(
 ) -> StreamingQuery:
     """Upsert each market's latest response into ``markets``. Those that were stored as closed never change."""
     source = spark.readStream.schema(MARKET_FEED).options(maxFilesPerTrigger=max_files, maxFileAge=ANY_AGE)
-    columns = MARKETS_BY_RESPONSE.names
+    columns = STORED_MARKETS.names
 
     def upsert(responses: DataFrame, _batch_id: int) -> None:
+        def latest(stored: DataFrame) -> DataFrame:
+            is_final = F.col("closed").eqNullSafe(True) & F.col("feed_id").isNull()
+            return (
+                stored.unionByName(responses)
+                .groupBy("id")
+                .agg(F.max_by(F.struct(*columns), F.struct(is_final, *FEED_ORDER)).alias("market"))
+                .select("market.*")
+            )
+
         run = StagedRun(spark, data_dir, out_dir)
-        stored = spark.read.schema(MARKETS_BY_RESPONSE).parquet(*run.paths("markets", required=False))
-        is_final = F.col("closed").eqNullSafe(True) & F.col("feed_id").isNull()
-        markets = (
-            stored.unionByName(responses)
-            .groupBy("id")
-            .agg(F.max_by(F.struct(*columns), F.struct(is_final, *FEED_ORDER)).alias("market"))
-            .select("market.*")
-        )
-        markets.write.parquet(f"{run.replacements}/markets.parquet")
+        files = data_files(spark, run.paths("markets", required=False))
+        touched = responses.select("id")
+        if files and "feed_id" not in spark.read.parquet(files[0].literal_path).columns:
+            # A downloaded table is rewritten once as a whole, so that all its files have the same columns.
+            touched = touched.union(spark.read.schema(MARKETS).parquet(*run.paths("markets")).select("id"))
+        stage_upsert(run, "markets", STORED_MARKETS, touched_keys(touched, ["id"]), latest)
         run.commit()
 
     return (
         flatten_feed(source.parquet(landing))
         .where(F.col("id") != "")
+        .withColumn("updated_at", F.col("fetched_at"))
         .select(*columns)
         .writeStream.foreachBatch(upsert)
         .trigger(**trigger)
@@ -543,6 +563,6 @@ def stream_market_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored responses into the market table, which tells the ``feed_id`` that gave each row."""
     run = StagedRun(spark, data_dir)
     history = spark.read.schema(MARKET_FEED).parquet(*run.paths("market_feed"))
-    for landing, max_files in arrivals(history):
-        watch(follow_markets(spark, landing, data_dir, run.out_dir, max_files))
-    return spark.read.schema(MARKETS_BY_RESPONSE).parquet(*run.paths("markets")).drop("fetched_at")
+    for landing in arrivals(history):
+        watch(follow_markets(spark, landing, data_dir, run.out_dir))
+    return spark.read.schema(STORED_MARKETS).parquet(*run.paths("markets")).select(*MARKETS.names, "feed_id")

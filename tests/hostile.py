@@ -37,13 +37,17 @@ END_DATES = [
     *("2025-06-01T00:00:00Z", "2025-06-16T12:00:00Z", "2025-06-17T09:00:00Z", "2025-06-19T00:00:00Z"),
     *("2025-06-30T00:00:00Z", "2025-02-30T00:00:00Z", "", None),
 ]
+SAME_DAY_COINS = {
+    number: {"event_title": f"{coin} up or down on June 17", "end_date": END_DATES[2]}
+    for number, coin in ((30, "Bitcoin"), (31, "Solana"), (32, "Solana"))
+}
 
 
 def write_hostile_tables(folder: Path, seed: int = 0) -> str:
     dice = _Dice(seed)
     return write_tables(
         folder,
-        markets=[dice.market(number) for number in range(1, N_MARKETS - 5)],
+        markets=[dice.market(number) | SAME_DAY_COINS.get(number, {}) for number in range(1, N_MARKETS - 5)],
         missing_markets=[dice.market(number) for number in (2, 9, 10, N_MARKETS - 5)],
         market_feed=[dice.response(feed_id) for feed_id in range(500)],
         order_fills=[dice.dirty_fill(dice.randrange(900)) for _ in range(2200)] + [dice.fill(5)] * 1100,
@@ -54,6 +58,7 @@ def write_hostile_tables(folder: Path, seed: int = 0) -> str:
         trades=dice.trades(),
         fetch_attempts=[dice.attempt(attempt_id) for attempt_id in range(120)],
         failed_ranges=[{"source_file": "failed.txt", "line_text": dice.range_line()} for _ in range(150)],
+        stale_trades=[row | {"market_id": dice.choice(["", row["market_id"]])} for row in dice.trades()[:300]],
     )
 
 

@@ -21,6 +21,7 @@ INPUT_TABLES = {
     "fill_sessions": schemas.FILL_SESSIONS,
     "fill_snapshot": schemas.FILL_SNAPSHOT,
     "trades": schemas.TRADES,
+    "stale_trades": schemas.TRADES,
     "markets": schemas.MARKETS,
     "missing_markets": schemas.MARKETS,
     "market_feed": schemas.MARKET_FEED,

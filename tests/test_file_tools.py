@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from oddsmill.plans import cleaning, ingestion, markets, merging
-from oddsmill.schemas import AMOUNT_COLUMNS, FILL_SNAPSHOT, TRADES
+from oddsmill.schemas import AMOUNT_COLUMNS, FILL_SNAPSHOT, FILLS, TRADES
 from oddsmill.sources import imports
 from tests.tables import fill, frame, log_of, market, trade, values, write_rows, write_tables
 
@@ -144,3 +144,46 @@ def test_json_pages_and_lookups_become_numbered_responses(spark, tmp_path, caplo
     markets.flatten_market_feed(spark, data)
     assert "flattened 3 responses and skipped 1" in caplog.text
     assert values(markets.ingest_new_markets(spark, data), "id", "answer1") == [("1", ""), ("2", "Up")]
+
+
+def test_the_published_data_set_is_imported_whole(spark, samples, tmp_path):
+    imported = imports.import_published_tables(spark, f"{samples}/sf0.01", str(tmp_path)).toArrow().to_pylist()
+    for part, table in imports.DOWNLOADS.items():
+        published = pq.read_table(samples / "sf0.01" / f"download_{part}.parquet").to_pylist()
+        assert pq.read_table(tmp_path / f"{table}.parquet").column_names == imports.PUBLISHED_TABLES[table].names
+        assert sum(row["table_name"] == part for row in imported) == len(published)
+
+    def as_text(moment, timespec):
+        return moment and moment.replace(tzinfo=None).isoformat(timespec=timespec) + "Z"
+
+    by_id = {row["id"]: row for row in imported}
+    for market in published:
+        row = by_id[market["id"]]
+        assert row["created_at"] == as_text(market["created_at"], "milliseconds")
+        assert row["end_date"] == as_text(market["end_date"], "seconds")
+        assert as_text(row["updated_at"], "auto") == as_text(market["updated_at"], "auto")
+        assert (row["volume"], row["closed"]) == (market["volume"], market["closed"])
+
+
+def test_an_import_writes_plain_volumes_keeps_nulls_and_leaves_out_what_overflows(spark, tmp_path, caplog):
+    volumes = {1.5e21: "1500000000000000000000", 12345678.25: "12345678.25", -1e-7: "-0.0000001", float("inf"): None}
+    pq.write_table(pa.table({"id": list("abcd"), "volume": list(volumes)}), tmp_path / "download_markets.parquet")
+    numbers = {"log_index": pa.array([0, 1], pa.uint32()), "timestamp": pa.array([2**63, None], pa.uint64())}
+    pq.write_table(pa.table({"transaction_hash": ["0x1", "0x2"], **numbers}), tmp_path / "download_quant.parquet")
+
+    imported = imports.import_published_tables(spark, str(tmp_path), str(tmp_path), ["quant", "markets"])
+    assert values(imported.where(imported.table_name == "quant"), "log_index", "ts", "question") == [(1, None, "")]
+    assert "quant: read 2 rows, wrote 1 and left out 1" in caplog.text
+    assert pq.read_table(tmp_path / "markets.parquet")["volume"].to_pylist() == list(volumes.values())
+
+
+def test_an_inventory_starts_no_more_jobs_for_more_files(spark, tmp_path):
+    n_jobs = []
+    for n_files in (40, 200):
+        for number in range(n_files):
+            write_rows(tmp_path / str(n_files) / f"{number}.parquet", FILLS, [fill(number)])
+        spark.sparkContext.setJobGroup(f"inventory of {n_files}", "")
+        assert len(merging.inventory(spark, [f"{tmp_path}/{n_files}/*"]).collect()) == n_files
+        n_jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"inventory of {n_files}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert n_jobs[0] == n_jobs[1]

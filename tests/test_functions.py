@@ -98,3 +98,13 @@ def test_unreadable_json_lists_are_empty(evaluate):
     texts = ['["a", "b"]', "[]", '["a", ', '["a"] x', '["a"],["b"]', "['a']", '{"a": 1}', "null", "", None]
     lists = evaluate(lambda x: F.flatten(json_values(x, ArrayType(StringType()))), texts)
     assert lists == [["a", "b"]] + [[]] * 9
+
+
+def test_exact_halves_round_up_beyond_38_digits(evaluate):
+    picker = random.Random(2)
+    pairs = [(3 * 10**36, 2 * 10**42)]
+    for _ in range(300):
+        unit, micros = picker.getrandbits(picker.randint(130, 300)), picker.randrange(10 ** picker.randint(1, 14))
+        pairs += [((2 * micros + 1) * unit + nudge, 2_000_000 * unit) for nudge in (-1, 0, 1)]
+    prices = evaluate(price_of_pair, [list(map(str, pair)) for pair in pairs], "array<string>")
+    assert prices == [half_up(Fraction(*pair), 6) for pair in pairs]

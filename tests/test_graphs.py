@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from oddsmill.analytics import network
 from oddsmill.analytics.network import similar_markets, wallet_components, wallet_flow_rank, wallet_trading_core
 from tests.tables import EXCHANGE, trade, values, write_tables
 
@@ -60,6 +61,14 @@ def test_core_equals_repeated_peeling(spark, data):
     assert values(wallet_trading_core(spark, data), "wallet", "core_links", "all_links") == expected
 
 
+def test_a_long_chain_is_peeled_in_one_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(network, "scratch_folder", lambda _: f"{tmp_path}/passes")
+    deals = [*pairwise(map(str, range(3000))), ("0", "x"), ("x", "y"), ("y", "0")]
+    data = write_tables(tmp_path, trades=[trade(n, maker=maker, taker=taker) for n, (maker, taker) in enumerate(deals)])
+    assert values(wallet_trading_core(spark, data, 2), "wallet", "all_links") == [("0", 3), ("x", 2), ("y", 2)]
+    assert len(list(tmp_path.glob("passes/edges-*"))) == 2
+
+
 def test_rank_equals_power_iteration(spark, data):
     paid = defaultdict(Counter)
     for row in LINKED:
@@ -93,5 +102,9 @@ def test_similar_markets_are_exactly_those_of_all_pairs(spark, tmp_path, min_jac
         for a, b in combinations(sorted(market for market in crowds if len(crowds[market]) >= min_wallets), 2)
         if (jaccard := len(crowds[a] & crowds[b]) / len(crowds[a] | crowds[b])) >= min_jaccard
     ]
-    found = similar_markets(spark, write_tables(tmp_path, trades=rows), min_jaccard, min_wallets)
+    data = write_tables(tmp_path, trades=rows)
+    found = similar_markets(spark, data, min_jaccard, min_wallets, miss_rate=1e-7)
     assert values(found, "market_a", "market_b", "n_shared", "jaccard") == expected
+    if min_wallets == 10:
+        by_default = set(values(similar_markets(spark, data), "market_a", "market_b", "n_shared", "jaccard"))
+        assert by_default <= set(expected) and len(by_default) >= 0.98 * len(expected)

@@ -1,15 +1,20 @@
 """What the batch jobs do besides computing rows: where they write, what they report, and how they resume."""
 
+import csv
 import math
+import os
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from oddsmill.plans import auditing, cleaning, ingestion, markets, merging, processing, routines
-from oddsmill.schemas import CHAIN_TABLES, FILLS, RAW_LOGS
+from oddsmill.schemas import CHAIN_TABLES, FILLS, RAW_LOGS, TRADES
 from oddsmill.sources.staging import StagedRun
+from oddsmill.streaming import streams
 from tests.tables import EXCHANGE, attempt, fill, log_of, market, response, trade, values, write_rows, write_tables
 
 UPDOWN = "Bitcoin Up or Down on July 5"
@@ -96,13 +101,14 @@ def test_continuing_after_a_stop_neither_loses_nor_doubles(exchange, run, blocks
     assert (blocks("order_fills"), blocks("quant")) == ([10, 12, 13, 14, 15], [13, 14, 15])
 
 
-def test_only_files_with_wanted_blocks_are_decoded_but_times_come_from_whole_requests(spark, folder, monkeypatch):
-    monkeypatch.setattr(ingestion, "MANY_LANDED_FILES", 0)
+def test_only_files_with_wanted_blocks_are_decoded_but_times_come_from_whole_requests(run, folder):
+    write_tables(folder, block_headers=[{"block_number": 10, "ts": 100}])
     for block in range(10, 15):
-        write_rows(folder / f"{block}.parquet", RAW_LOGS, [log_of(fill(block), block_timestamp=None)])
-    headers = spark.createDataFrame([(10, 100)], "block_number bigint, ts bigint")
-    logs = ingestion.timed_logs(spark.read.parquet(str(folder)), headers, F.col("block_number") > 12)
-    assert (values(logs, "ts"), logs.rdd.getNumPartitions()) == ([106, 108], 2)
+        untimed = log_of(fill(block), block_timestamp=None)
+        write_rows(folder / "raw_logs.parquet" / f"{block}.parquet", RAW_LOGS, [untimed])
+    index = run(ingestion.index_logs)
+    logs = ingestion.read_blocks(run(StagedRun), index, index.where(F.col("block_number") > 12))
+    assert (values(logs, "ts"), len(logs.inputFiles())) == ([106, 108], 2)
 
 
 def test_a_range_that_adjoins_the_saved_block_moves_it_on(exchange, run, blocks):
@@ -134,8 +140,9 @@ def test_a_rebuild_continues_after_its_saved_block(exchange, run, blocks):
 @pytest.mark.parametrize("routine", [routines.sync_all, routines.update_all])
 def test_a_routine_that_is_stopped_in_every_stage_ends_like_one_that_is_not(spark, tmp_path, stop_at, routine):
     def contents(data: str) -> dict[str, list[str]]:
-        tables = {path.stem: spark.read.parquet(str(path)).drop("status") for path in Path(data).glob("*.parquet")}
-        return {name: sorted(map(str, rows.collect())) for name, rows in tables.items()}
+        tables = {path.stem: spark.read.parquet(str(path)) for path in Path(data).glob("*.parquet")}
+        # The log index says where and when the files of its own folder landed.
+        return {name: sorted(map(str, rows.drop("file_path", "landed_at").collect())) for name, rows in tables.items()}
 
     calm, disturbed = write_exchange(tmp_path / "calm"), write_exchange(tmp_path / "disturbed")
     routine(spark, calm, calm)
@@ -175,6 +182,95 @@ def test_synced_sessions_are_not_doubled_by_a_later_consolidation(exchange, run,
     assert blocks("trades").count(13) == blocks("order_fills").count(13) == 1
 
 
+def test_deduplicated_sessions_are_not_doubled_by_a_later_consolidation(exchange, run, blocks, folder):
+    run(ingestion.ingest_onchain_range, block_range=(13, 13))
+    run(merging.merge_fills_dedup)
+    run(processing.process_new_fills)
+    write_rows(folder / "orderfilled_append.parquet", FILLS, [fill(20)])
+    run(merging.merge_sessions)
+    assert (blocks("order_fills"), blocks("trades")) == ([10, 12, 13, 20], [10, 12, 13])
+    for table, schema in CHAIN_TABLES.items():
+        assert all(pq.read_schema(file).names == schema.names for file in folder.glob(f"{table}.parquet/*.parquet"))
+
+
+def test_a_second_sync_opens_no_old_log_file_but_takes_late_logs_and_keeps_previews(exchange, run, blocks, folder):
+    logs = folder / "raw_logs.parquet"
+    logs.unlink()
+    old = Path(write_rows(logs / "old.parquet", RAW_LOGS, [log_of(fill(11)), log_of(fill(15))]))
+    write_rows(logs / "unwanted so far.parquet", RAW_LOGS, [log_of(fill(5))])
+    write_tables(folder, trades=[trade(1)])
+    run(routines.sync_all)
+
+    # Deliberately overwritten with zeros, under the same size and time, so that opening the file would fail.
+    before = old.stat()
+    old.write_bytes(bytes(before.st_size))
+    os.utime(old, ns=(before.st_atime_ns, before.st_mtime_ns))
+    late, moved_copy = fill(30, block_number=11), fill(10, block_number=19)
+    write_rows(logs / "new.parquet", RAW_LOGS, map(log_of, (late, moved_copy, fill(18))))
+    write_tables(folder, fetch_attempts=[attempt(1, 11, 11, False), attempt(4, 5, 5, False)])
+    assert values(run(routines.sync_all), "block_number") == [5, 11, 18]
+    assert blocks("quant") == [1, 5, 10, 11, 11, 12, 15, 18]
+    for table in CHAIN_TABLES:
+        with (folder / "previews" / f"{table}.csv").open(newline="") as file:
+            assert [int(row["block_number"]) for row in csv.DictReader(file)] == blocks(table)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (ingestion.ingest_onchain_range, "trades_session_*"),
+        (ingestion.ingest_onchain_continue, "trades"),
+        (routines.refetch_failed_ranges, "trades_refetched_*"),
+        (routines.update_all, "trades"),
+        (lambda spark, *folders: streams.follow_chain(spark, f"{folders[0]}/raw_logs*", *folders), "trades"),
+        (lambda spark, *folders: streams.follow_trades(spark, f"{folders[0]}/landed*", *folders), "streamed_trades"),
+    ],
+    ids=["range", "continue", "refetch", "update", "chain", "trades"],
+)
+def test_a_stored_filter_drops_no_trades_unless_it_is_asked_for(exchange, run, blocks, folder, job, table):
+    write_tables(folder, failed_ranges=[{"line_text": "14-14"}], fetch_attempts=[attempt(1, 14, 14, True)])
+    write_rows(folder / "landed.parquet", FILLS, [fill(14, maker_asset_id="31")])
+    run(markets.build_updown_filter)
+    if isinstance(result := run(job), StreamingQuery):
+        streams.watch(result)
+    assert 14 in blocks(table)
+
+
+def test_a_repeated_refetch_writes_no_fill_again(exchange, run, blocks, folder):
+    for line, n_fills in (("11-11", 1), ("11-13", 3)):
+        (folder / "failed_blocks_1.txt").write_text(line)
+        assert values(run(routines.refetch_failed_ranges), "n_fills") == [n_fills]
+    assert blocks("orderfilled_refetched_*") == blocks("trades_refetched_*") == [11, 12, 13]
+
+
+def test_a_second_incremental_call_rewrites_no_file_and_keeps_run_numbers(exchange, run, folder):
+    write_tables(folder, trades=[trade(1), trade(1)])
+    write_rows(folder / "orderfilled_session_1.parquet", FILLS, [fill(3), fill(10)])
+    files = []
+    for _ in range(2):
+        trades = run(processing.process_historical_incremental)
+        assert values(trades, "block_number", "run_no") == [(1, 0), (3, 2), (10, 1), (12, 1)]
+        files.append(set(folder.glob("*.parquet/*.parquet")))
+    assert files[0] <= files[1]
+
+
+def test_a_backfill_mends_all_three_tables_and_spares_sound_files(spark, run, folder):
+    blank = {"market_id": "", "event_id": "", "nonusdc_side": "", "maker_asset": "token"}
+    write_tables(folder, markets=[market(3, event_id="9")])
+    sound = Path(write_rows(folder / "trades.parquet" / "a.parquet", TRADES, [trade(1), trade(2, asset_id="9", **blank)]))
+    write_rows(folder / "trades.parquet" / "b.parquet", TRADES, [trade(3), trade(4, asset_id="32", **blank)])
+
+    def cleaned() -> list:
+        return [sorted(spark.read.parquet(f"{folder}/{table}.parquet").collect()) for table in ("quant", "users")]
+
+    run(cleaning.clean_all)
+    assert values(run(processing.backfill_trade_markets), "market_id") == ["", "1", "1", "3"]
+    backfilled = cleaned()
+    run(cleaning.clean_all)
+    assert backfilled == cleaned() and backfilled[1][-1].price == 0.6
+    assert sound.exists()
+
+
 def test_a_full_rebuild_resumes_at_its_next_chunk_and_shows_nothing_before_the_end(run, blocks, folder, stop_at):
     write_tables(folder, markets=[market(1)], trades=[trade(99)])
     for number in range(3):
@@ -186,6 +282,7 @@ def test_a_full_rebuild_resumes_at_its_next_chunk_and_shows_nothing_before_the_e
     rebuild(max_chunks=0)
     assert (blocks("trades"), blocks("users")) == ([0, 1, 2], [0, 0, 1, 1, 2, 2])
     assert previews(folder) == ["quant", "trades", "users"]
+    assert pq.read_table(folder / "users.parquet")["block_number"].to_pylist() == [0, 1, 2, 0, 1, 2]
 
 
 def test_without_a_stored_filter_nothing_is_filtered(exchange, run):
@@ -256,6 +353,7 @@ def test_a_refresh_does_not_drift_when_it_changes_a_token(run, folder, caplog):
 def test_shrinking_keeps_a_backup_and_dry_runs_write_nothing(exchange, run, blocks, folder, caplog):
     files_before = set(folder.rglob("*"))
     assert values(run(markets.build_updown_filter, preview=True), "asset", "period") == [("BTC", "daily")]
+    assert "BTC daily: 1 markets" in caplog.text
     run(markets.filter_updown_fills, dry_run=True)
     assert "kept 1 of 2 fills (50.0%)" in caplog.text
     assert set(folder.rglob("*")) == files_before
@@ -267,21 +365,23 @@ def test_shrinking_keeps_a_backup_and_dry_runs_write_nothing(exchange, run, bloc
 
 def test_lifting_the_filter_brings_in_the_skipped_fills(exchange, run):
     run(markets.build_updown_filter)
-    run(processing.process_new_fills)
+    run(processing.process_new_fills, use_filter=True)
     run(markets.lift_updown_filter)
-    assert values(run(processing.process_new_fills), "block_number") == [12]
+    assert values(run(processing.process_new_fills, use_filter=True), "block_number") == [12]
 
 
 @pytest.mark.parametrize("out", ["the data+1", "elsewhere"])
-def test_a_failed_merge_keeps_its_inputs_and_a_rewritten_file_is_merged_again(spark, folder, stop_at, caplog, out):
+def test_a_failed_merge_keeps_its_inputs_and_a_rewritten_file_is_merged_again(spark, folder, stop_at, out):
     merge = partial(merging.merge_sessions, spark, write_exchange(folder), str(folder.with_name(out)))
     write_rows(folder / "orderfilled_append.parquet", FILLS, [fill(20)])
     # Deliberately not Parquet, as a run that was cut off leaves it.
     (folder / "orderfilled_session_cut.parquet").write_text("PAR1 and then nothing")
+    with pytest.raises(ValueError, match="orderfilled_session_cut.parquet is unreadable"):
+        merge()
+    write_rows(folder / "orderfilled_session_cut.parquet", FILLS, [])
     assert stop_at(merge)
     for _ in range(2):
         assert values(merge(), "block_number") == [10, 12, 20]
-    assert "orderfilled_session_cut.parquet: unreadable" in caplog.text
     write_rows(folder / "orderfilled_append.parquet", FILLS, [fill(21), fill(22)])
     assert values(merge(), "block_number") == [10, 12, 20, 21, 22]
 

@@ -42,6 +42,17 @@ def test_fills_are_not_shuffled_while_the_tokens_fit_a_broadcast(spark, data, fi
         assert n_shuffles(plan) == 0 and "NestedLoop" not in plan
 
 
+@pytest.mark.parametrize("n_fills", [20, 10**6], ids=["a batch", "all fills"])
+def test_fills_are_not_shuffled_for_a_token_map_above_the_broadcast_limit(spark, data, settings, final_plan, n_fills):
+    fills = spark.createDataFrame(spark.read.parquet(f"{data}/order_fills.parquet").limit(n_fills).toArrow())
+    tokens = processing.build_token_map(spark, StagedRun(spark, data))
+    expected = processing.extract_trades(fills, tokens).collect()
+    settings("spark.sql.autoBroadcastJoinThreshold", tokens.lookup.n_bytes // (10 if n_fills == 20 else 2))
+    trades = processing.extract_trades(fills, tokens)
+    assert n_shuffles(final_plan(trades)) == 0
+    assert trades.collect() == expected
+
+
 def test_only_fills_that_have_copies_are_shuffled(spark, data, final_plan):
     plan = final_plan(merging.drop_copies(spark.read.parquet(f"{data}/order_fills.parquet")))
     assert n_shuffles(plan) == 1

@@ -35,6 +35,7 @@ STATEMENTS = {
     ingestion.rebuild_updown_fills: ingestion_sql.REBUILT_UPDOWN_FILLS,
     routines.sync_fills: routines_sql.SYNCED_FILLS,
     routines.sync_all: routines_sql.TRADES_ADDED_BY_SYNC,
+    routines.sync_previews: routines_sql.PREVIEWS_AFTER_SYNC,
     routines.update_all: routines_sql.QUANT_AFTER_UPDATE,
     processing.token_map: processing_sql.TOKEN_MAP,
     markets.missing_tokens: markets_sql.UNKNOWN_TOKENS,
@@ -88,6 +89,8 @@ STATEMENTS = {
     prices.taker_slippage: prices_sql.SLIPPAGE,
     prices.price_calibration: prices_sql.CALIBRATION,
     prices.event_price_sums: prices_sql.RIVAL_PRICE_SUMS,
+    prices.updown_comovement: prices_sql.COMOVEMENT_OF_COINS,
+    volume.mint_merge_volume: volume_sql.VOLUME_BY_KIND_OF_MATCH,
     volume.order_flow_imbalance: volume_sql.TAKER_FLOW,
     volume.volume_rollup: volume_sql.VOLUME_BY_GRAIN,
     volume.updown_round_stats: volume_sql.UPDOWN_ACTIVITY,

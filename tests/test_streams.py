@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from oddsmill.plans.ingestion import ingest_onchain_continue
+from oddsmill.plans.markets import refresh_open_markets
 from oddsmill.schemas import FETCH_ATTEMPTS, FILL_KEY, FILLS, MARKET_FEED, RAW_LOGS, TRADES
 from oddsmill.sources.staging import StagedRun
 from oddsmill.streaming import streams
@@ -57,8 +58,7 @@ def test_a_stop_within_a_batch_neither_loses_nor_doubles_state(land, catch_up, t
     assert stop_at(partial(catch_up, streams.follow_positions), after=after)
     land(TRADES, trade(2), trade(3))
     catch_up(streams.follow_positions)
-    positions = streams.current_rows(table("wallet_positions"), streams.POSITION_KEY)
-    assert values(positions, "wallet", "n_legs", "cash") == [("a", 3, 12), ("b", 3, -12)]
+    assert values(table("wallet_positions"), "wallet", "n_legs", "cash") == [("a", 3, 12), ("b", 3, -12)]
 
 
 def test_following_the_chain_survives_a_replayed_batch_and_keeps_previews(land, catch_up, table, data, stop_at, caplog):
@@ -103,11 +103,21 @@ def test_no_fills_give_an_empty_stream_table(spark, empty):
     assert streams.stream_fill_dedup(spark, empty).isEmpty()
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, data, caplog):
+def test_a_table_of_many_files_is_streamed_with_restarts_too(spark, data, monkeypatch):
+    starts, follow = [], streams.follow_trades
+    monkeypatch.setattr(streams, "follow_trades", lambda *arguments: starts.append(arguments) or follow(*arguments))
     for number in range(7):
         write_rows(Path(data, "order_fills.parquet", f"{number}.parquet"), FILLS, [fill(number)])
     assert values(streams.stream_trade_enrichment(spark, data), "block_number") == list(range(7))
-    assert "batch 3 took" in caplog.text
+    assert len(starts) == 3
+
+
+def test_a_request_in_several_files_gets_the_same_times_in_batches_of_one_file(land, catch_up, table, data):
+    write_tables(data, block_headers=[{"block_number": 10, "ts": 100}])
+    for blocks in ((13, 12), (10, 11)):
+        land(RAW_LOGS, *(log_of(fill(block), block_timestamp=None) for block in blocks))
+    catch_up(streams.follow_chain, max_files=1)
+    assert values(table("order_fills"), "block_number", "ts") == [(10, 100), (11, 102), (12, 104), (13, 106)]
 
 
 def test_a_table_in_several_folders_is_streamed_whole(spark, data):
@@ -125,14 +135,44 @@ def test_a_checkpoint_that_starts_over_is_refused(spark, land, catch_up, data):
         catch_up(streams.follow_trades)
 
 
-def test_a_late_trade_corrects_its_bar_across_compactions(land, catch_up, table, monkeypatch):
-    monkeypatch.setattr(streams, "MIN_ROWS_TO_COMPACT", 0)
+def test_a_late_trade_corrects_its_bar_in_the_stored_table(land, catch_up, table):
     for row in (trade(5, price=0.5), trade(900_000), trade(1, price=0.1), trade(5, price=0.5)):
         land(TRADES, row)
     catch_up(streams.follow_bars, max_files=1)
     assert values(table("market_bars"), "open_price", "close_price", "n_trades") == [(0.1, 0.5, 2), (0.4, 0.4, 1)]
 
 
+@pytest.mark.parametrize(
+    ("follow", "name", "schema", "row_of"),
+    [
+        (streams.follow_bars, "market_bars", TRADES, lambda number, key: trade(number, market_id=str(key), ts=0)),
+        (streams.follow_ticker, "ticker", TRADES, lambda number, key: trade(number, market_id=str(key))),
+        (streams.follow_ledger, "pending_ranges", FETCH_ATTEMPTS, lambda number, key: attempt(number, key, key, False)),
+        (streams.follow_markets, "markets", MARKET_FEED, response),
+    ],
+    ids=["bars", "ticker", "ledger", "markets"],
+)
+def test_a_batch_rewrites_only_the_file_of_its_key(land, catch_up, table, data, monkeypatch, follow, name, schema, row_of):
+    monkeypatch.setattr(streams, "ROWS_PER_FILE", 10)
+    land(schema, *(row_of(number, number) for number in range(100)))
+    catch_up(follow)
+    before = set(Path(data).glob(f"{name}.parquet/*.parquet"))
+    land(schema, row_of(500, 55))
+    catch_up(follow)
+    after = set(Path(data).glob(f"{name}.parquet/*.parquet"))
+    assert (len(before - after), len(after - before), len(after), table(name).count()) == (1, 1, 10, 100)
+
+
+def test_a_refresh_keeps_the_streams_versions(spark, land, catch_up, table, data):
+    land(MARKET_FEED, response(5, 1, question="newest"))
+    catch_up(streams.follow_markets)
+    write_tables(data, market_feed=[response(3, 1, "11", question="older lookup")])
+    refresh_open_markets(spark, data, data)
+    land(MARKET_FEED, response(4, 1, question="late"))
+    catch_up(streams.follow_markets)
+    assert values(table("markets"), "id", "question") == [("1", "newest"), ("2", "")]
+
+
 def test_the_ticker_ignores_repeats_and_older_trades(land, catch_up, table):
     for row in (trade(9, price=0.9), trade(9, price=0.9), trade(5, price=0.5), trade(1, price=0.1)):
         land(TRADES, row)
