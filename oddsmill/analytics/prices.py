@@ -254,14 +254,17 @@ def event_price_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     rivals = markets.where(F.col("neg_risk") & (F.col("event_id") != ""))
     close = F.col("close_price")
     tier = F.floor(F.log10(F.greatest(F.abs(close), F.lit(1.0))) / TIER_DIGITS)
-    in_tier = F.struct(tier.alias("tier"), (close / F.pow(10, TIER_DIGITS * tier)).cast("decimal(38, 16)").alias("units"))
-    withdrawn = F.struct(F.coalesce("previous.tier", "price.tier").alias("tier"), (-F.col("previous.units")).alias("units"))
+    units = (close / F.pow(10, TIER_DIGITS * tier)).cast("decimal(38, 16)")
+    # A market's first price withdraws null units, by which the priced markets are counted.
+    withdrawn = F.struct(
+        F.coalesce("previous.tier", "price.tier").alias("tier"), (-F.col("previous.units")).alias("units")
+    )
     changes = (
         sound_trades(trades)
         .groupBy(F.col("market_id").alias("id"), (F.col("ts") - F.pmod("ts", HOUR)).alias("hour_start"))
         .agg(F.max_by("yes_price", F.struct(*TRADE_ORDER)).alias("close_price"))
         .join(rivals.select("id", "event_id"), "id")
-        .withColumn("price", in_tier)
+        .withColumn("price", F.struct(tier.alias("tier"), units.alias("units")))
         .withColumn("previous", F.lag("price").over(Window.partitionBy("id").orderBy("hour_start")))
         .select("event_id", "hour_start", F.inline(F.array("price", withdrawn)))
         .groupBy("event_id", "hour_start", "tier")
@@ -273,7 +276,10 @@ def event_price_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         changes.withColumn("tiers", F.collect_set("tier").over(Window.partitionBy("event_id")))
         .groupBy("event_id", "hour_start")
-        .agg(F.map_from_entries(F.collect_list(F.struct("tier", "change"))).alias("changes"), F.first("tiers").alias("tiers"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("tier", "change"))).alias("changes"),
+            F.first("tiers").alias("tiers"),
+        )
         .withColumn("tier", F.explode("tiers"))
         .withColumn("change", F.try_element_at("changes", F.col("tier")))
         .withColumns({"units": F.sum("change.units").over(so_far), "n_first": F.sum("change.n_first").over(so_far)})

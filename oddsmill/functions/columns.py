@@ -40,10 +40,11 @@ def hex_to_decimal(digits: Column) -> Column:
     as_big_integer = F.java_method(
         F.lit("org.apache.commons.lang3.math.NumberUtils"), F.lit("createBigInteger"), F.concat(F.lit("0x0"), digits)
     )
-    n_digits, high_zeros = F.octet_length(digits), "0" * (2 * WORD_BYTES - 15)
+    n_digits = F.octet_length(digits)
+    is_small_word = (n_digits == 2 * WORD_BYTES) & digits.startswith("0" * (2 * WORD_BYTES - 15))
     return (
         F.when(n_digits.between(1, 15), F.conv(digits, 16, 10))
-        .when((n_digits == 2 * WORD_BYTES) & digits.startswith(high_zeros), F.conv(F.substring(digits, -15, 15), 16, 10))
+        .when(is_small_word, F.conv(F.substring(digits, -15, 15), 16, 10))
         .when(n_digits == 0, "0")
         .otherwise(as_big_integer)
     )

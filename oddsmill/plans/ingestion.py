@@ -24,7 +24,7 @@ from oddsmill.schemas import (
     TRADES,
 )
 from oddsmill.settings import CTF_EXCHANGE, FILL_EVENT, NEG_RISK_EXCHANGE, UNKNOWN, Exchange
-from oddsmill.sources.staging import StagedRun, data_files, literal_path
+from oddsmill.sources.staging import StagedRun, data_files
 
 log = logging.getLogger(__name__)
 
@@ -209,31 +209,33 @@ def index_logs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def read_blocks(run: StagedRun, index: DataFrame, due: DataFrame) -> DataFrame:
-    """The logs that the ``due`` rows of the index stand for, with their ``ts`` and ``datetime``, or null if unknown.
+    """The logs of the files with fills of the ``due`` rows of the index, with a numeric ``block_number``.
 
-    Only the files that hold them are opened. Any further columns of ``due``, which must be the same for a whole
-    block, are passed on to the logs.
+    Those of the due blocks have their ``ts`` and ``datetime``, or null if no time is known. The files' other logs
+    come along, and the caller leaves them out.
     """
     spark = index.sparkSession
     headers = spark.read.schema(BLOCK_HEADERS).parquet(*run.paths("block_headers", required=False))
     due = due.where(F.col("n_fill_logs") > 0)
+
+    # An estimate depends on a request's other blocks, which may lie in other files. Only the blocks that have a log
+    # without their right time are joined, and these can usually be broadcast.
     requests = index.join(due.select("block_range").distinct(), "block_range", "left_semi")
-    times = block_times(requests.withColumn("block_number", F.col("block_number").cast("string")), headers)
-
-    holders = Observation()
-    blocks = measure_lookup(
-        due.join(times.select(*BLOCK_KEY, "ts"), BLOCK_KEY)
-        .groupBy(*due.drop("file_path", "landed_at", "block_timestamp", "n_fill_logs").columns, "ts")
-        .agg(F.collect_set("file_path").alias("files"))
-        .observe(holders, F.array_distinct(F.flatten(F.collect_set("files"))).alias("files"))
-        .drop("files")
+    corrections = measure_lookup(
+        block_times(requests.withColumn("block_number", F.col("block_number").cast("string")), headers)
+        .where((F.col("lowest_logged_ts") < 0) | (F.col("lowest_logged_ts") < F.col("ts")))
+        .select(*BLOCK_KEY, F.col("ts").alias("corrected_ts"))
     )
+
     # Files may expire while the index still lists them.
-    present = {file.path for file in data_files(spark, run.paths("raw_logs"))}
-    paths = sorted(present.intersection(map(unquote, holders.get["files"]))) if blocks.n_rows else []
-    logs = spark.read.schema(RAW_LOGS).parquet(*map(literal_path, paths))
-    numbered = logs.withColumn("block_number", node_number(F.col("block_number")))
-    return lookup_join(numbered, blocks, BLOCK_KEY, "inner").withColumn("datetime", utc_text(F.col("ts")))
+    holders = {unquote(row.file_path) for row in due.select("file_path").distinct().collect()}
+    paths = [file.literal_path for file in data_files(spark, run.paths("raw_logs")) if file.path in holders]
+    logs = spark.read.schema(RAW_LOGS).parquet(*paths).withColumn("block_number", node_number(F.col("block_number")))
+    return (
+        lookup_join(logs, corrections, BLOCK_KEY, "left")
+        .withColumn("ts", F.coalesce("corrected_ts", node_number(F.col("block_timestamp"))))
+        .withColumn("datetime", utc_text(F.col("ts")))
+    )
 
 
 # Jobs
@@ -265,7 +267,8 @@ def ingest_onchain_range(
     if last_blocks is not None:
         head = index.agg(F.max(block)).first()[0] or 1
         block_range = max(1, head - last_blocks + 1), head
-    logs = read_blocks(run, index, index.where(block.between(*block_range) if block_range else block.isNotNull()))
+    wanted = block.between(*block_range) if block_range else block.isNotNull()
+    logs = read_blocks(run, index, index.where(wanted)).where(wanted)
 
     folder, suffix = (run.additions, "") if merge else (run.replacements, f"_session_{run.stamp}")
     fill_table = "order_fills" if merge else f"orderfilled{suffix}"
@@ -313,7 +316,8 @@ def ingest_onchain_continue(
         stored = spark.read.schema(FILLS).parquet(*run.paths("order_fills", required=False))
         mark = stored.agg(F.max("block_number")).first()[0] or 0
 
-    logs = read_blocks(run, index, index.where(F.col("block_number") > mark))
+    is_new = F.col("block_number") > mark
+    logs = read_blocks(run, index, index.where(is_new)).where(is_new)
     written = Observation()
     decoded = (
         decode_logs(logs.where(F.col("ts").isNotNull()))
@@ -356,7 +360,7 @@ def rebuild_updown_fills(
     wanted = F.col("block_number") > mark
     if last_block is not None:
         wanted &= F.col("block_number") <= last_block
-    logs = read_blocks(run, index, index.where(wanted))
+    logs = read_blocks(run, index, index.where(wanted)).where(wanted)
     fills = decode_logs(logs.where(F.col("ts").isNotNull())).select(*FILLS.names)
     if tokens.n_rows:
         fills = flag_fills(fills, tokens).where(F.col("is_listed")).drop("is_listed")

@@ -185,7 +185,8 @@ def take_out_files(run: StagedRun, table: str, schema: StructType, changing: Dat
     uris = changing.select("file_path").distinct().collect() if paths else []
     files = [unquote(row.file_path) for row in uris]
     for file in files:
-        run.set_aside(file)
+        if run.set_aside(file) == file:
+            raise ValueError(f"{file} can't be taken out of '{table}', as it lies outside {run.out_dir}")
     return reader.parquet(*map(literal_path, files)), f"{run.additions}/{table}.parquet"
 
 

@@ -300,10 +300,10 @@ def process_historical_full(
             "users": in_stored_order(tables["users"], "users"),
         }
         with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(spark)(rows.write.parquet), f"{drafts.replacements}/{name}.parquet")
-                for name, rows in cleaned.items()
-            ]
+            writes = []
+            for table, rows in cleaned.items():
+                write_rows = inheritable_thread_target(spark)(rows.write.parquet)
+                writes.append(pool.submit(write_rows, f"{drafts.replacements}/{table}.parquet"))
             export_previews(spark, tables, run.previews)
             for write in writes:
                 write.result()

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.operators.skew import Running, unseen, with_running
+from oddsmill.operators.skew import Running, lookup_join, measure_lookup, unseen, with_running
 from oddsmill.plans.auditing import retry_ledger, uncovered_stretches
 from oddsmill.plans.cleaning import clean_quant, clean_users, newest_rows
 from oddsmill.plans.ingestion import BLOCK_KEY, decode_logs, index_logs, ingest_onchain_continue, read_blocks
@@ -151,8 +151,9 @@ def refetch_failed_ranges(
     )
     recovered, still_failing = ranges.where(F.col("recovered")), ranges.where(~F.col("recovered"))
 
-    logs = read_blocks(run, index, index.join(blocks_within(index, recovered), "block_number"))
-    refetched = decode_logs(logs.where(F.col("ts").isNotNull())).select(*FILLS.names).checkpoint()
+    blocks = measure_lookup(blocks_within(index, recovered))
+    logs = read_blocks(run, index, index.join(blocks.rows, "block_number")).where(F.col("ts").isNotNull())
+    refetched = decode_logs(lookup_join(logs, blocks, ["block_number"], "left_semi")).select(*FILLS.names).checkpoint()
     loaded = spark.read.schema(FILLS).parquet(*run.paths("refetched_keys", required=False))
 
     suffix = f"_refetched_{run.stamp}"
@@ -201,9 +202,10 @@ def sync_fills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         .where(F.col("origin").isNotNull())
         .checkpoint()
     )
+    logs = read_blocks(run, index, due).where(F.col("ts").isNotNull())
     reached = Observation()
     fetched = (
-        decode_logs(read_blocks(run, index, due).where(F.col("ts").isNotNull()))
+        decode_logs(lookup_join(logs, measure_lookup(due.select(*BLOCK_KEY, "origin").distinct()), BLOCK_KEY, "inner"))
         .select(*FILLS.names, "block_range", "origin", F.lit(len(DEDUPLICATED_KINDS) + 1).alias("_input_rank"))
         .observe(reached, F.greatest(F.max("block_number"), F.lit(mark)).alias("block"))
         .checkpoint()

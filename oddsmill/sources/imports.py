@@ -49,9 +49,10 @@ def stage_import(run: StagedRun, published: DataFrame, table: str) -> None:
     if missing_key:
         raise ValueError(f"the files have no {' or '.join(missing_key)}, which '{table}' needs")
 
-    for name in (field.name for field in schema if field.dataType == LongType() and present.get(field.name) != "string"):
-        number = F.col(name) if name in present else F.lit(None)
-        rows = rows.where(number.isNull() | number.try_cast("bigint").isNotNull()).withColumn(name, number.cast("bigint"))
+    for name in (field.name for field in schema if field.dataType == LongType()):
+        if present.get(name, "string") != "string":
+            signed = F.col(name).try_cast("bigint")
+            rows = rows.where(F.col(name).isNull() | signed.isNotNull()).withColumn(name, signed)
 
     derived = {name: little_endian_to_decimal(F.col(name)) for name in AMOUNT_COLUMNS if present.get(name) == "binary"}
     for name, n_chars in TIME_TEXT_CHARS.items():

@@ -132,7 +132,8 @@ def claim_batch(run: StagedRun, stream: str, batch_id: int) -> bool:
 def touched_keys(rows: DataFrame, key: list[str]) -> tuple[Lookup, Column]:
     """A batch's distinct keys, and a condition on the first key column by which Parquet skips what lies elsewhere."""
     span = Observation()
-    keys = measure_lookup(rows.select(*key).distinct().observe(span, F.min(key[0]).alias("low"), F.max(key[0]).alias("high")))
+    distinct = rows.select(*key).distinct()
+    keys = measure_lookup(distinct.observe(span, F.min(key[0]).alias("low"), F.max(key[0]).alias("high")))
     return keys, F.col(key[0]).between(span.get["low"], span.get["high"]) if keys.n_rows else F.lit(False)
 
 

@@ -257,7 +257,8 @@ def test_a_second_incremental_call_rewrites_no_file_and_keeps_run_numbers(exchan
 def test_a_backfill_mends_all_three_tables_and_spares_sound_files(spark, run, folder):
     blank = {"market_id": "", "event_id": "", "nonusdc_side": "", "maker_asset": "token"}
     write_tables(folder, markets=[market(3, event_id="9")])
-    sound = Path(write_rows(folder / "trades.parquet" / "a.parquet", TRADES, [trade(1), trade(2, asset_id="9", **blank)]))
+    sound = folder / "trades.parquet" / "a.parquet"
+    write_rows(sound, TRADES, [trade(1), trade(2, asset_id="9", **blank)])
     write_rows(folder / "trades.parquet" / "b.parquet", TRADES, [trade(3), trade(4, asset_id="32", **blank)])
 
     def cleaned() -> list:

@@ -152,7 +152,9 @@ def test_a_late_trade_corrects_its_bar_in_the_stored_table(land, catch_up, table
     ],
     ids=["bars", "ticker", "ledger", "markets"],
 )
-def test_a_batch_rewrites_only_the_file_of_its_key(land, catch_up, table, data, monkeypatch, follow, name, schema, row_of):
+def test_a_batch_rewrites_only_the_file_of_its_key(
+    land, catch_up, table, data, monkeypatch, follow, name, schema, row_of
+):
     monkeypatch.setattr(streams, "ROWS_PER_FILE", 10)
     land(schema, *(row_of(number, number) for number in range(100)))
     catch_up(follow)

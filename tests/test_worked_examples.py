@@ -8,10 +8,23 @@ import pytest
 
 from oddsmill.analytics import models, prices, volume, wallets
 from oddsmill.plans import auditing, cleaning, ingestion, markets, merging, processing
-from tests.tables import EXCHANGE, INPUT_TABLES, NOON, attempt, fill, log_of, market, response, trade, values, write_tables
+from tests.tables import (
+    EXCHANGE,
+    INPUT_TABLES,
+    NOON,
+    attempt,
+    fill,
+    log_of,
+    market,
+    response,
+    trade,
+    values,
+    write_tables,
+)
 
 TODAY = date(2025, 6, 16)
 NO_TOKEN = {"nonusdc_side": "token2", "asset_id": "12"}
+MARKET_2 = {"market_id": "2", "asset_id": "21"}
 BITCOIN, ETHER = "Bitcoin Up or Down on June 16", "Ethereum Up or Down on June 16"
 YES_WON = {"closed": True, "outcome_prices": "['1', '0']"}
 
@@ -21,7 +34,7 @@ SMALL_EXCHANGE = {
         *[trade(1, ts=NOON)] * 2,
         trade(2, ts=NOON + 60, maker="A", maker_direction="BUY", price=0.3, usd_amount=6, token_amount=20, **NO_TOKEN),
         trade(3, ts=NOON + 7260, maker="b", taker=None, maker_direction="BUY", price=0.5, usd_amount=2, token_amount=4),
-        trade(4, ts=NOON + 1860, market_id="2", asset_id="21", maker="c", taker="a", price=0.2, usd_amount=1, token_amount=5),
+        trade(4, ts=NOON + 1860, maker="c", taker="a", price=0.2, usd_amount=1, token_amount=5, **MARKET_2),
         trade(5, taker=EXCHANGE.upper()),
         trade(6, price=math.nan),
         trade(7, token_amount=0),
@@ -110,7 +123,14 @@ EXAMPLES = {
         [("11", "2", "token2", 2, True, 2), ("31", "3", "token2", 1, True, 0)],
     ),
     cleaning.published_quant: (
-        {"trades": [trade(1, price=0.3, **NO_TOKEN), trade(2, taker=EXCHANGE), trade(3, price=None), trade(4, taker=None)]},
+        {
+            "trades": [
+                trade(1, price=0.3, **NO_TOKEN),
+                trade(2, taker=EXCHANGE),
+                trade(3, price=None),
+                trade(4, taker=None),
+            ]
+        },
         "block_number price side",
         [(1, 0.7, "token1"), (4, 0.4, "token1")],
     ),
@@ -141,7 +161,11 @@ EXAMPLES = {
         [("main", 2, 1, 1), ("orderfilled_pending_1.parquet", 1, 0, 1), ("orderfilled_session_9.parquet", 2, 1, 1)],
     ),
     auditing.high_water_mark: (
-        {"fetch_attempts": [attempt(1, 1, 99, False)], "order_fills": [fill(5), fill(7), fill(7)], "trades": [trade(5)]},
+        {
+            "fetch_attempts": [attempt(1, 1, 99, False)],
+            "order_fills": [fill(5), fill(7), fill(7)],
+            "trades": [trade(5)],
+        },
         "saved_block stored_block processed_block resume_block backlog_rows",
         [(0, 7, 5, 8, 2)],
     ),
@@ -178,7 +202,11 @@ EXAMPLES = {
             ]
         },
         "transaction_hash n_legs n_summaries leg_tokens summary_tokens status",
-        [("0x0001", 1, 1, 7, 7, "balanced"), ("0x0002", 1, 1, 0, 1, "unbalanced"), ("0x0003", 1, 0, 5, 0, "no_summary")],
+        [
+            ("0x0001", 1, 1, 7, 7, "balanced"),
+            ("0x0002", 1, 1, 0, 1, "unbalanced"),
+            ("0x0003", 1, 0, 5, 0, "no_summary"),
+        ],
     ),
     auditing.block_time_conflicts: (
         {"order_fills": [fill(1, ts=100), fill(2, ts=0), fill(3, ts=99), fill(4, ts=104), fill(4, ts=105), fill(5)]},
@@ -186,7 +214,14 @@ EXAMPLES = {
         [(2, "implausible"), (3, "backwards"), (4, "inconsistent")],
     ),
     auditing.request_reliability: (
-        {"fetch_attempts": [attempt(1, 1, 4, True), attempt(2, 1, 7, False), attempt(3, 1, 8, True), attempt(4, 2, 1, True)]},
+        {
+            "fetch_attempts": [
+                attempt(1, 1, 4, True),
+                attempt(2, 1, 7, False),
+                attempt(3, 1, 8, True),
+                attempt(4, 2, 1, True),
+            ]
+        },
         "min_width n_attempts success_rate blocks_per_attempt",
         [(4, 2, 0.5, 2), (8, 1, 1, 8)],
     ),
@@ -227,7 +262,11 @@ EXAMPLES = {
     # Market 1 moves by 1, 2 and -3 tenths. Each of the two markets of the other coin moves by 1, -1 and 0.
     prices.updown_comovement: (
         {
-            "trades": [*series(1, 60, 0.4, 0.5, 0.7, 0.4), *(row for n in (2, 3) for row in series(n, 60, 0.1, 0.2, 0.1, 0.1))],
+            "trades": [
+                *series(1, 60, 0.4, 0.5, 0.7, 0.4),
+                *series(2, 60, 0.1, 0.2, 0.1, 0.1),
+                *series(3, 60, 0.1, 0.2, 0.1, 0.1),
+            ],
             "markets": [
                 market(1, event_title=BITCOIN, end_date="noon", **YES_WON),
                 market(2, event_title=ETHER, end_date="noon", **YES_WON),
@@ -329,7 +368,11 @@ EXAMPLES = {
     wallets.maker_markouts: (
         SMALL_EXCHANGE,
         "wallet horizon_seconds n_trades token_volume markout_usd",
-        [(w, horizon, *rest) for w, *rest in [("a", 2, 30, -3), ("b", 1, 4, 0), ("c", 1, 5, 0)] for horizon in (60, 3600)],
+        [
+            (wallet, horizon, *figures)
+            for wallet, *figures in [("a", 2, 30, -3), ("b", 1, 4, 0), ("c", 1, 5, 0)]
+            for horizon in (60, 3600)
+        ],
     ),
     # All four training markets stood at 0.4 and were won by YES, so the fifth is expected to be as well.
     models.predict_market_outcome: (
