@@ -11,7 +11,12 @@ import xxhash
 WHITE_SPACE = b" \t\n\v\f\r"
 
 # Work arrays take some twenty times the text that they describe.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
+
+SHORT_WORD_BYTES = 32
+LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+# The multipliers of MurmurHash3's 64-bit finaliser.
+MIXING_FACTORS = np.array([0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
 
 # Any odd number has an inverse modulo 2**64, which lets a window's hash be taken from two running sums.
 ROLLING_BASE = 0x9E3779B97F4A7C15
@@ -53,16 +58,25 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     edges = np.flatnonzero(np.diff(np.frombuffer(folded, np.uint8) != 0x20, prepend=False))
     starts, ends = edges[0::2], edges[1::2]
     bounds = np.searchsorted(starts, text_starts)
-
-    # Each distinct word is hashed once.
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(folded.translate(None, b" "))]
-    coded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64)
-
     row = np.repeat(np.arange(len(encoded)), np.diff(bounds))
-    return Words(folded, text_starts[:-1], bounds, row, starts, ends, hashes[coded.indices.to_numpy()])
+    return Words(folded, text_starts[:-1], bounds, row, starts, ends, _word_hashes(folded, starts, ends - starts))
+
+
+def _word_hashes(text: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Mix in eight bytes of all words at a time. The few that are longer than ``SHORT_WORD_BYTES`` go one by one."""
+    eight_bytes_at = np.ndarray(len(text), "<u8", text + bytes(8), strides=1)
+    hashes, unfinished = sizes.astype(np.uint64) * np.uint64(ROLLING_BASE), slice(None)
+    for done in range(0, SHORT_WORD_BYTES, 8):
+        block = eight_bytes_at[starts[unfinished] + done] & LOW_BYTES[np.minimum(sizes[unfinished] - done, 8)]
+        block ^= hashes[unfinished]
+        for factor in MIXING_FACTORS:
+            block ^= block >> 33
+            block *= factor
+        hashes[unfinished] = block ^ (block >> 33)
+        unfinished = np.flatnonzero(sizes > done + 8)
+    for word in unfinished:
+        hashes[word] = xxhash.xxh3_64_intdigest(text[starts[word] : starts[word] + sizes[word]])
+    return hashes.view(np.int64)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
