@@ -4,6 +4,8 @@ Each stage takes the documents that the one before has kept. Its result is writt
 a lost executor costs at most a part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,3 +70,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}.parquet")
         docs = spark.read.parquet(f"{out_dir}/{name}.parquet")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("-o", "--output", required=True, help="a new folder for the table of each stage")
+    options = parser.parse_args()
+    session = SparkSession.builder.appName("oddsmill corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(session, options.data, options.output)

@@ -191,7 +191,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     walked = (
         docs.select(F.col("doc_id").cast("bigint"), "text")
-        .mapInArrow(walk, "doc_id bigint, n_tokens bigint, log_counts double, log_lift double, rare_words array<bigint>")
+        .mapInArrow(
+            walk, "doc_id bigint, n_tokens bigint, log_counts double, log_lift double, rare_words array<bigint>"
+        )
         .withColumn("row_id", F.monotonically_increasing_id())
         .checkpoint()
     )

@@ -71,8 +71,9 @@ def simhash_groups(
             bits = [simhash(text.as_py()) for text in batch["text"].cast(pa.binary())]
             yield pa.record_batch({"key": batch["key"], "bits": pa.array(bits, pa.int64())})
 
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     fingerprinted = (
-        docs.select(F.struct(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash")).alias("key"), "text")
+        docs.select(key.alias("key"), "text")
         .mapInArrow(fingerprint, "key struct<doc_id: bigint, text_hash: bigint>, bits bigint")
         .checkpoint()
     )
@@ -152,7 +153,9 @@ def close_links(fingerprints: DataFrame, max_distance: int, cell_capacity: int)
         .agg(F.collect_list(F.struct("bits", counts.alias("counts"))).alias("tile"))
         .where(F.size("tile") > 1)
         .select("tile")
-        .mapInArrow(lambda batches: (_link_tiles(b["tile"], max_distance) for b in batches), "node bigint, other bigint")
+        .mapInArrow(
+            lambda batches: (_link_tiles(batch["tile"], max_distance) for batch in batches), "node bigint, other bigint"
+        )
     )
 
 

@@ -17,28 +17,35 @@ from oddsmill.sources.staging import prepare_checkpoint_dir
 WORDS_PER_CALL = 256
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as sequences of at most 2048 token ids, with the places where documents start."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return assemble_sequences(pack_pieces(cut_into_pieces(docs)))
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan sequences of 2048 tokens for all documents; see ``plan_sequences``."""
-    return plan_sequences(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Where each piece of each document goes in sequences of 2048 tokens."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return plan_sequences(docs)
 
 
 def plan_sequences(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Each piece's sequence and offset, with ``ids_crc32`` in place of its ids, which are then never shuffled.
-
-    The tokenizer defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
-    """
-    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """Each piece's sequence and offset, with ``ids_crc32`` in place of its ids, which are then never shuffled."""
     pieces = cut_into_pieces(docs, tokenizer_path, capacity)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048, end_id: int = 0
+) -> DataFrame:
     """Tokenise each text with a byte-level BPE, add ``end_id``, and cut what is longer than ``capacity``.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, as little-endian 32-bit numbers. Only a
     document's first piece may be shorter than the capacity. A null or empty text is one piece that holds the end id.
     Each row is a document of its own, even if its ``doc_id`` is null or repeated. Other columns are ignored.
+    The tokenizer defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 

@@ -316,9 +316,8 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     equal_ranks = F.size(F.filter(F.zip_with("ranks", "above.ranks", lambda a, b: a == b), lambda equal: equal))
     at_most = F.least(F.pow(2, equal_ranks).cast("int") - 1, "n_lines", F.coalesce("above.n_lines", F.lit(0)))
     is_implied = F.coalesce(F.col("line_before") == F.col("above.line_before"), F.lit(False))
-    own_lines = F.slice("lines", F.col("position") + 1, "at_most")
-    first_difference = F.array_position(F.zip_with(own_lines, "lines_above", lambda a, b: a == b), False)
-    compared = F.when(first_difference > 0, first_difference - 1).otherwise(F.col("at_most"))
+    first_difference = F.array_position(F.zip_with("lines", "lines_above", lambda a, b: a == b), False)
+    compared = F.when(first_difference > 0, first_difference - 1).otherwise(F.array_size("lines"))
     return (
         ordered.select(
             "doc",
@@ -331,6 +330,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
         .join(sequences.toDF("doc_above", "version_above", "lines_above"), ["doc_above", "version_above"], "left")
         .withColumn("lines_above", F.slice("lines_above", F.col("position_above") + 1, "at_most"))
         .join(sequences, ["doc", "version"])
+        .withColumn("lines", F.slice("lines", F.col("position") + 1, "at_most"))
         .select("doc", "version", "position", "place", (F.col("position") + compared).alias("match_end"))
         .withColumn("lcp", F.last("match_end", ignorenulls=True).over(in_doc) - F.col("position"))
         .drop("match_end")

@@ -152,7 +152,8 @@ def fit_quality_rules(
 
     names = examples.schema["statistics"].dataType.names
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, maxBins=128, minInstancesPerNode=2, seed=1)
-    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(examples.select("label", "statistics.*"))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    assembled = assembler.transform(examples.select("label", "statistics.*"))
     trees = [_read_tree(tree.toDebugString, names) for tree in forest.fit(assembled).trees]
     rules = sorted({rule for tree in trees for rule in paths(tree, ())})
     if not rules:
@@ -203,7 +204,7 @@ class Generator(NamedTuple):
     is_base: bool = False
 
 
-KINDS = ["email", "ip", "card", "phone", "id_number", "iban", "secret"]
+KINDS = ["email", "ip", "card", "phone", "ssn", "iban", "secret"]
 
 # Repeats are possessive or bounded, and matches start only where a run of their characters does. That finds what the
 # plain patterns would, but in linear time and without overflowing Java's stack on a megabyte of digits.
@@ -224,7 +225,7 @@ GENERATORS = [
     Generator("card", r"\d(?<!\w\d)\d{3}([ .-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\w)"),
     # National, or followed by other digits.
     Generator("phone", r"(?=[\d+(])(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{2,5})(?:[ .-]?\d{3,4}){2}(?!\w)"),
-    Generator("id_number", r"\d(?<!\w\d)\d\d([ -]?)\d\d\1\d{4}(?!\w)"),
+    Generator("ssn", r"\d(?<!\w\d)\d\d([ -]?)\d\d\1\d{4}(?!\w)"),
     Generator("iban", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?(?!\w)"),
     Generator("secret", r"(?<![\w-])(?=[\w-]{20})[A-Za-z_-]*+\d[\w-]*+"),
 ]
@@ -235,7 +236,7 @@ CUE_WORDS = {
     "ip": "ip|ipv6|address|host|client|from",
     "card": "card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta",
     "phone": "phone|tel|telephone|call|mobile|cell|fax|telefon|portable",
-    "id_number": "ssn|security|taxpayer|passport|insurance",
+    "ssn": "ssn|security|taxpayer|passport|insurance",
     "iban": "iban|account|bank|konto|compte|cuenta",
     "secret": "token|secret|key|apikey|password|passwd|bearer|auth|credentials?",
 }
@@ -253,10 +254,14 @@ class SpanModel(NamedTuple):
     thresholds: dict[str, float]
 
 
+def redact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with its personal data replaced by tags, and the spans that were replaced."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return redact_personal_data(docs, fit_span_model(labelled_personal_data(spark)))
+
+
 def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with the counts and a digest of those that the base patterns find."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found = redact_personal_data(docs, fit_span_model(labelled_personal_data(spark)))
 
     def listing(spans: Column) -> Column:
         ranked = F.transform(spans, lambda s: F.struct(F.array_position(F.lit(KINDS), s["kind"]), s.alias("span")))
@@ -264,7 +269,7 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base = F.filter("spans", lambda span: span["is_base"])
-    return found.select(
+    return redact_documents(spark, data_dir).select(
         "doc_id",
         *(
             (F.size(base) - F.size(F.array_remove(base["kind"], kind))).cast("bigint").alias(f"n_{kind}")
@@ -391,7 +396,8 @@ def fit_span_model(
     features = _span_features()
     texts = labelled.select(F.struct(F.xxhash64("text").alias("draw"), "spans").alias("key"), "text")
     is_marked = F.exists(
-        "key.spans", lambda s: (s["kind"] == F.col("kind")) & (s["start"] == F.col("start")) & (s["end"] == F.col("end"))
+        "key.spans",
+        lambda s: (s["kind"] == F.col("kind")) & (s["start"] == F.col("start")) & (s["end"] == F.col("end")),
     )
     examples = (
         propose_spans(texts, [generator for generator in GENERATORS if not generator.is_base])

@@ -36,8 +36,8 @@ TEMPLATES = [
     ("phone", PHONES + BARE_PHONES, ["call ", "Tel. ", "phone: ", "call me on ", "mobile number is ", "fax "]),
     ("email", SPELT_EMAILS, ["", "", "email: ", "write to "]),
     ("ip", ["2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "fe80::%%%%:%%%%:%%%:%%%%"], ["", "", "from ", "IPv6 address: "]),
-    ("id_number", ["###-##-####"], NO_CUE),
-    ("id_number", ["###-##-####", "### ## ####", "#########"], ["SSN ", "ssn: ", "social security number "]),
+    ("ssn", ["###-##-####"], NO_CUE),
+    ("ssn", ["###-##-####", "### ## ####", "#########"], ["SSN ", "ssn: ", "social security number "]),
     ("iban", ["DE## #### #### #### #### ##", "GB##^^^^##############", "ES" + "#" * 22], ["", "IBAN: ", "account "]),
     ("secret", KEYS, NO_CUE),
     ("secret", KEYS + DIGESTS, ['token = "', "api_key=", "password: ", "Bearer ", "the secret is ", "AUTH_TOKEN='"]),
@@ -112,7 +112,7 @@ def labelled_pages(spark: SparkSession, n_pages: int = 600, seed: int = 0) -> Da
 
 def _made_up_page(rng: random.Random) -> tuple[str, str]:
     layout, main_text = rng.choice(["semantic", "classes", "bare"]), []
-    bare_box = rng.choice(["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"])
+    bare_box = rng.choice(["<div>{}</div>", "<div>{}</div>", "<section>{}</section>", "<table><tr><td>{}</table>"])
 
     def maybe(chance: float, html: str) -> str:
         return html if rng.random() < chance else ""
@@ -163,9 +163,13 @@ def _made_up_page(rng: random.Random) -> tuple[str, str]:
     if headline and layout != "bare" and rng.random() < 0.25:
         headline = f'<header>{headline}<p class="byline">{prose(5)}</p></header>'
     paragraph_tag, body = rng.choice(["p", "p", "p", "p", "div", ""]), ""
-    if has_article and rng.random() < 0.2:
-        section = "div" if layout == "classes" else "section"
-        body = "".join(f"<{section}>{kept('h2', 6)}{blocks(paragraph_tag)}</{section}>" for _ in range(3))
+    if has_article and rng.random() < 0.3:
+        opening = rng.choice(['div class="part"', "section" if layout == "semantic" else "div"])
+        first, headline = rng.choice([("", headline), (headline, "")]) if "class" in opening else ("", headline)
+        for lead in (first, "", ""):
+            heading = kept("h2", 6) if rng.random() < 0.5 else ""
+            body += f"<{opening}>{lead}{heading}{blocks(paragraph_tag)}</{opening.split()[0]}>"
+            body += maybe(0.3, part("advert", links()))
     elif has_article:
         body = blocks(paragraph_tag)
     body = rng.choice([body, body, part("body", body)])

@@ -81,6 +81,8 @@ class Node:
     text: str = ""
     n_chars: int = 0
     n_link_chars: int = 0
+    attributes: str = ""
+    is_box: bool = False
     has_headline: bool = False
     has_article: bool = False
     has_notice: bool = False
@@ -151,7 +153,7 @@ def fit_page_model(labelled: DataFrame, max_pages: int = 2000, n_steps: int = 60
             for number in reversed(range(len(tree))):
                 if n_content[number]:
                     states[number] = WRAPPER if is_above else CONTENT
-                    is_above = n_content[number] == total and (is_above or _holds_blocks(tree[number]))
+                    is_above = n_content[number] == total and (is_above or tree[number].is_box)
                     n_content[tree[number].parent] += n_content[number]
             parents = [node.parent for node in tree]
             yield pa.record_batch({"parents": [parents], "features": [describe_nodes(tree)], "states": [states]})
@@ -261,7 +263,10 @@ def parse_page(html: str) -> list[Node]:
             else:
                 while nodes[path[-1]].tag == "p" or nodes[path[-1]].tag in IMPLIED_ENDS.get(tag, ()):
                     close()
-                nodes.append(Node(path[-1], tag, _hint(tag, attributes) if attributes or FAMILIES[tag] == "box" else ""))
+                # A box lays out the page. Within an article, a section only structures the text.
+                is_box = FAMILIES[tag] == "box" or tag == "td" or (tag == "section" and not open_tags["article"])
+                hint = _hint(tag, attributes) if attributes or is_box else ""
+                nodes.append(Node(path[-1], tag, hint, attributes=attributes, is_box=is_box))
                 path.append(len(nodes) - 1)
                 open_tags[tag] += 1
         elif tag == "a":
@@ -295,10 +300,6 @@ def _hint(tag: str, attributes: str) -> str:
     return next((hint for hint, telling in HINT_WORDS.items() if words & telling), "")
 
 
-def _holds_blocks(node: Node) -> bool:
-    return FAMILIES.get(node.tag) == "box" or node.tag == "td"
-
-
 def describe_nodes(nodes: list[Node]) -> list[list[str]]:
     """The features of each node: its tag, hints, size and links, and where it lies from the page's densest box."""
     for node in reversed(nodes[1:]):
@@ -316,7 +317,7 @@ def describe_nodes(nodes: list[Node]) -> list[list[str]]:
     boxes, trust, own_text = [0], [1.0], Counter({0: 0.0})
     for number, node in enumerate(nodes[1:], 1):
         box = boxes[node.parent]
-        boxes.append(number if _holds_blocks(node) else box)
+        boxes.append(number if node.is_box else box)
         trust.append(trust[node.parent] * (0.002 if node.hint in UNWANTED else 0.1 if node.hint == "header" else 1))
         if node.hint in ("article", "main") and trust[-1] < 10:
             trust[-1] *= 4
@@ -326,7 +327,9 @@ def describe_nodes(nodes: list[Node]) -> list[list[str]]:
                 # A box with one run of text may just be a paragraph.
                 own_text[boxes[nodes[box].parent]] += 0.7 * trust[-1] * (node.n_chars - node.n_link_chars)
     titled = {boxes[node.parent] for node in nodes if node.tag == "h1" and not node.n_link_chars}
-    core = max(own_text, key=lambda box: own_text[box] * (8 if box in titled else 2 if nodes[box].parent in titled else 1))
+    for box in own_text:
+        own_text[box] *= 8 if box in titled else 2 if nodes[box].parent in titled else 1
+    core = max(own_text, key=own_text.get)
 
     # The core's ancestors, and whether the branch that leads from each to the core has a headline already.
     steps_up, is_titled_below, at = {core: 0}, {}, core
@@ -346,12 +349,14 @@ def describe_nodes(nodes: list[Node]) -> list[list[str]]:
             place = "core" if number == core else "above"
         elif node.parent == core:
             place = "inside"
+        elif node.parent == nodes[core].parent and node.attributes == nodes[core].attributes != "":
+            place = "twin"
         elif node.parent in steps_up:
             distance = "title" if is_titled_below[node.parent] else min(steps_up[node.parent], 3)
-            place = f"{'before' if number < core else 'after'} {distance} in {zone}"
+            place = f"{'before' if number < core else 'after'} {distance} in {zone or node.parent in titled}"
         if zone not in UNWANTED and hint and (zone, hint) != ("article", "main"):
             zone = hint
-        n_boxes += number not in steps_up and _holds_blocks(node)
+        n_boxes += number not in steps_up and node.is_box
         inherited.append((zone, place, n_boxes))
 
         family = FAMILIES.get(node.tag, "text")

@@ -33,7 +33,6 @@ def prose(rng: random.Random, n_words: int, vocabulary: int = 5000) -> str:
 
 def documents(spark: SparkSession, rows: list[tuple[int | None, str | None]], id_name: str = "doc_id") -> DataFrame:
     """Rows of id and text in a few partitions, with extra columns whose names clash."""
-    table = pa.table(
-        {id_name: pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    )
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    table = pa.table({id_name: ids, "text": texts})
     return spark.createDataFrame(table).coalesce(3).withColumns({name: F.lit("extra") for name in CLASHING})

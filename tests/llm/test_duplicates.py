@@ -19,7 +19,8 @@ def later_units(rows, separator, min_words, passage_words):
     for doc_id, text in sorted(rows):
         found = list(re.finditer(r"[^ \t-\r]+", text))
         words = [match[0].encode().lower() for match in found]
-        edges = [0, *(i for i in range(1, len(found)) if re.search(separator, text[found[i - 1].end() : found[i].start()]))]
+        gaps = [text[left.end() : right.start()] for left, right in zip(found, found[1:])]
+        edges = [0, *(at for at, gap in enumerate(gaps, 1) if re.search(separator, gap))]
         units = [("unit", a, b) for a, b in zip(edges, [*edges[1:], len(words)]) if b - a >= min_words]
         if passage_words:
             units += [("passage", a, a + passage_words) for a in range(len(words) - passage_words + 1)]
@@ -28,7 +29,8 @@ def later_units(rows, separator, min_words, passage_words):
             if (kind, *words[a:b]) in seen:
                 marks[a:b] = "x" * (b - a)
             seen.add((kind, *words[a:b]))
-        spans[doc_id] = [(found[m.start()].start(), found[m.end() - 1].end()) for m in re.finditer("x+", "".join(marks))]
+        runs = re.finditer("x+", "".join(marks))
+        spans[doc_id] = [(found[run.start()].start(), found[run.end() - 1].end()) for run in runs]
     return spans
 
 
@@ -95,7 +97,7 @@ def test_later_runs_of_lines_are_deleted(spark):
 def test_the_suffix_array_is_sorted_and_has_the_right_common_prefixes(spark, as_if_large):
     rng = random.Random(4)
     sequences = {doc: rng.choices([-3, 1, 2], [1, 6, 2], k=rng.randint(1, 8)) for doc in range(40)} | {40: [1] * 8}
-    table = spark.createDataFrame([(doc, 0, x) for doc, x in sequences.items()], "doc long, version long, lines array<long>")
+    table = spark.createDataFrame(sequences.items(), "doc long, lines array<long>").withColumn("version", F.lit(0))
     rows = repeats.suffix_array(table).orderBy("place").collect()
 
     suffixes = [sequences[row.doc][row.position :] for row in rows]
@@ -142,7 +144,8 @@ def test_crowded_cells_lose_no_link(spark, as_if_large):
     centres = [rng.getrandbits(64) for _ in range(3)]
     values = {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(0, 64, 3), 4)) for _ in range(240)}
     # These all have the same bit counts, so no grid can part them.
-    values |= {0x5555555555555555 ^ sum(3 << 2 * at for at in rng.sample(range(12), rng.randint(1, 3))) for _ in range(60)}
+    swaps = [rng.sample(range(12), rng.randint(1, 3)) for _ in range(60)]
+    values |= {0x5555555555555555 ^ sum(3 << 2 * segment for segment in swapped) for swapped in swaps}
     signed = [value - (value >> 63 << 64) for value in values]
 
     links = near_duplicates.close_links(spark.range(1).select(F.explode(F.lit(signed)).alias("bits")), 3, 4).collect()
@@ -167,7 +170,8 @@ def test_quotations_match_brute_force(spark, as_if_large):
     def text() -> str:
         words = (rng.choice(items)[1] or "").split()
         quote = rng.choice([" ", ", ", "-"]).join(words[rng.choice([0, 0, 1, 9]) :][: rng.choice([12, 13, 50])])
-        return f"{prose(rng, rng.choice([0, 5, 300]), 60)} {rng.choice([quote, quote.upper()])} {prose(rng, rng.randint(0, 2))}"
+        before = prose(rng, rng.choice([0, 5, 300]), 60)
+        return f"{before} {rng.choice([quote, quote.upper()])} {prose(rng, rng.randint(0, 2))}"
 
     def words_of(text):
         return tuple(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))
@@ -186,7 +190,8 @@ def test_quotations_match_brute_force(spark, as_if_large):
         expected[doc_id, len(words), tuple(hit), tuple(quoted), bool(hit) and 20 * len(hit) >= len(words)] += 1
 
     result = decontamination.find_quotations(documents(spark, rows), documents(spark, items, "item_id")).collect()
-    assert Counter((r.doc_id, r.n_words, tuple(r.hit_words), tuple(r.item_ids), r.contaminated) for r in result) == expected
+    found = [(row.doc_id, row.n_words, tuple(row.hit_words), tuple(row.item_ids), row.contaminated) for row in result]
+    assert Counter(found) == expected
     assert all(row.n_hit == len(row.hit_words) for row in result)
 
 

@@ -60,7 +60,7 @@ def test_the_trees_add_spans_by_format_and_context(spark, span_model):
         "It has 8175551234 inhabitants, and pi is 3.1415926535897932.",
         "commit 9f0b3c6a43eb78aa99cbd7049c572391524f37a8 at 12:30:45",
         "Have a look at example.com in 2024.",
-        "7" * 200_000 + " " + "a" * 200_000 + " " + "1." * 50_000 + "999.",
+        "7" * 200_000 + " " + "a" * 200_000 + " " + "1," * 50_000 + "999.",
     ]
     redactions = {
         "né 😀 jo@example.org.": "né 😀 [EMAIL].",
@@ -69,10 +69,10 @@ def test_the_trees_add_spans_by_format_and_context(spark, span_model):
         "Call 8175551234 or (817) 555-0000": "Call [PHONE] or [PHONE]",
         "jo.doe [at] example [dot] org": "[EMAIL]",
         'so token = "9f0b3c6a43eb78aa99cbd7049c572391524f37a8" then': 'so token = "[SECRET]" then',
-        "SSN: 000-12-3456": "SSN: [ID_NUMBER]",
+        "SSN: 000-12-3456": "SSN: [SSN]",
         None: "",
     }
-    texts = [*harmless[:-1], *redactions, harmless[-1].replace("1.", "1,")]
+    texts = [*harmless, *redactions]
     result = screening.redact_personal_data(documents(spark, list(enumerate(texts))), span_model).orderBy("doc_id")
     assert [row.redacted for row in result.collect()] == [redactions.get(text, text) for text in texts]
     assert screening.redact_personal_data(documents(spark, []), span_model).collect() == []
@@ -121,7 +121,8 @@ def test_compiled_rules_add_up_on_odd_rows(spark):
 
 @pytest.mark.parametrize(("labels", "odds"), [([], 1), ([(906, 1), (906, 1), (904, None), (None, 0)], 2)])
 def test_too_few_classes_give_the_smoothed_prior(spark, labels, odds):
-    rules = screening.fit_quality_rules(documents(spark, ODD_ROWS), spark.createDataFrame(labels, "doc_id long, quality int"))
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    rules = screening.fit_quality_rules(documents(spark, ODD_ROWS), labels)
     assert rules == (pytest.approx(math.log(odds)), {})
 
 
@@ -190,7 +191,8 @@ def test_suffix_tree_scores_match_a_plain_model(spark):
 
 def test_a_suffix_tree_without_texts_gives_every_text_the_probability_one(spark):
     tree = language_model.fit_suffix_tree(documents(spark, []))
-    assert {(row.n_known, row.score) for row in language_model.score_texts(documents(spark, ODD_ROWS), tree).collect()} == {(0, 0)}
+    scored = language_model.score_texts(documents(spark, ODD_ROWS), tree).collect()
+    assert {(row.n_known, row.score) for row in scored} == {(0, 0)}
     assert language_model.score_texts(documents(spark, []), tree).collect() == []
 
 
@@ -214,7 +216,8 @@ def page_model(spark):
 
 
 def extract(spark, model, htmls):
-    pages = documents(spark, list(enumerate(htmls)), "page_id").withColumns({"html": F.col("text"), "url": F.lit(None).cast("string")})
+    pages = documents(spark, list(enumerate(htmls)), "page_id")
+    pages = pages.withColumns({"html": F.col("text"), "url": F.lit(None).cast("string")})
     return [row.text for row in sorted(web_pages.extract_main_text(pages, model).collect())]
 
 
@@ -249,6 +252,12 @@ def test_handwritten_pages(spark, page_model):
     assert extract(spark, page_model, []) == []
 
 
+def test_pages_with_null_or_repeated_ids_each_give_a_row(spark, page_model):
+    pages = documents(spark, ODD_ROWS, "page_id").withColumns({"html": F.lit(ARTICLE), "url": F.col("text")})
+    expected = Counter((*row, ARTICLE_TEXT, len(ARTICLE_TEXT)) for row in ODD_ROWS)
+    assert Counter(map(tuple, web_pages.extract_main_text(pages, page_model).collect())) == expected
+
+
 def test_unseen_layouts_are_extracted_accurately(spark, page_model):
     htmls, main_texts = zip(*starter_labels.labelled_pages(spark, 200, seed=1).collect())
     found, true = (

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from oddsmill.llm import packing, search
+from oddsmill.llm.__main__ import main
 from tests.comparing import assert_matches_sql
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -71,7 +72,10 @@ def test_packed_sequences_give_back_every_document(spark):
             expected[doc_id, piece, start, tuple(ids[start:stop])] += 1
 
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packing.assemble_sequences(placed).collect()}
-    found = [(r.doc_id, r.piece, r.start, tuple(sequences[r.sequence_id][r.offset :][: r.length])) for r in placed.collect()]
+    found = [
+        (row.doc_id, row.piece, row.start, tuple(sequences[row.sequence_id][row.offset : row.offset + row.length]))
+        for row in placed.collect()
+    ]
     assert Counter(found) == expected
     sizes = sorted(map(len, sequences.values()))
     assert sizes[1] > 32 and sizes[-1] == 64
@@ -90,9 +94,11 @@ def test_the_pipeline_drops_what_was_planted_and_keeps_the_rest(spark, tmp_path)
         203: f"{prose(rng, 50)} {item}",
     }
     rows = [*(clean | junk | planted).items(), *ODD_ROWS]
-    docs = documents(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
+    docs = documents(spark, rows).withColumn("lang", F.lit(None).cast("string"))
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    labels = docs.where(F.col("doc_id").between(0, 199)).select("doc_id", (F.col("doc_id") < 100).cast("int").alias("quality"))
+    quality = (F.col("doc_id") < 100).cast("int").alias("quality")
+    labels = docs.where(F.col("doc_id").between(0, 199)).select("doc_id", quality)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     documents(spark, [(1, item)], "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
 
@@ -117,3 +123,10 @@ def test_every_stage_takes_an_empty_table(spark, tmp_path):
     documents(spark, []).withColumn("quality", F.lit(1)).write.parquet(f"{tmp_path}/labels.parquet")
     documents(spark, [(1, "an item")], "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_stores_a_jobs_result(spark, tmp_path):
+    documents(spark, [(1, " a" * 2000), (2, " a" * 40)]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["training-sequences", "--data", str(tmp_path), "--output", f"{tmp_path}/sequences"])
+    (sequence,) = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert (sequence.length, sequence.doc_ids, sequence.offsets) == (2042, [1, 2], [0, 2001])
