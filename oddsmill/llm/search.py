@@ -37,24 +37,24 @@ FROM scores QUALIFY rank <= 20
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches among all embeddings for each one whose id is divisible by 20."""
-    vectors = quantise(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
-    queries = vectors.where(F.col("vec_id") % 20 == 0).withColumnRenamed("vec_id", "query_id")
-    return top_matches(vectors, queries, k=20)
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    queries = quantise(embeddings.where(F.col("vec_id") % 20 == 0)).withColumnRenamed("vec_id", "query_id")
+    return top_matches(quantise(embeddings), queries, k=20)
 
 
 def quantise(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     """Each ``vec_id`` once, with ``floor(scale * x)`` of its ``embedding`` as ``vector``, so that scores are exact.
 
-    A row takes no part if its id or embedding is null, if a component is null or not finite, or if the vector's score
-    with itself wouldn't fit 63 bits. Of several vectors with one id the lowest is used. Other columns are ignored.
+    A row takes no part if its id or embedding is null, or if a component is null, not finite, or so large that a score
+    could exceed 63 bits. Of several vectors with one id the lowest is used. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # Null, NaN and infinity all fail the comparison.
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
+    # Spark orders NaN above infinity, so both fail the comparison.
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"), F.lit(0.0)) * scale + 1
+    fits = largest * largest * F.size("embedding") < 2.0**63
     return (
-        embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**63))
+        embeddings.where(F.col("vec_id").isNotNull() & fits & F.forall("embedding", lambda x: x.isNotNull()))
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.min(F.transform(scaled, lambda x: F.floor(x))).alias("vector"))
+        .agg(F.min(F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))).alias("vector"))
     )
 
 
@@ -86,23 +86,20 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, segment_siz
     n_pivots = min(MAX_PIVOTS, math.ceil(n_vectors / segment_size))
     pivots = spark.sparkContext.broadcast(_fit_pivots(_matrix(sample, width).astype(float), n_pivots))
 
-    def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _matrix(batch["vector"], width).astype(float)
             nearest = _distances(points, pivots.value).argmin(axis=1)
             distance, length = np.linalg.norm(points - pivots.value[nearest], axis=1), np.linalg.norm(points, axis=1)
-            names = [*batch.column_names, "pivot", "distance", "length"]
-            yield pa.record_batch([*batch.columns, nearest, distance, length], names)
+            yield pa.record_batch([batch[0], nearest, distance, length], ["id", "pivot", "distance", "length"])
 
-    keyed = "vector array<bigint>, pivot bigint, distance double, length double"
+    # Only the keys are sorted, and the vectors join them afterwards.
+    key_schema = "id bigint, pivot bigint, distance double, length double"
+    keys = vectors.mapInArrow(find_keys, key_schema).withColumnRenamed("id", "vec_id").checkpoint()
     index = (
-        with_running(
-            vectors.mapInArrow(add_key, f"vec_id bigint, {keyed}"),
-            keys=["pivot"],
-            order=["distance", "vec_id"],
-            place=Running(F.sum, F.lit(1)),
-        )
+        with_running(keys, ["pivot"], ["distance", "vec_id"], place=Running(F.sum, F.lit(1)))
         .withColumn("segment", F.floor((F.col("place") - 1) / segment_size))
+        .join(vectors, "vec_id")
         .checkpoint()
     )
     segments = measure_lookup(
@@ -136,9 +133,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, segment_siz
         )
 
     no_floor = F.lit(np.iinfo(np.int64).min)
+    queries = queries.select("query_id", "vector")
     homes = (
-        queries.select("query_id", "vector")
-        .mapInArrow(add_key, f"query_id bigint, {keyed}")
+        queries.mapInArrow(find_keys, key_schema)
+        .withColumnRenamed("id", "query_id")
+        .join(queries, "query_id")
         .select("query_id", "vector", "pivot", F.lit(0).cast("bigint").alias("segment"), no_floor.alias("floor"))
         .checkpoint()
     )
