@@ -159,9 +159,12 @@ def stage_upsert(
     updated.orderBy(*key).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(staged)
 
 
-def upsert_batch(changed: DataFrame, out_dir: str, table: str, schema: StructType, key: list[str]) -> None:
+def upsert_batch(
+    changed: DataFrame, batch_id: int, out_dir: str, table: str, schema: StructType, key: list[str]
+) -> None:
     """Store the rows that a batch has changed in an aggregation. A replayed batch stores the same rows again."""
     run = StagedRun(changed.sparkSession, out_dir, out_dir)
+    claim_batch(run, table, batch_id)
     prepare_checkpoint_dir(changed.sparkSession)
     # Spark's state advances when the batch is computed, which must happen just once.
     changed = changed.checkpoint()
@@ -383,7 +386,7 @@ def follow_bars(
     with state_on_disk(spark):
         return (
             bars.writeStream.outputMode("update")
-            .foreachBatch(lambda changed, _: upsert_batch(changed, out_dir, "market_bars", MARKET_BARS, BAR_KEY))
+            .foreachBatch(lambda *batch: upsert_batch(*batch, out_dir, "market_bars", MARKET_BARS, BAR_KEY))
             .trigger(**trigger)
             .start(checkpointLocation=f"{out_dir}/_streams/follow_bars")
         )
@@ -408,7 +411,7 @@ def follow_positions(
         return (
             positions.writeStream.outputMode("update")
             .foreachBatch(
-                lambda changed, _: upsert_batch(changed, out_dir, "wallet_positions", WALLET_POSITIONS, POSITION_KEY)
+                lambda *batch: upsert_batch(*batch, out_dir, "wallet_positions", WALLET_POSITIONS, POSITION_KEY)
             )
             .trigger(**trigger)
             .start(checkpointLocation=f"{out_dir}/_streams/follow_positions")
