@@ -250,7 +250,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     number of lines that it has in common with the suffix before it. No repeat can span a line that occurs only once,
     so such lines are left out and end the suffixes before them.
     """
-    spark = sequences.sparkSession
+    spark, sequences = sequences.sparkSession, sequences.select("doc", "version", "lines")
     folder = scratch_folder(spark)
     in_doc = Window.partitionBy("doc", "version").orderBy("position")
 

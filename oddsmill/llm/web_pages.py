@@ -83,6 +83,7 @@ class Node:
     n_link_chars: int = 0
     attributes: str = ""
     is_box: bool = False
+    n_box_levels: int = 0
     has_headline: bool = False
     has_article: bool = False
     has_notice: bool = False
@@ -307,6 +308,7 @@ def describe_nodes(nodes: list[Node]) -> list[list[str]]:
         if 0 < len(node.text) < NOTICE_CHARS:
             node.has_notice = any(map(node.text.lower().__contains__, NOTICE_PHRASES))
         node.has_headline |= node.tag == "h1" or parent.tag == "h1"
+        parent.n_box_levels = max(parent.n_box_levels, node.n_box_levels + node.is_box)
         parent.n_chars += node.n_chars
         parent.n_link_chars += node.n_link_chars
         parent.has_headline |= node.has_headline
@@ -360,7 +362,7 @@ def describe_nodes(nodes: list[Node]) -> list[list[str]]:
         inherited.append((zone, place, n_boxes))
 
         family = FAMILIES.get(node.tag, "text")
-        links = -(-4 * node.n_link_chars // node.n_chars) if node.n_chars else "empty"
+        links, box_links = (-(-4 * n.n_link_chars // max(n.n_chars, 1)) for n in (node, nodes[boxes[number]]))
         described.append(
             [
                 f"{family} hinted {hint}",
@@ -368,6 +370,8 @@ def describe_nodes(nodes: list[Node]) -> list[list[str]]:
                 f"{place}, unwanted {zone in UNWANTED}",
                 f"{place}, under {min(n_boxes, 2)} boxes",
                 f"{family} with links {links} under {min(n_boxes, 1)} boxes",
+                f"{place[:4]} in a box with links {box_links}, own headline {nodes[boxes[number]].has_headline}",
+                f"{place[:5]} around {min(node.n_box_levels, 2)} levels of boxes",
                 f"{family} of size {min(node.n_chars.bit_length() // 2, 5)}",
                 f"{family} in {nodes[node.parent].tag if number else 'nothing'}, all links {links == 4}",
                 f"{place[:8]}, headline {node.has_headline}",
