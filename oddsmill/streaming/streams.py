@@ -156,7 +156,10 @@ def stage_upsert(
 
     reworked = rework(lookup_join(rows, keys, key, "left_semi"))
     updated = lookup_join(rows, keys, key, "left_anti").unionByName(reworked).select(*schema.names)
-    updated.orderBy(*key).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(staged)
+    # A stream with state doesn't merge small partitions by itself, and would split a file with every batch.
+    n_files = max(1, (rows.count() + keys.n_rows) // ROWS_PER_FILE)
+    in_key_order = updated.repartitionByRange(n_files, *key).sortWithinPartitions(*key)
+    in_key_order.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(staged)
 
 
 def upsert_batch(
