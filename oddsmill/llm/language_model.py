@@ -159,10 +159,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     token, its end. Every row is scored by itself, whatever its id. Other columns are ignored.
     """
     prepare_checkpoint_dir(docs.sparkSession)
-    shipped = docs.sparkSession.sparkContext.broadcast((tree.frequent_counts, tree.levels))
+    # A broadcast names its classes instead of carrying them, so the levels travel as plain tuples.
+    shipped = docs.sparkSession.sparkContext.broadcast((tree.frequent_counts, list(map(tuple, tree.levels))))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent_counts, levels = shipped.value
+        frequent_counts, levels = shipped.value[0], list(map(Level._make, shipped.value[1]))
         indexes = [pd.Index(level.keys) for level in levels]
         # The extra entry is for the number -1, which other words have.
         log_counts = np.append(np.log10(frequent_counts + 1), 0)
