@@ -65,7 +65,12 @@ def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows that ``find_quotations`` doesn't find contaminated, with all their columns and repeats."""
     contaminated = find_quotations(docs, benchmark).where(F.col("contaminated")).select("text_md5").distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.md5(F.coalesce("text", F.lit(""))).alias("text_md5"))
+    # A salted join spreads the rows by their id. A whole row may hold a map, which Spark can't hash.
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.col("doc_id").cast("bigint"),
+        F.md5(F.coalesce("text", F.lit(""))).alias("text_md5"),
+    )
     return lookup_join(rows, measure_lookup(contaminated), ["text_md5"], "left_anti").select("row.*")
 
 

@@ -205,5 +205,12 @@ def test_an_empty_benchmark_drops_nothing(spark):
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(ODD_ROWS)
 
 
+def test_a_map_column_survives_the_salted_removal_of_contaminated_rows(spark, as_if_large):
+    rows = [(1, "what is the tallest tree"), (2, "something else")]
+    docs = documents(spark, rows).withColumn("tags", F.create_map(F.lit("origin"), F.lit("crawl")))
+    kept = decontamination.drop_contaminated(docs, documents(spark, rows[:1], "item_id"))
+    assert [(row.doc_id, row.tags) for row in kept.collect()] == [(2, {"origin": "crawl"})]
+
+
 def test_no_rows_give_no_repeated_units(spark):
     assert repeats.remove_repeated_units(documents(spark, [])).collect() == []
