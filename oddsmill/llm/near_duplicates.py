@@ -35,14 +35,24 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Exactly one row of a group stays: a null id comes last, the text's hash settles equal ids, and of rows that are
     equal in id and text any one is kept.
+
+    Only the keys that lose a row are listed. While they fit a broadcast, the texts are filtered where they are read.
     """
-    keepers = simhash_groups(docs, shingle_words, max_distance).where(F.col("is_first")).select("key").distinct()
-    return (
-        docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
-        .join(keepers, "key", "left_semi")
-        .dropDuplicates(["key"])
-        .select("row.*")
+    losing = measure_lookup(
+        simhash_groups(docs, shingle_words, max_distance)
+        .groupBy(F.concat_ws(":", "key.doc_id", "key.text_hash").alias("key"), "is_first")
+        .count()
+        .where(~F.col("is_first") | (F.col("count") > 1))
+        .drop("count")
     )
+    doc_id = F.col("doc_id").cast("bigint")
+    rows = docs.select(F.struct("*").alias("row"), doc_id, F.concat_ws(":", doc_id, F.xxhash64("text")).alias("key"))
+    kept = lookup_join(rows, losing, ["key"], "left_anti")
+
+    repeated_firsts = measure_lookup(losing.rows.where(F.col("is_first")).select("key"))
+    if repeated_firsts.n_rows:
+        kept = kept.unionByName(lookup_join(rows, repeated_firsts, ["key"], "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def simhash_groups(

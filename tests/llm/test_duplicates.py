@@ -139,6 +139,28 @@ def test_simhash_groups_match_brute_force(spark):
     assert len({first for _, _, first in expected}) < len(set(bits.values()))
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_one_whole_row_of_each_group_stays(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    text = prose(random.Random(9), 200)
+    rows = [*[(1, text)] * 1500, (2, text.upper()), (3, text), (3, text), (None, text), *ODD_ROWS, *ODD_ROWS]
+    docs = documents(spark, rows).withColumn("tags", F.create_map(F.lit("origin"), F.lit("crawl")))
+    kept = near_duplicates.drop_near_duplicates(docs)
+
+    firsts = {}
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
+        firsts.setdefault(tuple((text or "").lower().split()), (doc_id, text))
+    assert kept.dtypes == docs.dtypes
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(firsts.values())
+
+
+def test_dropping_near_duplicates_shuffles_no_text(spark, capsys):
+    near_duplicates.drop_near_duplicates(documents(spark, [(1, "a copy"), (2, "a copy"), (3, "other")])).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_crowded_cells_lose_no_link(spark, as_if_large):
     rng = random.Random(6)
     centres = [rng.getrandbits(64) for _ in range(3)]
