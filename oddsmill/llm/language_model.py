@@ -1,12 +1,13 @@
 """Score documents with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The tree's root is the add-one distribution of all training words. It grows with the corpus, so it stays a table.
-Every other node is a context: the last few words. As in the original algorithm, only sequences with a least
-empirical probability are candidates. That bounds the part of the tree that tasks hold, whatever the corpus's size.
+The tree's root is the add-one distribution of all training words. Every other node is a context: the last few words.
+Both grow with the corpus, so the tree is counted, tested and stored as Spark tables. Tasks hold only Bloom filters and
+the commonest sequences. Those save shuffling, and their sizes have no bearing on any score.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.llm.words import split_words, text_chunks
-from oddsmill.sources.staging import prepare_checkpoint_dir
+from oddsmill.llm.words import MIXING_FACTORS, split_words, text_chunks
+from oddsmill.sources.staging import prepare_checkpoint_dir, scratch_folder
 
 # The token that ends a text, and so is the context of the next text's first word. No word holds a space.
 END = xxhash.xxh3_64_intdigest(b" end ") >> 1
@@ -27,24 +28,23 @@ TALLY_SIZE = 3_000_000
 # Keeps the probability that a context leaves to unlisted words above rounding error.
 LEAST_REST = 1e-12
 
-
-class Level(NamedTuple):
-    """The frequent sequences of one length, each as a context and as a word after a context that is one shorter."""
-
-    keys: np.ndarray  # a word's hash, or the number of the sequence without its last word and that word's number
-    in_tree: np.ndarray  # whether the context was retained
-    log_backoff: np.ndarray  # log10 of P(word | context) / P(word | its suffix), for the words it doesn't list
-    log_lift: np.ndarray  # log10 of P(last word | the words before) / P(last word)
+# A Bloom filter has at most this many 64-bit blocks. A crowded one lets more keys through, but never loses one.
+MAX_FILTER_BLOCKS = 1 << 23
+# A key's lowest bits choose its block, and the six bits at each of these places choose a bit in it.
+FILTER_SHIFTS = (40, 46, 52)
 
 
 class SuffixTree(NamedTuple):
-    """A fitted model."""
+    """A fitted model. A text's log10 probability is a sum over the sequences of words that occur in it.
 
-    word_counts: DataFrame  # ``word``, a hash, and ``count``
+    ``sequences`` has each one's ``key``, a hash, its training ``count``, and its two terms of that sum: ``log_count``
+    for the root, which is positive for single words and else 0, and ``log_lift`` for what the contexts add.
+    """
+
+    sequences: DataFrame
+    max_context: int
     n_tokens: int
     n_distinct: int
-    frequent_counts: np.ndarray  # the counts of the words in the first level
-    levels: list[Level]
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,158 +64,210 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_suffix_tree(
-    docs: DataFrame, max_context: int = 3, min_share: float = 1e-6, min_count: int = 5, prior: float = 8.0
-) -> SuffixTree:
+def fit_suffix_tree(docs: DataFrame, max_context: int = 3, min_count: int = 5, prior: float = 8.0) -> SuffixTree:
     """Learn from every word of the column ``text``, with one counting pass for each length of sequence.
 
-    A sequence is frequent if it makes up ``min_share`` of all tokens and occurs ``min_count`` times, so each length
-    has at most ``1 / min_share`` of them. A context lists the words that it frequently precedes, with their counts
-    smoothed by ``prior`` pseudo-counts from its suffix. It leaves the rest of the probability to all other words, in
-    its suffix's proportions. It is retained if its count times its divergence from the suffix exceeds the Bayesian
-    information criterion's price for the listed words, or if a longer context that ends in it is retained.
+    A sequence is frequent if it occurs ``min_count`` times, however large the corpus. A context lists the words that
+    it frequently precedes, with their counts smoothed by ``prior`` pseudo-counts from its suffix. It leaves the rest
+    of the probability to all other words, in its suffix's proportions. It is retained if its count times its
+    divergence from the suffix exceeds the Bayesian information criterion's price for the listed words, or if a longer
+    context that ends in it is retained.
 
-    Words are split at ASCII white space, with A-Z lowered, and told apart by a 64-bit hash. A null or blank text is
-    just its end. Repeated rows count each time. Without any rows, every token has the probability 1.
+    Words are split at ASCII white space, with A-Z lowered. Words and sequences are told apart by a 64-bit hash. A null
+    or blank text is just its end. Repeated rows count each time. Without any rows, every token has the probability 1.
     """
     spark = docs.sparkSession
-    prepare_checkpoint_dir(spark)
-
-    def count_sequences(shorter: list[np.ndarray]) -> DataFrame:
-        """Count the sequences that are one word longer than the last level's, and frequent without either end."""
-        shipped = spark.sparkContext.broadcast(shorter)
+    folder = scratch_folder(spark)
+
+    def count_sequences(filters: list[np.ndarray]) -> DataFrame:
+        """Count the sequences that are one word longer than the last filter's, and may be frequent without either end.
+
+        ``context`` and ``suffix`` are their keys without the last and the first word. A single word is its own suffix.
+        """
+        shipped = spark.sparkContext.broadcast(filters)
+
+        def candidates(texts: pa.Array) -> np.ndarray:
+            tokens, _ = _tokenise(texts)
+            if not shipped.value:
+                return np.stack([np.zeros_like(tokens[1:]), tokens[1:]])
+            at, keys = np.arange(len(tokens)), tokens
+            for length, blocks in enumerate(shipped.value, 1):
+                passed = np.flatnonzero(_may_contain(blocks, keys))
+                at, keys = at[passed], keys[passed]
+                overlap = np.diff(at) == 1
+                if length > 1:
+                    # A context may start with the end of the text before, but reaches no further back.
+                    overlap &= tokens[at[:-1]] != END
+                left = np.flatnonzero(overlap)
+                pairs = np.stack([keys[left], keys[left + 1]])
+                at, keys = at[left + 1], _sequence_keys(*pairs)
+            return pairs
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            indexes, chunks = [pd.Index(keys) for keys in shipped.value], text_chunks(batches)
+            chunks = text_chunks(batches)
             while True:
                 pending = []
                 for chunk in chunks:
-                    tokens, _ = _tokenise(chunk["text"])
-                    pending.append(_extend(tokens, _number(tokens, indexes), indexes)[1] if indexes else tokens[1:])
-                    if sum(map(len, pending)) >= TALLY_SIZE:
+                    pending.append(candidates(chunk["text"]))
+                    if sum(pairs.shape[1] for pairs in pending) >= TALLY_SIZE:
                         break
                 if not pending:
                     return
-                keys, counts = np.unique(np.concatenate(pending), return_counts=True)
-                yield from pa.table({"key": keys, "count": counts}).to_batches(100_000)
-
-        partial = docs.select("text").mapInArrow(tally, "key bigint, count bigint")
-        return partial.groupBy("key").agg(F.sum("count").alias("count"))
-
-    counted = count_sequences([]).checkpoint()
-    word_counts = counted.withColumnRenamed("key", "word")
-    n_tokens, n_distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    keys, counts = [], []
-    while True:
-        frequent = counted.where(F.col("count") >= max(min_count, min_share * n_tokens)).toArrow().sort_by("key")
-        keys.append(frequent["key"].to_numpy())
-        counts.append(frequent["count"].to_numpy())
-        if len(keys) > max_context or not len(frequent):
-            break
-        counted = count_sequences(list(keys))
-
-    root = (counts[0] + 1) / (n_tokens + n_distinct + 1)
-    levels = _grow_tree(keys, counts, root, prior, price=math.log(n_tokens + 1) / 2)
-    return SuffixTree(word_counts, n_tokens, n_distinct, counts[0], levels)
-
-
-def _grow_tree(
-    keys: list[np.ndarray], counts: list[np.ndarray], root: np.ndarray, prior: float, price: float
-) -> list[Level]:
-    """Smooth each context's distribution, test its divergence, and retain the suffixes of those that pass."""
-    in_tree, log_backoff, log_lift, suffixes = [], [], [np.zeros(len(root))], [None]
-    probability = root
-    for length in range(1, len(keys)):
-        context, word = np.divmod(keys[length], len(root))
-        suffix = word if length == 1 else np.searchsorted(keys[length - 1], suffixes[-1][context] * len(root) + word)
-        occurrences, n_contexts = counts[length - 1], len(keys[length - 1])
-
-        inherited = probability[suffix]
-        probability = (counts[length] + prior * inherited) / (occurrences[context] + prior)
-        rest, inherited_rest = (
-            np.maximum(1 - np.bincount(context, listed, n_contexts), LEAST_REST) for listed in (probability, inherited)
+                context, suffix = np.hstack(pending)
+                pending.clear()
+                # This order brings equal pairs together, and equal contexts too, so that the shuffle compresses well.
+                order = np.argsort(context ^ (suffix & 0xFFFFFFFF))
+                context, suffix = context[order], suffix[order]
+                is_first = np.ones(len(order), bool)
+                is_first[1:] = (context[1:] != context[:-1]) | (suffix[1:] != suffix[:-1])
+                firsts = np.flatnonzero(is_first)
+                columns = [context[firsts], suffix[firsts], np.diff(firsts, append=len(order))]
+                yield from pa.table(columns, ["context", "suffix", "count"]).to_batches(100_000)
+
+        partial = docs.select("text").mapInArrow(tally, "context bigint, suffix bigint, count bigint")
+        return partial.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
+
+    @F.arrow_udf("bigint")
+    def sequence_key(context: pa.Array, suffix: pa.Array) -> pa.Array:
+        return pa.array(_sequence_keys(context.to_numpy(), suffix.to_numpy()))
+
+    count_sequences([]).select(F.col("suffix").alias("key"), "count").write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    n_tokens, n_distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+
+    # ``path`` has the keys of a sequence and of all its suffixes: its way to the root of the tree.
+    frequent = words.where(F.col("count") >= min_count).withColumns(
+        {"probability": (F.col("count") + 1) / (n_tokens + n_distinct + 1), "path": F.array("key")}
+    )
+    probability, inherited, occurrences = F.col("probability"), F.col("inherited"), F.col("occurrences")
+    filters, levels = [], []
+    for length in range(2, max_context + 2):
+        filters = [*filters, _bloom_filter(frequent)]
+        level = (
+            count_sequences(filters)
+            .where(F.col("count") >= min_count)
+            .join(frequent.select("key", "count", "path").toDF("context", "occurrences", "context_path"), "context")
+            .join(frequent.select("key", "probability", "path").toDF("suffix", "inherited", "path"), "suffix")
+            .withColumn("key", sequence_key("context", "suffix"))
+            .withColumn("path", F.array_append("path", F.col("key")))
+            .withColumn("probability", (F.col("count") + prior * inherited) / (occurrences + prior))
         )
-        divergence = rest * np.log(rest / inherited_rest)
-        divergence += np.bincount(context, probability * np.log(probability / inherited), n_contexts)
-
-        in_tree.append(occurrences * divergence > price * np.bincount(context, minlength=n_contexts))
-        log_backoff.append(np.log10(rest / inherited_rest))
-        log_lift.append(np.log10(probability / root[word]))
-        suffixes.append(suffix)
+        level.drop("suffix").write.parquet(f"{folder}/length-{length}")
+        frequent = spark.read.parquet(f"{folder}/length-{length}")
+        levels.append(frequent)
+
+    terms = words.withColumns({"log_count": F.log10(F.col("count") + 1), "log_lift": F.lit(0.0)})
+    if levels:
+        listed = reduce(DataFrame.unionByName, levels)
+        rest = F.greatest(1 - F.sum(probability), F.lit(LEAST_REST))
+        backoff = rest / F.greatest(1 - F.sum(inherited), F.lit(LEAST_REST))
+        divergence = F.sum(probability * F.log(probability / inherited)) + rest * F.log(backoff)
+        price = F.count("*") * math.log(n_tokens + 1) / 2
+        tested = listed.groupBy("context", "context_path", "occurrences").agg(
+            F.log10(backoff).alias("log_backoff"), (occurrences * divergence > price).alias("passes")
+        )
+        tested.write.parquet(f"{folder}/contexts")
+        tested = spark.read.parquet(f"{folder}/contexts")
+        retained = tested.where(F.col("passes")).select(F.explode("context_path").alias("context")).distinct()
+        nodes = tested.join(retained, "context", "left_semi").select("context", "occurrences", "log_backoff")
+
+        # A node adds its backoff to whatever follows it. A listed word trades that for its own gain over the suffix.
+        gains = listed.join(nodes.drop("occurrences"), "context").select(
+            "key", "count", (F.log10(probability / inherited) - F.col("log_backoff")).alias("log_lift")
+        )
+        lifts = nodes.toDF("key", "count", "log_lift").unionByName(gains)
+        terms = terms.unionByName(lifts.withColumn("log_count", F.lit(0.0)))
 
-    in_tree.append(np.zeros(len(keys[-1]), bool))
-    log_backoff.append(np.zeros(len(keys[-1])))
-    for length in range(len(keys) - 1, 0, -1):
-        in_tree[length - 1][suffixes[length][in_tree[length]]] = True
-    return [Level(*columns) for columns in zip(keys, in_tree, log_backoff, log_lift)]
+    sequences = terms.groupBy("key").agg(
+        F.max("count").alias("count"), F.sum("log_count").alias("log_count"), F.sum("log_lift").alias("log_lift")
+    )
+    sequences.write.parquet(f"{folder}/sequences")
+    return SuffixTree(spark.read.parquet(f"{folder}/sequences"), max_context, n_tokens, n_distinct)
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 2_000_000) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the text's log10 probability, with each token predicted by the longest context in the tree, and
     ``base_score`` is the same under the root alone. All unknown words share one count. A null or blank text is one
     token, its end. Every row is scored by itself, whatever its id. Other columns are ignored.
+
+    Up to ``broadcast_rows`` of the commonest sequences are looked up within the tasks, and all others are joined.
     """
-    prepare_checkpoint_dir(docs.sparkSession)
-    # A broadcast names its classes instead of carrying them, so the levels travel as plain tuples.
-    shipped = docs.sparkSession.sparkContext.broadcast((tree.frequent_counts, list(map(tuple, tree.levels))))
+    spark, max_context = docs.sparkSession, tree.max_context
+    prepare_checkpoint_dir(spark)
+
+    # The number of distinct counts grows only with the square root of the number of tokens.
+    histogram = tree.sequences.groupBy("count").agg(F.count("*").alias("n_rows")).toArrow().to_pandas()
+    rows_from = histogram.set_index("count")["n_rows"].sort_index(ascending=False).cumsum()
+    is_common = F.col("count") > max(rows_from.index[rows_from > broadcast_rows], default=0)
+    common = tree.sequences.where(is_common).select("key", "log_count", "log_lift").toArrow()
+    shipped = spark.sparkContext.broadcast([_bloom_filter(tree.sequences), *(c.to_numpy() for c in common.columns)])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent_counts, levels = shipped.value[0], list(map(Level._make, shipped.value[1]))
-        indexes = [pd.Index(level.keys) for level in levels]
-        # The extra entry is for the number -1, which other words have.
-        log_counts = np.append(np.log10(frequent_counts + 1), 0)
+        blocks, common_keys, log_counts, log_lifts = shipped.value
+        index = pd.Index(common_keys)
         for chunk in text_chunks(batches):
             tokens, bounds = _tokenise(chunk["text"])
-            numbers = _number(tokens, indexes)
-
-            # Longer contexts overwrite or amend what shorter ones have said of the next token.
-            lift = np.zeros(len(tokens))
-            for contexts, longer, context_at, sequence_at in zip(levels, levels[1:], numbers, numbers[1:]):
-                at = np.flatnonzero(np.append(contexts.in_tree, False)[context_at[:-1]]) + 1
-                lift[at] += contexts.log_backoff[context_at[at - 1]]
-                listed = at[sequence_at[at] >= 0]
-                lift[listed] = longer.log_lift[sequence_at[listed]]
-
-            rare = np.flatnonzero(numbers[0][1:] < 0) + 1
+            keys = [tokens]
+            for _ in range(max_context):
+                keys.append(_sequence_keys(np.roll(keys[-1], 1), keys[-1]))
+
+            log_count, log_lift = np.zeros((2, len(tokens)))
+            is_rare = np.zeros((len(tokens), len(keys)), bool)
+            at = np.arange(1, len(tokens))
+            for depth, ending_at in enumerate(keys):
+                # The tree has a sequence only if it has its suffix, so each length looks at fewer places.
+                at = at[_may_contain(blocks, ending_at[at])]
+                numbers = index.get_indexer(ending_at[at])
+                is_rare[at[numbers < 0], depth] = True
+                found, numbers = at[numbers >= 0], numbers[numbers >= 0]
+                log_count[found] += log_counts[numbers]
+                log_lift[found] += log_lifts[numbers]
+
+            rare_bounds = np.searchsorted(np.flatnonzero(is_rare), bounds * len(keys))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_tokens": np.diff(bounds),
-                    "log_counts": np.add.reduceat(log_counts[numbers[0]], bounds[:-1]),
-                    "log_lift": np.add.reduceat(lift, bounds[:-1]),
-                    "rare_words": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens[rare]),
+                    "n_known": np.add.reduceat(log_count > 0, bounds[:-1], dtype=np.int64),
+                    "log_count": np.add.reduceat(log_count, bounds[:-1]),
+                    "log_lift": np.add.reduceat(log_lift, bounds[:-1]),
+                    "rare_keys": pa.ListArray.from_arrays(rare_bounds, np.column_stack(keys)[is_rare]),
                 }
             )
 
     walked = (
         docs.select(F.col("doc_id").cast("bigint"), "text")
         .mapInArrow(
-            walk, "doc_id bigint, n_tokens bigint, log_counts double, log_lift double, rare_words array<bigint>"
+            walk,
+            "doc_id bigint, n_tokens bigint, n_known bigint, log_count double, log_lift double, "
+            "rare_keys array<bigint>",
         )
         .withColumn("row_id", F.monotonically_increasing_id())
         .checkpoint()
     )
-    # The tasks have dealt with the frequent words, so this join has no hot key.
+    # The tasks have dealt with the common sequences, so this join has no hot key.
     rare = (
-        walked.select("row_id", F.explode("rare_words").alias("word"))
-        .join(tree.word_counts, "word")
+        walked.select("row_id", F.explode("rare_keys").alias("key"))
+        .join(tree.sequences.where(~is_common), "key")
         .groupBy("row_id")
-        .agg(F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
+        .agg(
+            F.count_if(F.col("log_count") > 0).alias("n_rare_known"),
+            F.sum("log_count").alias("rare_log_count"),
+            F.sum("log_lift").alias("rare_log_lift"),
+        )
     )
     log_total = math.log10(tree.n_tokens + tree.n_distinct + 1)
-    base_score = F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * log_total
-    score = base_score + F.col("log_lift")
+    base_score = F.col("log_count") + F.col("rare_log_count") - F.col("n_tokens") * log_total
+    score = base_score + F.col("log_lift") + F.col("rare_log_lift")
     return (
-        walked.withColumn("n_frequent", F.col("n_tokens") - F.size("rare_words"))
-        .join(rare, "row_id", "left")
-        .fillna(0, ["n_rare_known", "rare_log_counts"])
+        walked.join(rare, "row_id", "left")
+        .fillna(0, ["n_rare_known", "rare_log_count", "rare_log_lift"])
         .select(
             "doc_id",
             "n_tokens",
-            (F.col("n_frequent") + F.col("n_rare_known")).alias("n_known"),
+            (F.col("n_known") + F.col("n_rare_known")).alias("n_known"),
             base_score.alias("base_score"),
             score.alias("score"),
             F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
@@ -229,22 +281,31 @@ def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds, END), words.bounds + np.arange(len(words.bounds)) + 1
 
 
-def _number(tokens: np.ndarray, indexes: list[pd.Index]) -> list[np.ndarray]:
-    """For each length, the number of the frequent sequence that ends at each token, or -1."""
-    numbers = [indexes[0].get_indexer(tokens)]
-    for index in indexes[1:]:
-        at, keys = _extend(tokens, numbers, indexes)
-        numbers.append(np.full(len(tokens), -1))
-        numbers[-1][at] = index.get_indexer(keys)
-    return numbers
-
-
-def _extend(tokens: np.ndarray, numbers: list[np.ndarray], indexes: list[pd.Index]) -> tuple[np.ndarray, np.ndarray]:
-    """The last tokens and the keys of the sequences that two overlapping ones of the greatest length make up."""
-    longest = numbers[-1]
-    possible = (longest[:-1] >= 0) & (longest[1:] >= 0)
-    if len(numbers) > 1:
-        # A context may start with the end of the text before, but reaches no further back.
-        possible &= tokens[:-1] != END
-    at = np.flatnonzero(possible) + 1
-    return at, longest[at - 1] * len(indexes[0]) + numbers[0][at]
+def _sequence_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The hashes of sequences, from their hashes without the last word and without the first."""
+    keys = context.view(np.uint64) * MIXING_FACTORS[0] + suffix.view(np.uint64)
+    keys ^= keys >> 33
+    keys *= MIXING_FACTORS[1]
+    keys ^= keys >> 33
+    return keys.view(np.int64)
+
+
+def _bloom_filter(sequences: DataFrame) -> np.ndarray:
+    """The blocks of a Bloom filter over the column ``key``. Their number is a power of two."""
+    blocks = np.zeros(min(1 << (sequences.count() // 4).bit_length(), MAX_FILTER_BLOCKS), np.int64)
+    bits = F.lit(0)
+    for shift in FILTER_SHIFTS:
+        place = F.shiftright("key", shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    block = F.col("key").bitwiseAND(len(blocks) - 1).cast("int")
+    filled = sequences.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()
+    return blocks
+
+
+def _may_contain(blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """True for every key that went into the Bloom filter, and for a few others."""
+    bits = np.zeros_like(keys)
+    for shift in FILTER_SHIFTS:
+        bits |= 1 << (keys >> shift & 63)
+    return blocks[keys & (len(blocks) - 1)] & bits == bits

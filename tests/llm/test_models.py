@@ -189,6 +189,37 @@ def test_suffix_tree_scores_match_a_plain_model(spark):
     np.testing.assert_allclose(sorted(map(tuple, result)), sorted(expected), rtol=1e-9)
 
 
+def test_a_rare_phrase_is_learnt_however_large_the_corpus(spark):
+    filler = spark.range(700).select(F.repeat(F.lit("la "), 10_000).alias("text"))
+    phrases = spark.range(5).select(F.lit("red fox").alias("text"))
+    tree = language_model.fit_suffix_tree(filler.unionByName(phrases))
+    docs = documents(spark, [(1, "la red fox la"), (2, "la fox red la")])
+    seen, swapped = sorted(language_model.score_texts(docs, tree).collect())
+
+    root = (5 + 1) / (tree.n_tokens + tree.n_distinct + 1)
+    assert seen.base_score == pytest.approx(swapped.base_score)
+    assert seen.score - swapped.score == pytest.approx(math.log10((5 + 8 * root) / (8 * root)))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 20])
+def test_scores_stay_exact_when_the_tree_outgrows_the_broadcast_and_the_filters(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(language_model, "MAX_FILTER_BLOCKS", 1)
+    rng = random.Random(4)
+    phrases = ["red fox runs far", "old fox runs home", "old dog sleeps", "la la la la"]
+    texts = [" ".join(rng.choices([*phrases, prose(rng, 2, 40)], k=rng.randint(0, 12))) for _ in range(150)]
+    plain = PlainSuffixTree(texts[:120])
+    assert {len(context) for context in plain.retained} == {0, 1, 2, 3}
+
+    rows = list(enumerate([*texts, None, "words never seen"]))
+    tree = language_model.fit_suffix_tree(documents(spark, rows[:120]))
+    result = sorted(language_model.score_texts(documents(spark, rows), tree, broadcast_rows).collect())
+    expected = [
+        (sum(token in plain.words for token in tokens_of(text)), plain.score(text, 0), plain.score(text, 3))
+        for _, text in rows
+    ]
+    np.testing.assert_allclose([(row.n_known, row.base_score, row.score) for row in result], expected, rtol=1e-9)
+
+
 def test_a_suffix_tree_without_texts_gives_every_text_the_probability_one(spark):
     tree = language_model.fit_suffix_tree(documents(spark, []))
     scored = language_model.score_texts(documents(spark, ODD_ROWS), tree).collect()
