@@ -28,6 +28,11 @@ from oddsmill.sources.staging import prepare_checkpoint_dir, scratch_folder
 UNIT_BREAKS = {"line": rb"\n", "paragraph": rb"\n[ \t\r]*+\n"}
 ANCHOR_WORDS = 8
 
+# A match may be chance if it has at most this many words and bytes without white space, in at most this many documents.
+CHANCE_WORDS = 2
+CHANCE_BYTES = 20
+CHANCE_DOCS = 2
+
 LINE_PADDING = " \t\r"
 # The rank of the empty suffix, which comes before all others.
 EMPTY_SUFFIX = -(1 << 63)
@@ -41,7 +46,7 @@ def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the later copies of runs of lines that have 50 characters or more."""
+    """All documents without the later copies of lines and of runs of lines, but for chance matches."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return remove_repeated_runs(docs.select("doc_id", "text"))
 
@@ -179,11 +184,12 @@ def _merge_spans(words: Words, first: np.ndarray, stop: np.ndarray) -> dict[int,
     return spans
 
 
-def remove_repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1, block_size: int = 8192) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_chars: int = 1, min_lines: int = 1, block_size: int = 8192) -> DataFrame:
     """Delete each line that lies in a run of lines which also starts at an earlier place.
 
-    Only runs of at least ``min_lines`` lines and ``min_chars`` characters count, so a short line goes only as part of
-    something longer. Lines are compared without the padding at their ends. Blank lines are skipped, and stay.
+    Runs of any length count, unless ``min_lines`` or ``min_chars`` is raised. The exception is a run of one or two
+    short words, which may match by chance: its lines go only if more than ``CHANCE_DOCS`` documents have them. Lines
+    are compared without the padding at their ends. Blank lines are skipped, and stay.
 
     All columns are kept, with ``text`` cut. ``removed_runs`` has the first and last original line number of each
     deleted stretch, and ``n_removed_lines`` counts its lines; columns with these names are replaced. A null text
@@ -196,20 +202,38 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int =
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(LINE_PADDING)))
     line_ids = F.transform(F.array_remove(trimmed, ""), lambda line: F.xxhash64(line))
     sequences = docs.select(*keys, line_ids.alias("lines")).distinct().checkpoint()
+    common_lines = measure_lookup(
+        sequences.select(F.explode(F.array_distinct("lines")).alias("line"))
+        .groupBy("line")
+        .count()
+        .where(F.col("count") > CHANCE_DOCS)
+        .select("line")
+    )
+    all_lines = sequences.select("doc", "version", F.posexplode("lines").alias("position", "line"))
+    common_positions = (
+        lookup_join(all_lines, common_lines, ["line"], "left_semi")
+        .groupBy("doc", "version")
+        .agg(F.collect_list("position").alias("common"))
+    )
     copies = (
         earlier_matches(suffix_array(sequences), block_size)
         .where(F.col("length") >= min_lines)
         .groupBy("doc", "version")
         .agg(F.sort_array(F.collect_list(F.array("position", "length"))).alias("copies"))
+        .join(common_positions, ["doc", "version"], "left")
     )
 
-    def cut_text(text: str, matches: list[list[int]]) -> tuple[str, list[list[int]], int]:
+    def cut_text(text: str, matches: list[list[int]], common: set[int]) -> tuple[str, list[list[int]], int]:
         lines = text.split("\n")
         numbers = [number for number, line in enumerate(lines) if line.strip(LINE_PADDING)]
         chars_before = [0, *accumulate(len(lines[number].strip(LINE_PADDING)) for number in numbers)]
         runs = []
         for position, length in matches:
-            if chars_before[position + length] - chars_before[position] >= min_chars:
+            if length <= CHANCE_WORDS:
+                words = " ".join(lines[number] for number in numbers[position : position + length]).encode().split()
+                if len(words) <= CHANCE_WORDS and sum(map(len, words)) <= CHANCE_BYTES:
+                    length = next((n for n in range(length) if position + n not in common), length)
+            if length >= max(min_lines, 1) and chars_before[position + length] - chars_before[position] >= min_chars:
                 if not runs or position > runs[-1][1]:
                     runs.append([position, position])
                 runs[-1][1] = max(runs[-1][1], position + length)
@@ -218,16 +242,18 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int =
         return kept, [(numbers[first], numbers[stop - 1]) for first, stop in runs], len(deleted)
 
     @F.arrow_udf("text string, runs array<struct<first_line: bigint, last_line: bigint>>, n_lines bigint")
-    def cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, matches: pa.Array, common: pa.Array) -> pa.Array:
         run_list = pa.list_(pa.struct({"first_line": pa.int64(), "last_line": pa.int64()}))
         results = (
-            cut_text(text.as_py().decode(errors="replace"), found.as_py()) if found.is_valid else (None, [], 0)
-            for text, found in zip(texts.cast(pa.binary()), matches)
+            cut_text(text.as_py().decode(errors="replace"), found.as_py(), set(positions.as_py() or []))
+            if found.is_valid
+            else (None, [], 0)
+            for text, found, positions in zip(texts.cast(pa.binary()), matches, common)
         )
         return pa.array(results, pa.struct({"text": pa.string(), "runs": run_list, "n_lines": pa.int64()}))
 
     # Texts without any copy don't travel to Python.
-    result = cut(F.when(F.col("copies").isNotNull(), F.col("row.text")), "copies")
+    result = cut(F.when(F.col("copies").isNotNull(), F.col("row.text")), "copies", "common")
     edited = (
         F.col("row")
         .withField("text", F.coalesce("result.text", "row.text"))

@@ -94,6 +94,22 @@ def test_later_runs_of_lines_are_deleted(spark):
     assert all(row[name] == "extra" for row in result for name in CLASHING)
 
 
+# Made-up pages: each one's id, its lines, and the lines that should be left of it.
+SHORT_REPEATS = [
+    (1, "All rights reserved.|a|Read more|b|Yes.|c|Read more", "All rights reserved.|a|Read more|b|Yes.|c"),
+    (2, "d|All rights reserved.|e|Read more|Yes.|f|Yes.", "d|e|Yes.|f|Yes."),
+    (3, "Read more|g|No.|h|No.|i|Menu|Home", "g|No.|h|No.|i|Menu|Home"),
+    (4, "Menu|Home|j|https://example.org/imprint", "Home|j|https://example.org/imprint"),
+    (5, "https://example.org/imprint|k|Menu", "k"),
+]
+
+
+def test_short_repeated_runs_are_deleted_but_chance_matches_stay(spark):
+    docs = documents(spark, [(doc_id, lines.replace("|", "\n")) for doc_id, lines, _ in SHORT_REPEATS])
+    result = {row.doc_id: row.text.replace("\n", "|") for row in repeats.remove_repeated_runs(docs).collect()}
+    assert result == {doc_id: left for doc_id, _, left in SHORT_REPEATS}
+
+
 def test_the_suffix_array_is_sorted_and_has_the_right_common_prefixes(spark, as_if_large):
     rng = random.Random(4)
     sequences = {doc: rng.choices([-3, 1, 2], [1, 6, 2], k=rng.randint(1, 8)) for doc in range(40)} | {40: [1] * 8}
