@@ -28,10 +28,9 @@ from oddsmill.sources.staging import prepare_checkpoint_dir, scratch_folder
 UNIT_BREAKS = {"line": rb"\n", "paragraph": rb"\n[ \t\r]*+\n"}
 ANCHOR_WORDS = 8
 
-# A match may be chance if it has at most this many words and bytes without white space, in at most this many documents.
+# A match within one or two documents may be chance if it has at most this many words, and bytes without white space.
 CHANCE_WORDS = 2
 CHANCE_BYTES = 20
-CHANCE_DOCS = 2
 
 LINE_PADDING = " \t\r"
 # The rank of the empty suffix, which comes before all others.
@@ -40,7 +39,7 @@ BLOCKS_PER_MERGE = 64
 
 
 def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the later copies of lines of 20 words or more, and of any passage of 50."""
+    """All documents without the later copies of lines and of any passage of 50 words, but for chance matches."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return remove_repeated_units(docs)
 
@@ -63,10 +62,11 @@ class Units(NamedTuple):
     stop: np.ndarray  # the number of the word after the last
     digest: np.ndarray
     anchor: np.ndarray  # equal for equal digests, and shared by neighbouring passages
+    is_short: np.ndarray  # whether it could match by chance
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_words: int = 20, passage_words: int | None = 50
+    docs: DataFrame, unit: str = "line", min_words: int = 1, passage_words: int | None = 50
 ) -> DataFrame:
     """Each row's ``doc_id``, remaining ``text``, ``removed_spans`` and ``n_removed_chars``.
 
@@ -75,6 +75,8 @@ def remove_repeated_units(
     lowered and white space collapsed. The earliest occurrence of each stays, and the others are cut from their first
     word to their last. Spans are in code points of the original text, with the end excluded.
 
+    A line or paragraph of one or two short words may match by chance, so it is cut only if three or more rows have it.
+
     There are as many passages as words, so they are first grouped by their anchor: the lowest hash of their
     ``ANCHOR_WORDS``-word shingles, which about twenty neighbours share. Digests are shuffled only if their anchor is in
     another document as well. Both steps are aggregations, so a passage that is in every document is no hot key.
@@ -93,14 +95,17 @@ def remove_repeated_units(
         first, stop = edges[:-1][is_long], edges[1:][is_long]
         digests = [xxhash.xxh3_64_intdigest(words.hashes[a:b].data) for a, b in zip(first.tolist(), stop.tolist())]
         digest = np.array(digests, np.uint64).view(np.int64)
-        units = Units(first, stop, digest, digest)
+        bytes_before = np.append(0, np.cumsum(words.ends - words.starts))
+        is_short = (stop - first <= CHANCE_WORDS) & (bytes_before[stop] - bytes_before[first] <= CHANCE_BYTES)
+        units = Units(first, stop, digest, digest, is_short)
         if passage_words:
             width = min(ANCHOR_WORDS, passage_words)
             lowest, covered = window_hashes(words.hashes, width), 1
             while step := min(covered, passage_words - width + 1 - covered):
                 lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
             at = words.whole_windows(passage_words)
-            passages = Units(at, at + passage_words, window_hashes(words.hashes, passage_words)[at], lowest[at])
+            digest = window_hashes(words.hashes, passage_words)[at]
+            passages = Units(at, at + passage_words, digest, lowest[at], np.zeros(len(at), bool))
             units = Units(*map(np.concatenate, zip(units, passages)))
         return words, units
 
@@ -113,8 +118,12 @@ def remove_repeated_units(
         for chunk in text_chunks(batches):
             words, units = find_units(chunk["text"])
             rows = words.row[units.first]
-            changes = np.flatnonzero(np.diff(units.anchor + rows, prepend=0))
-            yield pa.record_batch({"anchor": units.anchor[changes], "doc": chunk["doc"].take(rows[changes])})
+            in_row = units.anchor + rows
+            is_new = np.diff(in_row, prepend=0) != 0
+            # The rows that have a short unit are counted, so each row names it just once.
+            is_new[units.is_short] = ~pd.Index(in_row[units.is_short]).duplicated()
+            columns = [units.anchor[is_new], chunk["doc"].take(rows[is_new]), units.is_short[is_new]]
+            yield pa.record_batch(columns, ["anchor", "doc", "is_short"])
 
     def emit_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -129,8 +138,9 @@ def remove_repeated_units(
             words, units = find_units(chunk["text"])
             rows = words.row[units.first]
             is_own = is_listed(units.anchor, rows, chunk["own_anchors"])
+            is_chance = is_own & units.is_short
             is_own[~is_own] = is_listed(units.digest[~is_own], rows[~is_own], chunk["first_digests"])
-            is_later = ~is_own | pd.Index(units.digest + rows).duplicated()
+            is_later = (~is_own | pd.Index(units.digest + rows).duplicated()) & ~is_chance
 
             texts, spans = chunk["text"].cast(pa.binary()).to_pylist(), [[] for _ in range(len(chunk))]
             for row, byte_spans in _merge_spans(words, units.first[is_later], units.stop[is_later]).items():
@@ -143,11 +153,12 @@ def remove_repeated_units(
 
     texts = docs.select(_precedence().alias("doc"), F.col("doc_id").cast("bigint"), "text")
     own_anchors = (
-        texts.mapInArrow(emit_anchors, "anchor bigint, doc bigint")
+        texts.mapInArrow(emit_anchors, "anchor bigint, doc bigint, is_short boolean")
         .groupBy("anchor")
-        .agg(F.min("doc").alias("doc"), F.max("doc").alias("last_doc"))
-        .where(F.col("doc") == F.col("last_doc"))
-        .select("doc", "anchor")
+        .agg(F.min("doc").alias("doc"), F.max("doc").alias("last_doc"), F.count_if("is_short").alias("n_short"))
+        # The two documents of a chance match both own it.
+        .where((F.col("doc") == F.col("last_doc")) | F.col("n_short").between(1, 2))
+        .select(F.explode(F.array_distinct(F.array("doc", "last_doc"))).alias("doc"), "anchor")
         # A document's anchors are scattered over all tasks, so collecting them before the shuffle would gain nothing.
         .repartition("doc")
         .groupBy("doc")
@@ -188,8 +199,8 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = 1, min_lines: int = 1
     """Delete each line that lies in a run of lines which also starts at an earlier place.
 
     Runs of any length count, unless ``min_lines`` or ``min_chars`` is raised. The exception is a run of one or two
-    short words, which may match by chance: its lines go only if more than ``CHANCE_DOCS`` documents have them. Lines
-    are compared without the padding at their ends. Blank lines are skipped, and stay.
+    short words, which may match by chance: its lines go only if three or more documents have them. Lines are
+    compared without the padding at their ends. Blank lines are skipped, and stay.
 
     All columns are kept, with ``text`` cut. ``removed_runs`` has the first and last original line number of each
     deleted stretch, and ``n_removed_lines`` counts its lines; columns with these names are replaced. A null text
@@ -206,7 +217,7 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = 1, min_lines: int = 1
         sequences.select(F.explode(F.array_distinct("lines")).alias("line"))
         .groupBy("line")
         .count()
-        .where(F.col("count") > CHANCE_DOCS)
+        .where(F.col("count") >= 3)
         .select("line")
     )
     all_lines = sequences.select("doc", "version", F.posexplode("lines").alias("position", "line"))

@@ -110,6 +110,13 @@ def test_short_repeated_runs_are_deleted_but_chance_matches_stay(spark):
     assert result == {doc_id: left for doc_id, _, left in SHORT_REPEATS}
 
 
+def test_short_repeated_lines_are_cut_but_chance_matches_stay(spark):
+    docs = documents(spark, [(doc_id, lines.replace("|", "\n")) for doc_id, lines, _ in SHORT_REPEATS])
+    rows = repeats.remove_repeated_units(docs).collect()
+    result = {row.doc_id: "|".join(filter(None, row.text.split("\n"))) for row in rows}
+    assert result == {doc_id: left for doc_id, _, left in SHORT_REPEATS}
+
+
 def test_the_suffix_array_is_sorted_and_has_the_right_common_prefixes(spark, as_if_large):
     rng = random.Random(4)
     sequences = {doc: rng.choices([-3, 1, 2], [1, 6, 2], k=rng.randint(1, 8)) for doc in range(40)} | {40: [1] * 8}
