@@ -64,6 +64,8 @@ def measure_lookup(rows: DataFrame, columns: Sequence[str] | None = None) -> Loo
     for name, kind in measured:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith("array"):
+            row_bytes += BYTES_PER_FIELD * F.coalesce(F.array_size(name) + 2, F.lit(0))
     size = Observation()
     stored = rows.observe(size, F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes")).checkpoint()
     figures = size.get
@@ -136,19 +138,19 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     )
 
 
-def unseen(arrivals: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
+def unseen(arrivals: DataFrame | Lookup, history: DataFrame, keys: list[str]) -> DataFrame:
     """The ``arrivals``, which have distinct keys, whose key is not in ``history``.
 
     A day's arrivals are few beside the history. While their keys fit a broadcast, the history's key
     columns are only scanned and never shuffled.
     """
-    arrived = measure_lookup(arrivals, keys)
+    arrived = arrivals if isinstance(arrivals, Lookup) else measure_lookup(arrivals, keys)
     if arrived.fits_broadcast:
         met_again = history.join(F.broadcast(arrived.rows.select(*keys)), keys, "left_semi")
         known = F.broadcast(met_again.select(*keys).distinct())
     else:
         known = history.select(*keys).distinct()
-    return arrived.rows.join(known, keys, "left_anti").select(*arrivals.columns)
+    return arrived.rows.join(known, keys, "left_anti").select(*arrived.rows.columns)
 
 
 class Frame(Enum):

@@ -17,6 +17,8 @@ from oddsmill.plans.markets import flag_fills, token_set, updown_markets
 from oddsmill.plans.merging import drop_copies
 from oddsmill.schemas import FEE_COLUMNS, FETCH_ATTEMPTS, FILL_KEY, FILLS, MARKETS, RANGE_KEY, RAW_LOGS, TRADES
 from oddsmill.settings import CASH, Exchange, is_exchange_fill
+from oddsmill.sources.files import highest_block
+from oddsmill.sources.snapshots import table_paths
 from oddsmill.sources.staging import StagedRun
 
 log = logging.getLogger(__name__)
@@ -36,21 +38,27 @@ MAX_AMOUNT_DIGITS = 38
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: the last block fetched, stored and processed, where to resume, and the fills that await processing."""
+    """One row: the last block fetched, stored and processed, where to resume, and the fills that await processing.
+
+    The two tables' last blocks come from their footers, and only row groups that reach beyond the trades are counted.
+    """
     run = StagedRun(spark, data_dir)
     attempts = spark.read.schema(FETCH_ATTEMPTS).parquet(*run.paths("fetch_attempts", required=False))
-    fills = spark.read.schema(FILLS).parquet(*run.paths("order_fills", required=False))
-    trades = spark.read.schema(TRADES).parquet(*run.paths("trades", required=False))
+    fill_paths = run.paths("order_fills", required=False)
+    stored, processed = highest_block(spark, fill_paths), highest_block(spark, run.paths("trades", required=False))
 
-    last_block = F.coalesce(F.max("block_number"), F.lit(0))
-    saved = attempts.where(F.col("ok")).agg(F.coalesce(F.max("end_block"), F.lit(0))).scalar()
-    processed = trades.agg(last_block).scalar()
-    resume = F.when(F.col("saved_block") > 0, F.col("saved_block")).otherwise(F.col("stored_block")) + 1
+    backlog = spark.read.schema(FILLS).parquet(*fill_paths).where(F.col("block_number") > processed)
+    saved = F.col("saved_block")
     return (
-        fills.withColumn("is_backlog", F.col("block_number") > processed)
-        .agg(last_block.alias("stored_block"), F.count_if("is_backlog").alias("backlog_rows"))
-        .withColumns({"saved_block": saved, "processed_block": processed})
-        .select("saved_block", "stored_block", "processed_block", resume.alias("resume_block"), "backlog_rows")
+        attempts.where(F.col("ok"))
+        .agg(F.coalesce(F.max("end_block"), F.lit(0)).alias("saved_block"))
+        .select(
+            saved,
+            F.lit(stored).cast("bigint").alias("stored_block"),
+            F.lit(processed).cast("bigint").alias("processed_block"),
+            (F.when(saved > 0, saved).otherwise(stored) + 1).alias("resume_block"),
+            backlog.agg(F.count("*")).scalar().alias("backlog_rows"),
+        )
     )
 
 
@@ -78,12 +86,12 @@ def retry_ledger(attempts: DataFrame) -> DataFrame:
 
 def pending_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block ranges that still need a retry; those that have failed more than once are chronic."""
-    return retry_ledger(spark.read.schema(FETCH_ATTEMPTS).parquet(f"{data_dir}/fetch_attempts.parquet"))
+    return retry_ledger(spark.read.schema(FETCH_ATTEMPTS).parquet(*table_paths(spark, data_dir, "fetch_attempts")))
 
 
 def request_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often requests succeed, by their width rounded down to a power of two: the basis for sizing them."""
-    attempts = spark.read.schema(FETCH_ATTEMPTS).parquet(f"{data_dir}/fetch_attempts.parquet")
+    attempts = spark.read.schema(FETCH_ATTEMPTS).parquet(*table_paths(spark, data_dir, "fetch_attempts"))
     width = F.col("end_block") - F.col("start_block") + 1
     return (
         attempts.where(F.col("start_block") <= F.col("end_block"))
@@ -138,7 +146,7 @@ def block_gaps(spark: SparkSession, data_dir: str, max_gap: int = MAX_BLOCK_GAP)
 
     No such gap fits inside a bucket of that width, so only each bucket's first and last block matter.
     """
-    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
+    fills = spark.read.schema(FILLS).parquet(*table_paths(spark, data_dir, "order_fills"))
     block = F.col("block_number")
     buckets = fills.groupBy((block - F.pmod(block, max_gap)).alias("bucket")).agg(
         F.min(block).alias("block_after"), F.max(block).alias("last_block")
@@ -159,9 +167,9 @@ def rebuild_checks(spark: SparkSession, data_dir: str, expected_rows: tuple[int,
     'purity': every fill has a token of an up/down market. 'volume': the number of fills is within the expected
     bounds. 'price_sanity': nearly all trades have a price that could be a probability.
     """
-    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    fills = spark.read.schema(FILLS).parquet(*table_paths(spark, data_dir, "order_fills"))
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
     n_rows, n_bad = F.col("n_rows"), F.col("n_bad")
 
     asset_pairs = fills.groupBy("maker_asset_id", "taker_asset_id").count()
@@ -215,8 +223,8 @@ def chain_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both sides are counted by key and content, so many copies on both sides are never paired with each other.
     """
-    logs = spark.read.schema(RAW_LOGS).parquet(f"{data_dir}/raw_logs.parquet")
-    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
+    logs = spark.read.schema(RAW_LOGS).parquet(*table_paths(spark, data_dir, "raw_logs"))
+    fills = spark.read.schema(FILLS).parquet(*table_paths(spark, data_dir, "order_fills"))
 
     logged = decode_logs(logs).where(F.col("decode_ok"))
     logged_keys = measure_lookup(logged.select(*FILL_KEY).distinct())
@@ -248,7 +256,7 @@ def reconcile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A transaction that is 'unbalanced' has lost or damaged rows.
     """
-    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
+    fills = spark.read.schema(FILLS).parquet(*table_paths(spark, data_dir, "order_fills"))
 
     maker_sells, is_summary = F.col("maker_asset_id") != CASH, F.col("is_summary")
     sold = F.when(maker_sells, F.col("maker_amount_filled")).otherwise(F.col("taker_amount_filled"))
@@ -279,7 +287,7 @@ def block_time_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     'backwards' if it is earlier than the nearest block before it with a plausible time. These are the blocks
     whose headers are worth looking up.
     """
-    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
+    fills = spark.read.schema(FILLS).parquet(*table_paths(spark, data_dir, "order_fills"))
 
     blocks = fills.groupBy("block_number").agg(
         F.count("*").alias("n_fills"), F.min("ts").alias("earliest_ts"), F.max("ts").alias("latest_ts")

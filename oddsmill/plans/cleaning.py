@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.columns import BIGINT_DIGITS, fast_round
 from oddsmill.operators.skew import lookup_join, measure_lookup
-from oddsmill.schemas import CHAIN_ORDER, FILL_KEY, QUANT, TRADE_ORDER, TRADE_TABLES, TRADES, USERS
+from oddsmill.schemas import CHAIN_ORDER, CHAIN_TABLES, FILL_KEY, QUANT, TRADE_ORDER, TRADE_TABLES, TRADES, USERS
 from oddsmill.settings import Exchange
+from oddsmill.sources.files import data_files, describe_writes, literal_path, unescaped
+from oddsmill.sources.snapshots import table_paths
 from oddsmill.sources.staging import StagedRun, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -150,7 +152,7 @@ def clean_all(
 
 def published_quant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quant table in the narrow form that is published: ids and numbers, without texts and directions."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
     return quant_view(trades).select(
         "ts",
         "block_number",
@@ -199,13 +201,13 @@ def store_sorted(rows: DataFrame, table: str, output_path: str) -> DataFrame:
 
 def sort_users(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store the trades' users rows by wallet and time, so that a wallet's history lies together."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
     return store_sorted(users_view(trades), "users", output_path or scratch_folder(spark))
 
 
 def sort_quant(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store the trades' quant rows by event, market and time, so that a market's history lies together."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
     return store_sorted(quant_view(trades), "quant", output_path or scratch_folder(spark))
 
 
@@ -253,6 +255,44 @@ def export_previews(spark: SparkSession, tables: Mapping[str, DataFrame], folder
         return {table: future.result() for table, future in exports.items()}
 
 
+def extend_previews(run: StagedRun) -> None:
+    """Stage the previews that fills, trades, quant and users will have once the run's additions are committed.
+
+    Each preview is saved with the files that it has taken into account. While those are all still there, the only
+    old ones to be opened are those whose rows it showed.
+    """
+    tables, described = {}, {}
+    for table, schema in CHAIN_TABLES.items():
+        files = run.files(table) + data_files(run.spark, [literal_path(f"{run.additions}/{table}.parquet")])
+        described[table] = describe_writes(files)
+        last = run.saved(f"previewed_{table}", {"writes": {}, "shown": []})
+        outranked = set(last["writes"]) - set(last["shown"])
+        if last["writes"].items() <= described[table].items():
+            files = [file for file in files if file.write_id not in outranked]
+        tables[table] = files, run.spark.read.schema(schema).parquet(*(file.literal_path for file in files))
+
+    def export(table: str) -> list[str]:
+        files, rows = tables[table]
+        newest = newest_rows(rows.withColumn("_file_name", unescaped("_metadata.file_name"))).toArrow()
+        shown = run.spark.createDataFrame(newest.drop_columns("_file_name")).coalesce(1)
+        shown.write.csv(f"{run.previews}/{table}", **CSV_OPTIONS)
+        names = set(newest["_file_name"].to_pylist())
+        return sorted({file.write_id for file in files if file.name in names})
+
+    with ThreadPoolExecutor() as pool:
+        exports = {table: pool.submit(inheritable_thread_target(run.spark)(export), table) for table in tables}
+    for table, future in exports.items():
+        run.save(f"previewed_{table}", {"writes": described[table], "shown": future.result()})
+
+
+def read_preview(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The rows of a table's exported preview, with ``row_no``, their place in the file."""
+    # Only a field with nothing in it, not even quotes, is null.
+    reader = spark.read.schema(CHAIN_TABLES[table]).options(**CSV_OPTIONS, multiLine=True, nullValue="\0", lineSep="\n")
+    rows = reader.csv(literal_path(f"{folder}/previews/{table}.csv"), mode="FAILFAST")
+    return rows.withColumn("row_no", F.monotonically_increasing_id() + 1)
+
+
 def latest_trades_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the newest 1000 trades as ``previews/trades.csv``, and number them as they stand in that file."""
     run = StagedRun(spark, data_dir, out_dir)
@@ -264,7 +304,7 @@ def latest_trades_preview(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def keyword_spot_check(spark: SparkSession, data_dir: str, keyword: str = "BTC", n_rows: int = 10) -> DataFrame:
     """The last few trades whose question contains a keyword, for a look at a market one knows."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
     return (
         trades.where(F.col("question").contains(keyword))
         .orderBy(*(F.desc(name) for name in CHAIN_ORDER))

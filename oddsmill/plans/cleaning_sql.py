@@ -10,15 +10,19 @@ def quant_of(trades: str) -> str:
     """
 
 
-def _party(role: str) -> str:
+def _party(role: str, quant: str) -> str:
     return f"""
     SELECT ts, datetime, block_number, transaction_hash, log_index, event_id, market_id, condition_id,
            {role} AS wallet, '{role}' AS role, price,
            IF({role}_direction = 'SELL', -token_amount, token_amount) AS token_amount, usd_amount
-    FROM ({QUANT})
+    FROM ({quant})
     """
 
 
+def users_of(trades: str) -> str:
+    return " UNION ALL ".join(_party(role, quant_of(trades)) for role in ("maker", "taker"))
+
+
 def _last(n_rows: int, trades: str) -> str:
     return f"""
     SELECT row_number() OVER (ORDER BY block_number, log_index, transaction_hash) AS row_no, *
@@ -27,7 +31,7 @@ def _last(n_rows: int, trades: str) -> str:
 
 
 QUANT = quant_of("FROM trades")
-USERS = f"{_party('maker')} UNION ALL {_party('taker')}"
+USERS = users_of("FROM trades")
 
 SORTED_USERS = f"SELECT row_number() OVER (ORDER BY wallet NULLS LAST, {TRADE_ORDER}, role) AS row_no, * FROM ({USERS})"
 

@@ -1,30 +1,31 @@
 """From the logs that a chain node returned to fills, and to the trades, quant and users that follow from them."""
 
 import logging
-from collections import Counter
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.columns import WORD_BYTES, hex_to_decimal, node_number, utc_text
-from oddsmill.operators.skew import first_per_key, lookup_join, measure_lookup, unseen
+from oddsmill.operators.key_index import unstored
+from oddsmill.operators.skew import first_per_key, lookup_join, measure_lookup
 from oddsmill.plans.cleaning import export_previews
 from oddsmill.plans.markets import flag_fills, token_set, updown_markets
 from oddsmill.plans.processing import build_token_map, derive_trade_tables, extend_trade_tables, extract_trades
 from oddsmill.schemas import (
     AMOUNT_COLUMNS,
     BLOCK_HEADERS,
+    BLOCK_KEY,
     FILL_KEY,
     FILLS,
-    LOG_INDEX,
     MARKETS,
     RAW_LOGS,
     TRADE_TABLES,
     TRADES,
 )
-from oddsmill.settings import CTF_EXCHANGE, FILL_EVENT, NEG_RISK_EXCHANGE, UNKNOWN, Exchange
-from oddsmill.sources.staging import StagedRun, data_files
+from oddsmill.sources.files import highest_block
+from oddsmill.sources.logs import bare_hex, index_logs, is_fill_log, label_logs, stored_logs
+from oddsmill.sources.snapshots import table_paths
+from oddsmill.sources.staging import StagedRun
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,6 @@ DATA_WORDS = ["maker_asset_id", "taker_asset_id", *AMOUNT_COLUMNS]
 WORD_DIGITS = 2 * WORD_BYTES
 ADDRESS_DIGITS = 40
 
-BLOCK_KEY = ["block_range", "block_number"]
 # A request with more untimed blocks than this has only its first header looked up.
 MAX_HEADER_LOOKUPS = 3
 SECONDS_PER_BLOCK = 2
@@ -45,40 +45,6 @@ FIRST_UPDOWN_BLOCK = 69_000_000
 # Decoding
 
 
-def bare_hex(text: Column) -> Column:
-    """Hex as lower-case digits alone. Nodes give it in either case, with or without ``0x``."""
-    lowered = F.lower(text)
-    return F.substr(lowered, F.when(lowered.startswith("0x"), 3).otherwise(1))
-
-
-def label_logs(logs: DataFrame) -> DataFrame:
-    """Add each log's ``contract``, ``signature`` and ``event_name``; 'Unknown' where it isn't the exchange's.
-
-    ``transaction_hash`` becomes ``0x`` and lower-case digits.
-    """
-    exchange = Exchange.of(logs.sparkSession)
-    address = bare_hex(F.col("address"))
-    signature = F.coalesce(bare_hex(F.get("topics", 0)), F.lit(""))
-    contract = (
-        F.when(address == exchange.ctf_address, CTF_EXCHANGE)
-        .when(address == exchange.neg_risk_address, NEG_RISK_EXCHANGE)
-        .otherwise(UNKNOWN)
-    )
-    return logs.withColumns(
-        {
-            "transaction_hash": F.concat(F.lit("0x"), bare_hex(F.col("transaction_hash"))),
-            "contract": contract,
-            "signature": signature,
-            "event_name": F.when(signature == exchange.fill_signature, FILL_EVENT).otherwise(UNKNOWN),
-        }
-    )
-
-
-def is_fill_log() -> Column:
-    """Whether a row of ``label_logs`` is a fill event of one of the exchange's contracts."""
-    return (F.col("contract") != UNKNOWN) & (F.col("event_name") == FILL_EVENT)
-
-
 def decode_logs(logs: DataFrame) -> DataFrame:
     """The exchange's fill logs, with their topics and data words decoded into columns.
 
@@ -111,7 +77,7 @@ def decode_logs(logs: DataFrame) -> DataFrame:
 
 def classify_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed logs and transactions per contract and signature: what ingestion keeps and what it ignores."""
-    logs = spark.read.schema(RAW_LOGS).parquet(f"{data_dir}/raw_logs.parquet")
+    logs = spark.read.schema(RAW_LOGS).parquet(*table_paths(spark, data_dir, "raw_logs"))
     return (
         label_logs(logs)
         .groupBy("contract", "signature", "event_name")
@@ -121,7 +87,7 @@ def classify_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_fill_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics and 256-bit words of every landed fill log, decoded exactly."""
-    logs = spark.read.schema(RAW_LOGS).parquet(f"{data_dir}/raw_logs.parquet")
+    logs = spark.read.schema(RAW_LOGS).parquet(*table_paths(spark, data_dir, "raw_logs"))
     return decode_logs(logs).select(*FILL_KEY, "contract", "order_hash", "maker", "taker", *DATA_WORDS, "decode_ok")
 
 
@@ -170,48 +136,16 @@ def block_times(logs: DataFrame, headers: DataFrame) -> DataFrame:
 
 def resolve_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged block's time, whether it comes from a log, a header or an estimate, and its number of logs."""
-    logs = spark.read.schema(RAW_LOGS).parquet(f"{data_dir}/raw_logs.parquet")
-    header_paths = StagedRun(spark, data_dir).paths("block_headers", required=False)
+    logs = spark.read.schema(RAW_LOGS).parquet(*table_paths(spark, data_dir, "raw_logs"))
+    header_paths = table_paths(spark, data_dir, "block_headers", required=False)
     headers = spark.read.schema(BLOCK_HEADERS).parquet(*header_paths)
     return block_times(logs, headers).select(*BLOCK_KEY, "ts", "ts_source", "n_logs")
 
 
-# The index of landed logs
-
-
-def index_logs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Bring ``log_index`` up to date, and return it: the blocks, requests and stated times in each landed file.
-
-    Block numbers land as text, which Parquet can't skip by. With the index, a file is scanned once when it is new,
-    and is opened again only if a job wants one of its blocks.
-    """
-    run = StagedRun(spark, data_dir, out_dir)
-    files, indexed = data_files(spark, run.paths("raw_logs")), run.saved("indexed_logs", {})
-    # The files of one write may land one after another, so they are counted.
-    writes = Counter(file.write_id for file in files)
-    if new_paths := [file.literal_path for file in files if indexed.get(file.write_id) != writes[file.write_id]]:
-        (
-            label_logs(spark.read.schema(RAW_LOGS).parquet(*new_paths))
-            .groupBy(
-                "_metadata.file_path",
-                F.col("_metadata.file_modification_time").alias("landed_at"),
-                "block_range",
-                node_number(F.col("block_number")).alias("block_number"),
-                "block_timestamp",
-            )
-            .agg(F.count_if(is_fill_log()).alias("n_fill_logs"))
-            .sortWithinPartitions("block_number")
-            .write.parquet(f"{run.additions}/log_index.parquet")
-        )
-        run.save("indexed_logs", writes)
-        run.commit()
-    return spark.read.schema(LOG_INDEX).parquet(*run.paths("log_index", required=False))
-
-
 def read_blocks(run: StagedRun, index: DataFrame, due: DataFrame) -> DataFrame:
-    """The logs of the files with fills of the ``due`` rows of the index, with a numeric ``block_number``.
+    """The stored logs of the partitions with fills of the ``due`` rows of the index, with a numeric ``block_number``.
 
-    Those of the due blocks have their ``ts`` and ``datetime``, or null if no time is known. The files' other logs
+    Those of the due blocks have their ``ts`` and ``datetime``, or null if no time is known. The partitions' other logs
     come along, and the caller leaves them out.
     """
     spark = index.sparkSession
@@ -227,10 +161,7 @@ def read_blocks(run: StagedRun, index: DataFrame, due: DataFrame) -> DataFrame:
         .select(*BLOCK_KEY, F.col("ts").alias("corrected_ts"))
     )
 
-    # Files may expire while the index still lists them.
-    holders = {unquote(row.file_path) for row in due.select("file_path").distinct().collect()}
-    paths = [file.literal_path for file in data_files(spark, run.paths("raw_logs")) if file.path in holders]
-    logs = spark.read.schema(RAW_LOGS).parquet(*paths).withColumn("block_number", node_number(F.col("block_number")))
+    logs = stored_logs(run, due).select(*RAW_LOGS.names)
     return (
         lookup_join(logs, corrections, BLOCK_KEY, "left")
         .withColumn("ts", F.coalesce("corrected_ts", node_number(F.col("block_timestamp"))))
@@ -313,8 +244,7 @@ def ingest_onchain_continue(
     index = index_logs(spark, data_dir, run.out_dir)
     mark = run.saved("last_block")
     if mark is None:
-        stored = spark.read.schema(FILLS).parquet(*run.paths("order_fills", required=False))
-        mark = stored.agg(F.max("block_number")).first()[0] or 0
+        mark = highest_block(spark, run.paths("order_fills", required=False))
 
     is_new = F.col("block_number") > mark
     logs = read_blocks(run, index, index.where(is_new)).where(is_new)
@@ -368,11 +298,10 @@ def rebuild_updown_fills(
 
     if saved_block is None:
         staged = f"{run.replacements}/order_fills.parquet"
-        for path in run.paths("order_fills", required=False):
-            run.set_aside(path, "backups")
+        run.back_up("order_fills")
     else:
         staged = f"{run.additions}/order_fills.parquet"
-        fills = unseen(fills, spark.read.schema(FILLS).parquet(*run.paths("order_fills")), FILL_KEY)
+        fills = unstored(run, "order_fills", fills)
     written = Observation()
     fills = fills.sortWithinPartitions("block_number", "log_index")
     fills.observe(written, F.count("*").alias("rows"), F.max("block_number").alias("last_block")).write.parquet(staged)
@@ -383,7 +312,7 @@ def rebuild_updown_fills(
     reached = written.get["last_block"] or mark
     run.save("last_rebuilt_block", reached)
     run.save("last_block", reached)
-    run.commit()
+    run.commit(operation="rebuild")
 
     log.info("stored %d fills of %d tokens, up to block %d", written.get["rows"], tokens.n_rows, reached)
     return spark.read.schema(FILLS).parquet(*run.paths("order_fills"))

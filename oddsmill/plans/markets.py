@@ -16,7 +16,9 @@ from oddsmill.operators.skew import Frame, Lookup, Running, lookup_join, measure
 from oddsmill.plans.cleaning import CSV_OPTIONS, newest_rows
 from oddsmill.schemas import FILLS, MARKET_FEED, MARKETS, STORED_MARKETS, UPDOWN_MARKETS
 from oddsmill.settings import CASH, is_exchange_fill
-from oddsmill.sources.staging import StagedRun, data_files, file_tag
+from oddsmill.sources.files import content_ids, data_files
+from oddsmill.sources.snapshots import table_paths
+from oddsmill.sources.staging import StagedRun, file_tag
 
 log = logging.getLogger(__name__)
 
@@ -190,7 +192,8 @@ def refresh_open_markets(spark: SparkSession, data_dir: str, out_dir: str | None
 
     # A refresh can change a market's token, and with it which lookups apply. So that a rerun can't drift,
     # it does nothing while neither the feed nor the markets have changed.
-    if run.saved("last_refresh") == sorted({file.write_id for file in data_files(spark, market_paths + feed_paths)}):
+    feed_ids = set(content_ids(spark, run.files("market_feed")).values())
+    if run.saved("last_refresh") == sorted(feed_ids | {file.write_id for file in run.files("markets")}):
         log.info("the markets have already been refreshed from this feed")
         return spark.read.schema(MARKETS).parquet(*market_paths).withColumn("status", file_tag("status"))
 
@@ -204,7 +207,7 @@ def refresh_open_markets(spark: SparkSession, data_dir: str, out_dir: str | None
     run.tag_files(staged)
     newest = newest_rows(spark.read.schema(MARKETS).parquet(staged), ["created_at", "id"])
     newest.write.csv(f"{run.previews}/markets", **CSV_OPTIONS)
-    run.save("last_refresh", sorted({file.write_id for file in data_files(spark, [staged, *feed_paths])}))
+    run.save("last_refresh", sorted(feed_ids | {file.write_id for file in data_files(spark, [staged])}))
     run.commit()
 
     log.info("of %(open)d open markets, %(updated)d were updated and %(newly_closed)d have closed", counts.get)
@@ -216,7 +219,7 @@ def market_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A change of question, end date, closed flag or prices starts a new version.
     """
-    feed = spark.read.schema(MARKET_FEED).parquet(f"{data_dir}/market_feed.parquet")
+    feed = spark.read.schema(MARKET_FEED).parquet(*table_paths(spark, data_dir, "market_feed"))
     responses = (
         flatten_feed(feed)
         .where(F.col("id") != "")
@@ -253,8 +256,8 @@ def overdue_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the work list for the next refresh, which can't close a market that was never looked up.
     """
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
-    feed = spark.read.schema(MARKET_FEED).parquet(f"{data_dir}/market_feed.parquet")
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
+    feed = spark.read.schema(MARKET_FEED).parquet(*table_paths(spark, data_dir, "market_feed"))
 
     now = feed.agg(F.unix_seconds(F.max("fetched_at"))).scalar()
     overdue = (
@@ -291,7 +294,7 @@ def with_settlement(markets: DataFrame) -> DataFrame:
 
 def market_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each market is 'open', 'settled' with a winner, or 'unclear' after a draw or with unreadable prices."""
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
     winner = F.col("winner")
     return with_settlement(markets).select(
         "id",
@@ -342,9 +345,9 @@ def unknown_tokens(fills: DataFrame, markets: DataFrame, recovered: DataFrame) -
 
 def missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traded tokens that no known market lists, which are the ones worth looking up."""
-    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
-    recovered = spark.read.schema(MARKETS).parquet(*StagedRun(spark, data_dir).paths("missing_markets", required=False))
+    fills = spark.read.schema(FILLS).parquet(*table_paths(spark, data_dir, "order_fills"))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
+    recovered = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "missing_markets", required=False))
     return unknown_tokens(fills, markets, recovered)
 
 
@@ -383,9 +386,9 @@ def recover_missing_markets(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def token_answer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owning market and the answer behind each token that was asked for, and how many markets list it."""
-    feed = spark.read.schema(MARKET_FEED).parquet(f"{data_dir}/market_feed.parquet")
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
-    recovered = spark.read.schema(MARKETS).parquet(*StagedRun(spark, data_dir).paths("missing_markets", required=False))
+    feed = spark.read.schema(MARKET_FEED).parquet(*table_paths(spark, data_dir, "market_feed"))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
+    recovered = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "missing_markets", required=False))
 
     asked = feed.select(F.col("asked_token").alias("token")).where(F.col("token") != "").distinct()
     owners = (
@@ -403,9 +406,9 @@ def token_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     With ``sides_differ``, a wrong winner turns every YES price of the token upside down.
     """
-    fills = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
-    recovered = spark.read.schema(MARKETS).parquet(*StagedRun(spark, data_dir).paths("missing_markets", required=False))
+    fills = spark.read.schema(FILLS).parquet(*table_paths(spark, data_dir, "order_fills"))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
+    recovered = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "missing_markets", required=False))
     return (
         token_claims(markets, recovered)
         .groupBy("token")
@@ -511,7 +514,7 @@ def lift_updown_filter(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def updown_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets and tokens that the up/down filter would keep for each asset and period, and their share."""
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
     n_all = markets.agg(F.count("*")).scalar()
     return (
         updown_markets(markets)
@@ -547,9 +550,9 @@ def filter_updown_fills(
     kept = flag_fills(fills, tokens).where(F.col("is_listed")).drop("is_listed")
     if not dry_run:
         kept.write.parquet(f"{run.replacements}/order_fills.parquet")
-        backup = [run.set_aside(path, "backups") for path in run.paths("order_fills")]
-        run.commit()
-        log.info("the full table is kept at %s", ", ".join(backup))
+        run.back_up("order_fills")
+        run.commit(operation="filter")
+        log.info("the full table is kept as the version before; 'table-history' lists it")
         kept = spark.read.schema(FILLS).parquet(*run.paths("order_fills"))
 
     n_kept = kept.count()

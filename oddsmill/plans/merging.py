@@ -8,22 +8,25 @@ merge fails, both are as they were.
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from oddsmill.functions.columns import little_endian_to_decimal, utc_text
-from oddsmill.operators.skew import first_per_key, lookup_join, measure_lookup, unseen
+from oddsmill.operators.addresses import ADDRESS, RowSet, address_of, with_address
+from oddsmill.operators.key_index import unstored
+from oddsmill.operators.skew import Lookup, Running, first_per_key, lookup_join, measure_lookup, with_running
 from oddsmill.schemas import AMOUNT_COLUMNS, CHAIN_TABLES, FILL_KEY, FILL_SESSIONS, FILL_SNAPSHOT, FILLS, TRADE_TABLES
 from oddsmill.settings import FILL_EVENT
-from oddsmill.sources.staging import Entry, StagedRun, data_files, file_tag, list_matches, literal_path, scratch_folder
+from oddsmill.sources.files import Entry, content_ids, data_files, list_inputs, literal_path, read_footers, unescaped
+from oddsmill.sources.snapshots import table_paths
+from oddsmill.sources.staging import StagedRun, file_tag, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,62 +40,56 @@ DEDUPLICATED_KINDS = ["session", "pending", "refetched"]
 # Compaction makes files of about this size from those that are less than a quarter of it.
 FILE_BYTES = 256 << 20
 
-# What Parquet's reader says of a file that was cut off or never was Parquet.
-DAMAGE_MESSAGES = ("is not a Parquet file", "corrupted file", "can not read class")
-
 
 # Reading inputs of any schema
 
 
 class InputFile(NamedTuple):
-    """A Parquet file or folder, the rank of the pattern that found it, and its own schema."""
+    """A Parquet file or folder, the rank of the pattern that found it, its data files, and its schema once opened."""
 
     rank: int
     entry: Entry
-    schema: StructType
+    files: list[Entry]
+    schema: StructType | None = None
 
 
-def find_inputs(spark: SparkSession, patterns: Sequence[str], skip_damaged: bool = False) -> list[InputFile]:
+def match_inputs(spark: SparkSession, patterns: Sequence[str]) -> list[InputFile]:
     """Expand paths and glob patterns in the order given, each one's matches by name; none is taken twice."""
-    ranks = {}
+    inputs = {}
     for rank, pattern in enumerate(patterns, start=1):
-        matches = list_matches(spark, pattern)
+        matches = list_inputs(spark, pattern)
         if not matches:
             log.warning("skipping %s: absent", pattern)
-        for entry in matches:
-            ranks.setdefault(entry, rank)
-    return open_inputs(spark, ranks, skip_damaged)
+        for entry, files in matches.items():
+            inputs.setdefault(entry, InputFile(rank, entry, files))
+    return list(inputs.values())
+
+
+def find_inputs(spark: SparkSession, patterns: Sequence[str], skip_damaged: bool = False) -> list[InputFile]:
+    """The inputs that some patterns match, with their schemas."""
+    return open_inputs(spark, match_inputs(spark, patterns), skip_damaged)
 
 
-def open_inputs(spark: SparkSession, ranks: Mapping[Entry, int], skip_damaged: bool = False) -> list[InputFile]:
-    """Read the inputs' footers, several at a time, and have Spark infer each distinct schema once.
+def open_inputs(spark: SparkSession, inputs: Sequence[InputFile], skip_damaged: bool = False) -> list[InputFile]:
+    """Have the executors read a footer of each input, and Spark infer each distinct schema once.
 
     An input that isn't Parquet is an error, or with ``skip_damaged`` is reported and skipped. Any other failure, such
     as a timeout, is always an error, since the merge would succeed without that input's rows.
     """
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    configuration = spark._jsc.hadoopConfiguration()
-
-    def layout_of(entry: Entry) -> str | None:
-        files = data_files(spark, [entry.literal_path]) if entry.is_folder else [entry]
-        try:
-            if files:
-                footer = reader.readFooter(configuration, hadoop_path(files[0].path))
-                return footer.getFileMetaData().getSchema().toString()
-        except Py4JJavaError as error:
-            if not any(message in str(error.java_exception) for message in DAMAGE_MESSAGES):
-                raise
-        if not skip_damaged:
-            raise ValueError(f"{entry.path} is unreadable; move it away to merge the other inputs")
-        log.warning("skipping %s: unreadable", entry.path)
-        return None
-
-    with ThreadPoolExecutor() as pool:
-        layouts = {entry: layout for entry, layout in zip(ranks, pool.map(layout_of, ranks)) if layout}
-    examples = {layout: entry for entry, layout in layouts.items()}
-    schemas = {layout: spark.read.parquet(entry.literal_path).schema for layout, entry in examples.items()}
-    return [InputFile(ranks[entry], entry, schemas[layout]) for entry, layout in layouts.items()]
+    layouts = {}
+    if samples := [file.files[0] for file in inputs if file.files]:
+        layouts = dict(read_footers(spark, samples).select("path", F.md5("layout")).collect())
+    opened, schemas = [], {}
+    for file in inputs:
+        if layout := file.files and layouts[file.files[0].path]:
+            if layout not in schemas:
+                schemas[layout] = spark.read.parquet(file.entry.literal_path).schema
+            opened.append(file._replace(schema=schemas[layout]))
+        elif skip_damaged:
+            log.warning("skipping %s: unreadable", file.entry.path)
+        else:
+            raise ValueError(f"{file.entry.path} is unreadable; move it away to merge the other inputs")
+    return opened
 
 
 def aligned_columns(source: StructType, target: StructType) -> list[Column]:
@@ -119,7 +116,7 @@ def aligned_columns(source: StructType, target: StructType) -> list[Column]:
 
 
 def read_inputs(spark: SparkSession, inputs: Sequence[InputFile], target: StructType) -> DataFrame:
-    """All rows of the inputs, aligned to ``target`` and followed by their ``PRECEDENCE``.
+    """All rows of the inputs, aligned to ``target`` and followed by their ``PRECEDENCE`` and ``ADDRESS``.
 
     Inputs of one pattern and schema share a scan, so the plan stays small with thousands of files.
     """
@@ -129,50 +126,69 @@ def read_inputs(spark: SparkSession, inputs: Sequence[InputFile], target: Struct
     if not alike:
         alike[1, 0, target] = []
 
-    # Spark gives a file's path as an escaped URI, in which '+' is itself.
-    file_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     part_no = F.coalesce(F.regexp_extract("_metadata.file_name", r"part-(\d{1,6})", 1).try_cast("bigint"), F.lit(0))
-    scans = [
-        spark.read.schema(schema)
-        .parquet(*paths)
-        .select(
-            *aligned_columns(schema, target),
+    scans = []
+    for (rank, depth, schema), paths in alike.items():
+        scan = spark.read.schema(schema).parquet(*paths)
+        precedence = [
             F.lit(rank).alias("_input_rank"),
-            F.substring_index(file_path, "/", depth + 1).alias("_source_file"),
+            F.substring_index(unescaped("_metadata.file_path"), "/", depth + 1).alias("_source_file"),
             (F.shiftleft(part_no, 40) + F.col("_metadata.row_index")).alias("_row_no"),
-        )
-        for (rank, depth, schema), paths in alike.items()
-    ]
+        ]
+        scans.append(scan.select(*aligned_columns(schema, target), *precedence, *address_of(scan)))
     return reduce(DataFrame.union, scans)
 
 
-def drop_copies(rows: DataFrame, order: Sequence[str] = (), read: Observation | None = None) -> DataFrame:
+def copy_key(rows: DataFrame) -> list[str]:
+    """What copies have in common. Old files lack key columns, and the two parties' rows of ``users`` are no copies."""
+    key = [name for name in FILL_KEY if name in rows.columns]
+    return [*key, "role"] if key and "role" in rows.columns else key
+
+
+def repeated_hashes(rows: DataFrame, read: Observation | None = None) -> Lookup:
+    """The ``_key_hash`` of each fill that may have a copy, from a shuffle of hashes. ``read`` gets the ``rows``."""
+    counts = rows.groupBy(F.xxhash64(*copy_key(rows)).alias("_key_hash")).count()
+    if read is not None:
+        counts = counts.observe(read, F.coalesce(F.sum("count"), F.lit(0)).alias("rows"))
+    return measure_lookup(counts.where(F.col("count") > 1).select("_key_hash"))
+
+
+def drop_copies(rows: DataFrame, order: Sequence[str] = (), repeated: Lookup | None = None) -> DataFrame:
     """Keep the first row, whole, of each fill: by ``order``, then by the other columns, nulls first.
 
-    Copies are found however far apart they lie. Old files lack key columns; the key is whichever of them
-    ``rows`` has, and without any every row stays. The two parties' rows of a users table are no copies.
-    If there is a key, ``read`` gets the number of ``rows``.
+    Copies are found however far apart they lie. The key is whichever key columns ``rows`` has, and without any every
+    row stays. Most fills have no copy, and those are never shuffled: while the ``repeated`` hashes fit a broadcast,
+    they are told by that, and beyond it by a deletion vector of the contested rows.
     """
-    key = [name for name in FILL_KEY if name in rows.columns]
+    key = copy_key(rows)
     if not key:
         return rows
-    if "role" in rows.columns:
-        key.append("role")
-
-    # Most fills have no copy. A shuffle of key hashes alone finds those that may have one, and while these fit a
-    # broadcast, all other rows stay where they are.
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
-    counts = hashed.groupBy("_key_hash").count()
-    if read is not None:
-        counts = counts.observe(read, F.coalesce(F.sum("count"), F.lit(0)).alias("rows"))
-    repeated = measure_lookup(counts.where(F.col("count") > 1).select("_key_hash"))
-    if not repeated.fits_broadcast:
-        return first_per_key(rows, key, order)
-    singles = hashed.join(F.broadcast(repeated.rows), "_key_hash", "left_anti").drop("_key_hash")
-    copies = hashed.join(F.broadcast(repeated.rows), "_key_hash", "left_semi").drop("_key_hash")
+    repeated, key_hash = repeated or repeated_hashes(rows), F.xxhash64(*key).alias("_key_hash")
+    if repeated.fits_broadcast:
+        hashed = rows.select("*", key_hash)
+        singles = hashed.join(F.broadcast(repeated.rows), "_key_hash", "left_anti").drop("_key_hash")
+        copies = hashed.join(F.broadcast(repeated.rows), "_key_hash", "left_semi").drop("_key_hash")
+    else:
+        located = with_address(rows)
+        added = [name for name in ADDRESS if name not in rows.columns]
+        contested = RowSet(lookup_join(located.select(key_hash, *ADDRESS), repeated, ["_key_hash"], "left_semi"))
+        singles, copies = contested.drop_from(located).drop(*added), contested.pick_from(located).drop(*added)
     return singles.union(first_per_key(copies, key, order))
 
 
+def files_with_copies(spark: SparkSession, schema: StructType, files: list[Entry], repeated: Lookup) -> list[Entry]:
+    """The files that hold a row with one of the ``repeated`` hashes. Deduplication leaves all others as they are."""
+    if not files or not repeated.n_rows:
+        return []
+    rows = spark.read.schema(schema).parquet(*(file.literal_path for file in files))
+    hashes = rows.select(F.xxhash64(*copy_key(rows)).alias("_key_hash"), "_metadata.file_path", "_metadata.row_index")
+    contested = lookup_join(hashes, repeated, ["_key_hash"], "left_semi").select("file_path").distinct()
+    paths = {unquote(row.file_path) for row in contested.collect()}
+    if unlisted := paths - {file.path for file in files}:
+        raise RuntimeError(f"Spark has read {min(unlisted)}, which is listed under another name")
+    return [file for file in files if file.path in paths]
+
+
 def take_out_files(run: StagedRun, table: str, schema: StructType, changing: DataFrame) -> tuple[DataFrame, str]:
     """Have the commit take those files out of a table that the ``file_path`` of a ``changing`` row names.
 
@@ -194,19 +210,27 @@ def take_out_files(run: StagedRun, table: str, schema: StructType, changing: Dat
 
 
 def inventory(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
-    """The dry run of a merge: its inputs in merge order, with their rows and stored sizes."""
-    inputs = find_inputs(spark, patterns)
-    listing = spark.createDataFrame(
-        [(file.entry.path, file.entry.name, place, file.entry.size) for place, file in enumerate(inputs, start=1)],
-        "_source_file string, source_file string, file_rank int, size_bytes bigint",
-    )
-    counts = read_inputs(spark, inputs, FILLS).groupBy("_source_file").agg(F.count("*").alias("n_rows"))
-    return (
-        listing.join(counts, "_source_file", "left")
-        .fillna(0, ["n_rows"])
-        .withColumn("running_rows", F.sum("n_rows").over(Window.orderBy("file_rank")))
-        .select("source_file", "file_rank", "n_rows", "running_rows", "size_bytes")
+    """The dry run of a merge: its inputs in merge order, with their rows and stored sizes. Only footers are read."""
+    inputs = match_inputs(spark, patterns)
+    columns = {"path": pa.string(), "source_file": pa.string(), "file_rank": pa.int32(), "size": pa.int64()}
+    listing = [
+        dict(zip(columns, (part.path, file.entry.name, place, part.size)))
+        for place, file in enumerate(inputs, start=1)
+        for part in file.files or [file.entry]
+    ]
+    footers = read_footers(spark, sorted({part for file in inputs for part in file.files}))
+    unreadable = Observation()
+    sizes = measure_lookup(
+        spark.createDataFrame(pa.Table.from_pylist(listing, pa.schema(columns)))
+        .join(footers, "path", "left")
+        .observe(unreadable, F.min(F.when(F.isnull("n_rows"), F.col("path"))).alias("path"))
+        .groupBy("source_file", "file_rank")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("size").alias("size_bytes"))
     )
+    if inputs and unreadable.get["path"]:
+        raise ValueError(f"{unreadable.get['path']} is unreadable; move it away to merge the other inputs")
+    counted = with_running(sizes.rows, [], ["file_rank"], running_rows=Running(F.sum, "n_rows"))
+    return counted.select("source_file", "file_rank", "n_rows", "running_rows", "size_bytes").orderBy("file_rank")
 
 
 def merge_files(spark: SparkSession, patterns: Sequence[str], output_path: str, dedup: bool = False) -> DataFrame:
@@ -217,7 +241,7 @@ def merge_files(spark: SparkSession, patterns: Sequence[str], output_path: str,
     rows = read_inputs(spark, inputs, inputs[0].schema)
 
     merged = drop_copies(rows, PRECEDENCE) if dedup else rows
-    merged.drop(*PRECEDENCE).write.parquet(output_path)
+    merged.drop(*PRECEDENCE, *ADDRESS).write.parquet(output_path)
 
     stored = spark.read.schema(inputs[0].schema).parquet(output_path)
     n_read, n_written = rows.count(), stored.count()
@@ -225,10 +249,10 @@ def merge_files(spark: SparkSession, patterns: Sequence[str], output_path: str,
     return stored
 
 
-def merge_aligned(spark: SparkSession, drifted_path: str, main_path: str, output_path: str) -> DataFrame:
+def merge_aligned(spark: SparkSession, drifted_path: str, main_path: str | list[str], output_path: str) -> DataFrame:
     """Merge two inputs under the second one's schema. ``origin`` tells 'aligned' rows from 'main' ones."""
     drifted = spark.read.parquet(drifted_path)
-    main = spark.read.parquet(main_path).drop("origin")
+    main = spark.read.load(main_path, "parquet").drop("origin")
 
     aligned = drifted.select(*aligned_columns(drifted.schema, main.schema), F.lit("aligned").alias("origin"))
     merged = aligned.union(main.withColumn("origin", F.lit("main")))
@@ -241,8 +265,8 @@ def merge_aligned(spark: SparkSession, drifted_path: str, main_path: str, output
 
 def merge_drifted_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fills together with every row of ``fill_sessions``, aligned to their schema."""
-    drifted_path, main_path = f"{data_dir}/fill_sessions.parquet", f"{data_dir}/order_fills.parquet"
-    return merge_aligned(spark, drifted_path, main_path, scratch_folder(spark))
+    drifted_path, main_paths = f"{data_dir}/fill_sessions.parquet", table_paths(spark, data_dir, "order_fills")
+    return merge_aligned(spark, drifted_path, main_paths, scratch_folder(spark))
 
 
 def snapshot_fills(snapshot: DataFrame) -> DataFrame:
@@ -283,8 +307,8 @@ def snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each of a shard's distinct fills is stored already, or else is in an earlier shard, or else is new.
     """
-    snapshot = spark.read.schema(FILL_SNAPSHOT).parquet(f"{data_dir}/fill_snapshot.parquet")
-    stored = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
+    snapshot = spark.read.schema(FILL_SNAPSHOT).parquet(*table_paths(spark, data_dir, "fill_snapshot"))
+    stored = spark.read.schema(FILLS).parquet(*table_paths(spark, data_dir, "order_fills"))
 
     # After the first aggregation, a fill has one row for each shard that holds it, and one if it is stored.
     same_fill = Window.partitionBy(*FILL_KEY)
@@ -311,16 +335,17 @@ def snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 # Session files
 
 
-def waiting_files(spark: SparkSession, run: StagedRun, table: str, kinds: Sequence[str]) -> dict[Entry, int]:
+def waiting_files(spark: SparkSession, run: StagedRun, table: str, kinds: Sequence[str]) -> list[InputFile]:
     """A table's session files that have not been merged yet, each with the rank of its kind."""
     family = "orderfilled" if table == "order_fills" else table
-    retired = set(run.saved("retired_files", []))
-    ranks = {}
-    for rank, kind in enumerate(kinds, start=1):
-        name = f"{family}_append.parquet" if kind == "append" else f"{family}_{kind}_*.parquet"
-        for folder in sorted({run.data_dir, run.out_dir}):
-            ranks |= {file: rank for file in list_matches(spark, f"{folder}/{name}") if file.write_id not in retired}
-    return ranks
+    retired, waiting = set(run.saved("retired_files", [])), []
+    for folder in sorted({run.data_dir, run.out_dir}):
+        for entry, files in list_inputs(spark, f"{literal_path(folder)}/{family}_*.parquet").items():
+            for rank, kind in enumerate(kinds, start=1):
+                start = f"{family}_append.parquet" if kind == "append" else f"{family}_{kind}_"
+                if entry.name.startswith(start) and entry.write_id not in retired:
+                    waiting.append(InputFile(rank, entry, files))
+    return waiting
 
 
 def retire_files(run: StagedRun, files: Iterable[Entry]) -> None:
@@ -335,10 +360,10 @@ def retire_derived_files(spark: SparkSession, run: StagedRun) -> None:
 
     They would double what processing derives from the merged fills.
     """
-    runs = {file.name.partition("_")[2] for file in waiting_files(spark, run, "order_fills", DEDUPLICATED_KINDS)}
+    runs = {file.entry.name.partition("_")[2] for file in waiting_files(spark, run, "order_fills", DEDUPLICATED_KINDS)}
     for table in TRADE_TABLES if runs else ():
-        derived = waiting_files(spark, run, table, DEDUPLICATED_KINDS)
-        retire_files(run, (file for file in derived if file.name.partition("_")[2] in runs))
+        derived = (file.entry for file in waiting_files(spark, run, table, DEDUPLICATED_KINDS))
+        retire_files(run, (entry for entry in derived if entry.name.partition("_")[2] in runs))
 
 
 def read_sessions(
@@ -356,8 +381,10 @@ def read_sessions(
     # Files can't be taken out of ``fill_sessions``, so the kinds that were merged from each of its writes are saved.
     merged_kinds = run.saved("merged_session_kinds", {})
     packs = defaultdict(list)
-    for file in data_files(spark, run.paths("fill_sessions", required=False)):
-        packs[tuple(kind for kind in kinds if kind not in merged_kinds.get(file.write_id, []))].append(file)
+    ids = content_ids(spark, run.files("fill_sessions"))
+    merged_before = {file: merged_kinds.get(ids[file]) or merged_kinds.get(file.write_id, []) for file in ids}
+    for file in ids:
+        packs[tuple(kind for kind in kinds if kind not in merged_before[file])].append(file)
     packs.pop((), None)
     for waiting, files in packs.items():
         ranks = []
@@ -365,16 +392,15 @@ def read_sessions(
             stem = "append" if kind == "append" else f"{kind}_.*"
             is_kind = F.col("source_file").rlike(rf"(?s)^orderfilled_{stem}\.parquet\z")
             ranks.append(F.when(is_kind, kinds.index(kind) + 1))
+        scan = spark.read.schema(FILL_SESSIONS).parquet(*(file.literal_path for file in files))
         packed = (
-            spark.read.schema(FILL_SESSIONS)
-            .parquet(*(file.literal_path for file in files))
-            .withColumn("_input_rank", F.coalesce(*ranks))
+            scan.select("*", F.coalesce(*ranks).alias("_input_rank"), *address_of(scan))
             .where(F.col("_input_rank").isNotNull())
-            .select(*aligned_columns(FILL_SESSIONS, FILLS), "_input_rank", "source_file", "row_no")
+            .select(*aligned_columns(FILL_SESSIONS, FILLS), "_input_rank", "source_file", "row_no", *ADDRESS)
         )
         rows = rows.union(packed)
         if retire:
-            done = {file.write_id: [*merged_kinds.get(file.write_id, []), *waiting] for file in files}
+            done = {ids[file]: [*merged_before[file], *waiting] for file in files}
             run.save("merged_session_kinds", run.saved("merged_session_kinds", {}) | done)
     return rows
 
@@ -393,10 +419,10 @@ def merge_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         rows = read_sessions(spark, run, table, CONSOLIDATED_KINDS)
         file_key = ["_input_rank", "_source_file"]
         listing = rows.select(*file_key).distinct()
-        files = measure_lookup(listing.withColumn("file_rank", F.row_number().over(Window.orderBy(*file_key))))
+        files = measure_lookup(with_running(listing, [], file_key, file_rank=Running(F.sum, F.lit(1))))
         if files.n_rows:
             written, staged = Observation(), f"{run.additions}/{table}.parquet"
-            ranked = lookup_join(rows, files, file_key, "inner").drop(*PRECEDENCE)
+            ranked = lookup_join(rows, files, file_key, "inner").drop(*PRECEDENCE, *ADDRESS)
             ranked.observe(written, F.count("*").alias("rows")).write.parquet(staged, partitionBy="file_rank")
             run.tag_files(staged)
             n_rows[table] = written.get["rows"]
@@ -413,42 +439,44 @@ def merge_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def stage_first_copies(spark: SparkSession, run: StagedRun, arrivals: DataFrame) -> None:
     """Stage the first copy of each fill among the stored ones and ``arrivals``, which come after them.
 
-    Arrivals carry their ``PRECEDENCE`` and ``origin``. The history that earlier merges have settled holds no
-    copies, so it is not rewritten; only its keys are read.
+    Arrivals carry their ``PRECEDENCE``, ``ADDRESS`` and ``origin``. The history that earlier merges have settled holds
+    no copies, so it is not rewritten, and is opened only where the key index finds an arrival. The first merge
+    rewrites only the files in which a fill has a copy.
     """
-    settled_writes = set(run.saved("settled_order_fills", []))
-    files = data_files(spark, run.paths("order_fills", required=False))
-    if not all(file.path.startswith(f"{run.out_dir}/") for file in files):
-        # Files of another folder can't be taken out of the table one by one.
-        settled_writes = set()
-    settled = [file for file in files if file.write_id in settled_writes]
-    unsettled = [file for file in files if file.write_id not in settled_writes]
-    history = spark.read.schema(FILLS).parquet(*(file.literal_path for file in settled))
-    candidates = (
-        spark.read.schema(FILLS)
-        .parquet(*(file.literal_path for file in unsettled))
-        .withColumns({"origin": F.lit("main"), "_input_rank": F.lit(0)})
-        .unionByName(arrivals, allowMissingColumns=True)
-    )
 
-    read = Observation()
-    merged = drop_copies(candidates, PRECEDENCE, read).drop(*PRECEDENCE)
-    staged = f"{run.replacements}/order_fills.parquet"
-    if settled:
-        merged = unseen(merged, history, FILL_KEY)
-        staged = f"{run.additions}/order_fills.parquet"
-        for file in unsettled:
-            run.set_aside(file.path)
+    def candidates(stored: list[Entry]) -> DataFrame:
+        scan = spark.read.schema(FILLS).parquet(*(file.literal_path for file in stored))
+        main = scan.select("*", F.lit("main").alias("origin"), F.lit(0).alias("_input_rank"), *address_of(scan))
+        return main.unionByName(arrivals, allowMissingColumns=True)
 
+    # Files of another folder can't be taken out of the table one by one.
+    files, is_own = run.files("order_fills"), run.is_own("order_fills")
+    settled_writes = set(run.saved("settled_order_fills", [])) if is_own else set()
+    settled = [file for file in files if file.write_id in settled_writes]
+    rewritten = [file for file in files if file.write_id not in settled_writes]
+
+    read, spared = Observation(), []
+    repeated = repeated_hashes(candidates(rewritten), read)
+    if is_own and not settled:
+        rewritten = files_with_copies(spark, FILLS, files, repeated)
+        spared = sorted(set(files) - set(rewritten))
+    merged = drop_copies(candidates(rewritten), PRECEDENCE, repeated).drop(*PRECEDENCE, *ADDRESS)
+    merged = unstored(run, "order_fills", merged, settled)
+
+    staged = f"{run.additions if settled or spared else run.replacements}/order_fills.parquet"
+    for file in rewritten if settled or spared else ():
+        run.set_aside(file.path)
     # Block order within each file makes it smaller, and lets readers skip row groups.
     written = Observation()
     merged = merged.observe(written, F.count("*").alias("rows"))
     merged.sortWithinPartitions("origin", "block_number", "log_index").write.parquet(staged, partitionBy="origin")
     run.tag_files(staged)
-    run.save("settled_order_fills", sorted({file.write_id for file in settled + data_files(spark, [staged])}))
+    run.save("settled_order_fills", sorted({file.write_id for file in settled + spared + data_files(spark, [staged])}))
 
+    n_spared = spark.read.schema(FILLS).parquet(*(file.literal_path for file in spared)).count() if spared else 0
     n_read, n_written = read.get["rows"], written.get["rows"]
-    log.info("read %d rows, wrote %d and removed %d copies", n_read, n_written, n_read - n_written)
+    log.info("read %d rows, wrote %d and removed %d copies", n_read, n_written, n_read - n_spared - n_written)
+    log.info("left %d files as they were", len(settled) + len(spared))
 
 
 def merge_fills_dedup(
@@ -468,7 +496,7 @@ def merge_fills_dedup(
         sessions = read_sessions(spark, run, "order_fills", DEDUPLICATED_KINDS, retire)
         arrivals = sessions.withColumn("origin", F.element_at(F.lit(DEDUPLICATED_KINDS), F.col("_input_rank")))
     stage_first_copies(spark, run, arrivals)
-    run.commit()
+    run.commit(operation="merge")
     fills = spark.read.schema(FILLS).parquet(*run.paths("order_fills"))
     return fills.withColumn("origin", F.coalesce(file_tag("origin"), F.lit("main")))
 
@@ -531,7 +559,7 @@ def merge_idempotency(spark: SparkSession, data_dir: str) -> DataFrame:
     Both merges write to a scratch folder, and the second starts from what the first has stored there.
     """
     out_dir = scratch_folder(spark)
-    before = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
+    before = spark.read.schema(FILLS).parquet(*table_paths(spark, data_dir, "order_fills"))
     changes = []
     for run_no in (1, 2):
         after = merge_fills_dedup(spark, data_dir, out_dir, retire=False)
@@ -541,18 +569,28 @@ def merge_idempotency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_copies(spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "trades") -> DataFrame:
-    """Rewrite fills, trades, quant or users with one row for each fill, or for each party to it."""
-    run = StagedRun(spark, data_dir, out_dir)
-    rows = spark.read.schema(CHAIN_TABLES[table]).parquet(*run.paths(table))
+    """Leave fills, trades, quant or users with one row for each fill, or for each party to it.
 
-    written, staged = Observation(), f"{run.replacements}/{table}.parquet"
-    distinct = drop_copies(rows).sortWithinPartitions("block_number", "log_index")
+    Only the files in which a row has a copy are rewritten.
+    """
+    run, reader = StagedRun(spark, data_dir, out_dir), spark.read.schema(CHAIN_TABLES[table])
+    rewritten = files = run.files(table, required=True)
+    repeated = repeated_hashes(reader.parquet(*run.paths(table)))
+    if run.is_own(table):
+        rewritten = files_with_copies(spark, CHAIN_TABLES[table], files, repeated)
+    spared = set(files) - set(rewritten)
+    for file in rewritten if spared else ():
+        run.set_aside(file.path)
+
+    written, staged = Observation(), f"{run.additions if spared else run.replacements}/{table}.parquet"
+    rows = reader.parquet(*(file.literal_path for file in rewritten))
+    distinct = drop_copies(rows, repeated=repeated).sortWithinPartitions("block_number", "log_index")
     distinct.observe(written, F.count("*").alias("rows")).write.parquet(staged)
-    run.save(f"settled_{table}", sorted({file.write_id for file in data_files(spark, [staged])}))
-    run.commit()
+    run.save(f"settled_{table}", sorted({file.write_id for file in [*spared, *data_files(spark, [staged])]}))
+    run.commit(operation="dedup")
 
-    log.info("%s has %d rows without its copies", table, written.get["rows"])
-    return spark.read.schema(CHAIN_TABLES[table]).parquet(*run.paths(table))
+    log.info("%s: rewrote %d of %d files, with %d rows", table, len(rewritten), len(files), written.get["rows"])
+    return reader.parquet(*run.paths(table))
 
 
 def compact_table(spark: SparkSession, data_dir: str, out_dir: str, table: str) -> None:
@@ -562,8 +600,8 @@ def compact_table(spark: SparkSession, data_dir: str, out_dir: str, table: str)
     The merged rows no longer tell which merge or run brought them.
     """
     run = StagedRun(spark, data_dir, out_dir)
-    own_paths = [path for path in run.paths(table) if path.startswith(f"{run.out_dir}/")]
-    small = [file for file in data_files(spark, own_paths) if file.size < FILE_BYTES / 4]
+    own_files = [file for file in run.files(table, required=True) if file.path.startswith(f"{run.out_dir}/")]
+    small = [file for file in own_files if file.size < FILE_BYTES / 4]
     if len(small) < 2:
         log.info("%s has no small files to merge", table)
         return
@@ -579,5 +617,5 @@ def compact_table(spark: SparkSession, data_dir: str, out_dir: str, table: str)
     if {file.write_id for file in small} <= settled_writes:
         settled_writes |= {file.write_id for file in data_files(spark, [staged])}
         run.save(f"settled_{table}", sorted(settled_writes))
-    run.commit()
+    run.commit(operation="compact")
     log.info("merged %d small files of %s", len(small), table)

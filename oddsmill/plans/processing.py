@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -12,13 +13,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.columns import DAY, DIGITS, fast_round
-from oddsmill.operators.skew import Lookup, lookup_join, measure_lookup, unseen
-from oddsmill.plans.cleaning import export_previews, in_stored_order, quant_view, users_view
+from oddsmill.operators.addresses import ADDRESS, with_address
+from oddsmill.operators.key_index import unstored
+from oddsmill.operators.skew import Lookup, lookup_join, measure_lookup
+from oddsmill.plans.cleaning import export_previews, extend_previews, in_stored_order, quant_view, users_view
 from oddsmill.plans.markets import CLAIM_ORDER, build_updown_filter, flag_fills, recover_missing_markets, token_claims
 from oddsmill.plans.merging import drop_copies, merge_fills_dedup, remove_copies, snapshot_fills, take_out_files
-from oddsmill.schemas import CHAIN_TABLES, FILL_KEY, FILL_SNAPSHOT, FILLS, MARKETS, TRADE_TABLES, TRADES, UPDOWN_MARKETS
+from oddsmill.schemas import FILL_KEY, FILL_SNAPSHOT, FILLS, MARKETS, TRADE_TABLES, TRADES, UPDOWN_MARKETS
 from oddsmill.settings import CASH, is_exchange_fill
-from oddsmill.sources.staging import StagedRun, data_files, file_tag, list_matches, scratch_folder
+from oddsmill.sources.snapshots import table_paths
+from oddsmill.sources.staging import StagedRun, file_tag, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +35,10 @@ CHUNK_BYTES = 1 << 40
 
 # Numbers that no decimal type holds are cut into limbs of this many digits.
 LIMB_DIGITS = 18
+# A quotient is estimated from this many leading digits of its divisor, which is right to a thousandth of a millionth.
+ESTIMATE_DIGITS = 21
+# From this price on, doubles lie more than a millionth apart.
+COARSE_PRICE = 2**53 / 1e6
 
 
 # The token map
@@ -57,8 +65,8 @@ def token_owners(markets: DataFrame, recovered: DataFrame) -> DataFrame:
 
 def token_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outcome token with its one market and side."""
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
-    recovered = spark.read.schema(MARKETS).parquet(*StagedRun(spark, data_dir).paths("missing_markets", required=False))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
+    recovered = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "missing_markets", required=False))
     return token_owners(markets, recovered)
 
 
@@ -95,8 +103,8 @@ def from_millionths(digits: Column) -> Column:
 def unit_price(cash: Column, tokens: Column) -> Column:
     """Cash per token from decimal text, rounded to 6 decimals with exact halves going up; 0 without tokens.
 
-    Everyday amounts take 64-bit arithmetic, and larger ones decimals. Above 38 digits the quotient comes from doubles,
-    and exact arithmetic decides which way it is rounded, as long as a double can tell millionths apart.
+    Everyday amounts take 64-bit arithmetic, and larger ones decimals. Above 38 digits the quotient comes from the
+    leading digits, and exact arithmetic decides which way it is rounded, as long as a double holds millionths.
     """
     is_everyday = (F.octet_length(cash) <= 12) & (F.octet_length(tokens) <= 18)
     divisor = tokens.cast("bigint")
@@ -107,15 +115,21 @@ def unit_price(cash: Column, tokens: Column) -> Column:
         F.when(is_everyday, F.when(divisor == 0, 0).otherwise(micros) / 1e6)
         .when(tokens.cast("double") == 0, 0.0)
         .when(as_decimals.isNotNull(), F.round(as_decimals, 6).cast("double"))
-        .when(as_doubles < 1e9, _round_long_quotient(cash, tokens, F.floor(as_doubles * 1e6)) / 1e6)
+        .when(as_doubles < COARSE_PRICE, _long_price(cash, tokens))
         .otherwise(F.round(as_doubles, 6))
     )
 
 
-def _round_long_quotient(cash: Column, tokens: Column, micros: Column) -> Column:
-    """``micros``, plus one if 2 000 000 * cash >= (2 * micros + 1) * tokens, for numbers beyond any decimal type."""
-    dividend, base = F.concat(cash, F.lit("000000")), 10**LIMB_DIGITS
+def _long_price(cash: Column, tokens: Column) -> Column:
+    """The estimated whole millionths, plus one if 2 000 000 * cash >= (2 * those + 1) * tokens, as a price."""
+    dividend, tokens, base = F.concat(cash, F.lit("000000")), F.ltrim(tokens, F.lit("0")), 10**LIMB_DIGITS
     width = F.greatest(F.length(dividend), F.length(tokens))
+    n_dropped = F.greatest(F.length(tokens) - ESTIMATE_DIGITS, F.lit(0))
+    top, bottom = (
+        F.concat(F.lit("0"), F.left(number, F.length(number) - n_dropped)).try_cast("decimal(38, 0)")
+        for number in (dividend, tokens)
+    )
+    micros = F.call_function("div", top, bottom)
 
     def limbs(number: Column) -> Column:
         padded = F.lpad(number, (F.ceil(width / LIMB_DIGITS) * LIMB_DIGITS).cast("int"), "0")
@@ -125,7 +139,7 @@ def _round_long_quotient(cash: Column, tokens: Column, micros: Column) -> Column
         return F.call_function("div", limb + carry - F.pmod(limb + carry, base), F.lit(base))
 
     surplus = F.zip_with(limbs(dividend), limbs(tokens), lambda paid, sold: 2 * paid - (2 * micros + 1) * sold)
-    return micros + (F.aggregate(surplus, F.lit(0).cast("bigint"), carry_on) >= 0).cast("int")
+    return (micros + (F.aggregate(surplus, F.lit(0).cast("bigint"), carry_on) >= 0).cast("int")) / 1e6
 
 
 def attach_markets(priced: DataFrame, tokens: TokenMap) -> DataFrame:
@@ -234,12 +248,7 @@ def extend_trade_tables(run: StagedRun, new_trades: DataFrame) -> dict[str, int]
         if run.paths("trades", required=False) and not run.paths(table, required=False):
             stored = spark.read.schema(TRADES).parquet(*run.paths("trades"))
             view(stored).write.parquet(f"{run.additions}/{table}.parquet", mode="append")
-
-    extended = {}
-    for table, schema in CHAIN_TABLES.items():
-        added = [entry.literal_path for entry in list_matches(spark, f"{run.additions}/{table}.parquet")]
-        extended[table] = spark.read.schema(schema).parquet(*run.paths(table, required=False), *added)
-    export_previews(spark, extended, run.previews)
+    extend_previews(run)
     return n_rows
 
 
@@ -261,7 +270,7 @@ def process_historical_full(
     markets have changed in between. A stored up/down filter is ignored unless ``use_filter`` asks for it.
     """
     run = StagedRun(spark, data_dir, out_dir)
-    fill_files = data_files(spark, run.paths("order_fills"))
+    fill_files = run.files("order_fills", required=True)
     tokens = build_token_map(spark, run, use_filter)
 
     chunks, room = [[]], chunk_bytes
@@ -272,16 +281,15 @@ def process_historical_full(
         chunks[-1].append(file.literal_path)
         room -= file.size
 
-    inputs = list(fill_files)
-    for table in ("markets", "missing_markets"):
-        inputs += data_files(spark, run.paths(table, required=False))
+    inputs = [(file.name, file.write_id) for file in fill_files + run.files("markets") + run.files("missing_markets")]
     fingerprint = repr((inputs, chunk_bytes, tokens.is_filtered, tokens.lookup.n_rows, tokens.lookup.n_bytes))
     run.resume(f"rebuild-{hashlib.sha256(fingerprint.encode()).hexdigest()}")
 
-    drafts = StagedRun(spark, run.replacements, run.replacements)
+    open_drafts = partial(StagedRun, spark, run.replacements, run.replacements, versioned=False)
+    drafts = open_drafts()
     chunks_done, n_trades = drafts.saved("chunks_done", 0), drafts.saved("trades", 0)
     for paths in chunks[chunks_done:][:max_chunks]:
-        drafts, written = StagedRun(spark, run.replacements, run.replacements), Observation()
+        drafts, written = open_drafts(), Observation()
         trades = extract_trades(spark.read.schema(FILLS).parquet(*paths), tokens)
         trades.observe(written, F.count("*").alias("rows")).write.parquet(f"{drafts.additions}/trades.parquet")
         chunks_done, n_trades = chunks_done + 1, n_trades + written.get["rows"]
@@ -292,7 +300,7 @@ def process_historical_full(
 
     if chunks_done == len(chunks):
         # The users table has one order across all chunks, so the cleaned tables come last.
-        drafts, written = StagedRun(spark, run.replacements, run.replacements), Observation()
+        drafts, written = open_drafts(), Observation()
         trades = spark.read.schema(TRADES).parquet(*drafts.paths("trades"))
         tables = {"trades": trades, "quant": quant_view(trades), "users": users_view(trades)}
         cleaned = {
@@ -311,7 +319,7 @@ def process_historical_full(
         n_quant = written.get["rows"]
         log.info("rebuilt %d trades, %d rows of quant and %d of users", n_trades, n_quant, 2 * n_quant)
         _mark_processed(run, tokens, [file.write_id for file in fill_files], run_no=0)
-        run.commit()
+        run.commit(operation="rebuild")
     return spark.read.schema(TRADES).parquet(*run.paths("trades", required=False))
 
 
@@ -338,28 +346,28 @@ def process_new_fills(
     ``use_filter`` also takes the fills that earlier runs left out under the stored up/down filter.
     """
     run = StagedRun(spark, data_dir, out_dir)
-    files = data_files(spark, run.paths("order_fills"))
-    stored = spark.read.schema(TRADES).parquet(*run.paths("trades", required=False))
+    files = run.files("order_fills", required=True)
     tokens = build_token_map(spark, run, use_filter)
 
     last_run = run.saved("processed") or {"fill_writes": [], "is_filtered": False, "run_no": 0}
     is_filter_lifted = last_run["is_filtered"] and not tokens.is_filtered
     processed = set() if is_filter_lifted else set(last_run["fill_writes"])
     old_paths = [file.literal_path for file in files if file.write_id in processed]
-    fills = spark.read.schema(FILLS).parquet(*(file.literal_path for file in files if file.write_id not in processed))
+    new_paths = [file.literal_path for file in files if file.write_id not in processed]
+    fills = with_address(spark.read.schema(FILLS).parquet(*new_paths))
 
     # Old files are read again only for the tokens that have passed the filter since the last run.
     if old_paths and tokens.is_filtered and last_run["is_filtered"]:
-        earlier = spark.read.schema("asset_id string").parquet(last_run["tokens"])
+        earlier = spark.read.schema("asset_id string").parquet(*run.paths("processed_tokens", required=False))
         admitted = measure_lookup(tokens.lookup.rows.select("asset_id").subtract(earlier).toDF("token"))
         if admitted.n_rows:
-            old_fills = flag_fills(spark.read.schema(FILLS).parquet(*old_paths), admitted)
+            old_fills = flag_fills(with_address(spark.read.schema(FILLS).parquet(*old_paths)), admitted)
             fills = fills.union(old_fills.where(F.col("is_listed")).drop("is_listed"))
     if not {file.write_id for file in files} <= set(run.saved("settled_order_fills", [])):
         fills = drop_copies(fills)
 
     run_no = last_run["run_no"] + 1
-    n_rows = extend_trade_tables(run, unseen(extract_trades(fills, tokens), stored, FILL_KEY))
+    n_rows = extend_trade_tables(run, unstored(run, "trades", extract_trades(fills.drop(*ADDRESS), tokens)))
     _mark_processed(run, tokens, [file.write_id for file in files], run_no)
     run.commit(f"run_no={run_no}")
 
@@ -376,7 +384,7 @@ def process_historical_incremental(spark: SparkSession, data_dir: str, out_dir:
     """
     run = StagedRun(spark, data_dir, out_dir)
     for table in ("trades", "order_fills"):
-        if not {file.write_id for file in data_files(spark, run.paths(table))} & set(run.saved(f"settled_{table}", [])):
+        if not {file.write_id for file in run.files(table, required=True)} & set(run.saved(f"settled_{table}", [])):
             remove_copies(spark, data_dir, run.out_dir, table)
     process_new_fills(spark, data_dir, run.out_dir)
     merge_fills_dedup(spark, data_dir, run.out_dir)
@@ -482,7 +490,7 @@ def backfill_trade_markets(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trades found their market, for each UTC day and for 'all', and how many tokens did not."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
 
     is_matched = F.col("market_id") != ""
     unknown_token = F.when(~is_matched & ~F.col("asset_id").isin("", CASH), F.col("asset_id"))
@@ -504,6 +512,6 @@ def _mark_processed(run: StagedRun, tokens: TokenMap, fill_writes: Sequence[str]
     """Have the commit record which fills are processed and, under a filter, for which tokens."""
     mark = {"fill_writes": sorted(set(fill_writes)), "is_filtered": tokens.is_filtered, "run_no": run_no}
     if tokens.is_filtered:
-        mark["tokens"] = f"{run.out_dir}/_progress/processed_tokens/{run.stamp}"
-        tokens.lookup.rows.select("asset_id").write.parquet(mark["tokens"])
+        # A resumed rebuild may find these staged already.
+        tokens.lookup.rows.select("asset_id").write.parquet(f"{run.replacements}/processed_tokens.parquet", "append")
     run.save("processed", mark)

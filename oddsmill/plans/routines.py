@@ -1,4 +1,4 @@
-"""The routines that keep a data folder current: retries of failed ranges, the daily sync, and the full update.
+"""The routines that keep a data folder current: retries of failed ranges, the daily sync, the update and the rebuild.
 
 Every stage commits on its own and is safe to repeat, so after a stop a routine is simply run again.
 """
@@ -10,10 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.operators.skew import Running, lookup_join, measure_lookup, unseen, with_running
-from oddsmill.plans.auditing import retry_ledger, uncovered_stretches
-from oddsmill.plans.cleaning import clean_quant, clean_users, newest_rows
-from oddsmill.plans.ingestion import BLOCK_KEY, decode_logs, index_logs, ingest_onchain_continue, read_blocks
+from oddsmill.operators.addresses import ADDRESS, spooled
+from oddsmill.operators.key_index import unstored
+from oddsmill.operators.skew import Running, lookup_join, measure_lookup, with_running
+from oddsmill.plans.auditing import block_gaps, rebuild_checks, retry_ledger, uncovered_stretches
+from oddsmill.plans.cleaning import clean_quant, clean_users, read_preview
+from oddsmill.plans.ingestion import decode_logs, ingest_onchain_continue, read_blocks, rebuild_updown_fills
 from oddsmill.plans.markets import build_updown_filter, ingest_new_markets, refresh_open_markets
 from oddsmill.plans.merging import (
     DEDUPLICATED_KINDS,
@@ -30,16 +32,23 @@ from oddsmill.plans.processing import (
     process_with_recovery,
 )
 from oddsmill.schemas import (
-    CHAIN_ORDER,
+    BLOCK_HEADERS,
+    BLOCK_KEY,
     CHAIN_TABLES,
     FAILED_RANGES,
     FETCH_ATTEMPTS,
     FILL_KEY,
     FILLS,
     RANGE_KEY,
+    RAW_LOGS,
+    STORED_MARKETS,
     SYNCED_BLOCKS,
+    USERS,
 )
-from oddsmill.sources.staging import StagedRun, data_files, file_tag, list_matches, scratch_folder
+from oddsmill.sources.files import copy_folder, highest_block, list_matches
+from oddsmill.sources.logs import index_logs
+from oddsmill.sources.snapshots import table_paths
+from oddsmill.sources.staging import StagedRun, file_tag, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -153,12 +162,11 @@ def refetch_failed_ranges(
 
     blocks = measure_lookup(blocks_within(index, recovered))
     logs = read_blocks(run, index, index.join(blocks.rows, "block_number")).where(F.col("ts").isNotNull())
-    refetched = decode_logs(lookup_join(logs, blocks, ["block_number"], "left_semi")).select(*FILLS.names).checkpoint()
-    loaded = spark.read.schema(FILLS).parquet(*run.paths("refetched_keys", required=False))
+    refetched = spooled(decode_logs(lookup_join(logs, blocks, ["block_number"], "left_semi")).select(*FILLS.names))
 
     suffix = f"_refetched_{run.stamp}"
     staged = f"{run.replacements}/orderfilled{suffix}.parquet"
-    new_fills = unseen(drop_copies(refetched), loaded, FILL_KEY)
+    new_fills = unstored(run, "refetched_keys", drop_copies(refetched).drop(*ADDRESS))
     new_fills.sortWithinPartitions("block_number", "log_index").write.parquet(staged)
     new_fills = spark.read.schema(FILLS).parquet(staged)
     new_fills.select(*FILL_KEY).write.parquet(f"{run.additions}/refetched_keys.parquet")
@@ -185,11 +193,10 @@ def sync_fills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     attempts = spark.read.schema(FETCH_ATTEMPTS).parquet(*run.paths("fetch_attempts", required=False))
     mark = run.saved("last_block")
     if mark is None:
-        stored = spark.read.schema(FILLS).parquet(*run.paths("order_fills", required=False))
-        mark = stored.agg(F.max("block_number")).first()[0] or 0
+        mark = highest_block(spark, run.paths("order_fills", required=False))
 
     # That record holds only for as long as the fill table is the one that the earlier syncs merged into.
-    stored_writes = {file.write_id for file in data_files(spark, run.paths("order_fills", required=False))}
+    stored_writes = {file.write_id for file in run.files("order_fills")}
     is_continued = not stored_writes.isdisjoint(run.saved("settled_order_fills", []))
     synced_paths = run.paths("synced_blocks", required=False) if is_continued else []
     waiting = index.join(spark.read.schema(SYNCED_BLOCKS).parquet(*synced_paths), SYNCED_BLOCKS.names, "left_anti")
@@ -204,11 +211,10 @@ def sync_fills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     )
     logs = read_blocks(run, index, due).where(F.col("ts").isNotNull())
     reached = Observation()
-    fetched = (
+    fetched = spooled(
         decode_logs(lookup_join(logs, measure_lookup(due.select(*BLOCK_KEY, "origin").distinct()), BLOCK_KEY, "inner"))
         .select(*FILLS.names, "block_range", "origin", F.lit(len(DEDUPLICATED_KINDS) + 1).alias("_input_rank"))
         .observe(reached, F.greatest(F.max("block_number"), F.lit(mark)).alias("block"))
-        .checkpoint()
     )
     synced = due.join(fetched.select(*BLOCK_KEY).distinct(), BLOCK_KEY).select(*SYNCED_BLOCKS.names)
     synced.write.parquet(f"{run.additions if is_continued else run.replacements}/synced_blocks.parquet")
@@ -222,7 +228,7 @@ def sync_fills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     ledger = retry_ledger(attempts).observe(pending, F.count("*").alias("all"), F.count_if("chronic").alias("chronic"))
     ledger.write.parquet(f"{run.replacements}/pending_ranges.parquet")
     run.save("last_block", reached.get["block"])
-    run.commit()
+    run.commit(operation="sync")
 
     log.info("synced up to block %d", reached.get["block"])
     log.info("%(all)d ranges are still pending, %(chronic)d of them chronic", pending.get)
@@ -250,15 +256,12 @@ def sync_previews(spark: SparkSession, data_dir: str, out_dir: str | None = None
     sync_all(spark, data_dir, run.out_dir)
 
     previews = [
-        newest_rows(spark.read.schema(schema).parquet(*run.paths(table))).withColumn(
-            "table_name", F.lit(table.removeprefix("order_"))
-        )
-        for table, schema in CHAIN_TABLES.items()
+        read_preview(spark, run.out_dir, table).withColumn("table_name", F.lit(table.removeprefix("order_")))
+        for table in CHAIN_TABLES
     ]
-    row_no = F.row_number().over(Window.partitionBy("table_name").orderBy(*CHAIN_ORDER, "role"))
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), previews).select(
         "table_name",
-        row_no.cast("bigint").alias("row_no"),
+        "row_no",
         *FILL_KEY,
         "block_number",
         "ts",
@@ -285,3 +288,50 @@ def update_all(
         return trades
     clean_users(spark, data_dir, out_dir)
     return clean_quant(spark, data_dir, out_dir)
+
+
+def rebuild_data_set(spark: SparkSession, data_dir: str, new_dir: str, last_block: int | None = None) -> DataFrame:
+    """Set up, or continue, a data set of coin up/down markets only, in a folder that depends on no other.
+
+    A folder without them first gets the logs, headers and markets of ``data_dir``, which isn't needed after that. The
+    filter is stored before any fill. Each run goes on from the saved block, up to ``last_block`` if one is given, and
+    extends fills, trades, quant and users. Returns the acceptance checks; one that fails is reported and changes nothing.
+    """
+    run = StagedRun(spark, new_dir, new_dir)
+    if not run.paths("markets", required=False):
+        for table, schema in {"raw_logs": RAW_LOGS, "block_headers": BLOCK_HEADERS, "markets": STORED_MARKETS}.items():
+            if not run.paths(table, required=False):
+                paths = table_paths(spark, data_dir, table, required=table != "block_headers")
+                spark.read.schema(schema).parquet(*paths).write.parquet(f"{run.replacements}/{table}.parquet")
+        run.commit(operation="load")
+    build_updown_filter(spark, new_dir, new_dir)
+    rebuild_updown_fills(spark, new_dir, new_dir, last_block=last_block)
+    process_new_fills(spark, new_dir, new_dir, use_filter=True)
+
+    tables = (
+        spark.read.schema(schema).parquet(*run.paths(table)).select(F.lit(table).alias("table"))
+        for table, schema in CHAIN_TABLES.items()
+    )
+    n_rows = dict.fromkeys(CHAIN_TABLES, 0) | dict(reduce(DataFrame.union, tables).groupBy("table").count().collect())
+    log.info("rows stored: %s", n_rows)
+    gaps = block_gaps(spark, new_dir).agg(F.count("*").alias("n_bad"))
+    gap_check = gaps.select(F.lit("block_gaps"), F.lit(n_rows["order_fills"]), "n_bad", F.col("n_bad") == 0)
+    checks = rebuild_checks(spark, new_dir).union(gap_check).toArrow()
+    for check in checks.to_pylist():
+        level, outcome = (logging.INFO, "passed") if check["passed"] else (logging.WARNING, "failed")
+        log.log(level, "check %s %s: %d bad of %d", check["check_name"], outcome, check["n_bad"], check["n_rows"])
+    return spark.createDataFrame(checks)
+
+
+def rebuild_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a clean rebuild that changes its place halfway, and return its users with the ``run_no`` of each row.
+
+    The first run builds a new data set up to the old fill table's last block. The second finishes it in a copy.
+    """
+    first_dir, copy_dir = scratch_folder(spark), scratch_folder(spark)
+    mark = highest_block(spark, table_paths(spark, data_dir, "order_fills", required=False))
+    rebuild_data_set(spark, data_dir, first_dir, last_block=mark)
+    copy_folder(spark, first_dir, copy_dir)
+    rebuild_data_set(spark, copy_dir, copy_dir)
+    users = spark.read.schema(USERS).parquet(*table_paths(spark, copy_dir, "users"))
+    return users.withColumn("run_no", file_tag("run_no").cast("int"))

@@ -1,7 +1,7 @@
 """The results of ``plans.routines`` in DuckDB SQL."""
 
-from oddsmill.plans.cleaning_sql import quant_of
-from oddsmill.plans.ingestion_sql import FIRST_COPY, IS_NEW, LANDED_FILLS, NEW_FILLS
+from oddsmill.plans.cleaning_sql import quant_of, users_of
+from oddsmill.plans.ingestion_sql import FIRST_COPY, IS_NEW, LANDED_FILLS, NEW_FILLS, REBUILT_UPDOWN_FILLS
 from oddsmill.plans.markets_sql import UPDATED_MARKETS, with_recovered
 from oddsmill.plans.merging_sql import DEDUPLICATED_FILLS
 from oddsmill.plans.processing_sql import token_map, trades_of, updown_trades_of
@@ -69,3 +69,9 @@ WITH updated AS MATERIALIZED ({UPDATED_MARKETS}),
      fills AS MATERIALIZED (FROM order_fills UNION ALL {NEW_FILLS})
 {quant_of(trades_of("FROM fills", token_map("FROM updated", with_recovered("FROM fills", "FROM updated"))))}
 """
+
+USERS_OF_A_CLEAN_REBUILD = f"""
+WITH missing_markets AS (FROM markets LIMIT 0),
+     rebuilt AS MATERIALIZED ({updown_trades_of(REBUILT_UPDOWN_FILLS, "FROM markets")})
+SELECT *, IF({IS_NEW}, 2, 1) AS run_no FROM ({users_of("FROM rebuilt")})
+"""

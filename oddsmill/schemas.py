@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     BooleanType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 # A fill, and the trade made from it, is named by the log that reported it.
 FILL_KEY = ["transaction_hash", "log_index"]
 RANGE_KEY = ["start_block", "end_block"]
+BLOCK_KEY = ["block_range", "block_number"]
 CHAIN_ORDER = ["block_number", "log_index", "transaction_hash"]
 TRADE_ORDER = ["ts", *CHAIN_ORDER]
 FEE_COLUMNS = ["maker_fee", "taker_fee", "protocol_fee"]
@@ -237,20 +239,42 @@ PENDING_RANGES = StructType(
     ]
 )
 
+# Logs as they are filed by block. The last two columns are the names of their folders.
+STORED_LOGS = StructType(
+    [
+        *(StructField(field.name, LongType()) if field.name == "block_number" else field for field in RAW_LOGS),
+        StructField("digest", LongType()),
+        StructField("file_id", LongType()),
+        StructField("filing", StringType()),
+        StructField("block_bucket", LongType()),
+    ]
+)
+
+LANDED_FILES = StructType(
+    [StructField("landed_file", StringType()), StructField("size", LongType()), StructField("modified", LongType())]
+)
+
+# The manifest of the log store. A file's status is 'landed', 'expired' or 'superseded'.
+LOG_FILES = StructType([*LANDED_FILES, StructField("filing", StringType()), StructField("status", StringType())])
+
 # Which landed file has logs of which request and block, with each time that they state.
 LOG_INDEX = StructType(
     [
-        StructField("file_path", StringType()),
-        StructField("landed_at", TimestampType()),
+        StructField("file_id", LongType()),
         StructField("block_range", StringType()),
         StructField("block_number", LongType()),
         StructField("block_timestamp", StringType()),
+        StructField("filing", StringType()),
         StructField("n_fill_logs", LongType()),
+        StructField("checksum", DecimalType(38, 0)),
     ]
 )
 
 # The entries of the log index that the daily sync has merged.
-SYNCED_BLOCKS = StructType(LOG_INDEX.fields[:4])
+SYNCED_BLOCKS = StructType(LOG_INDEX.fields[:3])
+
+STORED_KEYS = StructType([FILLS[name] for name in FILL_KEY])
+KEY_INDEX = StructType([StructField("key_hash", LongType()), StructField("file_no", LongType())])
 
 TRADE_TABLES = {"trades": TRADES, "quant": QUANT, "users": USERS}
 CHAIN_TABLES = {"order_fills": FILLS, **TRADE_TABLES}
@@ -301,3 +325,17 @@ TICKER = StructType(
         StructField("previous", PRICED_TRADE),
     ]
 )
+
+# The streamed tables also hold the partial figures that later trades are merged into.
+TRADE_MOMENT = StructType(PRICED_TRADE.fields[:4])
+MERGEABLE_BARS = StructType(
+    [
+        *MARKET_BARS,
+        StructField("first_trade", TRADE_MOMENT),
+        StructField("last_trade", TRADE_MOMENT),
+        *(StructField(name, DoubleType()) for name in ("turnover", "token_cents", "usd_cents")),
+    ]
+)
+MERGEABLE_POSITIONS = StructType(
+    [*WALLET_POSITIONS, *(StructField(name, DoubleType()) for name in ("yes_cents", "no_cents", "cash_cents"))]
+)

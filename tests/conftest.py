@@ -2,6 +2,7 @@
 
 import logging
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -99,3 +100,19 @@ def settings(spark):
 def as_if_large(settings):
     for name, value in LARGE_TABLE_SETTINGS.items():
         settings(name, value)
+
+
+@pytest.fixture
+def shuffled_columns():
+    """For each shuffle in a result's plan, the names of the columns that go through it, with those of struct fields."""
+
+    def walk(plan) -> list[set[str]]:
+        below = [plan.children().apply(number) for number in range(plan.children().size())]
+        own = [set(re.findall(r"(\w+):", plan.schema().catalogString()))] if plan.nodeName() == "Exchange" else []
+        return own + [names for child in below for names in walk(child)]
+
+    def of(result) -> list[set[str]]:
+        plan = result._jdf.queryExecution().executedPlan()
+        return walk(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+    return of

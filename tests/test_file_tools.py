@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.plans import cleaning, ingestion, markets, merging
 from oddsmill.schemas import AMOUNT_COLUMNS, FILL_SNAPSHOT, FILLS, TRADES
-from oddsmill.sources import imports
+from oddsmill.sources import files, imports
 from tests.tables import fill, frame, log_of, market, trade, values, write_rows, write_tables
 
 
@@ -187,3 +187,44 @@ def test_an_inventory_starts_no_more_jobs_for_more_files(spark, tmp_path):
         n_jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"inventory of {n_files}")))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert n_jobs[0] == n_jobs[1]
+
+
+def test_an_inventory_makes_no_call_into_the_jvm_for_each_file_or_folder(spark, tmp_path, monkeypatch):
+    client, calls, n_calls = spark.sparkContext._gateway._gateway_client, [], []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **options: calls.append(text) or send(text, **options))
+    for n_inputs in (3, 300):
+        for number in range(n_inputs):
+            write_rows(tmp_path / str(n_inputs) / str(number) / "part.parquet", FILLS, [fill(number)] * 2)
+        calls.clear()
+        assert merging.inventory(spark, [f"{tmp_path}/{n_inputs}/*"]).collect()[-1].running_rows == 2 * n_inputs
+        n_calls.append(sum(text.startswith("c") for text in calls))
+    assert n_calls[1] < n_calls[0] + 30
+
+
+def test_executors_and_the_driver_read_the_same_from_footers(spark, tmp_path, monkeypatch):
+    write(tmp_path / "a.parquet", n=[1, 2])
+    write(tmp_path / "b.parquet", n=[3])
+    write(tmp_path / "c.parquet", n=["3"])
+    # Deliberately not Parquet, like a download that broke off.
+    (tmp_path / "d.parquet").write_text("<html>busy</html>")
+    listed = files.data_files(spark, [str(tmp_path)])
+    readings = [sorted(files.read_footers(spark, listed).collect())]
+    monkeypatch.setattr(files, "arrow_client", lambda _path: None)
+    readings.append(sorted(files.read_footers(spark, listed).collect()))
+
+    for a, b, c, d in readings:
+        assert [row.n_rows for row in (a, b, c, d)] == [2, 1, 1, None]
+        assert a.layout == b.layout != c.layout and d.layout is None
+    assert [row.tail_digest for row in readings[0]] == [row.tail_digest for row in readings[1]]
+    with pytest.raises(ValueError, match="d.parquet is unreadable"):
+        merging.inventory(spark, [f"{tmp_path}/*"])
+
+
+def test_the_highest_block_is_found_without_statistics_and_without_rows(spark, tmp_path):
+    write_rows(tmp_path / "empty.parquet", FILLS, [])
+    assert files.highest_block(spark, [str(tmp_path)]) == 0
+    write_rows(tmp_path / "with.parquet", FILLS, [fill(5), fill(7)])
+    assert files.highest_block(spark, [str(tmp_path)]) == 7
+    pq.write_table(pa.table({"block_number": [9, 2]}), tmp_path / "without.parquet", write_statistics=False)
+    assert files.highest_block(spark, [str(tmp_path)]) == 9

@@ -108,3 +108,12 @@ def test_exact_halves_round_up_beyond_38_digits(evaluate):
         pairs += [((2 * micros + 1) * unit + nudge, 2_000_000 * unit) for nudge in (-1, 0, 1)]
     prices = evaluate(price_of_pair, [list(map(str, pair)) for pair in pairs], "array<string>")
     assert prices == [half_up(Fraction(*pair), 6) for pair in pairs]
+
+
+def test_exact_halves_of_long_amounts_round_up_for_as_long_as_a_double_holds_millionths(evaluate):
+    picker, pairs = random.Random(3), []
+    for _ in range(300):
+        unit, micros = picker.getrandbits(picker.randint(80, 200)) + 10**24, picker.randrange(10**15, 9 * 10**15)
+        pairs += [((2 * micros + 1) * unit + nudge, 2_000_000 * unit) for nudge in (-1, 0, 1, -unit, -unit - 1)]
+    prices = evaluate(price_of_pair, [[str(cash), f"000{tokens}"] for cash, tokens in pairs], "array<string>")
+    assert prices == [half_up(Fraction(*pair), 6) for pair in pairs]

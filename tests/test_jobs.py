@@ -95,13 +95,15 @@ def test_impossible_ranges_are_refused(run, options):
 
 
 def test_continuing_after_a_stop_neither_loses_nor_doubles(exchange, run, blocks, folder, stop_at):
-    assert stop_at(partial(run, ingestion.ingest_onchain_continue))
-    assert (blocks("order_fills"), list(folder.glob("_progress/*"))) == ([10, 12], [])
+    for n_commits in (1, 2):
+        assert stop_at(partial(run, ingestion.ingest_onchain_continue), n_commits)
+        assert (blocks("order_fills"), run(StagedRun).saved("last_block")) == ([10, 12], None)
     assert [run(ingestion.ingest_onchain_continue).count() for _ in range(2)] == [3, 0]
     assert (blocks("order_fills"), blocks("quant")) == ([10, 12, 13, 14, 15], [13, 14, 15])
 
 
-def test_only_files_with_wanted_blocks_are_decoded_but_times_come_from_whole_requests(run, folder):
+def test_only_files_with_wanted_blocks_are_decoded_but_times_come_from_whole_requests(run, folder, monkeypatch):
+    monkeypatch.setattr("oddsmill.sources.logs.BLOCKS_PER_BUCKET", 1)
     write_tables(folder, block_headers=[{"block_number": 10, "ts": 100}])
     for block in range(10, 15):
         untimed = log_of(fill(block), block_timestamp=None)
@@ -141,8 +143,12 @@ def test_a_rebuild_continues_after_its_saved_block(exchange, run, blocks):
 def test_a_routine_that_is_stopped_in_every_stage_ends_like_one_that_is_not(spark, tmp_path, stop_at, routine):
     def contents(data: str) -> dict[str, list[str]]:
         tables = {path.stem: spark.read.parquet(str(path)) for path in Path(data).glob("*.parquet")}
-        # The log index says where and when the files of its own folder landed.
-        return {name: sorted(map(str, rows.drop("file_path", "landed_at").collect())) for name, rows in tables.items()}
+        # The indexes say when the files of their own folder landed, and what they are called.
+        return {
+            name: sorted(map(str, rows.drop("file_id", "filing", "modified").collect()))
+            for name, rows in tables.items()
+            if not name.endswith("_key_index")
+        }
 
     calm, disturbed = write_exchange(tmp_path / "calm"), write_exchange(tmp_path / "disturbed")
     routine(spark, calm, calm)

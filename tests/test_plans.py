@@ -6,6 +6,7 @@ import pytest
 
 from oddsmill.analytics import prices, wallets
 from oddsmill.plans import ingestion, markets, merging, processing
+from oddsmill.sources import files
 from oddsmill.sources.staging import StagedRun
 
 
@@ -73,3 +74,9 @@ def test_trades_are_scanned_once_and_without_their_texts(spark, data, settings,
 
 def test_the_largest_holders_are_picked_before_the_shuffle(spark, data, final_plan):
     assert re.search("WindowGroupLimit .* Partial", final_plan(wallets.top_holders(spark, data)))
+
+
+def test_the_highest_block_is_a_pushed_aggregate(spark, data, final_plan):
+    plan = final_plan(files.highest_by_footers(spark, [f"{data}/order_fills.parquet"], "block_number"))
+    assert "PushedAggregation: [MAX(block_number)]" in plan
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
