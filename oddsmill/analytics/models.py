@@ -22,6 +22,7 @@ from oddsmill.operators.skew import Running, lookup_join, measure_lookup, with_r
 from oddsmill.operators.trades import legs, sound_trades
 from oddsmill.plans.markets import with_settlement
 from oddsmill.schemas import FILL_KEY, MARKETS, TRADE_ORDER, TRADES
+from oddsmill.sources.snapshots import table_paths
 from oddsmill.sources.staging import prepare_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -48,8 +49,8 @@ def fit_ridge(train: DataFrame, n_examples: int, features: Sequence[str], target
 
 def predict_market_outcome(spark: SparkSession, data_dir: str, test_one_in: int = 5) -> DataFrame:
     """The probability that YES wins, from the first half of a market's life, for the settled markets that end last."""
-    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    trades = sound_trades(spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades")))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
     ts, first_ts, end_ts, tokens = F.col("ts"), F.col("first_ts"), F.col("end_ts"), F.col("token_cents")
     zero, one = F.lit(0.0), F.lit(1.0)
 
@@ -113,7 +114,7 @@ def predict_market_outcome(spark: SparkSession, data_dir: str, test_one_in: int
 
 def forecast_hourly_bars(spark: SparkSession, data_dir: str, test_seconds: int = 7 * DAY) -> DataFrame:
     """Close and log volume of each hourly bar of the last week, forecast from its market's earlier bars."""
-    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    trades = sound_trades(spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades")))
     prepare_checkpoint_dir(spark)
 
     # A bar's features are its start time and the market's bars before it.
@@ -177,7 +178,7 @@ def forecast_hourly_bars(spark: SparkSession, data_dir: str, test_seconds: int =
 
 def wallet_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, seed: int = 1) -> DataFrame:
     """K-means on how often, how large and how passively wallets trade; the five segments count up with activity."""
-    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    trades = sound_trades(spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades")))
     prepare_checkpoint_dir(spark)
 
     features = ["log_legs", "log_size", "maker_share"]
@@ -219,8 +220,8 @@ def score_suspicious_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     * ``closed_circle``: how much its trading concentrates on few counterparties.
     * ``foresight``: how far its bets on settled markets beat the prices it paid (``foresight_z``).
     """
-    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    trades = sound_trades(spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades")))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
     all_legs = legs(trades.select(*POSITION_INPUTS, "yes_price").distinct())
 
     counterparty = F.when(F.col("role") == "maker", F.col("taker")).otherwise(F.col("maker"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from oddsmill.operators.skew import lookup_join, measure_lookup, salted_join
 from oddsmill.operators.trades import legs, sound_trades
 from oddsmill.schemas import FILL_KEY, TRADES
+from oddsmill.sources.snapshots import table_paths
 from oddsmill.sources.staging import prepare_checkpoint_dir, scratch_folder
 
 # A hub's edges are split into shards of about this many, which different tasks hold.
@@ -27,6 +28,8 @@ FRINGE_WALLETS_PER_TASK = 100_000
 
 # Fewer would pair the many markets that share nothing but their market makers.
 HASHES_PER_BAND = 4
+# A market's signature is worked out in parts of about this many wallets.
+WALLETS_PER_PART = 10_000
 
 
 def wallet_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +39,7 @@ def wallet_components(spark: SparkSession, data_dir: str) -> DataFrame:
     with the lowest hash. A new hash shrinks any graph by a constant factor, even one long chain. Keeping it for
     a few passes lets a cluster that has won once go on winning, which collapses hubs much faster.
     """
-    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    trades = sound_trades(spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades")))
     folder = scratch_folder(spark)
 
     labelled = legs(trades).select("wallet").distinct().withColumn("label", F.col("wallet"))
@@ -120,7 +123,7 @@ def wallet_trading_core(spark: SparkSession, data_dir: str, min_links: int = 5)
     with few links, to tasks that follow a cascade for as long as it stays among their own wallets. They take all
     others to be in the core, which can only delay a wallet's fall. The links of fallen wallets are then dropped.
     """
-    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    trades = sound_trades(spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades")))
     folder = scratch_folder(spark)
 
     def peel(fringe: pd.DataFrame) -> pd.DataFrame:
@@ -171,7 +174,7 @@ def wallet_flow_rank(spark: SparkSession, data_dir: str, n_iterations: int = 20,
     A wallet that paid nobody spreads its score over all wallets. That mass is one number, measured while
     the scores are checkpointed.
     """
-    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    trades = sound_trades(spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades")))
 
     maker, taker, maker_sells = F.col("maker"), F.col("taker"), F.col("maker_sells")
     buyer, seller = F.when(maker_sells, taker).otherwise(maker), F.when(maker_sells, maker).otherwise(taker)
@@ -226,7 +229,7 @@ def similar_markets(
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
-    trades = sound_trades(spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet"))
+    trades = sound_trades(spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades")))
     prepare_checkpoint_dir(spark)
 
     members = legs(trades).select("market_id", "wallet").distinct().checkpoint()
@@ -235,7 +238,9 @@ def similar_markets(
     min_hashes = [F.min(F.xxhash64("wallet_hash", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
     buckets = (
         lookup_join(members, sizes, ["market_id"], "inner")
-        .withColumn("wallet_hash", F.xxhash64("wallet"))
+        .select("market_id", "count", F.xxhash64("wallet").alias("wallet_hash"))
+        # With a market's wallets in one task, their bands are combined there, and one row per band is shuffled.
+        .repartition("market_id", F.pmod("wallet_hash", F.ceil(F.col("count") / WALLETS_PER_PART)))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
         .groupBy("market_id", "count", "band")
         .agg(F.xxhash64(*min_hashes).alias("bucket"))

@@ -14,6 +14,7 @@ from oddsmill.operators.skew import Frame, Running, lookup_join, measure_lookup,
 from oddsmill.operators.trades import sound_trades
 from oddsmill.plans.markets import updown_markets, with_settlement
 from oddsmill.schemas import FILL_KEY, MARKETS, TRADE_ORDER, TRADES
+from oddsmill.sources.snapshots import table_paths
 
 # The columns of ``sound_trades`` that a bar is made from, and those that it has.
 BAR_INPUTS = ["market_id", *TRADE_ORDER, "yes_price", "yes_micros", "token_cents", "usd_cents"]
@@ -26,60 +27,76 @@ TIER_DIGITS = 12
 GRID_PIECE = 1000 * HOUR
 
 
+def partial_bars(distinct_trades: DataFrame, length: int) -> DataFrame:
+    """Each market's bars of one length in seconds, as figures that ``merge_bars`` can combine with others."""
+    moment = F.struct(*TRADE_ORDER)
+    return distinct_trades.groupBy("market_id", (F.col("ts") - F.pmod("ts", length)).alias("bar_start")).agg(
+        F.min_by("yes_price", moment).alias("open_price"),
+        F.max("yes_price").alias("high_price"),
+        F.min("yes_price").alias("low_price"),
+        F.max_by("yes_price", moment).alias("close_price"),
+        F.min(moment).alias("first_trade"),
+        F.max(moment).alias("last_trade"),
+        F.sum(F.col("yes_micros") * F.col("token_cents")).alias("turnover"),
+        F.sum("token_cents").alias("token_cents"),
+        F.sum("usd_cents").alias("usd_cents"),
+        F.count("*").alias("n_trades"),
+    )
+
+
+def merge_bars(parts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Combine the partial bars of each key, in whatever order their trades came."""
+    return parts.groupBy(*key).agg(
+        F.min_by("open_price", "first_trade").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "last_trade").alias("close_price"),
+        F.min("first_trade").alias("first_trade"),
+        F.max("last_trade").alias("last_trade"),
+        *(F.sum(name).alias(name) for name in ("turnover", "token_cents", "usd_cents", "n_trades")),
+    )
+
+
+def finish_bars(partial: DataFrame) -> DataFrame:
+    """Add the ``BAR_FIGURES`` that follow from the partial ones."""
+    return partial.withColumns(
+        {
+            "vwap": F.col("turnover") / F.col("token_cents") / 1e6,
+            "token_volume": F.col("token_cents") / 100,
+            "usd_volume": F.col("usd_cents") / 100,
+        }
+    )
+
+
 def price_bars(distinct_trades: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Each market's bars of the given lengths in seconds, from trades without repeats in a table or a stream.
+    """Each market's bars of the given lengths in seconds, from trades without repeats.
 
     The longer bars are merged from the shortest, so they must be multiples of it.
     """
     shortest, *longer = sorted(lengths)
     if any(length % shortest for length in longer):
         raise ValueError(f"bar lengths {longer} are not all multiples of {shortest}")
-    bars = (
-        distinct_trades.groupBy("market_id", (F.col("ts") - F.pmod("ts", shortest)).alias("bar_start"))
-        .agg(
-            F.min_by("yes_price", F.struct(*TRADE_ORDER)).alias("open_price"),
-            F.max("yes_price").alias("high_price"),
-            F.min("yes_price").alias("low_price"),
-            F.max_by("yes_price", F.struct(*TRADE_ORDER)).alias("close_price"),
-            F.sum(F.col("yes_micros") * F.col("token_cents")).alias("turnover"),
-            F.sum("token_cents").alias("token_cents"),
-            F.sum("usd_cents").alias("usd_cents"),
-            F.count("*").alias("n_trades"),
-        )
-        .withColumn("bar_seconds", F.lit(shortest))
+    # Short bars don't overlap, so their starts order them as well as their trades do, and are cheaper to shuffle.
+    start = F.col("bar_start")
+    bars = partial_bars(distinct_trades, shortest).withColumns(
+        {"bar_seconds": F.lit(shortest), "first_trade": start, "last_trade": start}
     )
     if longer:
-        merged = (
-            bars.withColumns({"bar_seconds": F.explode(F.lit(longer)), "part_start": F.col("bar_start")})
-            .withColumn("bar_start", F.col("part_start") - F.pmod("part_start", "bar_seconds"))
-            .groupBy("market_id", "bar_seconds", "bar_start")
-            .agg(
-                F.min_by("open_price", "part_start").alias("open_price"),
-                F.max("high_price").alias("high_price"),
-                F.min("low_price").alias("low_price"),
-                F.max_by("close_price", "part_start").alias("close_price"),
-                *(F.sum(name).alias(name) for name in ("turnover", "token_cents", "usd_cents", "n_trades")),
-            )
-        )
-        bars = bars.unionByName(merged)
-    return bars.withColumns(
-        {
-            "vwap": F.col("turnover") / F.col("token_cents") / 1e6,
-            "token_volume": F.col("token_cents") / 100,
-            "usd_volume": F.col("usd_cents") / 100,
-        }
-    ).select("market_id", "bar_seconds", "bar_start", *BAR_FIGURES)
+        parts = bars.withColumn("bar_seconds", F.explode(F.lit(longer)))
+        parts = parts.withColumn("bar_start", start - F.pmod(start, "bar_seconds"))
+        bars = bars.unionByName(merge_bars(parts, ["market_id", "bar_seconds", "bar_start"]))
+    return finish_bars(bars).select("market_id", "bar_seconds", "bar_start", *BAR_FIGURES)
 
 
 def market_bars(spark: SparkSession, data_dir: str, lengths: Sequence[int] = (MINUTE, HOUR, DAY)) -> DataFrame:
     """Open, high, low, close and volume of every market's YES side, by minute, hour and day."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
     return price_bars(sound_trades(trades).select(*BAR_INPUTS).distinct(), lengths)
 
 
 def market_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour from a market's first trade to its last, with the close carried through idle hours."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
 
     traded_hour, hour = F.col("traded_hour"), F.col("hour_start")
     next_traded_hour = F.lead(traded_hour).over(Window.partitionBy("market_id").orderBy(traded_hour))
@@ -109,7 +126,7 @@ def rolling_vwap(spark: SparkSession, data_dir: str, window_seconds: int = HOUR)
     With time cut into buckets as long as the window, a second's window is the head of its own bucket plus
     the tail of the one before. Both are running sums, so the cost is linear and nothing is subtracted.
     """
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
 
     own_columns = [*FILL_KEY, "market_id", "ts", "yes_price"]
     distinct = sound_trades(trades).select(*own_columns, "yes_micros", "token_cents").distinct()
@@ -151,7 +168,7 @@ def rolling_vwap(spark: SparkSession, data_dir: str, window_seconds: int = HOUR)
 
 def market_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's realised volatility, largest move between two trades and deepest fall, per UTC day."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
 
     distinct = sound_trades(trades).select("market_id", *TRADE_ORDER, "yes_price").distinct()
     in_sequence = with_running(
@@ -175,7 +192,7 @@ def taker_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A taker's order is its trades of one token and direction in one transaction. It sweeps if they differ in price.
     """
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
 
     order_key = ["transaction_hash", "market_id", "asset_id", "taker", "taker_sells"]
     price, paid, tokens = F.col("price"), F.col("paid"), F.col("token_cents")
@@ -203,8 +220,8 @@ def taker_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_calibration(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (MINUTE, HOUR, DAY)) -> DataFrame:
     """How often YES won, by the tenth that its price was in at each horizon before the market's end."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
 
     outcomes = (
         with_settlement(markets)
@@ -248,8 +265,8 @@ def event_price_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     The sum is carried forward by each market's change of price, so no grid of markets and hours is built. Changes
     are decimals, kept apart by their order of magnitude, so a price that is withdrawn leaves no trace.
     """
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
 
     rivals = markets.where(F.col("neg_risk") & (F.col("event_id") != ""))
     close = F.col("close_price")
@@ -299,8 +316,8 @@ def updown_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     A move is the change of a market's close from one traded minute to the next. Markets are never paired one by one:
     each coin's are summed up per stretch and minute, and the sums of two coins are multiplied.
     """
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
 
     coin_markets = with_settlement(updown_markets(markets)).where(
         (F.col("asset") != "OTHER") & (F.col("period") != "other") & (F.col("end_date") != "")

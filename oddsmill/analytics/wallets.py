@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.functions.columns import DAY, HOUR, MINUTE, fast_round, in_minor_units
+from oddsmill.functions.columns import DAY, HOUR, MINUTE, fast_round, in_minor_units, iso_seconds
 from oddsmill.operators.skew import Frame, Running, lookup_join, measure_lookup, salted_join, with_running
 from oddsmill.operators.trades import legs, sound_trades
 from oddsmill.plans.markets import with_settlement
 from oddsmill.schemas import FILL_KEY, MARKETS, TRADE_ORDER, TRADES
+from oddsmill.sources.snapshots import table_paths
 
 # The columns of ``sound_trades`` that tell who bought and who sold, and those that a position is made from.
 PARTIES = ["maker", "taker", "maker_sells", "taker_sells"]
 POSITION_INPUTS = [*FILL_KEY, *PARTIES, "market_id", "is_no", "token_cents", "usd_cents"]
+POSITION_CENTS = ["yes_cents", "no_cents", "cash_cents"]
 
 # A longer pause between two legs ends a trading session.
 SESSION_PAUSE = 30 * MINUTE
@@ -22,40 +24,51 @@ SESSION_PAUSE = 30 * MINUTE
 # Positions and profit
 
 
-def net_positions(distinct_trades: DataFrame) -> DataFrame:
-    """Net tokens and cash per wallet and market, from trades without repeats in a table or a stream."""
+def position_changes(distinct_trades: DataFrame) -> DataFrame:
+    """What each leg adds to the unrounded figures of its position."""
     bought = F.when(F.col("sells"), -1).otherwise(1)
-    tokens, yes, no = bought * F.col("token_cents"), F.col("yes_cents"), F.col("no_cents")
+    tokens = bought * F.col("token_cents")
+    return legs(distinct_trades).withColumns(
+        {
+            "n_legs": F.lit(1),
+            "yes_cents": F.when(F.col("is_no"), 0.0).otherwise(tokens),
+            "no_cents": F.when(F.col("is_no"), tokens).otherwise(0.0),
+            "cash_cents": -bought * F.col("usd_cents"),
+        }
+    )
+
+
+def merge_positions(parts: DataFrame) -> DataFrame:
+    """Add up changes, or positions that were merged before, by wallet and market. Only the totals are rounded."""
+    yes, no = F.col("yes_cents"), F.col("no_cents")
     return (
-        legs(distinct_trades)
-        .groupBy("wallet", "market_id")
-        .agg(
-            F.count("*").alias("n_legs"),
-            F.sum(F.when(F.col("is_no"), 0.0).otherwise(tokens)).alias("yes_cents"),
-            F.sum(F.when(F.col("is_no"), tokens).otherwise(0.0)).alias("no_cents"),
-            F.sum(-bought * F.col("usd_cents")).alias("cash_cents"),
-        )
-        .select(
-            "wallet",
-            "market_id",
-            "n_legs",
-            (fast_round(yes) / 100).alias("net_token1"),
-            (fast_round(no) / 100).alias("net_token2"),
-            (fast_round(yes - no) / 100).alias("yes_exposure"),
-            (fast_round(F.col("cash_cents")) / 100).alias("cash"),
+        parts.groupBy("wallet", "market_id")
+        .agg(*(F.sum(name).alias(name) for name in ("n_legs", *POSITION_CENTS)))
+        .withColumns(
+            {
+                "net_token1": fast_round(yes) / 100,
+                "net_token2": fast_round(no) / 100,
+                "yes_exposure": fast_round(yes - no) / 100,
+                "cash": fast_round(F.col("cash_cents")) / 100,
+            }
         )
     )
 
 
+def net_positions(distinct_trades: DataFrame) -> DataFrame:
+    """Net tokens and cash per wallet and market, from trades without repeats."""
+    return merge_positions(position_changes(distinct_trades)).drop(*POSITION_CENTS)
+
+
 def wallet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wallet's net tokens of both sides, its exposure to YES and its cash flow in every market."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
     return net_positions(sound_trades(trades).select(*POSITION_INPUTS).distinct())
 
 
 def wallet_running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leg with its wallet's exposure and cash in the market afterwards; a trade's maker comes first."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
 
     distinct = sound_trades(trades).select(*POSITION_INPUTS, "ts", "block_number").distinct()
     tokens, usd = F.col("token_cents"), F.col("usd_cents")
@@ -87,8 +100,8 @@ def wallet_running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallet_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's profit, valued at the market's outcome or, while there is none, at its last price."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
 
     sound = sound_trades(trades)
     marks = (
@@ -110,10 +123,86 @@ def wallet_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def wallet_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's profit in all its markets on every traded day from its first on, and its fall from its peak.
+
+    A position is valued at its market's last daily close, or at the outcome once the market has ended. That value
+    changes only on the days that the market trades or ends, so it is worked out for those alone. Most markets soon fall
+    silent, and their last values are carried on by one running sum per wallet instead of a row per position and day.
+    """
+    sound = sound_trades(spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades")))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
+    day, day_no, until = F.floor(F.col("ts") / DAY).alias("day"), F.col("day_no"), F.col("until")
+
+    closes = sound.groupBy("market_id", day).agg(F.max_by("yes_micros", F.struct(*TRADE_ORDER)).alias("close"))
+    outcomes = with_settlement(markets).select(
+        F.col("id").alias("market_id"),
+        F.floor(iso_seconds(F.col("end_date")) / DAY).alias("day"),
+        (1e6 * (F.col("winner") == "token1").cast("int")).alias("outcome"),
+    )
+    events = measure_lookup(closes.unionByName(outcomes.dropna(), allowMissingColumns=True)).rows
+
+    # Traded days are numbered from 0. Any other day has the number of the next one.
+    days = events.groupBy("day").agg(F.max(F.col("close").isNotNull().cast("int")).alias("is_traded"))
+    calendar = measure_lookup(with_running(days, [], ["day"], day_no=Running(F.sum, "is_traded", Frame.BEFORE)).fillna(0))
+    traded_days = measure_lookup(calendar.rows.where(F.col("is_traded") == 1).select("day_no", "day"))
+
+    # Every window here has at most a row per day.
+    by_day = Window.partitionBy("market_id").orderBy("day_no")
+    marks = (
+        lookup_join(events, calendar, ["day"], "inner")
+        .where(day_no < traded_days.n_rows)
+        .groupBy("market_id", "day_no")
+        .agg(F.max("close").alias("close"), F.max("outcome").alias("outcome"))
+        .withColumn("mark", F.coalesce(F.max("outcome").over(by_day), "close"))
+        .select("market_id", "day_no", "mark", F.lead("day_no").over(by_day).alias("until"))
+    )
+    changes = (
+        lookup_join(position_changes(sound.select(*POSITION_INPUTS, day).distinct()), calendar, ["day"], "inner")
+        .groupBy("wallet", "market_id", "day_no")
+        .agg(*(F.sum(name).alias(name) for name in POSITION_CENTS))
+        .checkpoint()
+    )
+    openings = changes.groupBy("wallet", "market_id").agg(F.min("day_no").alias("first_day_no"))
+    held = Window.partitionBy("wallet", "market_id").orderBy("day_no")
+    yes, no, cash = (fast_round(F.sum(name).over(held)) for name in POSITION_CENTS)
+    spans = (
+        lookup_join(openings, measure_lookup(marks), ["market_id"], "inner")
+        .where(day_no >= F.col("first_day_no"))
+        .unionByName(changes, allowMissingColumns=True)
+        .withColumn("value", cash * 1e6 + yes * F.col("mark") + no * (1e6 - F.col("mark")))
+        .where(F.col("mark").isNotNull())
+        .select("wallet", "day_no", "until", "value")
+    )
+
+    # No value is ever subtracted again, so a damaged price on one day doesn't blur those that follow.
+    lifetimes = openings.groupBy("wallet").agg(F.min("first_day_no"), F.lit(traded_days.n_rows), F.lit(0.0))
+    so_far, profit = Window.partitionBy("wallet").orderBy("day_no"), F.col("profit")
+    curves = (
+        spans.union(lifetimes)
+        .groupBy("wallet", "day_no", "until")
+        .agg(F.sum("value").alias("value"))
+        .withColumn("day_no", F.explode(F.sequence(day_no, F.coalesce(until - 1, day_no))))
+        .groupBy("wallet", "day_no")
+        .agg(
+            F.sum(F.when(until.isNull(), F.col("value")).otherwise(0.0)).alias("lasting"),
+            F.sum(F.when(until.isNotNull(), F.col("value"))).alias("passing"),
+        )
+        .withColumn("profit", fast_round(F.sum("lasting").over(so_far) + F.col("passing")))
+        .withColumn("fall", F.greatest(F.max(profit).over(so_far), F.lit(0.0)) - profit)
+    )
+    return lookup_join(curves, traded_days, ["day_no"], "inner").select(
+        "wallet",
+        F.date_from_unix_date(F.col("day").try_cast("int")).alias("value_date"),
+        (profit / 1e8).alias("pnl"),
+        (F.col("fall") / 1e8).alias("drawdown"),
+    )
+
+
 def pnl_leaderboard(spark: SparkSession, data_dir: str, n_places: int = 100) -> DataFrame:
     """The hundred wallets with the highest profit in settled markets; ties go to the lower address."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
-    markets = spark.read.schema(MARKETS).parquet(f"{data_dir}/markets.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
+    markets = spark.read.schema(MARKETS).parquet(*table_paths(spark, data_dir, "markets"))
 
     winners = with_settlement(markets).select(F.col("id").alias("market_id"), "winner").dropna()
     positions = net_positions(sound_trades(trades).select(*POSITION_INPUTS).distinct())
@@ -141,7 +230,7 @@ def wallet_fifo_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     First-in-first-out matches the first N tokens bought with the first N sold, N being the smaller total.
     So no queue is needed: a running sum tells how much of each leg lies within those first N.
     """
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
 
     distinct = sound_trades(trades).select(*TRADE_ORDER, *PARTIES, "asset_id", "price", "token_cents").distinct()
     lots = legs(distinct).select(
@@ -183,7 +272,7 @@ def wallet_fifo_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_holders(spark: SparkSession, data_dir: str, n_places: int = 10) -> DataFrame:
     """The ten wallets with the largest positive holding of each token, and their share of all such holdings."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
 
     tokens, cents = F.col("token_cents"), F.col("cents")
     holders = (
@@ -208,7 +297,7 @@ def open_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both are carried forward by each wallet's changes, so a holding costs nothing on days when it stands still.
     """
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
 
     tokens, after, zero = F.col("token_cents"), F.col("held"), F.lit(0.0)
     before = after - F.col("change")
@@ -238,7 +327,7 @@ def open_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wallet's size, breadth, role and rhythm, with its exact median trade in dollars."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
 
     distinct = sound_trades(trades).select(*FILL_KEY, *PARTIES, "market_id", "ts", "usd_cents").distinct()
     # The hash only orders legs of equal size, so that a wallet that always trades the same amount is split too.
@@ -291,7 +380,7 @@ def wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallet_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the wallets that first traded in a week, how many trade in that and in each later week."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
     return (
         legs(sound_trades(trades))
         .select("wallet", F.trunc(F.date_from_unix_date(F.floor(F.col("ts") / DAY)), "week").alias("week"))
@@ -306,7 +395,7 @@ def wallet_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maker_markouts(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (MINUTE, HOUR)) -> DataFrame:
     """What each maker gained or lost by the move of the price within a minute and an hour after its fills."""
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
 
     tokens = F.col("token_cents")
     exposure = F.when(F.col("maker_sells") == F.col("is_no"), tokens).otherwise(-tokens).alias("exposure")
@@ -361,7 +450,7 @@ def round_trip_trades(spark: SparkSession, data_dir: str, within_seconds: int =
     Trades of one pair, asset and amount are lined up in time, and each looks up the next one in the opposite
     direction. Two wallets that trade back and forth all day cost one pass, not all pairs of their trades.
     """
-    trades = spark.read.schema(TRADES).parquet(f"{data_dir}/trades.parquet")
+    trades = spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades"))
 
     lower, higher, lower_buys = F.col("lower_wallet"), F.col("higher_wallet"), F.col("lower_buys")
     paired = (

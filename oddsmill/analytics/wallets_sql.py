@@ -1,6 +1,6 @@
 """The results of ``analytics.wallets`` in DuckDB SQL."""
 
-from oddsmill.plans.markets_sql import SETTLEMENTS
+from oddsmill.plans.markets_sql import END_TS, SETTLEMENTS
 from oddsmill.plans.shared_sql import LEGS, SOUND_TRADES, TRADE_ORDER, UTC_DATE
 
 _SIGNED_LEGS = f"""
@@ -33,6 +33,30 @@ JOIN (SELECT market_id, last(yes_price ORDER BY {TRADE_ORDER}) AS last_price FRO
 LEFT JOIN ({SETTLEMENTS}) ON id = market_id
 """
 
+EQUITY_CURVES = f"""
+WITH closes AS (
+    SELECT market_id, {UTC_DATE} AS bar_date, last(yes_price ORDER BY {TRADE_ORDER}) AS close_price
+    FROM ({SOUND_TRADES}) GROUP BY 1, 2
+), outcomes AS (
+    SELECT id AS market_id, {UTC_DATE} AS last_date, (winner = 'token1')::INTEGER AS outcome
+    FROM (SELECT id, {END_TS} AS ts FROM markets) JOIN ({SETTLEMENTS}) USING (id) WHERE winner IS NOT NULL
+), positions AS (
+    SELECT wallet, market_id, value_date, round(sum(dollars), 2) AS cash,
+           round(coalesce(sum(tokens) FILTER (nonusdc_side <> 'token2'), 0), 2) AS net_token1,
+           round(coalesce(sum(tokens) FILTER (nonusdc_side = 'token2'), 0), 2) AS net_token2
+    FROM ({_SIGNED_LEGS}) JOIN (SELECT DISTINCT bar_date AS value_date FROM closes) ON {UTC_DATE} <= value_date
+    GROUP BY 1, 2, 3
+), marked AS (
+    SELECT positions.*, IF(last_date <= value_date, outcome, close_price) AS mark
+    FROM positions ASOF JOIN closes ON closes.market_id = positions.market_id AND value_date >= bar_date
+    LEFT JOIN outcomes ON outcomes.market_id = positions.market_id
+), curves AS (
+    SELECT wallet, value_date, round(sum(cash + net_token1 * mark + net_token2 * (1 - mark)), 8) AS pnl
+    FROM marked GROUP BY 1, 2
+)
+SELECT *, round(greatest(0, max(pnl) OVER (PARTITION BY wallet ORDER BY value_date)) - pnl, 8) AS drawdown FROM curves
+"""
+
 TOP_EARNERS = f"""
 SELECT (row_number() OVER (ORDER BY total_pnl DESC, wallet))::INTEGER AS place, *
 FROM (

@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from oddsmill.analytics import models, network, prices, volume, wallets
-from oddsmill.plans import auditing, cleaning, ingestion, markets, merging, processing, routines
+from oddsmill.plans import auditing, cleaning, ingestion, markets, merging, processing, routines, versions
 from oddsmill.schemas import CHAIN_TABLES
-from oddsmill.sources import imports
+from oddsmill.sources import files, imports
+from oddsmill.sources.snapshots import ConflictError
 from oddsmill.streaming import streams
 
 SHOWN_ROWS = 50
+# The commands whose whole result is shown.
+REPORTS = (cleaning.clean_all, merging.inventory, versions.table_history, versions.unused_files)
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,7 +44,7 @@ SESSION_SETTINGS = {
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function that gives a DataFrame from just a session and a data folder, by name."""
-    jobs = (imports, ingestion, markets, processing, cleaning, merging, auditing, routines, streams)
+    jobs = (imports, ingestion, markets, processing, cleaning, merging, auditing, routines, versions, streams)
     queries = {}
     for module in (*jobs, prices, volume, wallets, network, models):
         for name, function in inspect.getmembers(module, inspect.isfunction):
@@ -93,6 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
             parser.add_argument("--use-filter", action="store_true", help="only trades of the stored up/down filter")
         if "landing" in parameters:
             parser.add_argument("--landing", required=True, type=landing_folder, help="where Parquet files land")
+        if "trigger" in parameters:
             parser.add_argument("--max-files", type=int, help="files per batch")
             parser.add_argument(
                 "--once",
@@ -111,6 +115,20 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--clean", action="store_true", default=False, help="rebuild users and quant too")
     parser.add_argument("--skip-recovery", dest="recover", action="store_false", help="leave unknown tokens unknown")
     command(routines.refetch_failed_ranges).add_argument("range_files", nargs="*", help="files of 'start-end' lines")
+    parser = command(routines.rebuild_data_set)
+    parser.add_argument("new_dir", help="the folder of the new data set")
+    parser.add_argument("--last-block", type=int)
+
+    command(versions.table_history).add_argument("table")
+    parser = command(versions.restore_table)
+    parser.add_argument("table")
+    parser.add_argument("version_no", type=int)
+    parser = command(versions.export_table)
+    parser.add_argument("table")
+    parser.add_argument("--version", dest="version_no", type=int, help="else the current one")
+    parser.add_argument("-o", "--output", dest="output_path", required=True)
+    command(versions.unused_files).add_argument("--keep", type=int, required=True, help="versions of each table")
+    command(files.copy_folder).add_argument("-o", "--output", dest="output_path", required=True)
 
     parser = command(imports.import_table)
     parser.add_argument("table", choices=imports.PUBLISHED_TABLES)
@@ -182,7 +200,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(auditing.quarantine_bad_fills)
     command(auditing.uncovered_ranges)
 
-    command(streams.follow_chain).add_argument("--first-block", type=int, help="skip the logs of earlier blocks")
+    parser = command(streams.follow_chain)
+    parser.add_argument("--first-block", type=int, help="skip the logs of earlier blocks")
+    parser.add_argument("--markers", action="store_true", help="take only the requests that are marked complete")
+    parser.add_argument("--archive", action="store_true", help="move consumed requests out of the landing folder")
+    command(streams.mark_complete).add_argument("request", help="a file or folder in the landing folder")
     command(streams.follow_fills)
     command(streams.follow_trades)
     command(streams.follow_bars)
@@ -210,7 +232,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"oddsmill {function.__name__}").config(map=settings).getOrCreate()
     try:
         result = function(spark, **options)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, ConflictError, FileNotFoundError, ValueError) as error:
         print(f"oddsmill: {error}", file=sys.stderr)
         return 1
 
@@ -220,6 +242,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         for number in (signal.SIGINT, signal.SIGTERM):
             signal.signal(number, lambda *_: stop.set())
         streams.watch(result, stop)
-    elif function in (cleaning.clean_all, merging.inventory):
+    elif function in REPORTS:
         result.show(result.count(), truncate=False)
     return 0

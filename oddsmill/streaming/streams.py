@@ -3,38 +3,43 @@
 Each ``follow_*`` function starts one stream. Each ``stream_*`` function builds that stream's tables from stored
 history, which also rehearses it: the history arrives out of order, and the stream is restarted between arrivals.
 
-No stream uses a watermark, because retried block ranges arrive days late and their rows must not be dropped.
-Spark hands a batch over twice if it was stopped between the write and its own commit. Streams that append
-therefore save the batch number in the commit that adds the rows; for the others a second time changes nothing.
+No stream uses a watermark, because retried block ranges arrive days late and their rows must not be dropped. Nor does
+any keep state in Spark, which could then never expire. What has been seen is looked up in the tables' key indexes, and
+bars and positions are stored as figures that later trades merge into. So a checkpoint holds only the list of files.
+
+Spark hands a batch over twice if it was stopped between the write and its own commit. Streams that append or add up
+therefore save the batch number in the commit that changes the rows; for the others a second time changes nothing.
 """
 
 import logging
+import re
+import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import reduce
-from threading import Event, Lock
+from threading import Event
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from oddsmill.analytics.prices import BAR_INPUTS, price_bars
-from oddsmill.analytics.wallets import POSITION_INPUTS, net_positions
-from oddsmill.functions.columns import MINUTE, node_number, utc_text
-from oddsmill.operators.skew import Lookup, lookup_join, measure_lookup
+from oddsmill.analytics.prices import BAR_INPUTS, finish_bars, merge_bars, partial_bars
+from oddsmill.analytics.wallets import POSITION_INPUTS, merge_positions, position_changes
+from oddsmill.functions.columns import HOUR, MINUTE, node_number, utc_text
+from oddsmill.operators.key_index import unstored
+from oddsmill.operators.skew import Lookup, first_per_key, lookup_join, measure_lookup
 from oddsmill.operators.trades import sound_trades
 from oddsmill.plans.auditing import retry_ledger
 from oddsmill.plans.cleaning import export_previews
-from oddsmill.plans.ingestion import BLOCK_KEY, block_times, decode_logs
+from oddsmill.plans.ingestion import block_times, decode_logs
 from oddsmill.plans.markets import FEED_ORDER, flatten_feed
 from oddsmill.plans.merging import take_out_files
 from oddsmill.plans.processing import build_token_map, derive_trade_tables, extract_trades
 from oddsmill.schemas import (
     BLOCK_HEADERS,
+    BLOCK_KEY,
     CHAIN_TABLES,
     FETCH_ATTEMPTS,
     FILL_KEY,
@@ -42,6 +47,8 @@ from oddsmill.schemas import (
     MARKET_BARS,
     MARKET_FEED,
     MARKETS,
+    MERGEABLE_BARS,
+    MERGEABLE_POSITIONS,
     PENDING_RANGES,
     RANGE_KEY,
     RAW_LOGS,
@@ -51,7 +58,9 @@ from oddsmill.schemas import (
     TRADES,
     WALLET_POSITIONS,
 )
-from oddsmill.sources.staging import StagedRun, data_files, prepare_checkpoint_dir, scratch_folder
+from oddsmill.sources.files import Storage, literal_path, unescaped
+from oddsmill.sources.snapshots import table_paths
+from oddsmill.sources.staging import StagedRun, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -71,55 +80,17 @@ ROWS_PER_FILE = 100_000
 BAR_KEY = ["bar_start", "market_id"]
 POSITION_KEY = ["market_id", "wallet"]
 
-ROCKSDB_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_settings_lock = Lock()
+# Within a landing folder of requests: the markers of those that are complete, and what has been consumed.
+MARKERS = "_complete"
+CONSUMED = "_consumed"
+REQUEST_NAME = re.compile(r"[^_./][^/\n]*")
+# Without markers, the files of one request are taken to land within this many seconds of each other.
+LANDING_SPREAD = HOUR
 
 
 # What the streams share
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a query that starts within this block keep its state in RocksDB, as that outgrows any heap.
-
-    A query copies the session's settings when it starts. Those that the user has chosen stay as they are.
-    """
-    defaults = dict(ROCKSDB_SETTINGS)
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        # Every partition is a database of its own, and partitions of state are never merged.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _settings_lock:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
-def first_to_arrive(stream: DataFrame) -> DataFrame:
-    """The first row of each fill or trade in a stream, however late its copies come. Only keys are kept as state.
-
-    A stream's ``dropDuplicates`` shuffles every copy to its key's task, so each Arrow batch drops its own first.
-    """
-
-    def drop_copies_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(FILL_KEY)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(FILL_KEY, use_threads=False).aggregate([("row", "min")])["row_min"]
-            yield batch if len(firsts) == batch.num_rows else batch.take(firsts.combine_chunks())
-
-    return stream.mapInArrow(drop_copies_within, stream.schema).dropDuplicates(FILL_KEY)
-
-
 def claim_batch(run: StagedRun, stream: str, batch_id: int) -> bool:
     """Whether a batch is new. If so, its number is saved with the run's commit, so that a replay is recognised."""
     last_batch = run.saved(f"{stream}_batch", -1)
@@ -156,22 +127,34 @@ def stage_upsert(
 
     reworked = rework(lookup_join(rows, keys, key, "left_semi"))
     updated = lookup_join(rows, keys, key, "left_anti").unionByName(reworked).select(*schema.names)
-    # A stream with state doesn't merge small partitions by itself, and would split a file with every batch.
     n_files = max(1, (rows.count() + keys.n_rows) // ROWS_PER_FILE)
     in_key_order = updated.repartitionByRange(n_files, *key).sortWithinPartitions(*key)
     in_key_order.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(staged)
 
 
-def upsert_batch(
-    changed: DataFrame, batch_id: int, out_dir: str, table: str, schema: StructType, key: list[str]
+def merge_new_trades(
+    batch: DataFrame,
+    batch_id: int,
+    run: StagedRun,
+    table: str,
+    schema: StructType,
+    key: list[str],
+    figures_of: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Store the rows that a batch has changed in an aggregation. A replayed batch stores the same rows again."""
-    run = StagedRun(changed.sparkSession, out_dir, out_dir)
-    claim_batch(run, table, batch_id)
-    prepare_checkpoint_dir(changed.sparkSession)
-    # Spark's state advances when the batch is computed, which must happen just once.
-    changed = changed.checkpoint()
-    stage_upsert(run, table, schema, touched_keys(changed, key), lambda _outdated: changed)
+    """Merge the partial figures of a batch's trades into a table, leaving out the trades that it has counted before.
+
+    Those are listed in ``TABLE_trades``, which changes in the same commit as the figures.
+    """
+    if not claim_batch(run, table, batch_id):
+        return
+    counted = f"{table}_trades"
+    new_trades = measure_lookup(unstored(run, counted, batch.dropDuplicates(FILL_KEY)))
+    if new_trades.n_rows:
+        new_trades.rows.select(*FILL_KEY).write.parquet(f"{run.additions}/{counted}.parquet")
+        figures = figures_of(new_trades.rows)
+        touched = touched_keys(figures, key)
+        stage_upsert(run, table, schema, touched, lambda old: merge(old.unionByName(figures, allowMissingColumns=True)))
     run.commit()
 
 
@@ -185,9 +168,6 @@ def watch(query: StreamingQuery, stop: Event | None = None) -> None:
                 if step.batchId > reported and step.numInputRows:
                     reported = step.batchId
                     log.info("batch %d took %d ms", reported, step.batchDuration)
-                    if "first_copies" in step.observedMetrics:
-                        n_copies = step.numInputRows - step.observedMetrics["first_copies"].rows
-                        log.info("removed %d copies from %d rows", n_copies, step.numInputRows)
         # Stopping in the middle of a batch would be safe, but would waste its work.
         while not has_ended and query.status["isTriggerActive"]:
             if query.lastProgress and query.lastProgress.batchId > reported:
@@ -197,14 +177,17 @@ def watch(query: StreamingQuery, stop: Event | None = None) -> None:
         query.stop()
 
 
-def arrivals(history: DataFrame, together: Sequence[str] = ()) -> list[str]:
-    """Deal a stored table, unchanged, into arrivals in the shared folder, keeping rows ``together`` by some columns.
-
-    Returns the landing path for each start of the stream. Each shows one more arrival than the last.
-    """
+def deal(history: DataFrame, together: Sequence[str] = ()) -> str:
+    """Deal a stored table, unchanged, into the folders ``arrival=N`` of a new one, keeping rows ``together``."""
     landing = scratch_folder(history.sparkSession)
     dealt = history.withColumn("arrival", F.pmod(F.xxhash64(*(together or history.columns)), ARRIVALS))
     dealt.write.parquet(landing, partitionBy="arrival")
+    return landing
+
+
+def arrivals(history: DataFrame) -> list[str]:
+    """The landing path for each start of a stream that a stored table is sent through. Each shows one more arrival."""
+    landing = deal(history)
     arrived = (",".join(map(str, range(count))) for count in range(1, ARRIVALS + 1))
     return [f"{landing}/arrival={{{numbers}}}" for numbers in arrived]
 
@@ -212,6 +195,47 @@ def arrivals(history: DataFrame, together: Sequence[str] = ()) -> list[str]:
 # Logs to fills, trades, quant and users
 
 
+def mark_complete(spark: SparkSession, landing: str, request: str) -> None:
+    """Tell ``follow_chain`` that a file or folder in ``landing`` now holds all logs of one request, or of several.
+
+    The marker is a file in ``landing/_complete`` with that name as its text. Any client can write one, by a rename.
+    """
+    if not REQUEST_NAME.fullmatch(request):
+        raise ValueError(f"{request!r} is not the name of something directly in the landing folder")
+    storage, name = Storage(spark), uuid.uuid4().hex
+    storage.write(f"{landing}/{MARKERS}/_{name}", request.encode())
+    storage.move(f"{landing}/{MARKERS}/_{name}", f"{landing}/{MARKERS}/{name}")
+
+
+def _marked_requests(markers: DataFrame, run: StagedRun, landing: str, archive: bool) -> DataFrame:
+    """The logs that a batch of markers announces. The run's commit moves the markers away, and maybe the requests."""
+    listed, consumed = markers.where(F.col("request") != "").collect(), f"{landing}/{CONSUMED}/{run.stamp}"
+    requests = sorted({row.request for row in listed})
+    if strays := [request for request in requests if not REQUEST_NAME.fullmatch(request)]:
+        raise ValueError(f"a marker names {strays[0]!r}, which is not directly in {landing}")
+    for row in listed:
+        run.move_with_commit(f"{landing}/{MARKERS}/{row.marker}", f"{consumed}/{MARKERS}/{row.marker}")
+    for request in requests if archive else ():
+        run.move_with_commit(f"{landing}/{request}", f"{consumed}/{request}")
+    paths = [literal_path(f"{landing}/{request}") for request in requests]
+    return run.spark.read.schema(RAW_LOGS).parquet(*paths, recursiveFileLookup=True)
+
+
+def _landed_with(batch: DataFrame, landing: str) -> DataFrame:
+    """All logs of a batch's requests. Only the files that landed around the same time are opened to find the rest."""
+    span = Observation()
+    times = batch.observe(span, F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+    ranges, is_near = touched_keys(times, ["block_range"])
+    if not ranges.n_rows:
+        return batch
+    after, before = (
+        f"{datetime.fromtimestamp(seconds, UTC):%Y-%m-%dT%H:%M:%S}"
+        for seconds in (span.get["first"] - LANDING_SPREAD, span.get["last"] + LANDING_SPREAD)
+    )
+    reader = batch.sparkSession.read.schema(RAW_LOGS).options(modifiedAfter=after, modifiedBefore=before, timeZone="UTC")
+    return lookup_join(reader.parquet(landing).where(is_near), ranges, ["block_range"], "left_semi")
+
+
 def follow_chain(
     spark: SparkSession,
     landing: str,
@@ -220,16 +244,32 @@ def follow_chain(
     max_files: int = FILES_PER_BATCH,
     trigger: dict = CATCH_UP,
     first_block: int = 0,
+    markers: bool = False,
+    archive: bool = False,
 ) -> StreamingQuery:
     """Decode landed logs and append them to fills, trades, quant and users, keeping a preview of each.
 
-    Block times are estimated per request, so the files of one request must land together. A batch may hold only some
-    of them, and therefore takes its times from all landed logs of its requests. Logs before
-    ``first_block`` are skipped, for tables that batch jobs have filled up to there. The token map is built
+    Block times are estimated per request, so a batch needs whole requests. With ``markers`` the stream follows those
+    of ``mark_complete`` instead of the logs, and a batch lists and opens nothing but its own requests. Its markers move
+    to ``_consumed`` in the commit that stores its rows, and with ``archive`` so do its requests. Without markers, the
+    files of a request must land together, and every batch lists the whole folder.
+
+    Logs before ``first_block`` are skipped, for tables that batch jobs have filled up to there. The token map is built
     anew only after another job has changed the markets. Headers and markets come from ``data_dir``; the four
     tables are those of ``out_dir`` alone.
     """
-    logs = spark.readStream.schema(RAW_LOGS).options(maxFilesPerTrigger=max_files, maxFileAge=ANY_AGE).parquet(landing)
+    if archive and not markers:
+        raise ValueError("only marked requests can be archived, since others may still be needed for their times")
+    source = spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=ANY_AGE)
+    if markers:
+        landing = Storage(spark).qualified(landing)
+        Storage(spark).make_folder(f"{landing}/{MARKERS}")
+        landed = source.text(literal_path(f"{landing}/{MARKERS}")).select(
+            F.trim("value").alias("request"), unescaped("_metadata.file_name").alias("marker")
+        )
+    else:
+        landed_at = F.unix_seconds("_metadata.file_modification_time")
+        landed = source.schema(RAW_LOGS).parquet(landing).withColumn("landed_at", landed_at)
     tokens, token_files, shown = None, None, {}
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -238,16 +278,15 @@ def follow_chain(
         if not claim_batch(run, "follow_chain", batch_id):
             return
         headers = spark.read.schema(BLOCK_HEADERS).parquet(*inputs.paths("block_headers", required=False))
-        market_tables = ("markets", "missing_markets")
-        market_files = [data_files(spark, inputs.paths(table, required=False)) for table in market_tables]
+        market_files = [inputs.files(table) for table in ("markets", "missing_markets")]
         if market_files != token_files:
             tokens, token_files = build_token_map(spark, inputs), market_files
 
-        ranges, is_near = touched_keys(batch, ["block_range"])
-        landed = spark.read.schema(RAW_LOGS).parquet(landing).where(is_near)
+        if markers:
+            batch = _marked_requests(batch, run, landing, archive)
         span, block = Observation(), node_number(F.col("block_number"))
         requests = (
-            lookup_join(landed, ranges, ["block_range"], "left_semi")
+            (batch if markers else _landed_with(batch, landing))
             .select("block_range", "block_number", "block_timestamp")
             .distinct()
             .observe(span, F.min(block).alias("low"), F.max(block).alias("high"))
@@ -285,7 +324,7 @@ def follow_chain(
         log.info("rows after batch %d: %s", batch_id, dict(totals))
 
     return (
-        logs.writeStream.foreachBatch(append)
+        landed.writeStream.foreachBatch(append)
         .trigger(**trigger)
         .start(checkpointLocation=f"{out_dir}/_streams/follow_chain")
     )
@@ -294,9 +333,11 @@ def follow_chain(
 def stream_tail_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the chain through all landed logs, and sum up the four stored tables per stretch of 100 blocks."""
     out_dir = scratch_folder(spark)
-    history = spark.read.schema(RAW_LOGS).parquet(f"{data_dir}/raw_logs.parquet")
-    for landing in arrivals(history, together=["block_range"]):
-        watch(follow_chain(spark, landing, data_dir, out_dir))
+    history = spark.read.schema(RAW_LOGS).parquet(*table_paths(spark, data_dir, "raw_logs"))
+    landing = deal(history, together=["block_range"])
+    for requests in Storage(spark).names(landing):
+        mark_complete(spark, landing, requests)
+        watch(follow_chain(spark, landing, data_dir, out_dir, markers=True, archive=True))
 
     stored = StagedRun(spark, out_dir, out_dir)
     tables = [
@@ -324,23 +365,31 @@ def follow_fills(
 ) -> StreamingQuery:
     """Append the first copy of each landed fill to ``streamed_fills``, however late the others come."""
     fills = spark.readStream.schema(FILLS).options(maxFilesPerTrigger=max_files, maxFileAge=ANY_AGE).parquet(landing)
-    with state_on_disk(spark):
-        return (
-            first_to_arrive(fills)
-            .observe("first_copies", F.count("*").alias("rows"))
-            .writeStream.format("parquet")
-            .trigger(**trigger)
-            .start(f"{out_dir}/streamed_fills.parquet", checkpointLocation=f"{out_dir}/_streams/follow_fills")
-        )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        run = StagedRun(spark, out_dir, out_dir)
+        if not claim_batch(run, "follow_fills", batch_id):
+            return
+        read, written, n_rows = Observation(), Observation(), F.count("*").alias("rows")
+        first_copies = unstored(run, "streamed_fills", first_per_key(batch.observe(read, n_rows), FILL_KEY))
+        first_copies.observe(written, n_rows).write.parquet(f"{run.additions}/streamed_fills.parquet")
+        run.commit()
+        log.info("removed %d copies from %d rows", read.get["rows"] - written.get["rows"], read.get["rows"])
+
+    return (
+        fills.writeStream.foreachBatch(append)
+        .trigger(**trigger)
+        .start(checkpointLocation=f"{out_dir}/_streams/follow_fills")
+    )
 
 
 def stream_fill_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored fills, and let each through exactly once."""
     out_dir = scratch_folder(spark)
-    history = spark.read.schema(FILLS).parquet(f"{data_dir}/order_fills.parquet")
+    history = spark.read.schema(FILLS).parquet(*table_paths(spark, data_dir, "order_fills"))
     for landing in arrivals(history):
         watch(follow_fills(spark, landing, out_dir))
-    return spark.read.schema(FILLS).parquet(f"{out_dir}/streamed_fills.parquet")
+    return spark.read.schema(FILLS).parquet(*table_paths(spark, out_dir, "streamed_fills", required=False))
 
 
 def follow_trades(
@@ -385,15 +434,27 @@ def follow_bars(
 ) -> StreamingQuery:
     """Keep five-minute ``market_bars`` current from landed trades; a late trade corrects the bar it belongs to."""
     trades = spark.readStream.schema(TRADES).options(maxFilesPerTrigger=max_files, maxFileAge=ANY_AGE).parquet(landing)
-    bars = price_bars(first_to_arrive(sound_trades(trades).select(*BAR_INPUTS)), [5 * MINUTE]).drop("bar_seconds")
-    with state_on_disk(spark):
-        return (
-            bars.writeStream.outputMode("update")
-            .foreachBatch(lambda *batch: upsert_batch(*batch, out_dir, "market_bars", MARKET_BARS, BAR_KEY))
-            .trigger(**trigger)
-            .start(checkpointLocation=f"{out_dir}/_streams/follow_bars")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        merge_new_trades(
+            batch,
+            batch_id,
+            StagedRun(spark, out_dir, out_dir),
+            "market_bars",
+            MERGEABLE_BARS,
+            BAR_KEY,
+            figures_of=lambda new_trades: partial_bars(new_trades, 5 * MINUTE),
+            merge=lambda parts: finish_bars(merge_bars(parts, BAR_KEY)),
         )
 
+    return (
+        sound_trades(trades)
+        .select(*BAR_INPUTS)
+        .writeStream.foreachBatch(update)
+        .trigger(**trigger)
+        .start(checkpointLocation=f"{out_dir}/_streams/follow_bars")
+    )
+
 
 def stream_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored trades into five-minute bars."""
@@ -409,17 +470,27 @@ def follow_positions(
 ) -> StreamingQuery:
     """Keep ``wallet_positions`` current from landed trades."""
     trades = spark.readStream.schema(TRADES).options(maxFilesPerTrigger=max_files, maxFileAge=ANY_AGE).parquet(landing)
-    positions = net_positions(first_to_arrive(sound_trades(trades).select(*POSITION_INPUTS)))
-    with state_on_disk(spark):
-        return (
-            positions.writeStream.outputMode("update")
-            .foreachBatch(
-                lambda *batch: upsert_batch(*batch, out_dir, "wallet_positions", WALLET_POSITIONS, POSITION_KEY)
-            )
-            .trigger(**trigger)
-            .start(checkpointLocation=f"{out_dir}/_streams/follow_positions")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        merge_new_trades(
+            batch,
+            batch_id,
+            StagedRun(spark, out_dir, out_dir),
+            "wallet_positions",
+            MERGEABLE_POSITIONS,
+            POSITION_KEY,
+            figures_of=position_changes,
+            merge=merge_positions,
         )
 
+    return (
+        sound_trades(trades)
+        .select(*POSITION_INPUTS)
+        .writeStream.foreachBatch(update)
+        .trigger(**trigger)
+        .start(checkpointLocation=f"{out_dir}/_streams/follow_positions")
+    )
+
 
 def stream_wallet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored trades into every wallet's positions and cash."""
@@ -547,7 +618,7 @@ def follow_markets(
             )
 
         run = StagedRun(spark, data_dir, out_dir)
-        files = data_files(spark, run.paths("markets", required=False))
+        files = run.files("markets")
         touched = responses.select("id")
         if files and "feed_id" not in spark.read.parquet(files[0].literal_path).columns:
             # A downloaded table is rewritten once as a whole, so that all its files have the same columns.

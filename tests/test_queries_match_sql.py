@@ -20,6 +20,8 @@ from oddsmill.plans import (
     processing_sql,
     routines,
     routines_sql,
+    versions,
+    versions_sql,
 )
 from oddsmill.streaming import streams, streams_sql
 from tests.comparing import assert_matches_sql
@@ -37,6 +39,8 @@ STATEMENTS = {
     routines.sync_all: routines_sql.TRADES_ADDED_BY_SYNC,
     routines.sync_previews: routines_sql.PREVIEWS_AFTER_SYNC,
     routines.update_all: routines_sql.QUANT_AFTER_UPDATE,
+    routines.rebuild_all: routines_sql.USERS_OF_A_CLEAN_REBUILD,
+    versions.restore_fill_table: versions_sql.FILL_TABLE_VERSIONS,
     processing.token_map: processing_sql.TOKEN_MAP,
     markets.missing_tokens: markets_sql.UNKNOWN_TOKENS,
     processing.match_rate: processing_sql.MATCH_RATES,
@@ -100,6 +104,7 @@ STATEMENTS = {
     wallets.wallet_positions: wallets_sql.POSITIONS,
     wallets.wallet_running_positions: wallets_sql.RUNNING_POSITIONS,
     wallets.wallet_pnl: wallets_sql.MARKED_POSITIONS,
+    wallets.wallet_equity_curve: wallets_sql.EQUITY_CURVES,
     wallets.pnl_leaderboard: wallets_sql.TOP_EARNERS,
     wallets.wallet_fifo_pnl: wallets_sql.FIFO_PROFITS,
     wallets.top_holders: wallets_sql.LARGEST_HOLDERS,

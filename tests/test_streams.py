@@ -1,6 +1,7 @@
 """Streams under stops, replayed batches, late rows and repeats."""
 
 import csv
+import os
 from functools import partial
 from pathlib import Path
 from threading import Event
@@ -221,3 +222,75 @@ def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, land, catch_u
     land(FILLS, fill(1))
     catch_up(streams.follow_fills)
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(
+    ("follow", "schema", "row_of"),
+    [(streams.follow_fills, FILLS, fill), (streams.follow_bars, TRADES, trade), (streams.follow_positions, TRADES, trade)],
+    ids=["fills", "bars", "positions"],
+)
+def test_a_stream_holds_no_state_however_many_rows_it_has_seen(spark, land, landing, data, follow, schema, row_of):
+    land(schema, *map(row_of, range(500)))
+    query = follow(spark, str(landing), data)
+    streams.watch(query)
+    assert query.lastProgress.stateOperators == [] and not list(Path(data).glob("_streams/*/state"))
+
+
+def test_a_copy_that_is_weeks_late_is_dropped_without_opening_other_batches(land, catch_up, table, data, caplog):
+    for first in (0, 100):
+        land(FILLS, *map(fill, range(first, first + 100)))
+    catch_up(streams.follow_fills, max_files=1)
+    oldest = min(Path(data).glob("streamed_fills.parquet/*.parquet"))
+    content = oldest.read_bytes()
+    # Deliberately overwritten with zeros, so that opening the file would fail.
+    oldest.write_bytes(bytes(len(content)))
+    land(FILLS, fill(150, block_number=2_000_000, ts=4_000_000_000), fill(200))
+    catch_up(streams.follow_fills)
+    oldest.write_bytes(content)
+    assert "removed 1 copies from 2 rows" in caplog.text
+    assert values(table("streamed_fills"), "block_number") == list(range(201))
+
+
+def test_fractions_of_cents_are_rounded_only_in_the_total_of_all_batches(land, catch_up, table):
+    for number in range(2):
+        land(TRADES, trade(number, usd_amount=0.004))
+    catch_up(streams.follow_positions, max_files=1)
+    assert values(table("wallet_positions"), "cash") == [-0.01, 0.01]
+
+
+@pytest.mark.parametrize("archive", [False, True])
+def test_a_batch_takes_only_whole_marked_requests(spark, landing, catch_up, table, data, stop_at, archive):
+    write_tables(data, block_headers=[{"block_number": 10, "ts": 100}])
+    follow = partial(catch_up, streams.follow_chain, markers=True, archive=archive, max_files=1)
+    for blocks in ((13, 12), (10, 11)):
+        logs = [log_of(fill(block), block_timestamp=None) for block in blocks]
+        write_rows(landing / "10-19" / f"{blocks[0]}.parquet", RAW_LOGS, logs)
+    streams.mark_complete(spark, str(landing), "10-19")
+    # Deliberately not Parquet, like a request that is still being written.
+    (landing / "20-29.parquet").write_text("PAR1 and more to come")
+    assert stop_at(follow, after=True)
+
+    write_rows(landing / "20-29.parquet", RAW_LOGS, [log_of(fill(20, ts=7))])
+    streams.mark_complete(spark, str(landing), "20-29.parquet")
+    follow()
+    assert values(table("order_fills"), "block_number", "ts") == [(10, 100), (11, 102), (12, 104), (13, 106), (20, 7)]
+    assert not list(landing.glob("_complete/[!.]*"))
+    assert len(list(landing.glob("_consumed/*/[12]0-*" if archive else "[12]0-*"))) == 2
+
+
+def test_a_marker_cannot_point_out_of_the_landing_folder(landing, catch_up):
+    (landing / "_complete").mkdir(parents=True)
+    (landing / "_complete" / "stray").write_text("../markets.parquet")
+    with pytest.raises(StreamingQueryException, match="not directly in"):
+        catch_up(streams.follow_chain, markers=True, archive=True)
+
+
+def test_without_markers_a_batch_opens_no_file_that_landed_long_before(land, catch_up, table):
+    old = Path(land(RAW_LOGS, log_of(fill(10))))
+    catch_up(streams.follow_chain)
+    # Deliberately overwritten with zeros, so that opening the file would fail.
+    old.write_bytes(bytes(old.stat().st_size))
+    os.utime(old, (0, old.stat().st_mtime - 2 * streams.LANDING_SPREAD))
+    land(RAW_LOGS, log_of(fill(11)))
+    catch_up(streams.follow_chain)
+    assert values(table("order_fills"), "block_number") == [10, 11]
