@@ -6,7 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from oddsmill.llm import (
+    collocations,
     decontamination,
+    exact_copies,
+    hard_negatives,
     language_model,
     near_duplicates,
     packing,
@@ -22,11 +25,14 @@ JOBS = [
     screening.redact_documents,
     screening.report_personal_data,
     language_model.score_documents,
+    collocations.top_collocations,
+    exact_copies.dedup_exactly,
     repeats.dedup_substrings,
     repeats.dedup_lines,
     near_duplicates.group_near_duplicates,
     decontamination.report_contamination,
     search.nearest_neighbours,
+    hard_negatives.hard_negative_triples,
     packing.pack_documents,
     packing.training_sequences,
 ]

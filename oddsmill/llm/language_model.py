@@ -92,7 +92,7 @@ def fit_suffix_tree(docs: DataFrame, max_context: int = 3, min_count: int = 5, p
                 return np.stack([np.zeros_like(tokens[1:]), tokens[1:]])
             at, keys = np.arange(len(tokens)), tokens
             for length, blocks in enumerate(shipped.value, 1):
-                passed = np.flatnonzero(_may_contain(blocks, keys))
+                passed = np.flatnonzero(may_contain(blocks, keys))
                 at, keys = at[passed], keys[passed]
                 overlap = np.diff(at) == 1
                 if length > 1:
@@ -142,7 +142,7 @@ def fit_suffix_tree(docs: DataFrame, max_context: int = 3, min_count: int = 5, p
     probability, inherited, occurrences = F.col("probability"), F.col("inherited"), F.col("occurrences")
     filters, levels = [], []
     for length in range(2, max_context + 2):
-        filters = [*filters, _bloom_filter(frequent)]
+        filters = [*filters, bloom_filter(frequent)]
         level = (
             count_sequences(filters)
             .where(F.col("count") >= min_count)
@@ -202,7 +202,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 2_000_0
     rows_from = histogram.set_index("count")["n_rows"].sort_index(ascending=False).cumsum()
     is_common = F.col("count") > max(rows_from.index[rows_from > broadcast_rows], default=0)
     common = tree.sequences.where(is_common).select("key", "log_count", "log_lift").toArrow()
-    shipped = spark.sparkContext.broadcast([_bloom_filter(tree.sequences), *(c.to_numpy() for c in common.columns)])
+    shipped = spark.sparkContext.broadcast([bloom_filter(tree.sequences), *(c.to_numpy() for c in common.columns)])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, common_keys, log_counts, log_lifts = shipped.value
@@ -218,7 +218,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 2_000_0
             at = np.arange(1, len(tokens))
             for depth, ending_at in enumerate(keys):
                 # The tree has a sequence only if it has its suffix, so each length looks at fewer places.
-                at = at[_may_contain(blocks, ending_at[at])]
+                at = at[may_contain(blocks, ending_at[at])]
                 numbers = index.get_indexer(ending_at[at])
                 is_rare[at[numbers < 0], depth] = True
                 found, numbers = at[numbers >= 0], numbers[numbers >= 0]
@@ -290,7 +290,7 @@ def _sequence_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _bloom_filter(sequences: DataFrame) -> np.ndarray:
+def bloom_filter(sequences: DataFrame) -> np.ndarray:
     """The blocks of a Bloom filter over the column ``key``. Their number is a power of two."""
     blocks = np.zeros(min(1 << (sequences.count() // 4).bit_length(), MAX_FILTER_BLOCKS), np.int64)
     bits = F.lit(0)
@@ -303,7 +303,7 @@ def _bloom_filter(sequences: DataFrame) -> np.ndarray:
     return blocks
 
 
-def _may_contain(blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def may_contain(blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """True for every key that went into the Bloom filter, and for a few others."""
     bits = np.zeros_like(keys)
     for shift in FILTER_SHIFTS:
