@@ -1,6 +1,6 @@
 """Find the documents that quote a benchmark, so that a model isn't tested on what it was trained on."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.llm.words import Words, split_words, text_chunks, window_hashes
+from oddsmill.operators.addresses import ADDRESS, RowSet, addressed
 from oddsmill.operators.skew import lookup_join, measure_lookup
 from oddsmill.sources.staging import prepare_checkpoint_dir
 
@@ -63,19 +64,22 @@ def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows that ``find_quotations`` doesn't find contaminated, with all their columns and repeats."""
-    contaminated = find_quotations(docs, benchmark).where(F.col("contaminated")).select("text_md5").distinct()
-    # A salted join spreads the rows by their id. A whole row may hold a map, which Spark can't hash.
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col("doc_id").cast("bigint"),
-        F.md5(F.coalesce("text", F.lit(""))).alias("text_md5"),
-    )
-    return lookup_join(rows, measure_lookup(contaminated), ["text_md5"], "left_anti").select("row.*")
+    """The rows that ``find_quotations`` doesn't find contaminated, with all their columns and repeats.
+
+    The others go by a deletion vector, so the texts are filtered where they are read, however many go.
+    """
+    rows = addressed(docs)
+    found = find_quotations(rows.select("row.doc_id", "row.text", *ADDRESS), benchmark, carried=ADDRESS)
+    return RowSet(found.where(F.col("contaminated"))).drop_from(rows).select("row.*")
 
 
 def find_quotations(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 13, shingle_words: int = 4, min_percent: int = 5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 13,
+    shingle_words: int = 4,
+    min_percent: int = 5,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Each row's ``doc_id``, ``text_md5``, ``n_words``, ``n_hit``, ``hit_words``, ``item_ids`` and ``contaminated``.
 
@@ -89,10 +93,11 @@ def find_quotations(
 
     Null texts have no words, and items without words no windows. Every row of ``docs`` gives one row, whatever its
     id. Repeated items count once; one without an id hits words but isn't listed. Equally rare shingles go by their
-    hash. Other columns are ignored. An empty benchmark hits nothing.
+    hash. Other columns are ignored, but for the integer ones that are ``carried`` along. An empty benchmark hits
+    nothing. A long text takes some twenty times its size in a task's memory.
     """
     prepare_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *carried)
 
     def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -156,13 +161,14 @@ def find_quotations(
                     first, stop = max(at - reach, words.bounds[row]), min(at + width + reach, words.bounds[row + 1])
                     sites[row].append((shingle, at - words.bounds[row], at - first, _spell(words, first, stop)))
             columns = [chunk["doc_id"], chunk["text_md5"], np.diff(words.bounds), pa.array(sites, pa.list_(site))]
-            yield pa.record_batch(columns, ["doc_id", "text_md5", "n_words", "sites"])
+            along = [chunk[name].cast(pa.int64()) for name in carried]
+            yield pa.record_batch(along + columns, [*carried, "doc_id", "text_md5", "n_words", "sites"])
 
     scanned = (
         texts.withColumn("text_md5", F.md5("text"))
         .mapInArrow(
             find_sites,
-            "doc_id bigint, text_md5 string, n_words bigint, "
+            f"{''.join(f'{name} bigint, ' for name in carried)}doc_id bigint, text_md5 string, n_words bigint, "
             "sites array<struct<shingle: bigint, position: bigint, lead: bigint, context: string>>",
         )
         .withColumn("row_id", F.monotonically_increasing_id())
@@ -196,6 +202,7 @@ def find_quotations(
             "hit_words",
             F.sort_array(F.coalesce("item_ids", F.array())).alias("item_ids"),
             ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"),
+            *carried,
         )
     )
 

@@ -1,6 +1,6 @@
 """Group documents whose SimHash fingerprints differ in only a few bits, and keep one of each group."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import repeat
@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.operators.addresses import ADDRESS, RowSet, addressed
 from oddsmill.operators.skew import lookup_join, measure_lookup
 from oddsmill.sources.staging import prepare_checkpoint_dir, scratch_folder
 
@@ -36,31 +37,20 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Exactly one row of a group stays: a null id comes last, the text's hash settles equal ids, and of rows that are
     equal in id and text any one is kept.
 
-    Only the keys that lose a row are listed. While they fit a broadcast, the texts are filtered where they are read.
+    The losers go by a deletion vector, so the texts are filtered where they are read, however many lose.
     """
-    losing = measure_lookup(
-        simhash_groups(docs, shingle_words, max_distance)
-        .groupBy(F.concat_ws(":", "key.doc_id", "key.text_hash").alias("key"), "is_first")
-        .count()
-        .where(~F.col("is_first") | (F.col("count") > 1))
-        .drop("count")
-    )
-    doc_id = F.col("doc_id").cast("bigint")
-    rows = docs.select(F.struct("*").alias("row"), doc_id, F.concat_ws(":", doc_id, F.xxhash64("text")).alias("key"))
-    kept = lookup_join(rows, losing, ["key"], "left_anti")
-
-    repeated_firsts = measure_lookup(losing.rows.where(F.col("is_first")).select("key"))
-    if repeated_firsts.n_rows:
-        kept = kept.unionByName(lookup_join(rows, repeated_firsts, ["key"], "left_semi").dropDuplicates(["key"]))
-    return kept.select("row.*")
+    rows = addressed(docs)
+    groups = simhash_groups(rows.select("row.doc_id", "row.text", *ADDRESS), shingle_words, max_distance, ties=ADDRESS)
+    return RowSet(groups.where(~F.col("is_first")).select("key.*")).drop_from(rows).select("row.*")
 
 
 def simhash_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, cell_capacity: int = 512
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, cell_capacity: int = 512, ties: Sequence[str] = ()
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` in hex, and ``component_id``: the smallest id that links lead to.
 
-    ``is_first`` marks the document that stands for its group, and ``key`` is a row's id with the hash of its text.
+    ``is_first`` marks the document that stands for its group, and ``key`` is a row's id, the hash of its text, and
+    its columns ``ties``, which decide between rows that are equal in both. A long text takes 64 bytes for each word.
     Words are split at ASCII white space, with A-Z lowered. A text with fewer words than a shingle is one shingle.
     A null or blank text has the fingerprint zero, and is linked like any other. A bit that is set in exactly half of
     the shingles' hashes is 0. Every row gives one row, repeated ones too. Rows without an id are linked as well, and
@@ -81,12 +71,9 @@ def simhash_groups(
             bits = [simhash(text.as_py()) for text in batch["text"].cast(pa.binary())]
             yield pa.record_batch({"key": batch["key"], "bits": pa.array(bits, pa.int64())})
 
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    fingerprinted = (
-        docs.select(key.alias("key"), "text")
-        .mapInArrow(fingerprint, "key struct<doc_id: bigint, text_hash: bigint>, bits bigint")
-        .checkpoint()
-    )
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), *ties)
+    keyed = docs.select(key.alias("key"), "text")
+    fingerprinted = keyed.mapInArrow(fingerprint, f"key {keyed.dtypes[0][1]}, bits bigint").checkpoint()
     # Copies collapse here, before anything is paired.
     rank = F.struct(F.col("key.doc_id").isNull().alias("has_no_id"), "key")
     distinct = fingerprinted.groupBy("bits").agg(F.min(rank).alias("first")).checkpoint()

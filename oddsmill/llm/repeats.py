@@ -7,10 +7,11 @@ Earlier means a smaller ``doc_id``, then nearer the start. Rows without an id co
 hashes. Digests have 64 bits, so that about one unit in ten million would be mistaken for another among 10**12.
 """
 
+import json
 import re
 from collections.abc import Iterator
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,19 +23,24 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsmill.llm.words import Words, split_words, text_chunks, window_hashes
-from oddsmill.operators.skew import Frame, Running, lookup_join, measure_lookup, with_running
+from oddsmill.operators.addresses import ADDRESS, addressed, with_notes
+from oddsmill.operators.skew import Frame, Running, salted_join, with_running
 from oddsmill.sources.staging import prepare_checkpoint_dir, scratch_folder
 
 UNIT_BREAKS = {"line": rb"\n", "paragraph": rb"\n[ \t\r]*+\n"}
 ANCHOR_WORDS = 8
 
-# A match within one or two documents may be chance if it has at most this many words, and bytes without white space.
+# A match may be chance if the corpus has it at most this often, with this many words and bytes without white space.
+CHANCE_COUNT = 2
 CHANCE_WORDS = 2
 CHANCE_BYTES = 20
 
 LINE_PADDING = " \t\r"
 # The rank of the empty suffix, which comes before all others.
-EMPTY_SUFFIX = -(1 << 63)
+EMPTY_SUFFIX = -1
+# A stretch of a document's lines, and one of its suffixes.
+STRETCH = ["doc", "version", "start"]
+SUFFIX = [*STRETCH, "position", "n_lines", "line_before"]
 BLOCKS_PER_MERGE = 64
 
 
@@ -66,7 +72,11 @@ class Units(NamedTuple):
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_words: int = 1, passage_words: int | None = 50
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 1,
+    passage_words: int | None = 50,
+    spare_chance_matches: bool = True,
 ) -> DataFrame:
     """Each row's ``doc_id``, remaining ``text``, ``removed_spans`` and ``n_removed_chars``.
 
@@ -75,14 +85,16 @@ def remove_repeated_units(
     lowered and white space collapsed. The earliest occurrence of each stays, and the others are cut from their first
     word to their last. Spans are in code points of the original text, with the end excluded.
 
-    A line or paragraph of one or two short words may match by chance, so it is cut only if three or more rows have it.
+    A line or paragraph of one or two short words may match by chance. With ``spare_chance_matches`` it is cut only if
+    it occurs three times or more, in however few rows.
 
     There are as many passages as words, so they are first grouped by their anchor: the lowest hash of their
     ``ANCHOR_WORDS``-word shingles, which about twenty neighbours share. Digests are shuffled only if their anchor is in
     another document as well. Both steps are aggregations, so a passage that is in every document is no hot key.
 
-    A null text stays null and an empty one empty. Every row gives one row. Rows with the same id, repeated ones too,
-    are equally early and cut nothing from each other. Other columns are ignored; no rows give no rows.
+    A null text stays null and an empty one empty; a long one takes some twenty times its size in a task's memory. Every
+    row gives one row. Rows with the same id, repeated ones too, are equally early and cut nothing from each other.
+    Other columns are ignored; no rows give no rows.
     """
     unit_break = re.compile(UNIT_BREAKS[unit])
 
@@ -97,7 +109,7 @@ def remove_repeated_units(
         digest = np.array(digests, np.uint64).view(np.int64)
         bytes_before = np.append(0, np.cumsum(words.ends - words.starts))
         is_short = (stop - first <= CHANCE_WORDS) & (bytes_before[stop] - bytes_before[first] <= CHANCE_BYTES)
-        units = Units(first, stop, digest, digest, is_short)
+        units = Units(first, stop, digest, digest, is_short & spare_chance_matches)
         if passage_words:
             width = min(ANCHOR_WORDS, passage_words)
             lowest, covered = window_hashes(words.hashes, width), 1
@@ -119,9 +131,7 @@ def remove_repeated_units(
             words, units = find_units(chunk["text"])
             rows = words.row[units.first]
             in_row = units.anchor + rows
-            is_new = np.diff(in_row, prepend=0) != 0
-            # The rows that have a short unit are counted, so each row names it just once.
-            is_new[units.is_short] = ~pd.Index(in_row[units.is_short]).duplicated()
+            is_new = (np.diff(in_row, prepend=0) != 0) | units.is_short
             columns = [units.anchor[is_new], chunk["doc"].take(rows[is_new]), units.is_short[is_new]]
             yield pa.record_batch(columns, ["anchor", "doc", "is_short"])
 
@@ -152,12 +162,13 @@ def remove_repeated_units(
             yield pa.record_batch(columns, ["doc_id", "text", "removed_spans"])
 
     texts = docs.select(_precedence().alias("doc"), F.col("doc_id").cast("bigint"), "text")
+    n_short = F.col("n_short")
     own_anchors = (
         texts.mapInArrow(emit_anchors, "anchor bigint, doc bigint, is_short boolean")
         .groupBy("anchor")
         .agg(F.min("doc").alias("doc"), F.max("doc").alias("last_doc"), F.count_if("is_short").alias("n_short"))
         # The two documents of a chance match both own it.
-        .where((F.col("doc") == F.col("last_doc")) | F.col("n_short").between(1, 2))
+        .where(F.when(n_short == 0, F.col("doc") == F.col("last_doc")).otherwise(n_short <= CHANCE_COUNT))
         .select(F.explode(F.array_distinct(F.array("doc", "last_doc"))).alias("doc"), "anchor")
         # A document's anchors are scattered over all tasks, so collecting them before the shuffle would gain nothing.
         .repartition("doc")
@@ -195,52 +206,61 @@ def _merge_spans(words: Words, first: np.ndarray, stop: np.ndarray) -> dict[int,
     return spans
 
 
-def remove_repeated_runs(docs: DataFrame, min_chars: int = 1, min_lines: int = 1, block_size: int = 8192) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_chars: int = 1, min_lines: int = 1, block_size: int = 8192, spare_chance_matches: bool = True
+) -> DataFrame:
     """Delete each line that lies in a run of lines which also starts at an earlier place.
 
-    Runs of any length count, unless ``min_lines`` or ``min_chars`` is raised. The exception is a run of one or two
-    short words, which may match by chance: its lines go only if three or more documents have them. Lines are
-    compared without the padding at their ends. Blank lines are skipped, and stay.
+    Runs of any length count, unless ``min_lines`` or ``min_chars`` is raised. A run of one or two short words may match
+    by chance; with ``spare_chance_matches`` its lines go only if they occur three times or more, in however few
+    documents. Lines are compared without the padding at their ends. Blank lines are skipped, and stay. Only the hashes
+    of lines are shuffled. The edits go to the texts by their addresses, so those are read twice and never move.
 
     All columns are kept, with ``text`` cut. ``removed_runs`` has the first and last original line number of each
     deleted stretch, and ``n_removed_lines`` counts its lines; columns with these names are replaced. A null text
-    stays null, and one that loses every line becomes empty. Rows with the same id and text are one document and get
-    the same result; other rows with one id are ordered by their texts' hashes. No rows give no rows.
+    stays null, and one that loses every line becomes empty. A long text costs time in proportion to its lines, and a
+    pass for each doubling of its longest repeat. Rows with the same id and text are one document and get the same
+    result; other rows with one id are ordered by their texts' hashes. No rows give no rows.
     """
     prepare_checkpoint_dir(docs.sparkSession)
-    keys = [_precedence().alias("doc"), F.xxhash64("text").alias("version")]
-
+    rows = addressed(docs)
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(LINE_PADDING)))
     line_ids = F.transform(F.array_remove(trimmed, ""), lambda line: F.xxhash64(line))
-    sequences = docs.select(*keys, line_ids.alias("lines")).distinct().checkpoint()
-    common_lines = measure_lookup(
-        sequences.select(F.explode(F.array_distinct("lines")).alias("line"))
-        .groupBy("line")
-        .count()
-        .where(F.col("count") >= 3)
-        .select("line")
+    located = (
+        rows.select(*ADDRESS, "row.doc_id", "row.text")
+        .select(*ADDRESS, _precedence().alias("doc"), F.xxhash64("text").alias("version"), line_ids.alias("lines"))
+        .checkpoint()
     )
-    all_lines = sequences.select("doc", "version", F.posexplode("lines").alias("position", "line"))
-    common_positions = (
-        lookup_join(all_lines, common_lines, ["line"], "left_semi")
-        .groupBy("doc", "version")
-        .agg(F.collect_list("position").alias("common"))
+    stretches = repeated_stretches(located.drop(*ADDRESS).distinct()).checkpoint()
+
+    # Of equal stretches, such as those of copied documents, only the earliest enters the suffix array.
+    firsts = stretches.groupBy("lines").agg(F.min(F.struct(*STRETCH)).alias("at")).select("at.*", "lines").checkpoint()
+    offset = F.col("offset")
+    in_later_stretches = (
+        stretches.join(firsts, STRETCH, "left_anti")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.least(F.size("lines"), F.lit(CHANCE_WORDS)) - 1)))
+        .select("doc", "version", F.col("start") + offset, F.size("lines") - offset)
     )
-    copies = (
-        earlier_matches(suffix_array(sequences), block_size)
-        .where(F.col("length") >= min_lines)
+    # A length of 0 marks a line that is too common to match by chance.
+    common_lines = stretches.select("doc", "version", F.explode("common"), F.lit(0))
+    edits = (
+        earlier_matches(suffix_array(firsts), block_size)
+        .union(in_later_stretches)
+        .union(common_lines)
         .groupBy("doc", "version")
-        .agg(F.sort_array(F.collect_list(F.array("position", "length"))).alias("copies"))
-        .join(common_positions, ["doc", "version"], "left")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.array("position", "length")))).alias("matches"))
     )
+    notes = salted_join(located.drop("lines"), edits, ["doc", "version"], "inner")
 
-    def cut_text(text: str, matches: list[list[int]], common: set[int]) -> tuple[str, list[list[int]], int]:
+    def cut_text(text: str, noted: list[int]) -> tuple[str, list[list[int]], int]:
+        matches = list(zip(noted[0::2], noted[1::2]))
+        common = {position for position, length in matches if not length}
         lines = text.split("\n")
         numbers = [number for number, line in enumerate(lines) if line.strip(LINE_PADDING)]
         chars_before = [0, *accumulate(len(lines[number].strip(LINE_PADDING)) for number in numbers)]
         runs = []
         for position, length in matches:
-            if length <= CHANCE_WORDS:
+            if spare_chance_matches and 0 < length <= CHANCE_WORDS:
                 words = " ".join(lines[number] for number in numbers[position : position + length]).encode().split()
                 if len(words) <= CHANCE_WORDS and sum(map(len, words)) <= CHANCE_BYTES:
                     length = next((n for n in range(length) if position + n not in common), length)
@@ -253,125 +273,196 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = 1, min_lines: int = 1
         return kept, [(numbers[first], numbers[stop - 1]) for first, stop in runs], len(deleted)
 
     @F.arrow_udf("text string, runs array<struct<first_line: bigint, last_line: bigint>>, n_lines bigint")
-    def cut(texts: pa.Array, matches: pa.Array, common: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
         run_list = pa.list_(pa.struct({"first_line": pa.int64(), "last_line": pa.int64()}))
         results = (
-            cut_text(text.as_py().decode(errors="replace"), found.as_py(), set(positions.as_py() or []))
-            if found.is_valid
-            else (None, [], 0)
-            for text, found, positions in zip(texts.cast(pa.binary()), matches, common)
+            cut_text(text.as_py().decode(errors="replace"), found.as_py()) if found.is_valid else (None, [], 0)
+            for text, found in zip(texts.cast(pa.binary()), matches)
         )
         return pa.array(results, pa.struct({"text": pa.string(), "runs": run_list, "n_lines": pa.int64()}))
 
-    # Texts without any copy don't travel to Python.
-    result = cut(F.when(F.col("copies").isNotNull(), F.col("row.text")), "copies", "common")
+    # Texts without any repeated line don't travel to Python.
+    result = cut(F.when(F.col("matches").isNotNull(), F.col("row.text")), "matches")
     edited = (
         F.col("row")
         .withField("text", F.coalesce("result.text", "row.text"))
         .withField("removed_runs", F.col("result.runs"))
         .withField("n_removed_lines", F.col("result.n_lines"))
     )
-    return (
-        docs.select(*keys, F.struct("*").alias("row"))
-        .join(copies, ["doc", "version"], "left")
-        .select("row", result.alias("result"))
-        .select(edited.alias("row"))
-        .select("row.*")
-    )
+    noted_rows = with_notes(rows, notes, "matches")
+    return noted_rows.select("row", result.alias("result")).select(edited.alias("row")).select("row.*")
 
 
-def suffix_array(sequences: DataFrame) -> DataFrame:
-    """Sort the suffixes of the ``lines`` of all ``(doc, version)`` by prefix doubling (Manber and Myers, 1993).
+def repeated_stretches(sequences: DataFrame) -> DataFrame:
+    """Cut the ``lines`` of each ``(doc, version)`` at those that occur only once, since no repeat can span them.
 
-    Returns each suffix's ``doc``, ``version`` and ``position``, its ``place`` in the array from 1, and ``lcp``: the
-    number of lines that it has in common with the suffix before it. No repeat can span a line that occurs only once,
-    so such lines are left out and end the suffixes before them.
+    Returns each stretch that is left with its ``start``, its ``lines``, and the positions of its ``common`` ones.
     """
-    spark, sequences = sequences.sparkSession, sequences.select("doc", "version", "lines")
-    folder = scratch_folder(spark)
+    lines = sequences.select("doc", "version", F.posexplode("lines").alias("position", "line"))
+    repeated = lines.groupBy("line").count().where(F.col("count") > 1)
     in_doc = Window.partitionBy("doc", "version").orderBy("position")
-
-    lines = sequences.select("doc", "version", F.posexplode("lines").alias("position", "rank"))
-    repeated = measure_lookup(lines.groupBy("rank").count().where(F.col("count") > 1).select("rank"))
-    in_stretch = Window.partitionBy("doc", "version", "stretch")
-    suffixes = (
-        lookup_join(lines, repeated, ["rank"], "left_semi")
+    return (
+        salted_join(lines, repeated, ["line"], "inner")
         .withColumn("stretch", F.col("position") - F.row_number().over(in_doc))
-        .select(
-            "doc",
-            "version",
-            F.col("position").cast("bigint"),
-            (F.max("position").over(in_stretch) - F.col("position") + 1).alias("n_lines"),
-            F.count("*").over(in_stretch).alias("stretch_lines"),
-            F.lag("rank").over(in_stretch.orderBy("position")).alias("line_before"),
-            "rank",
-            F.array("rank").alias("ranks"),
+        .groupBy("doc", "version", "stretch")
+        .agg(
+            F.min("position").cast("bigint").alias("start"),
+            F.sort_array(F.collect_list(F.struct("position", "line")))["line"].alias("lines"),
+            F.collect_list(F.when(F.col("count") > CHANCE_COUNT, F.col("position"))).alias("common"),
         )
+        .drop("stretch")
     )
 
-    # ``rank`` orders the suffixes by their first ``depth`` lines, and each pass doubles that. ``ranks`` keeps the rank
-    # of every pass, so a stretch can leave the loop once it is covered and still be compared with longer ones.
-    depth, finished = 1, []
-    while True:
-        unsorted = Observation()
-        next_rank = F.when(F.col("n_lines") > depth, F.lead("rank", depth).over(in_doc)).otherwise(EMPTY_SUFFIX)
-        suffixes = suffixes.withColumn("next_rank", next_rank)
-        # A checkpoint would inherit the planner's size estimate, which each join of this loop multiplies.
-        counted = suffixes.observe(unsorted, F.count_if(F.col("stretch_lines") > depth).alias("suffixes"))
-        counted.write.parquet(f"{folder}/depth-{depth}")
-        suffixes = spark.read.schema(suffixes.schema).parquet(f"{folder}/depth-{depth}")
-        finished.append(suffixes.where(F.col("stretch_lines") <= depth))
-        if not unsorted.get["suffixes"]:
-            break
 
-        suffixes = suffixes.where(F.col("stretch_lines") > depth)
-        # Ranks need only rise with the pairs. Gaps between those of different partitions do no harm.
-        new_ranks = measure_lookup(
-            suffixes.select("rank", "next_rank")
-            .distinct()
-            .orderBy("rank", "next_rank")
-            .withColumn("new_rank", F.monotonically_increasing_id())
-        )
-        longer_history = F.when(F.col("n_lines") > depth, F.array_append("ranks", F.col("new_rank")))
-        suffixes = (
-            lookup_join(suffixes, new_ranks, ["rank", "next_rank"], "inner")
-            .withColumns({"rank": F.col("new_rank"), "ranks": F.coalesce(longer_history, "ranks")})
-            .drop("new_rank")
+def suffix_array(stretches: DataFrame) -> DataFrame:
+    """Sort the suffixes of the ``lines`` of all ``(doc, version)`` by prefix doubling (Larsson and Sadakane, 2007).
+
+    Returns each suffix's ``doc``, ``version`` and ``position``, its ``place`` in the array from 1, and ``lcp``: the
+    number of lines that it has in common with the suffix before it. A document may come as several stretches, each
+    with the position at which it has its ``start``.
+    """
+    start = F.col("start") if "start" in stretches.columns else F.lit(0)
+    stretches = stretches.select("doc", "version", start.cast("bigint").alias("start"), "lines")
+    folder, in_stretch = scratch_folder(stretches.sparkSession), Window.partitionBy(*STRETCH)
+
+    def describe(line: Column, offset: Column) -> Column:
+        return F.struct(
+            (F.col("start") + offset).alias("position"),
+            (F.size("lines") - offset).alias("n_lines"),
+            F.get("lines", offset - 1).alias("line_before"),
+            line.alias("next_rank"),
         )
+
+    # A suffix's ``rank`` counts those that are lower by their first ``depth`` lines, and each pass doubles that depth.
+    # So a rank that no other suffix shares is final. It stays in the loop only to be looked up by its own stretch.
+    zero = F.lit(0).cast("bigint")
+    unsorted = stretches.select(*STRETCH, F.inline(F.transform("lines", describe)))
+    suffixes = _split_ranks(unsorted.withColumns({"rank": zero, "split_at": zero}), None, 1, f"{folder}/depth-1")
+    depth, finished, is_final = 1, [], F.col("is_final")
+    while True:
+        finished.append(suffixes.rows.where(is_final & F.col("is_new")))
+        if not suffixes.may_have_ties:
+            break
+        next_rank = F.lead("rank", depth, EMPTY_SUFFIX).over(in_stretch.orderBy("position"))
+        paired = suffixes.rows.withColumns({"next_rank": next_rank, "is_needed": ~F.every(is_final).over(in_stretch)})
         depth *= 2
+        needed = paired.where(is_final & F.col("is_needed"))
+        suffixes = _split_ranks(paired.where(~is_final), needed, depth, f"{folder}/depth-{depth}")
 
     ordered = with_running(
-        reduce(DataFrame.unionByName, finished).drop("rank", "next_rank", "stretch_lines"),
+        reduce(DataFrame.unionByName, finished).select("rank", *SUFFIX, "split_at"),
         keys=[],
-        order=["ranks", "doc", "version", "position"],
+        order=["rank", *STRETCH, "position"],
         place=Running(F.sum, F.lit(1)),
-        above=Running(F.max, F.struct("ranks", "doc", "version", "position", "n_lines", "line_before"), Frame.BEFORE),
+        above=Running(F.max, F.struct("rank", *SUFFIX), Frame.BEFORE),
     )
 
     # Where two neighbours follow the same line, they share one line less than the suffixes that start with that line.
     # Only the other pairs are compared, which takes O(n log n) in all (Kärkkäinen, Manzini and Puglisi, 2009).
-    equal_ranks = F.size(F.filter(F.zip_with("ranks", "above.ranks", lambda a, b: a == b), lambda equal: equal))
-    at_most = F.least(F.pow(2, equal_ranks).cast("int") - 1, "n_lines", F.coalesce("above.n_lines", F.lit(0)))
+    before_split = F.when(F.col("rank") != F.col("above.rank"), F.col("split_at") - 1)
+    at_most = F.least(before_split, "n_lines", F.coalesce("above.n_lines", F.lit(0))).cast("int")
     is_implied = F.coalesce(F.col("line_before") == F.col("above.line_before"), F.lit(False))
     first_difference = F.array_position(F.zip_with("lines", "lines_above", lambda a, b: a == b), False)
     compared = F.when(first_difference > 0, first_difference - 1).otherwise(F.array_size("lines"))
+    stretch_above = [f"{name}_above" for name in STRETCH]
+    match_end = F.last("match_end", ignorenulls=True).over(in_stretch.orderBy("position"))
     return (
         ordered.select(
-            "doc",
-            "version",
+            *STRETCH,
             "position",
             "place",
             F.when(~is_implied, at_most).alias("at_most"),
-            *(F.col("above")[name].alias(f"{name}_above") for name in ("doc", "version", "position")),
+            *(F.col("above")[name].alias(f"{name}_above") for name in (*STRETCH, "position")),
         )
-        .join(sequences.toDF("doc_above", "version_above", "lines_above"), ["doc_above", "version_above"], "left")
-        .withColumn("lines_above", F.slice("lines_above", F.col("position_above") + 1, "at_most"))
-        .join(sequences, ["doc", "version"])
-        .withColumn("lines", F.slice("lines", F.col("position") + 1, "at_most"))
-        .select("doc", "version", "position", "place", (F.col("position") + compared).alias("match_end"))
-        .withColumn("lcp", F.last("match_end", ignorenulls=True).over(in_doc) - F.col("position"))
-        .drop("match_end")
+        .join(stretches.toDF(*stretch_above, "lines_above"), stretch_above, "left")
+        .withColumn("lines_above", F.slice("lines_above", F.col("position_above") - F.col("start_above") + 1, "at_most"))
+        .join(stretches, STRETCH)
+        .withColumn("lines", F.slice("lines", F.col("position") - F.col("start") + 1, "at_most"))
+        .select(*STRETCH, "position", "place", (F.col("position") + compared).alias("match_end"))
+        .select("doc", "version", "position", "place", (match_end - F.col("position")).alias("lcp"))
+    )
+
+
+class _Ranked(NamedTuple):
+    rows: DataFrame
+    may_have_ties: bool
+
+
+def _split_ranks(unsorted: DataFrame, final: DataFrame | None, depth: int, path: str) -> _Ranked:
+    """Raise each suffix's rank by the number of those with the same rank and a lower ``next_rank``, and store them all.
+
+    This takes one range sort and no join. Suffixes are counted within slices of about equal size, so even a rank that
+    a third of them share is spread. Each slice reports its first and last suffix, which tell what crosses its edges.
+    """
+    spark, pair = unsorted.sparkSession, F.array("rank", "next_rank")
+    n_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    in_order = Window.partitionBy("slice").orderBy("rank", "next_rank")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    row_no, pair_start, before, after = map(F.col, ("row_no", "pair_start", "before", "after"))
+    rank_start = F.max(F.when(~before[0].eqNullSafe(F.col("rank")), row_no)).over(so_far)
+
+    seen = Observation()
+    edge = F.struct("slice", "row_no", pair.alias("pair"), "pair_start", "rank_start", "n_lines")
+    counted = (
+        unsorted.select(*SUFFIX, "rank", "next_rank", "split_at")
+        .repartitionByRange("rank", "next_rank", "doc", "position")
+        .withColumn("slice", F.spark_partition_id())
+        .repartitionById(n_slices, "slice")
+        .withColumns(
+            {
+                "row_no": F.row_number().over(in_order),
+                "pair_start": F.rank().over(in_order),
+                "before": F.lag(pair).over(in_order),
+                "after": F.lead(pair).over(in_order),
+            }
+        )
+        .withColumns({"rank_start": rank_start, "is_tied": before.eqNullSafe(pair) | after.eqNullSafe(pair)})
+    )
+    if final is not None:
+        counted = counted.unionByName(final.select(*SUFFIX, "rank", "split_at"), allowMissingColumns=True)
+    stored = counted.observe(
+        seen,
+        F.collect_set(F.when(row_no.isNotNull() & (before.isNull() | after.isNull()), F.to_json(edge))).alias("edges"),
+        F.count_if(F.col("is_tied") & (F.col("n_lines") >= depth)).alias("ties"),
+    ).select(*SUFFIX, "rank", "next_rank", "split_at", "slice", "is_tied", (pair_start - F.col("rank_start")).alias("n"))
+    stored.write.parquet(path)
+
+    # For each slice: the pairs just before and after it, and how many earlier suffixes have that rank and that pair.
+    firsts, lasts, borders, may_have_ties = {}, {}, [{} for _ in range(n_slices)], seen.get["ties"] > 0
+    for found in sorted(map(json.loads, seen.get["edges"]), key=lambda found: (found["slice"], found["row_no"])):
+        firsts.setdefault(found["slice"], found)
+        lasts[found["slice"]] = found
+    for number, following in pairwise(lasts):
+        last, first, earlier = lasts[number], firsts[following], borders[number]
+        rank_before, _ = pair_before = earlier.get("before", [None, None])
+        earlier["after"] = first["pair"]
+        borders[following] = {
+            "before": last["pair"],
+            "n_rank": last["row_no"] - last["rank_start"] + 1 + (rank_before == last["pair"][0] and earlier["n_rank"]),
+            "n_pair": last["row_no"] - last["pair_start"] + 1 + (pair_before == last["pair"] and earlier["n_pair"]),
+        }
+        may_have_ties |= last["pair"] == first["pair"] and last["n_lines"] >= depth
+
+    layout = "array<struct<before: array<bigint>, after: array<bigint>, n_rank: bigint, n_pair: bigint>>"
+    border = F.get(F.from_json(F.lit(json.dumps(borders)), layout), F.col("slice"))
+    continues_rank, continues_pair = border["before"][0] == F.col("rank"), border["before"].eqNullSafe(pair)
+    n_lower = F.coalesce(
+        F.col("n")
+        + F.when(continues_rank, border["n_rank"]).otherwise(0)
+        - F.when(continues_pair, border["n_pair"]).otherwise(0),
+        F.lit(0),
+    )
+    is_new = F.col("slice").isNotNull()
+    is_tied = F.col("is_tied") | continues_pair | border["after"].eqNullSafe(pair)
+    rows = spark.read.schema(stored.schema).parquet(path)
+    ranked = rows.select(
+        *SUFFIX,
+        (F.col("rank") + n_lower).alias("rank"),
+        F.when(n_lower > 0, depth).otherwise(F.col("split_at")).alias("split_at"),
+        (~is_new | ~is_tied | (F.col("n_lines") < depth)).alias("is_final"),
+        is_new.alias("is_new"),
     )
+    return _Ranked(ranked, may_have_ties)
 
 
 def earlier_matches(suffixes: DataFrame, block_size: int) -> DataFrame:

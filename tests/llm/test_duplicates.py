@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -13,7 +14,11 @@ from tests.comparing import assert_matches_sql
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
 
 
-def later_units(rows, separator, min_words, passage_words):
+def is_short(words):
+    return len(words) <= 2 and sum(map(len, words)) <= 20
+
+
+def later_units(rows, separator, min_words, passage_words, spared=()):
     """Each id's spans that an earlier unit equals."""
     seen, spans = set(), {}
     for doc_id, text in sorted(rows):
@@ -26,7 +31,7 @@ def later_units(rows, separator, min_words, passage_words):
             units += [("passage", a, a + passage_words) for a in range(len(words) - passage_words + 1)]
         marks = ["-"] * len(words)
         for kind, a, b in units:
-            if (kind, *words[a:b]) in seen:
+            if (kind, *words[a:b]) in seen and tuple(words[a:b]) not in spared:
                 marks[a:b] = "x" * (b - a)
             seen.add((kind, *words[a:b]))
         runs = re.finditer("x+", "".join(marks))
@@ -97,10 +102,11 @@ def test_later_runs_of_lines_are_deleted(spark):
 # Made-up pages: each one's id, its lines, and the lines that should be left of it.
 SHORT_REPEATS = [
     (1, "All rights reserved.|a|Read more|b|Yes.|c|Read more", "All rights reserved.|a|Read more|b|Yes.|c"),
-    (2, "d|All rights reserved.|e|Read more|Yes.|f|Yes.", "d|e|Yes.|f|Yes."),
+    (2, "d|All rights reserved.|e|Read more|Yes.|f|Yes.", "d|e|f"),
     (3, "Read more|g|No.|h|No.|i|Menu|Home", "g|No.|h|No.|i|Menu|Home"),
     (4, "Menu|Home|j|https://example.org/imprint", "Home|j|https://example.org/imprint"),
     (5, "https://example.org/imprint|k|Menu", "k"),
+    (6, "|".join(f"Buy now|{n}" for n in range(1000)), "|".join(["Buy now", *map(str, range(1000))])),
 ]
 
 
@@ -117,6 +123,51 @@ def test_short_repeated_lines_are_cut_but_chance_matches_stay(spark):
     assert result == {doc_id: left for doc_id, _, left in SHORT_REPEATS}
 
 
+@pytest.mark.parametrize("remove", [repeats.remove_repeated_runs, repeats.remove_repeated_units])
+def test_chance_matches_can_be_cut_too(spark, remove):
+    docs = documents(spark, [(1, "No.\na\nNo."), (2, "b\na")])
+    assert sorted(row.text.split() for row in remove(docs, spare_chance_matches=False).collect()) == [["No.", "a"], ["b"]]
+
+
+@pytest.fixture(scope="module")
+def sample(samples):
+    """The folder of some sample documents, and their ids and texts."""
+    rows = pq.read_table(samples / "sf0.01" / "documents.parquet").to_pylist()
+    return str(samples / "sf0.01"), sorted((row["doc_id"], row["text"]) for row in rows)
+
+
+def test_the_lines_of_sample_documents_are_deduplicated_as_by_brute_force(spark, sample):
+    folder, rows = sample
+    lines = {doc_id: [line.strip(" \t\r") for line in text.split("\n") if line.strip(" \t\r")] for doc_id, text in rows}
+    counts, seen, expected = Counter(line for own in lines.values() for line in own), set(), {}
+    for doc_id, own in lines.items():
+        deleted = set()
+        # Any longer run is made of runs of three lines, which are never short.
+        for first, stop in ((at, at + n) for at in range(len(own)) for n in (1, 2, 3) if at + n <= len(own)):
+            run = tuple(own[first:stop])
+            if run in seen and (not is_short(" ".join(run).encode().split()) or min(map(counts.get, run)) > 2):
+                deleted.update(range(first, stop))
+            seen.add(run)
+        expected[doc_id] = (" ".join(line for at, line in enumerate(own) if at not in deleted).split(), len(deleted))
+    result = repeats.dedup_lines(spark, folder).collect()
+    assert {row.doc_id: (row.text.split(), row.n_removed_lines) for row in result} == expected
+
+
+def test_the_substrings_of_sample_documents_are_deduplicated_as_by_brute_force(spark, sample):
+    folder, rows = sample
+    counts = Counter(tuple(line.encode().lower().split()) for _, text in rows for line in text.split("\n"))
+    spared = {words for words, count in counts.items() if is_short(words) and count <= 2}
+    result = {row.doc_id: list(map(tuple, row.removed_spans)) for row in repeats.dedup_substrings(spark, folder).collect()}
+    assert result == later_units(rows, "\n", 1, 50, spared)
+
+
+def test_a_text_of_tens_of_thousands_of_lines(spark):
+    lines = [f"this is line {number}" for number in range(30_000)]
+    docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join(lines)), (3, "\n".join([*lines[5:12], "its own"]))])
+    result = sorted(repeats.remove_repeated_runs(docs).select("doc_id", "n_removed_lines").collect())
+    assert result == [(1, 0), (2, 30_000), (3, 7)]
+
+
 def test_the_suffix_array_is_sorted_and_has_the_right_common_prefixes(spark, as_if_large):
     rng = random.Random(4)
     sequences = {doc: rng.choices([-3, 1, 2], [1, 6, 2], k=rng.randint(1, 8)) for doc in range(40)} | {40: [1] * 8}
@@ -184,6 +235,29 @@ def test_dropping_near_duplicates_shuffles_no_text(spark, capsys):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("job", ["lines", "near duplicates", "quotations"])
+def test_no_text_is_shuffled_even_without_broadcasts(spark, as_if_large, shuffled_columns, tmp_path, job):
+    rows = [(1, "what is the tallest tree"), (2, "what is the tallest tree"), (3, "something else")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    if job == "lines":
+        result, expected = repeats.remove_repeated_runs(docs), [rows[0], (2, ""), rows[2]]
+    elif job == "near duplicates":
+        result, expected = near_duplicates.drop_near_duplicates(docs), [rows[0], rows[2]]
+    else:
+        result, expected = decontamination.drop_contaminated(docs, documents(spark, rows[:1], "item_id")), rows[2:]
+    assert shuffled_columns(result) == [] and result.inputFiles() == docs.inputFiles()
+    assert sorted(result.select("doc_id", "text").collect()) == expected
+
+
+def test_sample_documents_are_grouped_as_by_brute_force(spark, samples):
+    rows = pq.read_table(samples / "sf0.001" / "documents.parquet").to_pylist()
+    bits = {row["doc_id"]: plain_simhash(row["text"]) for row in rows}
+    groups = plain_components(bits, lambda a, b: (bits[a] ^ bits[b]).bit_count() <= 3)
+    expected = sorted((doc_id, f"{bits[doc_id]:016x}", min(group)) for group in groups for doc_id in group)
+    assert sorted(near_duplicates.group_near_duplicates(spark, str(samples / "sf0.001")).collect()) == expected
+
+
 def test_crowded_cells_lose_no_link(spark, as_if_large):
     rng = random.Random(6)
     centres = [rng.getrandbits(64) for _ in range(3)]
