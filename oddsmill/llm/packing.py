@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from oddsmill.llm.words import text_chunks
+from oddsmill.operators.skew import Running, with_running
 from oddsmill.sources.staging import prepare_checkpoint_dir
 
 WORDS_PER_CALL = 256
@@ -43,6 +44,7 @@ def cut_into_pieces(
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, as little-endian 32-bit numbers. Only a
     document's first piece may be shorter than the capacity. A null or empty text is one piece that holds the end id.
     Each row is a document of its own, even if its ``doc_id`` is null or repeated. Other columns are ignored.
+    Bytes that aren't UTF-8 count as U+FFFD, and a long text is tokenised whole, in time and memory like its size.
     The tokenizer defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -73,7 +75,7 @@ def cut_into_pieces(
                     }
                 )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")).mapInArrow(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     )
 
@@ -134,9 +136,9 @@ def pack_pieces(
     """Add ``sequence_id`` and ``offset`` to rows whose ``length`` is between 1 and ``capacity``.
 
     This is hierarchical residual packing. The pieces are dealt into groups of about ``group_size``, which are packed
-    best-fit, longest first. Bins that reach ``full_share`` are finished. The others become the items of the next
-    level, where ``fan_in`` groups are merged and packed again, until one group is left. A group passes on only its
-    ``group_size / fan_in`` emptiest bins and finishes the rest, so no level needs more memory than the first.
+    best-fit, longest first. A bin is finished if it reaches ``full_share``, or if no unfinished bin of any group would
+    fit into it. The others become the items of the next level, where ``fan_in`` groups are merged and packed again,
+    until one group is left. If that would crowd the groups, the bins are cut into more of them, from the emptiest up.
     Best fit leaves at most one bin of a group half empty or worse, so the whole result has at most one as well.
 
     Every row is placed once, repeated rows too. Pieces of equal length are taken in the order of the input. Other
@@ -149,9 +151,7 @@ def pack_pieces(
     def pack_group(items: pa.Table) -> pa.Table:
         items = items.sort_by([("length", "descending"), ("item", "ascending")])
         bin_of_item, offsets, fills = _best_fit(items["length"].to_pylist(), capacity)
-        is_open = np.zeros(len(fills), bool)
-        is_open[np.argsort(fills, kind="stable")[: group_size // fan_in]] = True
-        is_open &= fills < full_share * capacity
+        is_open = fills < full_share * capacity
         # A bin is named after its first item, which also stands for it at the next level.
         bin_names = items["item"].to_numpy()[offsets == 0]
         return pa.table(
@@ -175,9 +175,11 @@ def pack_pieces(
     items = placed.select(F.pmod(F.xxhash64("item"), F.lit(n_groups)).alias("group"), "item", "piece.length")
 
     while True:
+        emptiest, fill = Observation(), F.col("open_fill")
         level = (
             items.groupBy("group")
             .applyInArrow(pack_group, "group bigint, item bigint, bin bigint, shift bigint, open_fill bigint")
+            .observe(emptiest, F.min(fill).alias("fill"))
             .checkpoint()
         )
         placed = placed.join(level, "item", "left").select(
@@ -188,9 +190,15 @@ def pack_pieces(
         if n_groups == 1:
             break
         n_groups = math.ceil(n_groups / fan_in)
-        items = level.where(F.col("open_fill").isNotNull()).select(
-            (F.col("group") % n_groups).alias("group"), "item", F.col("open_fill").alias("length")
+        items = level.where(fill + (emptiest.get["fill"] or 0) <= capacity).select(
+            (F.col("group") % n_groups).alias("group"), "item", fill.alias("length")
         )
+        n_needed = math.ceil(items.count() / group_size)
+        if not n_needed:
+            break
+        if n_needed > n_groups:
+            numbered = with_running(items, [], ["length", "item"], place=Running(F.sum, F.lit(1)))
+            n_groups, items = n_needed, numbered.withColumn("group", F.floor((F.col("place") - 1) / group_size))
 
     with_place = F.col("piece").withField("sequence_id", F.col("item")).withField("offset", F.col("offset"))
     return placed.select(with_place.alias("piece")).select("piece.*")

@@ -5,10 +5,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from oddsmill.llm.vectors import OUT_OF_RANGE, as_matrix, in_range, inner_products, is_finite, whole_vector
 from oddsmill.operators.skew import Running, lookup_join, measure_lookup, with_running
 from oddsmill.sources.staging import prepare_checkpoint_dir
 
@@ -45,23 +45,20 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantise(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     """Each ``vec_id`` once, with ``floor(scale * x)`` of its ``embedding`` as ``vector``, so that scores are exact.
 
-    A row takes no part if its id or embedding is null, or if a component is null, not finite, or so large that a score
-    could exceed 63 bits. Of several vectors with one id the lowest is used. Other columns are ignored.
+    A row takes no part if its id or embedding is null, or if a component is null or not finite. Of several vectors with
+    one id the lowest is used. Other columns are ignored.
     """
-    # Spark orders NaN above infinity, so both fail the comparison.
-    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"), F.lit(0.0)) * scale + 1
-    fits = largest * largest * F.size("embedding") < 2.0**63
     return (
-        embeddings.where(F.col("vec_id").isNotNull() & fits & F.forall("embedding", lambda x: x.isNotNull()))
+        embeddings.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.min(F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))).alias("vector"))
+        .agg(F.min(whole_vector(F.col("embedding"), scale)).alias("vector"))
     )
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, segment_size: int = 2048) -> DataFrame:
     """Each query's ``k`` highest inner products, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have distinct ids and an integer ``vector``, as from ``quantise``. A vector is keyed by its nearest
+    Both tables have distinct ids and a whole ``vector``, as from ``quantise``. A vector is keyed by its nearest
     pivot and its distance from it, and each pivot's vectors are cut in that order into segments of ``segment_size``,
     however many are equal. A query first searches the innermost segment of its nearest pivot, where the k-th score
     becomes its floor. By the triangle inequality, better vectors can only lie in a certain ring around each pivot.
@@ -69,6 +66,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, segment_siz
 
     A query doesn't match the vector with its own id, and ties go to the smaller id. It gets all vectors if there are
     fewer than ``k``. Shorter vectors are padded with zeros. If either table is empty, so is the result.
+    Vectors of any size are scored exactly, and the job fails only if a score that it would return doesn't fit a long.
     """
     spark = vectors.sparkSession
     prepare_checkpoint_dir(spark)
@@ -84,11 +82,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, segment_siz
 
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).toArrow()["vector"]
     n_pivots = min(MAX_PIVOTS, math.ceil(n_vectors / segment_size))
-    pivots = spark.sparkContext.broadcast(_fit_pivots(_matrix(sample, width).astype(float), n_pivots))
+    pivots = spark.sparkContext.broadcast(_fit_pivots(as_matrix(sample, width), n_pivots))
 
     def find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = _matrix(batch["vector"], width).astype(float)
+            points = as_matrix(batch["vector"], width)
             nearest = _distances(points, pivots.value).argmin(axis=1)
             distance, length = np.linalg.norm(points - pivots.value[nearest], axis=1), np.linalg.norm(points, axis=1)
             yield pa.record_batch([batch[0], nearest, distance, length], ["id", "pivot", "distance", "length"])
@@ -148,7 +146,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, segment_siz
         for batch in batches:
             for first in range(0, len(batch), QUERIES_PER_VISIT):
                 part = batch.slice(first, QUERIES_PER_VISIT)
-                points = _matrix(part["vector"], width).astype(float)
+                points = as_matrix(part["vector"], width)
                 near, far = _rings(points, part["floor"].to_numpy(), pivots.value, longest)
                 row, pivot = np.nonzero(near <= far)
                 rings = pa.StructArray.from_arrays([pivot, near[row, pivot], far[row, pivot]], ["pivot", "near", "far"])
@@ -160,7 +158,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, segment_siz
         .select("query_id", "vector", F.col("pivot").alias("home"), F.coalesce("kth_score", "floor").alias("floor"))
         .mapInArrow(
             add_rings,
-            "query_id bigint, vector array<bigint>, home bigint, floor bigint, "
+            "query_id bigint, vector array<double>, home bigint, floor bigint, "
             "rings array<struct<pivot: bigint, near: double, far: double>>",
         )
         .checkpoint()
@@ -177,25 +175,23 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, segment_siz
         at_home.unionByName(search(visits))
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("score", in_range(F.col("score")))
     )
 
 
 def _scan_segment(visitors: pa.Table, segment: pa.Table, pivot: np.ndarray, k: int) -> pa.Table:
     """Expand a segment's annuli outwards. Each is scored only for the queries whose ring still meets it."""
     segment = segment.sort_by("place")
-    queries, points = _matrix(visitors["vector"], len(pivot)), _matrix(segment["vector"], len(pivot))
+    queries, points = as_matrix(visitors["vector"], len(pivot)), as_matrix(segment["vector"], len(pivot))
     query_ids, floors = visitors["query_id"].to_numpy(), visitors["floor"].to_numpy()
     vec_ids, distances, lengths = (segment[name].to_numpy() for name in ("vec_id", "distance", "length"))
-    approximate = queries.astype(float)
-    # Doubles multiply much faster than integers, and just as exactly while no sum exceeds 2**53.
-    exact = approximate if np.linalg.norm(approximate, axis=1).max(initial=0) * lengths.max() < 2.0**52 else queries
 
     best = np.repeat(floors[:, None], k, axis=1)
     found = []
     for annulus in np.array_split(np.arange(len(points)), min(ANNULI_PER_SEGMENT, len(points))):
-        near, far = _rings(approximate, best[:, 0], pivot[None], lengths[annulus].max())
+        near, far = _rings(queries, best[:, 0], pivot[None], lengths[annulus].max())
         active = np.flatnonzero((near <= distances[annulus[-1]]) & (far >= distances[annulus[0]]))
-        scores = (exact[active] @ points[annulus].T.astype(exact.dtype)).astype(np.int64)
+        scores = inner_products(queries[active], points[annulus])
         is_other = query_ids[active, None] != vec_ids[annulus]
         scores[~is_other] = np.iinfo(np.int64).min
         best[active] = np.partition(np.hstack([best[active], scores]), -k, axis=1)[:, -k:]
@@ -216,7 +212,8 @@ def _rings(
     As |q - x|² = |q|² + |x|² - 2 q·x, such a vector lies within a known reach of the query. It also lies no nearer
     to the pivot p than q·x <= q·p + |q| |x - p| allows.
     """
-    lengths, floors = np.linalg.norm(queries, axis=1, keepdims=True), floors[:, None].astype(float)
+    lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+    floors = np.where(floors > -OUT_OF_RANGE, floors, -np.inf)[:, None]
     reach = np.sqrt(np.maximum(lengths**2 + longest**2 - 2 * floors, 0))
     distances = _distances(queries, pivots)
     near = np.maximum(distances - reach, (floors - queries @ pivots.T) / np.maximum(lengths, 1))
@@ -237,11 +234,3 @@ def _fit_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
         for pivot in np.unique(nearest):
             pivots[pivot] = sample[nearest == pivot].mean(axis=0)
     return pivots
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists as rows of the index's width: padded with zeros, or without components that only meet zeros."""
-    sizes = pc.list_value_length(vectors).to_numpy()
-    rows = np.zeros((len(sizes), sizes.max(initial=width)), np.int64)
-    rows[np.arange(rows.shape[1]) < sizes[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return rows[:, :width]

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,7 +27,7 @@ def test_top_matches_equal_brute_force(spark):
     clustered = rng.normal(size=(6, 4))[rng.integers(6, size=300)] + rng.normal(size=(300, 4)) / 10
     sound = [*enumerate(clustered.tolist()), *((vec_id, [0.5, 0.5, -0.5, 0.5]) for vec_id in range(300, 450))]
     sound += [(450, [0.0] * 4), (455, []), (460, [1.0, -2.0]), (465, [3e6 + 1 / 64] * 4), (470, [3e6 + 3 / 64] * 4)]
-    unsound = [(500, None), (505, [1.0, None]), (510, [math.nan]), (515, [-math.inf]), (520, [1e30]), (None, [9.0])]
+    unsound = [(500, None), (505, [1.0, None]), (510, [math.nan]), (515, [-math.inf]), (None, [9.0])]
     embeddings = spark.createDataFrame([*sound, *unsound, sound[0]], EMBEDDINGS).withColumn("vector", F.lit("extra"))
     vectors = search.quantise(embeddings)
     queries = vectors.where(F.col("vec_id") % 5 == 0).withColumnRenamed("vec_id", "query_id")
@@ -39,6 +40,17 @@ def test_top_matches_equal_brute_force(spark):
     assert sorted(map(tuple, search.top_matches(vectors, queries, k=7, segment_size=32).collect())) == expected
 
 
+def test_huge_vectors_rank_where_they_belong(spark):
+    rows = [(vec_id, [1 / 64, vec_id / 64, *[0.0] * 62]) for vec_id in range(1, 9)]
+    rows += [(9, [1e15, 1 / 64]), (10, [-1e30]), (11, [1.0, 0.0, 1e30])]
+    vectors = search.quantise(spark.createDataFrame(rows, EMBEDDINGS))
+    queries = vectors.where(F.col("vec_id") == 1).withColumnRenamed("vec_id", "query_id")
+    found = sorted(search.top_matches(vectors, queries, k=3, segment_size=4).collect())
+    assert found == [(1, 1, 9, 64 * 10**15 + 1), (1, 2, 11, 64), (1, 3, 8, 9)]
+    with pytest.raises(SparkRuntimeException, match="doesn't fit 64 bits"):
+        search.top_matches(vectors, queries, k=10).collect()
+
+
 def test_rings_rule_out_a_distant_cluster():
     near, far = search._rings(np.array([[10.0, 0.0]]), np.array([95]), np.array([[10.0, 0.0], [-10.0, 0.0]]), 10.0)
     assert near[0, 0] <= 0 < far[0, 0] < 4
@@ -82,6 +94,46 @@ def test_packed_sequences_give_back_every_document(spark):
     assert sum(sizes) == sum(len(piece[-1]) for piece in found) > 0.97 * 64 * len(sizes)
 
 
+def plain_best_fit(lengths, capacity):
+    fills = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((fill for fill in fills if fill + length <= capacity), default=0)
+        if fullest:
+            fills.remove(fullest)
+        fills.append(fullest + length)
+    return sorted(fills)
+
+
+def test_sample_documents_are_packed_as_by_plain_best_fit(spark, samples):
+    tokenizer, expected = Tokenizer.from_file(TOKENIZER_PATH), []
+    for doc in spark.read.parquet(f"{samples}/sf0.01/documents.parquet").collect():
+        ids = np.array([*tokenizer.encode(doc.text, add_special_tokens=False).ids, 0], "<u4")
+        starts = sorted({0, *range(len(ids) - 2048, 0, -2048)})
+        for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)])):
+            expected.append((doc.doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop])))
+    placed, fills = packing.pack_documents(spark, f"{samples}/sf0.01").collect(), Counter()
+    assert sorted(row[:5] for row in placed) == sorted(expected)
+    for row in sorted(placed, key=lambda row: row.offset):
+        assert row.offset == fills[row.sequence_id]
+        fills[row.sequence_id] += row.length
+    assert sorted(fills.values()) == plain_best_fit([row.length for row in placed], 2048)
+
+
+@pytest.mark.parametrize("lengths", [[51] * 150 + [40] * 3, [34] * 150 + [30]], ids=["large", "paired"])
+def test_no_two_sequences_could_be_merged_however_many_are_underfull(spark, lengths):
+    pieces = spark.createDataFrame([(length,) for length in lengths], "length long").coalesce(1)
+    placed = packing.pack_pieces(pieces, capacity=100, group_size=4, fan_in=4)
+    fills = sorted(row[1] for row in placed.groupBy("sequence_id").sum("length").collect())
+    assert sum(fills) == sum(lengths) and fills[-1] <= 100 < fills[0] + fills[1]
+
+
+def test_a_byte_that_is_not_utf8_is_tokenised_as_the_replacement_character(spark):
+    # Deliberately damaged text, made up for the test.
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a \xff b").cast("string").alias("text"))
+    (piece,) = packing.cut_into_pieces(docs).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*Tokenizer.from_file(TOKENIZER_PATH).encode("a \ufffd b").ids, 0]
+
+
 def test_the_pipeline_drops_what_was_planted_and_keeps_the_rest(spark, tmp_path):
     rng = random.Random(3)
     item, boilerplate = prose(rng, 30), prose(rng, 20)
@@ -95,7 +147,7 @@ def test_the_pipeline_drops_what_was_planted_and_keeps_the_rest(spark, tmp_path)
     }
     rows = [*(clean | junk | planted).items(), *ODD_ROWS]
     docs = documents(spark, rows).withColumn("lang", F.lit(None).cast("string"))
-    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    docs = docs.withColumns({"n_chars": F.length("text").cast("long"), "meta.source": F.lit("crawl")})
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     quality = (F.col("doc_id") < 100).cast("int").alias("quality")
     labels = docs.where(F.col("doc_id").between(0, 199)).select("doc_id", quality)
