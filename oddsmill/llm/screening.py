@@ -204,6 +204,7 @@ class Generator(NamedTuple):
     is_base: bool = False
 
 
+BLOCK_CHARS = 128
 KINDS = ["email", "ip", "card", "phone", "ssn", "iban", "secret"]
 
 # Repeats are possessive or bounded, and matches start only where a run of their characters does. That finds what the
@@ -437,8 +438,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     valid base matches stay. Another proposal is added if its score reaches its kind's threshold and no other span
     covers it; of equal spans a base one wins, then the higher score, then the kind's name.
 
-    A null text counts as empty. Every row gives one row, even if its id is null or repeated. Other columns are
-    ignored; no rows give no rows.
+    A null text counts as empty, and a long one takes time in proportion to its length and its spans. Every row gives
+    one row, even if its id is null or repeated. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"),
@@ -465,12 +466,19 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "is_base", "score"))).alias("spans"))
     )
 
-    # Sorted by themselves, the i-th end and the next start enclose the text that is kept, even if spans overlap.
-    kept = F.zip_with(
-        F.array_prepend(F.sort_array("spans.end"), 0),
-        F.array_append("spans.start", F.length("text")),
-        lambda start, end: F.col("text").substr(start + 1, end - start),
-    )
+    # Finding a character takes a walk from the start of its string, so each part is cut from just the blocks around it.
+    def kept_parts(blocks: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first, n_chars = F.floor(start / BLOCK_CHARS), F.greatest(end - start, F.lit(0))
+            around = F.slice(blocks, first + 1, F.floor(n_chars / BLOCK_CHARS) + 2)
+            return F.array_join(around, "").substr(start % BLOCK_CHARS + 1, n_chars)
+
+        # Sorted by themselves, the i-th end and the next start enclose the text that is kept, even if spans overlap.
+        starts, ends = F.array_prepend(F.sort_array("spans.end"), 0), F.array_append("spans.start", F.length("text"))
+        return F.zip_with(starts, ends, part)
+
+    in_blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0)
+    kept = F.transform(F.array(in_blocks), kept_parts)[0]
     tags = F.transform("spans.kind", lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
     redacted = F.array_join(F.zip_with(kept, tags, lambda part, tag: F.concat_ws("", part, tag)), "")
     return (

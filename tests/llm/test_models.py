@@ -5,6 +5,9 @@ import itertools
 import math
 import random
 import re
+import time
+import unicodedata
+import zlib
 from collections import Counter
 from html import unescape
 
@@ -78,6 +81,14 @@ def test_the_trees_add_spans_by_format_and_context(spark, span_model):
     assert screening.redact_personal_data(documents(spark, []), span_model).collect() == []
 
 
+def test_a_megabyte_of_addresses_is_redacted_in_seconds(spark, span_model):
+    docs = documents(spark, [(1, "é😀 or jo@example.org, " * 40_000)])
+    started = time.monotonic()
+    (row,) = screening.redact_personal_data(docs, span_model).select("redacted").collect()
+    assert time.monotonic() - started < 45
+    assert row.redacted == "é😀 or [EMAIL], " * 40_000
+
+
 def test_unseen_examples_are_redacted_accurately(spark, span_model):
     examples = starter_labels.labelled_personal_data(spark, 1000, seed=1).collect()
     docs = documents(spark, [(number, example.text) for number, example in enumerate(examples)])
@@ -108,6 +119,40 @@ def test_quality_rules_are_accurate_on_held_out_labels(spark, samples):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
 
 
+def plain_statistics(text):
+    words, lines = re.findall(r"\S+", text, re.ASCII), [line for line in text.split("\n") if line]
+
+    def share_of(is_counted) -> float:
+        return sum(map(is_counted, text)) / max(len(text), 1)
+
+    return {
+        "n_words": len(words),
+        "chars_per_word": len(text) / max(len(words), 1),
+        "words_per_line": len(words) / max(len(lines), 1),
+        "distinct_word_share": len(set(words)) / max(len(words), 1),
+        "vocabulary_growth": math.log1p(len(set(words))) / max(math.log1p(len(words)), 1),
+        "distinct_line_share": len(set(lines)) / max(len(lines), 1),
+        "capital_share": share_of(lambda char: unicodedata.category(char) == "Lu"),
+        "digit_share": share_of("0123456789".__contains__),
+        "punctuation_share": share_of(".,".__contains__),
+        "symbol_share": share_of("!#$%&*+<=>@\\^_`{|}~".__contains__),
+    }
+
+
+def test_fitted_rules_score_sample_documents_as_in_plain_python(spark, samples):
+    docs, labels = (spark.read.parquet(f"{samples}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    rules = screening.fit_quality_rules(docs, labels)
+    assert max(map(len, rules.weights)) > 1
+    for row in screening.score_quality(docs, rules).collect():
+        figures = plain_statistics(row.text)
+        log_odds = rules.intercept + sum(
+            weight
+            for rule, weight in rules.weights.items()
+            if all((figures[name] > threshold) == is_above for name, is_above, threshold in rule)
+        )
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_compiled_rules_add_up_on_odd_rows(spark):
     short, loud = screening.Condition("n_words", False, 1.0), screening.Condition("capital_share", True, 0.3)
     rules = screening.RuleEnsemble(2.0, {(short,): -3.0, (short, loud): 0.5})
@@ -189,6 +234,19 @@ def test_suffix_tree_scores_match_a_plain_model(spark):
     np.testing.assert_allclose(sorted(map(tuple, result)), sorted(expected), rtol=1e-9)
 
 
+def test_documents_are_scored_by_a_tree_that_has_not_seen_the_held_out_ones(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(doc_id, f"red fox runs {prose(rng, 6, 150)}") for doc_id in range(60)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in rows]
+    plain = PlainSuffixTree([text for (_, text), is_held_out in zip(rows, held_out) if not is_held_out])
+
+    result = sorted(language_model.score_documents(spark, str(tmp_path)).collect())
+    assert [(row.held_out, row.train_tokens) for row in result] == [(out, sum(plain.words.values())) for out in held_out]
+    expected = [(plain.score(text, 0), plain.score(text, 3)) for _, text in rows]
+    np.testing.assert_allclose([(row.base_score, row.score) for row in result], expected, rtol=1e-9)
+
+
 def test_a_rare_phrase_is_learnt_however_large_the_corpus(spark):
     filler = spark.range(700).select(F.repeat(F.lit("la "), 10_000).alias("text"))
     phrases = spark.range(5).select(F.lit("red fox").alias("text"))
