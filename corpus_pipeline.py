@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before has kept. Its result is written as Parquet and read back, so that
-a lost executor costs at most a part of one stage.
+a lost executor costs at most a part of one stage. No stage shuffles the texts.
+
+Every stage takes whole texts of any length, and gives no rows for none. All but the last keep the other columns as they
+are, whatever they are called.
 """
 
 import argparse
@@ -21,6 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that the quality rules reject. A null text is judged as an empty one.
 
     The rules are learnt from the folder's labelled documents, but for a held-out fifth. Without labels, all stay.
+    Each row is judged by itself, so repeated rows go or stay together.
     """
     labelled = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
@@ -31,11 +35,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the later copies of repeated runs of lines, and bring ``n_chars`` up to date.
 
-    Every row stays, with a null text as it is. Those that lose all their lines are one group for the next stage.
+    Every row stays, with a null text as it is, and repeated rows are cut alike. Those that lose all their lines are
+    one group for the next stage.
     """
-    cut = remove_repeated_runs(docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("document")))
-    document = F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
-    return cut.select(document.alias("document")).select("document.*").select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    document = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        document = document.withField("n_chars", F.length("text").cast("bigint"))
+    return remove_repeated_runs(rows).select(document.alias("document")).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +51,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth or more of their words from the benchmark. Null texts stay."""
+    """Drop the documents that have a twentieth or more of their words from the benchmark.
+
+    Null texts stay, and repeated rows go or stay together.
+    """
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's pieces in sequences of 2048 tokens. A null text is one piece with just the end token."""
+    """Place every row's pieces in sequences of 2048 tokens, those of repeated rows too.
+
+    A null text is one piece with just the end token, and a long one is many. Other columns are ignored.
+    """
     return plan_sequences(docs, capacity=2048)
 
 
