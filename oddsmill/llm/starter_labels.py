@@ -101,6 +101,11 @@ PAGE_PARTS = {
     "body": ("div", ["entry-content", "article-body", "text"]),
 }
 NOTICES = ["We use cookies to improve this site.", "Subscribe to our newsletter", "© 2020. All rights reserved."]
+# Words that name chrome, but also occur in the headings of articles, and so in their anchors.
+TOPICS = "discussion related search social legal share sharing response advertising cookie consent side form".split()
+# Classes that tell an article's state.
+STATE_CLASSES = ["comments-closed", "allow-comments", "ads-enabled", "sidebar-left", "share-on", "replies-off"]
+INLINE_CHROME = ['span class="{}"', 'a href="/" class="{}"', 'small class="{}"', "span hidden", 'b style="display:none"']
 
 
 def labelled_pages(spark: SparkSession, n_pages: int = 600, seed: int = 0) -> DataFrame:
@@ -125,9 +130,10 @@ def _made_up_page(rng: random.Random) -> tuple[str, str]:
         tag, classes = PAGE_PARTS[name]
         if layout == "bare":
             return bare_box.format(inside)
+        state = maybe(0.25, f" {rng.choice(STATE_CLASSES)}") if name in ("article", "main") else ""
         if layout == "semantic" and rng.random() < 0.8:
-            return f"<{tag}>{inside}</{tag.split()[0]}>"
-        return f'<div class="{rng.choice(classes)}">{inside}</div>'
+            return f"<{tag}{f' class={state!r}' if state else ''}>{inside}</{tag.split()[0]}>"
+        return f'<div {"id" if not state and rng.random() < 0.15 else "class"}="{rng.choice(classes)}{state}">{inside}</div>'
 
     def links() -> str:
         anchors = [f'<a href="/">{prose(rng.choice([2, 9]))}</a>' for _ in range(rng.randint(2, 6))]
@@ -141,10 +147,36 @@ def _made_up_page(rng: random.Random) -> tuple[str, str]:
         words = main_text[-1].split()
         if rng.random() < link_chance:
             words[-4:] = [f'<a href="/">{" ".join(words[-4:])}</a>']
+        if tag == "pre" and rng.random() < 0.5:
+            words[0] = f'<span class="{rng.choice(["comment", "meta"])}">{words[0]}</span>'
+        elif tag != "pre" and rng.random() < 0.05:
+            opening = rng.choice(INLINE_CHROME).format(rng.choice(PAGE_PARTS["advert"][1]))
+            words.insert(rng.randint(0, len(words)), f"<{opening}>{prose(12)}</{opening.split()[0]}>")
         return f"<{tag}>{' '.join(words)}</{tag}>" if tag else " ".join(words) + "<br><br>"
 
+    def anchored(paragraph_tag: str) -> str:
+        """A heading, or a section that may open with it, whose id is made from the heading's words."""
+        words = rng.sample([rng.choice(TOPICS), *prose(2).split()], 2) if rng.random() < 0.75 else [TOPICS[0]]
+        anchor, shape = rng.choice("-_").join(words), rng.choice(["heading", "section", "section", "untitled"])
+        if shape != "untitled" or layout != "semantic":
+            main_text.append(" ".join(words).capitalize())
+        if shape == "heading" or layout != "semantic":
+            return f'<h2 id="{anchor}">{main_text[-1]}</h2>'
+        heading = f"<h2>{main_text[-1]}</h2>" if shape == "section" else ""
+        return f'<section id="{anchor}">{heading}{kept(paragraph_tag, 120)}</section>'
+
+    def named_chrome() -> str:
+        """Chrome that only its id gives away."""
+        name = rng.choice(PAGE_PARTS[rng.choice(["advert", "sidebar", "comments", "comments"])][1])
+        if name.startswith("comment-"):
+            name = "comments"
+        section = f'<section id="{name}">{maybe(0.5, f"<h3>{name.title()}</h3>")}{filler()}</section>'
+        return rng.choice([section, section, f'<p id="{name}">{prose(30)}</p>'])
+
     def blocks(paragraph_tag: str) -> str:
         makers = [
+            lambda: anchored(paragraph_tag),
+            named_chrome,
             lambda: kept(paragraph_tag, 120),
             lambda: kept("h2", 8),
             lambda: f"<ul>{kept('li', 12)}{kept('li', 12)}</ul>",
@@ -154,7 +186,7 @@ def _made_up_page(rng: random.Random) -> tuple[str, str]:
             lambda: part(rng.choice(["advert", "sidebar"]), links() if layout == "bare" else filler()),
             lambda: rng.choice([f"<p hidden>{prose(30)}</p>", f'<p class="ad">{prose(30)}</p>']),
         ]
-        chosen = rng.choices(makers, [12, 2, 1, 1, 1, 1, 2, 1], k=rng.choice([0, 2, 4, 9]))
+        chosen = rng.choices(makers, [2, 2, 12, 2, 1, 1, 1, 1, 2, 1], k=rng.choice([0, 2, 4, 9]))
         return kept(paragraph_tag, 120) + "".join(make() for make in chosen)
 
     # The headline lies in the article or just before it. Some pages have no headline, and some no article.

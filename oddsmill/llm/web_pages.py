@@ -1,16 +1,17 @@
 """Extract the main text of web pages with a conditional random field over each page's DOM tree.
 
-Every block element and every run of text is a node, in one of three states: a wrapper around the article, content,
-or chrome such as menus and adverts. A node's features give it a potential for each state, and a shared table of
-potentials connects it with its parent. Sum-product message passing, up the tree and down again, gives each run of
-text its exact probability of being content.
+Every block element, suspicious inline element and run of text is a node, in one of three states: a wrapper around the
+article, content, or chrome such as menus and adverts. A node's features give it a potential for each state, and a shared
+table of potentials connects it with its parent. Sum-product message passing, up the tree and down again, gives each run
+of text its exact probability of being content.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import compress, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,9 @@ MARKUP = re.compile(
 # Elements whose insides are code, controls or fallbacks rather than text.
 OPAQUE_TAGS = "script style title textarea noscript template svg iframe select button object canvas video audio".split()
 OPAQUE_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in OPAQUE_TAGS}
+OPAQUE_EDGES = {tag: re.compile(rf"<(/?){tag}\b", re.IGNORECASE) for tag in OPAQUE_TAGS}
+# Elements that have no insides.
+VOID_TAGS = set("area base col embed img input link meta param source track wbr html head".split())
 # The block elements by family. All other tags are inline.
 FAMILIES = {
     tag: family
@@ -61,8 +65,11 @@ HINT_WORDS = {
     "article": set("article post entry story".split()),
     "main": set("main content".split()),
 }
+ALL_HINT_WORDS = set().union(*HINT_WORDS.values())
 UNWANTED = ("hidden", "comments", "chrome")
-NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+ID_ATTRIBUTE = re.compile(r"""(?<![\w-])id\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+NAMING = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 # Class names that describe the page or its topic, not the element.
 MODIFIER = re.compile(r"(?:has|with|no|tag|category)[-_]")
 QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
@@ -73,7 +80,7 @@ NOTICE_CHARS = 300
 
 @dataclass(slots=True)
 class Node:
-    """A block element or a run of text. Counts and flags cover all that is inside it."""
+    """An element or a run of text. Counts and flags cover all that is inside it."""
 
     parent: int
     tag: str
@@ -87,6 +94,17 @@ class Node:
     has_headline: bool = False
     has_article: bool = False
     has_notice: bool = False
+    doubt: "Doubt | None" = None
+    block: int = 0  # shared by the runs that only inline elements divide
+    spaced_text: str = ""  # the text with the white space at its ends
+
+
+class Doubt(NamedTuple):
+    """A name that suggests chrome, but may just be the anchor of a heading or the state of an article."""
+
+    source: str
+    hint: str
+    words: tuple[str, ...]
 
 
 class PageModel(NamedTuple):
@@ -123,32 +141,46 @@ def extract_main_text(pages: DataFrame, model: PageModel, min_probability: float
             forest = Forest([[node.parent for node in tree] for tree in trees])
             marginals, _ = forest.sum_product(weights[numbers.reshape(forest.size, -1)].sum(axis=1), model.transitions)
 
-            texts = pa.array([node.text for tree in trees for node in tree])
-            blocks = pa.StructArray.from_arrays([texts, pa.array(marginals[:, CONTENT])], ["text", "probability"])
-            yield chunk.drop_columns("text").append_column("blocks", pa.ListArray.from_arrays(forest.bounds, blocks))
+            is_content = np.split(marginals[:, CONTENT] >= min_probability, forest.bounds[1:-1])
+            texts = ["\n".join(map(_text_of, _blocks(compress(tree, kept)))) for tree, kept in zip(trees, is_content)]
+            yield chunk.set_column(2, "text", pa.array(texts, pa.string()))
 
-    content = F.filter("blocks", lambda block: (block["text"] != "") & (block["probability"] >= min_probability))
     return (
         pages.select(F.col("page_id").cast("bigint"), "url", F.col("html").alias("text"))
-        .mapInArrow(infer, "page_id bigint, url string, blocks array<struct<text: string, probability: double>>")
-        .select("page_id", "url", F.array_join(content["text"], "\n").alias("text"))
+        .mapInArrow(infer, "page_id bigint, url string, text string")
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )
 
 
+def _blocks(nodes: Iterable[Node]) -> Iterator[list[Node]]:
+    """The runs of text among some nodes, grouped by their block."""
+    return (list(runs) for _, runs in groupby((node for node in nodes if node.text), lambda node: node.block))
+
+
+def _text_of(runs: list[Node]) -> str:
+    return runs[0].text if len(runs) == 1 else " ".join("".join(run.spaced_text for run in runs).split())
+
+
 def fit_page_model(labelled: DataFrame, max_pages: int = 2000, n_steps: int = 60, penalty: float = 0.5) -> PageModel:
     """Maximise the conditional likelihood of at most ``max_pages`` rows of ``html`` and its ``main_text``.
 
-    The pages are chosen by hash. A run of text is content if it is the next line of the main text, which counts as
-    empty if null. The lowest element around all content is content, as are those on the way to it; the elements above
-    are wrappers, and all else is chrome. Without any pages all states are equally likely, and nothing is extracted.
+    The pages are chosen by hash. A block is content if, with or without its inline nodes, it is the next line of the
+    main text, which counts as empty if null. The lowest element around all content is content, as are those on the way
+    to it; the elements above are wrappers, and all else is chrome. Without any pages nothing is extracted.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in (row for batch in batches for row in batch.to_pylist()):
             tree = parse_page(page["html"] or "")
             wanted = (page["main_text"] or "").split("\n")[::-1]
-            n_content = [int(bool(node.text and wanted[-1:] == [node.text] and wanted.pop())) for node in tree]
+            content = set()
+            for block in _blocks(tree):
+                for runs in (block, [run for run in block if tree[run.parent].tag in FAMILIES]):
+                    if runs and wanted[-1:] == [_text_of(runs)]:
+                        content.update(map(id, runs))
+                        wanted.pop()
+                        break
+            n_content = [int(id(node) in content) for node in tree]
             states = [CHROME] * len(tree)
             is_above, total = False, sum(n_content)
             for number in reversed(range(len(tree))):
@@ -223,23 +255,33 @@ class Forest:
 
 
 def parse_page(html: str) -> list[Node]:
-    """The block elements and runs of text of a page, in page order after a root."""
+    """The elements and runs of text of a page, in page order after a root. Inline elements count only if suspicious."""
     nodes, path, open_tags = [Node(-1, "div")], [0], Counter()
-    pieces, n_link_chars, in_link, after_break = [], 0, False, False
-    never_closed = set()
-
-    def end_run() -> None:
-        nonlocal n_link_chars
-        if text := " ".join("".join(pieces).split()):
-            nodes.append(Node(path[-1], "", "", text, len(text), min(n_link_chars, len(text))))
-        pieces.clear()
-        n_link_chars = 0
+    pieces, n_link_chars, in_link, after_break, block = [], 0, False, False, 0
+    # For each open inline node, the elements with its tag that are open within it.
+    never_closed, n_nested = set(), Counter()
+
+    def end_run(ends_block: bool = True) -> None:
+        nonlocal n_link_chars, block
+        spaced = "".join(pieces)
+        if text := " ".join(spaced.split()):
+            n_chars = len(text)
+            nodes.append(Node(path[-1], "", "", text, n_chars, min(n_link_chars, n_chars), block=block, spaced_text=spaced))
+        if text or ends_block:
+            pieces.clear()
+        n_link_chars, block = 0, block + ends_block
 
     def close() -> str:
         tag = nodes[path.pop()].tag
         open_tags[tag] -= 1
+        n_nested.pop(tag, None)
         return tag
 
+    def enter(node: Node) -> None:
+        nodes.append(node)
+        path.append(len(nodes) - 1)
+        open_tags[node.tag] += 1
+
     at = 0
     while True:
         markup = MARKUP.search(html, at)
@@ -255,36 +297,48 @@ def parse_page(html: str) -> list[Node]:
         tag = tag.lower()
 
         if tag in FAMILIES:
-            if pieces:
-                end_run()
+            end_run()
             if is_end:
                 in_link = False
                 while open_tags[tag] and close() != tag:
                     pass
             else:
-                while nodes[path[-1]].tag == "p" or nodes[path[-1]].tag in IMPLIED_ENDS.get(tag, ()):
+                while open_tags["p"] or nodes[path[-1]].tag in IMPLIED_ENDS.get(tag, ()):
                     close()
                 # A box lays out the page. Within an article, a section only structures the text.
                 is_box = FAMILIES[tag] == "box" or tag == "td" or (tag == "section" and not open_tags["article"])
-                hint = _hint(tag, attributes) if attributes or is_box else ""
-                nodes.append(Node(path[-1], tag, hint, attributes=attributes, is_box=is_box))
-                path.append(len(nodes) - 1)
-                open_tags[tag] += 1
-        elif tag == "a":
-            in_link = not is_end and "href" in attributes.lower()
+                hint, doubt = _hints(tag, attributes) if attributes or is_box else ("", None)
+                enter(Node(path[-1], tag, hint, attributes=attributes, is_box=is_box, doubt=doubt))
         elif tag == "br" and not after_break:
             pieces.append(" ")
             after_break = True
         elif tag in ("br", "hr", "body"):
             end_run()
-        elif not is_end and tag not in never_closed and not attributes.endswith("/"):
-            if tag in OPAQUE_ENDS or (attributes and _hint("", attributes) == "hidden"):
-                if end := (OPAQUE_ENDS.get(tag) or re.compile(f"(?i)</{re.escape(tag)}>")).search(html, at):
-                    at = end.end()
-                elif tag in ("script", "style", "title"):
-                    at = len(html)
-                else:
-                    never_closed.add(tag)
+        elif tag in OPAQUE_ENDS:
+            # A slash closes the element only if no end tag follows that would be left over.
+            is_closed = attributes.endswith("/") and not ((edge := OPAQUE_EDGES[tag].search(html, at)) and edge[1])
+            if is_end or is_closed or tag in never_closed:
+                continue
+            if end := OPAQUE_ENDS[tag].search(html, at):
+                at = end.end()
+            elif tag in ("script", "style", "title"):
+                at = len(html)
+            else:
+                never_closed.add(tag)
+        elif tag not in VOID_TAGS:
+            if open_tags[tag]:
+                n_nested[tag] += -1 if is_end else 1
+                if n_nested[tag] < 0:
+                    end_run(ends_block=nodes[path[-1]].tag in FAMILIES)
+                    while close() != tag:
+                        pass
+            elif attributes and not is_end and not attributes.endswith(('"/', "'/", " /")):
+                hint, doubt = _hints("", attributes)
+                if hint in UNWANTED:
+                    end_run(ends_block=False)
+                    enter(Node(path[-1], tag, hint))
+            if tag == "a":
+                in_link = not is_end and "href" in attributes.lower()
 
 
 def _decode(text: str) -> str:
@@ -292,17 +346,50 @@ def _decode(text: str) -> str:
     return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text)) if "&" in text else text
 
 
-def _hint(tag: str, attributes: str) -> str:
+def _hints(tag: str, attributes: str) -> tuple[str, Doubt | None]:
+    """What an element's tag and classes suggest, and any weaker sign of chrome.
+
+    The tag and the classes that consist of telling words come first. An id is always a weaker sign, and so is any other
+    class of what these call an article, such as the state in ``class="post comments-open"``.
+    """
     if HIDING_STYLE.search(attributes) or "hidden" in QUOTED.sub("", attributes).lower().replace("=", " ").split():
-        return "hidden"
-    names = [name for values in NAMING.findall(attributes) for name in "".join(values).split()]
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(name for name in names if not MODIFIER.match(name)))
-    words = {tag, *map(str.lower, words)}
+        return "hidden", None
+    names = [
+        ("id" if source.lower() == "id" else "class", tuple(map(str.lower, NAME_WORD.findall(name))))
+        for source, *values in NAMING.findall(attributes)
+        for name in "".join(values).split()
+        if not MODIFIER.match(name)
+    ]
+    classes = [words for source, words in names if source == "class"]
+    hint = _hint_of({tag}.union(*(words for words in classes if ALL_HINT_WORDS.issuperset(words))))
+    hint = hint or _hint_of(set().union(*classes))
+    if hint not in UNWANTED:
+        for source, words in names:
+            if (suggested := _hint_of(set(words))) in UNWANTED:
+                return hint, Doubt(source, suggested, words)
+    return hint or _hint_of({word for _, words in names for word in words}), None
+
+
+def _hint_of(words: set[str]) -> str:
     return next((hint for hint, telling in HINT_WORDS.items() if words & telling), "")
 
 
+def _settle_doubts(nodes: list[Node]) -> None:
+    """The id of a box is taken at its word, unless it repeats the heading with which the box opens."""
+    for number, node in enumerate(nodes):
+        if node.is_box and (anchor := ID_ATTRIBUTE.search(node.attributes)):
+            heading, title = [*nodes[number + 1 : number + 3], node, node][:2]
+            is_titled = heading.parent == number and FAMILIES.get(heading.tag) == "heading"
+            if is_titled and all(word.lower() in title.text.lower() for word in NAME_WORD.findall(anchor[1])):
+                # Sections that differ only in their anchors are alike.
+                node.attributes = node.attributes.replace(anchor[0], "anchored")
+            elif node.doubt and node.doubt.source == "id":
+                node.hint, node.doubt = node.doubt.hint, None
+
+
 def describe_nodes(nodes: list[Node]) -> list[list[str]]:
     """The features of each node: its tag, hints, size and links, and where it lies from the page's densest box."""
+    _settle_doubts(nodes)
     for node in reversed(nodes[1:]):
         parent = nodes[node.parent]
         if 0 < len(node.text) < NOTICE_CHARS:
@@ -323,6 +410,8 @@ def describe_nodes(nodes: list[Node]) -> list[list[str]]:
         trust.append(trust[node.parent] * (0.002 if node.hint in UNWANTED else 0.1 if node.hint == "header" else 1))
         if node.hint in ("article", "main") and trust[-1] < 10:
             trust[-1] *= 4
+        elif node.doubt and node.is_box:
+            trust[-1] *= 0.05
         if node.text:
             own_text[box] += trust[-1] * (node.n_chars - node.n_link_chars)
             if box and node.parent == box and node.n_chars == nodes[box].n_chars:
@@ -342,8 +431,16 @@ def describe_nodes(nodes: list[Node]) -> list[list[str]]:
 
     described, inherited = [], []
     for number, node in enumerate(nodes):
-        zone, place, n_boxes = inherited[node.parent] if number else ("", "", 0)
-        hint = node.hint
+        zone, place, n_boxes, doubts = inherited[node.parent] if number else ("", "", 0, ["no doubt"] * 3)
+        hint, family = node.hint, FAMILIES.get(node.tag, "inline" if node.tag else "text")
+        if node.doubt:
+            source, _, words = node.doubt
+            name = f"{source} {'-'.join(words) if ALL_HINT_WORDS.issuperset(words) else 'of other words too'}"
+            shape = f"{source} doubts {family}"
+            doubts = [name, f"{shape}, {'other' in name}", f"{shape} of {min(node.n_box_levels - node.is_box, 2)} levels"]
+        elif family == "inline" and hint != "hidden" and nodes[node.parent].tag == "pre":
+            # In a listing, classes name the parts of a program.
+            hint, doubts = "", ["in a listing"] * 3
         if number in steps_up:
             # A form around the whole page, or a wrapper that is named after its sidebar, says nothing of the article.
             if hint in (*UNWANTED, "header") and (node.has_article or (node.has_headline and hint == "chrome")):
@@ -359,9 +456,8 @@ def describe_nodes(nodes: list[Node]) -> list[list[str]]:
         if zone not in UNWANTED and hint and (zone, hint) != ("article", "main"):
             zone = hint
         n_boxes += number not in steps_up and node.is_box
-        inherited.append((zone, place, n_boxes))
+        inherited.append((zone, place, n_boxes, doubts))
 
-        family = FAMILIES.get(node.tag, "text")
         links, box_links = (-(-4 * n.n_link_chars // max(n.n_chars, 1)) for n in (node, nodes[boxes[number]]))
         described.append(
             [
@@ -376,6 +472,7 @@ def describe_nodes(nodes: list[Node]) -> list[list[str]]:
                 f"{family} in {nodes[node.parent].tag if number else 'nothing'}, all links {links == 4}",
                 f"{place[:8]}, headline {node.has_headline}",
                 f"notice {node.has_notice and node.n_chars < NOTICE_CHARS and n_boxes > 0}",
+                *doubts,
             ]
         )
     return described

@@ -336,6 +336,35 @@ HANDWRITTEN_PAGES = {
 }
 
 
+def in_article(html, opening="<article>"):
+    return f"<nav>{MENU}</nav>{opening}{ARTICLE}{html}</article><footer>Imprint</footer>"
+
+
+TELLING_NAMES = {
+    **{
+        in_article(f'<section id="{anchor}"><h2>{title}</h2><p>{LONG}</p></section>'): f"{ARTICLE_TEXT}\n{title}\n{LONG}"
+        for anchor, title in {"discussion": "Discussion", "related-work": "Others", "binary-search": "Halving"}.items()
+    },
+    **{
+        in_article(f'<h2 id="{anchor}">A title</h2><p>{LONG}</p>'): f"{ARTICLE_TEXT}\nA title\n{LONG}"
+        for anchor in ("social-impact", "Legal_status", "tasting-menu")
+    },
+    in_article(f'<section id="discussion"><p>{LONG}</p></section>'): f"{ARTICLE_TEXT}\n{LONG}",
+    in_article("", '<article class="post comments-open">'): ARTICLE_TEXT,
+    in_article(f'<section id="comments"><h2>Comments</h2><p>{LONG}</p></section><p id="ad">Buy</p>'): ARTICLE_TEXT,
+    in_article('<p>One <span class="ad">Buy <span>it</span> now</span>two.</p>'): f"{ARTICLE_TEXT}\nOne two.",
+    in_article('<p>One.</p><a class="advert" href="/">Buy</a><img class="ad"><p>Two.'): f"{ARTICLE_TEXT}\nOne.\nTwo.",
+    in_article("<p>One<script src=/a/>run()</script><svg/> two.</p>"): f"{ARTICLE_TEXT}\nOne two.",
+    in_article("<p>One<span hidden><span>no</span> nor this</span>.<p>Two."): f"{ARTICLE_TEXT}\nOne.\nTwo.",
+    in_article('<p>One <span class="ad">never closed<p>Two.'): f"{ARTICLE_TEXT}\nOne\nTwo.",
+    in_article('<pre>x = 1 <span class="comment"># one</span></pre>'): f"{ARTICLE_TEXT}\nx = 1 # one",
+}
+
+
+def test_a_word_in_an_anchor_or_a_state_drops_no_text_and_inline_chrome_goes(spark, page_model):
+    assert dict(zip(TELLING_NAMES, extract(spark, page_model, TELLING_NAMES))) == TELLING_NAMES
+
+
 def test_handwritten_pages(spark, page_model):
     assert extract(spark, page_model, HANDWRITTEN_PAGES) == list(HANDWRITTEN_PAGES.values())
     assert extract(spark, page_model, []) == []
@@ -356,11 +385,11 @@ def test_unseen_layouts_are_extracted_accurately(spark, page_model):
     assert len(found & true) >= 0.97 * max(len(found), len(true))
 
 
-def test_sample_pages_give_their_articles(spark, samples, page_model):
+def test_sample_pages_give_their_articles(spark, samples):
     pages = spark.read.parquet(f"{samples}/sf0.1/pages.parquet")
     expected = {}
     for page in pages.collect():
         blocks = re.split("<p>|</h1>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(unescape(re.sub("<[^>]*>", "", b)).split()) for b in blocks)))
         expected[page.page_id] = (page.url, text, len(text))
-    assert {row[0]: row[1:] for row in web_pages.extract_main_text(pages, page_model).collect()} == expected
+    assert {row[0]: row[1:] for row in web_pages.extract_pages(spark, f"{samples}/sf0.1").collect()} == expected
