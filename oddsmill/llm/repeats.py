@@ -427,22 +427,7 @@ def _split_ranks(unsorted: DataFrame, final: DataFrame | None, depth: int, path:
     ).select(*SUFFIX, "rank", "next_rank", "split_at", "slice", "is_tied", (pair_start - F.col("rank_start")).alias("n"))
     stored.write.parquet(path)
 
-    # For each slice: the pairs just before and after it, and how many earlier suffixes have that rank and that pair.
-    firsts, lasts, borders, may_have_ties = {}, {}, [{} for _ in range(n_slices)], seen.get["ties"] > 0
-    for found in sorted(map(json.loads, seen.get["edges"]), key=lambda found: (found["slice"], found["row_no"])):
-        firsts.setdefault(found["slice"], found)
-        lasts[found["slice"]] = found
-    for number, following in pairwise(lasts):
-        last, first, earlier = lasts[number], firsts[following], borders[number]
-        rank_before, _ = pair_before = earlier.get("before", [None, None])
-        earlier["after"] = first["pair"]
-        borders[following] = {
-            "before": last["pair"],
-            "n_rank": last["row_no"] - last["rank_start"] + 1 + (rank_before == last["pair"][0] and earlier["n_rank"]),
-            "n_pair": last["row_no"] - last["pair_start"] + 1 + (pair_before == last["pair"] and earlier["n_pair"]),
-        }
-        may_have_ties |= last["pair"] == first["pair"] and last["n_lines"] >= depth
-
+    borders, is_tied_across = _borders(map(json.loads, seen.get["edges"]), depth)
     layout = "array<struct<before: array<bigint>, after: array<bigint>, n_rank: bigint, n_pair: bigint>>"
     border = F.get(F.from_json(F.lit(json.dumps(borders)), layout), F.col("slice"))
     continues_rank, continues_pair = border["before"][0] == F.col("rank"), border["before"].eqNullSafe(pair)
@@ -462,7 +447,29 @@ def _split_ranks(unsorted: DataFrame, final: DataFrame | None, depth: int, path:
         (~is_new | ~is_tied | (F.col("n_lines") < depth)).alias("is_final"),
         is_new.alias("is_new"),
     )
-    return _Ranked(ranked, may_have_ties)
+    return _Ranked(ranked, is_tied_across or seen.get["ties"] > 0)
+
+
+def _borders(edges: Iterable[dict], depth: int) -> tuple[list[dict], bool]:
+    """For each slice, the pairs just before and after it, and how many earlier suffixes have that rank and that pair.
+
+    Also tells whether two suffixes that may yet differ are tied across a border.
+    """
+    firsts, lasts = {}, {}
+    for edge in sorted(edges, key=lambda edge: (edge["slice"], edge["row_no"])):
+        firsts.setdefault(edge["slice"], edge)
+        lasts[edge["slice"]] = edge
+    borders, is_tied = [{} for _ in range(max(lasts, default=0) + 1)], False
+    for number, following in pairwise(lasts):
+        last, first, border = lasts[number], firsts[following], borders[number]
+        n_rank, n_pair = (last["row_no"] - last[start] + 1 for start in ("rank_start", "pair_start"))
+        if border and border["before"][0] == last["pair"][0]:
+            n_rank += border["n_rank"]
+            n_pair += border["n_pair"] if border["before"] == last["pair"] else 0
+        border["after"] = first["pair"]
+        borders[following] = {"before": last["pair"], "n_rank": n_rank, "n_pair": n_pair}
+        is_tied |= last["pair"] == first["pair"] and last["n_lines"] >= depth
+    return borders, is_tied
 
 
 def earlier_matches(suffixes: DataFrame, block_size: int) -> DataFrame:
