@@ -6,24 +6,26 @@ ROLLUP over their columns gives the counts of all shorter phrases, of single wor
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.llm.language_model import bloom_filter, may_contain
 from oddsmill.llm.words import MIXING_FACTORS, Words, split_words, text_chunks
-from oddsmill.operators.skew import Lookup, lookup_join, measure_lookup
+from oddsmill.operators.skew import Running, lookup_join, measure_lookup, with_running
 from oddsmill.sources.staging import prepare_checkpoint_dir
 
 PIECE_BREAKS = b".,;:!?\n\v\f\r"
 WORD_BREAKS = b" \t"
 UNKNOWN_LANGUAGE = "und"
 
-# A task combines the windows, or the sketch's cells, of this many words before it hands them to Spark.
-WORDS_PER_TALLY = 1_500_000
+# A task adds up the sketch's cells of this many words before it hands them to Spark.
+WORDS_PER_TALLY = 1_000_000
 
 # The sketch bounds the counts of phrases up to this length. Longer ones are bounded by their parts.
 SKETCH_WORDS = 3
@@ -92,7 +94,7 @@ def mine_collocations(
         return F.array_join(F.slice("words", first, n_words), " ")
 
     def with_count(rows: DataFrame, phrase: Column, name: str) -> DataFrame:
-        renamed = Lookup(frequent.rows.toDF("lang", "part", name), frequent.n_rows, frequent.n_bytes)
+        renamed = replace(frequent, rows=frequent.rows.toDF("lang", "part", name))
         return lookup_join(rows.withColumn("part", phrase), renamed, ["lang", "part"], "inner").drop("part")
 
     # Counts only fall as a phrase grows, so if any longer candidate covers it, one with a single word more does.
@@ -119,12 +121,10 @@ def mine_collocations(
         .select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
     )
 
-    # A language is first ranked in slices, so that no task gets more of it than each slice's best.
-    a_slice = F.pmod(F.xxhash64("phrase"), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    for group in (["lang", a_slice], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        scored = scored.withColumn("rank", rank).where(F.col("rank") <= top)
-    return scored.select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
+    # One language may have most of the phrases, so they are ranked in slices and not by a window.
+    ordered = scored.withColumns({"weakness": -F.col("score"), "rarity": -F.col("a")})
+    ranked = with_running(ordered, ["lang"], ["weakness", "rarity", "phrase"], rank=Running(F.sum, F.lit(1)))
+    return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100) -> DataFrame:
@@ -139,7 +139,7 @@ def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100) ->
     return (
         padded_windows(docs, leads, min_count)
         .rollup("lang", *leads)
-        .agg(F.sum("count").alias("count"), F.grouping_id().alias("rolled_up"))
+        .agg(F.count("*").alias("count"), F.grouping_id().alias("rolled_up"))
         # A prefix that reaches into the padding is no phrase. Spark applies this before it aggregates.
         .where(sum(F.col(lead).isNotNull().cast("int") for lead in leads) == n_words)
         .where((F.col("count") >= min_count) | (n_words == 0))
@@ -148,7 +148,7 @@ def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100) ->
 
 
 def padded_windows(docs: DataFrame, leads: list[str], min_count: int) -> DataFrame:
-    """One window for each word, as ``lang``, the columns ``leads`` and a partial ``count``.
+    """One window for each word, as ``lang`` and the columns ``leads``. These are read off each text's array of words.
 
     Nearly all full windows are unique, and shuffling them would take many times the corpus. So the padding also starts
     where a window's prefix provably occurs less than ``min_count`` times. That changes the count of no other prefix.
@@ -160,30 +160,29 @@ def padded_windows(docs: DataFrame, leads: list[str], min_count: int) -> DataFra
     heavy = docs.sparkSession.sparkContext.broadcast(bloom_filter(heavy_cells))
 
     def window_lengths(chunk: _Chunk) -> np.ndarray:
-        lengths, alive = np.zeros(len(chunk.room), np.int8), np.arange(len(chunk.room))
-        for length, hashes in enumerate(_phrase_hashes(chunk, depth), 1):
+        lengths, alive = np.zeros(len(chunk.room), np.int16), np.arange(len(chunk.room))
+        for length, hashes in zip_longest(range(1, len(leads) + 1), _phrase_hashes(chunk, depth)):
             alive = alive[chunk.room[alive] >= length]
-            alive = alive[may_contain(heavy.value, _mix(hashes[alive] % n_cells).view(np.int64))]
-            lengths[alive] = length
-        for length in range(depth + 1, len(leads) + 1):
-            alive = alive[lengths[alive + 1] >= length - 1]
+            # A phrase is no more frequent than it is without its first word.
+            if length > 1:
+                alive = alive[lengths[alive + 1] >= length - 1]
+            if hashes is not None:
+                alive = alive[may_contain(heavy.value, _mix(hashes[alive] % n_cells).view(np.int64))]
             lengths[alive] = length
         return lengths
 
-    def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        described = ((window_lengths(chunk), _spell(chunk.words), chunk.languages()) for chunk in _chunks(batches))
-        for tally in _tallies(described):
-            lengths, words, langs = zip(*tally)
-            lengths = np.concatenate(lengths)
-            words, langs = (pa.chunked_array(parts).dictionary_encode().combine_chunks() for parts in (words, langs))
-            codes = words.indices.to_numpy()
-            columns = {lead: pa.array(np.roll(codes, -gap), mask=lengths <= gap) for gap, lead in enumerate(leads)}
-            windows = pa.table({"lang": langs.indices, **columns}).group_by(["lang", *leads], use_threads=False)
-            for part in windows.aggregate([([], "count_all")]).to_batches(50_000):
-                spelt = [langs.dictionary.take(part["lang"]), *(words.dictionary.take(part[lead]) for lead in leads)]
-                yield pa.record_batch([*spelt, part["count_all"]], ["lang", *leads, "count"])
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            by_word = _spell(chunk.words), window_lengths(chunk)
+            by_text = (pa.ListArray.from_arrays(chunk.words.bounds, values) for values in by_word)
+            yield pa.record_batch([chunk.rows["lang"], *by_text], ["lang", "words", "lengths"])
 
-    return texts.mapInArrow(count_windows, f"lang string, {' string, '.join(leads)} string, count bigint")
+    place, length = F.col("place"), F.col("length")
+    return (
+        texts.mapInArrow(split, "lang string, words array<string>, lengths array<smallint>")
+        .select("lang", "words", F.posexplode("lengths").alias("place", "length"))
+        .select("lang", *(F.when(length > gap, F.get("words", place + gap)).alias(n) for gap, n in enumerate(leads)))
+    )
 
 
 def _heavy_cells(texts: DataFrame, depth: int, min_count: int) -> tuple[int, DataFrame]:
@@ -225,9 +224,6 @@ class _Chunk(NamedTuple):
     words: Words
     room: np.ndarray  # the words from each one to the end of its piece
 
-    def languages(self) -> pa.Array:
-        return self.rows["lang"].dictionary_encode().take(self.words.row)
-
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Chunk]:
     """The batches in small slices, each split into words. Slices without any are left out."""
