@@ -75,7 +75,7 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_collocations(
     docs: DataFrame, max_words: int = 5, min_count: int = 100, nested_percent: int = 100, top: int = 2000
 ) -> DataFrame:
-    """Each ``lang``'s ``top`` phrases, with their ``rank``, ``phrase``, counts ``a``, ``l``, ``r``, ``n`` and ``score``.
+    """Each ``lang``'s ``top`` phrases: ``rank``, ``phrase``, the counts ``a``, ``l``, ``r``, ``n`` and ``score``.
 
     A candidate has 2 to ``max_words`` words and occurs ``a >= min_count`` times among a language's ``n`` words. Cut
     into two parts that occur ``l`` and ``r`` times, it scores exactly ``floor(1000 a n / (l r))``. Its weakest cut

@@ -2,7 +2,7 @@
 
 The index is a folder of three tables. ``content`` has each inserted document with its digest, ordered by bucket within
 each file. ``removals`` has the ids that were deleted. ``filters`` has one small cuckoo filter for each shard of the
-live digests. A digest that misses its filter is certainly new, so only the texts of hits are ever shuffled and compared.
+live digests. A digest that misses its filter is certainly new, so only the texts of hits are shuffled and compared.
 """
 
 import logging
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.operators.addresses import ADDRESS, RowSet, address_of, addressed
-from oddsmill.operators.skew import Lookup, lookup_join, measure_lookup
+from oddsmill.operators.skew import lookup_join, measure_lookup
 from oddsmill.sources.staging import StagedRun, prepare_checkpoint_dir, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -166,7 +166,7 @@ class DigestIndex:
         return lookup_join(entries, latest, ["doc_id"], "left").where(is_live).drop("removed_in")
 
     def _filters_for(self, run: StagedRun, live: DataFrame, n_arrivals: int) -> tuple[DataFrame, int]:
-        """The stored filters and their number. If the shards would grow too large, twice as many as needed are built."""
+        """The stored filters and their number. If shards would grow too large, more are built, with room to spare."""
         n_shards = run.saved("n_shards", 1)
         needed = math.ceil((run.saved("n_documents", 0) + n_arrivals) / self.keys_per_shard)
         if needed <= n_shards:
@@ -270,7 +270,7 @@ def _filter_row(shard: tuple, cuckoo: "CuckooFilter | None") -> pa.Table:
 
 
 class CuckooFilter:
-    """16-bit fingerprints, each in one of its two buckets. The number of buckets is a power of two; 0 is a free slot."""
+    """16-bit fingerprints, each in one of its two buckets. Buckets number a power of two, and 0 is a free slot."""
 
     def __init__(self, slots: np.ndarray):
         self.slots = slots

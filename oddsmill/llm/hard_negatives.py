@@ -51,7 +51,7 @@ QUALIFY rank <= 3
 
 
 def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three hard negatives for each of five positives of every fiftieth embedding, with every seventh label moved on."""
+    """Three hard negatives for five positives of every fiftieth embedding, with every seventh label moved on."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
     noisy_label = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
@@ -134,11 +134,8 @@ def mine_hard_negatives(
         .checkpoint()
     )
     low, high = (F.col("positive_score").cast("decimal(19, 0)") * percent / 100 for percent in percents)
-    bands = positives.groupBy("anchor_id").agg(
-        F.collect_list(window(F.col("window_id"), F.ceil(low).cast("bigint"), F.floor(high).cast("bigint"))).alias(
-            "windows"
-        )
-    )
+    band = window(F.col("window_id"), F.ceil(low).cast("bigint"), F.floor(high).cast("bigint"))
+    bands = positives.groupBy("anchor_id").agg(F.collect_list(band).alias("windows"))
     negatives = best_in_windows(anchors.join(bands, "anchor_id"), n_negatives, same_label=False)
     return negatives.join(positives, ["anchor_id", "window_id"]).select(
         "anchor_id",

@@ -365,6 +365,7 @@ def suffix_array(stretches: DataFrame) -> DataFrame:
     first_difference = F.array_position(F.zip_with("lines", "lines_above", lambda a, b: a == b), False)
     compared = F.when(first_difference > 0, first_difference - 1).otherwise(F.array_size("lines"))
     stretch_above = [f"{name}_above" for name in STRETCH]
+    offset_above = F.col("position_above") - F.col("start_above")
     match_end = F.last("match_end", ignorenulls=True).over(in_stretch.orderBy("position"))
     return (
         ordered.select(
@@ -375,7 +376,7 @@ def suffix_array(stretches: DataFrame) -> DataFrame:
             *(F.col("above")[name].alias(f"{name}_above") for name in (*STRETCH, "position")),
         )
         .join(stretches.toDF(*stretch_above, "lines_above"), stretch_above, "left")
-        .withColumn("lines_above", F.slice("lines_above", F.col("position_above") - F.col("start_above") + 1, "at_most"))
+        .withColumn("lines_above", F.slice("lines_above", offset_above + 1, "at_most"))
         .join(stretches, STRETCH)
         .withColumn("lines", F.slice("lines", F.col("position") - F.col("start") + 1, "at_most"))
         .select(*STRETCH, "position", "place", (F.col("position") + compared).alias("match_end"))
@@ -417,6 +418,7 @@ def _split_ranks(unsorted: DataFrame, final: DataFrame | None, depth: int, path:
             }
         )
         .withColumns({"rank_start": rank_start, "is_tied": before.eqNullSafe(pair) | after.eqNullSafe(pair)})
+        .withColumn("n_lower_in_slice", pair_start - F.col("rank_start"))
     )
     if final is not None:
         counted = counted.unionByName(final.select(*SUFFIX, "rank", "split_at"), allowMissingColumns=True)
@@ -424,7 +426,7 @@ def _split_ranks(unsorted: DataFrame, final: DataFrame | None, depth: int, path:
         seen,
         F.collect_set(F.when(row_no.isNotNull() & (before.isNull() | after.isNull()), F.to_json(edge))).alias("edges"),
         F.count_if(F.col("is_tied") & (F.col("n_lines") >= depth)).alias("ties"),
-    ).select(*SUFFIX, "rank", "next_rank", "split_at", "slice", "is_tied", (pair_start - F.col("rank_start")).alias("n"))
+    ).select(*SUFFIX, "rank", "next_rank", "split_at", "slice", "is_tied", "n_lower_in_slice")
     stored.write.parquet(path)
 
     borders, is_tied_across = _borders(map(json.loads, seen.get["edges"]), depth)
@@ -432,7 +434,7 @@ def _split_ranks(unsorted: DataFrame, final: DataFrame | None, depth: int, path:
     border = F.get(F.from_json(F.lit(json.dumps(borders)), layout), F.col("slice"))
     continues_rank, continues_pair = border["before"][0] == F.col("rank"), border["before"].eqNullSafe(pair)
     n_lower = F.coalesce(
-        F.col("n")
+        F.col("n_lower_in_slice")
         + F.when(continues_rank, border["n_rank"]).otherwise(0)
         - F.when(continues_pair, border["n_pair"]).otherwise(0),
         F.lit(0),

@@ -105,7 +105,7 @@ NOTICES = ["We use cookies to improve this site.", "Subscribe to our newsletter"
 TOPICS = "discussion related search social legal share sharing response advertising cookie consent side form".split()
 # Classes that tell an article's state.
 STATE_CLASSES = ["comments-closed", "allow-comments", "ads-enabled", "sidebar-left", "share-on", "replies-off"]
-INLINE_CHROME = ['span class="{}"', 'a href="/" class="{}"', 'small class="{}"', "span hidden", 'b style="display:none"']
+INLINE_CHROME = ['span class="{}"', 'a href="/" class="{}"', 'small class="{}"', "span hidden", "b style=display:none"]
 
 
 def labelled_pages(spark: SparkSession, n_pages: int = 600, seed: int = 0) -> DataFrame:
@@ -133,7 +133,8 @@ def _made_up_page(rng: random.Random) -> tuple[str, str]:
         state = maybe(0.25, f" {rng.choice(STATE_CLASSES)}") if name in ("article", "main") else ""
         if layout == "semantic" and rng.random() < 0.8:
             return f"<{tag}{f' class={state!r}' if state else ''}>{inside}</{tag.split()[0]}>"
-        return f'<div {"id" if not state and rng.random() < 0.15 else "class"}="{rng.choice(classes)}{state}">{inside}</div>'
+        naming = "id" if not state and rng.random() < 0.15 else "class"
+        return f'<div {naming}="{rng.choice(classes)}{state}">{inside}</div>'
 
     def links() -> str:
         anchors = [f'<a href="/">{prose(rng.choice([2, 9]))}</a>' for _ in range(rng.randint(2, 6))]

@@ -1,9 +1,9 @@
 """Extract the main text of web pages with a conditional random field over each page's DOM tree.
 
 Every block element, suspicious inline element and run of text is a node, in one of three states: a wrapper around the
-article, content, or chrome such as menus and adverts. A node's features give it a potential for each state, and a shared
-table of potentials connects it with its parent. Sum-product message passing, up the tree and down again, gives each run
-of text its exact probability of being content.
+article, content, or chrome such as menus and adverts. A node's features give it a potential for each state, and a
+shared table of potentials connects it with its parent. Sum-product message passing, up the tree and down again, gives
+each run of text its exact probability of being content.
 """
 
 import re
@@ -265,8 +265,8 @@ def parse_page(html: str) -> list[Node]:
         nonlocal n_link_chars, block
         spaced = "".join(pieces)
         if text := " ".join(spaced.split()):
-            n_chars = len(text)
-            nodes.append(Node(path[-1], "", "", text, n_chars, min(n_link_chars, n_chars), block=block, spaced_text=spaced))
+            sizes = len(text), min(n_link_chars, len(text))
+            nodes.append(Node(path[-1], "", "", text, *sizes, block=block, spaced_text=spaced))
         if text or ends_block:
             pieces.clear()
         n_link_chars, block = 0, block + ends_block
@@ -333,8 +333,7 @@ def parse_page(html: str) -> list[Node]:
                     while close() != tag:
                         pass
             elif attributes and not is_end and not attributes.endswith(('"/', "'/", " /")):
-                hint, doubt = _hints("", attributes)
-                if hint in UNWANTED:
+                if (hint := _hints("", attributes)[0]) in UNWANTED:
                     end_run(ends_block=False)
                     enter(Node(path[-1], tag, hint))
             if tag == "a":
@@ -435,9 +434,9 @@ def describe_nodes(nodes: list[Node]) -> list[list[str]]:
         hint, family = node.hint, FAMILIES.get(node.tag, "inline" if node.tag else "text")
         if node.doubt:
             source, _, words = node.doubt
-            name = f"{source} {'-'.join(words) if ALL_HINT_WORDS.issuperset(words) else 'of other words too'}"
-            shape = f"{source} doubts {family}"
-            doubts = [name, f"{shape}, {'other' in name}", f"{shape} of {min(node.n_box_levels - node.is_box, 2)} levels"]
+            is_plain, n_levels = ALL_HINT_WORDS.issuperset(words), min(node.n_box_levels - node.is_box, 2)
+            name, shape = "-".join(words) if is_plain else "with other words", f"{source} doubts {family}"
+            doubts = [f"{source} {name}", f"{shape}, plainly {is_plain}", f"{shape} of {n_levels} levels"]
         elif family == "inline" and hint != "hidden" and nodes[node.parent].tag == "pre":
             # In a listing, classes name the parts of a program.
             hint, doubts = "", ["in a listing"] * 3

@@ -126,7 +126,8 @@ def test_short_repeated_lines_are_cut_but_chance_matches_stay(spark):
 @pytest.mark.parametrize("remove", [repeats.remove_repeated_runs, repeats.remove_repeated_units])
 def test_chance_matches_can_be_cut_too(spark, remove):
     docs = documents(spark, [(1, "No.\na\nNo."), (2, "b\na")])
-    assert sorted(row.text.split() for row in remove(docs, spare_chance_matches=False).collect()) == [["No.", "a"], ["b"]]
+    result = remove(docs, spare_chance_matches=False).collect()
+    assert sorted(row.text.split() for row in result) == [["No.", "a"], ["b"]]
 
 
 @pytest.fixture(scope="module")
@@ -157,8 +158,8 @@ def test_the_substrings_of_sample_documents_are_deduplicated_as_by_brute_force(s
     folder, rows = sample
     counts = Counter(tuple(line.encode().lower().split()) for _, text in rows for line in text.split("\n"))
     spared = {words for words, count in counts.items() if is_short(words) and count <= 2}
-    result = {row.doc_id: list(map(tuple, row.removed_spans)) for row in repeats.dedup_substrings(spark, folder).collect()}
-    assert result == later_units(rows, "\n", 1, 50, spared)
+    result = repeats.dedup_substrings(spark, folder).collect()
+    assert {row.doc_id: list(map(tuple, row.removed_spans)) for row in result} == later_units(rows, "\n", 1, 50, spared)
 
 
 def test_a_text_of_tens_of_thousands_of_lines(spark):

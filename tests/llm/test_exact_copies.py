@@ -91,7 +91,8 @@ def test_one_whole_row_of_each_text_stays(spark):
     docs = documents(spark, ODD_ROWS).withColumn("tags", F.create_map(F.lit("origin"), F.lit("crawl")))
     kept = exact_copies.drop_exact_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(set(ODD_ROWS) - {(901, None), (None, None)})
+    expected = set(ODD_ROWS) - {(901, None), (None, None)}
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(expected)
 
 
 def test_no_rows_give_no_groups(spark):

@@ -107,8 +107,9 @@ def plain_triples(rows):
     for anchor in (vec_id for vec_id in sorted(items) if vec_id % 5 == 0):
         label, vector = items[anchor]
         ranked = sorted((-sum(a * b for a, b in zip(vector, x)), i) for i, (_, x) in items.items() if i != anchor)
+        others = [(i, -score) for score, i in ranked if items[i][0] != label]
         for score, positive in [(-score, i) for score, i in ranked if items[i][0] == label][:5]:
-            hard = [(i, -other) for other, i in ranked if items[i][0] != label and 50 * score <= -100 * other <= 95 * score]
+            hard = [(i, other) for i, other in others if 50 * score <= 100 * other <= 95 * score]
             yield from ((anchor, positive, rank, i, score, other) for rank, (i, other) in enumerate(hard[:3], 1))
 
 

@@ -242,7 +242,8 @@ def test_documents_are_scored_by_a_tree_that_has_not_seen_the_held_out_ones(spar
     plain = PlainSuffixTree([text for (_, text), is_held_out in zip(rows, held_out) if not is_held_out])
 
     result = sorted(language_model.score_documents(spark, str(tmp_path)).collect())
-    assert [(row.held_out, row.train_tokens) for row in result] == [(out, sum(plain.words.values())) for out in held_out]
+    assert [row.held_out for row in result] == held_out
+    assert {row.train_tokens for row in result} == {sum(plain.words.values())}
     expected = [(plain.score(text, 0), plain.score(text, 3)) for _, text in rows]
     np.testing.assert_allclose([(row.base_score, row.score) for row in result], expected, rtol=1e-9)
 
@@ -342,8 +343,8 @@ def in_article(html, opening="<article>"):
 
 TELLING_NAMES = {
     **{
-        in_article(f'<section id="{anchor}"><h2>{title}</h2><p>{LONG}</p></section>'): f"{ARTICLE_TEXT}\n{title}\n{LONG}"
-        for anchor, title in {"discussion": "Discussion", "related-work": "Others", "binary-search": "Halving"}.items()
+        in_article(f'<section id="{anchor}"><h2>{name}</h2><p>{LONG}</p></section>'): f"{ARTICLE_TEXT}\n{name}\n{LONG}"
+        for anchor, name in {"discussion": "Discussion", "related-work": "Others", "binary-search": "Halving"}.items()
     },
     **{
         in_article(f'<h2 id="{anchor}">A title</h2><p>{LONG}</p>'): f"{ARTICLE_TEXT}\nA title\n{LONG}"

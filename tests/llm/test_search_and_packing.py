@@ -131,7 +131,8 @@ def test_a_byte_that_is_not_utf8_is_tokenised_as_the_replacement_character(spark
     # Deliberately damaged text, made up for the test.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a \xff b").cast("string").alias("text"))
     (piece,) = packing.cut_into_pieces(docs).collect()
-    assert np.frombuffer(piece.ids, "<u4").tolist() == [*Tokenizer.from_file(TOKENIZER_PATH).encode("a \ufffd b").ids, 0]
+    expected = Tokenizer.from_file(TOKENIZER_PATH).encode("a \ufffd b").ids
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*expected, 0]
 
 
 def test_the_pipeline_drops_what_was_planted_and_keeps_the_rest(spark, tmp_path):
