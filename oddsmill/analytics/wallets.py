@@ -144,7 +144,8 @@ def wallet_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Traded days are numbered from 0. Any other day has the number of the next one.
     days = events.groupBy("day").agg(F.max(F.col("close").isNotNull().cast("int")).alias("is_traded"))
-    calendar = measure_lookup(with_running(days, [], ["day"], day_no=Running(F.sum, "is_traded", Frame.BEFORE)).fillna(0))
+    numbered = with_running(days, [], ["day"], day_no=Running(F.sum, "is_traded", Frame.BEFORE))
+    calendar = measure_lookup(numbered.fillna(0))
     traded_days = measure_lookup(calendar.rows.where(F.col("is_traded") == 1).select("day_no", "day"))
 
     # Every window here has at most a row per day.

@@ -119,6 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("new_dir", help="the folder of the new data set")
     parser.add_argument("--last-block", type=int)
 
+    command(versions.adopt_table).add_argument("table")
     command(versions.table_history).add_argument("table")
     parser = command(versions.restore_table)
     parser.add_argument("table")
@@ -183,7 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(merging.merge_sessions)
     command(merging.merge_fills_dedup).add_argument("patterns", nargs="*", help="paths or patterns, by precedence")
     command(merging.remove_copies).add_argument("table", choices=CHAIN_TABLES)
-    command(merging.compact_table).add_argument("table", choices=CHAIN_TABLES)
+    command(merging.compact_table).add_argument("table", choices=[*CHAIN_TABLES, "streamed_fills", "streamed_trades"])
     parser = command(merging.merge_snapshot_shards)
     parser.add_argument("shards", nargs="*", help="paths or patterns")
     parser.add_argument("--dry-run", action="store_true", help="count, but write nothing")

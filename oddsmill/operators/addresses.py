@@ -109,7 +109,7 @@ class RowSet:
 
 
 def with_notes(rows: DataFrame, notes: DataFrame, name: str) -> DataFrame:
-    """Give each row the column ``name`` of the one note with its ``ADDRESS``, or null. A note is a flat value or list."""
+    """Give each row the column ``name`` of the one note with its ``ADDRESS``, or null. It is a flat value or list."""
     entries = notes.select("_file_id", F.col("_row_index").alias("_slot"), F.col(name).alias("_value"))
     return _SideTable(measure_lookup(entries)).attach(rows, F.col("_row_index"), name)
 

@@ -4,18 +4,19 @@ The copy of a fill may come weeks late and under another block number, so no ran
 has a 64-bit hash and a file number for each stored key, about a sixth of what the key itself takes. Arrivals are looked
 up there, and only the files that it names are opened to compare the keys themselves.
 
-It consists of segments that are sorted by hash, in which Parquet finds single keys without reading the rest. Each update
-adds one, and merges it with those before that are no more than twice as large, so their number stays logarithmic.
+It consists of segments that are sorted by hash, in which Parquet finds single keys without reading the rest. An
+update adds one, and merges it with those before that are at most twice as large, so their number stays logarithmic.
 """
 
 import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from oddsmill.operators.skew import Lookup, measure_lookup, unseen
+from oddsmill.operators.skew import Lookup, lookup_join, measure_lookup, unseen
 from oddsmill.schemas import FILL_KEY, KEY_INDEX, STORED_KEYS
-from oddsmill.sources.files import Entry, data_files, describe_writes, unescaped
+from oddsmill.sources.files import Entry, data_files, describe_writes, literal_path, unescaped
 from oddsmill.sources.staging import StagedRun
 
 # Up to this many keys are asked of Parquet one by one. More are joined with the index's column of hashes.
@@ -48,7 +49,12 @@ def files_with_keys(run: StagedRun, table: str, files: list[Entry], keys: Lookup
     else:
         hits = index.join(F.broadcast(hashes) if keys.fits_broadcast else hashes, "key_hash", "left_semi")
     numbers = {row.file_no for row in hits.select("file_no").distinct().collect()}
-    return [file for file in files if zlib.crc32(file.name.encode()) in numbers]
+    return [file for file in files if _file_no(file) in numbers]
+
+
+def _file_no(file: Entry) -> int:
+    """Two files with one number are merely both opened."""
+    return zlib.crc32(file.name.encode())
 
 
 def _current_index(run: StagedRun, table: str, files: list[Entry]) -> DataFrame:
@@ -74,17 +80,20 @@ def _current_index(run: StagedRun, table: str, files: list[Entry]) -> DataFrame:
     outdated = [file for file in stored if file.write_id in merged]
     for file in outdated:
         run.set_aside(file.path)
+    if outdated:
+        present = run.spark.createDataFrame(pa.table({"file_no": list(map(_file_no, files))}))
+        earlier = reader.parquet(*(file.literal_path for file in outdated))
+        entries = entries.unionByName(lookup_join(earlier, measure_lookup(present), ["file_no"], "left_semi"))
 
     written, staged = Observation(), f"{run.additions if is_usable else run.replacements}/{name}.parquet"
     (
-        entries.union(reader.parquet(*(file.literal_path for file in outdated)))
-        .distinct()
+        entries.distinct()
         .orderBy("key_hash")
         .observe(written, F.count("*").alias("rows"))
         .write.options(**{"parquet.page.row.count.limit": ROWS_PER_PAGE, "parquet.enable.dictionary#key_hash": False})
         .parquet(staged)
     )
-    segment = data_files(run.spark, [staged])
+    segment = data_files(run.spark, [literal_path(staged)])
     current = [file for file in stored if file.write_id not in merged] + segment
     sizes.append([segment[0].write_id, written.get["rows"]])
     run.save(name, {"covered": writes, "segments": describe_writes(current), "sizes": sizes})

@@ -609,7 +609,8 @@ def compact_table(spark: SparkSession, data_dir: str, out_dir: str, table: str)
     rows = spark.read.parquet(*(file.literal_path for file in small), mergeSchema=True)
     n_files = 1 + sum(file.size for file in small) // FILE_BYTES
     staged = f"{run.additions}/{table}.parquet"
-    rows.coalesce(n_files).sortWithinPartitions("block_number", "log_index").write.parquet(staged)
+    order = ["block_number", "log_index"] if "block_number" in rows.columns else FILL_KEY
+    rows.coalesce(n_files).sortWithinPartitions(*order).write.parquet(staged)
     for file in small:
         run.set_aside(file.path)
 

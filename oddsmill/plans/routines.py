@@ -295,7 +295,7 @@ def rebuild_data_set(spark: SparkSession, data_dir: str, new_dir: str, last_bloc
 
     A folder without them first gets the logs, headers and markets of ``data_dir``, which isn't needed after that. The
     filter is stored before any fill. Each run goes on from the saved block, up to ``last_block`` if one is given, and
-    extends fills, trades, quant and users. Returns the acceptance checks; one that fails is reported and changes nothing.
+    extends fills, trades, quant and users. Returns the acceptance checks. One that fails removes no rows.
     """
     run = StagedRun(spark, new_dir, new_dir)
     if not run.paths("markets", required=False):

@@ -1,4 +1,4 @@
-"""The kept versions of a table: listing, comparing, restoring and exporting them, and finding what none of them needs."""
+"""The kept versions of a table: listing, comparing, restoring and exporting them, and finding their unused files."""
 
 import logging
 from functools import reduce
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from oddsmill.plans.markets import filter_updown_fills
 from oddsmill.plans.merging import merge_fills_dedup
 from oddsmill.schemas import FILL_KEY, FILLS, SYNCED_BLOCKS
-from oddsmill.sources.files import data_files, literal_path
-from oddsmill.sources.snapshots import Snapshots, Version
+from oddsmill.sources.files import Storage, data_files, literal_path
+from oddsmill.sources.snapshots import Snapshots, Version, table_paths
 from oddsmill.sources.staging import StagedRun
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,17 @@ def kept_version(snapshots: Snapshots, table: str, version_no: int) -> Version:
     return version
 
 
+def adopt_table(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Give a table that another program has written its first version now, without changing a row.
+
+    Its first commit does that too, but disturbs the queries that are reading the plain files at that moment.
+    """
+    run = StagedRun(spark, data_dir, data_dir)
+    if run.paths(table) and not run.snapshots.current(table):
+        Storage(spark).make_folder(f"{run.additions}/{table}.parquet")
+        run.commit(operation="adopt")
+
+
 def table_history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table's versions: what made each, when that job began, and its files and bytes."""
     snapshots, rows = Snapshots(spark, data_dir), []
@@ -60,11 +71,15 @@ def restore_table(spark: SparkSession, data_dir: str, table: str, version_no: in
     log.info("restored version %d of %s, which undoes: %s", version_no, table, ", ".join(undone) or "nothing")
 
 
-def export_table(spark: SparkSession, data_dir: str, table: str, output_path: str, version_no: int | None = None) -> None:
+def export_table(
+    spark: SparkSession, data_dir: str, table: str, output_path: str, version_no: int | None = None
+) -> None:
     """Copy a table's current version, or a kept one, into a new folder of plain Parquet."""
-    run = StagedRun(spark, data_dir)
-    snapshots = Snapshots(spark, data_dir)
-    paths = run.paths(table) if version_no is None else snapshots.paths_of(kept_version(snapshots, table, version_no))
+    if version_no is None:
+        paths = table_paths(spark, data_dir, table)
+    else:
+        snapshots = Snapshots(spark, data_dir)
+        paths = snapshots.paths_of(kept_version(snapshots, table, version_no))
     spark.read.parquet(*paths).write.parquet(output_path)
 
 
@@ -142,6 +157,5 @@ def restore_fill_table(spark: SparkSession, data_dir: str, version_no: int = 1)
     versions = list(run.snapshots.versions("order_fills"))[::-1]
     tables = [spark.read.schema(FILLS).parquet(*run.snapshots.paths_of(version)) for version in versions]
     operation = F.lit([version.operation for version in versions])[F.col("place")]
-    return account_for_versions(tables).select(
-        F.col("place").alias("version_no"), operation.alias("operation"), "n_rows", "n_fills", "rows_added", "rows_removed"
-    )
+    accounts = account_for_versions(tables).withColumns({"version_no": F.col("place"), "operation": operation})
+    return accounts.select("version_no", "operation", "n_rows", "n_fills", "rows_added", "rows_removed")

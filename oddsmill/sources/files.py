@@ -9,7 +9,8 @@ import shutil
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, reduce
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 FOOTERS = "path string, n_rows bigint, layout string, tail_digest string"
 FILES_PER_TASK = 32
@@ -66,13 +68,30 @@ class Entry(NamedTuple):
         return self.spark_id or f"{self.name} {self.size} {self.modified}"
 
 
+def mounted_path(path: str) -> Path | None:
+    """A qualified path as the operating system knows it, if it is on a local or mounted file system."""
+    return Path(path.removeprefix("file:")) if path.startswith("file:") else None
+
+
 @cache
 def _java_class(jvm: JVMView, name: str) -> JavaClass:
     return getattr(jvm, name)
 
 
+@cache
+def _status_getter(jvm: JVMView, name: str) -> JavaObject:
+    """A getter of Hadoop's ``FileStatus``, as a function that the JVM can apply to a whole listing."""
+    method = _java_class(jvm, "org.apache.hadoop.fs.FileStatus")._java_lang_class.getMethod(name, None)
+    handle = _java_class(jvm, "java.lang.invoke.MethodHandles").publicLookup().unreflect(method)
+    function = _java_class(jvm, "org.apache.commons.collections4.Transformer")._java_lang_class
+    return _java_class(jvm, "java.lang.invoke.MethodHandleProxies").asInterfaceInstance(function, handle)
+
+
 class Storage:
-    """Small operations on paths, through the session's Hadoop clients."""
+    """Small operations on paths, through the session's Hadoop clients.
+
+    Mounted files are read and written directly, since Hadoop starts a process for each one that it creates there.
+    """
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
@@ -101,8 +120,7 @@ class Storage:
 
         def column(getter: str) -> list[str]:
             """One field of all entries, gathered within the JVM."""
-            read = self._class("org.apache.commons.collections4.TransformerUtils").invokerTransformer(getter)
-            fields = iterators.transformedIterator(iterators.getIterator(statuses), read)
+            fields = iterators.transformedIterator(iterators.getIterator(statuses), _status_getter(self._jvm, getter))
             return self._class("org.apache.commons.lang3.StringUtils").join(fields, "\0\0").split("\0\0")
 
         entries = (
@@ -117,6 +135,10 @@ class Storage:
         return [entry.name for entry in self.glob(f"{literal_path(folder)}/*")]
 
     def read(self, path: str, offset: int = 0) -> bytes:
+        if mounted := mounted_path(path):
+            with mounted.open("rb") as file:
+                file.seek(offset)
+                return file.read()
         system, location = self._locate(path)
         stream = system.open(location)
         try:
@@ -127,6 +149,10 @@ class Storage:
             stream.close()
 
     def write(self, path: str, content: bytes) -> None:
+        if mounted := mounted_path(path):
+            mounted.parent.mkdir(parents=True, exist_ok=True)
+            mounted.write_bytes(content)
+            return
         system, location = self._locate(path)
         stream = system.create(location)
         try:
@@ -135,18 +161,21 @@ class Storage:
             stream.close()
 
     def make_folder(self, path: str) -> None:
+        if mounted := mounted_path(path):
+            mounted.mkdir(parents=True, exist_ok=True)
+            return
         system, location = self._locate(path)
         system.mkdirs(location)
 
     def move(self, source: str, target: str) -> None:
         system, location = self._locate(target)
-        system.mkdirs(location.getParent())
+        self.make_folder(target.rpartition("/")[0])
         # Hadoop would move the source into a folder that is in the way.
         if system.exists(location) or not system.rename(self._class("org.apache.hadoop.fs.Path")(source), location):
             raise OSError(f"could not move {source} to {target}")
 
     def copy(self, source: str, target: str) -> None:
-        """Copy a folder through this process."""
+        """Copy a file or folder through the driver."""
         ends = [*self._locate(source), *self._locate(target)]
         self._class("org.apache.hadoop.fs.FileUtil").copy(*ends, False, self._configuration)
 
@@ -320,7 +349,7 @@ def highest_by_footers(spark: SparkSession, paths: Sequence[str], column: str) -
     """The maximum of a bigint column as a pushed aggregate, which takes the statistics of footers in place of rows.
 
     Only Spark's second Parquet source can do that. It is switched on in a session of its own, so that no other query
-    is affected.
+    is affected. It finds a column by its position and not its name, so the files of each layout are read by themselves.
     """
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
@@ -328,7 +357,21 @@ def highest_by_footers(spark: SparkSession, paths: Sequence[str], column: str) -
             session.conf.set(name, value)
     session.conf.set("spark.sql.sources.useV1SourceList", "")
     session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-    return session.read.schema(f"{column} bigint").parquet(*paths).agg(F.max(column))
+
+    files, alike = data_files(spark, paths), defaultdict(list)
+    samples = {file.spark_id or file: file for file in files}
+    if len(samples) > 1:
+        layouts = dict(read_footers(spark, list(samples.values())).select("path", F.md5("layout")).collect())
+        for file in files:
+            alike[layouts[samples[file.spark_id or file].path]].append(file.literal_path)
+    maxima = []
+    for group in alike.values() if len(alike) > 1 else [paths]:
+        rows = session.read.parquet(*group, recursiveFileLookup=True)
+        is_flat = all(isinstance(field.dataType, AtomicType) for field in rows.schema)
+        # Spark pushes no aggregate of an expression, such as a real cast.
+        values = F.col(column).cast("bigint") if is_flat else F.col(column).cast("bigint") + 0
+        maxima.append(rows.agg(F.max(values).alias(column)))
+    return reduce(DataFrame.union, maxima).agg(F.max(column))
 
 
 def highest_block(spark: SparkSession, paths: Sequence[str]) -> int:

@@ -76,7 +76,7 @@ def index_logs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
     A file is new if the manifest lacks its name or has it with other content. Content is compared only if the size
     is the same and the time is not, as in a copied folder. A file that is gone is reported, and its logs still count.
-    Those of a file that was rewritten don't, and neither do those of one whose blocks have all landed anew in its place.
+    Those of a file that was rewritten don't, nor do those of one whose blocks have all landed anew in its place.
     """
     run = StagedRun(spark, data_dir, out_dir)
     landed = _landed_files(run)

@@ -112,7 +112,7 @@ class Snapshots:
                     self.storage.remove_own(draft, recursive=True)
             earlier = self._snapshot(earlier.number + 1)
             if earlier.stamp == stamp:
-                with suppress(Py4JJavaError):
+                with suppress(OSError, Py4JJavaError):
                     self.storage.write(f"{self.folder}/_snapshots/_hint", str(earlier.number).encode())
                 return
             if taken := sorted(name for name in changes if earlier.pointers.get(name) == earlier.stamp):
@@ -136,8 +136,13 @@ class Snapshots:
                 return version
             members = self.members(version) if version.has_plain_table else []
             expected = {(f"{self.folder}/{plain_name(name)}", file.size) for _, name, file in members}
-            if {(file.path, file.size) for file in self.plain_files(table)} == expected:
-                return version
+            try:
+                if {(file.path, file.size) for file in self.plain_files(table)} == expected:
+                    return version
+            except Py4JJavaError:
+                # A newer commit may have moved the folder in the middle of its listing.
+                if self.latest().number == snapshot.number:
+                    raise
             if self.latest().number == snapshot.number:
                 return None
 
@@ -195,7 +200,7 @@ class Snapshots:
             return 0
         try:
             return int(self.storage.read(f"{self.folder}/_snapshots/_hint"))
-        except (Py4JJavaError, ValueError):
+        except (OSError, Py4JJavaError, ValueError):
             return max(map(int, self.storage.names(f"{self.folder}/_snapshots")), default=0)
 
     def _snapshot(self, number: int) -> Snapshot:

@@ -35,7 +35,7 @@ from oddsmill.plans.auditing import retry_ledger
 from oddsmill.plans.cleaning import export_previews
 from oddsmill.plans.ingestion import block_times, decode_logs
 from oddsmill.plans.markets import FEED_ORDER, flatten_feed
-from oddsmill.plans.merging import take_out_files
+from oddsmill.plans.merging import compact_table, take_out_files
 from oddsmill.plans.processing import build_token_map, derive_trade_tables, extract_trades
 from oddsmill.schemas import (
     BLOCK_HEADERS,
@@ -75,6 +75,8 @@ STRETCH_BLOCKS = 100
 POLL_SECONDS = 5
 # A changed row costs the rewrite of its file, so the tables that streams update have small ones.
 ROWS_PER_FILE = 100_000
+# Every batch adds a small file to the list of counted trades.
+BATCHES_PER_COMPACTION = 100
 
 # Each table is sorted by its key. Recent bars are the ones that change, so those lie together.
 BAR_KEY = ["bar_start", "market_id"]
@@ -156,6 +158,8 @@ def merge_new_trades(
         touched = touched_keys(figures, key)
         stage_upsert(run, table, schema, touched, lambda old: merge(old.unionByName(figures, allowMissingColumns=True)))
     run.commit()
+    if new_trades.n_rows and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        compact_table(run.spark, run.out_dir, run.out_dir, counted)
 
 
 def watch(query: StreamingQuery, stop: Event | None = None) -> None:
@@ -199,6 +203,7 @@ def mark_complete(spark: SparkSession, landing: str, request: str) -> None:
     """Tell ``follow_chain`` that a file or folder in ``landing`` now holds all logs of one request, or of several.
 
     The marker is a file in ``landing/_complete`` with that name as its text. Any client can write one, by a rename.
+    A request that is marked twice counts as having landed twice.
     """
     if not REQUEST_NAME.fullmatch(request):
         raise ValueError(f"{request!r} is not the name of something directly in the landing folder")
@@ -232,8 +237,8 @@ def _landed_with(batch: DataFrame, landing: str) -> DataFrame:
         f"{datetime.fromtimestamp(seconds, UTC):%Y-%m-%dT%H:%M:%S}"
         for seconds in (span.get["first"] - LANDING_SPREAD, span.get["last"] + LANDING_SPREAD)
     )
-    reader = batch.sparkSession.read.schema(RAW_LOGS).options(modifiedAfter=after, modifiedBefore=before, timeZone="UTC")
-    return lookup_join(reader.parquet(landing).where(is_near), ranges, ["block_range"], "left_semi")
+    reader = batch.sparkSession.read.options(modifiedAfter=after, modifiedBefore=before, timeZone="UTC")
+    return lookup_join(reader.schema(RAW_LOGS).parquet(landing).where(is_near), ranges, ["block_range"], "left_semi")
 
 
 def follow_chain(

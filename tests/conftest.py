@@ -60,10 +60,10 @@ def stop_at(monkeypatch):
     def run(job, n: int = 1, *, after: bool = False, step: str = "commit") -> bool:
         calls, real_step = [], getattr(staging.StagedRun, step)
 
-        def step_or_stop(*args):
+        def step_or_stop(*args, **options):
             calls.append(args)
             if len(calls) < n or after:
-                real_step(*args)
+                real_step(*args, **options)
             if len(calls) == n:
                 raise Stopped
 

@@ -221,10 +221,12 @@ def test_executors_and_the_driver_read_the_same_from_footers(spark, tmp_path, mo
         merging.inventory(spark, [f"{tmp_path}/*"])
 
 
-def test_the_highest_block_is_found_without_statistics_and_without_rows(spark, tmp_path):
+def test_the_highest_block_is_found_without_rows_in_other_layouts_and_without_statistics(spark, tmp_path):
     write_rows(tmp_path / "empty.parquet", FILLS, [])
     assert files.highest_block(spark, [str(tmp_path)]) == 0
     write_rows(tmp_path / "with.parquet", FILLS, [fill(5), fill(7)])
     assert files.highest_block(spark, [str(tmp_path)]) == 7
+    write(tmp_path / "other order.parquet", block_number=[8], log_index=[0], ts=[1000])
+    assert files.highest_by_footers(spark, [f"{tmp_path}/[ow]*"], "block_number").first()[0] == 8
     pq.write_table(pa.table({"block_number": [9, 2]}), tmp_path / "without.parquet", write_statistics=False)
     assert files.highest_block(spark, [str(tmp_path)]) == 9

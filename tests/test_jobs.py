@@ -110,7 +110,11 @@ def test_only_files_with_wanted_blocks_are_decoded_but_times_come_from_whole_req
         write_rows(folder / "raw_logs.parquet" / f"{block}.parquet", RAW_LOGS, [untimed])
     index = run(ingestion.index_logs)
     logs = ingestion.read_blocks(run(StagedRun), index, index.where(F.col("block_number") > 12))
-    assert (values(logs, "ts"), len(logs.inputFiles())) == ([106, 108], 2)
+    unwanted = list(folder.glob("log_store/*/block_bucket=1[012]/*.parquet"))
+    for file in unwanted:
+        # Deliberately overwritten with zeros, so that opening the file would fail.
+        file.write_bytes(bytes(file.stat().st_size))
+    assert (values(logs, "ts"), len(unwanted)) == ([106, 108], 3)
 
 
 def test_a_range_that_adjoins_the_saved_block_moves_it_on(exchange, run, blocks):

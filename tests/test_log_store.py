@@ -130,7 +130,8 @@ def test_logs_that_were_filed_under_the_wrong_settings_are_found_under_the_right
 def test_a_clean_rebuild_goes_on_in_a_moved_folder_and_reports_its_checks(spark, tmp_path, caplog):
     first = ingestion.FIRST_UPDOWN_BLOCK
     fills = [fill(first), fill(first), fill(first + 1, maker_asset_id="21"), fill(first + 60_000)]
-    old = write_tables(tmp_path / "old", raw_logs=map(log_of, fills), markets=[market(1, event_title=UPDOWN), market(2)])
+    markets = [market(1, event_title=UPDOWN), market(2)]
+    old = write_tables(tmp_path / "old", raw_logs=map(log_of, fills), markets=markets)
     routines.rebuild_data_set(spark, old, f"{tmp_path}/new", last_block=first + 10)
     moved = str(shutil.move(tmp_path / "new", tmp_path / "moved"))
     for _ in range(2):

@@ -17,7 +17,7 @@ from tests.tables import fill, frame, market, values, write_rows, write_tables
 
 
 @pytest.mark.parametrize("way", ["broadcast", "shards", "shuffle"])
-def test_rows_are_deleted_picked_and_annotated_by_address(spark, settings, monkeypatch, tmp_path, shuffled_columns, way):
+def test_rows_are_deleted_picked_and_annotated(spark, settings, monkeypatch, tmp_path, shuffled_columns, way):
     if way != "broadcast":
         settings("spark.sql.autoBroadcastJoinThreshold", -1)
     if way == "shuffle":
@@ -71,7 +71,7 @@ def test_a_first_merge_rewrites_only_the_files_that_have_a_copy(spark, as_if_lar
 
 
 @pytest.mark.parametrize("max_point_lookups", [0, 500], ids=["joined", "one by one"])
-def test_the_key_index_names_as_few_files_in_a_history_ten_times_as_long(spark, tmp_path, monkeypatch, max_point_lookups):
+def test_the_key_index_names_as_few_files_of_a_tenfold_history(spark, tmp_path, monkeypatch, max_point_lookups):
     monkeypatch.setattr(key_index, "MAX_POINT_LOOKUPS", max_point_lookups)
     keys = measure_lookup(frame(spark, FILLS, [fill(60, block_number=9), fill(10**6)]), FILL_KEY)
     data = tmp_path / "data"
@@ -79,9 +79,8 @@ def test_the_key_index_names_as_few_files_in_a_history_ten_times_as_long(spark,
         for day in range(first, stop):
             write_rows(data / "order_fills.parquet" / f"day {day}", FILLS, map(fill, range(50 * day, 50 * day + 50)))
         run = StagedRun(spark, str(data), str(data))
-        assert [file.name for file in key_index.files_with_keys(run, "order_fills", run.files("order_fills"), keys)] == [
-            "day 1"
-        ]
+        holders = key_index.files_with_keys(run, "order_fills", run.files("order_fills"), keys)
+        assert [file.name for file in holders] == ["day 1"]
         run.commit()
         data = Path(shutil.move(data, tmp_path / f"after {stop} days"))
     sizes = StagedRun(spark, str(data)).saved("order_fills_key_index")["sizes"]
@@ -92,7 +91,8 @@ def test_a_key_index_that_has_lost_a_file_is_built_anew(spark, tmp_path):
     data = write_tables(tmp_path, order_fills=[fill(1)])
     for _ in range(2):
         run = StagedRun(spark, data, data)
-        assert values(key_index.unstored(run, "order_fills", frame(spark, FILLS, [fill(1), fill(2)])), "block_number") == [2]
+        new_fills = key_index.unstored(run, "order_fills", frame(spark, FILLS, [fill(1), fill(2)]))
+        assert values(new_fills, "block_number") == [2]
         run.commit()
         for file in tmp_path.glob("order_fills_key_index.parquet/*.parquet"):
             file.unlink()

@@ -226,7 +226,11 @@ def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, land, catch_u
 
 @pytest.mark.parametrize(
     ("follow", "schema", "row_of"),
-    [(streams.follow_fills, FILLS, fill), (streams.follow_bars, TRADES, trade), (streams.follow_positions, TRADES, trade)],
+    [
+        (streams.follow_fills, FILLS, fill),
+        (streams.follow_bars, TRADES, trade),
+        (streams.follow_positions, TRADES, trade),
+    ],
     ids=["fills", "bars", "positions"],
 )
 def test_a_stream_holds_no_state_however_many_rows_it_has_seen(spark, land, landing, data, follow, schema, row_of):
@@ -251,6 +255,15 @@ def test_a_copy_that_is_weeks_late_is_dropped_without_opening_other_batches(land
     assert values(table("streamed_fills"), "block_number") == list(range(201))
 
 
+def test_a_trade_counts_once_after_the_list_of_counted_ones_was_compacted(land, catch_up, table, data, monkeypatch):
+    monkeypatch.setattr(streams, "BATCHES_PER_COMPACTION", 2)
+    for numbers in ([1], [2], [1, 2]):
+        land(TRADES, *map(trade, numbers))
+    catch_up(streams.follow_bars, max_files=1)
+    assert values(table("market_bars"), "n_trades") == [2]
+    assert len(list(Path(data).glob("market_bars_trades.parquet/*.parquet"))) == 1
+
+
 def test_fractions_of_cents_are_rounded_only_in_the_total_of_all_batches(land, catch_up, table):
     for number in range(2):
         land(TRADES, trade(number, usd_amount=0.004))

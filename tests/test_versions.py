@@ -9,11 +9,12 @@ from threading import Barrier
 import pyarrow.parquet as pq
 import pytest
 
-from oddsmill.plans import markets, merging, routines, versions
-from oddsmill.schemas import FILLS
+from oddsmill.analytics import wallets
+from oddsmill.plans import markets, merging, processing, routines, versions
+from oddsmill.schemas import CHAIN_TABLES, FILLS, TRADES
 from oddsmill.sources.snapshots import ConflictError, table_paths
 from oddsmill.sources.staging import PLAIN_TABLES_SETTING, StagedRun
-from tests.tables import fill, values, write_rows, write_tables
+from tests.tables import fill, trade, values, write_rows, write_tables
 from tests.test_jobs import write_exchange
 from tests.test_staging import stage
 
@@ -65,6 +66,17 @@ def test_a_query_that_has_begun_outlives_later_commits(spark, any_storage, tmp_p
     assert blocks_in(table_paths(spark, data, "order_fills")) == [3]
 
 
+def test_a_reader_beside_a_busy_writer_never_meets_a_part_of_a_table(spark, any_storage, tmp_path):
+    data = write_tables(tmp_path, order_fills=[fill(0), fill(0)])
+    versions.adopt_table(spark, data, "order_fills")
+    with ThreadPoolExecutor() as pool:
+        writing, seen = pool.submit(lambda: [commit(spark, data, "replacements", n, n) for n in range(1, 15)]), []
+        while not writing.done():
+            seen.append(blocks_in(table_paths(spark, data, "order_fills")))
+        writing.result()
+    assert seen == sorted(seen) and all(first == second for first, second in seen) and seen[0] != seen[-1]
+
+
 @pytest.mark.parametrize("stage_name", ["replacements", "additions"])
 def test_a_commit_is_refused_whole_if_its_table_has_changed(spark, any_storage, tmp_path, stage_name):
     data = write_tables(tmp_path, order_fills=[fill(1)])
@@ -138,6 +150,20 @@ def test_a_restore_copies_nothing_and_the_next_sync_takes_in_the_lost_blocks(spa
     assert values(routines.sync_fills(spark, data, data), "block_number") == [10, 11, 12, 13, 14, 15]
 
 
+def test_the_jobs_work_on_a_file_system_that_has_no_links_and_that_only_spark_can_open(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./data", f"file://{write_exchange(tmp_path)}")
+    data = "viewfs://remote/data"
+    write_rows(tmp_path / "trades.parquet" / "day=1" / "copies.parquet", TRADES, [trade(1), trade(1)])
+    write_rows(tmp_path / "trades.parquet" / "day=2" / "sound.parquet", TRADES, [trade(2)])
+    assert values(merging.remove_copies(spark, data, data), "block_number") == [1, 2]
+    assert values(processing.process_historical_full(spark, data, data), "block_number") == [10, 12]
+    assert values(routines.sync_all(spark, data, data), "block_number") == [11, 13, 15]
+    assert values(wallets.wallet_positions(spark, data), "n_legs") == [4, 4]
+    assert not any((tmp_path / f"{table}.parquet").exists() for table in CHAIN_TABLES)
+    versions.restore_table(spark, data, "trades", 0)
+    assert values(spark.read.parquet(*table_paths(spark, data, "trades")), "block_number") == [1, 1, 2]
+
+
 def test_unused_files_can_go_and_their_versions_are_then_refused(spark, any_storage, tmp_path):
     data = str(tmp_path / "data")
     for block in (1, 2):
