@@ -9,12 +9,13 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileType
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -108,10 +109,22 @@ class RowSet:
         return (F.col("_row_index") % ROWS_PER_WORD).cast("int")
 
 
-def with_notes(rows: DataFrame, notes: DataFrame, name: str) -> DataFrame:
-    """Give each row the column ``name`` of the one note with its ``ADDRESS``, or null. It is a flat value or list."""
+class Edit(NamedTuple):
+    """A function of two Arrow arrays, a ``column`` of some rows and their notes, and the type of its results."""
+
+    function: Callable[[pa.Array, pa.Array], pa.Array]
+    column: Column
+    result_type: str
+
+
+def with_notes(rows: DataFrame, notes: DataFrame, name: str, edit: Edit | None = None) -> DataFrame:
+    """Give each row the column ``name`` of the one note with its ``ADDRESS``, or null. It is a flat value or list.
+
+    With an ``edit`` the column has its result instead, for which a row without a note may be given as null. It runs
+    in the Python worker that reads the notes; a UDF of its own would take a second one for every task.
+    """
     entries = notes.select("_file_id", F.col("_row_index").alias("_slot"), F.col(name).alias("_value"))
-    return _SideTable(measure_lookup(entries)).attach(rows, F.col("_row_index"), name)
+    return _SideTable(measure_lookup(entries)).attach(rows, F.col("_row_index"), name, edit)
 
 
 class _SideTable:
@@ -126,17 +139,19 @@ class _SideTable:
         self._is_small = entries.fits_broadcast or not entries.n_rows
         self._look_up = None if self._is_small else _store_by_file(entries)
 
-    def attach(self, rows: DataFrame, slot: Column, name: str) -> DataFrame:
+    def attach(self, rows: DataFrame, slot: Column, name: str, edit: Edit | None = None) -> DataFrame:
         if self._look_up:
-            return rows.withColumn(name, self._look_up(slot))
-        entries = self.entries.rows.withColumnRenamed("_value", name)
+            return rows.withColumn(name, self._look_up(slot, edit))
+        entries, value = self.entries.rows, F.col("_value")
         joined = rows.withColumn("_slot", slot).join(
             F.broadcast(entries) if self._is_small else entries, ["_file_id", "_slot"], "left"
         )
-        return joined.select(*(f"`{column.replace('`', '``')}`" for column in rows.columns), name)
+        if edit:
+            value = F.arrow_udf(edit.function, edit.result_type)(F.when(value.isNotNull(), edit.column), value)
+        return joined.select(*(f"`{column.replace('`', '``')}`" for column in rows.columns), value.alias(name))
 
 
-def _store_by_file(entries: Lookup) -> Callable[[Column], Column] | None:
+def _store_by_file(entries: Lookup) -> Callable[[Column, Edit | None], Column] | None:
     """Write the entries in small shards. Returns the expression that reads a slot's value, if tasks can open them."""
     spark = entries.rows.sparkSession
     folder = Storage(spark).qualified(scratch_folder(spark))
@@ -152,28 +167,31 @@ def _store_by_file(entries: Lookup) -> Callable[[Column], Column] | None:
     sharded = entries.rows.withColumn("shard", shard_of(F.col("_slot"))).repartition("shard")
     sharded.sortWithinPartitions("shard", "_file_id", "_slot").write.parquet(folder, partitionBy="shard")
 
-    @F.arrow_udf(entries.rows.schema.toNullable()["_value"].dataType)
-    def look_up(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def read_entries(shard: int, file_id: int) -> pa.Table:
         if system.get_file_info(root).type == FileType.NotFound:
             raise FileNotFoundError(f"this executor can't see {folder}, which has to be shared")
-
-        @lru_cache(maxsize=1)
-        def entries_of(shard: int, file_id: int) -> pa.Table | None:
-            path = f"{root}/shard={shard}"
-            if system.get_file_info(path).type == FileType.NotFound:
-                return None
-            wanted = [("_file_id", "=", file_id)]
-            return pq.read_table(path, filesystem=system, schema=layout, filters=wanted, use_threads=False)
-
-        for shards, file_ids, slots in batches:
-            places = np.column_stack([shards.to_numpy(), file_ids.to_numpy()])
-            edges = [0, *(np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1), len(places)]
-            values = []
-            for start, stop in zip(edges, edges[1:]):
-                if found := entries_of(*places[start].tolist()):
-                    values += found["_value"].take(pc.index_in(slots[start:stop], found["_slot"])).chunks
-                else:
-                    values.append(pa.nulls(stop - start, layout.field("_value").type))
-            yield pa.concat_arrays(values)
-
-    return lambda slot: look_up(shard_of(slot), F.col("_file_id"), slot)
+        parts = [layout.empty_table()]
+        for file in system.get_file_info(FileSelector(f"{root}/shard={shard}", allow_not_found=True)):
+            if file.base_name.startswith("part-"):
+                part = pq.ParquetFile(file.path, filesystem=system).read(use_threads=False).cast(layout)
+                parts.append(part.filter(pc.equal(part["_file_id"], file_id)))
+        return pa.concat_tables(parts).combine_chunks()
+
+    def look_up(slot: Column, edit: Edit | None) -> Column:
+        function = edit and edit.function
+
+        @F.arrow_udf(edit.result_type if edit else entries.rows.schema.toNullable()["_value"].dataType)
+        def read_values(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            entries_of = lru_cache(maxsize=1)(read_entries)
+            for shards, file_ids, slots, *edited in batches:
+                places = np.column_stack([shards.to_numpy(), file_ids.to_numpy()])
+                edges = [0, *(np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1), len(places)]
+                parts = []
+                for start, stop in zip(edges, edges[1:]):
+                    found = entries_of(*places[start].tolist())
+                    parts += found["_value"].take(pc.index_in(slots[start:stop], found["_slot"])).chunks
+                yield function(*edited, pa.concat_arrays(parts)) if function else pa.concat_arrays(parts)
+
+        return read_values(shard_of(slot), F.col("_file_id"), slot, *([edit.column] if edit else []))
+
+    return look_up

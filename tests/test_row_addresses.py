@@ -4,11 +4,13 @@ import random
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from oddsmill.operators import addresses, key_index
-from oddsmill.operators.addresses import RowSet, addressed, with_notes
+from oddsmill.operators.addresses import Edit, RowSet, addressed, with_notes
 from oddsmill.operators.skew import measure_lookup
 from oddsmill.plans import merging, processing
 from oddsmill.schemas import FILL_KEY, FILLS
@@ -39,6 +41,13 @@ def test_rows_are_deleted_picked_and_annotated(spark, settings, monkeypatch, tmp
     assert values(noted, "row.id", "note") == [(n, [n, 7] if n in chosen else None) for n in range(6000)]
     assert bool(shuffled_columns(vector.drop_from(noted))) == (way == "shuffle")
 
+    def add(ids: pa.Array, notes: pa.Array) -> pa.Array:
+        return pc.add(ids, notes)
+
+    edited = with_notes(rows, marked.withColumn("note", F.lit(1)), "note", Edit(add, F.col("row.id"), "bigint"))
+    assert values(edited.dropna(), "note") == [n + 1 for n in sorted(chosen)]
+    assert edited._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
 
 def test_rows_that_share_a_stored_row_get_addresses_of_their_own(spark, tmp_path):
     path = write_rows(tmp_path / "one.parquet", FILLS, [fill(1)])
