@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsmill.llm.words import Words, split_words, text_chunks, window_hashes
-from oddsmill.operators.addresses import ADDRESS, addressed, with_notes
+from oddsmill.operators.addresses import ADDRESS, Edit, addressed, with_notes
 from oddsmill.operators.skew import Frame, Running, salted_join, with_running
 from oddsmill.sources.staging import prepare_checkpoint_dir, scratch_folder
 
@@ -248,7 +248,7 @@ def remove_repeated_runs(
         .union(in_later_stretches)
         .union(common_lines)
         .groupBy("doc", "version")
-        .agg(F.flatten(F.sort_array(F.collect_list(F.array("position", "length")))).alias("matches"))
+        .agg(F.flatten(F.sort_array(F.collect_list(F.array("position", "length")))).alias("cut"))
     )
     notes = salted_join(located.drop("lines"), edits, ["doc", "version"], "inner")
 
@@ -272,7 +272,6 @@ def remove_repeated_runs(
         kept = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
         return kept, [(numbers[first], numbers[stop - 1]) for first, stop in runs], len(deleted)
 
-    @F.arrow_udf("text string, runs array<struct<first_line: bigint, last_line: bigint>>, n_lines bigint")
     def cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
         run_list = pa.list_(pa.struct({"first_line": pa.int64(), "last_line": pa.int64()}))
         results = (
@@ -281,16 +280,15 @@ def remove_repeated_runs(
         )
         return pa.array(results, pa.struct({"text": pa.string(), "runs": run_list, "n_lines": pa.int64()}))
 
-    # Texts without any repeated line don't travel to Python.
-    result = cut(F.when(F.col("matches").isNotNull(), F.col("row.text")), "matches")
+    result_type = "text string, runs array<struct<first_line: bigint, last_line: bigint>>, n_lines bigint"
+    cut_rows = with_notes(rows, notes, "cut", Edit(cut, F.col("row.text"), result_type))
     edited = (
         F.col("row")
-        .withField("text", F.coalesce("result.text", "row.text"))
-        .withField("removed_runs", F.col("result.runs"))
-        .withField("n_removed_lines", F.col("result.n_lines"))
+        .withField("text", F.coalesce("cut.text", "row.text"))
+        .withField("removed_runs", F.col("cut.runs"))
+        .withField("n_removed_lines", F.col("cut.n_lines"))
     )
-    noted_rows = with_notes(rows, notes, "matches")
-    return noted_rows.select("row", result.alias("result")).select(edited.alias("row")).select("row.*")
+    return cut_rows.select(edited.alias("row")).select("row.*")
 
 
 def repeated_stretches(sequences: DataFrame) -> DataFrame:
