@@ -4,9 +4,11 @@ import bisect
 import math
 import os
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,6 +18,8 @@ from oddsmill.operators.skew import Running, with_running
 from oddsmill.sources.staging import prepare_checkpoint_dir
 
 WORDS_PER_CALL = 256
+# The words of at most this many chunks, 16 MB of text, are told apart at once. That bounds a worker's memory.
+CHUNKS_PER_VOCABULARY = 32
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +57,12 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        # A worker is reused, and still holds what earlier jobs have freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         tokenizer = Tokenizer.from_str(definition.value)
-        token_bytes = np.array([len(tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())])
-        for batch in batches:
-            chunks = list(text_chunks([batch]))
+        token_bytes = np.array([len(tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())], np.int32)
+        for chunks in _chunk_groups(batches):
             for chunk, texts_ids in zip(chunks, _encode([chunk["text"] for chunk in chunks], tokenizer, token_bytes)):
                 pieces = []
                 for row, text_ids in enumerate(texts_ids):
@@ -80,11 +86,18 @@ def cut_into_pieces(
     )
 
 
+def _chunk_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, ...]]:
+    """Each batch's chunks, in the fewest groups of about equal size that are small enough."""
+    for batch in batches:
+        if chunks := list(text_chunks([batch])):
+            yield from batched(chunks, math.ceil(len(chunks) / math.ceil(len(chunks) / CHUNKS_PER_VOCABULARY)))
+
+
 def _encode(chunks: list[pa.Array], tokenizer: Tokenizer, token_bytes: np.ndarray) -> Iterator[list[np.ndarray]]:
     """The ids of each chunk's texts. Each distinct word is tokenised once, which is about three times as fast."""
-    if not chunks:
-        return
-    words, first_words = [], []
+    # Arrow's own pool would hold on to these large tables after they are freed.
+    pool = pa.system_memory_pool()
+    vocabularies, chunk_codes, first_words = [], [], []
     for chunk in chunks:
         texts = chunk.cast(pa.binary()).fill_null(b"").to_pylist()
         joined, text_starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
@@ -92,9 +105,14 @@ def _encode(chunks: list[pa.Array], tokenizer: Tokenizer, token_bytes: np.ndarra
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        words.append(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers))
+        coded = pc.dictionary_encode(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), memory_pool=pool)
+        vocabularies.append(coded.dictionary)
+        chunk_codes.append(coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary))))
         first_words.append(np.searchsorted(cuts, text_starts[1:-1]))
-    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    vocabulary_starts = np.cumsum([0, *map(len, vocabularies)])
+    vocabularies = pa.concat_arrays(vocabularies, pool)
+    coded = pc.dictionary_encode(vocabularies, memory_pool=pool)
+    del vocabularies
 
     # Many words go into one call, but never two that would be tokenised differently side by side.
     distinct = coded.dictionary
@@ -107,13 +125,14 @@ def _encode(chunks: list[pa.Array], tokenizer: Tokenizer, token_bytes: np.ndarra
         for start, stop in zip(calls, calls[1:])
     )
     ids = np.concatenate([np.empty(0, np.uint32), *(np.array(encoding.ids, np.uint32) for encoding in encodings)])
-    id_starts = np.concatenate([[0], np.cumsum(token_bytes[ids])])
+    id_starts = np.zeros(len(ids) + 1, np.int32)
+    np.cumsum(token_bytes[ids], out=id_starts[1:])
     if id_starts[-1] != len(joined):
         raise ValueError("the tokenizer must be a byte-level BPE that neither adds nor drops text")
     first_ids = np.searchsorted(id_starts, word_starts)
 
-    chunk_codes = np.split(coded.indices.to_numpy(), np.cumsum([len(part) for part in words])[:-1])
-    for codes, firsts in zip(chunk_codes, first_words):
+    for local_codes, start, firsts in zip(chunk_codes, vocabulary_starts, first_words):
+        codes = coded.indices.to_numpy()[start:][local_codes]
         sources = first_ids[codes]
         counts = first_ids[codes + 1] - sources
         places = np.concatenate([[0], np.cumsum(counts)])
