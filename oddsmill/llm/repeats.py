@@ -38,6 +38,8 @@ CHANCE_BYTES = 20
 LINE_PADDING = " \t\r"
 # The rank of the empty suffix, which comes before all others.
 EMPTY_SUFFIX = -1
+# A sort compares four ranks, and so doubles the depth twice (Dementiev, Kärkkäinen, Mehnert and Sanders, 2008).
+RANKS_PER_SORT = 4
 # A stretch of a document's lines, and one of its suffixes.
 STRETCH = ["doc", "version", "start"]
 SUFFIX = [*STRETCH, "position", "n_lines", "line_before"]
@@ -219,7 +221,7 @@ def remove_repeated_runs(
     All columns are kept, with ``text`` cut. ``removed_runs`` has the first and last original line number of each
     deleted stretch, and ``n_removed_lines`` counts its lines; columns with these names are replaced. A null text
     stays null, and one that loses every line becomes empty. A long text costs time in proportion to its lines, and a
-    pass for each doubling of its longest repeat. Rows with the same id and text are one document and get the same
+    pass per two doublings of its longest repeat. Rows with the same id and text are one document and get the same
     result; other rows with one id are ordered by their texts' hashes. No rows give no rows.
     """
     prepare_checkpoint_dir(docs.sparkSession)
@@ -323,29 +325,30 @@ def suffix_array(stretches: DataFrame) -> DataFrame:
     stretches = stretches.select("doc", "version", start.cast("bigint").alias("start"), "lines")
     folder, in_stretch = scratch_folder(stretches.sparkSession), Window.partitionBy(*STRETCH)
 
-    def describe(line: Column, offset: Column) -> Column:
+    def describe(_line: Column, offset: Column) -> Column:
         return F.struct(
             (F.col("start") + offset).alias("position"),
             (F.size("lines") - offset).alias("n_lines"),
             F.get("lines", offset - 1).alias("line_before"),
-            line.alias("next_rank"),
+            F.slice("lines", offset + 1, RANKS_PER_SORT).alias("ahead"),
         )
 
-    # A suffix's ``rank`` counts those that are lower by their first ``depth`` lines, and each pass doubles that depth.
+    # A suffix's ``rank`` counts those that are lower by their first ``depth`` lines, and each pass deepens that.
     # So a rank that no other suffix shares is final. It stays in the loop only to be looked up by its own stretch.
     zero = F.lit(0).cast("bigint")
     unsorted = stretches.select(*STRETCH, F.inline(F.transform("lines", describe)))
-    suffixes = _split_ranks(unsorted.withColumns({"rank": zero, "split_at": zero}), None, 1, f"{folder}/depth-1")
-    depth, finished, is_final = 1, [], F.col("is_final")
+    depth, finished, is_final = RANKS_PER_SORT, [], F.col("is_final")
+    suffixes = _split_ranks(unsorted.withColumns({"rank": zero, "split_at": zero}), None, depth, folder)
     while True:
         finished.append(suffixes.rows.where(is_final & F.col("is_new")))
         if not suffixes.may_have_ties:
             break
-        next_rank = F.lead("rank", depth, EMPTY_SUFFIX).over(in_stretch.orderBy("position"))
-        paired = suffixes.rows.withColumns({"next_rank": next_rank, "is_needed": ~F.every(is_final).over(in_stretch)})
-        depth *= 2
+        leads = (F.lead("rank", step * depth, EMPTY_SUFFIX) for step in range(1, RANKS_PER_SORT))
+        ahead = F.array(*(lead.over(in_stretch.orderBy("position")) for lead in leads))
+        paired = suffixes.rows.withColumns({"ahead": ahead, "is_needed": ~F.every(is_final).over(in_stretch)})
+        depth *= RANKS_PER_SORT
         needed = paired.where(is_final & F.col("is_needed"))
-        suffixes = _split_ranks(paired.where(~is_final), needed, depth, f"{folder}/depth-{depth}")
+        suffixes = _split_ranks(paired.where(~is_final), needed, depth, folder)
 
     ordered = with_running(
         reduce(DataFrame.unionByName, finished).select("rank", *SUFFIX, "split_at"),
@@ -387,15 +390,15 @@ class _Ranked(NamedTuple):
     may_have_ties: bool
 
 
-def _split_ranks(unsorted: DataFrame, final: DataFrame | None, depth: int, path: str) -> _Ranked:
-    """Raise each suffix's rank by the number of those with the same rank and a lower ``next_rank``, and store them all.
+def _split_ranks(unsorted: DataFrame, final: DataFrame | None, depth: int, folder: str) -> _Ranked:
+    """Raise each suffix's rank by the number of those with the same rank and lower ones ``ahead``, and store them all.
 
     This takes one range sort and no join. Suffixes are counted within slices of about equal size, so even a rank that
     a third of them share is spread. Each slice reports its first and last suffix, which tell what crosses its edges.
     """
-    spark, pair = unsorted.sparkSession, F.array("rank", "next_rank")
+    spark, path, pair = unsorted.sparkSession, f"{folder}/depth-{depth}", F.array_prepend("ahead", F.col("rank"))
     n_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    in_order = Window.partitionBy("slice").orderBy("rank", "next_rank")
+    in_order = Window.partitionBy("slice").orderBy("rank", "ahead")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     row_no, pair_start, before, after = map(F.col, ("row_no", "pair_start", "before", "after"))
     rank_start = F.max(F.when(~before[0].eqNullSafe(F.col("rank")), row_no)).over(so_far)
@@ -403,8 +406,8 @@ def _split_ranks(unsorted: DataFrame, final: DataFrame | None, depth: int, path:
     seen = Observation()
     edge = F.struct("slice", "row_no", pair.alias("pair"), "pair_start", "rank_start", "n_lines")
     counted = (
-        unsorted.select(*SUFFIX, "rank", "next_rank", "split_at")
-        .repartitionByRange("rank", "next_rank", "doc", "position")
+        unsorted.select(*SUFFIX, "rank", "ahead", "split_at")
+        .repartitionByRange("rank", "ahead", "doc", "position")
         .withColumn("slice", F.spark_partition_id())
         .repartitionById(n_slices, "slice")
         .withColumns(
@@ -424,7 +427,7 @@ def _split_ranks(unsorted: DataFrame, final: DataFrame | None, depth: int, path:
         seen,
         F.collect_set(F.when(row_no.isNotNull() & (before.isNull() | after.isNull()), F.to_json(edge))).alias("edges"),
         F.count_if(F.col("is_tied") & (F.col("n_lines") >= depth)).alias("ties"),
-    ).select(*SUFFIX, "rank", "next_rank", "split_at", "slice", "is_tied", "n_lower_in_slice")
+    ).select(*SUFFIX, "rank", "ahead", "split_at", "slice", "is_tied", "n_lower_in_slice")
     stored.write.parquet(path)
 
     borders, is_tied_across = _borders(map(json.loads, seen.get["edges"]), depth)
