@@ -179,6 +179,7 @@ def pack_pieces(
                 "item": items["item"],
                 "bin": bin_names[bin_of_item],
                 "shift": offsets,
+                "may_move": is_open[bin_of_item],
                 "open_fill": pa.array(fills[bin_of_item], mask=(offsets > 0) | ~is_open[bin_of_item]),
             }
         )
@@ -188,24 +189,20 @@ def pack_pieces(
         pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("item"))
         .observe(size, F.count("*").alias("pieces"))
         .checkpoint()
-        .withColumn("offset", F.lit(0).cast("bigint"))
     )
     n_groups = max(1, math.ceil(size.get["pieces"] / group_size))
     items = placed.select(F.pmod(F.xxhash64("item"), F.lit(n_groups)).alias("group"), "item", "piece.length")
 
+    levels, packed = [], "group bigint, item bigint, bin bigint, shift bigint, may_move boolean, open_fill bigint"
     while True:
         emptiest, fill = Observation(), F.col("open_fill")
         level = (
             items.groupBy("group")
-            .applyInArrow(pack_group, "group bigint, item bigint, bin bigint, shift bigint, open_fill bigint")
+            .applyInArrow(pack_group, packed)
             .observe(emptiest, F.min(fill).alias("fill"))
             .checkpoint()
         )
-        placed = placed.join(level, "item", "left").select(
-            "piece",
-            F.coalesce("bin", "item").alias("item"),
-            (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
-        )
+        levels.append(level)
         if n_groups == 1:
             break
         n_groups = math.ceil(n_groups / fan_in)
@@ -219,8 +216,17 @@ def pack_pieces(
             numbered = with_running(items, [], ["length", "item"], place=Running(F.sum, F.lit(1)))
             n_groups, items = n_needed, numbered.withColumn("group", F.floor((F.col("place") - 1) / group_size))
 
-    with_place = F.col("piece").withField("sequence_id", F.col("item")).withField("offset", F.col("offset"))
-    return placed.select(with_place.alias("piece")).select("piece.*")
+    # Places are handed down from the top, to the items of underfull bins alone, so the pieces are joined only once.
+    places = levels.pop().select("item", "bin", "shift")
+    for level in reversed(levels):
+        moved = (
+            level.where(F.col("may_move"))
+            .join(places.toDF("bin", "outer_bin", "outer_shift"), "bin", "left")
+            .select("item", F.coalesce("outer_bin", "bin"), F.col("shift") + F.coalesce("outer_shift", F.lit(0)))
+        )
+        places = level.where(~F.col("may_move")).select("item", "bin", "shift").union(moved)
+    with_place = F.col("piece").withField("sequence_id", F.col("bin")).withField("offset", F.col("shift"))
+    return placed.join(places, "item", "left").select(with_place.alias("piece")).select("piece.*")
 
 
 def _best_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
