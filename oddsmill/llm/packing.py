@@ -3,8 +3,8 @@
 import bisect
 import math
 import os
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable, Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,13 @@ WORDS_PER_CALL = 256
 # The words of at most this many chunks, 16 MB of text, are told apart at once. That bounds a worker's memory.
 CHUNKS_PER_VOCABULARY = 32
 
+# A byte-level BPE writes printable bytes as themselves, and numbers the others from U+0100 on.
+IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+BYTE_SYMBOLS = np.where(IS_PRINTABLE, np.arange(256), 0xFF + np.cumsum(~IS_PRINTABLE)).astype("<u2")
+# A space and then Latin or Cyrillic letters, which the tokenizer's pattern leaves in one piece.
+PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏЀ-ѿ]+$"
+IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
+
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as sequences of at most 2048 token ids, with the places where documents start."""
@@ -60,10 +67,9 @@ def cut_into_pieces(
         # A worker is reused, and still holds what earlier jobs have freed.
         pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
-        tokenizer = Tokenizer.from_str(definition.value)
-        token_bytes = np.array([len(tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())], np.int32)
+        tokenizer = _WordTokenizer(definition.value)
         for chunks in _chunk_groups(batches):
-            for chunk, texts_ids in zip(chunks, _encode([chunk["text"] for chunk in chunks], tokenizer, token_bytes)):
+            for chunk, texts_ids in zip(chunks, _encode([chunk["text"] for chunk in chunks], tokenizer)):
                 pieces = []
                 for row, text_ids in enumerate(texts_ids):
                     ids = np.append(text_ids, end_id).astype("<u4")
@@ -93,7 +99,52 @@ def _chunk_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
             yield from batched(chunks, math.ceil(len(chunks) / math.ceil(len(chunks) / CHUNKS_PER_VOCABULARY)))
 
 
-def _encode(chunks: list[pa.Array], tokenizer: Tokenizer, token_bytes: np.ndarray) -> Iterator[list[np.ndarray]]:
+class _WordTokenizer:
+    """Tokenises many words at once. Plain ones go straight to the merges, since splitting takes most of the time."""
+
+    def __init__(self, definition: str):
+        self.whole = Tokenizer.from_str(definition)
+        self.merges_only = Tokenizer(self.whole.model)
+        tokens = [self.whole.id_to_token(number) for number in range(self.whole.get_vocab_size())]
+        self.token_bytes = np.array([len(token) for token in tokens], np.int32)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, and for each word the place of its first one and their number."""
+        is_plain = pc.match_substring_regex(words.view(pa.string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts, (firsts, counts) = [], np.zeros((2, len(words)), np.int32)
+        for chosen, encode in (is_plain, self._merge), (~is_plain, self._split_and_merge):
+            # Where a vocabulary has merges that reach from one word into the next, plain words are split after all.
+            found = self._in_calls(words.filter(chosen), encode)
+            found = found or self._in_calls(words.filter(chosen), self._split_and_merge)
+            if not found:
+                raise ValueError("the tokenizer must be a byte-level BPE that neither adds nor drops text")
+            ids, bounds = found
+            firsts[chosen], counts[chosen] = bounds[:-1] + sum(map(len, parts)), np.diff(bounds)
+            parts.append(ids)
+        return np.concatenate(parts), firsts, counts
+
+    def _in_calls(self, words: pa.Array, encode: Callable[[bytes], list[int]]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The words' ids and their bounds in those, or None if the tokens don't end where the words do."""
+        word_starts = np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
+        joined = words.buffers()[2].to_pybytes()[: word_starts[-1]] if len(words) else b""
+        # Many words go into one call, but never two that would be tokenised differently side by side.
+        opens_call = ~_safe_cuts(joined)[word_starts] | (np.arange(len(word_starts)) % WORDS_PER_CALL == 0)
+        calls = (encode(joined[start:stop]) for start, stop in pairwise(word_starts[opens_call].tolist()))
+        ids = np.concatenate([np.empty(0, np.uint32), *(np.array(call, np.uint32) for call in calls)])
+        id_starts = np.zeros(len(ids) + 1, np.int32)
+        np.cumsum(self.token_bytes[ids], out=id_starts[1:])
+        bounds = np.searchsorted(id_starts, word_starts.astype(np.int32))
+        return (ids, bounds) if id_starts[-1] == len(joined) and (id_starts[bounds] == word_starts).all() else None
+
+    def _merge(self, text: bytes) -> list[int]:
+        symbols = BYTE_SYMBOLS[np.frombuffer(text, np.uint8)].tobytes().decode("utf-16-le")
+        return self.merges_only.encode_batch_fast([symbols], add_special_tokens=False)[0].ids
+
+    def _split_and_merge(self, text: bytes) -> list[int]:
+        return self.whole.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+
+def _encode(chunks: list[pa.Array], tokenizer: _WordTokenizer) -> Iterator[list[np.ndarray]]:
     """The ids of each chunk's texts. Each distinct word is tokenised once, which is about three times as fast."""
     # Arrow's own pool would hold on to these large tables after they are freed.
     pool = pa.system_memory_pool()
@@ -113,40 +164,30 @@ def _encode(chunks: list[pa.Array], tokenizer: Tokenizer, token_bytes: np.ndarra
     vocabularies = pa.concat_arrays(vocabularies, pool)
     coded = pc.dictionary_encode(vocabularies, memory_pool=pool)
     del vocabularies
-
-    # Many words go into one call, but never two that would be tokenised differently side by side.
-    distinct = coded.dictionary
-    word_starts = np.frombuffer(distinct.buffers()[1], np.int32, len(distinct) + 1)
-    joined = distinct.buffers()[2].to_pybytes()[: word_starts[-1]]
-    opens_call = ~_safe_cuts(joined)[word_starts] | (np.arange(len(word_starts)) % WORDS_PER_CALL == 0)
-    calls = word_starts[opens_call].tolist()
-    encodings = (
-        tokenizer.encode_batch_fast([joined[start:stop].decode()], add_special_tokens=False)[0]
-        for start, stop in zip(calls, calls[1:])
-    )
-    ids = np.concatenate([np.empty(0, np.uint32), *(np.array(encoding.ids, np.uint32) for encoding in encodings)])
-    id_starts = np.zeros(len(ids) + 1, np.int32)
-    np.cumsum(token_bytes[ids], out=id_starts[1:])
-    if id_starts[-1] != len(joined):
-        raise ValueError("the tokenizer must be a byte-level BPE that neither adds nor drops text")
-    first_ids = np.searchsorted(id_starts, word_starts)
+    ids, first_ids, n_ids = tokenizer.encode(coded.dictionary)
 
     for local_codes, start, firsts in zip(chunk_codes, vocabulary_starts, first_words):
         codes = coded.indices.to_numpy()[start:][local_codes]
-        sources = first_ids[codes]
-        counts = first_ids[codes + 1] - sources
+        sources, counts = first_ids[codes], n_ids[codes]
         places = np.concatenate([[0], np.cumsum(counts)])
         yield np.split(ids[np.repeat(sources - places[:-1], counts) + np.arange(places[-1])], places[firsts])
 
 
 def _safe_cuts(text: bytes) -> np.ndarray:
-    """For each byte offset, whether a space there follows a character that is certainly not white space.
+    """For each byte offset, whether the text on either side is tokenised the same without the other.
 
-    No token spans such a place. Those characters are printable ASCII, and the two-byte ones from U+00C0 on.
+    So it is where a space or a line feed follows a character that is certainly not white space: printable ASCII, or
+    a two-byte one from U+00C0 on. It also is after such a line feed if an ASCII letter comes next, and between such
+    a letter and a punctuation mark.
     """
     data = np.frombuffer(b"\0\0" + text + b"\0", np.uint8)
-    before_last, last = data[:-2], data[1:-1]
-    return (data[2:] == 0x20) & (((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF)))
+    before_last, last, here = data[:-2], data[1:-1], data[2:]
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    after_visible = ((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
+    ends_line = after_visible & (here == 0x0A)
+    is_cut = ends_line | (after_visible & (here == 0x20)) | (is_letter[1:-1] & IS_PUNCTUATION[here])
+    is_cut[1:] |= ends_line[:-1] & is_letter[3:]
+    return is_cut
 
 
 def pack_pieces(

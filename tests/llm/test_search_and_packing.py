@@ -1,5 +1,6 @@
 """Vector search against brute force, packing by a round trip, and the whole pipeline on planted documents."""
 
+import json
 import math
 import os
 import random
@@ -94,6 +95,24 @@ def test_packed_sequences_give_back_every_document(spark):
     assert sum(sizes) == sum(len(piece[-1]) for piece in found) > 0.97 * 64 * len(sizes)
 
 
+@pytest.mark.parametrize("merges_across_words", [False, True])
+def test_words_are_tokenised_as_they_are_within_their_texts(spark, tmp_path, merges_across_words):
+    definition = json.loads(Tokenizer.from_file(TOKENIZER_PATH).to_str())
+    if merges_across_words:
+        model = definition["model"]
+        model["vocab"]["sĠ"] = model["vocab"].pop("".join(model["merges"].pop()))
+        model["merges"].insert(0, ["s", "Ġ"])
+    (path := tmp_path / "tokenizer.json").write_text(json.dumps(definition))
+
+    rng = random.Random(5)
+    words = [" cats", "The", " voilà", " Straße", " слово", "×", "÷", "ɏ", "'", "ll", "s", "7", "語", "<|endoftext|>"]
+    parts = [*words, *"   \n\n\r\t\xa0\xad\0.,;:!?[`"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
+    pieces = sorted(packing.cut_into_pieces(documents(spark, list(enumerate(texts))), str(path)).collect())
+    expected = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces] == [[*text.ids, 0] for text in expected]
+
+
 def plain_best_fit(lengths, capacity):
     fills = []
     for length in sorted(lengths, reverse=True):
