@@ -7,14 +7,13 @@ the commonest sequences. Those save shuffling, and their sizes have no bearing o
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.llm.words import MIXING_FACTORS, split_words, text_chunks
@@ -25,6 +24,10 @@ END = xxhash.xxh3_64_intdigest(b" end ") >> 1
 
 # A task adds up this many occurrences before it hands their counts to Spark.
 TALLY_SIZE = 3_000_000
+# The tallies are added up in one bucket of sequences for each so many tokens, which bounds a bucket's memory.
+TOKENS_PER_BUCKET = 1_000_000
+# Up to this many of the commonest sequences of a length are shuffled as their ranks, which take a few bytes.
+RANKED_SEQUENCES = 1 << 20
 # Keeps the probability that a context leaves to unlisted words above rounding error.
 LEAST_REST = 1e-12
 
@@ -79,103 +82,59 @@ def fit_suffix_tree(docs: DataFrame, max_context: int = 3, min_count: int = 5, p
     spark = docs.sparkSession
     folder = scratch_folder(spark)
 
-    def count_sequences(filters: list[np.ndarray]) -> DataFrame:
-        """Count the sequences that are one word longer than the last filter's, and may be frequent without either end.
-
-        ``context`` and ``suffix`` are their keys without the last and the first word. A single word is its own suffix.
-        """
-        shipped = spark.sparkContext.broadcast(filters)
-
-        def candidates(texts: pa.Array) -> np.ndarray:
-            tokens, _ = _tokenise(texts)
-            if not shipped.value:
-                return np.stack([np.zeros_like(tokens[1:]), tokens[1:]])
-            at, keys = np.arange(len(tokens)), tokens
-            for length, blocks in enumerate(shipped.value, 1):
-                passed = np.flatnonzero(may_contain(blocks, keys))
-                at, keys = at[passed], keys[passed]
-                overlap = np.diff(at) == 1
-                if length > 1:
-                    # A context may start with the end of the text before, but reaches no further back.
-                    overlap &= tokens[at[:-1]] != END
-                left = np.flatnonzero(overlap)
-                pairs = np.stack([keys[left], keys[left + 1]])
-                at, keys = at[left + 1], _sequence_keys(*pairs)
-            return pairs
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            chunks = text_chunks(batches)
-            while True:
-                pending = []
-                for chunk in chunks:
-                    pending.append(candidates(chunk["text"]))
-                    if sum(pairs.shape[1] for pairs in pending) >= TALLY_SIZE:
-                        break
-                if not pending:
-                    return
-                context, suffix = np.hstack(pending)
-                pending.clear()
-                # This order brings equal pairs together, and equal contexts too, so that the shuffle compresses well.
-                order = np.argsort(context ^ (suffix & 0xFFFFFFFF))
-                context, suffix = context[order], suffix[order]
-                is_first = np.ones(len(order), bool)
-                is_first[1:] = (context[1:] != context[:-1]) | (suffix[1:] != suffix[:-1])
-                firsts = np.flatnonzero(is_first)
-                columns = [context[firsts], suffix[firsts], np.diff(firsts, append=len(order))]
-                yield from pa.table(columns, ["context", "suffix", "count"]).to_batches(100_000)
-
-        partial = docs.select("text").mapInArrow(tally, "context bigint, suffix bigint, count bigint")
-        return partial.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
-
-    @F.arrow_udf("bigint")
-    def sequence_key(context: pa.Array, suffix: pa.Array) -> pa.Array:
-        return pa.array(_sequence_keys(context.to_numpy(), suffix.to_numpy()))
-
-    count_sequences([]).select(F.col("suffix").alias("key"), "count").write.parquet(f"{folder}/words")
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _tallies(_tokenise(chunk["text"])[0][1:] for chunk in text_chunks(batches)):
+            yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["key", "count"])
+
+    tallied = docs.select("text").mapInArrow(count_words, "key bigint, count bigint")
+    tallied.groupBy("key").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     n_tokens, n_distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
-    # ``path`` has the keys of a sequence and of all its suffixes: its way to the root of the tree.
     frequent = words.where(F.col("count") >= min_count).withColumns(
-        {"probability": (F.col("count") + 1) / (n_tokens + n_distinct + 1), "path": F.array("key")}
+        {"probability": (F.col("count") + 1) / (n_tokens + n_distinct + 1), "suffix": F.lit(None).cast("bigint")}
     )
     probability, inherited, occurrences = F.col("probability"), F.col("inherited"), F.col("occurrences")
     filters, levels = [], []
     for length in range(2, max_context + 2):
         filters = [*filters, bloom_filter(frequent)]
+        commonest = frequent.where(_is_common(frequent, RANKED_SEQUENCES)).select("key", "count").toArrow()
+        ranked = commonest.sort_by([("count", "descending")])["key"].to_numpy()
+        # A context's own suffix is its ``parent`` in the tree.
         level = (
-            count_sequences(filters)
-            .where(F.col("count") >= min_count)
-            .join(frequent.select("key", "count", "path").toDF("context", "occurrences", "context_path"), "context")
-            .join(frequent.select("key", "probability", "path").toDF("suffix", "inherited", "path"), "suffix")
-            .withColumn("key", sequence_key("context", "suffix"))
-            .withColumn("path", F.array_append("path", F.col("key")))
+            _frequent_sequences(docs, filters, ranked, min_count, 1 + n_tokens // TOKENS_PER_BUCKET)
+            .join(frequent.select("key", "probability").toDF("suffix", "inherited"), "suffix")
+            .join(frequent.select("key", "count", "suffix").toDF("context", "occurrences", "parent"), "context")
             .withColumn("probability", (F.col("count") + prior * inherited) / (occurrences + prior))
         )
-        level.drop("suffix").write.parquet(f"{folder}/length-{length}")
+        level.write.parquet(f"{folder}/length-{length}")
         frequent = spark.read.parquet(f"{folder}/length-{length}")
         levels.append(frequent)
 
-    terms = words.withColumns({"log_count": F.log10(F.col("count") + 1), "log_lift": F.lit(0.0)})
-    if levels:
-        listed = reduce(DataFrame.unionByName, levels)
-        rest = F.greatest(1 - F.sum(probability), F.lit(LEAST_REST))
-        backoff = rest / F.greatest(1 - F.sum(inherited), F.lit(LEAST_REST))
-        divergence = F.sum(probability * F.log(probability / inherited)) + rest * F.log(backoff)
-        price = F.count("*") * math.log(n_tokens + 1) / 2
-        tested = listed.groupBy("context", "context_path", "occurrences").agg(
-            F.log10(backoff).alias("log_backoff"), (occurrences * divergence > price).alias("passes")
+    rest = F.greatest(1 - F.sum(probability), F.lit(LEAST_REST))
+    backoff = rest / F.greatest(1 - F.sum(inherited), F.lit(LEAST_REST))
+    divergence = F.sum(probability * F.log(probability / inherited)) + rest * F.log(backoff)
+    price = F.count("*") * math.log(n_tokens + 1) / 2
+    terms, nodes = words.withColumns({"log_count": F.log10(F.col("count") + 1), "log_lift": F.lit(0.0)}), None
+    for depth, listed in reversed(list(enumerate(levels, 1))):
+        tested = listed.groupBy("context").agg(
+            F.max("parent").alias("parent"),
+            F.max(occurrences).alias("occurrences"),
+            F.log10(backoff).alias("log_backoff"),
+            (F.max(occurrences) * divergence > price).alias("is_retained"),
         )
-        tested.write.parquet(f"{folder}/contexts")
-        tested = spark.read.parquet(f"{folder}/contexts")
-        retained = tested.where(F.col("passes")).select(F.explode("context_path").alias("context")).distinct()
-        nodes = tested.join(retained, "context", "left_semi").select("context", "occurrences", "log_backoff")
+        if nodes is not None:
+            children = nodes.groupBy(F.col("parent").alias("context")).agg(F.count("*").alias("n_children"))
+            is_retained = F.col("is_retained") | F.col("n_children").isNotNull()
+            tested = tested.join(children, "context", "left").withColumn("is_retained", is_retained)
+        tested.where(F.col("is_retained")).write.parquet(f"{folder}/nodes-{depth}")
+        nodes = spark.read.parquet(f"{folder}/nodes-{depth}")
 
         # A node adds its backoff to whatever follows it. A listed word trades that for its own gain over the suffix.
-        gains = listed.join(nodes.drop("occurrences"), "context").select(
+        gains = listed.join(nodes.select("context", "log_backoff"), "context").select(
             "key", "count", (F.log10(probability / inherited) - F.col("log_backoff")).alias("log_lift")
         )
-        lifts = nodes.toDF("key", "count", "log_lift").unionByName(gains)
+        lifts = nodes.select("context", "occurrences", "log_backoff").toDF("key", "count", "log_lift").union(gains)
         terms = terms.unionByName(lifts.withColumn("log_count", F.lit(0.0)))
 
     sequences = terms.groupBy("key").agg(
@@ -197,10 +156,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 2_000_0
     spark, max_context = docs.sparkSession, tree.max_context
     prepare_checkpoint_dir(spark)
 
-    # The number of distinct counts grows only with the square root of the number of tokens.
-    histogram = tree.sequences.groupBy("count").agg(F.count("*").alias("n_rows")).toArrow().to_pandas()
-    rows_from = histogram.set_index("count")["n_rows"].sort_index(ascending=False).cumsum()
-    is_common = F.col("count") > max(rows_from.index[rows_from > broadcast_rows], default=0)
+    is_common = _is_common(tree.sequences, broadcast_rows)
     common = tree.sequences.where(is_common).select("key", "log_count", "log_lift").toArrow()
     shipped = spark.sparkContext.broadcast([bloom_filter(tree.sequences), *(c.to_numpy() for c in common.columns)])
 
@@ -275,6 +231,102 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 2_000_0
     )
 
 
+def _is_common(sequences: DataFrame, n_rows: int) -> Column:
+    """Whether a ``count`` is so high that at most ``n_rows`` of the sequences reach it."""
+    # The number of distinct counts grows only with the square root of the number of tokens.
+    histogram = sequences.groupBy("count").agg(F.count("*").alias("n_rows")).toArrow().to_pandas()
+    rows_from = histogram.set_index("count")["n_rows"].sort_index(ascending=False).cumsum()
+    return F.col("count") > max(rows_from.index[rows_from > n_rows], default=0)
+
+
+def _frequent_sequences(
+    docs: DataFrame, filters: list[np.ndarray], ranked: np.ndarray, min_count: int, n_buckets: int
+) -> DataFrame:
+    """The ``key`` and ``count`` of each frequent sequence that is one word longer than those of the last filter.
+
+    ``context`` and ``suffix`` are its keys without the last and the first word. Most partial counts belong to sequences
+    that turn out to be rare, so they cross the shuffle compressed, in one row for each tally and bucket, with the
+    ``ranked`` keys replaced by their ranks. A tally has a sequence once, so a very common one crowds no bucket.
+    """
+    shipped_filters, shipped_keys = map(docs.sparkSession.sparkContext.broadcast, (filters, ranked))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(shipped_keys.value)
+        for pairs in _tallies(_candidates(chunk["text"], shipped_filters.value) for chunk in text_chunks(batches)):
+            keys, counted = _add_equal_pairs(pairs)
+            for column in counted[:2]:
+                ranks = index.get_indexer(column)
+                np.copyto(column, ranks, where=ranks >= 0)
+            buckets, firsts = np.unique((keys >> 32) * n_buckets >> 32, return_index=True)
+            parts = np.split(counted, firsts, axis=1)[1:]
+            sizes = pa.array([part.shape[1] for part in parts], pa.int64())
+            packed = pa.array(map(_compress, parts), pa.binary())
+            yield pa.record_batch([buckets, sizes, packed], ["bucket", "n_pairs", "packed"])
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        counted = np.hstack(list(map(_decompress, parts["packed"].to_pylist(), parts["n_pairs"].to_pylist())))
+        _, counted = _add_equal_pairs(counted[:2], counted[2])
+        counted = counted[:, counted[2] >= min_count]
+        for column in counted[:2]:
+            is_rank = (column >= 0) & (column < len(shipped_keys.value))
+            column[is_rank] = shipped_keys.value[column[is_rank]]
+        return pa.table([_sequence_keys(*counted[:2]), *counted], ["key", "context", "suffix", "count"])
+
+    partial = docs.select("text").mapInArrow(tally, "bucket bigint, n_pairs bigint, packed binary")
+    return partial.groupBy("bucket").applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint")
+
+
+def _candidates(texts: pa.Array, filters: list[np.ndarray]) -> np.ndarray:
+    """A row of contexts and one of suffixes, for each occurrence of a sequence whose two may both be frequent."""
+    tokens, _ = _tokenise(texts)
+    at, keys = np.arange(len(tokens)), tokens
+    for length, blocks in enumerate(filters, 1):
+        passed = np.flatnonzero(may_contain(blocks, keys))
+        at, keys = at[passed], keys[passed]
+        overlap = np.diff(at) == 1
+        if length > 1:
+            # A context may start with the end of the text before, but reaches no further back.
+            overlap &= tokens[at[:-1]] != END
+        left = np.flatnonzero(overlap)
+        pairs = np.stack([keys[left], keys[left + 1]])
+        at, keys = at[left + 1], _sequence_keys(*pairs)
+    return pairs
+
+
+def _tallies(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join arrays along their last axis, to about ``TALLY_SIZE`` entries at a time."""
+    pending, size = [], 0
+    for part in parts:
+        pending.append(part)
+        size += part.shape[-1]
+        if size >= TALLY_SIZE:
+            joined, pending, size = np.hstack(pending), [], 0
+            yield joined
+    if size:
+        yield np.hstack(pending)
+
+
+def _add_equal_pairs(pairs: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs' keys in order, and a row each of their contexts, suffixes and total counts."""
+    keys = _sequence_keys(*pairs)
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    totals = np.diff(firsts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], firsts)
+    return keys[firsts], np.vstack([pairs.take(order[firsts], axis=1), totals])
+
+
+def _compress(counted: np.ndarray) -> bytes:
+    """Three rows of numbers, with their bytes of equal weight side by side, so that leading zeros cost nothing."""
+    planes = np.ascontiguousarray(counted, "<i8").view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _decompress(packed: bytes, n_pairs: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 3 * 8 * n_pairs, "zstd", asbytes=True), np.uint8).reshape(3, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8").reshape(3, -1)
+
+
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """An end, then each text's words and its end; and where each text starts in that, and the last one stops."""
     words = split_words(texts)
