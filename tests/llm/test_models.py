@@ -13,6 +13,8 @@ from html import unescape
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from oddsmill.llm import language_model, screening, starter_labels, web_pages
@@ -81,6 +83,19 @@ def test_the_trees_add_spans_by_format_and_context(spark, span_model):
     assert screening.redact_personal_data(documents(spark, []), span_model).collect() == []
 
 
+def test_compiled_trees_give_the_probabilities_of_the_fitted_model(spark):
+    rng, features = random.Random(6), ["size", "share", "flag"]
+    points = [(float(rng.randrange(20)), rng.gauss(0, 1e-4), float(rng.random() < 0.3)) for _ in range(300)]
+    rows = [(*point, float(point[0] / 20 + 3e3 * point[1] - point[2] > rng.random())) for point in points]
+    examples = spark.createDataFrame(rows, [*features, "label"]).coalesce(1)
+    examples = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+    boosted = GBTClassifier(maxIter=3, maxDepth=3, stepSize=0.5, seed=1).fit(examples)
+    trees = [screening._read_tree(tree.toDebugString, features) for tree in boosted.trees]
+    compiled = screening._span_score(list(zip(boosted.treeWeights, trees)))
+    scored = boosted.transform(examples).select(compiled, "probability").collect()
+    assert [row[0] for row in scored] == pytest.approx([row.probability[1] for row in scored])
+
+
 def test_a_megabyte_of_addresses_is_redacted_in_seconds(spark, span_model):
     docs = documents(spark, [(1, "é😀 or jo@example.org, " * 40_000)])
     started = time.monotonic()
@@ -263,6 +278,8 @@ def test_a_rare_phrase_is_learnt_however_large_the_corpus(spark):
 @pytest.mark.parametrize("broadcast_rows", [0, 20])
 def test_scores_stay_exact_when_the_tree_outgrows_the_broadcast_and_the_filters(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(language_model, "MAX_FILTER_BLOCKS", 1)
+    monkeypatch.setattr(language_model, "RANKED_SEQUENCES", broadcast_rows)
+    monkeypatch.setattr(language_model, "TOKENS_PER_BUCKET", 100)
     rng = random.Random(4)
     phrases = ["red fox runs far", "old fox runs home", "old dog sleeps", "la la la la"]
     texts = [" ".join(rng.choices([*phrases, prose(rng, 2, 40)], k=rng.randint(0, 12))) for _ in range(150)]
