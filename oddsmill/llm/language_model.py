@@ -7,6 +7,7 @@ the commonest sequences. Those save shuffling, and their sizes have no bearing o
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,8 @@ MAX_FILTER_BLOCKS = 1 << 23
 # A key's lowest bits choose its block, and the six bits at each of these places choose a bit in it.
 FILTER_SHIFTS = (40, 46, 52)
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class SuffixTree(NamedTuple):
     """A fitted model. A text's log10 probability is a sum over the sequences of words that occur in it.
@@ -79,6 +82,25 @@ def fit_suffix_tree(docs: DataFrame, max_context: int = 3, min_count: int = 5, p
     Words are split at ASCII white space, with A-Z lowered. Words and sequences are told apart by a 64-bit hash. A null
     or blank text is just its end. Repeated rows count each time. Without any rows, every token has the probability 1.
     """
+    with _releasing_shuffles(docs.sparkSession):
+        return _grow_tree(docs, max_context, min_count, prior)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, instead of at some later garbage collection.
+
+    That suits steps which store their results: the disks then hold the shuffles of one step and not those of all.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _grow_tree(docs: DataFrame, max_context: int, min_count: int, prior: float) -> SuffixTree:
     spark = docs.sparkSession
     folder = scratch_folder(spark)
 

@@ -296,6 +296,21 @@ def test_scores_stay_exact_when_the_tree_outgrows_the_broadcast_and_the_filters(
     np.testing.assert_allclose([(row.n_known, row.base_score, row.score) for row in result], expected, rtol=1e-9)
 
 
+def test_fitting_a_suffix_tree_leaves_no_shuffle_files_and_no_changed_setting(spark):
+    def shuffle_files() -> set[str]:
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        return set(re.findall(r"shuffle_\w+\.data", blocks.getAllFiles().mkString(" ")))
+
+    files, setting = shuffle_files(), spark.conf.get(language_model.SHUFFLE_CLEANUP_SETTING)
+    language_model.fit_suffix_tree(spark.range(20).select(F.lit("red fox runs far").alias("text")))
+    # Executors free the files in the background.
+    deadline = time.monotonic() + 10
+    while shuffle_files() - files and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= files
+    assert spark.conf.get(language_model.SHUFFLE_CLEANUP_SETTING) == setting
+
+
 def test_a_suffix_tree_without_texts_gives_every_text_the_probability_one(spark):
     tree = language_model.fit_suffix_tree(documents(spark, []))
     scored = language_model.score_texts(documents(spark, ODD_ROWS), tree).collect()
