@@ -13,8 +13,9 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.llm.words import MIXING_FACTORS, split_words, text_chunks
@@ -29,6 +30,10 @@ TALLY_SIZE = 3_000_000
 TOKENS_PER_BUCKET = 1_000_000
 # Up to this many of the commonest sequences of a length are shuffled as their ranks, which take a few bytes.
 RANKED_SEQUENCES = 1 << 20
+# Texts ask for their rare sequences together, in parcels of about this many bytes of keys and partial scores.
+PARCEL_BYTES = 4 << 20
+# Those requests meet the tree in one bucket for each so many keys of the two, which bounds a bucket's memory.
+KEYS_PER_BUCKET = 500_000
 # Keeps the probability that a context leaves to unlisted words above rounding error.
 LEAST_REST = 1e-12
 
@@ -37,6 +42,7 @@ MAX_FILTER_BLOCKS = 1 << 23
 # A key's lowest bits choose its block, and the six bits at each of these places choose a bit in it.
 FILTER_SHIFTS = (40, 46, 52)
 
+PARTIAL_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, log_count double, log_lift double"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -173,7 +179,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 2_000_0
     ``base_score`` is the same under the root alone. All unknown words share one count. A null or blank text is one
     token, its end. Every row is scored by itself, whatever its id. Other columns are ignored.
 
-    Up to ``broadcast_rows`` of the commonest sequences are looked up within the tasks, and all others are joined.
+    Up to ``broadcast_rows`` of the commonest sequences are looked up within the tasks, and all others by a shuffle.
     """
     spark, max_context = docs.sparkSession, tree.max_context
     prepare_checkpoint_dir(spark)
@@ -215,42 +221,97 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 2_000_0
                 }
             )
 
-    walked = (
+    size = Observation()
+    parcels = (
         docs.select(F.col("doc_id").cast("bigint"), "text")
         .mapInArrow(
-            walk,
-            "doc_id bigint, n_tokens bigint, n_known bigint, log_count double, log_lift double, "
-            "rare_keys array<bigint>",
+            lambda batches: _parcels(walk(batches)),
+            f"keys array<bigint>, rows array<struct<{PARTIAL_SCORES}, key_numbers array<int>>>",
         )
-        .withColumn("row_id", F.monotonically_increasing_id())
+        .withColumn("parcel", F.monotonically_increasing_id())
+        .observe(size, F.sum(F.size("keys")).alias("n_keys"))
         .checkpoint()
     )
-    # The tasks have dealt with the common sequences, so this join has no hot key.
-    rare = (
-        walked.select("row_id", F.explode("rare_keys").alias("key"))
-        .join(tree.sequences.where(~is_common), "key")
-        .groupBy("row_id")
-        .agg(
-            F.count_if(F.col("log_count") > 0).alias("n_rare_known"),
-            F.sum("log_count").alias("rare_log_count"),
-            F.sum("log_lift").alias("rare_log_lift"),
-        )
+    rare = tree.sequences.where(~is_common)
+    n_buckets = 1 + ((size.get["n_keys"] or 0) + rare.count()) // KEYS_PER_BUCKET
+
+    base_score = F.col("log_count") - F.col("n_tokens") * math.log10(tree.n_tokens + tree.n_distinct + 1)
+    score = base_score + F.col("log_lift")
+    return _add_rare_terms(parcels, rare, n_buckets).select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        base_score.alias("base_score"),
+        score.alias("score"),
+        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
     )
-    log_total = math.log10(tree.n_tokens + tree.n_distinct + 1)
-    base_score = F.col("log_count") + F.col("rare_log_count") - F.col("n_tokens") * log_total
-    score = base_score + F.col("log_lift") + F.col("rare_log_lift")
-    return (
-        walked.join(rare, "row_id", "left")
-        .fillna(0, ["n_rare_known", "rare_log_count", "rare_log_lift"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.col("n_rare_known")).alias("n_known"),
-            base_score.alias("base_score"),
-            score.alias("score"),
-            F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
-        )
+
+
+def _parcels(walked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bundle partial scores into single rows: the distinct ``keys`` in order, and ``rows`` that name them by number."""
+
+    def bundle(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(batches)
+        keys, numbers = np.unique(rows["rare_keys"].flatten().to_numpy(), return_inverse=True)
+        key_numbers = pa.ListArray.from_arrays(rows["rare_keys"].offsets, numbers.astype(np.int32))
+        rows = rows.drop_columns(["rare_keys"]).append_column("key_numbers", key_numbers).to_struct_array()
+        return pa.record_batch([pa.ListArray.from_arrays([0, len(x)], x) for x in (keys, rows)], ["keys", "rows"])
+
+    pending, size = [], 0
+    for batch in walked:
+        pending.append(batch)
+        size += batch.nbytes
+        if size >= PARCEL_BYTES:
+            yield bundle(pending)
+            pending, size = [], 0
+    if pending:
+        yield bundle(pending)
+
+
+def _add_rare_terms(parcels: DataFrame, sequences: DataFrame, n_buckets: int) -> DataFrame:
+    """Unbundle the parcels' partial scores, with the terms of their keys added. A key that the tree lacks adds nothing.
+
+    A parcel sends each bucket one list of keys, and gets back their terms in the same order. It asks for a key once,
+    so a sequence that is rare in the tree but common in the scored texts crowds no bucket.
+    """
+    terms = ["log_count", "log_lift"]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel, keys in zip(batch["parcel"], batch["keys"]):
+                buckets, firsts = np.unique((keys.values.to_numpy() >> 32) * n_buckets >> 32, return_index=True)
+                lists = pa.ListArray.from_arrays(np.append(firsts, len(keys)), keys.values)
+                yield pa.record_batch({"parcel": pa.repeat(parcel, len(buckets)), "bucket": buckets, "keys": lists})
+
+    def answer(requests: pa.Table, known: pa.Table) -> pa.Table:
+        keys = requests["keys"].combine_chunks()
+        found = pc.index_in(keys.flatten(), known["key"])
+        answers = requests.select(["parcel", "bucket"])
+        for name in terms:
+            values = known[name].take(found).fill_null(0.0).combine_chunks()
+            answers = answers.append_column(name, pa.ListArray.from_arrays(keys.offsets, values))
+        return answers
+
+    def add_up(parcel: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, answers = pa.Table.from_struct_array(parcel["rows"][0].values), answers.sort_by("bucket")
+        owners = pc.list_parent_indices(rows["key_numbers"]).to_numpy()
+        numbers = pc.list_flatten(rows["key_numbers"]).to_numpy()
+        added = {name: answers[name].combine_chunks().flatten().to_numpy()[numbers] for name in terms}
+        added["n_known"] = added["log_count"] > 0
+        for name, values in added.items():
+            total = rows[name].to_numpy() + np.bincount(owners, values, len(rows))
+            rows = rows.set_column(rows.column_names.index(name), name, pa.array(total).cast(rows[name].type))
+        return rows.drop_columns(["key_numbers"])
+
+    requests = parcels.select("parcel", "keys").mapInArrow(ask, "parcel bigint, bucket bigint, keys array<bigint>")
+    known = sequences.select(F.shiftright(F.shiftright("key", 32) * n_buckets, 32).alias("bucket"), "key", *terms)
+    answers = (
+        requests.groupBy("bucket")
+        .cogroup(known.groupBy("bucket"))
+        .applyInArrow(answer, "parcel bigint, bucket bigint, log_count array<double>, log_lift array<double>")
     )
+    answered = parcels.drop("keys").groupBy("parcel").cogroup(answers.groupBy("parcel"))
+    return answered.applyInArrow(add_up, PARTIAL_SCORES)
 
 
 def _is_common(sequences: DataFrame, n_rows: int) -> Column:

@@ -12,6 +12,7 @@ from collections import Counter
 from html import unescape
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -280,6 +281,7 @@ def test_scores_stay_exact_when_the_tree_outgrows_the_broadcast_and_the_filters(
     monkeypatch.setattr(language_model, "MAX_FILTER_BLOCKS", 1)
     monkeypatch.setattr(language_model, "RANKED_SEQUENCES", broadcast_rows)
     monkeypatch.setattr(language_model, "TOKENS_PER_BUCKET", 100)
+    monkeypatch.setattr(language_model, "KEYS_PER_BUCKET", 20)
     rng = random.Random(4)
     phrases = ["red fox runs far", "old fox runs home", "old dog sleeps", "la la la la"]
     texts = [" ".join(rng.choices([*phrases, prose(rng, 2, 40)], k=rng.randint(0, 12))) for _ in range(150)]
@@ -296,6 +298,22 @@ def test_scores_stay_exact_when_the_tree_outgrows_the_broadcast_and_the_filters(
     np.testing.assert_allclose([(row.n_known, row.base_score, row.score) for row in result], expected, rtol=1e-9)
 
 
+def test_a_parcel_asks_once_for_a_key_that_all_its_texts_have(monkeypatch):
+    batch = pa.record_batch({"doc_id": [1, 2, 3], "rare_keys": [[7, -3, 7], [], [7] * 1000]})
+    monkeypatch.setattr(language_model, "PARCEL_BYTES", 2 * batch.nbytes)
+    parcels = pa.Table.from_batches(language_model._parcels(iter([batch] * 5))).to_pylist()
+    assert [(parcel["keys"], len(parcel["rows"])) for parcel in parcels] == [([-3, 7], 6), ([-3, 7], 6), ([-3, 7], 3)]
+    assert [row["key_numbers"] for row in parcels[0]["rows"]] == [[1, 0, 1], [], [1] * 1000] * 2
+
+
+def test_buckets_that_no_text_asks_do_not_disturb_the_scores(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "KEYS_PER_BUCKET", 3)
+    texts = [f"red fox {prose(random.Random(seed), 8, 60)}" for seed in range(30)]
+    tree = language_model.fit_suffix_tree(documents(spark, list(enumerate(texts))))
+    (row,) = language_model.score_texts(documents(spark, [(1, "red fox " * 500)]), tree, broadcast_rows=0).collect()
+    assert (row.n_known, row.score) == (1001, pytest.approx(PlainSuffixTree(texts).score("red fox " * 500, 3)))
+
+
 def test_fitting_a_suffix_tree_leaves_no_shuffle_files_and_no_changed_setting(spark):
     def shuffle_files() -> set[str]:
         blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
