@@ -6,20 +6,21 @@ the commonest sequences. Those save shuffling, and their sizes have no bearing o
 """
 
 import math
+import struct
 from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.llm.steps import Store, interim_tables, stored
 from oddsmill.llm.words import MIXING_FACTORS, split_words, text_chunks
-from oddsmill.sources.staging import prepare_checkpoint_dir, scratch_folder
 
 # The token that ends a text, and so is the context of the next text's first word. No word holds a space.
 END = xxhash.xxh3_64_intdigest(b" end ") >> 1
@@ -34,6 +35,8 @@ RANKED_SEQUENCES = 1 << 20
 PARCEL_BYTES = 4 << 20
 # Those requests meet the tree in one bucket for each so many keys of the two, which bounds a bucket's memory.
 KEYS_PER_BUCKET = 500_000
+# Texts are scored in so many waves that each makes at most about this many requests for a token of the whole corpus.
+REQUESTS_PER_TOKEN = 0.5
 # Keeps the probability that a context leaves to unlisted words above rounding error.
 LEAST_REST = 1e-12
 
@@ -43,7 +46,9 @@ MAX_FILTER_BLOCKS = 1 << 23
 FILTER_SHIFTS = (40, 46, 52)
 
 PARTIAL_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, log_count double, log_lift double"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PARCELS = f"n_keys bigint, keys binary, key_numbers binary, rows array<struct<{PARTIAL_SCORES}, n_rare int>>"
+# Compressed numbers begin with their counts of rows and columns.
+SHAPE_FORMAT = "<BI"
 
 
 class SuffixTree(NamedTuple):
@@ -88,35 +93,17 @@ def fit_suffix_tree(docs: DataFrame, max_context: int = 3, min_count: int = 5, p
     Words are split at ASCII white space, with A-Z lowered. Words and sequences are told apart by a 64-bit hash. A null
     or blank text is just its end. Repeated rows count each time. Without any rows, every token has the probability 1.
     """
-    with _releasing_shuffles(docs.sparkSession):
-        return _grow_tree(docs, max_context, min_count, prior)
+    with interim_tables(docs.sparkSession) as store:
+        return _grow_tree(docs, store, max_context, min_count, prior)
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle files when it ends, instead of at some later garbage collection.
-
-    That suits steps which store their results: the disks then hold the shuffles of one step and not those of all.
-    """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
-
-
-def _grow_tree(docs: DataFrame, max_context: int, min_count: int, prior: float) -> SuffixTree:
-    spark = docs.sparkSession
-    folder = scratch_folder(spark)
-
+def _grow_tree(docs: DataFrame, store: Store, max_context: int, min_count: int, prior: float) -> SuffixTree:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _tallies(_tokenise(chunk["text"])[0][1:] for chunk in text_chunks(batches)):
             yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["key", "count"])
 
     tallied = docs.select("text").mapInArrow(count_words, "key bigint, count bigint")
-    tallied.groupBy("key").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
+    words = store(tallied.groupBy("key").agg(F.sum("count").alias("count")))
     n_tokens, n_distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
     frequent = words.where(F.col("count") >= min_count).withColumns(
@@ -125,19 +112,19 @@ def _grow_tree(docs: DataFrame, max_context: int, min_count: int, prior: float)
     probability, inherited, occurrences = F.col("probability"), F.col("inherited"), F.col("occurrences")
     filters, levels = [], []
     for length in range(2, max_context + 2):
-        filters = [*filters, bloom_filter(frequent)]
+        filters = [*filters, docs.sparkSession.sparkContext.broadcast(bloom_filter(frequent))]
         commonest = frequent.where(_is_common(frequent, RANKED_SEQUENCES)).select("key", "count").toArrow()
         ranked = commonest.sort_by([("count", "descending")])["key"].to_numpy()
         # A context's own suffix is its ``parent`` in the tree.
-        level = (
-            _frequent_sequences(docs, filters, ranked, min_count, 1 + n_tokens // TOKENS_PER_BUCKET)
+        frequent = store(
+            _frequent_sequences(docs, store, filters, ranked, min_count, 1 + n_tokens // TOKENS_PER_BUCKET)
             .join(frequent.select("key", "probability").toDF("suffix", "inherited"), "suffix")
             .join(frequent.select("key", "count", "suffix").toDF("context", "occurrences", "parent"), "context")
             .withColumn("probability", (F.col("count") + prior * inherited) / (occurrences + prior))
         )
-        level.write.parquet(f"{folder}/length-{length}")
-        frequent = spark.read.parquet(f"{folder}/length-{length}")
         levels.append(frequent)
+    for shipped in filters:
+        shipped.destroy()
 
     rest = F.greatest(1 - F.sum(probability), F.lit(LEAST_REST))
     backoff = rest / F.greatest(1 - F.sum(inherited), F.lit(LEAST_REST))
@@ -155,8 +142,7 @@ def _grow_tree(docs: DataFrame, max_context: int, min_count: int, prior: float)
             children = nodes.groupBy(F.col("parent").alias("context")).agg(F.count("*").alias("n_children"))
             is_retained = F.col("is_retained") | F.col("n_children").isNotNull()
             tested = tested.join(children, "context", "left").withColumn("is_retained", is_retained)
-        tested.where(F.col("is_retained")).write.parquet(f"{folder}/nodes-{depth}")
-        nodes = spark.read.parquet(f"{folder}/nodes-{depth}")
+        nodes = store(tested.where(F.col("is_retained")))
 
         # A node adds its backoff to whatever follows it. A listed word trades that for its own gain over the suffix.
         gains = listed.join(nodes.select("context", "log_backoff"), "context").select(
@@ -168,8 +154,7 @@ def _grow_tree(docs: DataFrame, max_context: int, min_count: int, prior: float)
     sequences = terms.groupBy("key").agg(
         F.max("count").alias("count"), F.sum("log_count").alias("log_count"), F.sum("log_lift").alias("log_lift")
     )
-    sequences.write.parquet(f"{folder}/sequences")
-    return SuffixTree(spark.read.parquet(f"{folder}/sequences"), max_context, n_tokens, n_distinct)
+    return SuffixTree(stored(sequences), max_context, n_tokens, n_distinct)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 2_000_000) -> DataFrame:
@@ -180,10 +165,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 2_000_0
     token, its end. Every row is scored by itself, whatever its id. Other columns are ignored.
 
     Up to ``broadcast_rows`` of the commonest sequences are looked up within the tasks, and all others by a shuffle.
+    The more of the tree those are, the more waves the rows are read and scored in, which bounds the disk that it takes.
     """
     spark, max_context = docs.sparkSession, tree.max_context
-    prepare_checkpoint_dir(spark)
-
     is_common = _is_common(tree.sequences, broadcast_rows)
     common = tree.sequences.where(is_common).select("key", "log_count", "log_lift").toArrow()
     shipped = spark.sparkContext.broadcast([bloom_filter(tree.sequences), *(c.to_numpy() for c in common.columns)])
@@ -221,23 +205,26 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 2_000_0
                 }
             )
 
-    size = Observation()
-    parcels = (
-        docs.select(F.col("doc_id").cast("bigint"), "text")
-        .mapInArrow(
-            lambda batches: _parcels(walk(batches)),
-            f"keys array<bigint>, rows array<struct<{PARTIAL_SCORES}, key_numbers array<int>>>",
-        )
-        .withColumn("parcel", F.monotonically_increasing_id())
-        .observe(size, F.sum(F.size("keys")).alias("n_keys"))
-        .checkpoint()
-    )
     rare = tree.sequences.where(~is_common)
-    n_buckets = 1 + ((size.get["n_keys"] or 0) + rare.count()) // KEYS_PER_BUCKET
+    n_rare, n_occurrences = rare.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    n_waves = 1 + int(n_occurrences / max(tree.n_tokens, 1) / REQUESTS_PER_TOKEN)
+    texts, waves = docs.select(F.col("doc_id").cast("bigint"), "text"), []
+    for wave in range(n_waves):
+        with interim_tables(spark) as store:
+            parcels = store(
+                texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_waves)) == wave)
+                .mapInArrow(lambda batches: _parcels(walk(batches)), PARCELS)
+                .withColumn("parcel", F.monotonically_increasing_id())
+            )
+            if wave == n_waves - 1:
+                shipped.destroy()
+            n_keys = n_rare + (parcels.agg(F.sum("n_keys")).first()[0] or 0)
+            answers = store(_look_up(parcels, rare, 1 + n_keys // KEYS_PER_BUCKET))
+            waves.append(stored(_add_answers(parcels, answers)))
 
     base_score = F.col("log_count") - F.col("n_tokens") * math.log10(tree.n_tokens + tree.n_distinct + 1)
     score = base_score + F.col("log_lift")
-    return _add_rare_terms(parcels, rare, n_buckets).select(
+    return reduce(DataFrame.union, waves).select(
         "doc_id",
         "n_tokens",
         "n_known",
@@ -248,14 +235,20 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 2_000_0
 
 
 def _parcels(walked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bundle partial scores into single rows: the distinct ``keys`` in order, and ``rows`` that name them by number."""
+    """Bundle partial scores into single rows, with their distinct ``keys`` in order and each occurrence's number."""
 
     def bundle(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.concat_batches(batches)
         keys, numbers = np.unique(rows["rare_keys"].flatten().to_numpy(), return_inverse=True)
-        key_numbers = pa.ListArray.from_arrays(rows["rare_keys"].offsets, numbers.astype(np.int32))
-        rows = rows.drop_columns(["rare_keys"]).append_column("key_numbers", key_numbers).to_struct_array()
-        return pa.record_batch([pa.ListArray.from_arrays([0, len(x)], x) for x in (keys, rows)], ["keys", "rows"])
+        rows = rows.append_column("n_rare", rows["rare_keys"].value_lengths()).drop_columns(["rare_keys"])
+        return pa.record_batch(
+            {
+                "n_keys": [len(keys)],
+                "keys": [_compress(keys[None])],
+                "key_numbers": [_compress(numbers[None])],
+                "rows": pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array()),
+            }
+        )
 
     pending, size = [], 0
     for batch in walked:
@@ -268,50 +261,51 @@ def _parcels(walked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield bundle(pending)
 
 
-def _add_rare_terms(parcels: DataFrame, sequences: DataFrame, n_buckets: int) -> DataFrame:
-    """Unbundle the parcels' partial scores, with the terms of their keys added. A key that the tree lacks adds nothing.
+def _look_up(parcels: DataFrame, sequences: DataFrame, n_buckets: int) -> DataFrame:
+    """For each parcel and bucket, the two ``terms`` of its keys there, in their order; 0 for one that the tree lacks.
 
-    A parcel sends each bucket one list of keys, and gets back their terms in the same order. It asks for a key once,
-    so a sequence that is rare in the tree but common in the scored texts crowds no bucket.
+    A parcel asks for a key once, so a sequence that is rare in the tree but common in the texts crowds no bucket.
     """
-    terms = ["log_count", "log_lift"]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for parcel, keys in zip(batch["parcel"], batch["keys"]):
-                buckets, firsts = np.unique((keys.values.to_numpy() >> 32) * n_buckets >> 32, return_index=True)
-                lists = pa.ListArray.from_arrays(np.append(firsts, len(keys)), keys.values)
-                yield pa.record_batch({"parcel": pa.repeat(parcel, len(buckets)), "bucket": buckets, "keys": lists})
+            for parcel, packed in zip(batch["parcel"], batch["keys"]):
+                keys = _decompress(packed.as_py())
+                requests = _by_bucket(keys[0], keys, n_buckets)
+                yield requests.append_column("parcel", pa.repeat(parcel, len(requests)))
 
     def answer(requests: pa.Table, known: pa.Table) -> pa.Table:
-        keys = requests["keys"].combine_chunks()
-        found = pc.index_in(keys.flatten(), known["key"])
-        answers = requests.select(["parcel", "bucket"])
-        for name in terms:
-            values = known[name].take(found).fill_null(0.0).combine_chunks()
-            answers = answers.append_column(name, pa.ListArray.from_arrays(keys.offsets, values))
-        return answers
-
-    def add_up(parcel: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, answers = pa.Table.from_struct_array(parcel["rows"][0].values), answers.sort_by("bucket")
-        owners = pc.list_parent_indices(rows["key_numbers"]).to_numpy()
-        numbers = pc.list_flatten(rows["key_numbers"]).to_numpy()
-        added = {name: answers[name].combine_chunks().flatten().to_numpy()[numbers] for name in terms}
-        added["n_known"] = added["log_count"] > 0
-        for name, values in added.items():
+        index = pd.Index(known["key"].to_numpy())
+        # An absent key has the number -1, which picks the zero at the end.
+        terms = np.stack([np.append(known[name].to_numpy(), 0.0) for name in ("log_count", "log_lift")]).view(np.int64)
+        numbers = (index.get_indexer(_decompress(packed.as_py())[0]) for packed in requests["packed"])
+        packed_terms = pa.array((_compress(terms.take(found, axis=1)) for found in numbers), pa.binary())
+        return requests.select(["parcel", "bucket"]).append_column("terms", packed_terms)
+
+    requests = parcels.select("parcel", "keys").mapInArrow(ask, "bucket bigint, packed binary, parcel bigint")
+    bucket = F.shiftright(F.shiftright("key", 32) * n_buckets, 32)
+    known = sequences.select(bucket.alias("bucket"), "key", "log_count", "log_lift")
+    met = requests.groupBy("bucket").cogroup(known.groupBy("bucket"))
+    return met.applyInArrow(answer, "parcel bigint, bucket bigint, terms binary")
+
+
+def _add_answers(parcels: DataFrame, answers: DataFrame) -> DataFrame:
+    """Unbundle the parcels' partial scores, with the terms of their keys added."""
+
+    def add_up(parcel: pa.Table, answered: pa.Table) -> pa.Table:
+        rows = pa.Table.from_struct_array(parcel["rows"][0].values)
+        parts = map(_decompress, answered.sort_by("bucket")["terms"].to_pylist())
+        terms = np.hstack([np.empty((2, 0), np.int64), *parts]).view(np.float64)
+        log_count, log_lift = terms.take(_decompress(parcel["key_numbers"][0].as_py())[0], axis=1)
+        owners = np.repeat(np.arange(len(rows)), rows["n_rare"].to_numpy())
+        totals = rows.select(["doc_id", "n_tokens"])
+        for name, values in {"n_known": log_count > 0, "log_count": log_count, "log_lift": log_lift}.items():
             total = rows[name].to_numpy() + np.bincount(owners, values, len(rows))
-            rows = rows.set_column(rows.column_names.index(name), name, pa.array(total).cast(rows[name].type))
-        return rows.drop_columns(["key_numbers"])
-
-    requests = parcels.select("parcel", "keys").mapInArrow(ask, "parcel bigint, bucket bigint, keys array<bigint>")
-    known = sequences.select(F.shiftright(F.shiftright("key", 32) * n_buckets, 32).alias("bucket"), "key", *terms)
-    answers = (
-        requests.groupBy("bucket")
-        .cogroup(known.groupBy("bucket"))
-        .applyInArrow(answer, "parcel bigint, bucket bigint, log_count array<double>, log_lift array<double>")
-    )
-    answered = parcels.drop("keys").groupBy("parcel").cogroup(answers.groupBy("parcel"))
-    return answered.applyInArrow(add_up, PARTIAL_SCORES)
+            totals = totals.append_column(name, pa.array(total).cast(rows[name].type))
+        return totals
+
+    met = parcels.select("parcel", "key_numbers", "rows").groupBy("parcel").cogroup(answers.groupBy("parcel"))
+    return met.applyInArrow(add_up, PARTIAL_SCORES)
 
 
 def _is_common(sequences: DataFrame, n_rows: int) -> Column:
@@ -323,7 +317,7 @@ def _is_common(sequences: DataFrame, n_rows: int) -> Column:
 
 
 def _frequent_sequences(
-    docs: DataFrame, filters: list[np.ndarray], ranked: np.ndarray, min_count: int, n_buckets: int
+    docs: DataFrame, store: Store, filters: list[Broadcast], ranked: np.ndarray, min_count: int, n_buckets: int
 ) -> DataFrame:
     """The ``key`` and ``count`` of each frequent sequence that is one word longer than those of the last filter.
 
@@ -331,23 +325,19 @@ def _frequent_sequences(
     that turn out to be rare, so they cross the shuffle compressed, in one row for each tally and bucket, with the
     ``ranked`` keys replaced by their ranks. A tally has a sequence once, so a very common one crowds no bucket.
     """
-    shipped_filters, shipped_keys = map(docs.sparkSession.sparkContext.broadcast, (filters, ranked))
+    shipped_keys = docs.sparkSession.sparkContext.broadcast(ranked)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(shipped_keys.value)
-        for pairs in _tallies(_candidates(chunk["text"], shipped_filters.value) for chunk in text_chunks(batches)):
+        index, blocks = pd.Index(shipped_keys.value), [shipped.value for shipped in filters]
+        for pairs in _tallies(_candidates(chunk["text"], blocks) for chunk in text_chunks(batches)):
             keys, counted = _add_equal_pairs(pairs)
             for column in counted[:2]:
                 ranks = index.get_indexer(column)
                 np.copyto(column, ranks, where=ranks >= 0)
-            buckets, firsts = np.unique((keys >> 32) * n_buckets >> 32, return_index=True)
-            parts = np.split(counted, firsts, axis=1)[1:]
-            sizes = pa.array([part.shape[1] for part in parts], pa.int64())
-            packed = pa.array(map(_compress, parts), pa.binary())
-            yield pa.record_batch([buckets, sizes, packed], ["bucket", "n_pairs", "packed"])
+            yield _by_bucket(keys, counted, n_buckets)
 
     def add_up(parts: pa.Table) -> pa.Table:
-        counted = np.hstack(list(map(_decompress, parts["packed"].to_pylist(), parts["n_pairs"].to_pylist())))
+        counted = np.hstack(list(map(_decompress, parts["packed"].to_pylist())))
         _, counted = _add_equal_pairs(counted[:2], counted[2])
         counted = counted[:, counted[2] >= min_count]
         for column in counted[:2]:
@@ -355,8 +345,10 @@ def _frequent_sequences(
             column[is_rank] = shipped_keys.value[column[is_rank]]
         return pa.table([_sequence_keys(*counted[:2]), *counted], ["key", "context", "suffix", "count"])
 
-    partial = docs.select("text").mapInArrow(tally, "bucket bigint, n_pairs bigint, packed binary")
-    return partial.groupBy("bucket").applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint")
+    partial = docs.select("text").mapInArrow(tally, "bucket bigint, packed binary").groupBy("bucket")
+    counts = store(partial.applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint"))
+    shipped_keys.destroy()
+    return counts
 
 
 def _candidates(texts: pa.Array, filters: list[np.ndarray]) -> np.ndarray:
@@ -399,15 +391,24 @@ def _add_equal_pairs(pairs: np.ndarray, counts: np.ndarray | None = None) -> tup
     return keys[firsts], np.vstack([pairs.take(order[firsts], axis=1), totals])
 
 
-def _compress(counted: np.ndarray) -> bytes:
-    """Three rows of numbers, with their bytes of equal weight side by side, so that leading zeros cost nothing."""
-    planes = np.ascontiguousarray(counted, "<i8").view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1)
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def _by_bucket(keys: np.ndarray, numbers: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """For each ``bucket`` that the sorted keys fall in, their columns of ``numbers`` as one ``packed`` value."""
+    buckets, firsts = np.unique((keys >> 32) * n_buckets >> 32, return_index=True)
+    packed = pa.array(map(_compress, np.split(numbers, firsts, axis=1)[1:]), pa.binary())
+    return pa.record_batch([buckets, packed], ["bucket", "packed"])
+
+
+def _compress(numbers: np.ndarray) -> bytes:
+    """A few rows of numbers, with their bytes of equal weight side by side, so that leading zeros cost nothing."""
+    planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)
+    return struct.pack(SHAPE_FORMAT, *numbers.shape) + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
-def _decompress(packed: bytes, n_pairs: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 3 * 8 * n_pairs, "zstd", asbytes=True), np.uint8).reshape(3, 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8").reshape(3, -1)
+def _decompress(packed: bytes) -> np.ndarray:
+    n_rows, n_columns = struct.unpack_from(SHAPE_FORMAT, packed)
+    raw = pa.decompress(packed[struct.calcsize(SHAPE_FORMAT) :], 8 * n_rows * n_columns, "zstd", asbytes=True)
+    planes = np.frombuffer(raw, np.uint8).reshape(n_rows, 8, n_columns)
+    return planes.transpose(0, 2, 1).ravel().view("<i8").reshape(n_rows, n_columns)
 
 
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from oddsmill.llm import language_model, screening, starter_labels, web_pages
+from oddsmill.llm import language_model, screening, starter_labels, steps, web_pages
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 PLAIN_PATTERNS = {
@@ -302,8 +302,10 @@ def test_a_parcel_asks_once_for_a_key_that_all_its_texts_have(monkeypatch):
     batch = pa.record_batch({"doc_id": [1, 2, 3], "rare_keys": [[7, -3, 7], [], [7] * 1000]})
     monkeypatch.setattr(language_model, "PARCEL_BYTES", 2 * batch.nbytes)
     parcels = pa.Table.from_batches(language_model._parcels(iter([batch] * 5))).to_pylist()
-    assert [(parcel["keys"], len(parcel["rows"])) for parcel in parcels] == [([-3, 7], 6), ([-3, 7], 6), ([-3, 7], 3)]
-    assert [row["key_numbers"] for row in parcels[0]["rows"]] == [[1, 0, 1], [], [1] * 1000] * 2
+    assert [(parcel["n_keys"], len(parcel["rows"])) for parcel in parcels] == [(2, 6), (2, 6), (2, 3)]
+    keys, numbers = (language_model._decompress(parcels[-1][name])[0] for name in ("keys", "key_numbers"))
+    assert keys[numbers].tolist() == [7, -3, 7, *[7] * 1000]
+    assert [row["n_rare"] for row in parcels[-1]["rows"]] == [3, 0, 1000]
 
 
 def test_buckets_that_no_text_asks_do_not_disturb_the_scores(spark, monkeypatch):
@@ -319,14 +321,24 @@ def test_fitting_a_suffix_tree_leaves_no_shuffle_files_and_no_changed_setting(sp
         blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
         return set(re.findall(r"shuffle_\w+\.data", blocks.getAllFiles().mkString(" ")))
 
-    files, setting = shuffle_files(), spark.conf.get(language_model.SHUFFLE_CLEANUP_SETTING)
+    files, setting = shuffle_files(), spark.conf.get(steps.SHUFFLE_CLEANUP_SETTING)
     language_model.fit_suffix_tree(spark.range(20).select(F.lit("red fox runs far").alias("text")))
     # Executors free the files in the background.
     deadline = time.monotonic() + 10
     while shuffle_files() - files and time.monotonic() < deadline:
         time.sleep(0.1)
     assert shuffle_files() <= files
-    assert spark.conf.get(language_model.SHUFFLE_CLEANUP_SETTING) == setting
+    assert spark.conf.get(steps.SHUFFLE_CLEANUP_SETTING) == setting
+
+
+def test_interim_tables_go_with_their_block_and_stored_ones_stay(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("oddsmill.sources.staging.prepare_checkpoint_dir", lambda _: str(tmp_path))
+    (tmp_path / "of-another-job").touch()
+    with steps.interim_tables(spark) as store:
+        kept = steps.stored(store(spark.range(5)).where("id > 2"))
+        assert len(list(tmp_path.glob("scratch-*"))) == 2
+    assert len(list(tmp_path.glob("scratch-*"))) == 1 and (tmp_path / "of-another-job").exists()
+    assert sorted(kept.collect()) == [(3,), (4,)]
 
 
 def test_a_suffix_tree_without_texts_gives_every_text_the_probability_one(spark):
