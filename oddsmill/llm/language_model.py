@@ -387,8 +387,13 @@ def _add_equal_pairs(pairs: np.ndarray, counts: np.ndarray | None = None) -> tup
     order = np.argsort(keys)
     keys = keys[order]
     firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    totals = np.diff(firsts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], firsts)
-    return keys[firsts], np.vstack([pairs.take(order[firsts], axis=1), totals])
+    # A worker needs most memory here, so the result is filled in place. Without a ``mode``, NumPy would buffer it.
+    counted = np.empty((3, len(firsts)), np.int64)
+    counted[2] = np.diff(firsts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], firsts)
+    keys = keys[firsts]
+    order = order[firsts]
+    pairs.take(order, axis=1, out=counted[:2], mode="clip")
+    return keys, counted
 
 
 def _by_bucket(keys: np.ndarray, numbers: np.ndarray, n_buckets: int) -> pa.RecordBatch:
