@@ -5,13 +5,14 @@ an iteration is stored in the shared folder, so a lost executor costs one pass a
 """
 
 import math
+from collections import defaultdict
 from dataclasses import replace
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.operators.skew import lookup_join, measure_lookup, salted_join
+from oddsmill.operators.skew import Lookup, lookup_join, measure_lookup, salted_join
 from oddsmill.operators.trades import legs, sound_trades
 from oddsmill.schemas import FILL_KEY, TRADES
 from oddsmill.sources.snapshots import table_paths
@@ -116,56 +117,106 @@ def shard_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sharded, wallets.rows.select("wallet", "degree", "n_shards")
 
 
-def wallet_trading_core(spark: SparkSession, data_dir: str, min_links: int = 5) -> DataFrame:
-    """The largest set of wallets in which each has traded with at least five others of the set.
+def wallet_number(column: str, seed: int) -> Column:
+    """A wallet in 8 bytes instead of the 42 of its address."""
+    return F.xxhash64(F.lit(seed), column)
+
+
+def seed_without_clashes(wallets: DataFrame) -> int:
+    """The first seed under which no two of these distinct wallets have the same ``wallet_number``."""
+    seed = 0
+    while not wallets.groupBy(wallet_number("wallet", seed)).count().where(F.col("count") > 1).isEmpty():
+        seed += 1
+    return seed
+
+
+def peel_fringe(links: DataFrame, fringe: Lookup, min_links: int) -> DataFrame:
+    """The wallets of the fringe (wallet, edges) that have too few links, and those that they pull down with them.
 
-    Wallets with too few links are peeled off until none is left. Each pass deals the fringe of the graph, the wallets
-    with few links, to tasks that follow a cascade for as long as it stays among their own wallets. They take all
-    others to be in the core, which can only delay a wallet's fall. The links of fallen wallets are then dropped.
+    The fringe is dealt to tasks that follow a cascade for as long as it stays among their own wallets. They take all
+    others to be in the core, which can only delay a wallet's fall. ``links`` has each link once, as (low, high).
     """
-    trades = sound_trades(spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades")))
-    folder = scratch_folder(spark)
 
-    def peel(fringe: pd.DataFrame) -> pd.DataFrame:
-        partners = dict(zip(fringe["wallet"], fringe["partners"]))
-        n_links = {wallet: len(others) for wallet, others in partners.items()}
+    def peel(wallets: pd.DataFrame, among: pd.DataFrame) -> pd.DataFrame:
+        n_links, partners = dict(zip(wallets["wallet"], wallets["edges"])), defaultdict(list)
+        for low, high in zip(among["low"], among["high"]):
+            partners[low].append(high)
+            partners[high].append(low)
         fallen = [wallet for wallet, count in n_links.items() if count < min_links]
         for wallet in fallen:
-            for other in n_links.keys() & set(partners[wallet]):
+            for other in partners[wallet]:
                 n_links[other] -= 1
                 if n_links[other] == min_links - 1:
                     fallen.append(other)
-        return pd.DataFrame({"wallet": fallen}, dtype=object)
+        return pd.DataFrame({"wallet": fallen}, dtype="int64")
 
-    edges = (
-        trades.where(F.col("maker") != F.col("taker"))
-        .select(F.least("maker", "taker").alias("low"), F.greatest("maker", "taker").alias("high"))
-        .distinct()
-        .select(F.stack(F.lit(2), "low", "high", "high", "low").alias("wallet", "other"))
-    )
-    is_fringe = F.col("count") <= FRINGE_FACTOR * min_links
-    degrees = []
-    while True:
-        # A checkpoint would inherit the planner's size estimate. Files have a real size.
-        edges.write.parquet(f"{folder}/edges-{len(degrees)}")
-        edges = spark.read.schema("wallet string, other string").parquet(f"{folder}/edges-{len(degrees)}")
-        found = Observation()
-        tallies = F.count_if(F.col("count") < min_links).alias("weak"), F.count_if(is_fringe).alias("fringe")
-        degrees.append(edges.groupBy("wallet").count().observe(found, *tallies).checkpoint())
-        if not found.get["weak"]:
-            break
+    def task_of(column: str) -> Column:
+        return F.pmod(column, math.ceil(fringe.n_rows / FRINGE_WALLETS_PER_TASK))
 
-        fringe = measure_lookup(degrees[-1].where(is_fringe).select("wallet"))
-        fallen = measure_lookup(
-            lookup_join(edges, fringe, ["wallet"], "left_semi")
-            .groupBy("wallet")
-            .agg(F.collect_list("other").alias("partners"))
-            .groupBy(F.pmod(F.xxhash64("wallet"), math.ceil(found.get["fringe"] / FRINGE_WALLETS_PER_TASK)))
-            .applyInPandas(peel, "wallet string")
-        )
-        for end in ("wallet", "other"):
-            edges = lookup_join(edges, replace(fallen, rows=fallen.rows.toDF(end)), [end], "left_anti")
-    return degrees[-1].toDF("wallet", "core_links").join(degrees[0].toDF("wallet", "all_links"), "wallet")
+    inner = links.where(task_of("low") == task_of("high"))
+    for end in ("low", "high"):
+        inner = lookup_join(inner, replace(fringe, rows=fringe.rows.select("wallet").toDF(end)), [end], "left_semi")
+    dealt = fringe.rows.groupBy(task_of("wallet")).cogroup(inner.groupBy(task_of("low")))
+    return dealt.applyInPandas(peel, "wallet bigint")
+
+
+def wallet_trading_core(spark: SparkSession, data_dir: str, min_links: int = 5) -> DataFrame:
+    """The largest set of wallets in which each has traded with at least five others of the set.
+
+    Wallets with too few links are peeled off until none is left. A larger graph takes more passes, so the links are
+    stored once, and a pass only adds to a ledger who fell and how many edges their partners lost.
+
+    The first pass peels the whole fringe of the graph, the wallets with few links, and so does any pass by which the
+    fringe may have shrunk to one task's share. The others look only at the wallets that have just lost an edge.
+    """
+    trades = sound_trades(spark.read.schema(TRADES).parquet(*table_paths(spark, data_dir, "trades")))
+    folder, entries = scratch_folder(spark), []
+
+    trades = trades.where(F.col("maker") != F.col("taker"))
+    wallets = legs(trades).select("wallet").distinct().checkpoint()
+    seed = seed_without_clashes(wallets)
+    ends = wallet_number("maker", seed), wallet_number("taker", seed)
+    # A checkpoint would inherit the planner's size estimate. Files have a real size.
+    trades.select(F.least(*ends), F.greatest(*ends)).toDF("low", "high").distinct().write.parquet(f"{folder}/links")
+    links = spark.read.schema("low bigint, high bigint").parquet(f"{folder}/links")
+    edges = links.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("wallet", "other"))
+    totals = F.sum("edges").alias("edges"), F.max("has_fallen").alias("has_fallen")
+
+    def ledger(paths: list[str]) -> DataFrame:
+        return spark.read.schema("wallet bigint, edges bigint, has_fallen boolean").parquet(*paths)
+
+    def standing(changes: DataFrame, *more: Column) -> DataFrame:
+        return changes.groupBy("wallet").agg(*totals, *more).where(~F.col("has_fallen")).drop("has_fallen")
+
+    changes = edges.select("wallet").withColumns({"edges": F.lit(1), "has_fallen": F.lit(False)})
+    # Wallets leave the fringe only by falling, so it has at least this many.
+    least_fringe = 0
+    while True:
+        entries.append(f"{folder}/edges-{len(entries)}")
+        changes.groupBy("wallet").agg(*totals).write.parquet(entries[-1])
+
+        if least_fringe <= FRINGE_WALLETS_PER_TASK:
+            fringe = measure_lookup(standing(ledger(entries)).where(F.col("edges") <= FRINGE_FACTOR * min_links))
+            if fringe.rows.where(F.col("edges") < min_links).isEmpty():
+                break
+            fallen, least_fringe = measure_lookup(peel_fringe(links, fringe, min_links)), fringe.n_rows
+        else:
+            history, touched = ledger(entries), measure_lookup(ledger(entries[-1:]).select("wallet"))
+            # A join by shuffle would move more than adding up the whole ledger does.
+            if touched.fits_broadcast:
+                history = lookup_join(history, touched, ["wallet"], "left_semi")
+            fallen = measure_lookup(standing(history).where(F.col("edges") < min_links).select("wallet"))
+            if not fallen.n_rows:
+                break
+        least_fringe -= fallen.n_rows
+
+        losses = lookup_join(edges, fallen, ["wallet"], "left_semi").select("other", F.lit(-1), F.lit(False))
+        changes = fallen.rows.withColumns({"edges": F.lit(0), "has_fallen": F.lit(True)}).union(losses)
+
+    # Only a wallet's first entry is positive, and that counts all its edges.
+    core = measure_lookup(standing(ledger(entries), F.max("edges")).toDF("number", "core_links", "all_links"))
+    numbered = wallets.withColumn("number", wallet_number("wallet", seed))
+    return lookup_join(numbered, core, ["number"], "inner").select("wallet", "core_links", "all_links")
 
 
 def wallet_flow_rank(spark: SparkSession, data_dir: str, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -4,7 +4,9 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from oddsmill.analytics import network
 from oddsmill.analytics.network import similar_markets, wallet_components, wallet_flow_rank, wallet_trading_core
@@ -69,6 +71,40 @@ def test_a_long_chain_is_peeled_in_one_pass(spark, tmp_path, monkeypatch):
     assert len(list(tmp_path.glob("passes/edges-*"))) == 2
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_many_passes_store_the_links_only_once(spark, tmp_path, monkeypatch, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(network, "scratch_folder", lambda _: f"{tmp_path}/passes")
+    monkeypatch.setattr(network, "FRINGE_WALLETS_PER_TASK", 20)
+    # The ring stays. The hub loses its leaves and falls, and then the steps fall one after another.
+    ring = [(f"ring{n}", f"ring{(n + ahead) % 300}") for n in range(300) for ahead in (1, 2, 3)]
+    deals = [
+        *ring,
+        *(("hub", f"leaf{n}") for n in range(30)),
+        *pairwise(["hub", "step0", "step1", "step2", "ring9"]),
+        *((f"step{n // 3}", f"ring{n}") for n in range(9)),
+    ]
+    data = write_tables(tmp_path, trades=[trade(n, maker=maker, taker=taker) for n, (maker, taker) in enumerate(deals)])
+    expected = sorted((f"ring{n}", 6, 7 if n < 10 else 6) for n in range(300))
+    assert values(wallet_trading_core(spark, data), "wallet", "core_links", "all_links") == expected
+    assert len(list(tmp_path.glob("passes/edges-*"))) > 3
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("passes/*/*.parquet")) < 2 * len(deals)
+
+
+def test_wallets_whose_numbers_clash_stay_apart(spark, tmp_path, monkeypatch):
+    real_number = network.wallet_number
+
+    def clashing_number(column, seed):
+        return real_number(column, seed) if seed else F.length(column).cast("bigint")
+
+    monkeypatch.setattr(network, "wallet_number", clashing_number)
+    deals = [*combinations("abc", 2), ("c", "d")]
+    data = write_tables(tmp_path, trades=[trade(n, maker=maker, taker=taker) for n, (maker, taker) in enumerate(deals)])
+    core = wallet_trading_core(spark, data, 2)
+    assert values(core, "wallet", "core_links", "all_links") == [("a", 2, 2), ("b", 2, 2), ("c", 2, 3)]
+
+
 def test_rank_equals_power_iteration(spark, data):
     paid = defaultdict(Counter)
     for row in LINKED:
