process_historical_incremental: bound all four previews with one pass

Symptom: Each incremental run read fills, trades, quant and users again only to learn where their newest 1000 rows begin.
Evidence: Those eight passes were 5.8 million of the 20.3 million rows read on 0.09 GB, and each had a shuffle of its own.
Fix: One top-k pass over the new quant files, or the saved first block of the last preview, bounds all four tables. A preview that comes out short is searched as before, so its rows are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1415 -> 851 s, shuffle 2.17 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 8.89 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 316 -> 316 MB; at 6 GB of input CPU 4686 -> 3288 s, shuffle 19.82 -> 19.17 GB, spill 0.00 -> 0.00 GB, read 68.62 -> 62.42 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 733 -> 733 MB; with hot keys, at 1 GB of input CPU 880 -> 818 s, shuffle 2.15 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 9.57 -> 9.43 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 316 -> 316 MB.

@@ -10,6 +10,7 @@ import time
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from oddsmill.functions.columns import BIGINT_DIGITS, fast_round
 from oddsmill.operators.skew import lookup_join, measure_lookup
 from oddsmill.schemas import CHAIN_ORDER, CHAIN_TABLES, FILL_KEY, QUANT, TRADE_ORDER, TRADE_TABLES, TRADES, USERS
 from oddsmill.settings import Exchange
-from oddsmill.sources.files import data_files, describe_writes, literal_path, unescaped
+from oddsmill.sources.files import Entry, data_files, describe_writes, literal_path, unescaped
 from oddsmill.sources.snapshots import table_paths
 from oddsmill.sources.staging import StagedRun, scratch_folder
 
@@ -221,15 +222,19 @@ def sort_file(
     return store_sorted(rows, table, output_path)
 
 
-def newest_rows(rows: DataFrame, order: Sequence[str] = (), n_rows: int = PREVIEW_ROWS) -> DataFrame:
+def newest_rows(
+    rows: DataFrame, order: Sequence[str] = (), n_rows: int = PREVIEW_ROWS, bound: int | None = None
+) -> DataFrame:
     """The last rows by ``order``, or else in chain order, oldest first and in one partition.
 
     A pass over the first order column alone finds a bound, by which Parquet skips nearly all of a large table.
+    A given ``bound`` spares that pass, and the rows below it are left out.
     """
     order = order or [name for name in (*CHAIN_ORDER, "role") if name in rows.columns]
     leading = F.col(order[0])
-    latest_values = rows.select(leading).dropna().distinct().orderBy(leading.desc()).take(n_rows)
-    bound = latest_values[-1][0] if latest_values else None
+    if bound is None:
+        latest_values = rows.select(leading).dropna().distinct().orderBy(leading.desc()).take(n_rows)
+        bound = latest_values[-1][0] if latest_values else None
     return (
         rows.where((leading >= bound) | leading.isNull())
         .orderBy(*(F.desc(name) for name in order))
@@ -258,31 +263,51 @@ def export_previews(spark: SparkSession, tables: Mapping[str, DataFrame], folder
 def extend_previews(run: StagedRun) -> None:
     """Stage the previews that fills, trades, quant and users will have once the run's additions are committed.
 
-    Each preview is saved with the files that it has taken into account. While those are all still there, the only
-    old ones to be opened are those whose rows it showed.
+    Each preview is saved with its first block and the files that it has taken into account. While those are all still
+    there, the only old ones to be opened are those whose rows it showed. A row of quant has a fill, a trade and two
+    users rows in its block, so one pass over the new blocks of quant bounds all four previews. Only a table that has
+    too few rows within that bound is searched for its own.
     """
-    tables, described = {}, {}
-    for table, schema in CHAIN_TABLES.items():
+
+    def read(table: str, files: list[Entry]) -> DataFrame:
+        return run.spark.read.schema(CHAIN_TABLES[table]).parquet(*(file.literal_path for file in files))
+
+    candidates, described, earlier, no_preview = {}, {}, {}, {"writes": {}, "shown": []}
+    for table in CHAIN_TABLES:
         files = run.files(table) + data_files(run.spark, [literal_path(f"{run.additions}/{table}.parquet")])
         described[table] = describe_writes(files)
-        last = run.saved(f"previewed_{table}", {"writes": {}, "shown": []})
-        outranked = set(last["writes"]) - set(last["shown"])
-        if last["writes"].items() <= described[table].items():
-            files = [file for file in files if file.write_id not in outranked]
-        tables[table] = files, run.spark.read.schema(schema).parquet(*(file.literal_path for file in files))
-
-    def export(table: str) -> list[str]:
-        files, rows = tables[table]
-        newest = newest_rows(rows.withColumn("_file_name", unescaped("_metadata.file_name"))).toArrow()
+        last = run.saved(f"previewed_{table}", no_preview)
+        earlier[table] = last if last["writes"].items() <= described[table].items() else no_preview
+        outranked = set(earlier[table]["writes"]) - set(earlier[table]["shown"])
+        candidates[table] = [file for file in files if file.write_id not in outranked]
+
+    new_quant = read("quant", [file for file in candidates["quant"] if file.write_id not in earlier["quant"]["writes"]])
+    new_blocks = new_quant.select("block_number").orderBy(F.desc("block_number")).limit(PREVIEW_ROWS)
+    shared_bound = _first_block(new_blocks.toArrow())
+
+    def export(table: str) -> dict:
+        files = candidates[table]
+        rows = read(table, files).withColumn("_file_name", unescaped("_metadata.file_name"))
+        bound = max({shared_bound, earlier[table].get("first_block")} - {None}, default=None)
+        newest = newest_rows(rows, bound=bound).toArrow()
+        if bound is not None and _first_block(newest) is None:
+            newest = newest_rows(rows).toArrow()
         shown = run.spark.createDataFrame(newest.drop_columns("_file_name")).coalesce(1)
         shown.write.csv(f"{run.previews}/{table}", **CSV_OPTIONS)
         names = set(newest["_file_name"].to_pylist())
-        return sorted({file.write_id for file in files if file.name in names})
+        shown_writes = sorted({file.write_id for file in files if file.name in names})
+        return {"writes": described[table], "shown": shown_writes, "first_block": _first_block(newest)}
 
     with ThreadPoolExecutor() as pool:
-        exports = {table: pool.submit(inheritable_thread_target(run.spark)(export), table) for table in tables}
+        exports = {table: pool.submit(inheritable_thread_target(run.spark)(export), table) for table in CHAIN_TABLES}
     for table, future in exports.items():
-        run.save(f"previewed_{table}", {"writes": described[table], "shown": future.result()})
+        run.save(f"previewed_{table}", future.result())
+
+
+def _first_block(newest: pa.Table) -> int | None:
+    """The lowest block of some newest rows, if those that have a block fill a preview."""
+    blocks = newest["block_number"].drop_null().to_pylist()
+    return min(blocks) if len(blocks) == PREVIEW_ROWS else None
 
 
 def read_preview(spark: SparkSession, folder: str, table: str) -> DataFrame:
