@@ -21,7 +21,15 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 from oddsmill.functions.columns import little_endian_to_decimal, utc_text
 from oddsmill.operators.addresses import ADDRESS, RowSet, address_of, with_address
 from oddsmill.operators.key_index import unstored
-from oddsmill.operators.skew import Lookup, Running, first_per_key, lookup_join, measure_lookup, with_running
+from oddsmill.operators.skew import (
+    CountedLookup,
+    Running,
+    counted_join,
+    first_per_key,
+    lookup_join,
+    measure_lookup,
+    with_running,
+)
 from oddsmill.schemas import AMOUNT_COLUMNS, CHAIN_TABLES, FILL_KEY, FILL_SESSIONS, FILL_SNAPSHOT, FILLS, TRADE_TABLES
 from oddsmill.settings import FILL_EVENT
 from oddsmill.sources.files import Entry, content_ids, data_files, list_inputs, literal_path, read_footers, unescaped
@@ -145,15 +153,18 @@ def copy_key(rows: DataFrame) -> list[str]:
     return [*key, "role"] if key and "role" in rows.columns else key
 
 
-def repeated_hashes(rows: DataFrame, read: Observation | None = None) -> Lookup:
+def repeated_hashes(rows: DataFrame, read: Observation | None = None) -> CountedLookup:
     """The ``_key_hash`` of each fill that may have a copy, from a shuffle of hashes. ``read`` gets the ``rows``."""
     counts = rows.groupBy(F.xxhash64(*copy_key(rows)).alias("_key_hash")).count()
     if read is not None:
         counts = counts.observe(read, F.coalesce(F.sum("count"), F.lit(0)).alias("rows"))
-    return measure_lookup(counts.where(F.col("count") > 1).select("_key_hash"))
+    most = Observation()
+    counts = counts.where(F.col("count") > 1).observe(most, F.max("count").alias("copies"))
+    repeated = measure_lookup(counts.select("_key_hash"))
+    return CountedLookup(repeated.rows, repeated.n_rows, repeated.n_bytes, most.get["copies"] or 1)
 
 
-def drop_copies(rows: DataFrame, order: Sequence[str] = (), repeated: Lookup | None = None) -> DataFrame:
+def drop_copies(rows: DataFrame, order: Sequence[str] = (), repeated: CountedLookup | None = None) -> DataFrame:
     """Keep the first row, whole, of each fill: by ``order``, then by the other columns, nulls first.
 
     Copies are found however far apart they lie. The key is whichever key columns ``rows`` has, and without any every
@@ -171,18 +182,20 @@ def drop_copies(rows: DataFrame, order: Sequence[str] = (), repeated: Lookup | N
     else:
         located = with_address(rows)
         added = [name for name in ADDRESS if name not in rows.columns]
-        contested = RowSet(lookup_join(located.select(key_hash, *ADDRESS), repeated, ["_key_hash"], "left_semi"))
+        contested = RowSet(counted_join(located.select(key_hash, *ADDRESS), repeated, ["_key_hash"], "left_semi"))
         singles, copies = contested.drop_from(located).drop(*added), contested.pick_from(located).drop(*added)
     return singles.union(first_per_key(copies, key, order))
 
 
-def files_with_copies(spark: SparkSession, schema: StructType, files: list[Entry], repeated: Lookup) -> list[Entry]:
+def files_with_copies(
+    spark: SparkSession, schema: StructType, files: list[Entry], repeated: CountedLookup
+) -> list[Entry]:
     """The files that hold a row with one of the ``repeated`` hashes. Deduplication leaves all others as they are."""
     if not files or not repeated.n_rows:
         return []
     rows = spark.read.schema(schema).parquet(*(file.literal_path for file in files))
     hashes = rows.select(F.xxhash64(*copy_key(rows)).alias("_key_hash"), "_metadata.file_path", "_metadata.row_index")
-    contested = lookup_join(hashes, repeated, ["_key_hash"], "left_semi").select("file_path").distinct()
+    contested = counted_join(hashes, repeated, ["_key_hash"], "left_semi").select("file_path").distinct()
     paths = {unquote(row.file_path) for row in contested.collect()}
     if unlisted := paths - {file.path for file in files}:
         raise RuntimeError(f"Spark has read {min(unlisted)}, which is listed under another name")

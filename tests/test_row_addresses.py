@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from oddsmill.operators import addresses, key_index
+from oddsmill.operators import addresses, key_index, skew
 from oddsmill.operators.addresses import Edit, RowSet, addressed, with_notes
 from oddsmill.operators.skew import measure_lookup
 from oddsmill.plans import merging, processing
@@ -69,6 +69,25 @@ def test_without_broadcasts_only_keys_and_contested_fills_are_shuffled(spark, as
     assert kept._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
 
 
+@pytest.mark.parametrize("n_copies", [2, skew.ROWS_PER_SALT + 1], ids=["few copies", "a hot fill"])
+def test_keys_are_counted_again_only_if_a_fill_needs_salting(spark, as_if_large, tmp_path, monkeypatch, n_copies):
+    without_key = [fill(number, transaction_hash=None) for number in (2, 3)] + [fill(4, log_index=None)]
+    rows = spark.read.parquet(write_rows(tmp_path / "fills.parquet", FILLS, [fill(1)] * n_copies + without_key))
+    contested = []
+    monkeypatch.setattr(merging, "RowSet", lambda found: contested.append(found) or RowSet(found))
+    assert values(merging.drop_copies(rows), "block_number") == [1, 2, 4]
+
+    plan = contested[0]._jdf.queryExecution().executedPlan().toString()
+    is_hot = n_copies > skew.ROWS_PER_SALT
+    assert (plan.count("FileScan") > 1, "partial_count" in plan, "_salt" in plan) == (is_hot, is_hot, is_hot)
+
+
+@pytest.mark.parametrize("blocks", [[], [1, 2]], ids=["empty", "distinct"])
+def test_a_table_without_copies_stays_whole(spark, as_if_large, tmp_path, blocks):
+    rows = spark.read.parquet(write_rows(tmp_path / "fills.parquet", FILLS, map(fill, blocks)))
+    assert values(merging.drop_copies(rows), "block_number") == blocks
+
+
 def test_a_first_merge_rewrites_only_the_files_that_have_a_copy(spark, as_if_large, tmp_path):
     table = tmp_path / "order_fills.parquet"
     for name, blocks in {"clean": (1, 2), "repeats": (3, 3), "contested": (4, 5)}.items():
