@@ -103,18 +103,21 @@ def account_for_versions(versions: list[DataFrame]) -> DataFrame:
     """For each of some successive fill tables, its ``place``, rows and fills, and the rows that it added and removed.
 
     Whole rows are compared, and every copy counts. One aggregation gives each distinct row its count in every version,
-    with the row's SHA-256 in place of its wide columns.
+    with the row's SHA-256 in place of its wide columns. A restored version has the very files of an earlier one, and
+    these are read once for both.
     """
     places = range(len(versions))
+    sources = [next(place for place in places if versions[place].sameSemantics(fills)) for fills in versions]
+    scanned = sorted(set(sources))
     content = F.unhex(F.sha2(F.to_json(F.struct(*FILLS.names)), 256)).alias("content")
     rows = reduce(
         DataFrame.union,
-        (fills.select(*FILL_KEY, content, F.lit(place).alias("place")) for place, fills in enumerate(versions)),
+        (versions[place].select(*FILL_KEY, content, F.lit(place).alias("place")) for place in scanned),
     )
-    copies = [F.lit(0), *(F.col(f"copies_{place}") for place in places)]
+    copies = [F.lit(0), *(F.col(f"copies_{place}") for place in sources)]
     by_fill = (
         rows.groupBy(*FILL_KEY, "content")
-        .agg(*(F.count_if(F.col("place") == place).alias(f"copies_{place}") for place in places))
+        .agg(*(F.count_if(F.col("place") == place).alias(f"copies_{place}") for place in scanned))
         .groupBy(*FILL_KEY)
         .agg(
             F.array(

@@ -14,8 +14,8 @@ from oddsmill.plans import markets, merging, processing, routines, versions
 from oddsmill.schemas import CHAIN_TABLES, FILLS, TRADES
 from oddsmill.sources.snapshots import ConflictError, table_paths
 from oddsmill.sources.staging import PLAIN_TABLES_SETTING, StagedRun
-from tests.tables import fill, trade, values, write_rows, write_tables
-from tests.test_jobs import write_exchange
+from tests.tables import fill, market, trade, values, write_rows, write_tables
+from tests.test_jobs import UPDOWN, write_exchange
 from tests.test_staging import stage
 
 
@@ -182,3 +182,33 @@ def test_unused_files_can_go_and_their_versions_are_then_refused(spark, any_stor
         versions.restore_table(spark, data, "order_fills", 1)
     with pytest.raises(ValueError, match="no version 9"):
         versions.restore_table(spark, data, "order_fills", 9)
+
+
+@pytest.mark.parametrize(("version_no", "restored"), [(0, (5, 3, 3, 0)), (1, (3, 3, 1, 0)), (2, (2, 2, 0, 0))])
+def test_a_restored_version_is_accounted_for_without_a_scan_of_its_own(spark, tmp_path, version_no, restored):
+    fills = [fill(1), fill(1), fill(1, maker=None), fill(2, transaction_hash=None), fill(3, maker_asset_id=None)]
+    data = write_tables(tmp_path, order_fills=fills, markets=[market(1, event_title=UPDOWN)])
+    accounts = versions.restore_fill_table(spark, data, version_no)
+    assert accounts._jdf.queryExecution().executedPlan().toString().count("FileScan") == 3
+    assert values(accounts, *accounts.columns) == [
+        (0, "load", 5, 3, 5, 0),
+        (1, "merge", 3, 3, 0, 2),
+        (2, "filter", 2, 2, 0, 1),
+        (3, "restore", *restored),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("tokens", "title", "n_kept"), [(["11", "11", "21", None], UPDOWN, 2), (["11"], "", 0), ([], UPDOWN, 0)]
+)
+def test_filtering_reports_the_new_version_without_reading_it_again(
+    spark, as_if_large, tmp_path, monkeypatch, caplog, tokens, title, n_kept
+):
+    fills = [fill(1, maker_asset_id=token) for token in tokens]
+    data = write_tables(tmp_path, order_fills=fills, markets=[market(1, event_title=title)])
+    frame_class, counted = type(spark.range(0)), []
+    count_rows = frame_class.count
+    monkeypatch.setattr(frame_class, "count", lambda rows: counted.append(rows) or count_rows(rows))
+    assert len(markets.filter_updown_fills(spark, data, data).collect()) == n_kept
+    assert f"kept {n_kept} of {len(fills)} fills" in caplog.text
+    assert len(counted) == 1
